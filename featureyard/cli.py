@@ -21,6 +21,7 @@ from featureyard.jobs import (
     price_models,
     sales,
     speech,
+    speech_models,
     survival,
     valuation,
 )
@@ -34,7 +35,7 @@ type Job = Callable[..., DataFrame]
 
 _MODULES = (
     crawl, sales, housing, market, price_models, valuation, passengers, survival, flowers, monitoring, speech,
-    listing_streams, valuation_streams, survival_streams, flower_streams,
+    speech_models, listing_streams, valuation_streams, survival_streams, flower_streams,
 )
 _READERS = {int: int, float: float, str: str, date: date.fromisoformat}
 

@@ -13,51 +13,52 @@ from featureyard.kernels.sound import FRAMES, MODEL_RATE
 from featureyard.plans import audio, transcripts
 from featureyard.session import checkpoint, side_by_side, spread
 from featureyard.sources.layouts import Parquet
-from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import read_table
 from featureyard.sources.vocabulary import IGNORED_LABEL
 from featureyard.workspace import Workspace
 
 # A clip's samples or features can take a megabyte. Spark reads thousands of rows at once, but never across
 # row groups, so small row groups bound the memory of every later reader whatever its settings.
-_WIDE_ROWS = {"parquet.block.row.count.limit": "8", "parquet.page.size.row.check.min": "1"}
+_SMALL_GROUPS = {"parquet.block.row.count.limit": "8", "parquet.page.size.row.check.min": "1"}
+WIDE_ROWS = Parquet(options=_SMALL_GROUPS)
+WIDE_ROWS_BY_SPLIT = Parquet(("split_name",), _SMALL_GROUPS)
 # The bands below 4 kHz, which every sampling rate in use can fill.
 LOW_BANDS = 60
 
 
-def speech_table(workspace: Workspace, name: str, by_split: bool = False) -> StoredTable:
-    return workspace.table(name, layout=Parquet(("split_name",) if by_split else (), _WIDE_ROWS))
-
-
 def load_split(workspace: Workspace, name: str, split_name: str) -> DataFrame:
     """One split of 'speech_splits' or 'speech_features'. The files of the other are not opened."""
-    return speech_table(workspace, name, by_split=True).read().where(F.col("split_name") == split_name)
-
-
-def _clips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "speech_clips")
+    return workspace.table(name).read().where(F.col("split_name") == split_name)
 
 
-def _store_usable(
-    workspace: Workspace, name: str, clips: DataFrame, reason: Column, process: Callable[[DataFrame], DataFrame]
+def store_usable(
+    workspace: Workspace,
+    name: str,
+    layout: Parquet,
+    clips: DataFrame,
+    reason: Column,
+    process: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Store what ``process`` makes of the clips without a ``reason``, and list the others in ``<name>_refused``."""
-    table = speech_table(workspace, name, by_split="split_name" in clips.columns)
     refused = clips.select("clip_id", reason.alias("reason")).dropna()
     stored, _ = side_by_side(workspace.spark, [
-        lambda: table.publish(process(spread(clips.where(reason.isNull())))),
+        lambda: workspace.table(name, layout=layout).publish(process(spread(clips.where(reason.isNull())))),
         lambda: workspace.table(f"{name}_refused").publish(refused),
     ])
     return stored
 
 
+def _clips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "speech_clips")
+
+
 def _id_text(ids: str) -> Column:
     return F.array_join(F.col(ids).cast("array<string>"), ",")
 
 
 def store_speech_splits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store sound and sentences as a train and a test split without metadata, and describe what was stored."""
-    table = speech_table(Workspace(spark, work_dir), "speech_splits", by_split=True)
+    table = Workspace(spark, work_dir).table("speech_splits", layout=WIDE_ROWS_BY_SPLIT)
     return table.publish(spread(audio.corpus_splits(_clips(spark, data_dir)))).select(
         "clip_id",
         "split_name",
@@ -71,7 +72,7 @@ def store_speech_splits(spark: SparkSession, data_dir: str, work_dir: str | None
 def resample_clips(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every usable clip at 16 kHz, and describe each by its length, loudness and middle sample."""
     clips = _clips(spark, data_dir).select("clip_id", F.col("audio.sampling_rate").alias("source_rate"), "audio")
-    stored = _store_usable(Workspace(spark, work_dir), "resampled_clips", clips, audio.why_no_sound(), audio.resampled)
+    stored = store_usable(Workspace(spark, work_dir), "resampled_clips", WIDE_ROWS, clips, audio.why_no_sound(), audio.resampled)
     samples = F.col("audio.samples")
     return stored.select(
         "clip_id",
@@ -85,8 +86,8 @@ def resample_clips(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def segment_clips(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, segments: int = 2) -> DataFrame:
     """Store the first five-second segments of every usable clip: one to listen to, and the next to be guessed."""
     clips = _clips(spark, data_dir).select("clip_id", "audio")
-    stored = _store_usable(
-        Workspace(spark, work_dir), "clip_segments", clips, audio.why_no_sound(), lambda df: audio.segments(df, first=segments)
+    stored = store_usable(
+        Workspace(spark, work_dir), "clip_segments", WIDE_ROWS, clips, audio.why_no_sound(), lambda df: audio.segments(df, first=segments)
     )
     samples = F.col("audio.samples")
     return stored.select(
@@ -104,7 +105,7 @@ def log_mel_features(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Store the log-Mel spectrogram of every 16 kHz clip, and describe each band. Other rates are refused."""
     clips = _clips(spark, data_dir).select("clip_id", "audio")
     reason = F.coalesce(audio.why_no_sound(), first_true({"other_rate": F.col("audio.sampling_rate") != MODEL_RATE}))
-    stored = _store_usable(Workspace(spark, work_dir), "log_mel", clips, reason, audio.with_log_mel)
+    stored = store_usable(Workspace(spark, work_dir), "log_mel", WIDE_ROWS, clips, reason, audio.with_log_mel)
     bands = stored.select("clip_id", "n_samples", F.posexplode("features").alias("band", "values"))
     heard = audio.sound_frames(F.col("n_samples"))
     return bands.select(
@@ -120,7 +121,7 @@ def store_speech_features(workspace: Workspace, data_dir: str) -> DataFrame:
     """Publish ``features``, ``labels`` and ``n_samples`` of every usable clip by split, and return them."""
     clips = audio.corpus_splits(_clips(workspace.spark, data_dir))
     reason = F.coalesce(audio.why_no_sound(), first_true({"no_sentence": F.col("sentence").isNull()}))
-    return _store_usable(workspace, "speech_features", clips, reason, lambda df: audio.with_log_mel(transcripts.tokenize(df)))
+    return store_usable(workspace, "speech_features", WIDE_ROWS_BY_SPLIT, clips, reason, lambda df: audio.with_log_mel(transcripts.tokenize(df)))
 
 
 def build_speech_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

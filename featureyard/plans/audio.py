@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,11 @@ SEGMENT_SECONDS = 5
 _AUDIO = "audio struct<samples: array<float>, sampling_rate: int>"
 
 
+class Transcriber(Protocol):
+    def start(self) -> Callable[[np.ndarray], str]:
+        """Load the model, once per task, and return the function from 16 kHz samples to text."""
+
+
 def corpus_splits(clips: DataFrame) -> DataFrame:
     """The clips of the train and test splits, without their metadata."""
     used = clips.where(F.col("split_name").isin(*SPLITS))
@@ -72,7 +78,7 @@ def resampled(clips: DataFrame, rate: int = MODEL_RATE) -> DataFrame:
     """Bring the ``audio`` of usable clips to ``rate`` without aliasing."""
 
     def convert(audio: pa.StructArray) -> pa.Array:
-        sounds = [sound.astype(np.float32) for sound in sounds_at(audio, rate)]
+        sounds = [sound.astype(np.float32) for sound in _sounds_at(audio, rate)]
         fields = pa.array(sounds, pa.list_(pa.float32())), pa.array([rate] * len(sounds), pa.int32())
         return pa.StructArray.from_arrays(fields, ["samples", "sampling_rate"])
 
@@ -86,7 +92,7 @@ def with_log_mel(clips: DataFrame) -> DataFrame:
         filters = mel_filters()
 
         def convert(audio: pa.StructArray) -> pa.Array:
-            values = np.concatenate([log_mel(sound, filters).ravel() for sound in sounds_at(audio, MODEL_RATE)])
+            values = np.concatenate([log_mel(sound, filters).ravel() for sound in _sounds_at(audio, MODEL_RATE)])
             return _in_lists_of(BANDS, _in_lists_of(FRAMES, pa.array(values)))
 
         return convert
@@ -96,7 +102,17 @@ def with_log_mel(clips: DataFrame) -> DataFrame:
     return convert_columns(measured, ["audio"], "features array<array<float>>", make_converter, rows_per_call=4)
 
 
-def sounds_at(audio: pa.StructArray, rate: int) -> Iterator[np.ndarray]:
+def transcribed(clips: DataFrame, model: Transcriber) -> DataFrame:
+    """Replace the ``audio`` of usable clips by the ``transcript`` that ``model`` gives for it at 16 kHz."""
+
+    def make_converter() -> Converter:
+        transcribe = model.start()
+        return lambda audio: [transcribe(sound) for sound in _sounds_at(audio, MODEL_RATE)]
+
+    return convert_columns(clips, ["audio"], "transcript string", make_converter, rows_per_call=32)
+
+
+def _sounds_at(audio: pa.StructArray, rate: int) -> Iterator[np.ndarray]:
     """Each clip of an Arrow batch at ``rate``. Samples that are null or not finite count as 0."""
     for samples, source_rate in zip(audio.field("samples"), audio.field("sampling_rate").to_pylist()):
         values = samples.values.to_numpy(zero_copy_only=False).astype(np.float64)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureyard.functions.choices import recode
 from featureyard.functions.text import words
 from featureyard.kernels.edits import word_edits
+from featureyard.kernels.sound import HOP
 from featureyard.operators.batches import Converter, convert_columns
 from featureyard.operators.joins import lookup
 from featureyard.operators.keyed import latest_per_key
 from featureyard.operators.ordering import number_rows
+from featureyard.plans.audio import sound_frames
 from featureyard.sources.vocabulary import IGNORED_LABEL, START, Vocabulary
 
 # Clips per batch in each split.
@@ -69,6 +71,28 @@ def pad_batches(df: DataFrame, batch: Sequence[str], start_id: int = START) -> D
     return rows.withColumn("labels", F.slice(padded, 1 + skipped, width))
 
 
+def heard_clips(stored: DataFrame) -> DataFrame:
+    """Stored features as the ``frames`` that hold sound, each a list of bands, and the ``sentence`` they stand for.
+
+    Clips whose sentence has no words are left out.
+    """
+    last_frame = sound_frames(F.col("n_samples")) - 1
+    frames = F.transform(F.sequence(F.lit(0), last_frame), lambda at: F.transform("features", lambda band: band[at]))
+    clips = decode(stored.select("clip_id", "n_samples", frames.alias("frames"), "labels"), "labels").drop("n_tokens")
+    return clips.withColumnRenamed("transcript", "sentence").where(F.size(words(F.col("sentence"))) > 0)
+
+
+def labelled_frames(clips: DataFrame) -> DataFrame:
+    """One row per ``frame`` of ``heard_clips``, with its ``word`` when the words share the clip's time equally."""
+    spoken = clips.withColumn("sentence", words(F.col("sentence")))
+
+    def labelled(frame: Column, at: Column) -> Column:
+        word = F.get("sentence", (at * HOP / F.col("n_samples") * F.size("sentence")).cast("int"))
+        return F.struct(at.alias("frame_no"), frame.alias("frame"), word.alias("word"))
+
+    return spoken.select("clip_id", F.inline(F.transform("frames", labelled)))
+
+
 def outputs_with_sentences(evals: DataFrame, clips: DataFrame) -> DataFrame:
     """The last output logged for each checkpoint and clip, with the clip's ``sentence`` if it has any words."""
     outputs = latest_per_key(evals, [*CHECKPOINT, "clip_id"], ["eval_id"]).drop("eval_id")

@@ -21,12 +21,12 @@ def stream_flower_upserts(
     """Upsert arriving readings into the iris feature table. A late or repeated one never replaces a newer one."""
     workspace = Workspace(spark, work_dir)
     group = flower_features(workspace, version)
-    drain(
+    return drain(
         stream_table(spark, data_dir, "flowers", files_per_batch),
         workspace.stream_checkpoint(f"flowers-v{version}"),
         lambda readings, _: upsert_readings(workspace, group, readings),
-    )
-    return group.read().select(*FLOWER_FIELDS)
+        group.table,
+    ).select(*FLOWER_FIELDS)
 
 
 JOBS = (stream_flower_upserts,)

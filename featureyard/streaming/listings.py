@@ -40,12 +40,12 @@ def stream_sales_refresh(
     """Replace each listing's stored sales by those on its newest usable page, as page files arrive."""
     workspace = Workspace(spark, work_dir)
     ledger = sales_ledger(workspace, data_dir)
-    drain(
+    return drain(
         stream_table(spark, data_dir, "listing_pages", files_per_batch),
         workspace.stream_checkpoint("sales_refresh"),
         lambda pages, _: ledger.add(fresh_records(pages, ledger.read())),
-    )
-    return ledger.read().select(*LEDGER_FIELDS)
+        ledger,
+    ).select(*LEDGER_FIELDS)
 
 
 def stream_housing_features(
@@ -71,7 +71,8 @@ def stream_housing_features(
 
     if not table.exists():
         table.publish(features(sales.ledger_of_stored(stored_raw_sales(spark, data_dir))))
-    drain(stream_table(spark, data_dir, "listing_pages", files_per_batch), workspace.stream_checkpoint("housing_features"), fold)
+    arrivals = stream_table(spark, data_dir, "listing_pages", files_per_batch)
+    drain(arrivals, workspace.stream_checkpoint("housing_features"), fold, table)
     return live_housing_features(workspace)
 
 

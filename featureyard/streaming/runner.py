@@ -6,11 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from featureyard.sources.stored import StoredTable
+from featureyard.sources.tables import small_table
+
 FILES_PER_BATCH = 1000
 
 
-def drain(stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, str], None], mode: str = "append") -> None:
-    """Hand every batch that the checkpoint has not seen to ``handle``, then stop.
+def drain(
+    stream: DataFrame,
+    checkpoint_dir: str,
+    handle: Callable[[DataFrame, str], None],
+    output: StoredTable,
+    mode: str = "append",
+) -> DataFrame:
+    """Hand every batch that the checkpoint has not seen to ``handle``, stop, and return the table it updates.
 
     After a failure Spark hands the last batch over again, with the same label. So ``handle`` must either
     write under that label or make only changes that are harmless to repeat.
@@ -21,3 +30,6 @@ def drain(stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, s
         query.awaitTermination()
     finally:
         query.stop()
+    if not output.exists():
+        handle(small_table(stream.sparkSession, [], stream.schema.toDDL()), "nothing-arrived")
+    return output.read()

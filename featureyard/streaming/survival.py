@@ -31,8 +31,9 @@ def stream_survival_predictions(
         set_aside = encoded.select("passenger_id", passengers.why_not_usable("age").alias("reason")).dropna()
         side_by_side(spark, [lambda: log.add(log_entries(encoded, model, version), label), lambda: unscored.add(set_aside, label)])
 
-    drain(stream_table(spark, data_dir, "passengers", files_per_batch), workspace.stream_checkpoint("survival"), score)
-    return log.read().select("passenger_id", "prediction", passengers.LABEL)
+    arrivals = stream_table(spark, data_dir, "passengers", files_per_batch)
+    entries = drain(arrivals, workspace.stream_checkpoint("survival"), score, log)
+    return entries.select("passenger_id", "prediction", passengers.LABEL)
 
 
 def stream_prediction_monitor(
@@ -55,8 +56,7 @@ def stream_prediction_monitor(
         ])
 
     counts = monitoring.logged_outcomes(stream_table(spark, data_dir, "prediction_log", files_per_batch))
-    drain(counts, workspace.stream_checkpoint("monitor"), publish, mode="complete")
-    return matrices.read()
+    return drain(counts, workspace.stream_checkpoint("monitor"), publish, matrices, mode="complete")
 
 
 JOBS = (stream_survival_predictions, stream_prediction_monitor)

@@ -34,8 +34,7 @@ def stream_valuations(
         answers.add(priced.unionByName(valuation.rejections(validated), allowMissingColumns=True), label)
 
     requests = stream_table(spark, data_dir, "valuation_requests", files_per_batch)
-    drain(requests, workspace.stream_checkpoint("valuations"), answer)
-    return answers.read()
+    return drain(requests, workspace.stream_checkpoint("valuations"), answer, answers)
 
 
 JOBS = (stream_valuations,)
