@@ -27,11 +27,22 @@ def word_overlap(guess: Column, actual: Column) -> Column:
 
     Repeated guesses count each time, so the score can exceed 100.
     """
+
+    def count_found(shared: Column) -> Column:
+        """Walk the sorted guess beside the sorted words it shares, which stays fast for very long texts."""
+
+        def state(passed: Column, found: Column) -> Column:
+            return F.struct(passed.alias("passed"), found.alias("found"))
+
+        def step(so_far: Column, word: Column) -> Column:
+            is_next, is_repeat = word == F.get(shared, so_far.passed), word == F.get(shared, so_far.passed - 1)
+            advanced = F.when(is_next, state(so_far.passed + 1, so_far.found + 1))
+            return advanced.when(is_repeat, state(so_far.passed, so_far.found + 1)).otherwise(so_far)
+
+        return F.aggregate(F.sort_array(guess), state(F.lit(0), F.lit(0)), step).found
+
     # The one-element transform evaluates the intersection once per row instead of once per word.
-    found = F.transform(
-        F.array(F.array_intersect(guess, actual)),
-        lambda shared: F.size(F.filter(guess, lambda word: F.array_contains(shared, word))),
-    )[0]
+    found = F.transform(F.array(F.sort_array(F.array_intersect(guess, actual))), count_found)[0]
     return (100 * (found / F.size(actual))).cast("int")
 
 

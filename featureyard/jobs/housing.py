@@ -129,12 +129,13 @@ def build_housing_features(
         return features
 
     def set_aside() -> int:
-        dropped = sales.judge_sales(raw).select("row_id", "link", "floor_text", "broken_rule").dropna(subset="broken_rule")
-        return workspace.table("dropped_sales").publish(dropped).count()
+        judged = sales.judge_sales(raw).select("row_id", "link", "floor_text", "broken_rule")
+        return workspace.table("dropped_sales").publish(judged.dropna(subset="broken_rule")).count()
 
     features, removed = side_by_side(spark, [publish_features, set_aside])
     rows = features.count() + removed
-    workspace.report("build_housing_features", rows=rows, removed=removed, percent_removed=100 * removed // max(rows, 1))
+    percent = 100 * removed // max(rows, 1)
+    workspace.report("build_housing_features", rows=rows, removed=removed, percent_removed=percent)
     return features
 
 
@@ -169,7 +170,8 @@ def features_from_pages(spark: SparkSession, data_dir: str, work_dir: str | None
     """Backfill housing features straight from the stored listing pages, with no sales file in between."""
     workspace = Workspace(spark, work_dir)
     parsed = checkpoint(listings.parse_current(read_table(spark, data_dir, "listing_pages")))
-    built = housing.housing_features(listings.sale_records(parsed), read_economy(spark, data_dir), read_points(spark, data_dir))
+    months, points = read_economy(spark, data_dir), read_points(spark, data_dir)
+    built = housing.housing_features(listings.sale_records(parsed), months, points)
     records_on_page = F.when(listings.why_no_records().isNull(), F.size("page.sales"))
     features, (pages, records) = side_by_side(spark, [
         lambda: workspace.table("page_features").publish(built),

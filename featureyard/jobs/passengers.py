@@ -9,6 +9,7 @@ from featureyard.jobs.exchange import read_delivery
 from featureyard.models.forests import Forest
 from featureyard.operators.encoding import ordinal_encode
 from featureyard.operators.metrics import regression_metrics
+from featureyard.operators.profiles import profile_table
 from featureyard.operators.splits import SEED, random_split
 from featureyard.plans import passengers
 from featureyard.plans.passengers import KEY, LABEL
@@ -46,6 +47,11 @@ def impute_and_report(workspace: Workspace, encoded: DataFrame, forest: Forest)
     return imputed
 
 
+def profile_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the raw passenger list, to see what is missing before it is encoded and imputed."""
+    return profile_table(read_table(spark, data_dir, "passengers").drop("passenger_id"))
+
+
 def encode_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give sex and port their fixed codes, make ages whole, and name each passenger's first unusable input."""
     return read_encoded(spark, data_dir).drop("exact_age")
@@ -58,7 +64,9 @@ def ordinal_encode_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordinal_encode(rows, codes).select("passenger_id", *codes.values())
 
 
-def random_split_passengers(spark: SparkSession, data_dir: str, *, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
+def random_split_passengers(
+    spark: SparkSession, data_dir: str, *, test_share: float = 0.2, seed: int = SEED
+) -> DataFrame:
     """Split the passengers into train and test sets at random, in the same way on every run."""
     split = random_split(["passenger_id"], test_share, seed)
     return read_table(spark, data_dir, "passengers").select("passenger_id", LABEL, split.alias("split_name"))
@@ -72,7 +80,9 @@ def impute_passenger_ages(
     return imputed.select("passenger_id", "imputed", "split_name", "estimate", "age")
 
 
-def passenger_feature_view(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, version: int = 1) -> DataFrame:
+def passenger_feature_view(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, version: int = 1
+) -> DataFrame:
     """Store the fully known passengers as a keyed feature table, and read it through a view with its label."""
     return load_known_passengers(Workspace(spark, work_dir), data_dir, version).training_data()
 
@@ -106,6 +116,7 @@ def upsert_passengers(workspace: Workspace, encoded: DataFrame, version: int, fo
 
 
 JOBS = (
+    profile_passengers,
     encode_passengers,
     ordinal_encode_passengers,
     random_split_passengers,

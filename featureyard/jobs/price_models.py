@@ -83,7 +83,7 @@ def load_price_models(
 ) -> dict[str, PriceModel]:
     """Load kinds of model by version. None means the latest, which is trained first if there is none yet."""
     registry = workspace.models
-    missing = [kind for kind, version in versions.items() if version is None and not registry.versions(MODEL_NAMES[kind])]
+    missing = [kind for kind in versions if versions[kind] is None and not registry.versions(MODEL_NAMES[kind])]
     if missing and trainer is None:
         trainer = PriceTrainer(workspace, data_dir)
 
@@ -131,7 +131,8 @@ def tune_price_model(
     return small_table(
         spark,
         [(*candidate, fold, rows, r2, means[candidate], candidate == best) for candidate, fold, rows, r2 in scores],
-        "max_depth int, trees int, learning_rate double, fold int, fold_rows bigint, r2 double, mean_r2 double, best boolean",
+        "max_depth int, trees int, learning_rate double, "
+        "fold int, fold_rows bigint, r2 double, mean_r2 double, best boolean",
     )
 
 
@@ -197,8 +198,9 @@ def compare_price_models(
     ]))
     names = small_table(spark, [(name,) for name in models], "model_name string")
     metrics = names.join(regression_metrics(predictions, LABEL, "prediction", by=["model_name"]), "model_name", "left")
-    comparison = metrics.select("model_name", F.col("pairs").alias("test_rows"), "zero_targets", "mae", "mape", "rmse", "r2")
-    return workspace.table("price_model_comparison").publish(comparison.fillna(0, ["test_rows", "zero_targets"]))
+    counted = metrics.withColumnRenamed("pairs", "test_rows").fillna(0, ["test_rows", "zero_targets"])
+    comparison = counted.select("model_name", "test_rows", "zero_targets", "mae", "mape", "rmse", "r2")
+    return workspace.table("price_model_comparison").publish(comparison)
 
 
 JOBS = (

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureyard.functions.choices import first_true
 from featureyard.functions.text import folded_words, word_overlap
-from featureyard.kernels.sound import FRAMES, MODEL_RATE
-from featureyard.plans import audio, transcripts
+from featureyard.kernels.sound import MODEL_RATE
+from featureyard.plans import audio, spectrograms, transcripts
 from featureyard.session import checkpoint, side_by_side, spread
 from featureyard.sources.layouts import Parquet
 from featureyard.sources.tables import read_table
@@ -19,7 +17,11 @@ from featureyard.workspace import Workspace
 
 # A clip's samples or features can take a megabyte. Spark reads thousands of rows at once, but never across
 # row groups, so small row groups bound the memory of every later reader whatever its settings.
-_SMALL_GROUPS = {"parquet.block.row.count.limit": "8", "parquet.page.size.row.check.min": "1"}
+_SMALL_GROUPS = {
+    "parquet.block.row.count.limit": "16",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
 WIDE_ROWS = Parquet(options=_SMALL_GROUPS)
 WIDE_ROWS_BY_SPLIT = Parquet(("split_name",), _SMALL_GROUPS)
 # The bands below 4 kHz, which every sampling rate in use can fill.
@@ -27,25 +29,19 @@ LOW_BANDS = 60
 
 
 def load_split(workspace: Workspace, name: str, split_name: str) -> DataFrame:
-    """One split of 'speech_splits' or 'speech_features'. The files of the other are not opened."""
+    """One split of 'speech_splits' or 'speech_features' as it is stored. The files of the other are not opened."""
     return workspace.table(name).read().where(F.col("split_name") == split_name)
 
 
-def store_usable(
-    workspace: Workspace,
-    name: str,
-    layout: Parquet,
-    clips: DataFrame,
-    reason: Column,
-    process: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Store what ``process`` makes of the clips without a ``reason``, and list the others in ``<name>_refused``."""
-    refused = clips.select("clip_id", reason.alias("reason")).dropna()
-    stored, _ = side_by_side(workspace.spark, [
-        lambda: workspace.table(name, layout=layout).publish(process(spread(clips.where(reason.isNull())))),
-        lambda: workspace.table(f"{name}_refused").publish(refused),
-    ])
-    return stored
+def load_features(workspace: Workspace, split_name: str) -> DataFrame:
+    """One split of the speech features, with each clip's ``features`` as 80 lists of 3000 values."""
+    return spectrograms.unpacked(load_split(workspace, "speech_features", split_name))
+
+
+def usable_clips(workspace: Workspace, name: str, clips: DataFrame, reason: Column) -> DataFrame:
+    """The clips without a ``reason`` to refuse them. The others are listed with it in ``<name>_refused``."""
+    workspace.table(f"{name}_refused").publish(clips.select("clip_id", reason.alias("reason")).dropna())
+    return spread(clips.where(reason.isNull()))
 
 
 def _clips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,83 +55,64 @@ def _id_text(ids: str) -> Column:
 def store_speech_splits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store sound and sentences as a train and a test split without metadata, and describe what was stored."""
     table = Workspace(spark, work_dir).table("speech_splits", layout=WIDE_ROWS_BY_SPLIT)
-    return table.publish(spread(audio.corpus_splits(_clips(spark, data_dir)))).select(
-        "clip_id",
-        "split_name",
-        "sentence",
-        "audio.sampling_rate",
-        F.array_size("audio.samples").cast("bigint").alias("n_samples"),
-        audio.energy("audio.samples").alias("energy"),
-    )
+    stored = table.publish(spread(audio.corpus_splits(_clips(spark, data_dir))))
+    return audio.measured(stored.select("clip_id", "split_name", "sentence", "audio.sampling_rate", "audio"))
 
 
 def resample_clips(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every usable clip at 16 kHz, and describe each by its length, loudness and middle sample."""
     clips = _clips(spark, data_dir).select("clip_id", F.col("audio.sampling_rate").alias("source_rate"), "audio")
-    stored = store_usable(Workspace(spark, work_dir), "resampled_clips", WIDE_ROWS, clips, audio.why_no_sound(), audio.resampled)
-    samples = F.col("audio.samples")
-    return stored.select(
-        "clip_id",
-        "source_rate",
-        F.size(samples).cast("bigint").alias("n_samples"),
-        F.sqrt(audio.energy(samples) / F.size(samples)).alias("rms"),
-        F.get(samples, (F.size(samples) / 2).cast("int")).cast("double").alias("mid_sample"),
-    )
+    workspace = Workspace(spark, work_dir)
+    usable = usable_clips(workspace, "resampled_clips", clips, audio.why_no_sound())
+    stored = workspace.table("resampled_clips", layout=WIDE_ROWS).publish(audio.resampled(usable))
+    middle = F.get("audio.samples", (F.size("audio.samples") / 2).cast("int")).cast("double")
+    rms = F.sqrt(F.col("energy") / F.col("n_samples"))
+    described = audio.measured(stored.withColumn("mid_sample", middle))
+    return described.select("clip_id", "source_rate", "n_samples", rms.alias("rms"), "mid_sample")
 
 
 def segment_clips(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, segments: int = 2) -> DataFrame:
     """Store the first five-second segments of every usable clip: one to listen to, and the next to be guessed."""
     clips = _clips(spark, data_dir).select("clip_id", "audio")
-    stored = store_usable(
-        Workspace(spark, work_dir), "clip_segments", WIDE_ROWS, clips, audio.why_no_sound(), lambda df: audio.segments(df, first=segments)
-    )
-    samples = F.col("audio.samples")
-    return stored.select(
-        "clip_id",
-        "segment_no",
-        "start_sample",
-        F.size(samples).cast("bigint").alias("n_samples"),
-        F.element_at(samples, 1).cast("double").alias("first_sample"),
-        F.element_at(samples, -1).cast("double").alias("last_sample"),
-        audio.energy(samples).alias("energy"),
-    )
+    workspace = Workspace(spark, work_dir)
+    usable = spread(clips.where(audio.why_no_sound().isNull()))
+    stored = workspace.table("clip_segments", layout=WIDE_ROWS).publish(audio.segments(usable, first=segments))
+    places = {"first_sample": 1, "last_sample": -1}
+    ends = {name: F.element_at("audio.samples", place).cast("double") for name, place in places.items()}
+    described = audio.measured(stored.withColumns(ends))
+    return described.select("clip_id", "segment_no", "start_sample", "n_samples", *ends, "energy")
 
 
 def log_mel_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the log-Mel spectrogram of every 16 kHz clip, and describe each band. Other rates are refused."""
     clips = _clips(spark, data_dir).select("clip_id", "audio")
     reason = F.coalesce(audio.why_no_sound(), first_true({"other_rate": F.col("audio.sampling_rate") != MODEL_RATE}))
-    stored = store_usable(Workspace(spark, work_dir), "log_mel", WIDE_ROWS, clips, reason, audio.with_log_mel)
-    bands = stored.select("clip_id", "n_samples", F.posexplode("features").alias("band", "values"))
-    heard = audio.sound_frames(F.col("n_samples"))
-    return bands.select(
-        "clip_id",
-        "band",
-        F.array_max("values").cast("double").alias("band_max"),
-        (audio.total(F.col("values")) / FRAMES).alias("band_mean"),
-        (audio.total(F.slice("values", 1, heard)) / heard).alias("sound_mean"),
-    )
+    workspace = Workspace(spark, work_dir)
+    usable = usable_clips(workspace, "log_mel", clips, reason)
+    stored = workspace.table("log_mel", layout=WIDE_ROWS).publish(spectrograms.with_features(usable))
+    bands = spectrograms.with_band_levels(stored).select("clip_id", F.posexplode("bands").alias("band", "levels"))
+    return bands.select("clip_id", "band", "levels.*")
 
 
 def store_speech_features(workspace: Workspace, data_dir: str) -> DataFrame:
     """Publish ``features``, ``labels`` and ``n_samples`` of every usable clip by split, and return them."""
     clips = audio.corpus_splits(_clips(workspace.spark, data_dir))
     reason = F.coalesce(audio.why_no_sound(), first_true({"no_sentence": F.col("sentence").isNull()}))
-    return store_usable(workspace, "speech_features", WIDE_ROWS_BY_SPLIT, clips, reason, lambda df: audio.with_log_mel(transcripts.tokenize(df)))
+    features = spectrograms.with_features(usable_clips(workspace, "speech_features", clips, reason))
+    return workspace.table("speech_features", layout=WIDE_ROWS_BY_SPLIT).publish(transcripts.tokenize(features))
 
 
 def build_speech_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store train and test sets of log-Mel features and label ids, and describe each stored clip."""
     stored = store_speech_features(Workspace(spark, work_dir), data_dir)
-    heard = audio.sound_frames(F.col("n_samples"))
-    low_totals = F.transform(F.slice("features", 1, LOW_BANDS), lambda band: audio.total(F.slice(band, 1, heard)))
-    return stored.select(
+    low_total = F.aggregate(F.slice("bands.sound_mean", 1, LOW_BANDS), F.lit(0.0), lambda total, mean: total + mean)
+    return spectrograms.with_band_levels(stored).select(
         "clip_id",
         "split_name",
         "n_samples",
         _id_text("labels").alias("label_ids"),
-        F.array_max(F.flatten("features")).cast("double").alias("feature_max"),
-        (audio.total(low_totals) / (LOW_BANDS * heard)).alias("low_mean"),
+        F.array_max("bands.band_max").alias("feature_max"),
+        (low_total / LOW_BANDS).alias("low_mean"),
     )
 
 
@@ -178,8 +155,9 @@ def evaluate_speech_checkpoints(spark: SparkSession, data_dir: str, work_dir: st
     """Store every checkpoint's word error rate over the corpus, and the best checkpoint of each run."""
     workspace = Workspace(spark, work_dir)
     outputs = checkpoint(_outputs(spark, data_dir))
+    rates = transcripts.checkpoint_scores(transcripts.word_errors(outputs))
     scores, (logged, scored) = side_by_side(spark, [
-        lambda: workspace.table("speech_checkpoints").publish(transcripts.checkpoint_scores(transcripts.word_errors(outputs))),
+        lambda: workspace.table("speech_checkpoints").publish(rates),
         outputs.agg(F.count("*"), F.count("sentence")).first,
     ])
     workspace.table("best_speech_checkpoints").publish(scores.where("best"))
@@ -190,7 +168,7 @@ def evaluate_speech_checkpoints(spark: SparkSession, data_dir: str, work_dir: st
 def judge_guess_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score both players' guesses by their word overlap with what was really said, and name each winner."""
     texts = ("actual_text", "guess_1", "guess_2")
-    games = read_table(spark, data_dir, "guess_rounds").select("round_id", *[folded_words(F.col(name)).alias(name) for name in texts])
+    games = read_table(spark, data_dir, "guess_rounds").withColumns({name: folded_words(F.col(name)) for name in texts})
     actual, first, second = map(F.col, texts)
     # Copies of a game score alike, so they are dropped once the texts have shrunk to three numbers.
     scores = games.select(

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureyard.jobs.speech import load_split, store_speech_features, store_usable
+from featureyard.jobs.speech import load_split, store_speech_features, usable_clips
 from featureyard.models.speech import FrameModel, Schedule
 from featureyard.plans import audio, transcripts
 from featureyard.session import checkpoint, side_by_side
-from featureyard.sources.layouts import PARQUET
 from featureyard.sources.tables import read_table
 from featureyard.workspace import Workspace
 
@@ -34,11 +33,17 @@ def finetune_speech_model(
     workspace = Workspace(spark, work_dir)
     if not workspace.table("speech_features").exists():
         store_speech_features(workspace, data_dir)
-    clips = {name: transcripts.heard_clips(load_split(workspace, "speech_features", name)) for name in ("train", "test")}
+
+    def heard(split_name: str) -> DataFrame:
+        return transcripts.heard_clips(load_split(workspace, "speech_features", split_name))
+
     frames, test = side_by_side(
-        spark, [lambda: checkpoint(transcripts.labelled_frames(clips["train"])), lambda: checkpoint(clips["test"])]
+        spark, [lambda: checkpoint(transcripts.labelled_frames(heard("train"))), lambda: checkpoint(heard("test"))]
     )
-    model = workspace.models.load(FrameModel, SPEECH_MODEL, base_version) if base_version else FrameModel.pretrain(frames)
+    if base_version is None:
+        model = FrameModel.pretrain(frames)
+    else:
+        model = workspace.models.load(FrameModel, SPEECH_MODEL, base_version)
 
     errors = workspace.table(f"speech_run_errors/{run_name}")
     for steps in schedule.stretches():
@@ -46,8 +51,8 @@ def finetune_speech_model(
         if not FrameModel.is_saved(saved):
             model.trained(frames, schedule, steps).save(saved)
         model = FrameModel.load(saved)
-        heard = model.transform(test).withColumns({"run_name": F.lit(run_name), "train_step": F.lit(steps.stop)})
-        errors.add(transcripts.count_word_edits(heard), label=f"step-{steps.stop}")
+        outputs = model.transform(test).withColumns({"run_name": F.lit(run_name), "train_step": F.lit(steps.stop)})
+        errors.add(transcripts.count_word_edits(outputs), label=f"step-{steps.stop}")
 
     scores = checkpoint(transcripts.checkpoint_scores(errors.read()))
     step, wer = scores.where("best").select("train_step", "wer").first() or (schedule.steps, None)
@@ -76,9 +81,8 @@ def transcribe_clips(
             finetune_speech_model(spark, data_dir, workspace.root)
         model = workspace.models.load(FrameModel, SPEECH_MODEL, model_version)
     clips = read_table(spark, data_dir, "speech_clips").select("clip_id", "audio")
-    return store_usable(
-        workspace, "transcripts", PARQUET, clips, audio.why_no_sound(), lambda df: audio.transcribed(audio.segments(df), model)
-    )
+    segments = audio.segments(usable_clips(workspace, "transcripts", clips, audio.why_no_sound()))
+    return workspace.table("transcripts").publish(audio.transcribed(segments, model))
 
 
 JOBS = (finetune_speech_model, transcribe_clips)

@@ -43,19 +43,18 @@ def load_survival_model(workspace: Workspace, data_dir: str, version: int | None
     return registry.load(KnnClassifier, KNN_MODEL, version), version
 
 
-def log_entries(encoded: DataFrame, model: KnnClassifier, version: int) -> DataFrame:
-    """Score the passengers that have all inputs, and give each its label and the time of scoring."""
-    scored = model.transform(encoded.where(passengers.has_all_inputs()).select("passenger_id", *INPUTS))
-    return scored.join(encoded.select("passenger_id", LABEL), "passenger_id").select(
-        "passenger_id", F.lit(version).alias("model_version"), "prediction", LABEL, F.current_timestamp().alias("scored_at")
-    )
+def log_entries(scored: DataFrame, version: int) -> DataFrame:
+    """What the prediction logs keep of the passengers that got a prediction."""
+    entries = scored.withColumns({"model_version": F.lit(version), "scored_at": F.current_timestamp()})
+    return entries.dropna(subset="prediction").select("passenger_id", "model_version", "prediction", LABEL, "scored_at")
 
 
 def _evaluate(workspace: Workspace, name: str, scored: DataFrame, predictions: dict[str, str]) -> dict[str, float]:
     """Publish the confusion matrix and classification report of each model's test rows; return the accuracies."""
     test = scored.where(F.col("split_name") == "test").select(LABEL, *predictions.values()).toDF(LABEL, *predictions)
     by = ["model_name"]
-    counts = checkpoint(outcome_counts(test.unpivot(LABEL, list(predictions), *by, "prediction"), LABEL, "prediction", by))
+    per_model = test.unpivot(LABEL, list(predictions), "model_name", "prediction")
+    counts = checkpoint(outcome_counts(per_model, LABEL, "prediction", by))
     report, _ = side_by_side(workspace.spark, [
         lambda: workspace.table(f"{name}_report").publish(classification_report(counts, by)),
         lambda: workspace.table(f"{name}_confusion").publish(confusion_matrix(counts, by)),
@@ -65,7 +64,9 @@ def _evaluate(workspace: Workspace, name: str, scored: DataFrame, predictions: d
     return accuracy
 
 
-def train_survival_knn(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, version: int = 1) -> DataFrame:
+def train_survival_knn(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, version: int = 1
+) -> DataFrame:
     """Train and register a five-neighbour classifier on the passenger feature table, judged on a random fifth.
 
     ``version`` is that of the feature table, which is loaded first if the workspace lacks it.
@@ -106,16 +107,17 @@ def compare_survival_models(
     ranked = ordinal_encode(labelled, {name: name for name in INPUTS})
     rows = checkpoint(ranked.withColumn("split_name", random_split(["passenger_id"], TEST_SHARE)))
     is_test = F.col("split_name") == "test"
+    knn = KnnClassifier.fit(rows.where(~is_test), INPUTS, LABEL, F.col("passenger_id"))
 
     by_knn, by_forest, _ = side_by_side(spark, [
-        lambda: KnnClassifier.fit(rows.where(~is_test), INPUTS, LABEL, F.col("passenger_id")).transform(rows.where(is_test)),
+        lambda: knn.transform(rows.where(is_test)),
         lambda: forest.classify(rows, "passenger_id", INPUTS, LABEL),
         lambda: workspace.table("ranked_passengers", layout=COMMAS).publish(rows),
     ])
     knn_votes = by_knn.select("passenger_id", F.col("prediction").alias("knn_prediction"))
-    compared = checkpoint(by_forest.join(knn_votes, "passenger_id", "left").select(
-        "passenger_id", LABEL, "split_name", "knn_prediction", F.when(is_test, F.col("prediction")).alias("forest_prediction")
-    ))
+    forest_vote = F.when(is_test, F.col("prediction")).alias("forest_prediction")
+    both = by_forest.join(knn_votes, "passenger_id", "left")
+    compared = checkpoint(both.select("passenger_id", LABEL, "split_name", "knn_prediction", forest_vote))
     _evaluate(workspace, "survival_comparison", compared, {"knn": "knn_prediction", "forest": "forest_prediction"})
     return compared
 
@@ -136,25 +138,31 @@ def survival_batch_inference(
     workspace = Workspace(spark, work_dir)
     model, version = load_survival_model(workspace, data_dir, model_version)
     encoded = read_encoded(spark, data_dir)
-    scored = checkpoint(log_entries(encoded, model, version))
-
-    table = workspace.table("survival_history")
-    table.add(scored, label=f"{run_date or datetime.now(UTC).date()}-v{version}")
-    history = table.read()
-    latest = history.orderBy(F.desc("scored_at"), F.desc("passenger_id")).limit(5)
-    counts = outcome_counts(history, LABEL, "prediction", monitoring.VERSION)
-    side_by_side(spark, [
-        lambda: workspace.table("survival_history_latest").publish(latest),
-        lambda: workspace.table("survival_history_confusion").publish(monitoring.published_matrices(checkpoint(counts))),
-    ])
+    predictions = model.transform(encoded.select("passenger_id", *INPUTS)).select("passenger_id", "prediction")
+    scored = checkpoint(predictions.join(encoded.select("passenger_id", LABEL), "passenger_id"))
+
+    history = workspace.table("survival_history")
+    history.add(log_entries(scored, version), label=f"{run_date or datetime.now(UTC).date()}-v{version}")
+    _publish_monitor(workspace, history.read())
+
     prediction = F.col("prediction")
-    return encoded.join(scored.select("passenger_id", prediction), "passenger_id", "left").select(
-        "passenger_id",
-        prediction,
-        recode(prediction, passengers.OUTCOMES).alias("outcome"),
-        LABEL,
-        (prediction == F.col(LABEL)).alias("correct"),
-    )
+    outcome = recode(prediction, passengers.OUTCOMES).alias("outcome")
+    return scored.select("passenger_id", prediction, outcome, LABEL, (prediction == F.col(LABEL)).alias("correct"))
+
+
+def _publish_monitor(workspace: Workspace, history: DataFrame) -> None:
+    """Publish the five latest entries, and the confusion matrix once exactly two classes have been predicted."""
+
+    def publish_latest() -> None:
+        latest = history.orderBy(F.desc("scored_at"), F.desc("passenger_id")).limit(5)
+        workspace.table("survival_history_latest").publish(latest)
+
+    def publish_matrix() -> None:
+        counts = checkpoint(outcome_counts(history, LABEL, "prediction", monitoring.VERSION))
+        if not monitoring.publication_status(counts).where("published").isEmpty():
+            workspace.table("survival_history_confusion").publish(monitoring.published_matrices(counts))
+
+    side_by_side(workspace.spark, [publish_latest, publish_matrix])
 
 
 def approx_passenger_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5, slack: float = 1.0) -> DataFrame:

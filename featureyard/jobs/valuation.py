@@ -64,7 +64,8 @@ def value_properties(
             "request_id", "scenario", "scenario_date", F.lit(name).alias("model_name"), F.col("price").cast("bigint")
         )
 
-    priced = union_tables([answers(name) for name in models]).withColumn("price_text", money_text(F.col("price"), CURRENCY))
+    answered = union_tables([answers(name) for name in models])
+    priced = answered.withColumn("price_text", money_text(F.col("price"), CURRENCY))
     valued, rejected = side_by_side(spark, [
         lambda: workspace.table("valuations").publish(valuation.compare_with_today(priced)),
         lambda: workspace.table("rejected_requests").publish(valuation.rejections(requests)),

@@ -10,7 +10,7 @@ def word_edits(expected: Sequence[str], heard: Sequence[str]) -> int:
     """The least number of substitutions, insertions and deletions that turn one list into the other.
 
     This is the bit-vector method of Myers (1999). A column of the usual table is held as two integers that mark
-    where it rises and falls, so long texts take linear memory and little time.
+    where it rises and falls, so even long texts take little time.
     """
     places: dict[str, int] = defaultdict(int)
     for place, word in enumerate(expected):

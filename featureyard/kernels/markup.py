@@ -1,86 +1,113 @@
-"""Finding elements by tag and class in HTML, on top of the standard library's tolerant parser."""
+"""Finding elements by tag and class in HTML.
+
+One pattern splits a page into tags and text. Pages of a site repeat the same few tags, so each distinct tag is
+read only once. That is several times as fast as ``html.parser``, which the tests use as the yardstick.
+"""
 
 from __future__ import annotations
 
+import html
 import re
-from collections import Counter
-from html.parser import HTMLParser
-
-# Elements that have no content and no end tag.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Python refuses to read numbers of thousands of digits; any this long is no character anyway.
+from bisect import bisect
+from collections import defaultdict
+from typing import NamedTuple
+
+_MARKUP = re.compile(
+    r"""(<(?:
+        !--.*?(?:-->|\Z)
+      | script(?=[\s/>]).*?(?:</script[^>]*+>|\Z)
+      | style(?=[\s/>]).*?(?:</style[^>]*+>|\Z)
+      | /?[a-z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?
+      | [!?/][^>]*+>?
+    ))""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+# Python refuses to read a number of thousands of digits; one this long is no character anyway.
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{1000,};?")
-
-
-class Element:
-    """An element is a stretch of its page's elements and a stretch of its page's text."""
-
-    __slots__ = ("attributes", "end", "page", "start", "tag", "text_end", "text_start")
-
-    def __init__(self, page: _Page, tag: str, attributes: dict[str, str | None]) -> None:
-        self.page, self.tag, self.attributes = page, tag, attributes
-        self.start, self.text_start = len(page.elements) + 1, len(page.texts)
-        self.end = self.text_end = None
-
-    @property
-    def text(self) -> str:
-        """All text inside, with entities decoded and nothing trimmed."""
-        return "".join(self.page.texts[self.text_start : self.text_end])
-
-    def select(self, selector: str) -> list[Element]:
-        """The elements inside that match ``tag`` or ``tag.class``, in page order."""
-        tag, _, wanted = selector.partition(".")
-        return [
-            element
-            for element in self.page.elements[self.start : self.end]
-            if element.tag == tag and (not wanted or wanted in (element.attributes.get("class") or "").split())
-        ]
-
-    def first_text(self, selector: str) -> str | None:
-        return next((element.text for element in self.select(selector)), None)
-
-
-def parse_html(html: str | None) -> Element:
-    """The root of a page. Broken markup never fails: an unclosed element ends with the one around it."""
-    page = _Page()
-    page.feed(_OVERLONG_ENTITY.sub("\ufffd", html or ""))
-    page.close()
-    return page.elements[0]
-
-
-class _Page(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
-        self.texts: list[str] = []
-        self.elements: list[Element] = []
-        self.elements.append(Element(self, "", {}))
-        self._open: list[Element] = []
-        self._open_tags: Counter[str] = Counter()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        element = Element(self, tag, dict(attrs))
-        self.elements.append(element)
-        self._open.append(element)
-        self._open_tags[tag] += 1
-        if tag in _VOID:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
-        closed = None
-        while closed != tag and self._open_tags[tag]:
-            element = self._open.pop()
-            element.end, element.text_end = len(self.elements), len(self.texts)
-            closed = element.tag
-            self._open_tags[closed] -= 1
-
-    def handle_data(self, data: str) -> None:
-        if self.cdata_elem not in ("script", "style"):
-            self.texts.append(data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class raises on keywords it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-    def updatepos(self, i: int, j: int) -> int:
-        """Line numbers are never asked for, and counting them is a good part of the parsing time."""
-        return j
+# Elements that never have an end tag.
+_CHILDLESS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
+
+def _decode(text: str) -> str:
+    return html.unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text
+
+
+class _Tag(NamedTuple):
+    opens: str | None = None
+    closes: str | None = None
+    selectors: tuple[str, ...] = ()
+    href: str | None = None
+
+
+class _KnownTags(dict[str, _Tag]):
+    def __missing__(self, markup: str) -> _Tag:
+        if len(self) >= 4096:
+            self.clear()
+        tag = _read_tag(markup)
+        if len(markup) <= 1024:
+            self[markup] = tag
+        return tag
+
+
+def _read_tag(markup: str) -> _Tag:
+    start = _NAME.match(markup)
+    if not start or not markup.endswith(">"):
+        return _Tag()
+    name = start[2].lower()
+    if start[1]:
+        return _Tag(closes=name)
+    if name in ("script", "style"):
+        return _Tag()
+    found = _ATTRIBUTE.findall(markup, start.end())
+    values = {key.lower(): _decode(double or single or bare) for key, double, single, bare in found}
+    closes_itself = markup.endswith("/>") and not (found and found[-1][3].endswith("/"))
+    selectors = (name, *{f"{name}.{css_class}" for css_class in values.get("class", "").split()})
+    return _Tag(None if closes_itself or name in _CHILDLESS else name, None, selectors, values.get("href"))
+
+
+_TAGS = _KnownTags()
+
+
+class Page:
+    """A page in which an element is known by its place. Broken markup never fails.
+
+    An end tag also ends the elements left open inside it, and one that matches nothing is ignored.
+    """
+
+    def __init__(self, source: str | None) -> None:
+        self._pieces = pieces = _MARKUP.split(source or "")
+        self._places = places = defaultdict(list)
+        self._ends = ends = {}
+        open_elements, open_count = [], defaultdict(int)
+        for place in range(1, len(pieces), 2):
+            opens, closes, selectors, _ = _TAGS[pieces[place]]
+            for selector in selectors:
+                places[selector].append(place)
+            if opens:
+                open_elements.append((opens, place))
+                open_count[opens] += 1
+            elif selectors:
+                ends[place] = place
+            elif open_count[closes]:
+                while opens != closes:
+                    opens, start = open_elements.pop()
+                    open_count[opens] -= 1
+                    ends[start] = place
+
+    def select(self, selector: str, inside: int = 0) -> list[int]:
+        """The elements that match ``tag`` or ``tag.class``, in page order, on the page or ``inside`` an element."""
+        places = self._places[selector]
+        return places[bisect(places, inside) : bisect(places, self._ends.get(inside, len(self._pieces)))]
+
+    def text(self, element: int) -> str:
+        """All text inside an element, with entities decoded and nothing trimmed."""
+        return "".join(map(_decode, self._pieces[element + 1 : self._ends.get(element) : 2]))
+
+    def href(self, element: int) -> str | None:
+        return _TAGS[self._pieces[element]].href
+
+    def first_text(self, selector: str, inside: int = 0) -> str | None:
+        found = self.select(selector, inside)
+        return self.text(found[0]) if found else None

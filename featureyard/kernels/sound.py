@@ -13,7 +13,7 @@ HOP = 160
 FRAMES = 3000
 BANDS = 80
 
-_MIN_SILENCE = 4096
+_MIN_SILENCE = 512
 _MAX_PERIOD = 2**22
 
 
@@ -52,6 +52,11 @@ def mel_filters() -> np.ndarray:
     return np.array([np.interp(frequencies, (lo, mid, hi), (0, 2 / (hi - lo), 0)) for lo, mid, hi in triangles])
 
 
+def sound_frames(n_samples: int) -> int:
+    """How many frames start within a clip's sound, as opposed to its padding."""
+    return min(FRAMES, math.ceil(n_samples / HOP))
+
+
 def log_mel(samples: np.ndarray, filters: np.ndarray) -> np.ndarray:
     """The ``BANDS`` by ``FRAMES`` model input for a clip at ``MODEL_RATE``, which is cut or padded to 30 s.
 

@@ -38,8 +38,9 @@ class Forest(NamedTuple):
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=tried,
         )
-        model = forest.fit(training_layout(with_vector(train, inputs).drop(*inputs), key, rows))
-        return model.transform(with_vector(df, inputs)).drop("features")
+        # Every pass works on all trees at once, so even a few thousand rows are worth a task.
+        arranged = training_layout(with_vector(train, inputs).drop(*inputs), key, rows, min_rows_per_task=3000)
+        return forest.fit(arranged).transform(with_vector(df, inputs)).drop("features")
 
     def classify(self, df: DataFrame, key: str, inputs: Sequence[str], label: str) -> DataFrame:
         """Add the ``probability`` that a label of 0 or 1 is 1, and the ``prediction``.

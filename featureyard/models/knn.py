@@ -22,7 +22,9 @@ class KnnClassifier:
     k: int
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str], label: str, example_id: Column, k: int = 5) -> KnnClassifier:
+    def fit(
+        cls, train: DataFrame, features: Sequence[str], label: str, example_id: Column, k: int = 5
+    ) -> KnnClassifier:
         return cls(train.select(example_id.alias("example_id"), *features, F.col(label).alias("label")), features, k)
 
     @cached_property
@@ -51,4 +53,5 @@ class KnnClassifier:
     @classmethod
     def load(cls, folder: Folder) -> KnnClassifier:
         saved = folder.read_json("model.json")
-        return cls(folder.spark.read.schema(saved["schema"]).parquet(folder / "examples"), saved["features"], saved["k"])
+        examples = folder.spark.read.schema(saved["schema"]).parquet(folder / "examples")
+        return cls(examples, saved["features"], saved["k"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from featureyard.models.linear import LinearRule
 from featureyard.models.training import training_layout, with_vector
+from featureyard.operators.columns import in_new_method
 from featureyard.operators.joins import lookup
 from featureyard.operators.splits import FOLDS
 from featureyard.plans.housing import BOUNDS, LABEL, NUMBER_INPUTS
@@ -58,8 +59,8 @@ class PriceInputs:
         if not rows:
             return inputs, None
 
-        filled = inputs._fill(train, F.get("level_without_fold", F.col("fold"))).select("row_id", LABEL, *inputs._filled)
-        filled = training_layout(filled, "row_id", rows)
+        out_of_fold = inputs._fill(train, F.get("level_without_fold", F.col("fold")))
+        filled = training_layout(out_of_fold.select("row_id", LABEL, *inputs._filled), "row_id", rows)
         curves = _curves()
         logs = filled.withColumns({**curves, LABEL: _log_of(LABEL)})
         inputs = replace(inputs, trend=LinearRule.fit(logs, [*inputs._filled, *curves], LABEL, ridge=1e-4))
@@ -81,7 +82,7 @@ class PriceInputs:
         return rows
 
     def _assemble(self, filled: DataFrame) -> DataFrame:
-        trend = filled.withColumns(_curves()).withColumn("_trend", F.exp(self.trend.prediction()))
+        trend = in_new_method(filled).withColumns(_curves()).withColumn("_trend", F.exp(self.trend.prediction()))
         return with_vector(trend.withColumn("_trend", BOUNDS[LABEL].scale(F.col("_trend"))), [*self._filled, "_trend"])
 
     def save(self, folder: Folder) -> None:

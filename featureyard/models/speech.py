@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.kernels.sound import BANDS, HOP, log_mel, mel_filters
-from featureyard.operators.batches import convert_columns
+from featureyard.kernels.sound import BANDS, log_mel, mel_filters, sound_frames
+from featureyard.operators.batches import as_matrix, convert_columns
 from featureyard.operators.ordering import top_categories
 from featureyard.sources.files import Folder
 
@@ -45,7 +45,7 @@ class Schedule(NamedTuple):
 
 @dataclass(frozen=True)
 class FrameModel:
-    """``weights`` has a row per band and one for the bias. Column 0 is for all unknown words, the others for ``words``."""
+    """``weights`` has a row per band and one for the bias; a column for unknown words, then one per word."""
 
     words: Sequence[str]
     weights: np.ndarray
@@ -78,11 +78,12 @@ class FrameModel:
 
         def train_shard(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by("draw")
-            weights = _descend(start, _matrix(shard["frame"].combine_chunks()), shard["label"].to_numpy(), rates)
+            weights = _descend(start, as_matrix(shard["frame"], BANDS), shard["label"].to_numpy(), rates)
             return pa.table({"position": np.arange(weights.size), "weight": weights.ravel()})
 
-        draws = _with_label(frames, self.words).select(F.xxhash64("clip_id", "frame_no", F.lit(steps.start)).alias("draw"), "frame", "label")
-        copies = draws.groupBy(F.pmod("draw", F.lit(shards))).applyInArrow(train_shard, "position bigint, weight double")
+        draw = F.xxhash64("clip_id", "frame_no", F.lit(steps.start)).alias("draw")
+        dealt = _with_label(frames, self.words).select(draw, "frame", "label").groupBy(F.pmod("draw", F.lit(shards)))
+        copies = dealt.applyInArrow(train_shard, "position bigint, weight double")
         mixed = copies.groupBy("position").agg(F.avg("weight").alias("weight")).toArrow().sort_by("position")
         return FrameModel(self.words, mixed["weight"].to_numpy().reshape(start.shape))
 
@@ -95,14 +96,14 @@ class FrameModel:
         """Replace each clip's ``frames`` by its ``transcript``."""
 
         def convert(clips: pa.Array) -> list[str]:
-            return [self.read_frames(_matrix(clip.values)) for clip in clips]
+            return [self.read_frames(as_matrix(clip.values, BANDS)) for clip in clips]
 
-        return convert_columns(df, ["frames"], "transcript string", lambda: convert)
+        return convert_columns(df, ["frames"], "transcript string", convert)
 
     def start(self) -> Callable[[np.ndarray], str]:
         """The model as a ``plans.audio.Transcriber``."""
         filters = mel_filters()
-        return lambda sound: self.read_frames(log_mel(sound, filters).T[: math.ceil(len(sound) / HOP)])
+        return lambda sound: self.read_frames(log_mel(sound, filters).T[: sound_frames(len(sound))])
 
     def save(self, folder: Folder) -> None:
         folder.write_json("model.json", {"words": self.words, "weights": self.weights.tolist()})
@@ -121,10 +122,6 @@ def _with_label(frames: DataFrame, words: Sequence[str]) -> DataFrame:
     return frames.withColumn("label", F.array_position(F.lit(list(words)).cast("array<string>"), F.col("word")))
 
 
-def _matrix(frames: pa.Array) -> np.ndarray:
-    return frames.flatten().to_numpy().reshape(-1, BANDS)
-
-
 def _inputs(frames: np.ndarray) -> np.ndarray:
     """The shape of each frame's spectrum, whatever its loudness, and a constant for the bias."""
     return np.column_stack([frames - frames.mean(axis=1, keepdims=True), np.ones(len(frames))])

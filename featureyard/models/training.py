@@ -12,7 +12,6 @@ from featureyard.session import checkpoint
 
 # Trees run a Spark job per level, so small sets want few tasks; large ones want tasks of a fixed size.
 _SMALL_SET_TASKS = 8
-_MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -21,11 +20,11 @@ def with_vector(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(df)
 
 
-def training_layout(df: DataFrame, key: str, rows: int) -> DataFrame:
+def training_layout(df: DataFrame, key: str, rows: int, min_rows_per_task: int = 30_000) -> DataFrame:
     """Checkpoint the ``rows`` rows of ``df`` in an arrangement that depends on their unique ``key`` alone.
 
     MLlib draws its samples per partition, so a seed gives the same model only for the same arrangement.
     """
-    small_set_tasks = min(math.ceil(rows / _MIN_ROWS_PER_TASK), _SMALL_SET_TASKS)
+    small_set_tasks = min(math.ceil(rows / min_rows_per_task), _SMALL_SET_TASKS)
     tasks = max(small_set_tasks, math.ceil(rows / _MAX_ROWS_PER_TASK), 1)
     return checkpoint(df.repartition(tasks, key).sortWithinPartitions(key))

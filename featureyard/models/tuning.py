@@ -58,7 +58,8 @@ def _score_fold(train: DataFrame, grid: Grid, fold: int) -> list[FoldScore]:
 
     def score_lengths(depth: int, rate: float) -> list[FoldScore]:
         errors = Boosting(depth, max(grid.trees), rate).estimator().fit(seen).evaluateEachIteration(unseen, "squared")
-        return [FoldScore(Boosting(depth, trees, rate), fold, rows, 1 - errors[trees - 1] / variance) for trees in grid.trees]
+        r2_after = {trees: 1 - errors[trees - 1] / variance for trees in grid.trees}
+        return [FoldScore(Boosting(depth, trees, rate), fold, rows, r2) for trees, r2 in r2_after.items()]
 
     fits = [partial(score_lengths, depth, rate) for depth, rate in product(grid.depths, grid.learning_rates)]
     return [score for scores in side_by_side(train.sparkSession, fits, limit=2) for score in scores]
@@ -85,6 +86,7 @@ def error_curve(view: DataFrame, boosting: Boosting) -> dict[str, tuple[int, lis
         rows, start = split.agg(F.count("*"), F.avg((F.col(LABEL) - F.lit(mean)) ** 2)).first()
         if start is None:
             return rows, [None] * (boosting.trees + 1)
-        return rows, [math.sqrt(error) for error in (start, *model.evaluateEachIteration(inputs.transform(split), "squared"))]
+        squared_errors = [start, *model.evaluateEachIteration(inputs.transform(split), "squared")]
+        return rows, list(map(math.sqrt, squared_errors))
 
     return dict(zip(splits, side_by_side(view.sparkSession, [partial(curve, split) for split in splits.values()])))

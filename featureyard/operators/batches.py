@@ -4,25 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-type Converter = Callable[..., pa.Array | list]
-
 
 def convert_columns(
     df: DataFrame,
     inputs: Sequence[str],
     output: str,
-    make_converter: Callable[[], Converter],
+    convert: Callable[..., pa.Array | list],
+    *,
+    setup: Callable[[], object] | None = None,
     rows_per_call: int = 1024,
 ) -> DataFrame:
     """Replace the ``inputs`` by the one column that ``output`` declares as ``"name type"``.
 
-    ``make_converter`` runs once per task, so it is the place to load a vocabulary or a model. The converter
-    gets one Arrow array per input, of at most ``rows_per_call`` rows, and returns one value per row.
+    ``convert`` gets one Arrow array per input, of at most ``rows_per_call`` rows, and returns one value per row.
+    ``setup`` runs once per task, to load a vocabulary or a model, and its result goes before those arrays.
     Unlike a UDF, this step is never copied into a later filter and run twice.
     """
     kept = [field for field in df.schema if field.name not in inputs]
@@ -31,11 +33,21 @@ def convert_columns(
     result_type = to_arrow_schema(schema).field(-1).type
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = make_converter()
+        loaded = [setup()] if setup else []
         for batch in batches:
             for start in range(0, batch.num_rows, rows_per_call):
                 rows = batch.slice(start, rows_per_call)
-                result = pa.array(convert(*[rows[name] for name in inputs]), result_type)
+                result = pa.array(convert(*loaded, *[rows[name] for name in inputs]), result_type)
                 yield pa.RecordBatch.from_arrays([*[rows[name] for name in names[:-1]], result], names)
 
     return df.mapInArrow(convert_batches, schema)
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """An Arrow column of equally long lists as a matrix with one row per list."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def in_lists_of(size: int, values: pa.Array) -> pa.Array:
+    """Consecutive values gathered in lists of ``size``, without copying them."""
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, size, dtype=np.int32), values)

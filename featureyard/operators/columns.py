@@ -31,6 +31,20 @@ def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
+def in_new_method(df: DataFrame) -> DataFrame:
+    """The same rows, with the code that Spark generates for later steps moved to a method of its own.
+
+    The JVM never compiles a method above 8,000 bytes, and one long chain of parsing, joining and scaling exceeds
+    that and runs several times slower. Spark starts a new method at an operator that uses all its input columns.
+    """
+    return with_computed(df, {name: F.col(name) for name in df.columns})
+
+
+def fill_defaults(df: DataFrame, defaults: Mapping[str, float | str]) -> DataFrame:
+    """Replace nulls. Unlike ``fillna`` this does not also look for NaN, which keeps the generated code short."""
+    return df.withColumns({name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()})
+
+
 def type_text_columns(df: DataFrame, readers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     """Replace text columns by what their readers make of them, and name the failures in ``rejected``."""
     typed = df.withColumns({f"_typed_{name}": read(F.col(name)) for name, read in readers.items()})

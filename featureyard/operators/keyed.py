@@ -35,9 +35,13 @@ def newest_groups(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame
 
 
 def newer_than(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The rows whose key is new, or that come after everything stored for their key."""
+    """The rows whose key is new, or that come after everything stored for their key.
+
+    The stored rows are first narrowed to the keys in ``rows``, so a small batch does not shuffle a large table.
+    """
     position = F.struct(*order_by)
-    reached = stored.where(F.col(order_by[0]).isNotNull()).groupBy(*keys).agg(F.max(position).alias("_reached"))
+    rivals = with_match(stored.where(F.col(order_by[0]).isNotNull()), rows, keys)
+    reached = rivals.groupBy(*keys).agg(F.max(position).alias("_reached"))
     is_newer = F.col("_reached").isNull() | (position > F.col("_reached"))
     return lookup(rows, reached, keys).where(is_newer).drop("_reached")
 

@@ -67,8 +67,8 @@ def classification_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     def line(name: Column, weight: Column) -> Column:
         return F.struct(name.alias("line"), weight.cast("double").alias("weight"))
 
-    lines = F.array(line(F.col("class_name"), F.lit(1)), line(F.lit("macro"), F.lit(1)), line(F.lit("weighted"), support))
-    weight = F.col("weight")
+    one, weight = F.lit(1), F.col("weight")
+    lines = F.array(line(F.col("class_name"), one), line(F.lit("macro"), one), line(F.lit("weighted"), support))
     return classes.select("*", F.inline(lines)).groupBy(*by, F.col("line").alias("class_name")).agg(
         F.sum(support).alias("support"),
         *[_ratio(F.sum(weight * F.col(score)), F.sum(weight)).alias(score) for score in SCORES],

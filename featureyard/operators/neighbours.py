@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from featureyard.functions.choices import uniform
 from featureyard.kernels.cells import DECIMALS, Cells, nearest_in_block
-from featureyard.operators.batches import convert_columns
+from featureyard.operators.batches import as_matrix, convert_columns, in_lists_of
 from featureyard.operators.joins import lookup
 from featureyard.operators.ordering import top_per_group
 from featureyard.session import checkpoint
@@ -56,18 +56,20 @@ class NeighbourIndex:
 
         share = min(_SAMPLE_PER_CELL / cell_rows, 0.9 * MAX_SAMPLE / max(rows.count(), 1))
         sample = rows.where(uniform(0, "id") < share).select("point").limit(MAX_SAMPLE).toArrow()
-        self.cells = Cells.of(_matrix(sample["point"].combine_chunks(), len(features)), _SAMPLE_PER_CELL)
+        self.cells = Cells.of(as_matrix(sample["point"], len(features)), _SAMPLE_PER_CELL)
         self.examples = checkpoint(self._with_own_cell(rows))
         self._example_blocks = self._blocks_per_cell(self.examples)
 
     def search(self, df: DataFrame, slack: float = 0.0) -> DataFrame:
-        """Add ``neighbours``: structs with ``id``, ``label`` and ``distance``, nearest first. Null without examples.
+        """Add ``neighbours``: structs with ``id``, ``label`` and ``distance``, nearest first.
 
+        It is null for a row that lacks a feature, and if there are no examples.
         With ``slack`` above 0, cells that could improve a distance by less than that share are skipped.
         A neighbour is then at most ``1 + slack`` times as far away as the true one in its place.
         """
         asked = df.withColumn("point", self._point())
-        points = checkpoint(self._with_own_cell(asked.select("point").distinct()))
+        points = asked.dropna(subset=list(self.features)).select("point").distinct()
+        points = checkpoint(self._with_own_cell(points))
         at_home = self._search_cells(points).groupBy("point", "cell").agg(self._merged())
 
         limit = F.coalesce(F.get("neighbours", self.k - 1)["rank"], F.lit(math.inf))
@@ -92,20 +94,23 @@ class NeighbourIndex:
         cells, width = self.cells, len(self.features)
 
         def cells_within(points: pa.Array, radii: pa.Array) -> pa.Array:
-            rows, found = cells.within(_matrix(points, width), radii.to_numpy())
+            rows, found = cells.within(as_matrix(points, width), radii.to_numpy())
             starts = np.searchsorted(rows, np.arange(len(points) + 1))
             return pa.ListArray.from_arrays(starts.astype(np.int32), found.astype(np.int32))
 
         balls = df.withColumns({"_centre": F.col("point"), "_radius": squared_radius})
-        return convert_columns(balls, ["_centre", "_radius"], "cells array<int>", lambda: cells_within)
+        return convert_columns(balls, ["_centre", "_radius"], "cells array<int>", cells_within)
 
     def _blocks_per_cell(self, df: DataFrame) -> dict[int, int]:
         return dict(df.groupBy("cell").agg(F.ceil(F.count("*") / self.block_rows)).collect())
 
     def _search_cells(self, visits: DataFrame) -> DataFrame:
-        """For rows of ``point`` and ``cell``, the nearest examples in each block of that cell."""
+        """For rows of ``point`` and ``cell``, the nearest examples in each block of that cell.
+
+        A cell's points are dealt into lanes and its examples into pieces; a block is one lane with one piece.
+        """
         visited = self._blocks_per_cell(visits)
-        shapes = [(cell, lanes, self._example_blocks.get(cell, 1)) for cell, lanes in visited.items()]
+        shapes = [(cell, visited[cell], pieces) for cell, pieces in self._example_blocks.items() if cell in visited]
         shape = F.broadcast(small_table(visits.sparkSession, shapes, "cell int, lanes int, pieces int"))
 
         def one_of(count: str, key: str) -> Column:
@@ -131,10 +136,7 @@ class NeighbourIndex:
 
 def _search_block(points: pa.Table, examples: pa.Table, k: int, width: int) -> pa.Table:
     examples = examples.sort_by("id")
-    indexes, squares = np.empty((len(points), 0), np.int64), np.empty(0)
-    if len(examples):
-        coordinates = [_matrix(table["point"].combine_chunks(), width) for table in (points, examples)]
-        indexes, squares = nearest_in_block(*coordinates, k)
+    indexes, squares = nearest_in_block(as_matrix(points["point"], width), as_matrix(examples["point"], width), k)
     nearest = examples.select(["id", "label"]).take(indexes.ravel())
     fields = {
         "rank": squares.ravel().round(DECIMALS),
@@ -142,15 +144,10 @@ def _search_block(points: pa.Table, examples: pa.Table, k: int, width: int) -> p
         "label": nearest["label"].combine_chunks(),
         "distance": np.sqrt(squares.ravel()),
     }
-    starts = np.arange(len(points) + 1, dtype=np.int32) * indexes.shape[1]
-    neighbours = pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(fields.values(), list(fields)))
+    neighbours = in_lists_of(indexes.shape[1], pa.StructArray.from_arrays(fields.values(), list(fields)))
     return points.select(["point", "cell"]).append_column("neighbours", neighbours)
 
 
-def _matrix(points: pa.Array, width: int) -> np.ndarray:
-    return points.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-
-
 def majority_vote(neighbours: Column) -> Column:
     """A struct of the neighbours' commonest ``label`` and its ``votes``. A tie goes to the smallest label."""
     labels = neighbours["label"]

@@ -110,7 +110,8 @@ def distribution(df: DataFrame, column: str, bins: int) -> DataFrame:
         F.sum(count), F.min(value), F.max(value), F.sum(value * count) / F.sum(count)
     ).first()
     if lo == hi:
-        return small_table(df.sparkSession, [], "bin_no int, bin_start double, bin_end double, count bigint, density double")
+        schema = "bin_no int, bin_start double, bin_end double, count bigint, density double"
+        return small_table(df.sparkSession, [], schema)
     (squares,) = counts.agg(F.sum(count * (value - mean) ** 2)).first()
     bandwidth = math.sqrt(squares / (n - 1)) * n**-0.2
 

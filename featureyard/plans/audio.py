@@ -1,7 +1,8 @@
-"""The sound of a speech corpus. Each clip is handled where it is read, so sound is never shuffled."""
+"""The sound of a speech corpus. Every step works clip by clip, so none needs a shuffle."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
@@ -12,15 +13,13 @@ from pyspark.sql import functions as F
 
 from featureyard.functions.choices import first_true, recode
 from featureyard.functions.parsing import is_finite
-from featureyard.kernels.sound import BANDS, FRAMES, HOP, MODEL_RATE, log_mel, mel_filters, resample
-from featureyard.operators.batches import Converter, convert_columns
+from featureyard.kernels.sound import MODEL_RATE, resample
+from featureyard.operators.batches import convert_columns
 
 # The splits of the corpus that are used, and the split that each becomes.
 SPLITS = {"train": "train", "validation": "train", "test": "test"}
 SEGMENT_SECONDS = 5
 
-_AUDIO = "audio struct<samples: array<float>, sampling_rate: int>"
-
 
 class Transcriber(Protocol):
     def start(self) -> Callable[[np.ndarray], str]:
@@ -41,20 +40,6 @@ def why_no_sound() -> Column:
     })
 
 
-def energy(samples: Column | str) -> Column:
-    """The sum of the squared samples. Those that are not finite count as 0."""
-    return F.aggregate(samples, F.lit(0.0), lambda total, x: F.when(is_finite(x), total + x.cast("double") * x).otherwise(total))
-
-
-def total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def sound_frames(n_samples: Column) -> Column:
-    """How many frames of a clip's features start within its sound."""
-    return F.least(F.ceil(n_samples / HOP), F.lit(FRAMES)).cast("int")
-
-
 def segments(clips: DataFrame, seconds: int = SEGMENT_SECONDS, first: int | None = None) -> DataFrame:
     """Cut usable clips into pieces of ``seconds``, all of them or the ``first`` few. The last is not padded.
 
@@ -64,60 +49,62 @@ def segments(clips: DataFrame, seconds: int = SEGMENT_SECONDS, first: int | None
     length = F.least(rate.cast("bigint") * seconds, F.size(samples)).cast("int")
     count = F.least(F.ceil(F.size(samples) / length), F.lit(first)).cast("int")
     pieces = F.transform(F.sequence(F.lit(0), count - 1), lambda number: F.slice(samples, number * length + 1, length))
-    cut = clips.select("clip_id", rate, length.alias("length"), F.posexplode(pieces).alias("segment_no", "piece"))
-    finite = F.transform("piece", lambda x: F.when(is_finite(x), x).otherwise(F.lit(0).cast("float")))
+    cut = clips.select("clip_id", rate, F.posexplode(pieces).alias("segment_no", "samples"))
     return cut.select(
         "clip_id",
         "segment_no",
-        (F.col("segment_no") * F.col("length")).cast("bigint").alias("start_sample"),
-        F.struct(finite.alias("samples"), "sampling_rate").alias("audio"),
+        (F.col("sampling_rate").cast("bigint") * seconds * F.col("segment_no")).alias("start_sample"),
+        F.struct(_finite(F.col("samples")).alias("samples"), "sampling_rate").alias("audio"),
     )
 
 
+def _finite(samples: Column) -> Column:
+    """The samples with 0 for those that are null or not finite. Most lists need no slow pass over each sample."""
+    # Looking for a value that is absent gives null, not false, if the list holds a null.
+    is_clean = (F.array_max(samples) < math.inf) & ~F.array_contains(samples, F.lit(-math.inf).cast("float"))
+    zeroed = F.transform(samples, lambda sample: F.when(is_finite(sample), sample).otherwise(F.lit(0).cast("float")))
+    return F.when(is_clean, samples).otherwise(zeroed)
+
+
 def resampled(clips: DataFrame, rate: int = MODEL_RATE) -> DataFrame:
     """Bring the ``audio`` of usable clips to ``rate`` without aliasing."""
 
     def convert(audio: pa.StructArray) -> pa.Array:
-        sounds = [sound.astype(np.float32) for sound in _sounds_at(audio, rate)]
+        sounds = [sound.astype(np.float32) for sound in sounds_at(audio, rate)]
         fields = pa.array(sounds, pa.list_(pa.float32())), pa.array([rate] * len(sounds), pa.int32())
         return pa.StructArray.from_arrays(fields, ["samples", "sampling_rate"])
 
-    return convert_columns(clips, ["audio"], _AUDIO, lambda: convert, rows_per_call=32)
-
-
-def with_log_mel(clips: DataFrame) -> DataFrame:
-    """Replace the ``audio`` of usable clips by ``n_samples`` at the model's rate and their ``features`` by band."""
+    output = "audio struct<samples: array<float>, sampling_rate: int>"
+    return convert_columns(clips, ["audio"], output, convert, rows_per_call=32)
 
-    def make_converter() -> Converter:
-        filters = mel_filters()
 
-        def convert(audio: pa.StructArray) -> pa.Array:
-            values = np.concatenate([log_mel(sound, filters).ravel() for sound in _sounds_at(audio, MODEL_RATE)])
-            return _in_lists_of(BANDS, _in_lists_of(FRAMES, pa.array(values)))
+def measured(clips: DataFrame) -> DataFrame:
+    """Replace ``audio`` by ``n_samples`` and their ``energy``, the sum of squares. Both are null without a list."""
 
-        return convert
+    def convert(lists: pa.Array) -> list[float | None]:
+        return [np.square(_as_numbers(samples.values)).sum() if samples.is_valid else None for samples in lists]
 
-    n_samples = F.ceil(F.size("audio.samples").cast("bigint") * MODEL_RATE / F.col("audio.sampling_rate"))
-    measured = clips.withColumn("n_samples", n_samples)
-    return convert_columns(measured, ["audio"], "features array<array<float>>", make_converter, rows_per_call=4)
+    lists = clips.withColumn("samples", F.col("audio.samples")).drop("audio")
+    counted = lists.withColumn("n_samples", F.array_size("samples").cast("bigint"))
+    return convert_columns(counted, ["samples"], "energy double", convert)
 
 
 def transcribed(clips: DataFrame, model: Transcriber) -> DataFrame:
     """Replace the ``audio`` of usable clips by the ``transcript`` that ``model`` gives for it at 16 kHz."""
 
-    def make_converter() -> Converter:
-        transcribe = model.start()
-        return lambda audio: [transcribe(sound) for sound in _sounds_at(audio, MODEL_RATE)]
+    def convert(transcribe: Callable[[np.ndarray], str], audio: pa.StructArray) -> list[str]:
+        return list(map(transcribe, sounds_at(audio, MODEL_RATE)))
 
-    return convert_columns(clips, ["audio"], "transcript string", make_converter, rows_per_call=32)
+    return convert_columns(clips, ["audio"], "transcript string", convert, setup=model.start)
 
 
-def _sounds_at(audio: pa.StructArray, rate: int) -> Iterator[np.ndarray]:
-    """Each clip of an Arrow batch at ``rate``. Samples that are null or not finite count as 0."""
+def sounds_at(audio: pa.StructArray, rate: int) -> Iterator[np.ndarray]:
+    """Inside a task: each clip of an Arrow batch at ``rate``."""
     for samples, source_rate in zip(audio.field("samples"), audio.field("sampling_rate").to_pylist()):
-        values = samples.values.to_numpy(zero_copy_only=False).astype(np.float64)
-        yield resample(np.where(np.isfinite(values), values, 0.0), source_rate, rate)
+        yield resample(_as_numbers(samples.values), source_rate, rate)
 
 
-def _in_lists_of(size: int, values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, size, dtype=np.int32), values)
+def _as_numbers(samples: pa.Array) -> np.ndarray:
+    """Samples that are null or not finite count as 0."""
+    values = samples.to_numpy(zero_copy_only=False).astype(np.float64)
+    return np.where(np.isfinite(values), values, 0.0)

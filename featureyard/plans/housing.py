@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featureyard.functions.scaling import Bounds, numeric_year
 from featureyard.functions.text import money_text
-from featureyard.operators.columns import scale_columns, unscale_columns
+from featureyard.operators.columns import fill_defaults, in_new_method, scale_columns, unscale_columns
 from featureyard.operators.ordering import number_rows
 from featureyard.operators.splits import OrderedSplit
 from featureyard.operators.timeseries import enrich_by_month
@@ -41,13 +41,13 @@ CATEGORY_INPUTS = ("street_name", "agency")
 
 def model_inputs(located: DataFrame, economy: DataFrame) -> DataFrame:
     """Add the economy of the month of ``sold_date``, make that date a number, and scale all numbers."""
-    dated = enrich_by_month(located, economy, "sold_date").withColumn("sold_date", numeric_year(F.col("sold_date")))
-    return scale_columns(dated, BOUNDS)
+    enriched = enrich_by_month(in_new_method(located), economy, "sold_date")
+    return scale_columns(enriched.withColumn("sold_date", numeric_year(F.col("sold_date"))), BOUNDS)
 
 
 def features_of_located(located: DataFrame, economy: DataFrame) -> DataFrame:
     """Scaled features of clean, geocoded sales. Those without a point stay, at ``lat`` and ``lon`` 0."""
-    return model_inputs(located, economy).fillna({"lat": 0.0, "lon": 0.0})
+    return fill_defaults(model_inputs(located, economy), {"lat": 0.0, "lon": 0.0})
 
 
 def housing_features(raw: DataFrame, economy: DataFrame, points: DataFrame, *keep: str) -> DataFrame:
@@ -85,3 +85,8 @@ def training_view(features: DataFrame) -> DataFrame:
         "split_name": F.when(is_trainable(), F.col("split_name")).otherwise("unused"),
         "fold": F.when(is_trainable(), F.col("fold")),
     })
+
+
+def inputs_and_labels(view: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A ``training_view`` as two tables that share ``row_id``: one without the price, and one with only that."""
+    return view.drop(LABEL), view.select("row_id", LABEL)

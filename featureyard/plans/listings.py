@@ -5,6 +5,7 @@ Python only lifts the raw texts out of each page, once. Every rule about them is
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from featureyard.functions.choices import first_true
 from featureyard.functions.parsing import blank_to_null, first_digits, to_number, without
-from featureyard.kernels.markup import Element, parse_html
+from featureyard.kernels.markup import Page
 from featureyard.operators.batches import convert_columns
-from featureyard.operators.columns import type_text_columns
+from featureyard.operators.columns import in_new_method, type_text_columns
 from featureyard.plans.pages import current_pages
 from featureyard.plans.sales import to_floor
 from featureyard.sources.tables import SALE_FIELDS
@@ -60,25 +61,28 @@ class ListingMarkup:
     sale_fields: tuple[str, str, str] = ("span.price", "span.day", "span.agency")
 
     def read(self, html: str | None) -> dict:
-        page = parse_html(html)
+        page = Page(html)
         boxes = page.select(self.fact_box)
         return {
             "address": page.first_text(self.address),
-            "subheads": [subhead.text for subhead in page.select(self.subhead)],
-            "facts": list(filter(None, map(self._read_fact, boxes[0].select(self.fact)))) if boxes else None,
-            "sales": [tuple(map(sale.first_text, self.sale_fields)) for sale in page.select(self.sale)],
+            "subheads": list(map(page.text, page.select(self.subhead))),
+            "facts": list(self._facts(page, boxes[0])) if boxes else None,
+            "sales": [
+                tuple(page.first_text(field, sale) for field in self.sale_fields) for sale in page.select(self.sale)
+            ],
         }
 
-    def _read_fact(self, fact: Element) -> tuple[str, str, str | None] | None:
-        name, value = fact.first_text(self.fact_name), fact.first_text(self.fact_value)
-        if name is None or value is None:
-            return None
-        return name, value, next((anchor.attributes.get("href") for anchor in fact.select("a")), None)
+    def _facts(self, page: Page, box: int) -> Iterator[tuple[str, str, str | None]]:
+        for fact in page.select(self.fact, box):
+            name, value = page.first_text(self.fact_name, fact), page.first_text(self.fact_value, fact)
+            if name is not None and value is not None:
+                anchors = page.select("a", fact)
+                yield name, value, page.href(anchors[0]) if anchors else None
 
 
 def parse_pages(pages: DataFrame, markup: ListingMarkup = ListingMarkup()) -> DataFrame:
     """Replace ``html`` by the struct ``page``, which the other functions here work on."""
-    return convert_columns(pages, ["html"], _PAGE, lambda: lambda batch: [markup.read(html) for html in batch.to_pylist()])
+    return convert_columns(pages, ["html"], _PAGE, lambda batch: [markup.read(html) for html in batch.to_pylist()])
 
 
 def parse_current(listing_pages: DataFrame, markup: ListingMarkup = ListingMarkup()) -> DataFrame:
@@ -159,7 +163,7 @@ def sale_records(parsed: DataFrame) -> DataFrame:
     A sale inherits the listing's fields. Its own price always counts, even if it is blank. The asking price
     and the price change describe the newest sale, so older ones have none.
     """
-    listings = with_headers(with_facts(parsed))
+    listings = with_headers(in_new_method(with_facts(parsed)))
     sales = listings.select("*", F.posexplode("page.sales").alias("event_index", "sale"))
     is_newest = F.col("event_index") == 0
     records = sales.withColumns({

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featureyard.functions.choices import first_true
 from featureyard.functions.parsing import blank_to_null, to_date, to_number, without
-from featureyard.operators.columns import conform_columns, null_count, type_text_columns, with_computed
+from featureyard.operators.columns import conform_columns, fill_defaults, null_count, type_text_columns, with_computed
 from featureyard.operators.profiles import rule_audit
 from featureyard.sources.tables import SALE_FIELDS, SALE_FILE_SCHEMA
 
@@ -103,7 +103,7 @@ def judge_sales(raw: DataFrame) -> DataFrame:
         **{name: to_number(F.col(name)) for name in ("monthly_fee", "monthly_cost")},
         "has_number": F.coalesce(F.col("street_no") >= 1, F.lit(False)),
     })
-    return typed.fillna(DEFAULTS).withColumn("broken_rule", first_true(cleaning_rules()))
+    return fill_defaults(typed, DEFAULTS).withColumn("broken_rule", first_true(cleaning_rules()))
 
 
 def clean(raw: DataFrame, *keep: str) -> DataFrame:

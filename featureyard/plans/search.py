@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureyard.functions.parsing import to_count, to_date, without
-from featureyard.kernels.markup import parse_html
+from featureyard.kernels.markup import Page
 from featureyard.operators.batches import convert_columns
 from featureyard.operators.joins import lookup
 from featureyard.plans.pages import current_pages, successful
@@ -30,11 +30,11 @@ class SearchMarkup:
     sold_date: str = "p.sold"
 
     def read(self, html: str | None) -> dict:
-        page = parse_html(html)
+        page = Page(html)
         return {
             "hits": page.first_text(self.hit_count),
-            "links": [href for link in page.select(self.link) if (href := link.attributes.get("href"))],
-            "dates": [date.text for date in page.select(self.sold_date)],
+            "links": list(filter(None, map(page.href, page.select(self.link)))),
+            "dates": list(map(page.text, page.select(self.sold_date))),
         }
 
 
@@ -44,7 +44,7 @@ def parse_results(search_pages: DataFrame, markup: SearchMarkup = SearchMarkup()
         current_pages(search_pages, ["district", "page_no"]),
         ["html"],
         "page struct<hits: string, links: array<string>, dates: array<string>>",
-        lambda: lambda pages: [markup.read(html) for html in pages.to_pylist()],
+        lambda pages: [markup.read(html) for html in pages.to_pylist()],
     )
     return parsed.select(
         "district",

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import TYPE_CHECKING
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,13 +13,16 @@ from featureyard.functions.choices import recode
 from featureyard.functions.text import words
 from featureyard.kernels.edits import word_edits
 from featureyard.kernels.sound import HOP
-from featureyard.operators.batches import Converter, convert_columns
+from featureyard.operators.batches import convert_columns
 from featureyard.operators.joins import lookup
 from featureyard.operators.keyed import latest_per_key
 from featureyard.operators.ordering import number_rows
-from featureyard.plans.audio import sound_frames
+from featureyard.plans.spectrograms import with_sound_frames
 from featureyard.sources.vocabulary import IGNORED_LABEL, START, Vocabulary
 
+if TYPE_CHECKING:
+    from tiktoken import Encoding
+
 # Clips per batch in each split.
 BATCH_SIZES = {"train": 16, "test": 8}
 CHECKPOINT = ("run_name", "train_step")
@@ -26,14 +31,13 @@ CHECKPOINT = ("run_name", "train_step")
 def tokenize(df: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
     """Replace ``sentence`` by ``labels``: its tokens, exactly as it is written, between the special ids."""
 
-    def make_converter() -> Converter:
-        encode = vocabulary.load().encode_ordinary
-        return lambda sentences: [
-            None if text is None else [*vocabulary.prefix, *encode(text), *vocabulary.suffix]
+    def convert(encoding: Encoding, sentences: pa.Array) -> list[list[int] | None]:
+        return [
+            None if text is None else [*vocabulary.prefix, *encoding.encode_ordinary(text), *vocabulary.suffix]
             for text in sentences.to_pylist()
         ]
 
-    return convert_columns(df, ["sentence"], "labels array<int>", make_converter)
+    return convert_columns(df, ["sentence"], "labels array<int>", convert, setup=vocabulary.load)
 
 
 def decode(df: DataFrame, ids: str, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
@@ -42,13 +46,12 @@ def decode(df: DataFrame, ids: str, vocabulary: Vocabulary = Vocabulary()) -> Da
     The bytes of all tokens are read as UTF-8 together, since a letter may span tokens.
     """
 
-    def make_converter() -> Converter:
-        encoding = vocabulary.load()
-        return lambda lists: [encoding.decode(tokens.values.to_numpy().tolist(), errors="replace") for tokens in lists]
+    def convert(encoding: Encoding, lists: pa.Array) -> list[str]:
+        return [encoding.decode(tokens.tolist(), errors="replace") for tokens in lists.to_numpy(zero_copy_only=False)]
 
     ordinary = F.filter(F.coalesce(ids, F.array()), lambda token: token.between(0, vocabulary.size - 1))
     kept = df.withColumn(ids, ordinary).withColumn("n_tokens", F.size(ids))
-    return convert_columns(kept, [ids], "transcript string", make_converter)
+    return convert_columns(kept, [ids], "transcript string", convert, setup=vocabulary.load)
 
 
 def in_batches(clips: DataFrame, sizes: Mapping[str, int] = BATCH_SIZES) -> DataFrame:
@@ -76,9 +79,7 @@ def heard_clips(stored: DataFrame) -> DataFrame:
 
     Clips whose sentence has no words are left out.
     """
-    last_frame = sound_frames(F.col("n_samples")) - 1
-    frames = F.transform(F.sequence(F.lit(0), last_frame), lambda at: F.transform("features", lambda band: band[at]))
-    clips = decode(stored.select("clip_id", "n_samples", frames.alias("frames"), "labels"), "labels").drop("n_tokens")
+    clips = decode(with_sound_frames(stored.select("clip_id", "n_samples", "features", "labels")), "labels")
     return clips.withColumnRenamed("transcript", "sentence").where(F.size(words(F.col("sentence"))) > 0)
 
 
@@ -107,13 +108,11 @@ def count_word_edits(df: DataFrame) -> DataFrame:
     # Words hold no spaces, so a joined list is unambiguous, and far cheaper to hand to Python than a nested one.
     joined = counted.withColumns({name: F.array_join(name, " ") for name in ("sentence", "transcript")})
 
-    def make_converter() -> Converter:
-        return lambda sentences, transcripts: [
-            word_edits(*(text.split(" ") if text else [] for text in pair))
-            for pair in zip(sentences.to_pylist(), transcripts.to_pylist())
-        ]
+    def convert(sentences: pa.Array, transcripts: pa.Array) -> list[int]:
+        pairs = zip(sentences.to_pylist(), transcripts.to_pylist())
+        return [word_edits(*(text.split(" ") if text else [] for text in pair)) for pair in pairs]
 
-    return convert_columns(joined, ["sentence", "transcript"], "edits int", make_converter)
+    return convert_columns(joined, ["sentence", "transcript"], "edits int", convert)
 
 
 def word_errors(outputs: DataFrame) -> DataFrame:
@@ -127,4 +126,5 @@ def checkpoint_scores(errors: DataFrame) -> DataFrame:
         F.count("*").alias("clips"), F.sum("reference_words").alias("reference_words"), F.sum("edits").alias("edits")
     )
     rated = totals.withColumn("wer", 100 * F.col("edits") / F.col("reference_words"))
-    return rated.withColumn("best", F.row_number().over(Window.partitionBy("run_name").orderBy("wer", "train_step")) == 1)
+    best_first = Window.partitionBy("run_name").orderBy("wer", "train_step")
+    return rated.withColumn("best", F.row_number().over(best_first) == 1)

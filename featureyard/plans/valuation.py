@@ -53,11 +53,12 @@ def validate(requests: DataFrame, points: DataFrame) -> DataFrame:
     checked = requests.withColumns({"error": first_true(failures), "street_name": street_key(without(street, " "))})
     error = F.coalesce("error", F.when(~F.col("located"), "Address not found"))
     point = {name: F.when(error.isNull(), F.col(name)) for name in ("lat", "lon")}
-    return geocode(checked, points).withColumns({"error": error, **point}).withColumnRenamed("street_name", "street_key")
+    located = geocode(checked, points).withColumns({"error": error, **point})
+    return located.withColumnRenamed("street_name", "street_key")
 
 
 def rejections(validated: DataFrame) -> DataFrame:
-    return validated.where(F.col("error").isNotNull()).select("request_id", F.lit("rejected").alias("scenario"), "error")
+    return validated.dropna(subset="error").select("request_id", F.lit("rejected").alias("scenario"), "error")
 
 
 def date_scenarios(validated: DataFrame, economy: DataFrame, names: Sequence[str] = tuple(SCENARIOS)) -> DataFrame:

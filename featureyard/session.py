@@ -14,10 +14,20 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2,000 partitions Spark keeps only average block sizes, which would hide hot keys from the skew join.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Page parsing and neighbour search cost far more per byte than a scan, so small shuffles stay parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every Column doubles the time it takes to build a plan.
+    # The prediction monitor remembers every entry, so stream state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Training runs hundreds of short stages, which reuse generated code and need no per-session class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every Column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureyard.operators.joins import without_match
+from featureyard.operators.joins import with_match, without_match
 from featureyard.operators.keyed import latest_per_key, newer_than
 from featureyard.sources.files import Folder
 from featureyard.sources.stored import StoredTable
@@ -33,7 +33,7 @@ class FeatureGroup:
         if self.table.exists() and self.newest_by:
             changes = newer_than(changes, self.read(), key, self.newest_by)
         elif self.table.exists():
-            changes = without_match(changes, self.read(), changes.columns)
+            changes = without_match(changes, with_match(self.read(), rows, key), changes.columns)
         self.table.add(changes)
 
     def read(self) -> DataFrame:

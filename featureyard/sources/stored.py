@@ -37,7 +37,7 @@ class StoredTable:
     """The newest whole write under ``path`` together with the parts written after it.
 
     Without a ``key`` the parts add rows. With one, a part replaces all earlier rows of the keys it holds,
-    so an update writes only what changed.
+    so an update writes only what changed, and one that turns out empty is not counted.
     """
 
     def __init__(
@@ -66,7 +66,7 @@ class StoredTable:
         schema = StructType.fromJson(self.folder.read_json(f"{writes[0].name}/{_MARKER}"))
 
         def load(*some: _Write) -> DataFrame:
-            return self.layout.read(self.spark, [self.folder / write.name for write in some], schema)
+            return self._load([write.name for write in some], schema)
 
         base, *updates = writes
         if not (self.key and updates):
@@ -99,8 +99,13 @@ class StoredTable:
         number = max((write.number for write in self._writes()), default=0) + 1
         name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
         self.layout.write(df, self.folder / name)
+        if kind == "part" and self.key and self.exists() and self._load([name], df.schema).isEmpty():
+            return
         self.folder.write_json(f"{name}/{_MARKER}", df.schema.jsonValue())
 
+    def _load(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        return self.layout.read(self.spark, [self.folder / name for name in names], schema)
+
     def _writes(self) -> list[_Write]:
         found = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
         return [_Write(match[0], int(match[1]), match[2] == "whole", match[3]) for match in found]

@@ -18,9 +18,15 @@ PASSENGER_RANGES = {
 }
 # The range of each measure for each variety of iris.
 FLOWER_RANGES = {
-    "Setosa": {"sepal_length": (4.5, 6), "sepal_width": (2.3, 4.5), "petal_length": (1.2, 2), "petal_width": (0.3, 0.7)},
-    "Versicolor": {"sepal_length": (4.5, 7.5), "sepal_width": (2.1, 3.5), "petal_length": (3.1, 5.5), "petal_width": (1, 1.8)},
-    "Virginica": {"sepal_length": (5.5, 8), "sepal_width": (2.2, 3.8), "petal_length": (4.5, 7), "petal_width": (1.4, 2.5)},
+    "Setosa": {
+        "sepal_length": (4.5, 6.0), "sepal_width": (2.3, 4.5), "petal_length": (1.2, 2.0), "petal_width": (0.3, 0.7),
+    },
+    "Versicolor": {
+        "sepal_length": (4.5, 7.5), "sepal_width": (2.1, 3.5), "petal_length": (3.1, 5.5), "petal_width": (1.0, 1.8),
+    },
+    "Virginica": {
+        "sepal_length": (5.5, 8.0), "sepal_width": (2.2, 3.8), "petal_length": (4.5, 7.0), "petal_width": (1.4, 2.5),
+    },
 }
 
 
@@ -36,8 +42,8 @@ def synthetic_flowers(spark: SparkSession, ids: range, measured_at: datetime, se
     variety = recode((_draw(seed, "variety") * len(FLOWER_RANGES)).cast("int"), dict(enumerate(FLOWER_RANGES)))
 
     def measure(name: str) -> Column:
-        lo, hi = (recode(variety, {kind: float(ranges[name][end]) for kind, ranges in FLOWER_RANGES.items()}) for end in (0, 1))
-        return lo + _draw(seed, name) * (hi - lo)
+        ends = recode(variety, {kind: list(ranges[name]) for kind, ranges in FLOWER_RANGES.items()})
+        return ends[0] + _draw(seed, name) * (ends[1] - ends[0])
 
     rows = spark.range(ids.start, ids.stop, ids.step).withColumns({
         "reading_id": F.col("id"),

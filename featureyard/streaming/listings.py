@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from featureyard.jobs.crawl import stored_raw_sales
 from featureyard.jobs.housing import read_economy
 from featureyard.jobs.sales import LEDGER_FIELDS, sales_ledger
+from featureyard.operators.columns import in_new_method
 from featureyard.operators.joins import with_match, without_match
 from featureyard.operators.keyed import latest_per_key, newer_than
 from featureyard.plans import addresses, housing, listings, sales
@@ -55,11 +56,12 @@ def stream_housing_features(
     workspace = Workspace(spark, work_dir)
     table = _live_table(workspace)
     economy = checkpoint(read_economy(spark, data_dir))
+    gazetteer = read_table(spark, data_dir, "gazetteer")
     provenance = ("origin", "row_id", *_LISTING, *FETCH_ORDER)
 
     def features(ledger_rows: DataFrame) -> DataFrame:
-        clean = sales.clean(ledger_rows, *provenance)
-        located = addresses.geocode(clean, _resolve_addresses(workspace, clean, read_table(spark, data_dir, "gazetteer")))
+        clean = sales.clean(in_new_method(ledger_rows), *provenance)
+        located = addresses.geocode(clean, _resolve_addresses(workspace, clean, gazetteer))
         return housing.features_of_located(located, economy).select(*provenance, *housing.FEATURE_FIELDS)
 
     def fold(pages: DataFrame, _: str) -> None:

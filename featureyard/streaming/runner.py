@@ -24,8 +24,8 @@ def drain(
     After a failure Spark hands the last batch over again, with the same label. So ``handle`` must either
     write under that label or make only changes that are harmless to repeat.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
-    query = writer.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}")).trigger(availableNow=True).start()
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint_dir)
     try:
         query.awaitTermination()
     finally:

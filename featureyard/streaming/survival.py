@@ -29,7 +29,10 @@ def stream_survival_predictions(
     def score(batch: DataFrame, label: str) -> None:
         encoded = passengers.encode(batch)
         set_aside = encoded.select("passenger_id", passengers.why_not_usable("age").alias("reason")).dropna()
-        side_by_side(spark, [lambda: log.add(log_entries(encoded, model, version), label), lambda: unscored.add(set_aside, label)])
+        side_by_side(spark, [
+            lambda: log.add(log_entries(model.transform(encoded), version), label),
+            lambda: unscored.add(set_aside, label),
+        ])
 
     arrivals = stream_table(spark, data_dir, "passengers", files_per_batch)
     entries = drain(arrivals, workspace.stream_checkpoint("survival"), score, log)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import defaultdict
+from html.parser import HTMLParser
 
 import numpy as np
 
@@ -47,6 +48,28 @@ def nearest(point, examples: np.ndarray, ids, k: int) -> list[int]:
     return np.lexsort((ids, ((examples - point) ** 2).sum(axis=1).round(8)))[:k].tolist()
 
 
-def vote(labels) -> object:
-    counts = Counter(labels)
-    return min(counts, key=lambda label: (-counts[label], label))
+class ElementTexts(HTMLParser):
+    """The text and link of every element by ``tag.class``, as the standard library's parser finds them."""
+
+    def __init__(self, html: str) -> None:
+        super().__init__()
+        self.found, self._open = defaultdict(list), []
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        element = {"text": "", "href": dict(attrs).get("href")}
+        for name in set((dict(attrs).get("class") or "").split()):
+            self.found[f"{tag}.{name}"].append(element)
+        if tag not in ("br", "img", "meta"):
+            self._open.append((tag, element))
+
+    def handle_endtag(self, tag):
+        if tag in dict(self._open):
+            while self._open.pop()[0] != tag:
+                pass
+
+    def handle_data(self, data):
+        if not {"script", "style"} & dict(self._open).keys():
+            for _, element in self._open:
+                element["text"] += data

@@ -143,5 +143,5 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
 
 def assert_matches_statement(df: DataFrame, name: str, data_dir: str) -> None:
     actual, expected = df.toArrow(), run_statement(name, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))

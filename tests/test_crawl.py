@@ -41,13 +41,21 @@ def test_links_are_collected_for_the_listed_districts_only(spark, tables, worksp
     links = {"a/1": ["/x", "/y", "/y"], "b/2": ["/y"], "c/3": ["/z"]}
     tables.add("search_pages", *[dict(district=name, html=search_html(found)) for name, found in links.items()])
     (tmp_path / "districts.txt").write_text("a/1\nb/2\n")
-    found = crawl.collect_listing_links(spark, tables.dir, workspace.root, district_list=str(tmp_path / "districts.txt"))
+    found = crawl.collect_listing_links(
+        spark, tables.dir, workspace.root, district_list=str(tmp_path / "districts.txt")
+    )
     assert rows(found) == [("/x", 1), ("/y", 2)]
-    assert {file.read_text().splitlines()[0] for file in Path(*crawl.link_list(workspace).paths()).glob("*.csv")} == {"link"}
+    files = Path(*crawl.link_list(workspace).paths()).glob("*.csv")
+    assert {file.read_text().splitlines()[0] for file in files} == {"link"}
 
 
 def test_paging_stops_at_the_first_old_page(spark, tables):
-    tables.add("raw_sales", dict(sold_date="2022-06-01"), dict(sold_date="2023-13-01"), dict(link="link", sold_date="2024-01-01"))
+    tables.add(
+        "raw_sales",
+        dict(sold_date="2022-06-01"),
+        dict(sold_date="2023-13-01"),
+        dict(link="link", sold_date="2024-01-01"),
+    )
     pages = {1: ["2020-01-01", "2022-06-01"], 3: ["2022-07-01"], 4: ["2022-05-31"], 5: ["2022-08-01"]}
     tables.add("search_pages", *[dict(page_no=no, html=search_html([f"/{no}"], dates)) for no, dates in pages.items()])
     tables.add("search_pages", dict(district="undated", html=search_html(["/u"])))
@@ -67,8 +75,15 @@ def test_progress_counts_every_district(spark, tables):
         dict(district="south/2", http_status=503),
     )
     tables.add("raw_sales", dict(link="11-/a-b"), dict(link="/unseen"))
-    tables.add("listing_pages", dict(listing_path="/a-b"), dict(listing_path="/fetched"), dict(listing_path="/failed", http_status=404))
-    assert rows(crawl.district_crawl_progress(spark, tables.dir)) == [("north/1", 3, 2, 4, 3, 1), ("south/2", 0, 0, 0, 0, 0)]
+    tables.add(
+        "listing_pages",
+        dict(listing_path="/a-b"),
+        dict(listing_path="/fetched"),
+        dict(listing_path="/failed", http_status=404),
+    )
+    assert rows(crawl.district_crawl_progress(spark, tables.dir)) == [
+        ("north/1", 3, 2, 4, 3, 1), ("south/2", 0, 0, 0, 0, 0)
+    ]
 
 
 def test_shards_are_complete_even_repeatable_and_load_alone(spark, small_dir, workspace):
@@ -105,8 +120,12 @@ def test_the_last_fact_wins_even_if_it_is_empty(spark, tables):
     ]
     second_box = listing_html(prices=[], facts=[("Byggår", "1999"), ("Hiss", "Ja")])
     tables.add("listing_pages", dict(html=listing_html(facts=facts) + second_box))
-    assert rows(crawl.listing_facts(spark, tables.dir), "price", "asking_price", "brf", "brf_link") == [("2000", None, " Second", None)]
-    assert rows(crawl.listing_amounts(spark, tables.dir)) == [("/a", 2000, None, -70_000, None, None, None, 2.5, "monthly_fee,monthly_cost")]
+    assert rows(crawl.listing_facts(spark, tables.dir), "price", "asking_price", "brf", "brf_link") == [
+        ("2000", None, " Second", None)
+    ]
+    assert rows(crawl.listing_amounts(spark, tables.dir)) == [
+        ("/a", 2000, None, -70_000, None, None, None, 2.5, "monthly_fee,monthly_cost")
+    ]
     assert rows(crawl.unknown_fact_names(spark, tables.dir)) == [("avgift", 2, 1, "/a")]
 
 
@@ -125,6 +144,8 @@ def test_each_sale_is_a_record_and_pages_without_any_are_listed(spark, tables, w
         ("/a-b", 1, "1-/a-b", "1000", None, None),
         ("/a-b", 2, "2-/a-b", "1000", None, None),
     ]
-    assert rows(workspace.table("unusable_pages").read()) == [("/bare", "no_facts"), ("/gone", "fetch_failed"), ("/unsold", "no_sales")]
+    assert rows(workspace.table("unusable_pages").read()) == [
+        ("/bare", "no_facts"), ("/gone", "fetch_failed"), ("/unsold", "no_sales")
+    ]
     file = next(Path(*workspace.table("extracted_sales").paths()).glob("*.csv"))
     assert file.read_text().splitlines()[0] == ";".join(SALE_FIELDS)

@@ -24,7 +24,9 @@ def check(spark):
 
 
 def test_numbers_are_plain_decimals(check):
-    unreadable = ["", " 1", "1 ", "1\n", "1.", "1e3", "1d", "NaN", "Infinity", "0x1F", "1,5", "--1", "1.2.3", "+", ".", "٣"]
+    unreadable = [
+        "", " 1", "1 ", "1\n", "1.", "1e3", "1d", "NaN", "Infinity", "0x1F", "1,5", "--1", "1.2.3", "+", ".", "٣"
+    ]
     check(parsing.to_number, {"12": 12, "12.0": 12, "-.5": -0.5, "+007": 7, None: None, **dict.fromkeys(unreadable)})
 
 
@@ -33,7 +35,9 @@ def test_a_long_run_of_digits_is_judged_as_a_whole(check):
 
 
 def test_counts_have_at_most_nine_digits(check):
-    check(parsing.to_count, {"007": 7, "999999999": 999_999_999, **dict.fromkeys(["1234567890", "-1", "1.0", "1\n", ""])})
+    check(
+        parsing.to_count, {"007": 7, "999999999": 999_999_999, **dict.fromkeys(["1234567890", "-1", "1.0", "1\n", ""])}
+    )
 
 
 def test_dates_are_real_and_fully_written(check):
@@ -44,7 +48,10 @@ def test_dates_are_real_and_fully_written(check):
 def test_times_are_real_and_need_no_zone(check):
     unreadable = ["02/30/2023, 10:00:00", "01/02/2023, 24:00:00", "01/02/2023, 10:00:60", "1/2/2023, 10:00:00"]
     skipped_by_summer_time = {"03/12/2023, 02:30:00": datetime(2023, 3, 12, 2, 30)}
-    check(parsing.to_month_first_time, {**skipped_by_summer_time, "2023-01-02 10:00:00": None, **dict.fromkeys(unreadable)})
+    check(
+        parsing.to_month_first_time,
+        {**skipped_by_summer_time, "2023-01-02 10:00:00": None, **dict.fromkeys(unreadable)},
+    )
 
 
 def test_only_ordinary_numbers_are_finite(check):
@@ -69,7 +76,11 @@ def test_scaling_clips_and_keeps_null(check):
 
 
 def test_numeric_year_runs_a_month_ahead(check):
-    check(lambda day: F.round(numeric_year(day), 6), {date(2020, 7, 15): 2020.624429, date(2022, 12, 31): 2023.084932}, "date")
+    check(
+        lambda day: F.round(numeric_year(day), 6),
+        {date(2020, 7, 15): 2020.624429, date(2022, 12, 31): 2023.084932},
+        "date",
+    )
 
 
 def test_money_text(check):

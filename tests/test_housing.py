@@ -15,15 +15,24 @@ from tests.support import assert_same_rows, column, rows, run_statement
 
 def test_a_month_off_the_grid_has_no_economy(spark, tables):
     observations = [(date(2022, 9, 21), 1.75), (date(2022, 11, 30), 2.5), (date(2022, 12, 1), math.nan), (None, 9)]
-    tables.add("macro_series", *[dict(series_name="interest_rate", obs_date=day, obs_value=value) for day, value in observations])
-    tables.add("raw_sales", *[dict(sold_date=day) for day in ("2022-08-31", "2022-09-01", "2022-10-15", "2022-12-01", None)])
+    tables.add(
+        "macro_series",
+        *[dict(series_name="interest_rate", obs_date=day, obs_value=value) for day, value in observations],
+    )
+    tables.add(
+        "raw_sales", *[dict(sold_date=day) for day in ("2022-08-31", "2022-09-01", "2022-10-15", "2022-12-01", None)]
+    )
     rates = column(housing.sales_with_economy(spark, tables.dir), "interest_rate")
     assert rates == [None, 1.75, pytest.approx(2.118852), None, None]
 
 
 def test_the_first_usable_gazetteer_entry_wins_and_nothing_falls_back(spark, tables):
-    tables.add("gazetteer", dict(lat=math.nan), dict(lon=None), dict(lat=12.3456789), dict(lat=59), dict(street_no=0, lat=58))
-    tables.add("raw_sales", {}, dict(street_no="2.9"), dict(street_no="-0.5"), dict(street_no="3"), dict(street_name="elm"))
+    tables.add(
+        "gazetteer", dict(lat=math.nan), dict(lon=None), dict(lat=12.3456789), dict(lat=59), dict(street_no=0, lat=58)
+    )
+    tables.add(
+        "raw_sales", {}, dict(street_no="2.9"), dict(street_no="-0.5"), dict(street_no="3"), dict(street_name="elm")
+    )
     assert rows(housing.geocode_addresses(spark, tables.dir)) == [
         ("Elm", 0, 1, 58, 18.3, True),
         ("Elm", 2, 2, 12.345679, 18.3, True),
@@ -34,7 +43,9 @@ def test_the_first_usable_gazetteer_entry_wins_and_nothing_falls_back(spark, tab
 
 def test_a_build_scales_exports_reports_and_can_be_undone(spark, tables, workspace):
     tables.add("gazetteer", {})
-    tables.add("raw_sales", dict(price="35075000", sqm="900"), dict(street_name="Nowhere", price=None), dict(floor_text="vind"))
+    tables.add(
+        "raw_sales", dict(price="35075000", sqm="900"), dict(street_name="Nowhere", price=None), dict(floor_text="vind")
+    )
     features = housing.build_housing_features(spark, tables.dir, workspace.root)
     assert_same_rows(
         rows(features, "row_id", "price", "sqm", "lat", "gdp", "located"),
@@ -59,7 +70,9 @@ def street(tables):
 
 def test_a_street_takes_the_address_that_appeared_last(spark, street):
     points = housing.known_address_points(spark, street.dir)
-    assert rows(points, "point_level", "street_no", "row_id") == [("address", 1, 1), ("address", 2, 2), ("street", 2, 2)]
+    assert rows(points, "point_level", "street_no", "row_id") == [
+        ("address", 1, 1), ("address", 2, 2), ("street", 2, 2)
+    ]
 
 
 def test_daily_builds_reuse_what_the_day_before_found(spark, street, workspace):
@@ -81,6 +94,8 @@ def test_features_from_pages_equal_those_from_a_sales_file(spark, small_dir, tab
     tables.add_file("raw_sales", records.add_column(0, "row_id", pa.array(range(len(records)))))
     tables.copy(small_dir, "gazetteer", "macro_series")
     expected = run_statement("build_housing_features", tables.dir).select(FEATURE_FIELDS)
-    assert_same_rows(rows(housing.features_from_pages(spark, small_dir, workspace.root)), zip(*expected.to_pydict().values()))
+    assert_same_rows(
+        rows(housing.features_from_pages(spark, small_dir, workspace.root)), zip(*expected.to_pydict().values())
+    )
     report = workspace.last_report("features_from_pages")
     assert (report["records"], report["kept"]) == (len(records), len(expected))

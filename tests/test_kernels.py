@@ -9,12 +9,18 @@ from hypothesis import strategies as st
 
 from featureyard.kernels.cells import Cells
 from featureyard.kernels.edits import word_edits
-from featureyard.kernels.markup import parse_html
+from featureyard.kernels.markup import Page
 from featureyard.kernels.sound import log_mel, mel_filters, resample
 from tests import brute_force
+from tests.support import read_arrow
 
 WORDS = st.lists(st.sampled_from("abcd"), max_size=90)
 MARKUP = st.lists(st.sampled_from([*"<>/&#;!-[]='\" x1", "div", "script", "class", "<![", "<!--"]), max_size=40)
+BADLY_NESTED = st.lists(st.sampled_from([
+    "<p class=a>", "<P id='>' CLASS = 'b a a'>", '<p class="a"/>', "<a class=hit href=/x/>", "<div>", "<br>", "</p>",
+    '<a href="?a=1&amp;b" class="hit">', "</DIV >", "</a>", "<!-- <p class=a> -->", "<script>'</p>'</script>",
+    "<!DOCTYPE html>", "<?x?>", "1 < 2", "&aring;", "&#x41;", " & ", "text",
+]))
 
 
 @given(WORDS, WORDS)
@@ -28,32 +34,57 @@ def test_word_edits_of_long_texts():
     assert word_edits(words, words[1:15_000] + ["x"] + words[15_001:] + ["y"]) == 3
 
 
+def texts(page: Page, selector: str) -> list[str]:
+    return list(map(page.text, page.select(selector)))
+
+
+def assert_agrees_with_the_standard_parser(html: str) -> None:
+    page, expected = Page(html), brute_force.ElementTexts(html).found
+    for selector in {*expected, "div.sale", "a.hit", "p.a"}:
+        found = [{"text": page.text(element), "href": page.href(element)} for element in page.select(selector)]
+        assert found == expected[selector]
+
+
+@pytest.mark.parametrize("table", ["search_pages", "listing_pages"])
+def test_stored_pages_read_as_with_the_standard_parser(medium_dir, table):
+    for html in read_arrow(medium_dir, table)["html"].drop_null().to_pylist():
+        assert_agrees_with_the_standard_parser(html)
+
+
+@given(BADLY_NESTED)
+@settings(deadline=None, database=None, max_examples=500)
+def test_badly_nested_pages_read_as_with_the_standard_parser(pieces):
+    assert_agrees_with_the_standard_parser("".join(pieces))
+
+
 def test_classes_match_whatever_the_case_quoting_and_company():
-    page = parse_html("""<A CLASS=hit>1</A><a class='x hit y'>2</a><a class="hits">no</a><b class="hit">no</b><a class>no""")
-    assert [link.text for link in page.select("a.hit")] == ["1", "2"]
+    page = Page("""<A CLASS=hit>1</A><a class='x hit y'>2</a><a class="hits">no</a><b class="hit">no</b><a class>no""")
+    assert texts(page, "a.hit") == ["1", "2"]
 
 
 def test_comments_and_scripts_hold_no_elements_or_text():
-    page = parse_html("""<p class=a> x<!-- <p class=a>no</p> --><script>'<p class=a>no</p>'</script><b>&aring;&amp;</b> </p>""")
-    assert [element.text for element in page.select("p.a")] == [" xå& "]
+    page = Page(
+        """<p class=a> x<!-- <p class=a>no</p> --><script>'<p class=a>no</p>'</script><b>&aring;&amp;</b> </p>"""
+    )
+    assert texts(page, "p.a") == [" xå& "]
 
 
 def test_an_unclosed_element_ends_with_its_parent_or_the_page():
-    page = parse_html("<div class=a><p class=b>one<br></i>two</div>three<p class=b>cut off")
-    assert [element.text for element in page.select("p.b")] == ["onetwo", "cut off"]
-    assert len(page.select("div.a")[0].select("p.b")) == 1
+    page = Page("<div class=a><p class=b>one<br></i>two</div>three<p class=b>cut off</p")
+    assert texts(page, "p.b") == ["onetwo", "cut off"]
+    assert len(page.select("p.b", inside=page.select("div.a")[0])) == 1
 
 
 @pytest.mark.parametrize("junk", ["<![what]>", "<![ ]>", "&#" + "9" * 5000 + ";", "<i>" * 20_000], ids=range(4))
 def test_parsing_goes_on_after_junk(junk):
     # The markup is deliberately corrupted for the test.
-    assert parse_html(f"{junk}<p class=a>after</p>").first_text("p.a") == "after"
+    assert Page(f"<p class=a title='{junk}'>{junk}after</p>").first_text("p.a").endswith("after")
 
 
 @given(MARKUP)
 @settings(deadline=None, database=None, max_examples=500)
 def test_no_markup_raises(pieces):
-    assert isinstance(parse_html("".join(pieces)).text, str)
+    assert Page("<div>" + "".join(pieces)).first_text("div") is not None
 
 
 @pytest.mark.parametrize("rate", [8000, 11_025, 32_000, 44_100, 44_101, 48_000, 2**31 - 1])

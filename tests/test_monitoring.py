@@ -8,8 +8,14 @@ from tests.support import rows
 
 def test_no_entry_is_lost_to_an_unknown_passenger(spark, tables):
     tables.add("passengers", dict(survived=0))
-    tables.add("prediction_log", *[dict(log_id=1, passenger_id=1, label_text="01")] * 2, dict(passenger_id=7), dict(label_text=" 1"))
-    assert rows(monitoring.attach_survival_labels(spark, tables.dir), "log_id", "correct", "logged_label", "label_differs") == [
+    tables.add(
+        "prediction_log",
+        *[dict(log_id=1, passenger_id=1, label_text="01")] * 2,
+        dict(passenger_id=7),
+        dict(label_text=" 1"),
+    )
+    labelled = monitoring.attach_survival_labels(spark, tables.dir)
+    assert rows(labelled, "log_id", "correct", "logged_label", "label_differs") == [
         (1, False, 1, True),
         (3, None, 1, None),
         (4, None, None, None),

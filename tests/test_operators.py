@@ -58,9 +58,12 @@ def test_conform_columns_orders_fills_casts_and_drops(spark):
 
 def test_monthly_series_equal_resampling_in_pandas(spark):
     observed = [(date(2022, 9, 21), 1.5), (date(2022, 9, 1), 2.0), (date(2022, 11, 30), 2.5), (date(2024, 3, 2), -1.0)]
-    df = small_table(spark, [("a", *row) for row in observed] + [("b", date(2020, 1, 9), 4.0)], "k string, d date, v double")
+    df = small_table(
+        spark, [("a", *row) for row in observed] + [("b", date(2020, 1, 9), 4.0)], "k string, d date, v double"
+    )
     series = monthly_series(df, ["k"], "d", F.col("v"))
-    expected = pd.Series({pd.Timestamp(day): value for day, value in observed}).resample("MS").mean().interpolate("time")
+    by_day = pd.Series({pd.Timestamp(day): value for day, value in observed})
+    expected = by_day.resample("MS").mean().interpolate("time")
     assert_same_rows(
         rows(series.where("k = 'a'"), "month_start", "month_value", "month_change"),
         zip(expected.index.date, expected, expected.diff().fillna(0)),
@@ -83,7 +86,8 @@ def test_profile_equals_numpy(spark):
 
 def test_a_distribution_needs_two_values_and_puts_the_largest_in_the_last_bin(spark):
     assert profiles.distribution(small_table(spark, [(1,), (1,)], "x double"), "x", 4).isEmpty()
-    assert column(profiles.distribution(small_table(spark, [(0,), (2,), (8,)], "x double"), "x", 4), "count") == [1, 1, 0, 1]
+    histogram = profiles.distribution(small_table(spark, [(0,), (2,), (8,)], "x double"), "x", 4)
+    assert column(histogram, "count") == [1, 1, 0, 1]
 
 
 def test_regression_metrics_leave_zero_labels_out_of_mape(spark):
@@ -108,8 +112,12 @@ def test_a_class_that_is_only_predicted_gets_cells_and_zero_scores(spark):
 
 
 def test_ordinal_codes_keep_the_order_of_each_type(spark):
-    records = [(1, 10.0, "b", 2**60 + 1), (2, -0.0, "", 2**60), (3, 0.0, "B", None), (4, math.nan, None, 5), (5, 9.0, "b", 5)]
-    coded = ordinal_encode(small_table(spark, records, "id int, x double, s string, n bigint"), {name: name for name in "xsn"})
+    records = [
+        (1, 10.0, "b", 2**60 + 1), (2, -0.0, "", 2**60), (3, 0.0, "B", None), (4, math.nan, None, 5), (5, 9.0, "b", 5)
+    ]
+    coded = ordinal_encode(
+        small_table(spark, records, "id int, x double, s string, n bigint"), {name: name for name in "xsn"}
+    )
     assert rows(coded) == [(1, 2, 2, 2), (2, 0, 0, 1), (3, 0, 1, None), (4, None, None, 0), (5, 1, 2, 0)]
 
 
@@ -123,7 +131,9 @@ def cloud():
 
 
 def _points_table(spark, points):
-    return small_table(spark, [(at, *point, at % 3) for at, point in enumerate(points)], "id int, x double, y double, z double, c int")
+    return small_table(
+        spark, [(at, *point, at % 3) for at, point in enumerate(points)], "id int, x double, y double, z double, c int"
+    )
 
 
 @pytest.mark.parametrize(("k", "cell_rows", "block_rows"), [(5, 16, 10), (70, 16, 1000), (5, 10_000, 200)])
@@ -137,7 +147,8 @@ def test_neighbours_are_exact_however_the_work_is_divided(spark, cloud, k, cell_
 def test_slack_bounds_how_much_farther_a_neighbour_can_be(spark):
     points = np.random.default_rng(4).normal(size=(900, 3))
     table = _points_table(spark, points)
-    found = np.array(column(NeighbourIndex(table, "xyz", "id", "c", 5, cell_rows=16).search(table, 0.5), "neighbours.distance"))
+    index = NeighbourIndex(table, "xyz", "id", "c", 5, cell_rows=16)
+    found = np.array(column(index.search(table, 0.5), "neighbours.distance"))
     true = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, :5]
     assert np.all(found >= true - 1e-9) and np.all(found <= 1.5 * true + 1e-9)
     assert np.any(found > true + 1e-9)

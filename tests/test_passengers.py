@@ -28,7 +28,8 @@ def test_encoding(spark, tables):
         dict(age=math.nan, embarked="", sex=None),
         dict(age=1e12, fare=math.inf),
     )
-    assert rows(passengers.encode_passengers(spark, tables.dir), "passenger_id", "survived", "sex", "age", "embarked", "error") == [
+    encoded = passengers.encode_passengers(spark, tables.dir)
+    assert rows(encoded, "passenger_id", "survived", "sex", "age", "embarked", "error") == [
         (1, 0, 1, 28, 2, None),
         (2, None, None, 30, 0, "sex"),
         (3, 0, None, None, None, "embarked"),
@@ -67,7 +68,8 @@ def test_the_feature_table_merges_equal_passengers_and_survives_a_second_load(sp
     for _ in range(2):
         loaded = passengers.load_passenger_features(spark, medium_dir, workspace.root)
         assert sorted(rows(loaded)) == sorted(counts.reset_index().itertuples(index=False, name=None))
-    assert workspace.table("unusable_passengers").read().count() == 2000 - counts.to_numpy().sum()
+    total = len(read_arrow(medium_dir, "passengers"))
+    assert workspace.table("unusable_passengers").read().count() + counts.to_numpy().sum() == total
 
 
 def test_knn_predictions_follow_the_true_neighbours(spark, medium_dir, workspace):
@@ -125,9 +127,15 @@ def test_batch_inference_logs_once_a_day_and_waits_for_two_classes(spark, tables
     tied_vote = [(1, 0, "Died", 1, False), (2, 0, "Died", 0, True), (3, None, None, 0, None)]
     assert rows(run(1)) == rows(run(1)) == tied_vote
     assert workspace.table("survival_history").read().count() == 2
-    assert workspace.table("survival_history_confusion").read().isEmpty()
+    assert not workspace.table("survival_history_confusion").exists()
 
     tables.add("passengers", {}, {})
     run(2)
     assert workspace.table("survival_history").read().count() == 6
     assert sorted(column(workspace.table("survival_history_latest").read(), "passenger_id")) == [1, 2, 2, 4, 5]
+
+
+def test_the_history_matrix_counts_every_labelled_prediction(spark, small_dir, workspace):
+    scored = survival.survival_batch_inference(spark, small_dir, workspace.root).dropna()
+    matrix = workspace.table("survival_history_confusion").read().where("entries > 0")
+    assert rows(matrix, "actual", "predicted", "entries") == rows(scored.groupBy("survived", "prediction").count())

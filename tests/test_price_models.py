@@ -13,7 +13,7 @@ from featureyard.jobs.price_models import MODEL_NAMES, PriceTrainer
 from featureyard.models import tuning
 from featureyard.models.price import Boosting, PriceModel, fit_boosted
 from featureyard.operators.metrics import regression_metrics
-from featureyard.plans.housing import CATEGORY_INPUTS, NUMBER_INPUTS
+from featureyard.plans.housing import CATEGORY_INPUTS, NUMBER_INPUTS, inputs_and_labels
 from featureyard.sources.registry import UnknownModel
 from featureyard.sources.tables import read_table
 from featureyard.workspace import Workspace
@@ -63,7 +63,8 @@ def test_a_model_scores_every_row_and_beats_the_mean(scored, split, shared, kind
 @pytest.mark.parametrize("kind", MODEL_NAMES)
 def test_a_reloaded_model_predicts_the_same_and_copes_with_missing_inputs(scored, shared, trainer, kind):
     model = shared.models.load(PriceModel, MODEL_NAMES[kind], 1)
-    unlabelled = trainer.split("train", "test").drop("price")
+    unlabelled, _ = inputs_and_labels(trainer.split("train", "test"))
+    assert not {"price", "area", "brf", "link"} & set(unlabelled.columns)
     assert rows(model.transform(unlabelled), "row_id", "prediction") == rows(scored[kind], "row_id", "prediction")
 
     blanks = {name: F.lit(None).cast("double") for name in NUMBER_INPUTS}
@@ -74,9 +75,13 @@ def test_a_reloaded_model_predicts_the_same_and_copes_with_missing_inputs(scored
 
 def test_the_stack_is_about_as_good_as_its_best_member(scored, shared):
     test = scored["stack"].where("split_name = 'test'")
-    stack, member = (regression_metrics(test, "price", name).first().rmse for name in ("prediction", "member_prediction"))
+    stack, member = (
+        regression_metrics(test, "price", name).first().rmse for name in ("prediction", "member_prediction")
+    )
     assert stack <= 1.1 * member
-    assert rows(shared.table("price_leaderboard").read(), "member") == [("boosted",), ("forest",), ("linear",), ("stack",)]
+    assert rows(shared.table("price_leaderboard").read(), "member") == [
+        ("boosted",), ("forest",), ("linear",), ("stack",)
+    ]
 
 
 def test_neither_test_rows_nor_file_layout_influence_the_stack(spark, small_dir, tables):
@@ -93,10 +98,11 @@ def test_neither_test_rows_nor_file_layout_influence_the_stack(spark, small_dir,
 
 
 def test_cross_validation_equals_fitting_each_candidate_on_its_own(spark, small_dir, workspace):
-    scores = price_models.tune_price_model(spark, small_dir, workspace.root, grid=tuning.Grid([2], [1, 3], [0.1])).toPandas()
+    grid = tuning.Grid(depths=[2], trees=[1, 3], learning_rates=[0.1])
+    scores = price_models.tune_price_model(spark, small_dir, workspace.root, grid=grid).toPandas()
     train = PriceTrainer(workspace, small_dir).split("train")
-    alone = fit_boosted(train.where("fold != 2"), CATEGORY_INPUTS, Boosting(2, 1, 0.1)).transform(train.where("fold = 2"))
-    expected = regression_metrics(alone, "price", "prediction").first()
+    alone = fit_boosted(train.where("fold != 2"), CATEGORY_INPUTS, Boosting(2, 1, 0.1))
+    expected = regression_metrics(alone.transform(train.where("fold = 2")), "price", "prediction").first()
     row = scores.query("trees == 1 and fold == 2").iloc[0]
     assert (row.fold_rows, row.r2) == (expected.pairs, pytest.approx(expected.r2))
 
@@ -141,10 +147,13 @@ def test_both_versions_score_the_whole_feature_table(spark, small_dir, workspace
 
 def test_every_request_is_valued_by_its_model_or_rejected(spark, medium_dir, shared, scored):
     answers = valuation.value_properties(spark, medium_dir, shared.root)
-    expected = run_statement("stream_valuations", medium_dir).select(["request_id", "scenario", "scenario_date", "error"])
+    expected = run_statement("stream_valuations", medium_dir).select(
+        ["request_id", "scenario", "scenario_date", "error"]
+    )
     assert_same_rows(rows(answers, *expected.schema.names), zip(*expected.to_pydict().values()))
 
-    frame = answers.where("error IS NULL").join(read_table(spark, medium_dir, "valuation_requests"), "request_id").toPandas()
+    requests = read_table(spark, medium_dir, "valuation_requests")
+    frame = answers.where("error IS NULL").join(requests, "request_id").toPandas()
     assert ((frame.model_name == "stack") == frame.use_stack.eq(True)).all()
     assert frame.price_text.tolist() == [f"{price:,} SEK".replace(",", ".") for price in frame.price]
     is_large = frame.sqm > frame.sqm.median()
@@ -171,7 +180,11 @@ def test_agencies_are_ranked_by_the_price_they_promise(spark, medium_dir, shared
         assert np.allclose(request.above_mean, request.price - request.price.mean(), atol=1e-3)
 
     today = valuation.request_date_scenarios(spark, medium_dir).where("scenario = 'today'")
-    wanted = today.join(read_table(spark, medium_dir, "valuation_requests").where("use_stack"), "request_id", "left_semi")
-    direct = shared.models.load(PriceModel, MODEL_NAMES["stack"]).transform(wanted.withColumn("agency", F.lit(leaders[3])))
+    requests = read_table(spark, medium_dir, "valuation_requests")
+    wanted = today.join(requests.where("use_stack"), "request_id", "left_semi")
+    stack = shared.models.load(PriceModel, MODEL_NAMES["stack"])
+    direct = stack.transform(wanted.withColumn("agency", F.lit(leaders[3])))
     fourth = offers[offers.list_no == 4]
-    assert_same_rows(zip(fourth.request_id, fourth.price), rows(direct.selectExpr("request_id", "prediction * 69850000 + 150000")))
+    assert_same_rows(
+        zip(fourth.request_id, fourth.price), rows(direct.selectExpr("request_id", "prediction * 69850000 + 150000"))
+    )

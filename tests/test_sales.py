@@ -22,7 +22,8 @@ def test_limits_are_allowed_and_one_step_beyond_is_charged_to_its_rule(spark, ta
         dict(year_built="1849"), dict(sold_date="2011-12-31"),
     ]
     tables.add("raw_sales", *kept, *dropped)
-    assert rows(sales.clean_sales(spark, tables.dir), "row_id", "street_name", "street_no", "price", "monthly_fee", "brf") == [
+    clean = sales.clean_sales(spark, tables.dir)
+    assert rows(clean, "row_id", "street_name", "street_no", "price", "monthly_fee", "brf") == [
         (1, "Elm", 300, 3_500_000, 0, "NoBRF"),
         (2, "Elm", 1, None, 0, "NoBRF"),
         (3, "Elm", 2, 3_500_000, 0, "NoBRF"),
@@ -42,12 +43,15 @@ def delivered(tmp_path) -> str:
 
     header = line("row_id", "file_no", **dict(zip(SALE_FIELDS, SALE_FIELDS)))
     (folder / "2.csv").write_text(header + line(1, 2, link="0-/a", sqm="big", sold_date="okänt"), encoding="utf-8")
-    (folder / "1.csv").write_text(header + line(8, 1, link="0-/b", sqm="12.0") + header + line(5, 1, link="0-/b", brf='"x;\ny"'))
+    (folder / "1.csv").write_text(
+        header + line(8, 1, link="0-/b", sqm="12.0") + header + line(5, 1, link="0-/b", brf='"x;\ny"')
+    )
     return str(folder)
 
 
 def test_delivered_files_are_typed_without_losing_a_row(spark, tables, delivered):
-    assert rows(sales.read_sales_csv(spark, tables.dir, sales_csv=delivered), "row_id", "sqm", "agency", "rejected") == [
+    typed = sales.read_sales_csv(spark, tables.dir, sales_csv=delivered)
+    assert rows(typed, "row_id", "sqm", "agency", "rejected") == [
         (1, None, None, "sqm,sold_date"),
         (5, None, None, ""),
         (8, 12, None, ""),

@@ -17,7 +17,9 @@ from featureyard.sources.tables import small_table
 from featureyard.workspace import Workspace
 from tests.support import NOON, column, rows
 
-AWKWARD = ["a;b", '"', 'say "hi"', "back\\", '\\"', "two\nlines", "cr\r\nlf", " padded ", " ", "#1", "åäö", "x" * 50_000]
+AWKWARD = [
+    "a;b", '"', 'say "hi"', "back\\", '\\"', "two\nlines", "cr\r\nlf", " padded ", " ", "#1", "åäö", "x" * 50_000
+]
 
 
 @pytest.fixture
@@ -26,7 +28,9 @@ def pairs(spark):
 
 
 def test_delimited_files_keep_text_exactly(spark, workspace):
-    df = small_table(spark, [(at, text, text) for at, text in enumerate([*AWKWARD, "", None])], "i int, a string, b string")
+    df = small_table(
+        spark, [(at, text, text) for at, text in enumerate([*AWKWARD, "", None])], "i int, a string, b string"
+    )
     back = workspace.table("t", layout=SEMICOLONS).publish(df)
     assert column(back, "a") == column(back, "b") == [*AWKWARD, None, None]
 
@@ -51,7 +55,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(workspace, pairs):
         table.read()
     table.publish(pairs(("a", 1)))
     with pytest.raises(Exception, match="stopped"):
-        table.publish(pairs(("b", 2)).repartition(1).withColumn("k", F.raise_error(F.lit("stopped")).cast("string")), "day-2")
+        table.publish(
+            pairs(("b", 2)).repartition(1).withColumn("k", F.raise_error(F.lit("stopped")).cast("string")), "day-2"
+        )
     assert rows(table.read()) == [("a", 1)]
     assert rows(table.publish(pairs(("b", 2)), "day-2")) == [("b", 2)]
 
@@ -80,6 +86,8 @@ def test_keyed_parts_replace_whole_groups_before_and_after_compaction(workspace,
     expected = [(None, 1), ("a", 4), ("a", 5), ("b", 1), ("b", 1), ("c", 3), ("c", 3)]
     assert rows(table.read()) == expected
     table.add(pairs())
+    assert len(table.paths()) == 3
+    table.add(pairs((None, 1)))
     assert rows(table.read()) == expected and len(table.paths()) == 1
 
 
@@ -129,7 +137,9 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_synthetic_passengers_fill_their_ranges_and_can_be_encoded(spark):
     encoded = passengers.encode(synthetic.synthetic_passengers(spark, range(20_000)))
-    extremes = encoded.agg(*[F.array(F.min(name), F.max(name)) for name in synthetic.PASSENGER_RANGES], F.count("error"))
+    extremes = encoded.agg(
+        *[F.array(F.min(name), F.max(name)) for name in synthetic.PASSENGER_RANGES], F.count("error")
+    )
     assert list(extremes.first()) == [*map(list, synthetic.PASSENGER_RANGES.values()), 0]
 
 

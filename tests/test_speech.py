@@ -58,11 +58,15 @@ def test_resampled_clips_are_stored_and_unusable_ones_listed(spark, tables, work
     ]
     stored = column(workspace.table("resampled_clips").read(), "audio")
     assert stored[0].samples == pytest.approx(ideal, abs=1e-3) and tuple(stored[1]) == ([0.25, 0, 0], 16_000)
-    assert rows(workspace.table("resampled_clips_refused").read()) == [(4, "no_samples"), (5, "no_rate"), (6, "no_samples")]
+    assert rows(workspace.table("resampled_clips_refused").read()) == [
+        (4, "no_samples"), (5, "no_rate"), (6, "no_samples")
+    ]
 
 
 def test_segments_cover_ten_seconds_without_padding(spark, tables):
-    tables.add("speech_clips", clip(range(25), 2), clip([1, 1, 1, 1, math.nan], 1), clip([1] * 6, 1), clip([3], 2**31 - 1))
+    tables.add(
+        "speech_clips", clip(range(25), 2), clip([1, 1, 1, 1, math.nan], 1), clip([1] * 6, 1), clip([3], 2**31 - 1)
+    )
     assert rows(speech.segment_clips(spark, tables.dir)) == [
         (1, 0, 0, 10, 0, 9, 285),
         (1, 1, 10, 10, 10, 19, 2185),
@@ -83,7 +87,12 @@ def test_log_mel_bands_and_refusals(spark, tables, workspace):
 
 
 def test_stored_features_are_whole_and_split(spark, tables, workspace):
-    tables.add("speech_clips", clip(noise(900), 48_000, split_name="test"), clip([0, 0], 8000, sentence=""), dict(sentence=None))
+    tables.add(
+        "speech_clips",
+        clip(noise(900), 48_000, split_name="test"),
+        clip([0, 0], 8000, sentence=""),
+        dict(sentence=None),
+    )
     ideal = brute_force.log_mel(brute_force.resample(noise(900), 48_000))
     built = speech.build_speech_features(spark, tables.dir, workspace.root)
     assert rows(built.drop("label_ids")) == [
@@ -91,7 +100,7 @@ def test_stored_features_are_whole_and_split(spark, tables, workspace):
         (2, "train", 4, -1.5, -1.5),
     ]
     assert column(built, "label_ids")[1] == f"{PREFIX},50257"
-    (features,) = column(speech.load_split(workspace, "speech_features", "test"), "features")
+    (features,) = column(speech.load_features(workspace, "test"), "features")
     np.testing.assert_allclose(features, ideal, atol=0.01)
     assert rows(workspace.table("speech_features_refused").read()) == [(3, "no_sentence")]
 
@@ -145,7 +154,9 @@ def test_the_error_rate_is_a_ratio_of_totals_and_the_earlier_checkpoint_wins_a_t
     tables.add("speech_clips", dict(sentence="a b c d"), dict(sentence="f"), dict(sentence=" "))
     outputs = [(1, "superseded"), (1, "a x c d e"), (2, "f"), (3, "no words"), (9, "no clip")]
     for step in (2000, 1000):
-        tables.add("speech_evals", *[dict(train_step=step, clip_id=at, pred_ids=encoding.encode(text)) for at, text in outputs])
+        tables.add(
+            "speech_evals", *[dict(train_step=step, clip_id=at, pred_ids=encoding.encode(text)) for at, text in outputs]
+        )
     scores = speech.evaluate_speech_checkpoints(spark, tables.dir, workspace.root)
     assert rows(scores) == [("a", 1000, 2, 5, 2, 40.0, True), ("a", 2000, 2, 5, 2, 40.0, False)]
     assert workspace.last_report("evaluate_speech_checkpoints") == {"outputs": 8, "without_sentence": 4}
@@ -179,23 +190,21 @@ def test_a_supplied_model_hears_every_segment_at_16_khz(spark, tables):
 
 def test_fine_tuning_learns_words_that_have_their_own_pitch(spark, tables, workspace):
     random = np.random.default_rng(5)
+    pitches = {"do": 300, "re": 700, "mi": 1500, "fa": 3000}
+    tones = {word: np.sin(np.arange(800) * math.tau * pitch / 8000) for word, pitch in pitches.items()}
+    said = [" ".join(random.permutation(list(tones))) for _ in range(24)]
+    for at, sentence in enumerate(said):
+        sound = np.concatenate([tones[word] for word in sentence.split()])
+        tables.add("speech_clips", clip(sound, 8000, sentence=sentence, split_name="test" if at < 6 else "train"))
 
-    def record(pitches: dict[str, int]) -> list[str]:
-        sentences = [random.permutation(list(pitches)) for _ in range(24)]
-        sounds = [np.concatenate([np.sin(np.arange(800) * math.tau * pitches[word] / 8000) for word in words]) for words in sentences]
-        tables.add("speech_clips", *[
-            clip(sound, 8000, sentence=" ".join(words), split_name="test" if at < 6 else "train")
-            for at, (words, sound) in enumerate(zip(sentences, sounds))
-        ])
-        return [" ".join(words) for words in sentences]
-
-    said = record({"do": 300, "re": 700, "mi": 1500, "fa": 3000})
     deaf = FrameModel(["do", "fa", "mi", "re"], np.zeros((81, 5)))
     base = workspace.models.register(speech_models.SPEECH_MODEL, deaf, {})
 
     def finetune():
         schedule = Schedule(steps=12, warmup_steps=2, checkpoint_steps=4)
-        return rows(speech_models.finetune_speech_model(spark, tables.dir, workspace.root, base_version=base, schedule=schedule))
+        return rows(
+            speech_models.finetune_speech_model(spark, tables.dir, workspace.root, base_version=base, schedule=schedule)
+        )
 
     scores = finetune()
     assert [score[:4] for score in scores] == [("main", step, 6, 24) for step in (4, 8, 12)]

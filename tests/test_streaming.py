@@ -12,7 +12,15 @@ from featureyard.streaming.flowers import stream_flower_upserts
 from featureyard.streaming.listings import stream_housing_features, stream_sales_refresh
 from featureyard.streaming.survival import stream_prediction_monitor, stream_survival_predictions
 from featureyard.streaming.valuation import stream_valuations
-from tests.support import assert_matches_statement, assert_same_rows, later, listing_html, read_arrow, rows, run_statement
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    later,
+    listing_html,
+    read_arrow,
+    rows,
+    run_statement,
+)
 
 
 @pytest.fixture
@@ -57,7 +65,8 @@ def test_survival_predictions(interrupted, workspace, small_dir):
     load_survival_model(workspace, small_dir, None)
     result = interrupted(stream_survival_predictions, "passengers", "survival_log", repeats=False)
     assert_matches_statement(result, "stream_survival_predictions", small_dir)
-    assert result.count() + workspace.table("unscored_passengers").read().count() == len(read_arrow(small_dir, "passengers"))
+    unscored = workspace.table("unscored_passengers").read()
+    assert result.count() + unscored.count() == len(read_arrow(small_dir, "passengers"))
 
 
 def test_prediction_monitor(interrupted, workspace, small_dir):
