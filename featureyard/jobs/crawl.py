@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,21 +11,21 @@ from featureyard.operators.joins import with_match, without_match
 from featureyard.plans import listings, sales, search
 from featureyard.session import checkpoint, side_by_side
 from featureyard.sources.files import Folder
-from featureyard.sources.layouts import SEMICOLONS, KeyList
+from featureyard.sources.layouts import KEY_LIST, SEMICOLONS
 from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import SALE_FIELDS, SCHEMAS, read_table, small_table
 from featureyard.workspace import Workspace
 
-DISTRICT_LIST = KeyList(header=False)
+DISTRICT_LIST = replace(KEY_LIST, header=False)
 
 
 def link_list(workspace: Workspace) -> StoredTable:
     """All discovered listings, one per line under the header ``link``."""
-    return workspace.table("links", layout=KeyList())
+    return workspace.table("links", layout=KEY_LIST)
 
 
 def link_shards(workspace: Workspace) -> StoredTable:
-    return workspace.table("link_shards", layout=KeyList(partition_by=("shard_no",)))
+    return workspace.table("link_shards", layout=replace(KEY_LIST, partition_by=("shard_no",)))
 
 
 def load_link_shard(workspace: Workspace, shard_no: int) -> DataFrame:

@@ -35,12 +35,15 @@ class Parquet:
 class Delimited:
     """UTF-8 CSV that keeps text exactly: quotes only where needed, nothing trimmed, an empty field is null.
 
+    With ``keep_empty_text``, a field written as ``""`` is empty text instead.
+
     Values may hold line breaks, so a file cannot be split between tasks. ``rows_per_file`` keeps the files
     small enough for that not to matter.
     """
 
     sep: str = ","
     header: bool = True
+    keep_empty_text: bool = False
     partition_by: tuple[str, ...] = ()
     rows_per_file: int = 1_000_000
 
@@ -59,20 +62,14 @@ class Delimited:
         writer.partitionBy(*self.partition_by).csv(path)
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
-        return spark.read.schema(schema).options(multiLine=True, **self._options()).csv(list(paths))
-
-
-@dataclass(frozen=True)
-class KeyList(Delimited):
-    """One key per line. A key is never null, so an empty one comes back as empty text."""
-
-    sep: str = ";"
-
-    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
-        keys = super().read(spark, paths, schema)
-        return keys.withColumn(keys.columns[0], F.coalesce(keys[0], F.lit("")))
+        # The reader puts ``nullValue`` in for a bare empty field, and turns whatever equals it into null.
+        null_value = "\0null\0" if self.keep_empty_text else ""
+        reader = spark.read.schema(schema).options(multiLine=True, nullValue=null_value, **self._options())
+        return reader.csv(list(paths))
 
 
 PARQUET = Parquet()
-COMMAS = Delimited(",")
+COMMAS = Delimited(",", keep_empty_text=True)
 SEMICOLONS = Delimited(";")
+# One key per line.
+KEY_LIST = Delimited(";", keep_empty_text=True)

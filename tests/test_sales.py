@@ -110,6 +110,9 @@ def test_approximate_quartiles_are_within_a_percent_of_their_rank(spark, medium_
     assert len(profile) == 3 * clean.area.nunique()
     for row in profile:
         values = clean[clean.area == row.area][row.column_name].dropna()
+        if values.empty:
+            assert row[2:] == (0, None, None, None, None, None)
+            continue
         assert (row.filled_count, row.min_value, row.max_value) == (len(values), values.min(), values.max())
         for share, quartile in zip((0.25, 0.5, 0.75), (row.q1, row.q2, row.q3)):
             assert np.sum(values < quartile) <= (share + 0.01) * len(values) + 1

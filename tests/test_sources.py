@@ -1,5 +1,6 @@
 """Files, stored tables, feature groups and the model registry."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from featureyard.models.price import PriceModel
 from featureyard.plans import passengers
 from featureyard.session import shared_folder
 from featureyard.sources import stored, synthetic
-from featureyard.sources.layouts import SEMICOLONS, KeyList
+from featureyard.sources.layouts import COMMAS, KEY_LIST, SEMICOLONS
 from featureyard.sources.registry import UnknownModel
 from featureyard.sources.tables import small_table
 from featureyard.workspace import Workspace
@@ -35,6 +36,11 @@ def test_delimited_files_keep_text_exactly(spark, workspace):
     assert column(back, "a") == column(back, "b") == [*AWKWARD, None, None]
 
 
+def test_comma_files_tell_empty_text_from_null(workspace, pairs):
+    df = pairs(("", None), (None, 1), (None, None))
+    assert rows(workspace.table("t", layout=COMMAS).publish(df)) == rows(df)
+
+
 def test_delimited_files_have_a_header_and_only_the_quotes_they_need(workspace, pairs):
     table = workspace.table("t", layout=SEMICOLONS)
     table.publish(pairs(("plain text", None), ('a;"b"', 2)).coalesce(1))
@@ -45,7 +51,8 @@ def test_delimited_files_have_a_header_and_only_the_quotes_they_need(workspace,
 @pytest.mark.parametrize("header", [True, False])
 def test_key_lists_keep_every_key(spark, workspace, header):
     keys = [*AWKWARD, "", "link"]
-    back = workspace.table("t", layout=KeyList(header=header)).publish(small_table(spark, zip(keys), "link string"))
+    table = workspace.table("t", layout=replace(KEY_LIST, header=header))
+    back = table.publish(small_table(spark, zip(keys), "link string"))
     assert rows(back) == sorted(zip(keys))
 
 
