@@ -23,7 +23,7 @@ def sales_ledger(workspace: Workspace, data_dir: str) -> StoredTable:
     """The sales table that refreshes update by listing. It starts as the raw sales in ``data_dir``."""
     ledger = workspace.table("sales", key=["listing_path"])
     if not ledger.exists():
-        ledger.publish(sales.ledger_of_stored(stored_raw_sales(workspace.spark, data_dir)))
+        ledger.publish(sales.without_blanks(sales.ledger_of_stored(stored_raw_sales(workspace.spark, data_dir))))
     return ledger
 
 

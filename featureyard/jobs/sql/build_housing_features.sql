@@ -6,9 +6,10 @@ WITH shares AS (
         (year(sold_date) + month(sold_date) / 12 + day(sold_date) / 365 - 2010) / 15 AS sold_date,
         monthly_fee / 60000 AS monthly_fee, monthly_cost / 20000 AS monthly_cost, (floor_no + 3) / 38 AS floor_no,
         (year_built - 1850) / 173 AS year_built,
-        coalesce((lat - 58.8) / 1.4, 0) AS lat, coalesce((lon - 17.5) / 1.6, 0) AS lon,
-        (gdp - 505.1) / 125.04 AS gdp, (unemployment - 6.36) / 2.3 AS unemployment,
-        (interest_rate + 0.5) / 3.14 AS interest_rate, p.lat IS NOT NULL AS located
+        coalesce((lat - 58.8) / (60.2e0 - 58.8e0), 0) AS lat,
+        coalesce((lon - 17.5) / (19.1e0 - 17.5e0), 0) AS lon,
+        (gdp - 505.1) / (630.14e0 - 505.1e0) AS gdp, (unemployment - 6.36) / (8.66e0 - 6.36e0) AS unemployment,
+        (interest_rate + 0.5) / (2.64e0 + 0.5e0) AS interest_rate, p.lat IS NOT NULL AS located
     FROM clean_sales AS s
     LEFT JOIN economy_by_month ON month_start = date_trunc('month', sold_date)
     LEFT JOIN gazetteer_points AS p ON s.street_name = p.street_name AND trunc(s.street_no) = p.street_no

@@ -5,11 +5,13 @@ The training functions take the 'train' rows of ``plans.housing.training_view``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Estimator, Model, regression
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -20,10 +22,10 @@ from featureyard.models.price_inputs import PriceInputs
 from featureyard.operators.keyed import union_tables
 from featureyard.operators.splits import SEED
 from featureyard.plans.housing import CATEGORY_INPUTS, LABEL, NUMBER_INPUTS
-from featureyard.session import checkpoint, side_by_side
+from featureyard.session import side_by_side
 from featureyard.sources.files import Folder
 
-_TREE_SETTINGS = {"labelCol": LABEL, "maxBins": 64, "minInstancesPerNode": 5, "seed": SEED}
+_TREE_SETTINGS = {"labelCol": LABEL, "maxBins": 64, "minInstancesPerNode": 10, "seed": SEED}
 
 
 class Boosting(NamedTuple):
@@ -122,8 +124,22 @@ def fit_stack(
     if not unseen:
         return final, {}
 
-    predictions = checkpoint(union_tables(unseen))
-    combiner = LinearRule.fit(predictions, list(learners), LABEL)
-    errors = [F.sqrt(F.avg((F.col(name) - F.col(LABEL)) ** 2)).alias(name) for name in (*learners, "stack")]
-    rmse = predictions.withColumn("stack", combiner.prediction()).agg(*errors).first().asDict()
-    return PriceModel(final.inputs, final.members, combiner), rmse
+    errors = [F.col(name) - F.col(LABEL) for name in learners]
+    products = union_tables(unseen).agg(*[F.array(*[F.avg(one * other) for other in errors]) for one in errors])
+    moments = np.array(products.first())
+    shares = _best_mix(moments)
+    squared_errors = dict(zip(learners, moments.diagonal()), stack=shares @ moments @ shares)
+    stack = PriceModel(final.inputs, final.members, LinearRule(0.0, dict(zip(learners, shares.tolist()))))
+    return stack, {name: math.sqrt(error) for name, error in squared_errors.items()}
+
+
+def _best_mix(moments: np.ndarray, picks: int = 50) -> np.ndarray:
+    """Each member's share, from the mean products of the members' errors: ensemble selection (Caruana et al. 2004).
+
+    The member that lowers the mix's squared error most is added, again and again. Unlike a regression, this gives
+    no negative or huge weights, so a few wild prices cannot carry the stack beyond what its members predict.
+    """
+    counts = np.zeros(len(moments))
+    for _ in range(picks):
+        counts = min(counts + np.eye(len(moments)), key=lambda mix: mix @ moments @ mix)
+    return counts / picks

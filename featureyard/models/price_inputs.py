@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +20,35 @@ from featureyard.sources.files import Folder
 
 # A category's level is drawn toward the overall one as if it had this many average sales more.
 PRIOR_SALES = 3
+USUAL_DEVIATIONS = 4
 # Fitted sums are rounded, so that the order in which tasks finish does not change the model.
 _DECIMALS = 9
 _LEVELS = "category string, value string, level double, level_without_fold array<double>"
 
 
+class UsualRange(NamedTuple):
+    """Where a number's training values lie, leaving out those far from their mean."""
+
+    lo: float
+    mean: float
+    hi: float
+
+    @staticmethod
+    def aggregate(name: str) -> Column:
+        mean, reach = F.avg(name), USUAL_DEVIATIONS * F.stddev_pop(name)
+        values = F.greatest(F.min(name), mean - reach), mean, F.least(F.max(name), mean + reach)
+        return F.transform(F.array(*values), lambda value: F.coalesce(F.round(value, _DECIMALS), F.lit(0.0)))
+
+    def confine(self, name: str) -> Column:
+        return F.least(F.greatest(F.coalesce(name, F.lit(self.mean)), F.lit(self.lo)), F.lit(self.hi))
+
+
 @dataclass(frozen=True)
 class PriceInputs:
     """Turns a row into a vector, in three steps that are all learned from the training rows alone.
 
-    A missing number becomes its mean.
+    A missing number becomes its mean, and an unusual one the nearest usual value, so that a mistyped fee cannot
+    send a fitted line far off.
 
     A category becomes its level: how far its log price per square metre lies above the overall mean, and 0 if
     training never saw it. Streets grow with the data, so the levels are a table that is joined, where MLlib's
@@ -38,7 +58,7 @@ class PriceInputs:
     takes trees many passes over the data to learn and this fit a single one.
     """
 
-    means: Mapping[str, float]
+    ranges: Mapping[str, UsualRange]
     categories: Sequence[str]
     levels: DataFrame | None
     trend: LinearRule
@@ -51,11 +71,12 @@ class PriceInputs:
         price, and the regressor would trust streets far more than it can on new sales.
         """
         sales = train.withColumn("log_rate", _log_of(LABEL) - _log_of("sqm"))
-        names = (*NUMBER_INPUTS, "log_rate")
-        rows, *averages = sales.agg(F.count("*"), *[F.round(F.avg(name), _DECIMALS) for name in names]).first()
-        means = {name: average or 0.0 for name, average in zip(names, averages)}
-        levels = checkpoint(_levels(sales, categories, means["log_rate"])) if categories else None
-        inputs = cls(means, tuple(categories), levels, LinearRule(0.0, {}))
+        rows, overall, *found = sales.agg(
+            F.count("*"), F.round(F.avg("log_rate"), _DECIMALS), *map(UsualRange.aggregate, NUMBER_INPUTS)
+        ).first()
+        ranges = {name: UsualRange(*values) for name, values in zip(NUMBER_INPUTS, found)}
+        levels = checkpoint(_levels(sales, categories, overall or 0.0)) if categories else None
+        inputs = cls(ranges, tuple(categories), levels, LinearRule(0.0, {}))
         if not rows:
             return inputs, None
 
@@ -75,7 +96,7 @@ class PriceInputs:
         return [f"_{name}" for name in (*NUMBER_INPUTS, *self.categories)]
 
     def _fill(self, df: DataFrame, level: Column) -> DataFrame:
-        rows = df.withColumns({f"_{name}": F.coalesce(name, F.lit(self.means[name])) for name in NUMBER_INPUTS})
+        rows = df.withColumns({f"_{name}": usual.confine(name) for name, usual in self.ranges.items()})
         for name in self.categories:
             own = self.levels.where(F.col("category") == name).drop("category").withColumnRenamed("value", name)
             rows = lookup(rows, own, [name]).select(*rows.columns, F.coalesce(level, F.lit(0.0)).alias(f"_{name}"))
@@ -88,13 +109,14 @@ class PriceInputs:
     def save(self, folder: Folder) -> None:
         if self.categories:
             self.levels.write.parquet(folder / "levels")
-        folder.write_json("inputs.json", {"means": self.means, "categories": self.categories, "trend": self.trend})
+        folder.write_json("inputs.json", {"ranges": self.ranges, "categories": self.categories, "trend": self.trend})
 
     @classmethod
     def load(cls, folder: Folder) -> PriceInputs:
         saved = folder.read_json("inputs.json")
         levels = folder.spark.read.schema(_LEVELS).parquet(folder / "levels") if saved["categories"] else None
-        return cls(saved["means"], saved["categories"], levels, LinearRule(*saved["trend"]))
+        ranges = {name: UsualRange(*values) for name, values in saved["ranges"].items()}
+        return cls(ranges, saved["categories"], levels, LinearRule(*saved["trend"]))
 
 
 def _log_of(name: str) -> Column:

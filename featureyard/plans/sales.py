@@ -67,8 +67,7 @@ def typed_sales(raw: DataFrame) -> DataFrame:
         "year_built",
     )
     readers = {**dict.fromkeys(numbers, to_number), "sold_date": to_date}
-    fields = [blank_to_null(F.col(name)).alias(name) for name in (*texts, *readers)]
-    return type_text_columns(raw.where(~is_header()).select("row_id", *fields), readers)
+    return type_text_columns(without_blanks(raw.where(~is_header())).select("row_id", *texts, *readers), readers)
 
 
 def cleaning_rules() -> dict[str, Column]:
@@ -126,13 +125,14 @@ def high_water_mark(sold_date: str) -> Column:
     return F.greatest(F.max(sold_date), F.lit(FIRST_SCRAPE_DATE))
 
 
+def without_blanks(raw: DataFrame) -> DataFrame:
+    """Empty text as null, which is how a sales file reads back."""
+    return raw.withColumns({name: blank_to_null(F.col(name)) for name in SALE_FIELDS})
+
+
 def ledger_of_stored(raw: DataFrame) -> DataFrame:
     """Raw sales as the first rows of the ledger, with origin 'stored'."""
-    rows = raw.where(~is_header()).withColumns({
-        **{name: blank_to_null(F.col(name)) for name in SALE_FIELDS},
-        "origin": F.lit("stored"),
-        "listing_path": listing_of(F.col("link")),
-    })
+    rows = raw.where(~is_header()).withColumns({"origin": F.lit("stored"), "listing_path": listing_of(F.col("link"))})
     return conform_columns(rows, LEDGER_SCHEMA)
 
 

@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -45,7 +44,7 @@ class Delimited:
     header: bool = True
     keep_empty_text: bool = False
     partition_by: tuple[str, ...] = ()
-    rows_per_file: int = 1_000_000
+    rows_per_file: int = 250_000
 
     def _options(self) -> dict[str, str | bool]:
         return {

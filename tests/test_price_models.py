@@ -79,6 +79,8 @@ def test_the_stack_is_about_as_good_as_its_best_member(scored, shared):
         regression_metrics(test, "price", name).first().rmse for name in ("prediction", "member_prediction")
     )
     assert stack <= 1.1 * member
+    weights = shared.models.load(PriceModel, MODEL_NAMES["stack"]).combiner.weights.values()
+    assert min(weights) >= 0 and sum(weights) == pytest.approx(1)
     assert rows(shared.table("price_leaderboard").read(), "member") == [
         ("boosted",), ("forest",), ("linear",), ("stack",)
     ]
@@ -86,6 +88,7 @@ def test_the_stack_is_about_as_good_as_its_best_member(scored, shared):
 
 def test_neither_test_rows_nor_file_layout_influence_the_stack(spark, small_dir, tables):
     before = price_models.train_stacked_price_model(spark, small_dir)
+    assert _error_against_the_mean(before.toPandas()) < 0.7
     raw = read_arrow(small_dir, "raw_sales")
     is_test = pc.is_in(raw["row_id"], pa.array([row.row_id for row in before.where("split_name = 'test'").collect()]))
     for name, value in {"price": "60000000", "sqm": "700", "agency": "Other"}.items():
