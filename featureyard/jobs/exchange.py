@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from featureyard.session import spread
 from featureyard.sources.layouts import Delimited
@@ -10,13 +10,15 @@ from featureyard.sources.tables import SCHEMAS, read_table
 from featureyard.workspace import Workspace
 
 
-def read_delivery(workspace: Workspace, data_dir: str, name: str, layout: Delimited, path: str | None) -> DataFrame:
+def read_delivery(
+    workspace: Workspace, data_dir: str, name: str, layout: Delimited, path: str | None, where: Column | str = "true"
+) -> DataFrame:
     """Read the files at ``path`` with the schema of table ``name``.
 
-    Without a path, the table in ``data_dir`` is first exported to the workspace in that layout, so the job
-    sees exactly what it would see in a delivery.
+    Without a path, the rows of that table in ``data_dir`` that meet ``where`` are first exported to the workspace
+    in that layout, so the job sees exactly what it would see in a delivery.
     """
     if path:
         return layout.read(workspace.spark, [path], SCHEMAS[name])
-    table = spread(read_table(workspace.spark, data_dir, name))
-    return workspace.table(f"{name}_csv", layout=layout).publish(table)
+    rows = spread(read_table(workspace.spark, data_dir, name).where(where))
+    return workspace.table(f"{name}_csv", layout=layout).publish(rows)

@@ -60,8 +60,8 @@ def load_flower_features(
     group = flower_features(workspace, version)
     is_backfill = F.col("feed") == "backfill"
     if mode != "daily":
-        delivery = read_delivery(workspace, data_dir, "flowers", COMMAS, backfill_csv)
-        upsert_readings(workspace, group, delivery.where(is_backfill))
+        delivery = read_delivery(workspace, data_dir, "flowers", COMMAS, backfill_csv, where=is_backfill)
+        upsert_readings(workspace, group, delivery)
     if mode != "backfill":
         upsert_readings(workspace, group, read_table(spark, data_dir, "flowers").where(~is_backfill))
     return group.read().select(*FLOWER_FIELDS)

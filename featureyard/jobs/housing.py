@@ -15,7 +15,7 @@ from featureyard.operators.splits import OrderedSplit
 from featureyard.operators.timeseries import enrich_by_month
 from featureyard.plans import addresses, economy, housing, listings, sales
 from featureyard.plans.addresses import KnownPoints
-from featureyard.session import checkpoint, side_by_side
+from featureyard.session import checkpoint, side_by_side, spread
 from featureyard.sources.layouts import SEMICOLONS
 from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import read_table
@@ -42,12 +42,13 @@ def stored_features(workspace: Workspace, data_dir: str) -> DataFrame:
     """The published housing features. They are built first if the workspace has none."""
     table, spark = feature_table(workspace), workspace.spark
     if not table.exists():
-        table.publish(_features(_sales(spark, data_dir), read_economy(spark, data_dir), read_points(spark, data_dir)))
+        clean = _clean(spread(read_table(spark, data_dir, "raw_sales")))
+        table.publish(_features(clean, read_economy(spark, data_dir), read_points(spark, data_dir)))
     return table.read().select("row_id", *housing.FEATURE_FIELDS)
 
 
-def _sales(spark: SparkSession, data_dir: str, sold_before: date | None = None) -> DataFrame:
-    rows = sales.clean(read_table(spark, data_dir, "raw_sales"), "row_id", "has_number")
+def _clean(raw: DataFrame, sold_before: date | None = None) -> DataFrame:
+    rows = sales.clean(raw, "row_id", "has_number")
     return rows.where(F.col("sold_date") < sold_before) if sold_before else rows
 
 
@@ -56,8 +57,8 @@ def _features(clean: DataFrame, months: DataFrame, points: DataFrame, known: Kno
     return features.select("row_id", *housing.FEATURE_FIELDS, "point_source", "point")
 
 
-def _earlier_points(spark: SparkSession, data_dir: str, built_on: date) -> KnownPoints:
-    return KnownPoints.of_build(addresses.locate_sales(_sales(spark, data_dir, built_on), read_points(spark, data_dir)))
+def _earlier_points(raw: DataFrame, points: DataFrame, built_on: date) -> KnownPoints:
+    return KnownPoints.of_build(addresses.locate_sales(_clean(raw, built_on), points))
 
 
 def monthly_economy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def known_address_points(
 ) -> DataFrame:
     """Store the points that a build of the sales before ``built_on`` knew: one per address, one per street."""
     workspace = Workspace(spark, work_dir)
-    by_address = workspace.table("known_addresses").publish(_earlier_points(spark, data_dir, built_on).addresses)
+    known = _earlier_points(read_table(spark, data_dir, "raw_sales"), read_points(spark, data_dir), built_on)
+    by_address = workspace.table("known_addresses").publish(known.addresses)
     by_street = workspace.table("known_streets").publish(KnownPoints(by_address).streets)
     levels = {"address": by_address, "street": by_street}
     points = union_tables([table.select(F.lit(level).alias("point_level"), "*") for level, table in levels.items()])
@@ -93,8 +95,8 @@ def known_address_points(
 
 def coordinate_audit(spark: SparkSession, data_dir: str, *, built_on: date = EARLIER_BUILD_DATE) -> DataFrame:
     """Count per area the sales that reuse a point known on ``built_on``, need the gazetteer, or get no point."""
-    known = _earlier_points(spark, data_dir, built_on)
-    located = addresses.locate_sales(_sales(spark, data_dir), read_points(spark, data_dir), known)
+    raw, points = read_table(spark, data_dir, "raw_sales"), read_points(spark, data_dir)
+    located = addresses.locate_sales(_clean(raw), points, _earlier_points(raw, points, built_on))
     sources = {"by_address": "address", "by_street": "street", "by_gazetteer": "gazetteer", "unlocated": "none"}
     counts = located.fillna({"area": ""}).groupBy("area").agg(
         F.count("*").alias("sale_count"),
@@ -154,12 +156,13 @@ def daily_housing_features(
     """
     workspace = Workspace(spark, work_dir)
     table = feature_table(workspace)
+    raw = spread(read_table(spark, data_dir, "raw_sales"))
     months, points = read_economy(spark, data_dir), read_points(spark, data_dir)
     if not table.exists():
-        table.publish(_features(_sales(spark, data_dir, first_build), months, points))
+        table.publish(_features(_clean(raw, first_build), months, points))
 
     run_date = run_date or datetime.now(UTC).date()
-    rebuilt = _features(_sales(spark, data_dir), months, points, KnownPoints.of_build(table.read()))
+    rebuilt = _features(_clean(raw), months, points, KnownPoints.of_build(table.read()))
     features = table.publish(rebuilt, label=run_date.isoformat())
     rows, known = features.agg(F.count("*"), F.count_if(F.col("point_source").isin("address", "street"))).first()
     workspace.report("daily_housing_features", run_date=run_date, sales=rows, known_coordinates=known)

@@ -10,7 +10,7 @@ from featureyard.jobs.exchange import read_delivery
 from featureyard.operators.joins import with_match, without_match
 from featureyard.operators.ordering import number_rows
 from featureyard.plans import listings, sales, search
-from featureyard.session import checkpoint, side_by_side
+from featureyard.session import checkpoint, side_by_side, spread
 from featureyard.sources.layouts import SEMICOLONS, Delimited
 from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import SALE_FIELDS, SCHEMAS, read_table
@@ -23,7 +23,8 @@ def sales_ledger(workspace: Workspace, data_dir: str) -> StoredTable:
     """The sales table that refreshes update by listing. It starts as the raw sales in ``data_dir``."""
     ledger = workspace.table("sales", key=["listing_path"])
     if not ledger.exists():
-        ledger.publish(sales.without_blanks(sales.ledger_of_stored(stored_raw_sales(workspace.spark, data_dir))))
+        raw = spread(stored_raw_sales(workspace.spark, data_dir))
+        ledger.publish(sales.without_blanks(sales.ledger_of_stored(raw)))
     return ledger
 
 

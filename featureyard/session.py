@@ -63,9 +63,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores. Large scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    """Deal out a scan whose few splits would leave most cores idle. A scan with enough splits is not shuffled."""
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, 16 * splits)) if 0 < splits <= cores // 2 else scan
 
 
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:

@@ -1,23 +1,14 @@
-"""File layouts: how the rows of a table are written to a folder and read back."""
+"""File layouts: how the rows of a table are written to a new folder, and read back with a known schema."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-class Layout(Protocol):
-    def write(self, df: DataFrame, path: str) -> None:
-        """Write ``df`` to a folder that does not exist yet."""
-
-    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
-        """Read files or folders with a known schema."""
-
-
 @dataclass(frozen=True)
 class Parquet:
     partition_by: tuple[str, ...] = ()
@@ -67,6 +58,9 @@ class Delimited:
         return reader.csv(list(paths))
 
 
+type Layout = Parquet | Delimited
+
+LAYOUTS = {"Parquet": Parquet, "Delimited": Delimited}
 PARQUET = Parquet()
 COMMAS = Delimited(",", keep_empty_text=True)
 SEMICOLONS = Delimited(";")

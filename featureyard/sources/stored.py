@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,12 @@ from pyspark.sql.types import StructType
 
 from featureyard.operators.keyed import newest_groups, replace_groups, union_tables
 from featureyard.sources.files import Folder
-from featureyard.sources.layouts import PARQUET, Layout
+from featureyard.sources.layouts import LAYOUTS, PARQUET, Layout
 
 # A keyed table is rewritten as a whole after this many updates, which bounds the work of reading it.
 MAX_UPDATES = 16
 
-_MARKER = "_schema.json"
+_MARKER = "_table.json"
 _WRITE_NAME = re.compile(r"(\d{8})-(whole|part)(?:-(.+))?")
 
 
@@ -36,45 +37,46 @@ class _Write(NamedTuple):
 class StoredTable:
     """The newest whole write under ``path`` together with the parts written after it.
 
-    Without a ``key`` the parts add rows. With one, a part replaces all earlier rows of the keys it holds,
-    so an update writes only what changed, and one that turns out empty is not counted.
+    Without a ``key`` the parts add rows. With one, a part replaces all earlier rows of the keys it holds, so an
+    update writes only what changed, and one that turns out empty is not counted. The marker records schema, key
+    and layout, so only writers need to give them.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Layout = PARQUET
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Layout = PARQUET) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.key = list(key)
         self.layout = layout
 
     def exists(self) -> bool:
-        return bool(self._current())
+        return any(map(self._is_complete, self._writes()))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label was ever completed."""
-        return any(write.label == label and self._complete(write) for write in self._writes())
+        return any(write.label == label and self._is_complete(write) for write in self._writes())
 
     def paths(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
         return [self.folder / write.name for write in self._current()]
 
     def read(self) -> DataFrame:
-        writes = self._current()
-        if not writes:
+        paths = self.paths()
+        if not paths:
             raise FileNotFoundError(f"No table has been published at {self.folder.path}")
-        schema = StructType.fromJson(self.folder.read_json(f"{writes[0].name}/{_MARKER}"))
+        marker = Folder(self.spark, paths[-1]).read_json(_MARKER)
+        schema, key = StructType.fromJson(marker["schema"]), marker["key"]
+        layout = LAYOUTS[marker["layout"]](**marker["layout_settings"])
 
-        def load(*some: _Write) -> DataFrame:
-            return self._load([write.name for write in some], schema)
+        def load(*some: str) -> DataFrame:
+            return layout.read(self.spark, some, schema)
 
-        base, *updates = writes
-        if not (self.key and updates):
-            return load(*writes)
+        base, *updates = paths
+        if not (key and updates):
+            return load(*paths)
         if len(updates) == 1:
-            return replace_groups(load(base), load(*updates), self.key)
-        numbered = union_tables([load(write).withColumn("_write", F.lit(write.number)) for write in updates])
-        return replace_groups(load(base), newest_groups(numbered, self.key, "_write").drop("_write"), self.key)
+            return replace_groups(load(base), load(*updates), key)
+        numbered = union_tables([load(path).withColumn("_update", F.lit(no)) for no, path in enumerate(updates)])
+        return replace_groups(load(base), newest_groups(numbered, key, "_update").drop("_update"), key)
 
     def publish(self, df: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``df`` the whole table, unless ``label`` was written before. Returns the table as stored."""
@@ -97,25 +99,30 @@ class StoredTable:
         if label is not None and self.has(label):
             return
         number = max((write.number for write in self._writes()), default=0) + 1
-        name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
-        self.layout.write(df, self.folder / name)
-        if kind == "part" and self.key and self.exists() and self._load([name], df.schema).isEmpty():
-            return
-        self.folder.write_json(f"{name}/{_MARKER}", df.schema.jsonValue())
+        path = self.folder / (f"{number:08d}-{kind}" + (f"-{label}" if label else ""))
+        self.layout.write(df, path)
 
-    def _load(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        return self.layout.read(self.spark, [self.folder / name for name in names], schema)
+        is_update = kind == "part" and self.key and self.exists()
+        if is_update and self.layout.read(self.spark, [path], df.schema).isEmpty():
+            return
+        marker = {
+            "schema": df.schema.jsonValue(),
+            "key": self.key,
+            "layout": type(self.layout).__name__,
+            "layout_settings": asdict(self.layout),
+        }
+        Folder(self.spark, path).write_json(_MARKER, marker)
 
     def _writes(self) -> list[_Write]:
         found = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
         return [_Write(match[0], int(match[1]), match[2] == "whole", match[3]) for match in found]
 
-    def _complete(self, write: _Write) -> bool:
+    def _is_complete(self, write: _Write) -> bool:
         return self.folder.has(f"{write.name}/{_MARKER}")
 
     def _current(self) -> list[_Write]:
         current = []
-        for write in filter(self._complete, reversed(self._writes())):
+        for write in filter(self._is_complete, reversed(self._writes())):
             current.insert(0, write)
             if write.whole:
                 break

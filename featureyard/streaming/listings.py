@@ -17,7 +17,7 @@ from featureyard.operators.keyed import latest_per_key, newer_than
 from featureyard.plans import addresses, housing, listings, sales
 from featureyard.plans.addresses import ADDRESS
 from featureyard.plans.pages import FETCH_ORDER, successful
-from featureyard.session import checkpoint
+from featureyard.session import checkpoint, spread
 from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import read_table, stream_table
 from featureyard.streaming.runner import FILES_PER_BATCH, drain
@@ -71,7 +71,7 @@ def stream_housing_features(
         table.add(features(records).unionByName(fetches, allowMissingColumns=True))
 
     if not table.exists():
-        table.publish(features(sales.ledger_of_stored(stored_raw_sales(spark, data_dir))))
+        table.publish(features(sales.ledger_of_stored(spread(stored_raw_sales(spark, data_dir)))))
     arrivals = stream_table(spark, data_dir, "listing_pages", files_per_batch)
     drain(arrivals, workspace.stream_checkpoint("housing_features"), fold, table)
     return live_housing_features(workspace)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -38,6 +39,23 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start an action for the parameters of each selected test of a module, a few at a time.
+
+    Small Spark jobs mostly wait, so this makes modules that run every job several times faster.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+
+    def start(action, *names: str) -> dict:
+        keys = [tuple(case[name] for name in names) for case in cases]
+        return {key: pool.submit(action, *key) for key in keys}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def tables(spark, tmp_path) -> Tables:
     return Tables(tmp_path / "data")

@@ -21,7 +21,7 @@ def test_the_latest_reading_wins_in_whichever_load_it_comes(spark, tables, works
 
     assert load("backfill") == [(1, "newer"), (3, "replaced")]
     assert load("daily") == load("both") == [(1, "newer"), (4, None)]
-    assert rows(workspace.table("incomplete_readings", key=["reading_id"]).read()) == [(5, "sepal_width")]
+    assert rows(workspace.table("incomplete_readings").read()) == [(5, "sepal_width")]
 
 
 def test_a_flower_without_labelled_ones_gets_no_variety_and_a_tie_the_smallest(spark, tables):

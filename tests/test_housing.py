@@ -8,7 +8,6 @@ import pytest
 
 from featureyard.jobs import crawl, housing
 from featureyard.plans.housing import FEATURE_FIELDS
-from featureyard.sources.layouts import SEMICOLONS
 from featureyard.sources.tables import SALE_FIELDS
 from tests.support import assert_same_rows, column, rows, run_statement
 
@@ -51,7 +50,7 @@ def test_a_build_scales_exports_reports_and_can_be_undone(spark, tables, workspa
         rows(features, "row_id", "price", "sqm", "lat", "gdp", "located"),
         [(1, 0.5, 1.0, 0.5, None, True), (2, None, 40 / 790, 0.0, None, False)],
     )
-    assert rows(workspace.table("housing_features_csv", layout=SEMICOLONS).read()) == rows(features)
+    assert rows(workspace.table("housing_features_csv").read()) == rows(features)
     assert rows(workspace.table("dropped_sales").read(), "floor_text", "broken_rule") == [("vind", "unreadable_floor")]
     assert workspace.last_report("build_housing_features")["percent_removed"] == 33
     assert_same_rows(

@@ -91,7 +91,7 @@ def test_keyed_parts_replace_whole_groups_before_and_after_compaction(workspace,
     table.add(pairs(("a", 3), ("c", 3), ("c", 3)))
     table.add(pairs(("a", 4), ("a", 5)))
     expected = [(None, 1), ("a", 4), ("a", 5), ("b", 1), ("b", 1), ("c", 3), ("c", 3)]
-    assert rows(table.read()) == expected
+    assert rows(table.read()) == rows(workspace.table("t").read()) == expected
     table.add(pairs())
     assert len(table.paths()) == 3
     table.add(pairs((None, 1)))

@@ -22,17 +22,17 @@ REQUIRED = {
 }
 
 
-@pytest.fixture(scope="module", params=["no rows", "only nulls"])
-def sparse_dir(request, spark, tmp_path_factory) -> str:
-    tables = Tables(tmp_path_factory.mktemp("sparse"))
-    if request.param == "only nulls":
-        tables.add("macro_series", dict(series_name="gdp"))
-        for name in SCHEMAS.keys() - {"macro_series"}:
-            optional = set(StructType.fromDDL(SCHEMAS[name]).names[1:]) - set(REQUIRED.get(name, []))
-            tables.add(name, dict.fromkeys(optional))
-    return tables.dir
+@pytest.fixture(scope="module")
+def runs(spark, tmp_path_factory, run_ahead):
+    folders = {content: Tables(tmp_path_factory.mktemp("sparse")) for content in ("no rows", "only nulls")}
+    folders["only nulls"].add("macro_series", dict(series_name="gdp"))
+    for name in SCHEMAS.keys() - {"macro_series"}:
+        optional = set(StructType.fromDDL(SCHEMAS[name]).names[1:]) - set(REQUIRED.get(name, []))
+        folders["only nulls"].add(name, dict.fromkeys(optional))
+    return run_ahead(lambda name, content: all_jobs()[name](spark, folders[content].dir).collect(), "name", "content")
 
 
+@pytest.mark.parametrize("content", ["no rows", "only nulls"])
 @pytest.mark.parametrize("name", all_jobs())
-def test_job_runs(spark, sparse_dir, name):
-    all_jobs()[name](spark, sparse_dir).collect()
+def test_job_runs(runs, name, content):
+    runs[name, content].result()

@@ -9,6 +9,11 @@ from tests.support import assert_matches_statement
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, medium_dir, run_ahead):
+    return run_ahead(lambda name: assert_matches_statement(JOBS[name](spark, medium_dir), name, medium_dir), "name")
+
+
 @pytest.mark.parametrize("name", [name for name in statement_names() if name in JOBS])
-def test_job_matches_its_statement(spark, medium_dir, name):
-    assert_matches_statement(JOBS[name](spark, medium_dir), name, medium_dir)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[(name,)].result()
