@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureyard.jobs.exchange import read_delivery
-from featureyard.jobs.sales import clean_sales
+from featureyard.jobs.sales import clean_sales, current_sales
 from featureyard.operators.keyed import union_tables
 from featureyard.operators.ordering import number_rows
 from featureyard.operators.splits import OrderedSplit
 from featureyard.operators.timeseries import enrich_by_month
 from featureyard.plans import addresses, economy, housing, listings, sales
 from featureyard.plans.addresses import KnownPoints
-from featureyard.session import checkpoint, side_by_side, spread
+from featureyard.session import checkpoint, side_by_side
 from featureyard.sources.layouts import SEMICOLONS
 from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import read_table
@@ -42,7 +42,7 @@ def stored_features(workspace: Workspace, data_dir: str) -> DataFrame:
     """The published housing features. They are built first if the workspace has none."""
     table, spark = feature_table(workspace), workspace.spark
     if not table.exists():
-        clean = _clean(spread(read_table(spark, data_dir, "raw_sales")))
+        clean = _clean(current_sales(workspace, data_dir))
         table.publish(_features(clean, read_economy(spark, data_dir), read_points(spark, data_dir)))
     return table.read().select("row_id", *housing.FEATURE_FIELDS)
 
@@ -57,10 +57,6 @@ def _features(clean: DataFrame, months: DataFrame, points: DataFrame, known: Kno
     return features.select("row_id", *housing.FEATURE_FIELDS, "point_source", "point")
 
 
-def _earlier_points(raw: DataFrame, points: DataFrame, built_on: date) -> KnownPoints:
-    return KnownPoints.of_build(addresses.locate_sales(_clean(raw, built_on), points))
-
-
 def monthly_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put yearly and irregular economic series on a monthly grid, with gaps filled by time and monthly changes."""
     return economy.monthly_grid(read_table(spark, data_dir, "macro_series"))
@@ -85,7 +81,8 @@ def known_address_points(
 ) -> DataFrame:
     """Store the points that a build of the sales before ``built_on`` knew: one per address, one per street."""
     workspace = Workspace(spark, work_dir)
-    known = _earlier_points(read_table(spark, data_dir, "raw_sales"), read_points(spark, data_dir), built_on)
+    earlier = _clean(read_table(spark, data_dir, "raw_sales"), built_on)
+    known = KnownPoints.of_sales(earlier, read_points(spark, data_dir))
     by_address = workspace.table("known_addresses").publish(known.addresses)
     by_street = workspace.table("known_streets").publish(KnownPoints(by_address).streets)
     levels = {"address": by_address, "street": by_street}
@@ -95,14 +92,8 @@ def known_address_points(
 
 def coordinate_audit(spark: SparkSession, data_dir: str, *, built_on: date = EARLIER_BUILD_DATE) -> DataFrame:
     """Count per area the sales that reuse a point known on ``built_on``, need the gazetteer, or get no point."""
-    raw, points = read_table(spark, data_dir, "raw_sales"), read_points(spark, data_dir)
-    located = addresses.locate_sales(_clean(raw), points, _earlier_points(raw, points, built_on))
-    sources = {"by_address": "address", "by_street": "street", "by_gazetteer": "gazetteer", "unlocated": "none"}
-    counts = located.fillna({"area": ""}).groupBy("area").agg(
-        F.count("*").alias("sale_count"),
-        *[F.count_if(F.col("point_source") == source).alias(name) for name, source in sources.items()],
-    )
-    return counts.withColumn("known_share", (F.col("by_address") + F.col("by_street")) / F.col("sale_count"))
+    clean = _clean(read_table(spark, data_dir, "raw_sales"))
+    return addresses.audit_point_sources(clean, read_points(spark, data_dir), F.col("sold_date") < built_on)
 
 
 def build_housing_features(
@@ -151,12 +142,13 @@ def daily_housing_features(
 ) -> DataFrame:
     """Rebuild the feature table, reusing the points of the previous one and geocoding only what it lacks.
 
-    A new workspace is backfilled with the sales before ``first_build``. There is one build per ``run_date``
-    (today by default), so repeating a day's run gives the same table.
+    The sales include what the refresh jobs have added to the workspace. If it has no feature table yet, one is
+    backfilled from the sales before ``first_build``. There is one build per ``run_date`` (today by default), so
+    repeating a day's run gives the same table.
     """
     workspace = Workspace(spark, work_dir)
     table = feature_table(workspace)
-    raw = spread(read_table(spark, data_dir, "raw_sales"))
+    raw = current_sales(workspace, data_dir)
     months, points = read_economy(spark, data_dir), read_points(spark, data_dir)
     if not table.exists():
         table.publish(_features(_clean(raw, first_build), months, points))

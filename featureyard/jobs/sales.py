@@ -28,6 +28,14 @@ def sales_ledger(workspace: Workspace, data_dir: str) -> StoredTable:
     return ledger
 
 
+def current_sales(workspace: Workspace, data_dir: str) -> DataFrame:
+    """The raw sales as refreshes have left them in the workspace, or those in ``data_dir`` if none has run."""
+    ledger = workspace.table("sales")
+    if ledger.exists():
+        return sales.with_all_row_ids(ledger.read())
+    return spread(read_table(workspace.spark, data_dir, "raw_sales"))
+
+
 def read_sales_csv(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, sales_csv: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Models of a flat's scaled price: boosted trees, a stack of regressors, and a supplied linear rule.
+"""Models of a flat's scaled price: boosted trees, and a stack of regressors.
 
 The training functions take the 'train' rows of ``plans.housing.training_view``.
 """

@@ -11,6 +11,7 @@ from featureyard.functions.choices import first_true
 from featureyard.functions.parsing import is_finite
 from featureyard.operators.joins import lookup
 from featureyard.operators.keyed import latest_per_key
+from featureyard.session import checkpoint
 
 # An address is a street and a whole number. Number 0 stands for the street itself.
 ADDRESS = ("street_name", "house_no")
@@ -41,6 +42,12 @@ class KnownPoints:
 
     addresses: DataFrame
 
+    @classmethod
+    def of_sales(cls, sales: DataFrame, points: DataFrame) -> KnownPoints:
+        """What a first build of these clean sales would find. They are reduced to addresses before the join."""
+        firsts = with_house_no(sales).groupBy(*ADDRESS).agg(F.min("row_id").alias("row_id"))
+        return cls(firsts.join(points, list(ADDRESS)))
+
     @classmethod
     def of_build(cls, located: DataFrame) -> KnownPoints:
         """From rows that went through ``locate_sales``. A failed lookup is not a known point."""
@@ -61,17 +68,18 @@ def locate_sales(sales: DataFrame, points: DataFrame, known: KnownPoints | None
     Adds ``lat``, ``lon``, ``located``, ``point_source`` and the struct ``point``, which keeps the degrees and
     their address so that the next build can reuse them after ``lat`` and ``lon`` have been scaled and clipped.
     """
-    rows = with_house_no(sales)
+    rows, by_address = with_house_no(sales), points
     offers: dict[str, Column] = {}
     if known is not None:
-        rows = lookup(rows, known.addresses.select(*ADDRESS, _point().alias("by_address")), ADDRESS)
-        rows = lookup(rows, known.streets.select("street_name", _point().alias("by_street")), ["street_name"])
-        offers["address"] = F.when(F.col("has_number"), F.col("by_address"))
-        offers["street"] = F.when(~F.col("has_number"), F.col("by_street"))
+        rows = lookup(rows, known.streets.select("street_name", _point().alias("street_point")), ["street_name"])
+        # Both tables of addresses are merged first, so the sales are joined to them only once.
+        by_address = points.join(known.addresses.select(*ADDRESS, _point().alias("own_point")), list(ADDRESS), "full")
+        offers["address"] = F.when(F.col("has_number"), F.col("own_point"))
+        offers["street"] = F.when(~F.col("has_number"), F.col("street_point"))
     offers["gazetteer"] = F.when(F.col("lat").isNotNull(), _point())
 
     source = first_true({name: offer.isNotNull() for name, offer in offers.items()})
-    chosen = lookup(rows, points, ADDRESS).select(
+    chosen = lookup(rows, by_address, ADDRESS).select(
         *sales.columns,
         F.coalesce(source, F.lit("none")).alias("point_source"),
         F.coalesce(*offers.values()).alias("point"),
@@ -79,5 +87,25 @@ def locate_sales(sales: DataFrame, points: DataFrame, known: KnownPoints | None
     return chosen.select("*", "point.lat", "point.lon", F.col("point").isNotNull().alias("located"))
 
 
+def audit_point_sources(sales: DataFrame, points: DataFrame, was_built: Column) -> DataFrame:
+    """Per area, where ``locate_sales`` would find its points after a build of the sales that meet ``was_built``.
+
+    Sales are counted per address first, so they are scanned once and no hot address reaches a join.
+    """
+    counted = checkpoint(sales.fillna({"area": ""}).groupBy("area", "street_name", "street_no", "has_number").agg(
+        F.count("*").alias("sales"), F.min(F.when(was_built, F.col("row_id"))).alias("row_id")
+    ))
+    located = locate_sales(counted, points, KnownPoints.of_sales(counted.dropna(subset="row_id"), points))
+    sources = {"by_address": "address", "by_street": "street", "by_gazetteer": "gazetteer", "unlocated": "none"}
+
+    def sales_from(source: str) -> Column:
+        return F.sum(F.when(F.col("point_source") == source, F.col("sales")).otherwise(0))
+
+    areas = located.groupBy("area").agg(
+        F.sum("sales").alias("sale_count"), *[sales_from(source).alias(name) for name, source in sources.items()]
+    )
+    return areas.withColumn("known_share", (F.col("by_address") + F.col("by_street")) / F.col("sale_count"))
+
+
 def _point() -> Column:
     return F.struct("house_no", "row_id", "lat", "lon")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from featureyard.functions.choices import first_true
 from featureyard.functions.parsing import blank_to_null, to_date, to_number, without
 from featureyard.operators.columns import conform_columns, fill_defaults, null_count, type_text_columns, with_computed
+from featureyard.operators.ordering import number_rows
 from featureyard.operators.profiles import rule_audit
 from featureyard.sources.tables import SALE_FIELDS, SALE_FILE_SCHEMA
 
@@ -139,3 +140,11 @@ def ledger_of_stored(raw: DataFrame) -> DataFrame:
 def ledger_of_records(records: DataFrame) -> DataFrame:
     """Records extracted from pages as ledger rows, with origin 'new'."""
     return conform_columns(records.withColumn("origin", F.lit("new")), LEDGER_SCHEMA)
+
+
+def with_all_row_ids(ledger: DataFrame) -> DataFrame:
+    """Give the rows that came from pages the next free row ids, in the order of their sale."""
+    is_new = F.col("row_id").isNull()
+    (last_id,) = ledger.agg(F.max("row_id")).first()
+    numbered = number_rows(ledger.where(is_new).drop("row_id"), ["sold_date", "link"], "row_id")
+    return ledger.where(~is_new).unionByName(numbered.withColumn("row_id", F.col("row_id") + (last_id or 0)))

@@ -6,10 +6,10 @@ from datetime import date
 import pyarrow as pa
 import pytest
 
-from featureyard.jobs import crawl, housing
+from featureyard.jobs import crawl, housing, sales
 from featureyard.plans.housing import FEATURE_FIELDS
 from featureyard.sources.tables import SALE_FIELDS
-from tests.support import assert_same_rows, column, rows, run_statement
+from tests.support import assert_same_rows, column, listing_html, rows, run_statement, search_html
 
 
 def test_a_month_off_the_grid_has_no_economy(spark, tables):
@@ -88,6 +88,17 @@ def test_daily_builds_reuse_what_the_day_before_found(spark, street, workspace):
     assert column(build(2), "point_source") == ["address"] * 3 + ["gazetteer", "street", "street", "address"]
 
 
+def test_the_daily_build_takes_in_refreshed_sales(spark, tables, workspace):
+    tables.add("gazetteer", {})
+    tables.add("raw_sales", dict(link="0-/replaced"), dict(link="0-/kept"))
+    tables.add("search_pages", dict(html=search_html(["/replaced"], ["2022-11-01"])))
+    tables.add("listing_pages", dict(listing_path="/replaced", html=listing_html(["35 075 000 kr", "150 000 kr"])))
+    sales.daily_sales_refresh(spark, tables.dir, workspace.root)
+    features = housing.daily_housing_features(spark, tables.dir, workspace.root)
+    assert rows(features, "row_id", "link") == [(2, "0-/kept"), (3, "0-/replaced"), (4, "1-/replaced")]
+    assert column(features, "price")[1:] == [0.5, 0] and set(column(features, "point_source")) == {"address"}
+
+
 def test_features_from_pages_equal_those_from_a_sales_file(spark, small_dir, tables, workspace):
     records = crawl.extract_sale_records(spark, small_dir).select(*SALE_FIELDS).toArrow()
     tables.add_file("raw_sales", records.add_column(0, "row_id", pa.array(range(len(records)))))
