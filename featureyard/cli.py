@@ -26,6 +26,7 @@ from featureyard.jobs import (
     valuation,
 )
 from featureyard.session import build_session
+from featureyard.sources.registry import UnknownModel
 from featureyard.streaming import flowers as flower_streams
 from featureyard.streaming import listings as listing_streams
 from featureyard.streaming import survival as survival_streams
@@ -54,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+        command.add_argument("--conf", action="append", metavar="KEY=VALUE", help="override a Spark setting")
         for setting, (kind, default) in _settings(job).items():
             fields = default._asdict() if _is_group(default) else {setting: default}
             for field, value in fields.items():
@@ -72,7 +74,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         name: default._make(options[field] for field in default._fields) if _is_group(default) else options[name]
         for name, (_, default) in _settings(job).items()
     }
-    result = job(build_session(job.__name__), options["data_dir"], **settings)
+    overrides = dict(pair.split("=", 1) for pair in options["conf"] or [])
+    try:
+        result = job(build_session(job.__name__, settings=overrides), options["data_dir"], **settings)
+    except UnknownModel as error:
+        raise SystemExit(str(error)) from None
     if options["output"]:
         result.write.parquet(options["output"])
     else:

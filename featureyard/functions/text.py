@@ -10,6 +10,8 @@ WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# Up to this many words, looking each one up is cheaper than sorting.
+_SHORT_TEXT = 64
 
 
 def words(text: Column) -> Column:
@@ -27,13 +29,18 @@ def word_overlap(guess: Column, actual: Column) -> Column:
 
     Repeated guesses count each time, so the score can exceed 100.
     """
+    one_by_one = F.size(F.filter(guess, lambda word: F.array_contains(actual, word)))
+    found = F.when(F.size(actual) <= _SHORT_TEXT, one_by_one).otherwise(_found_by_sorting(guess, actual))
+    return (100 * (found / F.size(actual))).cast("int")
+
 
-    def count_found(shared: Column) -> Column:
-        """Walk the sorted guess beside the sorted words it shares, which stays fast for very long texts."""
+def _found_by_sorting(guess: Column, actual: Column) -> Column:
+    """Walk the sorted guess beside the sorted words it shares with ``actual``, which stays fast for long texts."""
 
-        def state(passed: Column, found: Column) -> Column:
-            return F.struct(passed.alias("passed"), found.alias("found"))
+    def state(passed: Column, found: Column) -> Column:
+        return F.struct(passed.alias("passed"), found.alias("found"))
 
+    def walk(shared: Column) -> Column:
         def step(so_far: Column, word: Column) -> Column:
             is_next, is_repeat = word == F.get(shared, so_far.passed), word == F.get(shared, so_far.passed - 1)
             advanced = F.when(is_next, state(so_far.passed + 1, so_far.found + 1))
@@ -42,8 +49,7 @@ def word_overlap(guess: Column, actual: Column) -> Column:
         return F.aggregate(F.sort_array(guess), state(F.lit(0), F.lit(0)), step).found
 
     # The one-element transform evaluates the intersection once per row instead of once per word.
-    found = F.transform(F.array(F.sort_array(F.array_intersect(guess, actual))), count_found)[0]
-    return (100 * (found / F.size(actual))).cast("int")
+    return F.transform(F.array(F.sort_array(F.array_intersect(guess, actual))), walk)[0]
 
 
 def money_text(amount: Column, currency: str) -> Column:

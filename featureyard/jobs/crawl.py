@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from featureyard.operators.joins import with_match, without_match
 from featureyard.plans import listings, sales, search
-from featureyard.session import checkpoint, side_by_side
+from featureyard.session import checkpoint, side_by_side, small_table
 from featureyard.sources.files import Folder
 from featureyard.sources.layouts import KEY_LIST, SEMICOLONS
 from featureyard.sources.stored import StoredTable
-from featureyard.sources.tables import SALE_FIELDS, SCHEMAS, read_table, small_table
+from featureyard.sources.tables import SALE_FIELDS, SCHEMAS, read_table
 from featureyard.workspace import Workspace
 
 DISTRICT_LIST = replace(KEY_LIST, header=False)

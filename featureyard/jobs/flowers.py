@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureyard.functions.choices import first_true
-from featureyard.functions.parsing import is_finite
 from featureyard.jobs.exchange import read_delivery
 from featureyard.models.knn import KnnClassifier
 from featureyard.operators.keyed import latest_per_key
+from featureyard.plans.flowers import FLOWER_FIELDS, MEASURES, READING_ORDER, complete, incomplete
 from featureyard.session import checkpoint, side_by_side
 from featureyard.sources.feature_store import FeatureGroup
 from featureyard.sources.layouts import COMMAS
 from featureyard.sources.tables import read_table
 from featureyard.workspace import Workspace
 
-MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
-READING_ORDER = ("measured_at", "reading_id")
-FLOWER_FIELDS = (*MEASURES, "variety", "reading_id")
 LOAD_MODES = ("backfill", "daily", "both")
 
 
@@ -29,21 +25,12 @@ def flower_features(workspace: Workspace, version: int = 1) -> FeatureGroup:
 
 def upsert_readings(workspace: Workspace, group: FeatureGroup, readings: DataFrame) -> None:
     """Upsert the readings that have all four measures, and set the others aside with the first they lack."""
-    incomplete = _with_missing_measure(readings).select("reading_id", "missing").dropna().distinct()
     side_by_side(workspace.spark, [
-        lambda: group.upsert(_complete(readings)),
-        lambda: workspace.table("incomplete_readings", key=["reading_id"]).add(incomplete),
+        lambda: group.upsert(complete(readings)),
+        lambda: workspace.table("incomplete_readings", key=["reading_id"]).add(incomplete(readings)),
     ])
 
 
-def _with_missing_measure(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("missing", first_true({name: ~is_finite(F.col(name)) for name in MEASURES}))
-
-
-def _complete(readings: DataFrame) -> DataFrame:
-    return _with_missing_measure(readings).where(F.col("missing").isNull()).select(*FLOWER_FIELDS, "measured_at")
-
-
 def load_flower_features(
     spark: SparkSession,
     data_dir: str,
@@ -69,7 +56,7 @@ def load_flower_features(
 
 def classify_flowers(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Predict the variety of every flower whose latest reading has none, from its nearest labelled flowers."""
-    flowers = checkpoint(latest_per_key(_complete(read_table(spark, data_dir, "flowers")), MEASURES, READING_ORDER))
+    flowers = checkpoint(latest_per_key(complete(read_table(spark, data_dir, "flowers")), MEASURES, READING_ORDER))
     is_labelled = F.col("variety").isNotNull()
     model = KnnClassifier.fit(flowers.where(is_labelled), MEASURES, "variety", F.col("reading_id"), k)
     return model.transform(flowers.where(~is_labelled)).select("reading_id", "prediction", "votes")

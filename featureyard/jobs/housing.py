@@ -182,7 +182,10 @@ def restore_sale_units(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def housing_training_split(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Number the trainable sales in order; the last fifth is the test set, and the rest form five folds."""
+    """Number the trainable sales in order; the last fifth is the test set, and the rest form five folds.
+
+    Models get the same split with their inputs from ``plans.housing.training_view`` and ``inputs_and_labels``.
+    """
     features = stored_features(Workspace(spark, work_dir), data_dir)
     rows = number_rows(features.where(housing.is_trainable()).select("row_id", housing.LABEL), ["row_id"], "row_no")
     return OrderedSplit.of(rows, "row_id").assign(rows).select("row_id", "row_no", "split_name", "fold", housing.LABEL)

@@ -16,8 +16,7 @@ from featureyard.models.price import Boosting, PriceModel, fit_boosted, fit_stac
 from featureyard.operators.keyed import union_tables
 from featureyard.operators.metrics import regression_metrics
 from featureyard.plans.housing import CATEGORY_INPUTS, LABEL, training_view
-from featureyard.session import checkpoint, side_by_side
-from featureyard.sources.tables import small_table
+from featureyard.session import checkpoint, side_by_side, small_table
 from featureyard.workspace import Workspace
 
 # The name under which each kind of model is registered.
@@ -123,8 +122,9 @@ def tune_price_model(
 
     ``grid`` is 'quick', 'full' or a grid of your own. Returns each candidate's score on each fold.
     """
+    candidates = tuning.named_grid(grid) if isinstance(grid, str) else grid
     trainer = PriceTrainer(Workspace(spark, work_dir), data_dir)
-    scores = tuning.cross_validate(trainer.split("train"), tuning.GRIDS[grid] if isinstance(grid, str) else grid)
+    scores = tuning.cross_validate(trainer.split("train"), candidates)
     means = tuning.mean_scores(scores)
     best = next(iter(means))
     trainer.boosted(MODEL_NAMES["boosted"], CATEGORY_INPUTS, best)

@@ -31,6 +31,12 @@ GRIDS = {
 }
 
 
+def named_grid(name: str) -> Grid:
+    if name not in GRIDS:
+        raise ValueError(f"grid must be one of {tuple(GRIDS)}, not {name!r}")
+    return GRIDS[name]
+
+
 class FoldScore(NamedTuple):
     candidate: Boosting
     fold: int

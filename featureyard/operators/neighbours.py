@@ -24,8 +24,7 @@ from featureyard.kernels.cells import DECIMALS, Cells, nearest_in_block
 from featureyard.operators.batches import as_matrix, convert_columns, in_lists_of
 from featureyard.operators.joins import lookup
 from featureyard.operators.ordering import top_per_group
-from featureyard.session import checkpoint
-from featureyard.sources.tables import small_table
+from featureyard.session import checkpoint, small_table
 
 # The cuts are placed by a sample of at most this many examples, which also bounds the number of cells.
 # The sample affects only how the work is divided, never the neighbours that an exact search finds.

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureyard.session import checkpoint
-from featureyard.sources.tables import small_table
+from featureyard.session import checkpoint, small_table
 
 # Offsets are kept per partition and group, and sent to every task. More than this many are refused.
 MAX_OFFSETS = 1_000_000

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType
 
 from featureyard.operators.ordering import running_total
-from featureyard.session import checkpoint
-from featureyard.sources.tables import small_table
+from featureyard.session import checkpoint, small_table
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 

@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 # The columns of a sales file, in file order. All of them are text.
 SALE_FIELDS = (
@@ -66,10 +61,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream accepts a single file only when it is named by a glob.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A handful of known rows, such as rule names, as a relation that needs no Python worker to scan."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureyard.jobs.flowers import FLOWER_FIELDS, flower_features, upsert_readings
+from featureyard.jobs.flowers import flower_features, upsert_readings
+from featureyard.plans.flowers import FLOWER_FIELDS
 from featureyard.sources.tables import stream_table
 from featureyard.streaming.runner import FILES_PER_BATCH, drain
 from featureyard.workspace import Workspace

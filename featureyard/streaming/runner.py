@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from featureyard.session import small_table
 from featureyard.sources.stored import StoredTable
-from featureyard.sources.tables import small_table
 
 FILES_PER_BATCH = 1000
 

@@ -11,7 +11,7 @@ from tests.support import rows
 
 @pytest.fixture
 def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     return lambda *arguments: cli.main(list(map(str, arguments)))
 
 
@@ -34,6 +34,11 @@ def test_a_result_is_written_or_shown(spark, run, tables, tmp_path, capsys):
     assert "Small" in capsys.readouterr().out
 
 
+def test_an_unknown_model_ends_the_run_with_a_message(run, small_dir):
+    with pytest.raises(SystemExit, match="No model named 'survival_knn'"):
+        run("survival-batch-inference", "--data-dir", small_dir, "--model-version", 3)
+
+
 def test_grouped_settings_reach_the_model(spark, run, small_dir, tmp_path):
     run("train-numeric-price-model", "--data-dir", small_dir, "--work-dir", tmp_path, "--trees", 2)
     settings = Workspace(spark, str(tmp_path)).models.card("price_numeric")["settings"]

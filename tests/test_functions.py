@@ -10,7 +10,7 @@ from featureyard.functions import parsing, text
 from featureyard.functions.choices import recode
 from featureyard.functions.scaling import Bounds, numeric_year
 from featureyard.plans import sales
-from featureyard.sources.tables import small_table
+from featureyard.session import small_table
 from tests.support import column
 
 

@@ -15,7 +15,7 @@ from featureyard.operators.neighbours import NeighbourIndex
 from featureyard.operators.ordering import number_rows, running_total, top_categories
 from featureyard.operators.splits import OrderedSplit
 from featureyard.operators.timeseries import monthly_series
-from featureyard.sources.tables import small_table
+from featureyard.session import small_table
 from tests import brute_force
 from tests.support import assert_same_rows, column, rows
 

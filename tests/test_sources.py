@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from featureyard.models.knn import KnnClassifier
 from featureyard.models.price import PriceModel
 from featureyard.plans import passengers
-from featureyard.session import shared_folder
+from featureyard.session import shared_folder, small_table
 from featureyard.sources import stored, synthetic
 from featureyard.sources.layouts import COMMAS, KEY_LIST, SEMICOLONS
 from featureyard.sources.registry import UnknownModel
-from featureyard.sources.tables import small_table
 from featureyard.workspace import Workspace
 from tests.support import NOON, column, rows
 

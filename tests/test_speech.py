@@ -169,12 +169,14 @@ def test_guesses_count_repeats_and_truncate(spark, tables):
         dict(round_id=1, actual_text="ja nej", guess_1=" Ja ja JA\n", guess_2="ja,"),
         dict(round_id=2, actual_text=" ".join(hundred), guess_1=" ".join(hundred[:28]), guess_2=" ".join(hundred[:29])),
         dict(round_id=3, actual_text=None, guess_1="x", guess_2=""),
+        dict(round_id=4, actual_text=" ".join(map(str, range(200_000))), guess_1="7 x 19 7 " * 100_000, guess_2=None),
     ]
     tables.add("guess_rounds", *games, *games)
     assert rows(speech.judge_guess_rounds(spark, tables.dir)) == [
         (1, 2, 150, 0, "player_1"),
         (2, 100, 28, 28, "draw"),
         (3, 1, 0, 100, "player_2"),
+        (4, 200_000, 150, 0, "player_1"),
     ]
 
 

@@ -8,11 +8,14 @@ import pytest
 
 from featureyard.jobs.survival import load_survival_model
 from featureyard.sources.stored import StoredTable
+from featureyard.sources.tables import SALE_FIELDS
 from featureyard.streaming.flowers import stream_flower_upserts
 from featureyard.streaming.listings import stream_housing_features, stream_sales_refresh
 from featureyard.streaming.survival import stream_prediction_monitor, stream_survival_predictions
 from featureyard.streaming.valuation import stream_valuations
+from tests.brute_force import ElementTexts
 from tests.support import (
+    Tables,
     assert_matches_statement,
     assert_same_rows,
     later,
@@ -81,10 +84,23 @@ def test_a_version_is_published_only_while_it_has_predicted_two_classes(spark, t
         assert workspace.table("monitor_held_back").read().count() == (cells == 0)
 
 
-def test_sales_refresh(interrupted, spark, tables, small_dir):
+def test_sales_refresh(interrupted, tables, small_dir, tmp_path):
     tables.copy(small_dir, "raw_sales")
     result = interrupted(stream_sales_refresh, "listing_pages", "sales", repeats=True)
-    assert rows(result) == rows(stream_sales_refresh(spark, small_dir))
+
+    pages = read_arrow(small_dir, "listing_pages")
+    is_usable = [{"div.facts", "div.sale"} <= set(ElementTexts(html or "").found) for html in pages["html"].to_pylist()]
+    usable = Tables(tmp_path / "usable")
+    usable.add_file("listing_pages", pages.filter(is_usable))
+    fresh = run_statement("extract_sale_records", usable.dir).to_pylist()
+    refreshed = {record["listing_path"] for record in fresh}
+    kept = [row for row in run_statement("stored_sales", small_dir).to_pylist() if row["listing_path"] not in refreshed]
+    expected = [
+        (origin, row.get("row_id"), *map(row.get, SALE_FIELDS))
+        for origin, records in (("new", fresh), ("stored", kept))
+        for row in records
+    ]
+    assert_same_rows(rows(result), expected)
 
 
 def test_housing_features_equal_a_full_rebuild(interrupted, spark, tables, small_dir, tmp_path):
@@ -92,7 +108,7 @@ def test_housing_features_equal_a_full_rebuild(interrupted, spark, tables, small
     result = interrupted(stream_housing_features, "listing_pages", "live_housing_features", repeats=True)
 
     final = stream_sales_refresh(spark, small_dir).toArrow()
-    rebuild = type(tables)(tmp_path / "rebuild")
+    rebuild = Tables(tmp_path / "rebuild")
     rebuild.copy(small_dir, "gazetteer", "macro_series")
     rebuild.add_file("raw_sales", final.set_column(1, "row_id", pa.array(range(len(final)))))
     features = zip(*run_statement("build_housing_features", rebuild.dir).to_pydict().values())
