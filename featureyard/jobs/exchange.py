@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from featureyard.session import spread
-from featureyard.sources.layouts import Delimited
+from featureyard.sources.layouts import SEMICOLONS, Delimited
+from featureyard.sources.sale_files import read_sale_files
 from featureyard.sources.tables import SCHEMAS, read_table
 from featureyard.workspace import Workspace
 
@@ -22,3 +23,10 @@ def read_delivery(
         return layout.read(workspace.spark, [path], SCHEMAS[name])
     rows = spread(read_table(workspace.spark, data_dir, name).where(where))
     return workspace.table(f"{name}_csv", layout=layout).publish(rows)
+
+
+def read_sales_delivery(workspace: Workspace, data_dir: str, path: str | None) -> DataFrame:
+    """``read_delivery`` for the raw sales, whose files may also come without row ids."""
+    if path:
+        return read_sale_files(workspace.spark, path)
+    return read_delivery(workspace, data_dir, "raw_sales", SEMICOLONS, None)

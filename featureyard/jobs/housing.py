@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureyard.jobs.exchange import read_delivery
+from featureyard.jobs.exchange import read_delivery, read_sales_delivery
 from featureyard.jobs.sales import clean_sales, current_sales
 from featureyard.operators.keyed import union_tables
 from featureyard.operators.ordering import number_rows
@@ -111,7 +111,7 @@ def build_housing_features(
     """
     workspace = Workspace(spark, work_dir)
     raw, series = side_by_side(spark, [
-        lambda: read_delivery(workspace, data_dir, "raw_sales", SEMICOLONS, sales_csv),
+        lambda: read_sales_delivery(workspace, data_dir, sales_csv),
         lambda: read_delivery(workspace, data_dir, "macro_series", SEMICOLONS, economy_csv),
     ])
     built = _features(sales.clean(raw, "row_id"), economy.economy_by_month(series), read_points(spark, data_dir))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureyard.jobs.crawl import discovered_links, link_list, stored_raw_sales
-from featureyard.jobs.exchange import read_delivery
+from featureyard.jobs.crawl import discovered_links, link_list, load_link_shard, stored_raw_sales
+from featureyard.jobs.exchange import read_sales_delivery
 from featureyard.operators.joins import with_match, without_match
 from featureyard.operators.ordering import number_rows
 from featureyard.plans import listings, sales, search
 from featureyard.session import checkpoint, side_by_side, spread
 from featureyard.sources.layouts import SEMICOLONS, Delimited
+from featureyard.sources.sale_files import read_sale_files
 from featureyard.sources.stored import StoredTable
-from featureyard.sources.tables import SALE_FIELDS, SCHEMAS, read_table
+from featureyard.sources.tables import SALE_FIELDS, read_table
 from featureyard.workspace import Workspace
 
 LEDGER_FIELDS = ("origin", "row_id", *SALE_FIELDS)
@@ -40,7 +41,7 @@ def read_sales_csv(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, sales_csv: str | None = None
 ) -> DataFrame:
     """Read semicolon sales files into typed columns. A field that does not fit is null and named in ``rejected``."""
-    return sales.typed_sales(read_delivery(Workspace(spark, work_dir), data_dir, "raw_sales", SEMICOLONS, sales_csv))
+    return sales.typed_sales(read_sales_delivery(Workspace(spark, work_dir), data_dir, sales_csv))
 
 
 def merge_sale_files(
@@ -53,7 +54,7 @@ def merge_sale_files(
     """
     workspace = Workspace(spark, work_dir)
     if sale_files:
-        lines = SEMICOLONS.read(spark, [sale_files], SCHEMAS["raw_sales"])
+        lines = read_sale_files(spark, sale_files)
     else:
         by_run = read_table(spark, data_dir, "raw_sales").withColumn("run", F.col("file_no")).hint("rebalance", "run")
         lines = workspace.table("sale_files", layout=Delimited(";", partition_by=("run",))).publish(by_run)
@@ -62,15 +63,19 @@ def merge_sale_files(
     return output.publish(merged.select("row_id", "line_no", "file_no", *SALE_FIELDS))
 
 
-def resume_bulk_extract(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def resume_bulk_extract(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, shard_no: int | None = None
+) -> DataFrame:
     """Continue a stopped bulk extraction by adding the sales of saved links that have none stored.
 
     The additions are one write, so a listing is stored whole or not at all, and a second run adds nothing.
-    Only the pages of pending listings are parsed.
+    Only the pages of pending listings are parsed. ``shard_no`` limits the run to one shard of ``shard_link_list``.
     """
     workspace = Workspace(spark, work_dir)
 
     def saved_links() -> DataFrame:
+        if shard_no is not None:
+            return load_link_shard(workspace, shard_no)
         saved = link_list(workspace)
         return saved.read() if saved.exists() else saved.publish(discovered_links(spark, data_dir).toDF("link"))
 

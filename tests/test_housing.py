@@ -109,3 +109,10 @@ def test_features_from_pages_equal_those_from_a_sales_file(spark, small_dir, tab
     )
     report = workspace.last_report("features_from_pages")
     assert (report["records"], report["kept"]) == (len(records), len(expected))
+
+
+def test_an_extracted_sales_file_can_be_built_into_features(spark, small_dir, workspace):
+    crawl.extract_sale_records(spark, small_dir, workspace.root)
+    (files,) = workspace.table("extracted_sales").paths()
+    built = housing.build_housing_features(spark, small_dir, sales_csv=files)
+    assert rows(built.drop("row_id")) == rows(housing.features_from_pages(spark, small_dir))

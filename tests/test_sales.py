@@ -5,7 +5,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from featureyard.jobs import market, sales
+from featureyard.jobs import crawl, market, sales
 from featureyard.sources.tables import SALE_FIELDS
 from tests.support import listing_html, rows, search_html
 
@@ -63,6 +63,16 @@ def test_delivered_files_are_merged_in_file_order(spark, tables, delivered):
     assert rows(merged, "line_no", "row_id", "brf") == [(1, 5, "x;\ny"), (2, 8, None), (3, 1, None)]
 
 
+def test_files_straight_from_scrapers_get_their_numbers_from_their_order(spark, tables, tmp_path):
+    header = "link;area;streetName" + ";" * 18
+    for name, count in {"b": 300, "a": 2}.items():
+        lines = [f"{count - at}-/{name}" + ";" * 20 for at in range(count)]
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines, header]))
+    merged = sales.merge_sale_files(spark, tables.dir, sale_files=f"{tmp_path}/*.csv")
+    expected = [(1, "2-/a"), (1, "1-/a"), *[(2, f"{300 - at}-/b") for at in range(300)]]
+    assert rows(merged, "line_no", "file_no", "link") == [(at, *line) for at, line in enumerate(expected, 1)]
+
+
 @pytest.fixture
 def scrape(tables):
     tables.add("raw_sales", *[dict(link=link, price="1") for link in ("0-/a-1", "10-/a-1", "0-/broken", "odd", "link")])
@@ -86,6 +96,13 @@ def test_resuming_adds_only_pending_listings_and_only_once(spark, scrape, worksp
         ]
 
 
+def test_resuming_one_shard_leaves_the_others_pending(spark, scrape, workspace):
+    shards = dict(rows(crawl.shard_link_list(spark, scrape.dir, workspace.root)))
+    for shard_no, added in [(shards["/new"] % 13 + 1, 0), (shards["/new"], 2)]:
+        table = sales.resume_bulk_extract(spark, scrape.dir, workspace.root, shard_no=shard_no)
+        assert table.where("origin = 'new'").count() == added
+
+
 def test_a_refresh_replaces_whole_listings_and_can_be_repeated(spark, scrape, workspace):
     for cutoff in ("2019-07-15", "2022-11-01"):
         assert rows(sales.daily_sales_refresh(spark, scrape.dir, workspace.root), "origin", "link", "price") == [
