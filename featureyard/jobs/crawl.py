@@ -91,7 +91,7 @@ def collect_listing_links(
     else:
         districts = workspace.table("districts", layout=DISTRICT_LIST).publish(pages.select("district").distinct())
 
-    found = search.district_links(search.parse_results(with_match(pages, districts, ["district"])))
+    found = search.district_links(search.parse_results(with_match(pages, districts, ["district"], keys_like=pages)))
     counts = checkpoint(found.groupBy("listing_path").agg(F.count("*").alias("districts")))
     saved = link_list(workspace).publish(counts.select(F.col("listing_path").alias("link")))
     return saved.toDF("listing_path").join(counts, "listing_path")

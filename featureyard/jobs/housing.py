@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureyard.functions.parsing import to_date
 from featureyard.jobs.exchange import read_delivery, read_sales_delivery
 from featureyard.jobs.sales import clean_sales, current_sales
 from featureyard.operators.keyed import union_tables
@@ -42,18 +43,14 @@ def stored_features(workspace: Workspace, data_dir: str) -> DataFrame:
     """The published housing features. They are built first if the workspace has none."""
     table, spark = feature_table(workspace), workspace.spark
     if not table.exists():
-        clean = _clean(current_sales(workspace, data_dir))
-        table.publish(_features(clean, read_economy(spark, data_dir), read_points(spark, data_dir)))
+        raw = current_sales(workspace, data_dir)
+        table.publish(_features(raw, read_economy(spark, data_dir), read_points(spark, data_dir)))
     return table.read().select("row_id", *housing.FEATURE_FIELDS)
 
 
-def _clean(raw: DataFrame, sold_before: date | None = None) -> DataFrame:
-    rows = sales.clean(raw, "row_id", "has_number")
-    return rows.where(F.col("sold_date") < sold_before) if sold_before else rows
-
-
-def _features(clean: DataFrame, months: DataFrame, points: DataFrame, known: KnownPoints | None = None) -> DataFrame:
-    features = housing.features_of_located(addresses.locate_sales(clean, points, known), months)
+def _features(raw: DataFrame, months: DataFrame, points: DataFrame, known: KnownPoints | None = None) -> DataFrame:
+    located = addresses.locate_sales(sales.clean(raw, "row_id", "has_number"), points, known, sales.raw_addresses(raw))
+    features = housing.features_of_located(located, months)
     return features.select("row_id", *housing.FEATURE_FIELDS, "point_source", "point")
 
 
@@ -81,7 +78,7 @@ def known_address_points(
 ) -> DataFrame:
     """Store the points that a build of the sales before ``built_on`` knew: one per address, one per street."""
     workspace = Workspace(spark, work_dir)
-    earlier = _clean(read_table(spark, data_dir, "raw_sales"), built_on)
+    earlier = clean_sales(spark, data_dir).where(F.col("sold_date") < built_on)
     known = KnownPoints.of_sales(earlier, read_points(spark, data_dir))
     by_address = workspace.table("known_addresses").publish(known.addresses)
     by_street = workspace.table("known_streets").publish(KnownPoints(by_address).streets)
@@ -92,7 +89,7 @@ def known_address_points(
 
 def coordinate_audit(spark: SparkSession, data_dir: str, *, built_on: date = EARLIER_BUILD_DATE) -> DataFrame:
     """Count per area the sales that reuse a point known on ``built_on``, need the gazetteer, or get no point."""
-    clean = _clean(read_table(spark, data_dir, "raw_sales"))
+    clean = sales.clean(read_table(spark, data_dir, "raw_sales"), "row_id", "has_number")
     return addresses.audit_point_sources(clean, read_points(spark, data_dir), F.col("sold_date") < built_on)
 
 
@@ -114,7 +111,7 @@ def build_housing_features(
         lambda: read_sales_delivery(workspace, data_dir, sales_csv),
         lambda: read_delivery(workspace, data_dir, "macro_series", SEMICOLONS, economy_csv),
     ])
-    built = _features(sales.clean(raw, "row_id"), economy.economy_by_month(series), read_points(spark, data_dir))
+    built = _features(raw, economy.economy_by_month(series), read_points(spark, data_dir))
 
     def publish_features() -> DataFrame:
         features = feature_table(workspace).publish(built).select("row_id", *housing.FEATURE_FIELDS)
@@ -151,10 +148,10 @@ def daily_housing_features(
     raw = current_sales(workspace, data_dir)
     months, points = read_economy(spark, data_dir), read_points(spark, data_dir)
     if not table.exists():
-        table.publish(_features(_clean(raw, first_build), months, points))
+        table.publish(_features(raw.where(to_date(F.col("sold_date")) < first_build), months, points))
 
     run_date = run_date or datetime.now(UTC).date()
-    rebuilt = _features(_clean(raw), months, points, KnownPoints.of_build(table.read()))
+    rebuilt = _features(raw, months, points, KnownPoints.of_build(table.read()))
     features = table.publish(rebuilt, label=run_date.isoformat())
     rows, known = features.agg(F.count("*"), F.count_if(F.col("point_source").isin("address", "street"))).first()
     workspace.report("daily_housing_features", run_date=run_date, sales=rows, known_coordinates=known)

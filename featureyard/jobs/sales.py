@@ -105,7 +105,8 @@ def daily_sales_refresh(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def _extract(spark: SparkSession, data_dir: str, wanted: DataFrame) -> DataFrame:
-    pages = with_match(read_table(spark, data_dir, "listing_pages"), wanted, ["listing_path"])
+    fetches = read_table(spark, data_dir, "listing_pages")
+    pages = with_match(fetches, wanted, ["listing_path"], keys_like=fetches)
     return sales.ledger_of_records(listings.sale_records(listings.parse_current(pages)))
 
 

@@ -99,7 +99,8 @@ class PriceInputs:
         rows = df.withColumns({f"_{name}": usual.confine(name) for name, usual in self.ranges.items()})
         for name in self.categories:
             own = self.levels.where(F.col("category") == name).drop("category").withColumnRenamed("value", name)
-            rows = lookup(rows, own, [name]).select(*rows.columns, F.coalesce(level, F.lit(0.0)).alias(f"_{name}"))
+            found = lookup(rows, own, [name], keys_like=df)
+            rows = found.select(*rows.columns, F.coalesce(level, F.lit(0.0)).alias(f"_{name}"))
         return rows
 
     def _assemble(self, filled: DataFrame) -> DataFrame:

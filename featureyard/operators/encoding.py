@@ -30,14 +30,17 @@ def ordinal_encode(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     row_bytes = 32 + F.coalesce(F.octet_length("text"), F.lit(0))
     sizes = dict(ranks.groupBy("column_name").agg(F.sum(row_bytes)).collect())
 
+    encoded = df
     for name, target in columns.items():
         codes = ranks.where(F.col("column_name") == name).select(
             F.col(slots[name]).alias(name), (F.col("rank") - 1).alias("_code")
         )
         if sizes.get(name, 0) <= MAX_BROADCAST_BYTES:
-            codes = F.broadcast(codes)
-        df = lookup(df, codes, [name]).withColumn(target, F.col("_code")).drop("_code")
-    return df
+            encoded = lookup(encoded, F.broadcast(codes), [name])
+        else:
+            encoded = lookup(encoded, codes, [name], keys_like=df)
+        encoded = encoded.withColumn(target, F.col("_code")).drop("_code")
+    return encoded
 
 
 def _slot(data_type: DataType) -> str:

@@ -1,10 +1,15 @@
 """Joins of a large table to a lookup table that hold up when one key has a large share of the rows.
 
-Spark broadcasts the lookup side when its size allows. Otherwise adaptive execution splits the partitions of
-hot keys between many tasks, but only if both sides come straight from a shuffle. That is not so for a lookup
-table that was just aggregated by the join key, which is the usual case here. Comparing keys with ``<=>``
-makes Spark partition on derived expressions, so both sides get their own shuffle and hot keys are split.
-It also means that a null key matches a null key.
+Spark broadcasts the lookup table when its size allows, and hot keys do not matter. Beyond that size there are
+two defences.
+
+A caller that expects hot keys passes ``keys_like``: a table that is cheap to scan and whose keys are distributed
+like those of the rows. Its most frequent keys are salted: their rows are dealt into many lanes, and their lookup
+rows are copied into each. A wrong guess costs time, but cannot change the result.
+
+Adaptive execution splits whatever large partitions remain, but only if both sides come straight from a shuffle,
+which a table that was just aggregated by the join key does not. Comparing keys with ``<=>`` makes Spark partition
+on derived expressions, so both sides get their own shuffle. It also means that a null key matches a null key.
 """
 
 from __future__ import annotations
@@ -14,23 +19,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keys with more than this share of the rows are salted, so there are at most a hundred.
+HOT_SHARE = 0.01
+_SAMPLE_SHARE = 0.01
+# Lanes fall into partitions at random, so it takes more lanes than partitions to load those evenly.
+_LANES_PER_PARTITION = 4
+_MIN_LANES = 256
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key. They are null where there is no match."""
-    return _join(rows, table, keys, "left")
+    return _join(rows, table, keys, "left", keys_like)
 
 
-def with_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_match(rows: DataFrame, table: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:
     """The rows whose key occurs in ``table``."""
-    return _join(rows, table.select(*keys).distinct(), keys, "left_semi")
+    return _join(rows, table.select(*keys).distinct(), keys, "left_semi", keys_like)
 
 
-def without_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_match(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None
+) -> DataFrame:
     """The rows whose key does not occur in ``table``."""
-    return _join(rows, table.select(*keys).distinct(), keys, "left_anti")
+    return _join(rows, table.select(*keys).distinct(), keys, "left_anti", keys_like)
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, keys_like: DataFrame | None) -> DataFrame:
+    if keys_like is not None and not _is_broadcast(table):
+        rows, table = _salted(rows, table, keys, keys_like)
+        keys = [*keys, "_lane"]
     twins = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+    return rows.join(table.withColumnsRenamed(twins), same_key, how).drop("_lane", *twins.values())
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own estimate of the table is within its limit for broadcasts."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], keys_like: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_lane`` to both sides: one for each row, and all of a key's lanes for its lookup row."""
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+    (hot,) = keys_like.sample(_SAMPLE_SHARE, seed=0).select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot, lanes = key.isin(hot), max(_LANES_PER_PARTITION * partitions, _MIN_LANES)
+    own_lane = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(lanes))).otherwise(0)
+    every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
+    return rows.withColumn("_lane", own_lane), table.withColumn("_lane", every_lane)

@@ -48,4 +48,4 @@ def newer_than(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order_by
 
 def replace_groups(current: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``current`` with all rows of each key in ``fresh`` replaced by that key's fresh rows."""
-    return without_match(current, fresh, keys).unionByName(fresh)
+    return without_match(current, fresh, keys, keys_like=current).unionByName(fresh)

@@ -77,7 +77,8 @@ class NeighbourIndex:
         visits = at_home.select("point", F.explode(F.array_remove("cells", F.col("cell"))).alias("cell"))
 
         candidates = at_home.drop("cells").unionByName(self._search_cells(visits))
-        return lookup(asked, candidates.groupBy("point").agg(self._merged()), ["point"]).drop("point")
+        nearest = candidates.groupBy("point").agg(self._merged())
+        return lookup(asked, nearest, ["point"], keys_like=asked).drop("point")
 
     def _point(self) -> Column:
         # Adding zero turns -0.0 into 0.0.

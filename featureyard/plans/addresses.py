@@ -30,9 +30,12 @@ def gazetteer_points(gazetteer: DataFrame) -> DataFrame:
     return usable.groupBy(*ADDRESS).agg(*degrees)
 
 
-def geocode(df: DataFrame, points: DataFrame) -> DataFrame:
-    """Add ``lat``, ``lon`` and ``located`` for each row's exact address. A miss never falls back to the street."""
-    found = lookup(with_house_no(df), points, ADDRESS).drop("house_no")
+def geocode(df: DataFrame, points: DataFrame, addresses_like: DataFrame) -> DataFrame:
+    """Add ``lat``, ``lon`` and ``located`` for each row's exact address. A miss never falls back to the street.
+
+    ``addresses_like`` is a cheap table of ``street_name`` and ``street_no`` in which hot addresses are looked for.
+    """
+    found = lookup(with_house_no(df), points, ADDRESS, with_house_no(addresses_like)).drop("house_no")
     return found.withColumn("located", F.col("lat").isNotNull())
 
 
@@ -61,17 +64,21 @@ class KnownPoints:
         return latest_per_key(self.addresses, ["street_name"], ["row_id"])
 
 
-def locate_sales(sales: DataFrame, points: DataFrame, known: KnownPoints | None = None) -> DataFrame:
+def locate_sales(
+    sales: DataFrame, points: DataFrame, known: KnownPoints | None = None, addresses_like: DataFrame | None = None
+) -> DataFrame:
     """Give each clean sale a known point if there is one, and else the gazetteer's.
 
     A sale without a number of its own takes its street's known point; any other only that of its address.
     Adds ``lat``, ``lon``, ``located``, ``point_source`` and the struct ``point``, which keeps the degrees and
     their address so that the next build can reuse them after ``lat`` and ``lon`` have been scaled and clipped.
+    ``addresses_like`` is as in ``geocode``.
     """
     rows, by_address = with_house_no(sales), points
+    like = None if addresses_like is None else with_house_no(addresses_like)
     offers: dict[str, Column] = {}
     if known is not None:
-        rows = lookup(rows, known.streets.select("street_name", _point().alias("street_point")), ["street_name"])
+        rows = lookup(rows, known.streets.select("street_name", _point().alias("street_point")), ["street_name"], like)
         # Both tables of addresses are merged first, so the sales are joined to them only once.
         by_address = points.join(known.addresses.select(*ADDRESS, _point().alias("own_point")), list(ADDRESS), "full")
         offers["address"] = F.when(F.col("has_number"), F.col("own_point"))
@@ -79,7 +86,7 @@ def locate_sales(sales: DataFrame, points: DataFrame, known: KnownPoints | None
     offers["gazetteer"] = F.when(F.col("lat").isNotNull(), _point())
 
     source = first_true({name: offer.isNotNull() for name, offer in offers.items()})
-    chosen = lookup(rows, by_address, ADDRESS).select(
+    chosen = lookup(rows, by_address, ADDRESS, like).select(
         *sales.columns,
         F.coalesce(source, F.lit("none")).alias("point_source"),
         F.coalesce(*offers.values()).alias("point"),

@@ -12,7 +12,7 @@ from featureyard.operators.ordering import number_rows
 from featureyard.operators.splits import OrderedSplit
 from featureyard.operators.timeseries import enrich_by_month
 from featureyard.plans.addresses import geocode
-from featureyard.plans.sales import clean
+from featureyard.plans.sales import clean, raw_addresses
 
 # The fixed range that each number is scaled from.
 BOUNDS = {
@@ -52,7 +52,8 @@ def features_of_located(located: DataFrame, economy: DataFrame) -> DataFrame:
 
 def housing_features(raw: DataFrame, economy: DataFrame, points: DataFrame, *keep: str) -> DataFrame:
     """From raw sales to the ``keep`` columns and ``FEATURE_FIELDS``, one row per clean sale."""
-    return features_of_located(geocode(clean(raw, *keep), points), economy).select(*keep, *FEATURE_FIELDS)
+    located = geocode(clean(raw, *keep), points, raw_addresses(raw))
+    return features_of_located(located, economy).select(*keep, *FEATURE_FIELDS)
 
 
 def real_units(features: DataFrame) -> DataFrame:

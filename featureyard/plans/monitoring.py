@@ -22,7 +22,7 @@ def with_current_labels(log: DataFrame, passengers: DataFrame) -> DataFrame:
     """Every entry beside its passenger's label as it is known now, and whether the logged label differs."""
     logged = entries(log, "passenger_id", "prediction", to_count(F.col("label_text")).alias("logged_label"))
     survived = F.col("survived")
-    return lookup(logged, passengers.select("passenger_id", survived), ["passenger_id"]).select(
+    return lookup(logged, passengers.select("passenger_id", survived), ["passenger_id"], keys_like=log).select(
         "log_id",
         "passenger_id",
         *VERSION,

@@ -112,6 +112,12 @@ def clean(raw: DataFrame, *keep: str) -> DataFrame:
     return kept.withColumn("street_name", street_key(F.col("street_name"))).select(*keep, *CLEAN_FIELDS)
 
 
+def raw_addresses(raw: DataFrame) -> DataFrame:
+    """The address that each row would have after cleaning. It takes two columns, so it is cheap to sample."""
+    street_no = F.coalesce(to_number(F.col("street_no")), F.lit(DEFAULTS["street_no"]))
+    return raw.select(street_key(F.col("street_name")).alias("street_name"), street_no.alias("street_no"))
+
+
 def audit_cleaning(raw: DataFrame) -> DataFrame:
     return rule_audit(judge_sales(raw), "broken_rule", list(cleaning_rules()))
 

@@ -85,7 +85,8 @@ def links_since(results: DataFrame, cutoff: Column) -> DataFrame:
     pages = checkpoint(results.select("district", "page_no", "links", "newest_date"))
     is_old = F.col("newest_date").isNull() | (F.col("newest_date") < cutoff)
     stops = pages.where(is_old).groupBy("district").agg(F.min("page_no").alias("stop"))
-    recent = lookup(pages, stops, ["district"]).where(F.col("stop").isNull() | (F.col("page_no") < F.col("stop")))
+    is_recent = F.col("stop").isNull() | (F.col("page_no") < F.col("stop"))
+    recent = lookup(pages, stops, ["district"], keys_like=pages).where(is_recent)
     return recent.select(F.explode("links").alias("listing_path")).distinct()
 
 
@@ -95,7 +96,7 @@ def crawl_progress(search_pages: DataFrame, stored_listings: DataFrame, listing_
 
     plans = results.where(F.col("page_no") == 1).select("district", page_count(F.col("hits")).alias("planned"))
     planned = F.max("planned").cast("bigint")
-    pages = lookup(results, plans, ["district"]).groupBy("district").agg(
+    pages = lookup(results, plans, ["district"], keys_like=results).groupBy("district").agg(
         planned.alias("planned_pages"),
         (planned - F.count_if(F.col("page_no").between(1, F.col("planned")))).alias("missing_pages"),
     )
@@ -105,7 +106,8 @@ def crawl_progress(search_pages: DataFrame, stored_listings: DataFrame, listing_
         successful(listing_pages).select("listing_path", F.lit(False).alias("stored"))
     )
     states = marks.groupBy("listing_path").agg(F.max("stored").alias("stored"))
-    listings = lookup(district_links(results), states, ["listing_path"]).groupBy("district").agg(
+    links = results.select(F.explode("links").alias("listing_path"))
+    listings = lookup(district_links(results), states, ["listing_path"], keys_like=links).groupBy("district").agg(
         F.count("*").alias("listings"),
         F.count_if(~F.col("stored").eqNullSafe(True)).alias("pending"),
         F.count_if(~F.col("stored")).alias("ready"),

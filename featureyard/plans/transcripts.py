@@ -98,7 +98,7 @@ def outputs_with_sentences(evals: DataFrame, clips: DataFrame) -> DataFrame:
     """The last output logged for each checkpoint and clip, with the clip's ``sentence`` if it has any words."""
     outputs = latest_per_key(evals, [*CHECKPOINT, "clip_id"], ["eval_id"]).drop("eval_id")
     spoken = clips.where(F.size(words(F.col("sentence"))) > 0).select("clip_id", "sentence")
-    return lookup(outputs, spoken, ["clip_id"])
+    return lookup(outputs, spoken, ["clip_id"], keys_like=evals)
 
 
 def count_word_edits(df: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def validate(requests: DataFrame, points: DataFrame) -> DataFrame:
     checked = requests.withColumns({"error": first_true(failures), "street_name": street_key(without(street, " "))})
     error = F.coalesce("error", F.when(~F.col("located"), "Address not found"))
     point = {name: F.when(error.isNull(), F.col(name)) for name in ("lat", "lon")}
-    located = geocode(checked, points).withColumns({"error": error, **point})
+    located = geocode(checked, points, addresses_like=checked).withColumns({"error": error, **point})
     return located.withColumnRenamed("street_name", "street_key")
 
 

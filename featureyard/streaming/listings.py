@@ -59,9 +59,8 @@ def stream_housing_features(
     provenance = ("origin", "row_id", *_LISTING, *FETCH_ORDER)
 
     def features(ledger_rows: DataFrame) -> DataFrame:
-        clean = sales.clean(ledger_rows, *provenance)
-        located = addresses.geocode(clean, _resolve_addresses(workspace, clean, gazetteer))
-        return housing.features_of_located(located, economy).select(*provenance, *housing.FEATURE_FIELDS)
+        points = _resolve_addresses(workspace, sales.raw_addresses(ledger_rows), gazetteer)
+        return housing.housing_features(ledger_rows, economy, points, *provenance)
 
     def fold(pages: DataFrame, _: str) -> None:
         records = checkpoint(fresh_records(pages, table.read()))
@@ -87,10 +86,10 @@ def _live_table(workspace: Workspace) -> StoredTable:
     return workspace.table("live_housing_features", key=_LISTING)
 
 
-def _resolve_addresses(workspace: Workspace, clean: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def _resolve_addresses(workspace: Workspace, asked: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """All points resolved so far, after asking the gazetteer for just those addresses that have none yet."""
     resolved = workspace.table("resolved_addresses")
-    wanted = addresses.with_house_no(clean)
+    wanted = addresses.with_house_no(asked)
     if resolved.exists():
         wanted = without_match(wanted, resolved.read(), ADDRESS)
     resolved.add(addresses.gazetteer_points(with_match(addresses.with_house_no(gazetteer), wanted, ADDRESS)))

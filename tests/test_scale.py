@@ -12,6 +12,7 @@ from featureyard.operators.ordering import number_rows
 from featureyard.plans import listings
 from featureyard.plans.housing import housing_features
 from featureyard.sources.tables import read_table
+from tests.support import assert_matches_statement, rows
 
 # Jobs that are one lazy plan, so that the plan of their result is all that they do.
 JVM_JOBS = (
@@ -83,6 +84,26 @@ def test_a_hot_key_is_split_when_the_lookup_table_is_too_large_to_broadcast(sess
     assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize("join", [lookup, with_match, without_match])
+def test_salting_evens_out_the_tasks_and_leaves_the_result_alone(session_with, join):
+    session = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN int(id) END")
+    facts = session.range(30_000, numPartitions=8).withColumn("key", key)
+    table = session.range(20_000).selectExpr("id AS key", "-id AS value")
+    salted = join(facts, table, ["key"], keys_like=facts)
+    sizes = [count for _, count in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4
+    assert rows(salted) == rows(join(facts, table, ["key"]))
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_housing_features", "daily_sales_refresh", "validate_requests", "attach_survival_labels"]
+)
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(session_with, medium_dir, name):
+    session = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_statement(all_jobs()[name](session, medium_dir), name, medium_dir)
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark):
     numbered = number_rows(spark.range(40_000).withColumn("split", F.lit("train")), ["id"], "n", within="split")
     assert max(count for _, count in numbered.groupBy(F.spark_partition_id()).count().collect()) < 10_000
