@@ -10,6 +10,7 @@ from featureyard.jobs.exchange import read_sales_delivery
 from featureyard.operators.joins import with_match, without_match
 from featureyard.operators.ordering import number_rows
 from featureyard.plans import listings, sales, search
+from featureyard.plans.pages import latest_fetches
 from featureyard.session import checkpoint, side_by_side, spread
 from featureyard.sources.layouts import SEMICOLONS, Delimited
 from featureyard.sources.sale_files import read_sale_files
@@ -107,7 +108,8 @@ def daily_sales_refresh(spark: SparkSession, data_dir: str, work_dir: str | None
 def _extract(spark: SparkSession, data_dir: str, wanted: DataFrame) -> DataFrame:
     fetches = read_table(spark, data_dir, "listing_pages")
     pages = with_match(fetches, wanted, ["listing_path"], keys_like=fetches)
-    return sales.ledger_of_records(listings.sale_records(listings.parse_current(pages)))
+    parsed = listings.parse_pages(latest_fetches(pages, ["listing_path"]))
+    return sales.ledger_of_records(listings.sale_records(parsed))
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from featureyard.sources.files import Folder
 
 # A category's level is drawn toward the overall one as if it had this many average sales more.
 PRIOR_SALES = 3
+# A number is unusual if it lies more than this many standard deviations from its training mean.
 USUAL_DEVIATIONS = 4
 # Fitted sums are rounded, so that the order in which tasks finish does not change the model.
 _DECIMALS = 9

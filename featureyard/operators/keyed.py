@@ -34,16 +34,19 @@ def newest_groups(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     return with_match(df, df.groupBy(*keys).agg(F.max(version).alias(version)), [*keys, version])
 
 
-def newer_than(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def newer_than(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[str], keys_like: DataFrame | None = None
+) -> DataFrame:
     """The rows whose key is new, or that come after everything stored for their key.
 
     The stored rows are first narrowed to the keys in ``rows``, so a small batch does not shuffle a large table.
+    ``keys_like`` is as in ``lookup``.
     """
     position = F.struct(*order_by)
     rivals = with_match(stored.where(F.col(order_by[0]).isNotNull()), rows, keys)
     reached = rivals.groupBy(*keys).agg(F.max(position).alias("_reached"))
     is_newer = F.col("_reached").isNull() | (position > F.col("_reached"))
-    return lookup(rows, reached, keys).where(is_newer).drop("_reached")
+    return lookup(rows, reached, keys, keys_like).where(is_newer).drop("_reached")
 
 
 def replace_groups(current: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,6 +16,11 @@ def successful(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("http_status") == 200)
 
 
+def latest_fetches(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each page's latest successful fetch with its ``html``. It is chosen first, as parsing costs far more."""
+    return latest_per_key(successful(fetches).select(*keys, *FETCH_ORDER, "html"), keys, FETCH_ORDER)
+
+
 def current_pages(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``html`` of each page's latest successful fetch. It is chosen first, as parsing costs far more."""
-    return latest_per_key(successful(fetches).select(*keys, *FETCH_ORDER, "html"), keys, FETCH_ORDER).drop(*FETCH_ORDER)
+    """Just the keys and the ``html`` of ``latest_fetches``."""
+    return latest_fetches(fetches, keys).drop(*FETCH_ORDER)

@@ -29,7 +29,7 @@ _LISTING = ["listing_path"]
 def fresh_records(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """Ledger rows from each listing's newest usable page in ``pages``, if that is newer than what is stored."""
     fetches = successful(pages).select(*_LISTING, *FETCH_ORDER, "html")
-    parsed = listings.parse_pages(newer_than(fetches, stored, _LISTING, FETCH_ORDER).distinct())
+    parsed = listings.parse_pages(newer_than(fetches, stored, _LISTING, FETCH_ORDER, keys_like=fetches).distinct())
     newest = latest_per_key(parsed.where(listings.why_no_records().isNull()), _LISTING, FETCH_ORDER)
     return sales.ledger_of_records(listings.sale_records(newest))
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from featureyard.jobs.sales import daily_sales_refresh
 from featureyard.jobs.survival import load_survival_model
 from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import SALE_FIELDS
@@ -23,6 +24,7 @@ from tests.support import (
     read_arrow,
     rows,
     run_statement,
+    search_html,
 )
 
 
@@ -130,3 +132,12 @@ def test_the_newest_usable_page_wins_even_if_cleaning_drops_its_sales(spark, tab
     assert rows(sales, "origin", "link", "price") == [("new", "0-/a", "5"), ("stored", "0-/b", "1")]
     features = stream_housing_features(spark, tables.dir, workspace.root, files_per_batch=1)
     assert rows(features, "origin", "link") == [("stored", "0-/b")]
+
+
+def test_a_late_page_does_not_undo_a_daily_refresh(spark, tables, workspace, tmp_path):
+    tables.add("search_pages", dict(html=search_html(["/a"], ["2022-11-01"])))
+    tables.add("listing_pages", dict(fetched_at=later(5), html=listing_html(["5"])))
+    daily_sales_refresh(spark, tables.dir, workspace.root)
+    arrivals = Tables(tmp_path / "arrivals")
+    arrivals.add("listing_pages", dict(fetched_at=later(1), html=listing_html(["1"])))
+    assert rows(stream_sales_refresh(spark, arrivals.dir, workspace.root), "link", "price") == [("0-/a", "5")]
