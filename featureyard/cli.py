@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import Any, get_args, get_type_hints
 
@@ -46,12 +46,12 @@ def all_jobs() -> dict[str, Job]:
     return {job.__name__: job for module in _MODULES for job in module.JOBS}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Iterable[Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="featureyard", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for job in jobs or all_jobs().values():
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(_dashed(name), help=text.splitlines()[0], description=text)
+        command = commands.add_parser(_dashed(job.__name__), help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
@@ -64,8 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Iterable[Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("featureyard").setLevel(logging.INFO)
 

@@ -21,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._fs.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path_class(self / name))
 
@@ -48,3 +52,13 @@ class Folder:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A folder under ``parent`` with a new name of its own, and so the only kind that may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path_class(self.path), True)
