@@ -14,17 +14,22 @@ on derived expressions, so both sides get their own shuffle. It also means that
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys with more than this share of the rows are salted, so there are at most a hundred.
 HOT_SHARE = 0.01
 _SAMPLE_SHARE = 0.01
+_MIN_SAMPLED = 10
 # Lanes fall into partitions at random, so it takes more lanes than partitions to load those evenly.
 _LANES_PER_PARTITION = 4
 _MIN_LANES = 256
+_REMEMBERED_TABLES = 256
+
+_known_hot_keys: dict[int, list[int]] = {}
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:
@@ -46,8 +51,10 @@ def without_match(
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, keys_like: DataFrame | None) -> DataFrame:
     if keys_like is not None and not _is_broadcast(table):
-        rows, table = _salted(rows, table, keys, keys_like)
-        keys = [*keys, "_lane"]
+        key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+        if hot := _hot_keys(keys_like.select(key.alias("key"))):
+            rows, table = _in_lanes(rows, table, key.isin(hot))
+            keys = [*keys, "_lane"]
     twins = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return rows.join(table.withColumnsRenamed(twins), same_key, how).drop("_lane", *twins.values())
@@ -55,18 +62,38 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, keys
 
 def _is_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own estimate of the table is within its limit for broadcasts."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], keys_like: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``_lane`` to both sides: one for each row, and all of a key's lanes for its lookup row."""
-    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
-    (hot,) = keys_like.sample(_SAMPLE_SHARE, seed=0).select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot, lanes = key.isin(hot), max(_LANES_PER_PARTITION * partitions, _MIN_LANES)
-    own_lane = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(lanes))).otherwise(0)
+    spark = table.sparkSession
+    (plan,) = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).collect()[0]
+    estimate = plan.partition("Statistics(sizeInBytes=")[2]
+    return _in_bytes(estimate) <= _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def _in_bytes(size: str) -> float:
+    """The size that a text starts with, such as ``1.5 MiB``, ``256k`` or ``-1``."""
+    amount, unit = re.match(r"(-?[\d.]+(?:e\+?\d+)?) ?([kmgtpe]?)", size.lower()).groups()
+    return float(amount) * 1024 ** "bkmgtpe".index(unit)
+
+
+def _hot_keys(keys: DataFrame) -> list[int]:
+    """The frequent values of ``key``. Each table is sampled once, however many joins ask about it."""
+    plan = keys.semanticHash()
+    if (hot := _known_hot_keys.get(plan)) is None:
+        counts = keys.sample(_SAMPLE_SHARE, seed=0).rollup("key").count()
+        leaders = dict(counts.orderBy(F.desc("count")).take(round(1 / HOT_SHARE) + 1))
+        least = max(HOT_SHARE * leaders.pop(None, 0), _MIN_SAMPLED)
+        if len(_known_hot_keys) >= _REMEMBERED_TABLES:
+            _known_hot_keys.clear()
+        hot = _known_hot_keys[plan] = [key for key, count in leaders.items() if count > least]
+    return hot
+
+
+def _in_lanes(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Add ``_lane`` to both sides: one for each row, and all of a key's lanes for its lookup row.
+
+    A row's lane follows from the partition that it is in. That reads no further column, parts exact copies, and
+    is the same when a task runs again.
+    """
+    lanes = max(_LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_LANES)
+    own_lane = F.when(is_hot, F.spark_partition_id() % lanes).otherwise(0)
     every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
     return rows.withColumn("_lane", own_lane), table.withColumn("_lane", every_lane)
