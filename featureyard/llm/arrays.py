@@ -8,12 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 MEGABYTE = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The shifts and multipliers of the SplitMix64 finaliser.
 _MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
@@ -99,6 +100,12 @@ def portions(texts: pa.Array, size: int = MEGABYTE) -> Iterator[slice]:
         yield slice(first, last)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time, unless the session names a size. Spark's own is 64 MB."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * MEGABYTE)
+
+
 def text_function(convert: Callable[..., pa.Array], result: str | DataType) -> Callable[..., Column]:
     """A column function that calls ``convert`` on Arrow portions of a text column and of any further columns.
 
@@ -109,5 +116,6 @@ def text_function(convert: Callable[..., pa.Array], result: str | DataType) -> C
     def convert_portions(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([convert(*[column[rows] for column in columns]) for rows in portions(columns[0])])
 
+    use_small_batches(SparkSession.active())
     function = F.arrow_udf(convert_portions, result).asNondeterministic()
     return lambda text, *others: function(F.make_valid_utf8(text), *others)

@@ -16,7 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.llm.arrays import as_lists, as_struct, mix, number_values, owners_of, portions, tally, text_function
+from featureyard.llm.arrays import (
+    as_lists,
+    as_struct,
+    mix,
+    number_values,
+    owners_of,
+    portions,
+    tally,
+    text_function,
+    use_small_batches,
+)
 from featureyard.llm.words import code_points, hash_windows
 from featureyard.operators.batches import as_matrix
 
@@ -116,6 +126,7 @@ def fit_language_model(docs: DataFrame, encoder: Encoder = Encoder()) -> Languag
             vectors = as_lists(np.concatenate(list(sums.values())), np.full(len(sums), encoder.dimensions))
             yield pa.record_batch({"lang": list(sums), "vector": vectors})
 
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string")).dropna()
     cells = labelled.mapInArrow(bundle, "lang string, vector array<double>").select("lang", F.posexplode("vector"))
     totals = cells.groupBy("lang", "pos").agg(F.sum("col").alias("total"))

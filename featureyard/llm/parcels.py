@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.llm.arrays import MEGABYTE, portions, runs
+from featureyard.llm.arrays import MEGABYTE, portions, runs, use_small_batches
 from featureyard.llm.tables import parts_of
 
 # A bucket receives the entries of this much text, so the memory of a task does not grow with the corpus.
@@ -25,7 +25,6 @@ TEXT_PER_PORTION = 4 * MEGABYTE
 FAN_OUT = 1024
 
 _PARCELS = "bucket bigint, n_fields int, n_entries int, packed binary"
-_BUCKETS_PER_TASK = 4
 _MAX_TASKS = 200_000
 
 
@@ -61,6 +60,7 @@ class Parcels:
                     entries = entries_of(batch["doc_id"][rows].to_numpy(), batch["text"][rows])
                     yield _deal(entries, 1, min(buckets, fan_out))
 
+        use_small_batches(docs.sparkSession)
         ordered = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
         return cls(ordered.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS), buckets, fan_out)
 
@@ -72,7 +72,7 @@ class Parcels:
 
     def receive(self, convert: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
         """The rows that ``convert`` makes of each bucket's entries, which come in no particular order."""
-        tasks = min(max(self._buckets // _BUCKETS_PER_TASK, min(self._buckets, 32)), _MAX_TASKS)
+        tasks = min(self._buckets, _MAX_TASKS)
         rows, reached = self._rows, min(self._buckets, self._fan_out)
         while reached < self._buckets:
             wider = min(self._buckets, reached * self._fan_out)
