@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from featureyard.llm.arrays import use_small_batches
 from featureyard.llm.capture_index import CaptureIndex, url_key
 from featureyard.llm.member_files import MemberReader, MemberWriter
 from featureyard.llm.scratch import Scratch
@@ -73,6 +74,7 @@ class Archive:
             for rows in batched(_write_records(_rows(batches), files, date, file_bytes), 10_000):
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
+        use_small_batches(self._spark)
         with Scratch(self._spark) as scratch:
             sizable = pages.where(F.length("payload") >= min_revisit_bytes)
             digests = scratch.table(sizable.select("page_id", "url", F.unhex(F.sha2("payload", 256)).alias("digest")))
