@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -35,6 +37,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path_class(self / name)).getLength()
+
     def write_json(self, name: str, value: Any) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = self._path_class(self / f"{name}.{uuid.uuid4().hex}.draft")
@@ -54,6 +60,13 @@ class Folder:
             stream.close()
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes when a file under ``paths`` is added, removed or rewritten. No file is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    (digest,) = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    return digest or "0"
+
+
 class TemporaryFolder(Folder):
     """A folder under ``parent`` with a new name of its own, and so the only kind that may be removed."""
 

@@ -20,25 +20,30 @@ from featureyard.operators.keyed import newest_groups, replace_groups, union_tab
 from featureyard.sources.files import Folder
 from featureyard.sources.layouts import LAYOUTS, PARQUET, Layout
 
-# A keyed table is rewritten as a whole after this many updates, which bounds the work of reading it.
+# A table never consists of more folders than this, which bounds the work of reading it.
 MAX_UPDATES = 16
 
 _MARKER = "_table.json"
-_WRITE_NAME = re.compile(r"(\d{8})-(whole|part)(?:-(.+))?")
+_WRITE_NAME = re.compile(r"(\d{8})-(whole|part|from\d{8})(?:-(.+))?")
 
 
 class _Write(NamedTuple):
     name: str
     number: int
-    whole: bool
+    kind: str
     label: str | None
 
+    @property
+    def stands_from(self) -> int:
+        """The number of the earliest write that this one stands for."""
+        return {"whole": 0, "part": self.number}[self.kind] if self.kind.isalpha() else int(self.kind[-8:])
+
 
 class StoredTable:
     """The newest whole write under ``path`` together with the parts written after it.
 
     Without a ``key`` the parts add rows. With one, a part replaces all earlier rows of the keys it holds, so an
-    update writes only what changed, and one that turns out empty is not counted. The marker records schema, key
+    update writes only what changed. A part that turns out empty is not counted. The marker records schema, key
     and layout, so only writers need to give them.
     """
 
@@ -63,6 +68,9 @@ class StoredTable:
         paths = self.paths()
         if not paths:
             raise FileNotFoundError(f"No table has been published at {self.folder.path}")
+        return self._combined(paths)
+
+    def _combined(self, paths: Sequence[str]) -> DataFrame:
         marker = Folder(self.spark, paths[-1]).read_json(_MARKER)
         schema, key = StructType.fromJson(marker["schema"]), marker["key"]
         layout = LAYOUTS[marker["layout"]](**marker["layout_settings"])
@@ -86,13 +94,21 @@ class StoredTable:
     def add(self, df: DataFrame, label: str | None = None) -> None:
         """Add a part, unless ``label`` was written before. The table is created if it is absent."""
         self._write(df, "part", label)
-        if self.key and len(self._current()) > MAX_UPDATES:
-            self.compact()
+        if len(current := self._current()) > MAX_UPDATES:
+            self._merge_newest(current)
 
     def compact(self) -> None:
         """Rewrite the table as one whole write. Its rows do not change."""
         self._write(self.read(), "whole", None)
 
+    def _merge_newest(self, current: Sequence[_Write]) -> None:
+        """Make one write of the newest ones. It takes in an older write only once they have half its size."""
+        sizes, first = [self.folder.size(write.name) for write in current], len(current) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        merged = self._combined([self.folder / write.name for write in current[first:]])
+        self._write(merged, f"from{current[first].stands_from:08d}" if first else "whole", None)
+
     def _write(self, df: DataFrame, kind: str, label: str | None) -> None:
         if label is not None and not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}")
@@ -102,7 +118,7 @@ class StoredTable:
         path = self.folder / (f"{number:08d}-{kind}" + (f"-{label}" if label else ""))
         self.layout.write(df, path)
 
-        is_update = kind == "part" and self.key and self.exists()
+        is_update = kind == "part" and self.exists()
         if is_update and self.layout.read(self.spark, [path], df.schema).isEmpty():
             return
         marker = {
@@ -115,15 +131,14 @@ class StoredTable:
 
     def _writes(self) -> list[_Write]:
         found = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
-        return [_Write(match[0], int(match[1]), match[2] == "whole", match[3]) for match in found]
+        return [_Write(match[0], int(match[1]), match[2], match[3]) for match in found]
 
     def _is_complete(self, write: _Write) -> bool:
         return self.folder.has(f"{write.name}/{_MARKER}")
 
     def _current(self) -> list[_Write]:
         current = []
-        for write in filter(self._is_complete, reversed(self._writes())):
-            current.insert(0, write)
-            if write.whole:
-                break
+        for write in reversed(self._writes()):
+            if (not current or write.number < current[0].stands_from) and self._is_complete(write):
+                current.insert(0, write)
         return current

@@ -97,6 +97,18 @@ def test_keyed_parts_replace_whole_groups_before_and_after_compaction(workspace,
     assert rows(table.read()) == expected and len(table.paths()) == 1
 
 
+@pytest.mark.parametrize("key", [["k"], []])
+def test_tiny_parts_are_merged_without_rewriting_a_large_base(spark, workspace, pairs, monkeypatch, key):
+    monkeypatch.setattr(stored, "MAX_UPDATES", 5)
+    table = workspace.table("t", key=key)
+    table.publish(spark.range(20_000).selectExpr("md5(string(id)) AS k", "-1 AS v"))
+    (base,) = table.paths()
+    for batch in [*range(20), 0]:
+        table.add(pairs((str(batch % 7), batch)), f"batch-{batch}")
+        assert table.paths()[0] == base and len(table.paths()) <= 5
+    assert sorted(column(table.read(), "v")) == [-1] * 20_000 + list(range(13 if key else 0, 20))
+
+
 def test_feature_groups_upsert_and_views_hide_labels(workspace, pairs):
     group = workspace.features.group("g", 1, ["k"])
     view = workspace.features.view("g", 1, group, ["v"])
