@@ -1,65 +1,35 @@
-"""Jobs that fine-tune a speech model and transcribe with one."""
+"""Jobs that apply and compare supplied speech models."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureyard.jobs.speech import load_split, store_speech_features, usable_clips
-from featureyard.models.speech import FrameModel, Schedule
+from featureyard.functions.text import words
+from featureyard.jobs.speech import usable_clips
+from featureyard.models.speech import FrameNetwork
 from featureyard.plans import audio, transcripts
-from featureyard.session import checkpoint, side_by_side
+from featureyard.session import small_table
+from featureyard.sources.registry import UnknownModel
 from featureyard.sources.tables import read_table
 from featureyard.workspace import Workspace
 
-SPEECH_MODEL = "speech"
+# Models travel to the tasks, so only this many are applied in one pass over the clips.
+MODELS_PER_PASS = 16
 
+_SCORES = (
+    "model_id bigint, model_name string, clips bigint, reference_words bigint, edits bigint, wer double, best boolean"
+)
 
-def finetune_speech_model(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    *,
-    run_name: str = "main",
-    base_version: int | None = None,
-    schedule: Schedule = Schedule(),
-) -> DataFrame:
-    """Fine-tune the acoustic model on the stored speech features, and register its best checkpoint.
 
-    Training starts from the registered ``base_version``, or else from a model pretrained on the train split.
-    Every checkpoint is saved and judged by its word error rate on the test split, and those scores are returned.
-    A stopped run continues from its last checkpoint when it is started again under the same ``run_name``.
-    """
-    workspace = Workspace(spark, work_dir)
-    if not workspace.table("speech_features").exists():
-        store_speech_features(workspace, data_dir)
-
-    def heard(split_name: str) -> DataFrame:
-        return transcripts.heard_clips(load_split(workspace, "speech_features", split_name))
-
-    frames, test = side_by_side(
-        spark, [lambda: checkpoint(transcripts.labelled_frames(heard("train"))), lambda: checkpoint(heard("test"))]
-    )
-    if base_version is None:
-        model = FrameModel.pretrain(frames)
-    else:
-        model = workspace.models.load(FrameModel, SPEECH_MODEL, base_version)
-
-    errors = workspace.table(f"speech_run_errors/{run_name}")
-    for steps in schedule.stretches():
-        saved = workspace.training_checkpoint(run_name, steps.stop)
-        if not FrameModel.is_saved(saved):
-            model.trained(frames, schedule, steps).save(saved)
-        model = FrameModel.load(saved)
-        outputs = model.transform(test).withColumns({"run_name": F.lit(run_name), "train_step": F.lit(steps.stop)})
-        errors.add(transcripts.count_word_edits(outputs), label=f"step-{steps.stop}")
-
-    scores = checkpoint(transcripts.checkpoint_scores(errors.read()))
-    step, wer = scores.where("best").select("train_step", "wer").first() or (schedule.steps, None)
-    settings = {"run_name": run_name, "train_step": step, "base_version": base_version, **schedule._asdict()}
-    best = FrameModel.load(workspace.training_checkpoint(run_name, step))
-    workspace.models.register(SPEECH_MODEL, best, {"wer": wer}, settings)
-    return scores
+def load_speech_model(spark: SparkSession, data_dir: str, model_id: int | None = None) -> FrameNetwork:
+    """A model of ``speech_models``, by default the newest."""
+    models = read_table(spark, data_dir, "speech_models")
+    chosen = models if model_id is None else models.where(F.col("model_id") == model_id)
+    stored = chosen.orderBy(F.desc("model_id")).first()
+    if stored is None:
+        raise UnknownModel("speech_models has no model" + ("" if model_id is None else f" with the id {model_id}"))
+    return FrameNetwork.of(stored)
 
 
 def transcribe_clips(
@@ -67,22 +37,44 @@ def transcribe_clips(
     data_dir: str,
     work_dir: str | None = None,
     *,
+    corpus: str = "voice_clips",
     model: audio.Transcriber | None = None,
-    model_version: int | None = None,
+    model_id: int | None = None,
 ) -> DataFrame:
-    """Store a transcript of every five-second segment of every usable clip.
+    """Store a transcript of every usable clip as a whole (segment -1), and of each of its five-second segments.
 
-    Any ``model`` that turns 16 kHz sound into text can be supplied. The default is the registered acoustic model,
-    which is trained first if the workspace has none.
+    Any ``model`` that turns 16 kHz sound into text can be supplied. Otherwise ``model_id`` names one of
+    ``speech_models``, by default the newest; it is an error if there is none.
     """
     workspace = Workspace(spark, work_dir)
-    if model is None:
-        if model_version is None and not workspace.models.versions(SPEECH_MODEL):
-            finetune_speech_model(spark, data_dir, workspace.root)
-        model = workspace.models.load(FrameModel, SPEECH_MODEL, model_version)
-    clips = read_table(spark, data_dir, "speech_clips").select("clip_id", "audio")
-    segments = audio.segments(usable_clips(workspace, "transcripts", clips, audio.why_no_sound()))
-    return workspace.table("transcripts").publish(audio.transcribed(segments, model))
+    model = model or load_speech_model(spark, data_dir, model_id)
+    clips = read_table(spark, data_dir, corpus).select("clip_id", "audio")
+    usable = usable_clips(workspace, "transcripts", clips, audio.why_no_sound())
+    wholes = usable.withColumns({"segment_no": F.lit(-1), "start_sample": F.lit(0)})
+    return workspace.table("transcripts").publish(audio.transcribed(audio.segments(usable).unionByName(wholes), model))
+
+
+def evaluate_speech_models(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Measure every supplied model's word error rate on the whole test clips, and mark the one to serve.
+
+    Clips without sound or without a word in their sentence are set aside. Of equally good models the oldest wins.
+    """
+    workspace = Workspace(spark, work_dir)
+    test = read_table(spark, data_dir, "voice_clips").where(F.col("split_name") == "test")
+    no_words = F.when(F.coalesce(F.size(words(F.col("sentence"))), F.lit(0)) <= 0, "no_words")
+    clips = usable_clips(workspace, "speech_model_scores", test, F.coalesce(audio.why_no_sound(), no_words))
+
+    models, scores = read_table(spark, data_dir, "speech_models"), []
+    waiting = models
+    while batch := waiting.orderBy("model_id").take(MODELS_PER_PASS):
+        heard = audio.transcribed_by_each(clips.select("audio", "sentence"), list(map(FrameNetwork.of, batch)))
+        rates = transcripts.error_rates(transcripts.count_word_edits(heard), ["model_no"])
+        scores += [(batch[no].model_id, batch[no].model_name, *figures) for no, *figures in rates.collect()]
+        waiting = models.where(F.col("model_id") > batch[-1].model_id)
+
+    ranked = sorted(scores, key=lambda score: (score[-1], score[0]))
+    marked = small_table(spark, [(*score, place == 0) for place, score in enumerate(ranked)], _SCORES)
+    return workspace.table("speech_model_scores").publish(marked.coalesce(1))
 
 
-JOBS = (finetune_speech_model, transcribe_clips)
+JOBS = (transcribe_clips, evaluate_speech_models)

@@ -1,140 +1,51 @@
-"""A small acoustic model, and its data-parallel training.
-
-The model is a softmax layer that names the word heard in each log-Mel frame. It needs no GPU and no deep-learning
-runtime, and it is a baseline: it tells words apart only if they sound different within single frames.
-"""
+"""Ready-made speech models that give every log-Mel frame a symbol."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from featureyard.kernels.sound import BANDS, log_mel, mel_filters, sound_frames
-from featureyard.operators.batches import as_matrix, convert_columns
-from featureyard.operators.ordering import top_categories
-from featureyard.sources.files import Folder
-
-FRAMES_PER_STEP = 128
-
+from pyspark.sql import Row
 
-class Schedule(NamedTuple):
-    """The learning rate rises during the warm-up and then falls to zero, both in a straight line."""
+from featureyard.kernels.sound import BANDS, FRAMES, HOP, log_mel, mel_filters, sound_frames
 
-    steps: int = 4000
-    warmup_steps: int = 500
-    checkpoint_steps: int = 1000
-    learning_rate: float = 0.5
 
-    def rate(self, step: int) -> float:
-        if step < self.warmup_steps:
-            return self.learning_rate * step / self.warmup_steps
-        return self.learning_rate * (self.steps - step) / (self.steps - self.warmup_steps)
-
-    def stretches(self) -> list[range]:
-        """The steps between one checkpoint and the next."""
-        starts = range(0, self.steps, self.checkpoint_steps)
-        return [range(start, min(start + self.checkpoint_steps, self.steps)) for start in starts]
+def heard_frames(sound: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """Frames by bands for a whole clip at 16 kHz. The front end takes 30 seconds at a time."""
+    windows = (sound[start : start + FRAMES * HOP] for start in range(0, len(sound), FRAMES * HOP))
+    return np.concatenate([log_mel(window, filters).T[: sound_frames(len(window))] for window in windows])
 
 
 @dataclass(frozen=True)
-class FrameModel:
-    """``weights`` has a row per band and one for the bias; a column for unknown words, then one per word."""
-
-    words: Sequence[str]
-    weights: np.ndarray
+class FrameNetwork:
+    """One rectified hidden layer and a score for each symbol. Each matrix has one row per unit that it feeds."""
 
-    input_schema = "struct<frames:array<array<float>>>"
-    output_schema = "struct<transcript:string>"
+    symbols: Sequence[str]
+    hidden_weights: np.ndarray
+    hidden_bias: np.ndarray
+    output_weights: np.ndarray
+    output_bias: np.ndarray
 
     @classmethod
-    def pretrain(cls, frames: DataFrame, vocabulary_size: int = 128) -> FrameModel:
-        """A starting point that takes no training steps: it picks the word whose mean frame is nearest."""
-        words = sorted(row.word for row in top_categories(frames, "word", vocabulary_size).collect())
-        cells = _with_label(frames, words).select("label", F.posexplode("frame").alias("band", "level"))
-        means = np.zeros((len(words) + 1, BANDS))
-        for label, band, level in cells.groupBy("label", "band").avg("level").collect():
-            means[label, band] = level
-        weights = _inputs(means)
-        weights[:, -1] = -0.5 * (weights[:, :-1] ** 2).sum(axis=1)
-        return cls(words, weights.T)
-
-    def trained(self, frames: DataFrame, schedule: Schedule, steps: range) -> FrameModel:
-        """The model after ``steps`` of gradient descent on the rows of ``plans.transcripts.labelled_frames``.
-
-        The frames are dealt into shards, each small enough for the steps to visit all of it. Every shard trains
-        its own copy, and the copies are averaged: iterative parameter mixing (McDonald et al. 2010).
-        """
-        shards = math.ceil(frames.count() / (len(steps) * FRAMES_PER_STEP / 2))
-        if not shards:
-            return self
-        start, rates = self.weights, [schedule.rate(step) for step in steps]
-
-        def train_shard(shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by("draw")
-            weights = _descend(start, as_matrix(shard["frame"], BANDS), shard["label"].to_numpy(), rates)
-            return pa.table({"position": np.arange(weights.size), "weight": weights.ravel()})
-
-        draw = F.xxhash64("clip_id", "frame_no", F.lit(steps.start)).alias("draw")
-        dealt = _with_label(frames, self.words).select(draw, "frame", "label").groupBy(F.pmod("draw", F.lit(shards)))
-        copies = dealt.applyInArrow(train_shard, "position bigint, weight double")
-        mixed = copies.groupBy("position").agg(F.avg("weight").alias("weight")).toArrow().sort_by("position")
-        return FrameModel(self.words, mixed["weight"].to_numpy().reshape(start.shape))
-
-    def read_frames(self, frames: np.ndarray) -> str:
-        """The known words in a clip's frames. A run of frames with the same word counts once."""
-        labels = (_inputs(frames) @ self.weights).argmax(axis=1)
-        return " ".join(self.words[label - 1] for label in labels[np.diff(labels, prepend=-1) != 0] if label)
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Replace each clip's ``frames`` by its ``transcript``."""
-
-        def convert(clips: pa.Array) -> list[str]:
-            return [self.read_frames(as_matrix(clip.values, BANDS)) for clip in clips]
-
-        return convert_columns(df, ["frames"], "transcript string", convert)
+    def of(cls, stored: Row) -> FrameNetwork:
+        """From a row of ``speech_models``."""
+        units = len(stored.hidden_bias)
+        return cls(
+            stored.symbols,
+            np.reshape(stored.hidden_weights, (units, BANDS)),
+            np.array(stored.hidden_bias),
+            np.reshape(stored.output_weights, (len(stored.symbols), units)),
+            np.array(stored.output_bias),
+        )
+
+    def read(self, frames: np.ndarray) -> str:
+        """The best symbol of each frame, with runs of one symbol merged and single spaces between words."""
+        hidden = np.maximum(frames @ self.hidden_weights.T + self.hidden_bias, 0)
+        best = (hidden @ self.output_weights.T + self.output_bias).argmax(axis=1)
+        return " ".join("".join(self.symbols[symbol] for symbol, _ in groupby(best.tolist())).split())
 
     def start(self) -> Callable[[np.ndarray], str]:
-        """The model as a ``plans.audio.Transcriber``."""
         filters = mel_filters()
-        return lambda sound: self.read_frames(log_mel(sound, filters).T[: sound_frames(len(sound))])
-
-    def save(self, folder: Folder) -> None:
-        folder.write_json("model.json", {"words": self.words, "weights": self.weights.tolist()})
-
-    @classmethod
-    def is_saved(cls, folder: Folder) -> bool:
-        return folder.has("model.json")
-
-    @classmethod
-    def load(cls, folder: Folder) -> FrameModel:
-        saved = folder.read_json("model.json")
-        return cls(saved["words"], np.array(saved["weights"]))
-
-
-def _with_label(frames: DataFrame, words: Sequence[str]) -> DataFrame:
-    return frames.withColumn("label", F.array_position(F.lit(list(words)).cast("array<string>"), F.col("word")))
-
-
-def _inputs(frames: np.ndarray) -> np.ndarray:
-    """The shape of each frame's spectrum, whatever its loudness, and a constant for the bias."""
-    return np.column_stack([frames - frames.mean(axis=1, keepdims=True), np.ones(len(frames))])
-
-
-def _descend(weights: np.ndarray, frames: np.ndarray, labels: np.ndarray, rates: Sequence[float]) -> np.ndarray:
-    """One step on the cross-entropy per rate, taking the frames in turn."""
-    inputs, batch = _inputs(frames), np.arange(FRAMES_PER_STEP)
-    for step, rate in enumerate(rates):
-        chosen = (batch + step * FRAMES_PER_STEP) % len(inputs)
-        scores = inputs[chosen] @ weights
-        errors = np.exp(scores - scores.max(axis=1, keepdims=True))
-        errors /= errors.sum(axis=1, keepdims=True)
-        errors[batch, labels[chosen]] -= 1
-        weights = weights - inputs[chosen].T @ errors * (rate / FRAMES_PER_STEP)
-    return weights
+        return lambda sound: self.read(heard_frames(sound, filters))

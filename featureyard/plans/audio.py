@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from featureyard.functions.choices import first_true, recode
 from featureyard.functions.parsing import is_finite
-from featureyard.kernels.sound import MODEL_RATE, resample
+from featureyard.kernels.sound import MODEL_RATE, mel_filters, resample
+from featureyard.models.speech import FrameNetwork, heard_frames
 from featureyard.operators.batches import convert_columns
 
 # The splits of the corpus that are used, and the split that each becomes.
@@ -98,6 +99,17 @@ def transcribed(clips: DataFrame, model: Transcriber) -> DataFrame:
     return convert_columns(clips, ["audio"], "transcript string", convert, setup=model.start)
 
 
+def transcribed_by_each(clips: DataFrame, models: Sequence[FrameNetwork]) -> DataFrame:
+    """A row with ``model_no`` and ``transcript`` per usable clip and model. A clip's frames are computed once."""
+
+    def convert(filters: np.ndarray, audio: pa.StructArray) -> list[list[str]]:
+        spectrograms = (heard_frames(sound, filters) for sound in sounds_at(audio, MODEL_RATE))
+        return [[model.read(frames) for model in models] for frames in spectrograms]
+
+    heard = convert_columns(clips, ["audio"], "transcripts array<string>", convert, setup=mel_filters)
+    return heard.select("*", F.posexplode("transcripts").alias("model_no", "transcript")).drop("transcripts")
+
+
 def sounds_at(audio: pa.StructArray, rate: int) -> Iterator[np.ndarray]:
     """Inside a task: each clip of an Arrow batch at ``rate``."""
     for samples, source_rate in zip(audio.field("samples"), audio.field("sampling_rate").to_pylist()):

@@ -53,15 +53,6 @@ def with_band_levels(df: DataFrame) -> DataFrame:
     return _per_clip(df, "bands array<struct<band_max: double, band_mean: double, sound_mean: double>>", levels)
 
 
-def with_sound_frames(df: DataFrame) -> DataFrame:
-    """Replace ``features`` by the ``frames`` with sound, each a list of bands."""
-
-    def frames(grid: np.ndarray, n_samples: int) -> list[np.ndarray]:
-        return list(np.ascontiguousarray(grid.T[: sound_frames(n_samples)]))
-
-    return _per_clip(df, "frames array<array<float>>", frames)
-
-
 def _per_clip(df: DataFrame, output: str, describe: Callable[[np.ndarray, int], list]) -> DataFrame:
     def convert(packed: pa.Array, lengths: pa.Array) -> list:
         return [describe(_unpack(features), length) for features, length in zip(packed, lengths.to_pylist())]

@@ -6,18 +6,16 @@ from collections.abc import Mapping, Sequence
 from typing import TYPE_CHECKING
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureyard.functions.choices import recode
 from featureyard.functions.text import words
 from featureyard.kernels.edits import word_edits
-from featureyard.kernels.sound import HOP
 from featureyard.operators.batches import convert_columns
 from featureyard.operators.joins import lookup
 from featureyard.operators.keyed import latest_per_key
 from featureyard.operators.ordering import number_rows
-from featureyard.plans.spectrograms import with_sound_frames
 from featureyard.sources.vocabulary import IGNORED_LABEL, START, Vocabulary
 
 if TYPE_CHECKING:
@@ -74,26 +72,6 @@ def pad_batches(df: DataFrame, batch: Sequence[str], start_id: int = START) -> D
     return rows.withColumn("labels", F.slice(padded, 1 + skipped, width))
 
 
-def heard_clips(stored: DataFrame) -> DataFrame:
-    """Stored features as the ``frames`` that hold sound, each a list of bands, and the ``sentence`` they stand for.
-
-    Clips whose sentence has no words are left out.
-    """
-    clips = decode(with_sound_frames(stored.select("clip_id", "n_samples", "features", "labels")), "labels")
-    return clips.withColumnRenamed("transcript", "sentence").where(F.size(words(F.col("sentence"))) > 0)
-
-
-def labelled_frames(clips: DataFrame) -> DataFrame:
-    """One row per ``frame`` of ``heard_clips``, with its ``word`` when the words share the clip's time equally."""
-    spoken = clips.withColumn("sentence", words(F.col("sentence")))
-
-    def labelled(frame: Column, at: Column) -> Column:
-        word = F.get("sentence", (at * HOP / F.col("n_samples") * F.size("sentence")).cast("int"))
-        return F.struct(at.alias("frame_no"), frame.alias("frame"), word.alias("word"))
-
-    return spoken.select("clip_id", F.inline(F.transform("frames", labelled)))
-
-
 def outputs_with_sentences(evals: DataFrame, clips: DataFrame) -> DataFrame:
     """The last output logged for each checkpoint and clip, with the clip's ``sentence`` if it has any words."""
     outputs = latest_per_key(evals, [*CHECKPOINT, "clip_id"], ["eval_id"]).drop("eval_id")
@@ -120,11 +98,15 @@ def word_errors(outputs: DataFrame) -> DataFrame:
     return count_word_edits(decode(outputs.where(F.col("sentence").isNotNull()), "pred_ids").drop("n_tokens"))
 
 
-def checkpoint_scores(errors: DataFrame) -> DataFrame:
-    """Each checkpoint's word error rate, as a ratio of totals, and whether it is the ``best`` of its run."""
-    totals = errors.groupBy(*CHECKPOINT).agg(
+def error_rates(errors: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's word error rate, as a ratio of totals."""
+    totals = errors.groupBy(*by).agg(
         F.count("*").alias("clips"), F.sum("reference_words").alias("reference_words"), F.sum("edits").alias("edits")
     )
-    rated = totals.withColumn("wer", 100 * F.col("edits") / F.col("reference_words"))
+    return totals.withColumn("wer", 100 * F.col("edits") / F.col("reference_words"))
+
+
+def checkpoint_scores(errors: DataFrame) -> DataFrame:
+    """Each checkpoint's word error rate, and whether it is the ``best`` of its run."""
     best_first = Window.partitionBy("run_name").orderBy("wer", "train_step")
-    return rated.withColumn("best", F.row_number().over(best_first) == 1)
+    return error_rates(errors, CHECKPOINT).withColumn("best", F.row_number().over(best_first) == 1)

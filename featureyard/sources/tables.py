@@ -44,6 +44,13 @@ SCHEMAS = {
         "sentence string, speaker string, clip_path string, up_votes int, down_votes int, age_band string, "
         "gender string, accent string, locale_code string, segment_name string"
     ),
+    "voice_clips": (
+        "clip_id bigint, split_name string, audio struct<samples: array<float>, sampling_rate: int>, sentence string"
+    ),
+    "speech_models": (
+        "model_id bigint, model_name string, symbols array<string>, hidden_weights array<double>, "
+        "hidden_bias array<double>, output_weights array<double>, output_bias array<double>"
+    ),
     "speech_evals": "eval_id bigint, run_name string, train_step int, clip_id bigint, pred_ids array<int>",
     "guess_rounds": (
         "round_id bigint, played_at timestamp_ntz, video string, actual_text string, guess_1 string, "
@@ -52,8 +59,12 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

@@ -35,9 +35,6 @@ class Workspace:
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
 
-    def training_checkpoint(self, run_name: str, step: int) -> Folder:
-        return Folder(self.spark, f"{self.root}/runs/{run_name}/step-{step}")
-
     def report(self, name: str, **figures: Any) -> None:
         """Log a run's figures, and keep them beside those of earlier runs."""
         log.info("%s: %s", name, figures)

@@ -37,6 +37,11 @@ ORDINARY = {
     "prediction_log": dict(model_version=1, prediction=1, label_text="1", logged_text="01/10/2023, 12:00:00"),
     "flowers": dict(measured_at=NOON, feed="daily", sepal_length=5, sepal_width=3, petal_length=2, petal_width=1),
     "speech_clips": dict(split_name="train", sentence="hej du", audio=dict(samples=[0.5], sampling_rate=16000)),
+    "voice_clips": dict(split_name="test", sentence="a", audio=dict(samples=[0.5], sampling_rate=16000)),
+    "speech_models": dict(
+        model_name="always a", symbols=["a", "b"], hidden_weights=[0] * 80, hidden_bias=[1], output_weights=[1, 0],
+        output_bias=[0, 0],
+    ),
     "speech_evals": dict(run_name="a", train_step=1000, clip_id=1),
     "guess_rounds": dict(played_at=NOON),
 }

@@ -1,9 +1,12 @@
 """Every job runs on tables that hold next to nothing."""
 
+from contextlib import nullcontext
+
 import pytest
 from pyspark.sql.types import StructType
 
 from featureyard.cli import all_jobs
+from featureyard.sources.registry import UnknownModel
 from featureyard.sources.tables import SCHEMAS
 from tests.support import Tables
 
@@ -17,6 +20,8 @@ REQUIRED = {
     "prediction_log": ["logged_text", "model_version"],
     "flowers": ["feed", "measured_at"],
     "speech_clips": ["split_name"],
+    "voice_clips": ["split_name"],
+    "speech_models": ["model_name", "symbols", "hidden_weights", "hidden_bias", "output_weights", "output_bias"],
     "speech_evals": ["run_name", "train_step", "clip_id"],
     "guess_rounds": ["played_at"],
 }
@@ -35,4 +40,6 @@ def runs(spark, tmp_path_factory, run_ahead):
 @pytest.mark.parametrize("content", ["no rows", "only nulls"])
 @pytest.mark.parametrize("name", all_jobs())
 def test_job_runs(runs, name, content):
-    runs[name, content].result()
+    lacks_its_model = (name, content) == ("transcribe_clips", "no rows")
+    with pytest.raises(UnknownModel) if lacks_its_model else nullcontext():
+        runs[name, content].result()

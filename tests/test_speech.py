@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from featureyard.jobs import speech, speech_models
-from featureyard.models.speech import FrameModel, Schedule
+from featureyard.sources.registry import UnknownModel
 from featureyard.sources.vocabulary import Vocabulary
 from tests import brute_force
 from tests.support import assert_same_rows, column, read_arrow, rows
@@ -186,31 +186,37 @@ def test_a_supplied_model_hears_every_segment_at_16_khz(spark, tables):
             return lambda sound: str(len(sound))
 
     tables.add("speech_clips", clip(noise(16 * 8000), 8000), clip([], 8000))
-    transcripts = speech_models.transcribe_clips(spark, tables.dir, model=SampleCounter())
-    assert column(transcripts, "transcript", by="segment_no") == ["80000", "80000", "80000", "16000"]
-
-
-def test_fine_tuning_learns_words_that_have_their_own_pitch(spark, tables, workspace):
-    random = np.random.default_rng(5)
-    pitches = {"do": 300, "re": 700, "mi": 1500, "fa": 3000}
-    tones = {word: np.sin(np.arange(800) * math.tau * pitch / 8000) for word, pitch in pitches.items()}
-    said = [" ".join(random.permutation(list(tones))) for _ in range(24)]
-    for at, sentence in enumerate(said):
-        sound = np.concatenate([tones[word] for word in sentence.split()])
-        tables.add("speech_clips", clip(sound, 8000, sentence=sentence, split_name="test" if at < 6 else "train"))
-
-    deaf = FrameModel(["do", "fa", "mi", "re"], np.zeros((81, 5)))
-    base = workspace.models.register(speech_models.SPEECH_MODEL, deaf, {})
-
-    def finetune():
-        schedule = Schedule(steps=12, warmup_steps=2, checkpoint_steps=4)
-        return rows(
-            speech_models.finetune_speech_model(spark, tables.dir, workspace.root, base_version=base, schedule=schedule)
-        )
+    transcripts = speech_models.transcribe_clips(spark, tables.dir, corpus="speech_clips", model=SampleCounter())
+    assert column(transcripts, "transcript", by="segment_no") == ["256000", "80000", "80000", "80000", "16000"]
+
+
+def test_a_missing_model_is_a_clear_error(spark, small_dir):
+    with pytest.raises(UnknownModel, match="no model with the id 99"):
+        speech_models.transcribe_clips(spark, small_dir, model_id=99)
+
+
+def test_a_clip_is_heard_beyond_its_first_thirty_seconds(spark, tables):
+    tables.add("speech_models", dict(symbols=["a", " "], hidden_weights=[1] * 80, output_bias=[0, 1]))
+    tables.add("voice_clips", clip(np.concatenate([noise(8000), np.zeros(31 * 16_000), noise(8000)]), 16_000))
+    assert column(speech_models.transcribe_clips(spark, tables.dir), "transcript", by="segment_no")[0] == "a a"
+
+
+def test_models_are_judged_by_their_transcripts_of_the_test_clips(spark, medium_dir):
+    clips = read_arrow(medium_dir, "voice_clips").drop_columns("audio").to_pylist()
+    said = {row["clip_id"]: (row["sentence"] or "").split() for row in clips if row["split_name"] == "test"}
+    scores = sorted(speech_models.evaluate_speech_models(spark, medium_dir).collect())
+    for score in scores:
+        heard = speech_models.transcribe_clips(spark, medium_dir, model_id=score.model_id).where("segment_no = -1")
+        pairs = [(said[no], text.split()) for no, text in rows(heard, "clip_id", "transcript") if said.get(no)]
+        words, edits = sum(len(pair[0]) for pair in pairs), sum(brute_force.word_edits(*pair) for pair in pairs)
+        assert score[2:6] == (len(pairs), words, edits, pytest.approx(100 * edits / words))
+    assert [score.best for score in scores] == [False, True] and scores[1].wer < 60
+
 
-    scores = finetune()
-    assert [score[:4] for score in scores] == [("main", step, 6, 24) for step in (4, 8, 12)]
-    assert workspace.models.card(speech_models.SPEECH_MODEL)["metrics"]["wer"] == min(score[5] for score in scores) < 10
-    assert finetune() == scores
-    heard = column(speech_models.transcribe_clips(spark, tables.dir, workspace.root), "transcript")
-    assert np.mean(np.array(heard) == said) > 0.8
+def test_the_older_of_equal_models_is_best_and_unusable_clips_are_set_aside(spark, tables, workspace, monkeypatch):
+    monkeypatch.setattr(speech_models, "MODELS_PER_PASS", 2)
+    tables.add("speech_models", dict(output_bias=[0, 9]), {}, {})
+    tables.add("voice_clips", {}, dict(sentence="A a"), dict(sentence=" "), clip([], 8000), dict(split_name="Test"))
+    scores = speech_models.evaluate_speech_models(spark, tables.dir, workspace.root)
+    assert rows(scores, "model_id", "clips", "edits", "best") == [(1, 2, 3, False), (2, 2, 1, True), (3, 2, 1, False)]
+    assert rows(workspace.table("speech_model_scores_refused").read()) == [(3, "no_words"), (4, "no_samples")]
