@@ -98,18 +98,26 @@ def load_passenger_features(
 ) -> DataFrame:
     """Read passengers from comma files, estimate missing ages, and upsert them into their feature table.
 
-    Passengers with an unusable input or without a label are set aside. Repeating a load changes nothing.
+    Passengers with an unusable input or without a label are set aside. Each counts once, however many loads
+    bring them, so repeating a load changes nothing.
     """
     workspace = Workspace(spark, work_dir)
     encoded = passengers.encode(read_delivery(workspace, data_dir, "passengers", COMMAS, passengers_csv))
-    return upsert_passengers(workspace, checkpoint(encoded), version, forest).read()
+    return upsert_passengers(workspace, encoded, version, forest).read()
 
 
 def upsert_passengers(workspace: Workspace, encoded: DataFrame, version: int, forest: Forest) -> FeatureGroup:
+    """Upsert the passengers by id, and derive the keyed table from all that are stored.
+
+    A new age model moves the estimates, which are part of the key. So feature rows cannot be updated one by one.
+    """
     group = passenger_features(workspace, version)
-    unusable = encoded.select("passenger_id", passengers.why_not_usable(LABEL).alias("reason")).dropna()
+    by_id = workspace.features.group("passengers_by_id", version, ["passenger_id"])
+    by_id.upsert(encoded)
+    everyone = by_id.read()
+    unusable = everyone.select("passenger_id", passengers.why_not_usable(LABEL).alias("reason")).dropna()
     side_by_side(workspace.spark, [
-        lambda: group.upsert(passengers.feature_rows(impute_and_report(workspace, encoded, forest))),
+        lambda: group.table.publish(passengers.feature_rows(impute_and_report(workspace, everyone, forest))),
         lambda: workspace.table("unusable_passengers").publish(unusable),
     ])
     return group

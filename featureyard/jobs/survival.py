@@ -18,6 +18,7 @@ from featureyard.jobs.passengers import (
 from featureyard.models.forests import Forest
 from featureyard.models.knn import KnnClassifier
 from featureyard.operators.encoding import ordinal_encode
+from featureyard.operators.joins import without_match
 from featureyard.operators.metrics import classification_report, confusion_matrix, outcome_counts
 from featureyard.operators.neighbours import NeighbourIndex
 from featureyard.operators.splits import random_split
@@ -25,22 +26,26 @@ from featureyard.plans import monitoring, passengers
 from featureyard.plans.passengers import INPUTS, KEY, LABEL, TEST_SHARE
 from featureyard.session import checkpoint, side_by_side
 from featureyard.sources.layouts import COMMAS
+from featureyard.sources.tables import read_table
 from featureyard.workspace import Workspace
 
+# The classifier that is judged on a hold-out, and the one that holds every fully known passenger.
 KNN_MODEL = "survival_knn"
+SERVING_MODEL = "survival_serving"
+KNN_TEST_SHARE = 0.2
 
 
 def load_survival_model(workspace: Workspace, data_dir: str, version: int | None) -> tuple[KnnClassifier, int]:
-    """A registered neighbour model and its version, by default the latest.
+    """The neighbour model that serves predictions and its version, by default the latest.
 
     A workspace without one first gets a model that holds every fully known passenger.
     """
     registry = workspace.models
-    if version is None and not registry.versions(KNN_MODEL):
+    if version is None and not registry.versions(SERVING_MODEL):
         known = passengers.fully_known(read_encoded(workspace.spark, data_dir))
-        registry.register(KNN_MODEL, KnnClassifier.fit(known, INPUTS, LABEL, F.col("passenger_id")), metrics={})
-    version = registry.card(KNN_MODEL, version)["version"]
-    return registry.load(KnnClassifier, KNN_MODEL, version), version
+        registry.register(SERVING_MODEL, KnnClassifier.fit(known, INPUTS, LABEL, F.col("passenger_id")), metrics={})
+    version = registry.card(SERVING_MODEL, version)["version"]
+    return registry.load(KnnClassifier, SERVING_MODEL, version), version
 
 
 def log_entries(scored: DataFrame, version: int) -> DataFrame:
@@ -76,7 +81,7 @@ def train_survival_knn(
     if not group.table.exists():
         upsert_passengers(workspace, read_encoded(spark, data_dir), version, QUICK_FOREST)
     view = workspace.features.view(group.name, version, group, [LABEL])
-    rows = view.training_data().select(*KEY, random_split(KEY, 0.2).alias("split_name"))
+    rows = view.training_data().select(*KEY, random_split(KEY, KNN_TEST_SHARE).alias("split_name"))
     train, test = (rows.where(F.col("split_name") == name) for name in ("train", "test"))
 
     model = KnnClassifier.fit(train, INPUTS, LABEL, example_id=F.xxhash64(*KEY))
@@ -132,8 +137,8 @@ def survival_batch_inference(
 ) -> DataFrame:
     """Score all passengers with a registered neighbour model, and update the prediction history and its monitor.
 
-    The history takes one set of entries per model version and ``run_date`` (today by default), so a run that
-    is repeated logs nothing twice.
+    The history takes each passenger once per model version and ``run_date`` (today by default), so a run that
+    is repeated logs only those who have arrived since.
     """
     workspace = Workspace(spark, work_dir)
     model, version = load_survival_model(workspace, data_dir, model_version)
@@ -142,7 +147,12 @@ def survival_batch_inference(
     scored = checkpoint(predictions.join(encoded.select("passenger_id", LABEL), "passenger_id"))
 
     history = workspace.table("survival_history")
-    history.add(log_entries(scored, version), label=f"{run_date or datetime.now(UTC).date()}-v{version}")
+    run_date = run_date or datetime.now(UTC).date()
+    entries = log_entries(scored, version).withColumn("run_date", F.lit(run_date))
+    if history.exists():
+        logged = history.read().where((F.col("run_date") == run_date) & (F.col("model_version") == version))
+        entries = without_match(entries, logged, ["passenger_id"])
+    history.add(entries)
     _publish_monitor(workspace, history.read())
 
     prediction = F.col("prediction")
@@ -165,6 +175,56 @@ def _publish_monitor(workspace: Workspace, history: DataFrame) -> None:
     side_by_side(workspace.spark, [publish_latest, publish_matrix])
 
 
+def score_feature_view(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    view_name: str = "passengers",
+    view_version: int = 1,
+    model_version: int | None = None,
+) -> DataFrame:
+    """Score a stored feature view without its label, with a model of ``train_survival_knn``; then attach the labels.
+
+    Only if no version is named and the workspace has no such model yet, the features and the model are built first.
+    """
+    workspace = Workspace(spark, work_dir)
+    if model_version is None and not workspace.models.versions(KNN_MODEL):
+        train_survival_knn(spark, data_dir, workspace.root, version=view_version)
+    model = workspace.models.load(KnnClassifier, KNN_MODEL, model_version)
+    view = workspace.features.stored_view(view_name, view_version)
+    predictions = checkpoint(model.transform(view.batch_data().select(*INPUTS).distinct()))
+    return view.training_data().join(predictions, list(INPUTS), "left").select(
+        *KEY,
+        random_split(KEY, KNN_TEST_SHARE).alias("split_name"),
+        "prediction",
+        (F.col("prediction") == F.col(LABEL)).alias("correct"),
+    )
+
+
+def answer_survival_forms(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    forms: str | None = None,
+    model_version: int | None = None,
+) -> DataFrame:
+    """Tell each passenger whether they would have survived in First, Second and Third class.
+
+    ``forms`` names a Parquet table of other questions: ``passenger_id``, ``class_name``, ``sex``, ``age``,
+    ``sibsp``, ``parch``, ``fare`` and ``embarked``. A form that cannot be used gets an ``error`` and no answer.
+    """
+    model, _ = load_survival_model(Workspace(spark, work_dir), data_dir, model_version)
+    if forms:
+        asked = spark.read.parquet(forms)
+    else:
+        asked = passengers.forms_for_every_class(read_table(spark, data_dir, "passengers"))
+    outcome = recode(F.col("prediction"), passengers.OUTCOMES).alias("outcome")
+    answered = model.transform(passengers.encode_forms(asked))
+    return answered.select("passenger_id", "class_name", "prediction", outcome, "error")
+
+
 def approx_passenger_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5, slack: float = 1.0) -> DataFrame:
     """Find each fully known passenger's nearest others, skipping the cells least likely to hold a nearer one.
 
@@ -187,5 +247,7 @@ JOBS = (
     train_survival_forest,
     compare_survival_models,
     survival_batch_inference,
+    score_feature_view,
+    answer_survival_forms,
     approx_passenger_neighbours,
 )

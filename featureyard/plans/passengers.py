@@ -17,6 +17,7 @@ PORT_CODES = {
     "C": 1, "Cherbourg": 1, "1": 1,
     "Q": 2, "Queenstown": 2, "2": 2,
 }
+CLASS_CODES = {"First": 1, "Second": 2, "Third": 3}
 OUTCOMES = {0: "Died", 1: "Survived"}
 
 LABEL = "survived"
@@ -44,6 +45,25 @@ def encode(passengers: DataFrame) -> DataFrame:
     return encoded.select("passenger_id", *KEY, error.alias("error"), "exact_age")
 
 
+def forms_for_every_class(passengers: DataFrame) -> DataFrame:
+    """Each passenger's own details once with every ``class_name``."""
+    return passengers.drop("pclass", LABEL).withColumn("class_name", F.explode(F.lit(list(CLASS_CODES))))
+
+
+def encode_forms(forms: DataFrame) -> DataFrame:
+    """``passenger_id``, ``class_name``, the ``INPUTS`` with the age as entered, and the first unusable as ``error``."""
+    encoded = forms.withColumns({
+        "pclass": recode(F.col("class_name"), CLASS_CODES),
+        "sex": recode(F.col("sex"), SEX_CODES),
+        "age": finite_or_null(F.col("age")),
+        "fare": finite_or_null(F.col("fare")),
+        "embarked": recode(F.col("embarked"), PORT_CODES),
+    })
+    checked = ("embarked", "sex", "age", "sibsp", "parch", "fare", "pclass")
+    error = first_true({name: F.col(name).isNull() for name in checked})
+    return encoded.select("passenger_id", "class_name", *INPUTS, error.alias("error"))
+
+
 def has_all_inputs() -> Column:
     return F.col("error").isNull() & F.col("age").isNotNull()
 

@@ -13,6 +13,10 @@ from featureyard.sources.files import Folder
 from featureyard.sources.stored import StoredTable
 
 
+class UnknownView(LookupError):
+    """No feature view is stored under the name and version that were asked for."""
+
+
 @dataclass(frozen=True)
 class FeatureGroup:
     """A table with one row per key.
@@ -72,6 +76,17 @@ class FeatureStore:
         self._define(f"views/{name}/v{version}", definition)
         return FeatureView(group, labels)
 
+    def has_view(self, name: str, version: int) -> bool:
+        return self.folder.has(f"views/{name}/v{version}/definition.json")
+
+    def stored_view(self, name: str, version: int) -> FeatureView:
+        """A feature view as it was defined earlier."""
+        if not self.has_view(name, version):
+            raise UnknownView(f"There is no version {version} of a feature view named {name!r} in {self.folder.path}")
+        view = self.folder.read_json(f"views/{name}/v{version}/definition.json")
+        group = self.folder.read_json(f"groups/{view['group']}/v{view['group_version']}/definition.json")
+        return FeatureView(self.group(view["group"], view["group_version"], **group), view["labels"])
+
     def _define(self, place: str, definition: dict) -> None:
         file = f"{place}/definition.json"
         if not self.folder.has(file):

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from featureyard.jobs.survival import load_survival_model, log_entries
 from featureyard.plans import monitoring, passengers
 from featureyard.session import checkpoint, side_by_side
+from featureyard.sources.files import Folder
 from featureyard.sources.tables import stream_table
 from featureyard.streaming.runner import FILES_PER_BATCH, drain
 from featureyard.workspace import Workspace
 
+_PINNED_VERSION = "model_version.json"
+
 
 def stream_survival_predictions(
     spark: SparkSession,
@@ -21,9 +24,16 @@ def stream_survival_predictions(
     model_version: int | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Log prediction, label and time for each arriving passenger once, and set aside those with missing inputs."""
+    """Log prediction, label and time for each arriving passenger once, and set aside those with missing inputs.
+
+    The stream stays with the model version of its first run, unless ``model_version`` names another.
+    """
     workspace = Workspace(spark, work_dir)
-    model, version = load_survival_model(workspace, data_dir, model_version)
+    state = Folder(spark, workspace.stream_checkpoint("survival"))
+    first_version = state.read_json(_PINNED_VERSION) if state.has(_PINNED_VERSION) else None
+    model, version = load_survival_model(workspace, data_dir, model_version or first_version)
+    if first_version is None:
+        state.write_json(_PINNED_VERSION, version)
     log, unscored = workspace.table("survival_log"), workspace.table("unscored_passengers")
 
     def score(batch: DataFrame, label: str) -> None:
@@ -35,7 +45,7 @@ def stream_survival_predictions(
         ])
 
     arrivals = stream_table(spark, data_dir, "passengers", files_per_batch)
-    entries = drain(arrivals, workspace.stream_checkpoint("survival"), score, log)
+    entries = drain(arrivals, state.path, score, log)
     return entries.select("passenger_id", "prediction", passengers.LABEL)
 
 

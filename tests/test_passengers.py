@@ -4,11 +4,16 @@ import math
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from featureyard.jobs import passengers, survival
 from featureyard.models.knn import KnnClassifier
 from featureyard.plans.passengers import AGE_INPUTS, INPUTS, KEY
+from featureyard.sources.feature_store import UnknownView
+from tests import brute_force
 from tests.support import column, read_arrow, rows, run_statement
 
 
@@ -139,3 +144,40 @@ def test_the_history_matrix_counts_every_labelled_prediction(spark, small_dir, w
     scored = survival.survival_batch_inference(spark, small_dir, workspace.root).dropna()
     matrix = workspace.table("survival_history_confusion").read().where("entries > 0")
     assert rows(matrix, "actual", "predicted", "entries") == rows(scored.groupBy("survived", "prediction").count())
+
+
+def test_a_stored_view_is_scored_by_the_named_version(spark, small_dir, workspace):
+    trained = survival.train_survival_knn(spark, small_dir, workspace.root)
+    workspace.models.register(survival.KNN_MODEL, KnnClassifier.fit(trained.limit(0), INPUTS, "survived", F.lit(0)), {})
+    scored = survival.score_feature_view(spark, "no tables are read", workspace.root, model_version=1)
+    assert rows(scored, *KEY, "split_name") == rows(trained, *KEY, "split_name")
+    assert rows(scored.where("split_name = 'test'").drop("correct")) == rows(trained.where("split_name = 'test'"))
+    assert all(row.correct == (row.prediction == row.survived) for row in scored.collect())
+    with pytest.raises(UnknownView):
+        survival.score_feature_view(spark, small_dir, workspace.root, view_version=2)
+
+
+def test_forms_are_answered_by_the_true_neighbours_in_every_class(spark, small_dir):
+    known = run_statement("passenger_feature_view", small_dir).to_pandas()
+    encoded = {row.passenger_id: row for row in passengers.read_encoded(spark, small_dir).collect()}
+    answers = survival.answer_survival_forms(spark, small_dir).collect()
+    assert len(answers) == len({answer[:2] for answer in answers}) == 3 * len(encoded)
+    for answer in answers:
+        own = encoded[answer.passenger_id]
+        if missing := [name for name in ("embarked", "sex", "age", "sibsp", "parch", "fare") if own[name] is None]:
+            assert answer[2:] == (None, None, missing[0])
+            continue
+        pclass = 1 + ("First", "Second", "Third").index(answer.class_name)
+        point = [pclass, own.sex, own.exact_age, own.sibsp, own.parch, own.fare, own.embarked]
+        nearest = brute_force.nearest(point, known[list(INPUTS)].to_numpy(), known.passenger_id, 5)
+        assert answer[2:] == ((1, "Survived", None) if known.survived[nearest].sum() > 2 else (0, "Died", None))
+
+
+def test_a_table_of_forms_spells_out_its_categories(spark, tables, tmp_path):
+    tables.add("passengers", dict(survived=1))
+    form = dict(class_name="Second", sex="female", age=0.5, sibsp=0, parch=1, fare=9.0, embarked="Cherbourg")
+    changes = [{}, dict(age=math.inf, fare=None), dict(class_name="Fourth")]
+    forms = [form | change | {"passenger_id": number} for number, change in enumerate(changes)]
+    pq.write_table(pa.Table.from_pylist(forms), tmp_path / "forms.parquet")
+    answers = survival.answer_survival_forms(spark, tables.dir, forms=str(tmp_path / "forms.parquet"))
+    assert [row[3:] for row in rows(answers)] == [("Survived", None), (None, "age"), (None, "pclass")]
