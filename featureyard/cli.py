@@ -26,6 +26,8 @@ from featureyard.jobs import (
     valuation,
 )
 from featureyard.session import build_session
+from featureyard.sources.deliveries import UnknownLayout
+from featureyard.sources.feature_store import UnknownView
 from featureyard.sources.registry import UnknownModel
 from featureyard.streaming import flowers as flower_streams
 from featureyard.streaming import listings as listing_streams
@@ -77,7 +79,7 @@ def main(argv: Sequence[str] | None = None, jobs: Iterable[Job] | None = None) -
     overrides = dict(pair.split("=", 1) for pair in options["conf"] or [])
     try:
         result = job(build_session(job.__name__, settings=overrides), options["data_dir"], **settings)
-    except UnknownModel as error:
+    except (UnknownLayout, UnknownModel, UnknownView) as error:
         raise SystemExit(str(error)) from None
     if options["output"]:
         result.write.parquet(options["output"])

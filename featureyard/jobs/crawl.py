@@ -7,8 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureyard.operators.joins import with_match, without_match
+from featureyard.operators.joins import without_match
+from featureyard.operators.keyed import union_tables
 from featureyard.plans import listings, sales, search
+from featureyard.plans.listings import ListingMarkup
+from featureyard.plans.pages import count_selector_matches
+from featureyard.plans.search import SearchMarkup
 from featureyard.session import checkpoint, side_by_side, small_table
 from featureyard.sources.files import Folder
 from featureyard.sources.layouts import KEY_LIST, SEMICOLONS
@@ -40,26 +44,28 @@ def stored_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [], SCHEMAS["raw_sales"])
 
 
-def discovered_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def discovered_links(spark: SparkSession, data_dir: str, markup: SearchMarkup = SearchMarkup()) -> DataFrame:
     """Each distinct ``listing_path`` on the current search pages."""
-    return _results(spark, data_dir).select(F.explode("links").alias("listing_path")).distinct()
+    return _results(spark, data_dir, markup).select(F.explode("links").alias("listing_path")).distinct()
 
 
-def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.parse_results(read_table(spark, data_dir, "search_pages"))
+def _results(spark: SparkSession, data_dir: str, markup: SearchMarkup) -> DataFrame:
+    return search.parse_results(read_table(spark, data_dir, "search_pages"), markup)
 
 
-def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.parse_current(read_table(spark, data_dir, "listing_pages"))
+def _listings(spark: SparkSession, data_dir: str, markup: ListingMarkup) -> DataFrame:
+    return listings.parse_current(read_table(spark, data_dir, "listing_pages"), markup)
 
 
 def _stored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_raw_sales(spark, data_dir).select(sales.listing_of(F.col("link")).alias("listing_path"))
 
 
-def search_page_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_page_results(
+    spark: SparkSession, data_dir: str, *, search_markup: SearchMarkup = SearchMarkup()
+) -> DataFrame:
     """Show the hit count, listing links and sale dates on the current fetch of every search page."""
-    return _results(spark, data_dir).select(
+    return _results(spark, data_dir, search_markup).select(
         "district",
         "page_no",
         "hits",
@@ -70,14 +76,21 @@ def search_page_results(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def district_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_page_plan(
+    spark: SparkSession, data_dir: str, *, search_markup: SearchMarkup = SearchMarkup()
+) -> DataFrame:
     """List the result pages to fetch for each district, going by the hit count on its first page."""
     first_pages = read_table(spark, data_dir, "search_pages").where(F.col("page_no") == 1)
-    return search.page_plan(search.parse_results(first_pages))
+    return search.page_plan(search.parse_results(first_pages, search_markup))
 
 
 def collect_listing_links(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, district_list: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    district_list: str | None = None,
+    search_markup: SearchMarkup = SearchMarkup(),
 ) -> DataFrame:
     """Save the distinct listing links for a bulk extraction, and count the districts that list each.
 
@@ -91,71 +104,96 @@ def collect_listing_links(
     else:
         districts = workspace.table("districts", layout=DISTRICT_LIST).publish(pages.select("district").distinct())
 
-    found = search.district_links(search.parse_results(with_match(pages, districts, ["district"], keys_like=pages)))
+    found = search.district_links(search.parse_results(pages, search_markup, only=districts))
     counts = checkpoint(found.groupBy("listing_path").agg(F.count("*").alias("districts")))
     saved = link_list(workspace).publish(counts.select(F.col("listing_path").alias("link")))
     return saved.toDF("listing_path").join(counts, "listing_path")
 
 
-def shard_link_list(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, shards: int = 13) -> DataFrame:
+def shard_link_list(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    shards: int = 13,
+    search_markup: SearchMarkup = SearchMarkup(),
+) -> DataFrame:
     """Divide the links between scrapers. A link's shard follows from its hash, so it is the same on every run."""
     shard_no = (F.pmod(F.xxhash64("link"), F.lit(shards)) + 1).cast("int")
-    links = discovered_links(spark, data_dir).toDF("link").withColumn("shard_no", shard_no)
+    links = discovered_links(spark, data_dir, search_markup).toDF("link").withColumn("shard_no", shard_no)
     # Rebalancing gives each shard few files of a good size, and still splits a large shard between tasks.
     stored = link_shards(Workspace(spark, work_dir)).publish(links.hint("rebalance", "shard_no"))
     return stored.withColumnRenamed("link", "listing_path")
 
 
-def pending_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_links(spark: SparkSession, data_dir: str, *, search_markup: SearchMarkup = SearchMarkup()) -> DataFrame:
     """List the discovered listings for which no sale is stored yet."""
-    return without_match(discovered_links(spark, data_dir), _stored_listings(spark, data_dir), ["listing_path"])
+    links = discovered_links(spark, data_dir, search_markup)
+    return without_match(links, _stored_listings(spark, data_dir), ["listing_path"])
 
 
-def links_since_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+def links_since_last_sale(
+    spark: SparkSession, data_dir: str, *, search_markup: SearchMarkup = SearchMarkup()
+) -> DataFrame:
     """List the listings to fetch again: those on the result pages that reach back to the latest stored sale."""
     (cutoff,) = sales.sale_dates(stored_raw_sales(spark, data_dir)).agg(sales.high_water_mark("sold_date")).first()
-    return search.links_since(_results(spark, data_dir), F.lit(cutoff)).withColumn("cutoff", F.lit(cutoff))
+    results = _results(spark, data_dir, search_markup)
+    return search.links_since(results, F.lit(cutoff)).withColumn("cutoff", F.lit(cutoff))
 
 
-def district_crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_crawl_progress(
+    spark: SparkSession, data_dir: str, *, search_markup: SearchMarkup = SearchMarkup()
+) -> DataFrame:
     """Show how far the bulk scrape has come in each district."""
     return search.crawl_progress(
         read_table(spark, data_dir, "search_pages"),
         _stored_listings(spark, data_dir),
         read_table(spark, data_dir, "listing_pages"),
+        search_markup,
     )
 
 
-def listing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_headers(
+    spark: SparkSession, data_dir: str, *, listing_markup: ListingMarkup = ListingMarkup()
+) -> DataFrame:
     """Read street, number, size, rooms and area from each listing's headings, or say which heading failed."""
-    return listings.with_headers(_listings(spark, data_dir)).drop("page")
+    return listings.with_headers(_listings(spark, data_dir, listing_markup)).drop("page")
 
 
-def listing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_facts(spark: SparkSession, data_dir: str, *, listing_markup: ListingMarkup = ListingMarkup()) -> DataFrame:
     """Turn each listing's name and value pairs into fixed text columns. The last of a repeated fact counts."""
-    return listings.with_facts(_listings(spark, data_dir)).drop("page")
+    return listings.with_facts(_listings(spark, data_dir, listing_markup)).drop("page")
 
 
-def listing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_amounts(
+    spark: SparkSession, data_dir: str, *, listing_markup: ListingMarkup = ListingMarkup()
+) -> DataFrame:
     """Read each listing's prices, fees, year and floor as numbers, and name those that are unreadable."""
-    return listings.amounts(_listings(spark, data_dir))
+    return listings.amounts(_listings(spark, data_dir, listing_markup))
 
 
-def unknown_fact_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_fact_names(
+    spark: SparkSession, data_dir: str, *, listing_markup: ListingMarkup = ListingMarkup()
+) -> DataFrame:
     """Report fact names that extraction does not know, to notice when the pages change."""
-    return listings.unknown_facts(_listings(spark, data_dir))
+    return listings.unknown_facts(_listings(spark, data_dir, listing_markup))
 
 
-def unusable_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusable_listing_pages(
+    spark: SparkSession, data_dir: str, *, listing_markup: ListingMarkup = ListingMarkup()
+) -> DataFrame:
     """List the listings whose stored pages give no sale records, with the reason, to fetch them again."""
-    return listings.unusable_pages(read_table(spark, data_dir, "listing_pages"), _listings(spark, data_dir))
+    parsed = _listings(spark, data_dir, listing_markup)
+    return listings.unusable_pages(read_table(spark, data_dir, "listing_pages"), parsed)
 
 
-def extract_sale_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def extract_sale_records(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, listing_markup: ListingMarkup = ListingMarkup()
+) -> DataFrame:
     """Write a sales file with one record per past sale on the listing pages, and list the pages that give none."""
     workspace = Workspace(spark, work_dir)
     pages = read_table(spark, data_dir, "listing_pages")
-    parsed = checkpoint(listings.parse_current(pages))
+    parsed = checkpoint(listings.parse_current(pages, listing_markup))
     records = listings.sale_records(parsed).select(*SALE_FIELDS)
     written, _ = side_by_side(spark, [
         lambda: workspace.table("extracted_sales", layout=SEMICOLONS).publish(records),
@@ -165,6 +203,29 @@ def extract_sale_records(spark: SparkSession, data_dir: str, work_dir: str | Non
     return written.select(sales.listing_of(F.col("link")).alias("listing_path"), event_index.alias("event_index"), "*")
 
 
+def selector_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    search_markup: SearchMarkup = SearchMarkup(),
+    listing_markup: ListingMarkup = ListingMarkup(),
+    also_try: str = "div.ui sale wide",
+) -> DataFrame:
+    """Try each selector of the extraction jobs alone on all current pages, to see where it does not fit the site.
+
+    ``also_try`` holds further selectors for the listing pages, separated by commas.
+    """
+    kinds = {
+        "search": (search.PAGE_KEY, search_markup),
+        "listing": (listings.PAGE_KEY, [*listing_markup, *filter(None, map(str.strip, also_try.split(",")))]),
+    }
+    return union_tables([
+        count_selector_matches(read_table(spark, data_dir, f"{kind}_pages"), keys, selectors)
+        .select(F.lit(kind).alias("page_kind"), "*")
+        for kind, (keys, selectors) in kinds.items()
+    ])
+
+
 JOBS = (
     search_page_results,
     district_page_plan,
@@ -179,4 +240,5 @@ JOBS = (
     unknown_fact_names,
     unusable_listing_pages,
     extract_sale_records,
+    selector_coverage,
 )

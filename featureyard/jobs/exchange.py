@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from featureyard.session import spread
+from featureyard.operators.keyed import union_tables
+from featureyard.session import side_by_side, spread
+from featureyard.sources.deliveries import Delivery
+from featureyard.sources.economy_files import SeriesFiles, read_series_file
 from featureyard.sources.layouts import SEMICOLONS, Delimited
 from featureyard.sources.sale_files import read_sale_files
-from featureyard.sources.tables import SCHEMAS, read_table
+from featureyard.sources.tables import SALE_FIELDS, SCHEMAS, read_table
 from featureyard.workspace import Workspace
 
 
@@ -20,7 +27,7 @@ def read_delivery(
     in that layout, so the job sees exactly what it would see in a delivery.
     """
     if path:
-        return layout.read(workspace.spark, [path], SCHEMAS[name])
+        return Delivery.inspect(workspace.spark, path, layout).layout.read(workspace.spark, [path], SCHEMAS[name])
     rows = spread(read_table(workspace.spark, data_dir, name).where(where))
     return workspace.table(f"{name}_csv", layout=layout).publish(rows)
 
@@ -30,3 +37,28 @@ def read_sales_delivery(workspace: Workspace, data_dir: str, path: str | None) -
     if path:
         return read_sale_files(workspace.spark, path)
     return read_delivery(workspace, data_dir, "raw_sales", SEMICOLONS, None)
+
+
+def lay_out_scraper_files(workspace: Workspace, data_dir: str) -> str:
+    """Export the raw sales as scrapers deliver them, and return the folder. Its paths sort by file and row."""
+    run = F.format_string("%010d", F.col("file_no").cast("bigint") + 2**31)
+    rows = read_table(workspace.spark, data_dir, "raw_sales").withColumn("run", run)
+    in_order = rows.repartitionByRange("run", "row_id").sortWithinPartitions("run", "row_id")
+    table = workspace.table("scraper_files", layout=replace(SEMICOLONS, partition_by=("run",)))
+    table.publish(in_order.select(*SALE_FIELDS, "run"))
+    return table.paths()[0]
+
+
+def read_series_files(workspace: Workspace, data_dir: str, files: SeriesFiles) -> DataFrame:
+    """The observations in one file per series. A series without a file is first exported from ``data_dir`` as one."""
+
+    def read(name: str, path: str) -> DataFrame:
+        if not path:
+            rows = read_table(workspace.spark, data_dir, "macro_series").where(F.col("series_name") == name)
+            lines = rows.drop("series_name").toDF("date", "value", "change")
+            table = workspace.table(f"{name}_csv", layout=SEMICOLONS)
+            table.publish(lines.drop("change") if name == "interest_rate" else lines)
+            (path,) = table.paths()
+        return read_series_file(workspace.spark, name, path)
+
+    return union_tables(side_by_side(workspace.spark, [partial(read, *series) for series in files.by_series().items()]))

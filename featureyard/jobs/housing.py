@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureyard.functions.parsing import to_date
-from featureyard.jobs.exchange import read_delivery, read_sales_delivery
-from featureyard.jobs.sales import clean_sales, current_sales
+from featureyard.jobs.exchange import lay_out_scraper_files, read_delivery, read_sales_delivery, read_series_files
+from featureyard.jobs.sales import clean_sales, current_sales, merge_sale_files
 from featureyard.operators.keyed import union_tables
 from featureyard.operators.ordering import number_rows
 from featureyard.operators.splits import OrderedSplit
 from featureyard.operators.timeseries import enrich_by_month
 from featureyard.plans import addresses, economy, housing, listings, sales
 from featureyard.plans.addresses import KnownPoints
+from featureyard.plans.listings import ListingMarkup
 from featureyard.session import checkpoint, side_by_side
+from featureyard.sources.economy_files import SeriesFiles
+from featureyard.sources.files import Folder, fingerprint
 from featureyard.sources.layouts import SEMICOLONS
 from featureyard.sources.stored import StoredTable
-from featureyard.sources.tables import read_table
+from featureyard.sources.tables import read_table, table_path
 from featureyard.workspace import Workspace
 
 # Unless told otherwise, an earlier build is taken to have covered the sales before this day.
 EARLIER_BUILD_DATE = date(2020, 1, 1)
 
+_FOLD_ENDS = "_fold_ends.json"
+
 
 def read_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     return economy.economy_by_month(read_table(spark, data_dir, "macro_series"))
@@ -48,8 +54,22 @@ def stored_features(workspace: Workspace, data_dir: str) -> DataFrame:
     return table.read().select("row_id", *housing.FEATURE_FIELDS)
 
 
+def stored_training_view(workspace: Workspace, data_dir: str) -> DataFrame:
+    """``training_view`` of the published features. The ends of its folds are found once and kept with that build."""
+    features = stored_features(workspace, data_dir)
+    build = Folder(workspace.spark, feature_table(workspace).paths()[-1])
+    if not build.has(_FOLD_ENDS):
+        with suppress(FileExistsError):
+            build.write_json(_FOLD_ENDS, housing.training_split(features).fold_ends)
+    return housing.training_view(features, OrderedSplit("row_id", tuple(build.read_json(_FOLD_ENDS))))
+
+
 def _features(raw: DataFrame, months: DataFrame, points: DataFrame, known: KnownPoints | None = None) -> DataFrame:
     located = addresses.locate_sales(sales.clean(raw, "row_id", "has_number"), points, known, sales.raw_addresses(raw))
+    return _scaled(located, months)
+
+
+def _scaled(located: DataFrame, months: DataFrame) -> DataFrame:
     features = housing.features_of_located(located, months)
     return features.select("row_id", *housing.FEATURE_FIELDS, "point_source", "point")
 
@@ -100,18 +120,56 @@ def build_housing_features(
     *,
     sales_csv: str | None = None,
     economy_csv: str | None = None,
+    series_files: SeriesFiles = SeriesFiles(),
 ) -> DataFrame:
     """Build the feature table from semicolon files: clean, add the economy and coordinates, and scale.
 
     The table is published for the training jobs and exported as semicolon files. Sales with an unreadable
     floor, like all others that cleaning drops, are set aside in 'dropped_sales' with the rule they broke.
+    The economy comes from ``economy_csv``, which holds all series, or from one file for each.
+    """
+    workspace = Workspace(spark, work_dir)
+
+    def read_series() -> DataFrame:
+        if any(series_files):
+            return read_series_files(workspace, data_dir, series_files)
+        return read_delivery(workspace, data_dir, "macro_series", SEMICOLONS, economy_csv)
+
+    raw, series = side_by_side(spark, [lambda: read_sales_delivery(workspace, data_dir, sales_csv), read_series])
+    return _build_from_files(workspace, "build_housing_features", raw, series, read_points(spark, data_dir))
+
+
+def features_from_sale_files(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    sale_files: str | None = None,
+    series_files: SeriesFiles = SeriesFiles(),
+) -> DataFrame:
+    """Merge the scrapers' sales files, then build the feature table from the stored result and the economy files.
+
+    Sales are known by their ``line_no`` in the merged output. Files that are not given are first laid out from the
+    tables. A file with an unknown header stops the job before anything is merged or built.
     """
     workspace = Workspace(spark, work_dir)
-    raw, series = side_by_side(spark, [
-        lambda: read_sales_delivery(workspace, data_dir, sales_csv),
-        lambda: read_delivery(workspace, data_dir, "macro_series", SEMICOLONS, economy_csv),
+    folder, series = side_by_side(spark, [
+        lambda: sale_files or lay_out_scraper_files(workspace, data_dir),
+        lambda: read_series_files(workspace, data_dir, series_files),
     ])
-    built = _features(raw, economy.economy_by_month(series), read_points(spark, data_dir))
+    raw = merge_sale_files(spark, data_dir, workspace.root, sale_files=folder).withColumn("row_id", F.col("line_no"))
+    features = _build_from_files(workspace, "features_from_sale_files", raw, series, read_points(spark, data_dir))
+    return features.withColumnRenamed("row_id", "line_no")
+
+
+def _build_from_files(
+    workspace: Workspace, job: str, raw: DataFrame, series: DataFrame, points: DataFrame
+) -> DataFrame:
+    """Publish, export and report a build. The sales files are parsed and judged once."""
+    judged = sales.judge_sales(raw).select("row_id", *sales.CLEAN_FIELDS, "has_number", "floor_text", "broken_rule")
+    judged = checkpoint(judged)
+    clean = sales.passing(judged, "row_id", "has_number")
+    built = _scaled(addresses.locate_sales(clean, points, addresses_like=clean), economy.economy_by_month(series))
 
     def publish_features() -> DataFrame:
         features = feature_table(workspace).publish(built).select("row_id", *housing.FEATURE_FIELDS)
@@ -119,13 +177,12 @@ def build_housing_features(
         return features
 
     def set_aside() -> int:
-        judged = sales.judge_sales(raw).select("row_id", "link", "floor_text", "broken_rule")
-        return workspace.table("dropped_sales").publish(judged.dropna(subset="broken_rule")).count()
+        dropped = judged.select("row_id", "link", "floor_text", "broken_rule").dropna(subset="broken_rule")
+        return workspace.table("dropped_sales").publish(dropped).count()
 
-    features, removed = side_by_side(spark, [publish_features, set_aside])
+    features, removed = side_by_side(workspace.spark, [publish_features, set_aside])
     rows = features.count() + removed
-    percent = 100 * removed // max(rows, 1)
-    workspace.report("build_housing_features", rows=rows, removed=removed, percent_removed=percent)
+    workspace.report(job, rows=rows, removed=removed, percent_removed=100 * removed // max(rows, 1))
     return features
 
 
@@ -140,28 +197,34 @@ def daily_housing_features(
     """Rebuild the feature table, reusing the points of the previous one and geocoding only what it lacks.
 
     The sales include what the refresh jobs have added to the workspace. If it has no feature table yet, one is
-    backfilled from the sales before ``first_build``. There is one build per ``run_date`` (today by default), so
-    repeating a day's run gives the same table.
+    backfilled from the sales before ``first_build``. Repeating the run of a ``run_date`` (today by default) gives
+    the same table, unless its input has changed meanwhile.
     """
     workspace = Workspace(spark, work_dir)
     table = feature_table(workspace)
     raw = current_sales(workspace, data_dir)
-    months, points = read_economy(spark, data_dir), read_points(spark, data_dir)
+    months, gazetteer = read_economy(spark, data_dir), read_table(spark, data_dir, "gazetteer")
     if not table.exists():
-        table.publish(_features(raw.where(to_date(F.col("sold_date")) < first_build), months, points))
+        earlier = raw.where(to_date(F.col("sold_date")) < first_build)
+        table.publish(_features(earlier, months, addresses.gazetteer_points(gazetteer)))
 
     run_date = run_date or datetime.now(UTC).date()
-    rebuilt = _features(raw, months, points, KnownPoints.of_build(table.read()))
-    features = table.publish(rebuilt, label=run_date.isoformat())
+    sale_paths = workspace.table("sales").paths() or [table_path(data_dir, "raw_sales")]
+    inputs = fingerprint(spark, [*sale_paths, table_path(data_dir, "macro_series"), table_path(data_dir, "gazetteer")])
+    reused = KnownPoints.of_build(table.read())
+    points = addresses.new_points(gazetteer, sales.raw_addresses(raw), reused.addresses)
+    features = table.publish(_features(raw, months, points, reused), label=f"{run_date}-{inputs}")
     rows, known = features.agg(F.count("*"), F.count_if(F.col("point_source").isin("address", "street"))).first()
     workspace.report("daily_housing_features", run_date=run_date, sales=rows, known_coordinates=known)
     return features.drop("point")
 
 
-def features_from_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def features_from_pages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, listing_markup: ListingMarkup = ListingMarkup()
+) -> DataFrame:
     """Backfill housing features straight from the stored listing pages, with no sales file in between."""
     workspace = Workspace(spark, work_dir)
-    parsed = checkpoint(listings.parse_current(read_table(spark, data_dir, "listing_pages")))
+    parsed = checkpoint(listings.parse_current(read_table(spark, data_dir, "listing_pages"), listing_markup))
     months, points = read_economy(spark, data_dir), read_points(spark, data_dir)
     built = housing.housing_features(listings.sale_records(parsed), months, points)
     records_on_page = F.when(listings.why_no_records().isNull(), F.size("page.sales"))
@@ -197,6 +260,7 @@ JOBS = (
     build_housing_features,
     daily_housing_features,
     features_from_pages,
+    features_from_sale_files,
     restore_sale_units,
     housing_training_split,
 )

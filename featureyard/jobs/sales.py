@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from featureyard.jobs.crawl import discovered_links, link_list, load_link_shard, stored_raw_sales
 from featureyard.jobs.exchange import read_sales_delivery
-from featureyard.operators.joins import with_match, without_match
+from featureyard.operators.columns import conform_columns
+from featureyard.operators.joins import without_match
+from featureyard.operators.keyed import newer_than
 from featureyard.operators.ordering import number_rows
 from featureyard.plans import listings, sales, search
-from featureyard.plans.pages import latest_fetches
+from featureyard.plans.listings import ListingMarkup
+from featureyard.plans.pages import FETCH_ORDER
+from featureyard.plans.search import SearchMarkup
 from featureyard.session import checkpoint, side_by_side, spread
 from featureyard.sources.layouts import SEMICOLONS, Delimited
-from featureyard.sources.sale_files import read_sale_files
+from featureyard.sources.sale_files import MERGED_FIELDS, read_sale_files
 from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import SALE_FIELDS, read_table
 from featureyard.workspace import Workspace
@@ -31,11 +35,19 @@ def sales_ledger(workspace: Workspace, data_dir: str) -> StoredTable:
 
 
 def current_sales(workspace: Workspace, data_dir: str) -> DataFrame:
-    """The raw sales as refreshes have left them in the workspace, or those in ``data_dir`` if none has run."""
-    ledger = workspace.table("sales")
-    if ledger.exists():
-        return sales.with_all_row_ids(ledger.read())
-    return spread(read_table(workspace.spark, data_dir, "raw_sales"))
+    """The raw sales as refreshes have left them in the workspace, or those in ``data_dir`` if none has run.
+
+    A sale from a page gets its ``row_id`` when it is first read here. It keeps that id, and no id is used twice.
+    """
+    ledger, ids = workspace.table("sales"), workspace.table("sale_ids")
+    if not ledger.exists():
+        return spread(read_table(workspace.spark, data_dir, "raw_sales"))
+    if not ids.exists():
+        last = stored_raw_sales(workspace.spark, data_dir).agg(F.max("row_id").alias("row_id"))
+        ids.publish(conform_columns(last, sales.SALE_ID_SCHEMA))
+    rows = ledger.read()
+    ids.add(sales.next_row_ids(rows, ids.read()))
+    return sales.with_all_row_ids(rows, ids.read())
 
 
 def read_sales_csv(
@@ -61,16 +73,22 @@ def merge_sale_files(
         lines = workspace.table("sale_files", layout=Delimited(";", partition_by=("run",))).publish(by_run)
     merged = number_rows(lines.where(~sales.is_header()), ["file_no", "row_id"], "line_no")
     output = workspace.table("merged_sales", layout=SEMICOLONS)
-    return output.publish(merged.select("row_id", "line_no", "file_no", *SALE_FIELDS))
+    return output.publish(merged.select(*MERGED_FIELDS))
 
 
 def resume_bulk_extract(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, shard_no: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    shard_no: int | None = None,
+    search_markup: SearchMarkup = SearchMarkup(),
+    listing_markup: ListingMarkup = ListingMarkup(),
 ) -> DataFrame:
     """Continue a stopped bulk extraction by adding the sales of saved links that have none stored.
 
     The additions are one write, so a listing is stored whole or not at all, and a second run adds nothing.
-    Only the pages of pending listings are parsed. ``shard_no`` limits the run to one shard of ``shard_link_list``.
+    ``shard_no`` limits the run to one shard of ``shard_link_list``.
     """
     workspace = Workspace(spark, work_dir)
 
@@ -78,37 +96,45 @@ def resume_bulk_extract(
         if shard_no is not None:
             return load_link_shard(workspace, shard_no)
         saved = link_list(workspace)
-        return saved.read() if saved.exists() else saved.publish(discovered_links(spark, data_dir).toDF("link"))
+        if saved.exists():
+            return saved.read()
+        return saved.publish(discovered_links(spark, data_dir, search_markup).toDF("link"))
 
     links, ledger = side_by_side(spark, [saved_links, lambda: sales_ledger(workspace, data_dir)])
-    pending = without_match(links.toDF("listing_path"), ledger.read(), ["listing_path"])
-    ledger.add(_extract(spark, data_dir, pending))
+    pending = checkpoint(without_match(links.toDF("listing_path"), ledger.read(), ["listing_path"]))
+    ledger.add(_extract(spark, data_dir, pending, listing_markup))
     return ledger.read().select(*LEDGER_FIELDS)
 
 
-def daily_sales_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def daily_sales_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    search_markup: SearchMarkup = SearchMarkup(),
+    listing_markup: ListingMarkup = ListingMarkup(),
+) -> DataFrame:
     """Replace all rows of the listings that the search shows as sold since the latest stored sale.
 
-    A listing whose page failed or gives no records keeps its rows. Only the refreshed rows are written, and
-    they take effect together, so a run can be stopped and repeated.
+    A listing keeps its rows if its page failed, gives no records or is older than the one that they came from.
+    Only the refreshed rows are written, and they take effect together, so a run can be stopped and repeated.
     """
     workspace = Workspace(spark, work_dir)
     ledger = sales_ledger(workspace, data_dir)
     (cutoff,) = sales.sale_dates(ledger.read()).agg(sales.high_water_mark("sold_date")).first()
-    results = search.parse_results(read_table(spark, data_dir, "search_pages"))
+    results = search.parse_results(read_table(spark, data_dir, "search_pages"), search_markup)
     found = checkpoint(search.links_since(results, F.lit(cutoff)))
-    fresh = checkpoint(_extract(spark, data_dir, found))
+    fresh = checkpoint(_extract(spark, data_dir, found, listing_markup))
+    newer = newer_than(fresh, ledger.read(), ["listing_path"], FETCH_ORDER)
     _, found_count, refreshed_count = side_by_side(
-        spark, [lambda: ledger.add(fresh), found.count, fresh.select("listing_path").distinct().count]
+        spark, [lambda: ledger.add(newer), found.count, fresh.select("listing_path").distinct().count]
     )
     workspace.report("daily_sales_refresh", cutoff=cutoff, found=found_count, refreshed=refreshed_count)
     return ledger.read().select(*LEDGER_FIELDS)
 
 
-def _extract(spark: SparkSession, data_dir: str, wanted: DataFrame) -> DataFrame:
-    fetches = read_table(spark, data_dir, "listing_pages")
-    pages = with_match(fetches, wanted, ["listing_path"], keys_like=fetches)
-    parsed = listings.parse_pages(latest_fetches(pages, ["listing_path"]))
+def _extract(spark: SparkSession, data_dir: str, wanted: DataFrame, markup: ListingMarkup) -> DataFrame:
+    parsed = listings.parse_latest(read_table(spark, data_dir, "listing_pages"), markup, only=wanted)
     return sales.ledger_of_records(listings.sale_records(parsed))
 
 

@@ -1,113 +1,95 @@
-"""Finding elements by tag and class in HTML.
-
-One pattern splits a page into tags and text. Pages of a site repeat the same few tags, so each distinct tag is
-read only once. That is several times as fast as ``html.parser``, which the tests use as the yardstick.
-"""
+"""Finding elements by tag and class in HTML, with the standard library's parser."""
 
 from __future__ import annotations
 
-import html
 import re
-from bisect import bisect
+import sys
+from bisect import bisect_left
 from collections import defaultdict
-from typing import NamedTuple
-
-_MARKUP = re.compile(
-    r"""(<(?:
-        !--.*?(?:-->|\Z)
-      | script(?=[\s/>]).*?(?:</script[^>]*+>|\Z)
-      | style(?=[\s/>]).*?(?:</style[^>]*+>|\Z)
-      | /?[a-z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?
-      | [!?/][^>]*+>?
-    ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+from dataclasses import dataclass
+from html.parser import HTMLParser
+from operator import attrgetter
+
 # Python refuses to read a number of thousands of digits; one this long is no character anyway.
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{1000,};?")
+_TAG_START = re.compile(r"<[a-zA-Z/!?]")
 # Elements that never have an end tag.
 _CHILDLESS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_START = attrgetter("start")
 
 
-def _decode(text: str) -> str:
-    return html.unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text
-
-
-class _Tag(NamedTuple):
-    opens: str | None = None
-    closes: str | None = None
-    selectors: tuple[str, ...] = ()
-    href: str | None = None
-
+def _readable(source: str) -> str:
+    """The page without what the parser fails on. As in a browser, ``<![`` just starts a comment."""
+    return _OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", source).replace("<![", "<! [")
 
-class _KnownTags(dict[str, _Tag]):
-    def __missing__(self, markup: str) -> _Tag:
-        if len(self) >= 4096:
-            self.clear()
-        tag = _read_tag(markup)
-        if len(markup) <= 1024:
-            self[markup] = tag
-        return tag
 
+@dataclass(slots=True)
+class Element:
+    """An element's tag and link target, and the stretch of the page's texts that lies inside it."""
 
-def _read_tag(markup: str) -> _Tag:
-    start = _NAME.match(markup)
-    if not start or not markup.endswith(">"):
-        return _Tag()
-    name = start[2].lower()
-    if start[1]:
-        return _Tag(closes=name)
-    if name in ("script", "style"):
-        return _Tag()
-    found = _ATTRIBUTE.findall(markup, start.end())
-    values = {key.lower(): _decode(double or single or bare) for key, double, single, bare in found}
-    closes_itself = markup.endswith("/>") and not (found and found[-1][3].endswith("/"))
-    selectors = (name, *{f"{name}.{css_class}" for css_class in values.get("class", "").split()})
-    return _Tag(None if closes_itself or name in _CHILDLESS else name, None, selectors, values.get("href"))
+    tag: str
+    href: str | None
+    start: int
+    end: int = sys.maxsize
 
 
-_TAGS = _KnownTags()
-
-
-class Page:
-    """A page in which an element is known by its place. Broken markup never fails.
+class Page(HTMLParser):
+    """A page's elements by selector. Broken markup never fails.
 
     An end tag also ends the elements left open inside it, and one that matches nothing is ignored.
     """
 
     def __init__(self, source: str | None) -> None:
-        self._pieces = pieces = _MARKUP.split(source or "")
-        self._places = places = defaultdict(list)
-        self._ends = ends = {}
-        open_elements, open_count = [], defaultdict(int)
-        for place in range(1, len(pieces), 2):
-            opens, closes, selectors, _ = _TAGS[pieces[place]]
-            for selector in selectors:
-                places[selector].append(place)
-            if opens:
-                open_elements.append((opens, place))
-                open_count[opens] += 1
-            elif selectors:
-                ends[place] = place
-            elif open_count[closes]:
-                while opens != closes:
-                    opens, start = open_elements.pop()
-                    open_count[opens] -= 1
-                    ends[start] = place
-
-    def select(self, selector: str, inside: int = 0) -> list[int]:
-        """The elements that match ``tag`` or ``tag.class``, in page order, on the page or ``inside`` an element."""
-        places = self._places[selector]
-        return places[bisect(places, inside) : bisect(places, self._ends.get(inside, len(self._pieces)))]
-
-    def text(self, element: int) -> str:
+        super().__init__()
+        self._texts: list[str] = []
+        self._by_selector: dict[str, list[Element]] = defaultdict(list)
+        self._open: list[Element] = []
+        self._open_tags: dict[str, int] = defaultdict(int)
+        self.feed(_readable(source or ""))
+        # What is left unread is text, unless it is a comment or a tag that never ends.
+        if not _TAG_START.match(self.rawdata):
+            self.close()
+
+    def select(self, selector: str, inside: Element | None = None) -> list[Element]:
+        """The matching elements in page order, on the whole page or ``inside`` an element.
+
+        ``tag`` matches any such element, ``tag.a`` one that has the class, and ``tag.a b`` one that has exactly
+        these classes in this order.
+        """
+        found = self._by_selector[selector]
+        if inside is None:
+            return found
+        return found[bisect_left(found, inside.start + 1, key=_START) : bisect_left(found, inside.end, key=_START)]
+
+    def text(self, element: Element) -> str:
         """All text inside an element, with entities decoded and nothing trimmed."""
-        return "".join(map(_decode, self._pieces[element + 1 : self._ends.get(element) : 2]))
+        return "".join(self._texts[element.start : element.end])
 
-    def href(self, element: int) -> str | None:
-        return _TAGS[self._pieces[element]].href
-
-    def first_text(self, selector: str, inside: int = 0) -> str | None:
+    def first_text(self, selector: str, inside: Element | None = None) -> str | None:
         found = self.select(selector, inside)
         return self.text(found[0]) if found else None
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        values = dict(attrs)
+        element, classes = Element(tag, values.get("href"), len(self._texts)), (values.get("class") or "").split()
+        self._texts.append("")
+        self._by_selector[tag].append(element)
+        for name in {*classes, " ".join(classes)}:
+            self._by_selector[f"{tag}.{name}"].append(element)
+        if tag in _CHILDLESS:
+            element.end = len(self._texts)
+        else:
+            self._open.append(element)
+            self._open_tags[tag] += 1
+
+    def handle_endtag(self, tag: str) -> None:
+        while self._open_tags[tag]:
+            element = self._open.pop()
+            element.end = len(self._texts)
+            self._open_tags[element.tag] -= 1
+            if element.tag == tag:
+                break
+
+    def handle_data(self, data: str) -> None:
+        if not (self._open_tags["script"] or self._open_tags["style"]):
+            self._texts.append(data)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featureyard.functions.choices import first_true
 from featureyard.functions.parsing import is_finite
-from featureyard.operators.joins import lookup
+from featureyard.operators.joins import lookup, with_match, without_match
 from featureyard.operators.keyed import latest_per_key
 from featureyard.session import checkpoint
 
@@ -30,6 +30,14 @@ def gazetteer_points(gazetteer: DataFrame) -> DataFrame:
     return usable.groupBy(*ADDRESS).agg(*degrees)
 
 
+def new_points(gazetteer: DataFrame, asked: DataFrame, resolved: DataFrame | None) -> DataFrame:
+    """``gazetteer_points`` for just those ``asked`` streets and numbers that are not ``resolved`` yet."""
+    wanted = with_house_no(asked).select(*ADDRESS).distinct()
+    if resolved is not None:
+        wanted = without_match(wanted, resolved, ADDRESS)
+    return gazetteer_points(with_match(with_house_no(gazetteer), wanted, ADDRESS))
+
+
 def geocode(df: DataFrame, points: DataFrame, addresses_like: DataFrame) -> DataFrame:
     """Add ``lat``, ``lon`` and ``located`` for each row's exact address. A miss never falls back to the street.
 

@@ -74,14 +74,14 @@ def is_trainable() -> Column:
     return F.col(LABEL).isNotNull() & ((F.col("lat") != 0) | (F.col("lon") != 0))
 
 
-def training_view(features: DataFrame) -> DataFrame:
-    """Every row with what models may see, the label, its ``fold`` and its ``split_name``.
-
-    The last fifth of the trainable rows is 'test' and the rest 'train'; other rows are 'unused'.
-    Only the row ids are sorted to find the boundaries, so the features themselves are not shuffled.
-    """
-    ids = number_rows(features.where(is_trainable()).select("row_id"), ["row_id"], "row_no")
-    rows = OrderedSplit.of(ids, "row_id").assign(features.select("row_id", *CATEGORY_INPUTS, *NUMBER_INPUTS, LABEL))
+def training_split(features: DataFrame) -> OrderedSplit:
+    """The last fifth of the trainable rows is 'test'. Only row ids are sorted to find the boundaries."""
+    return OrderedSplit.of(number_rows(features.where(is_trainable()).select("row_id"), ["row_id"], "row_no"), "row_id")
+
+
+def training_view(features: DataFrame, split: OrderedSplit) -> DataFrame:
+    """Every row with what models may see, the label, its ``fold`` and its ``split_name``, or 'unused'."""
+    rows = split.assign(features.select("row_id", *CATEGORY_INPUTS, *NUMBER_INPUTS, LABEL))
     return rows.withColumns({
         "split_name": F.when(is_trainable(), F.col("split_name")).otherwise("unused"),
         "fold": F.when(is_trainable(), F.col("fold")),

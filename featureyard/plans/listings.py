@@ -6,20 +6,20 @@ Python only lifts the raw texts out of each page, once. Every rule about them is
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureyard.functions.choices import first_true
 from featureyard.functions.parsing import blank_to_null, first_digits, to_number, without
-from featureyard.kernels.markup import Page
-from featureyard.operators.batches import convert_columns
+from featureyard.kernels.markup import Element, Page
 from featureyard.operators.columns import in_new_method, type_text_columns
-from featureyard.plans.pages import current_pages
+from featureyard.plans.pages import FETCH_ORDER, read_current_pages, read_every_fetch
 from featureyard.plans.sales import to_floor
 from featureyard.sources.tables import SALE_FIELDS
 
+PAGE_KEY = ("listing_path",)
 # The fact names on a page that fill each column.
 FACT_NAMES = {
     "price": ("Slutpris", "Sista bud"),
@@ -47,8 +47,7 @@ _PAGE = """page struct<
 >"""
 
 
-@dataclass(frozen=True)
-class ListingMarkup:
+class ListingMarkup(NamedTuple):
     """Where a listing page keeps its parts, each as ``tag.class``."""
 
     address: str = "h1.address"
@@ -58,36 +57,41 @@ class ListingMarkup:
     fact_name: str = "div.name"
     fact_value: str = "div.val"
     sale: str = "div.sale"
-    sale_fields: tuple[str, str, str] = ("span.price", "span.day", "span.agency")
+    sale_price: str = "span.price"
+    sale_day: str = "span.day"
+    sale_agency: str = "span.agency"
 
     def read(self, html: str | None) -> dict:
         page = Page(html)
-        boxes = page.select(self.fact_box)
+        boxes, sale_fields = page.select(self.fact_box), (self.sale_price, self.sale_day, self.sale_agency)
         return {
             "address": page.first_text(self.address),
             "subheads": list(map(page.text, page.select(self.subhead))),
             "facts": list(self._facts(page, boxes[0])) if boxes else None,
-            "sales": [
-                tuple(page.first_text(field, sale) for field in self.sale_fields) for sale in page.select(self.sale)
-            ],
+            "sales": [tuple(page.first_text(field, sale) for field in sale_fields) for sale in page.select(self.sale)],
         }
 
-    def _facts(self, page: Page, box: int) -> Iterator[tuple[str, str, str | None]]:
+    def _facts(self, page: Page, box: Element) -> Iterator[tuple[str, str, str | None]]:
         for fact in page.select(self.fact, box):
             name, value = page.first_text(self.fact_name, fact), page.first_text(self.fact_value, fact)
             if name is not None and value is not None:
                 anchors = page.select("a", fact)
-                yield name, value, page.href(anchors[0]) if anchors else None
+                yield name, value, anchors[0].href if anchors else None
 
 
-def parse_pages(pages: DataFrame, markup: ListingMarkup = ListingMarkup()) -> DataFrame:
-    """Replace ``html`` by the struct ``page``, which the other functions here work on."""
-    return convert_columns(pages, ["html"], _PAGE, lambda batch: [markup.read(html) for html in batch.to_pylist()])
+def parse_fetches(listing_pages: DataFrame, markup: ListingMarkup = ListingMarkup()) -> DataFrame:
+    """Every successful fetch with the struct ``page``, which the other functions here work on."""
+    return read_every_fetch(listing_pages, PAGE_KEY, _PAGE, markup.read)
+
+
+def parse_latest(listing_pages: DataFrame, markup: ListingMarkup, only: DataFrame | None = None) -> DataFrame:
+    """``parse_fetches`` for the latest fetch of each listing, or of those in the stored list ``only``."""
+    return read_current_pages(listing_pages, PAGE_KEY, _PAGE, markup.read, only)
 
 
 def parse_current(listing_pages: DataFrame, markup: ListingMarkup = ListingMarkup()) -> DataFrame:
     """The parsed current ``page`` of each ``listing_path``."""
-    return parse_pages(current_pages(listing_pages, ["listing_path"]), markup)
+    return parse_latest(listing_pages, markup).drop(*FETCH_ORDER)
 
 
 def with_headers(parsed: DataFrame) -> DataFrame:

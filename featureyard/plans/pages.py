@@ -1,26 +1,85 @@
-"""What search pages and listing pages have in common: a page may have been fetched many times."""
+"""What search pages and listing pages have in common: a page may have been fetched many times.
+
+HTML is parsed in the tasks that scan it, and only what was read from it is sorted or shuffled.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureyard.kernels.markup import Page
+from featureyard.operators.batches import convert_columns
+from featureyard.operators.joins import with_match
 from featureyard.operators.keyed import latest_per_key
+from featureyard.session import small_table, spread
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+# Lists of pages that are broadcast to spare the parser hold at most this many hashes.
+MAX_LISTED_PAGES = 500_000
+_MANY_FETCHES = 10
+_MAX_OFTEN_FETCHED = 1000
+
+type Reader = Callable[[str | None], object]
+
 
 def successful(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("http_status") == 200)
 
 
-def latest_fetches(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each page's latest successful fetch with its ``html``. It is chosen first, as parsing costs far more."""
-    return latest_per_key(successful(fetches).select(*keys, *FETCH_ORDER, "html"), keys, FETCH_ORDER)
+def read_every_fetch(fetches: DataFrame, keys: Sequence[str], output: str, read: Reader) -> DataFrame:
+    """The keys and order of each successful fetch, and the column ``output`` with what ``read`` finds in it."""
+    return _parsed(_to_parse(fetches, keys), output, read)
+
+
+def read_current_pages(
+    fetches: DataFrame, keys: Sequence[str], output: str, read: Reader, only: DataFrame | None = None
+) -> DataFrame:
+    """``read_every_fetch``, but for the latest fetch of each page. ``only`` is a stored list of the wanted keys."""
+    pages = _without_often_superseded(_to_parse(fetches, keys), successful(fetches), keys)
+    if only is None:
+        return latest_per_key(_parsed(pages, output, read), keys, FETCH_ORDER)
+    if only.count() <= MAX_LISTED_PAGES:
+        key = F.xxhash64(*only.columns)
+        pages = pages.join(F.broadcast(only.select(key.alias("_wanted"))), key == F.col("_wanted"), "left_semi")
+    return with_match(latest_per_key(_parsed(pages, output, read), keys, FETCH_ORDER), only, only.columns)
+
+
+def count_selector_matches(fetches: DataFrame, keys: Sequence[str], selectors: Sequence[str]) -> DataFrame:
+    """Per selector: the current pages, those with a match, all matches, and the first fetch without one."""
+    selectors = sorted(set(selectors))
+
+    def count_matches(html: str | None) -> list[int]:
+        page = Page(html)
+        return [len(page.select(selector)) for selector in selectors]
+
+    pages = read_current_pages(fetches, keys, "matches array<int>", count_matches)
+    found = pages.select("fetch_id", F.posexplode("matches").alias("selector_no", "found")).groupBy("selector_no").agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("found") > 0).alias("matched_pages"),
+        F.sum("found").alias("elements"),
+        F.min(F.when(F.col("found") == 0, F.col("fetch_id"))).alias("example_miss"),
+    )
+    named = small_table(fetches.sparkSession, enumerate(selectors), "selector_no int, selector string")
+    counted = named.join(found, "selector_no", "left").drop("selector_no")
+    return counted.fillna(0, ["pages", "matched_pages", "elements"])
+
+
+def _to_parse(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return spread(successful(fetches).select(*keys, *FETCH_ORDER, "html"))
+
+
+def _parsed(pages: DataFrame, output: str, read: Reader) -> DataFrame:
+    return convert_columns(pages, ["html"], output, lambda batch: list(map(read, batch.to_pylist())))
 
 
-def current_pages(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Just the keys and the ``html`` of ``latest_fetches``."""
-    return latest_fetches(fetches, keys).drop(*FETCH_ORDER)
+def _without_often_superseded(pages: DataFrame, fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the older fetches of the most often fetched pages, which are found without reading any HTML."""
+    page, position = F.struct(*keys), F.struct(*FETCH_ORDER)
+    counts = fetches.groupBy(*keys).agg(F.count("*").alias("fetches"), F.max(position).alias("_latest"))
+    often = counts.where(F.col("fetches") >= _MANY_FETCHES).orderBy(F.desc("fetches")).limit(_MAX_OFTEN_FETCHED)
+    is_superseded = (page == F.col("_page")) & (position < F.col("_latest"))
+    return pages.join(F.broadcast(often.select(page.alias("_page"), "_latest")), is_superseded, "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from featureyard.functions.choices import first_true
 from featureyard.functions.parsing import blank_to_null, to_date, to_number, without
 from featureyard.operators.columns import conform_columns, fill_defaults, null_count, type_text_columns, with_computed
+from featureyard.operators.joins import lookup, without_match
 from featureyard.operators.ordering import number_rows
 from featureyard.operators.profiles import rule_audit
 from featureyard.sources.tables import SALE_FIELDS, SALE_FILE_SCHEMA
@@ -37,6 +38,9 @@ CLEAN_FIELDS = (
 LEDGER_SCHEMA = (
     f"origin string, row_id bigint, {SALE_FILE_SCHEMA}, listing_path string, fetched_at timestamp_ntz, fetch_id bigint"
 )
+# The row ids given to sales from pages. A later page may show another sale under the same link.
+SALE_ID_SCHEMA = "link string, fetch_id bigint, row_id bigint"
+_SALE_ON_PAGE = ("link", "fetch_id")
 
 
 def is_header() -> Column:
@@ -108,7 +112,12 @@ def judge_sales(raw: DataFrame) -> DataFrame:
 
 def clean(raw: DataFrame, *keep: str) -> DataFrame:
     """The sales that break no rule, as the ``keep`` columns and then ``CLEAN_FIELDS``. Needs no shuffle."""
-    kept = judge_sales(raw).where(F.col("broken_rule").isNull())
+    return passing(judge_sales(raw), *keep)
+
+
+def passing(judged: DataFrame, *keep: str) -> DataFrame:
+    """``clean`` for rows that have been through ``judge_sales``."""
+    kept = judged.where(F.col("broken_rule").isNull())
     return kept.withColumn("street_name", street_key(F.col("street_name"))).select(*keep, *CLEAN_FIELDS)
 
 
@@ -148,9 +157,15 @@ def ledger_of_records(records: DataFrame) -> DataFrame:
     return conform_columns(records.withColumn("origin", F.lit("new")), LEDGER_SCHEMA)
 
 
-def with_all_row_ids(ledger: DataFrame) -> DataFrame:
-    """Give the rows that came from pages the next free row ids, in the order of their sale."""
+def next_row_ids(ledger: DataFrame, ids: DataFrame) -> DataFrame:
+    """Further rows for ``ids``: the next free ids for the rows from pages that have none, in the order of sale."""
+    (last_id,) = ids.agg(F.max("row_id")).first()
+    from_pages = ledger.where(F.col("row_id").isNull()).select(*_SALE_ON_PAGE, "sold_date")
+    numbered = number_rows(without_match(from_pages, ids, _SALE_ON_PAGE), ["sold_date", "link"], "row_id")
+    return conform_columns(numbered.withColumn("row_id", F.col("row_id") + (last_id or 0)), SALE_ID_SCHEMA)
+
+
+def with_all_row_ids(ledger: DataFrame, ids: DataFrame) -> DataFrame:
+    """Give the rows that came from pages their ``row_id`` from ``ids``."""
     is_new = F.col("row_id").isNull()
-    (last_id,) = ledger.agg(F.max("row_id")).first()
-    numbered = number_rows(ledger.where(is_new).drop("row_id"), ["sold_date", "link"], "row_id")
-    return ledger.where(~is_new).unionByName(numbered.withColumn("row_id", F.col("row_id") + (last_id or 0)))
+    return ledger.where(~is_new).unionByName(lookup(ledger.where(is_new).drop("row_id"), ids, _SALE_ON_PAGE))

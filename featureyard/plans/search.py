@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureyard.functions.parsing import to_count, to_date, without
 from featureyard.kernels.markup import Page
-from featureyard.operators.batches import convert_columns
 from featureyard.operators.joins import lookup
-from featureyard.plans.pages import current_pages, successful
+from featureyard.plans.pages import read_current_pages, successful
 from featureyard.session import checkpoint
 
+PAGE_KEY = ("district", "page_no")
 HITS_PER_PAGE = 35
 # The address of a result page, from its district and its number.
 PAGE_URL = "/slutpriser/%s?objectType=L%%C3%%A4genhet&page=%d"
@@ -21,8 +21,7 @@ PAGE_URL = "/slutpriser/%s?objectType=L%%C3%%A4genhet&page=%d"
 _PAGES_PER_BLOCK = 10_000
 
 
-@dataclass(frozen=True)
-class SearchMarkup:
+class SearchMarkup(NamedTuple):
     """Where a result page keeps its parts, each as ``tag.class``."""
 
     hit_count: str = "span.hits"
@@ -33,19 +32,20 @@ class SearchMarkup:
         page = Page(html)
         return {
             "hits": page.first_text(self.hit_count),
-            "links": list(filter(None, map(page.href, page.select(self.link)))),
+            "links": [anchor.href for anchor in page.select(self.link) if anchor.href],
             "dates": list(map(page.text, page.select(self.sold_date))),
         }
 
 
-def parse_results(search_pages: DataFrame, markup: SearchMarkup = SearchMarkup()) -> DataFrame:
-    """Per current page: ``hits``, the arrays ``links`` and ``sold_dates``, and ``newest_date``."""
-    parsed = convert_columns(
-        current_pages(search_pages, ["district", "page_no"]),
-        ["html"],
-        "page struct<hits: string, links: array<string>, dates: array<string>>",
-        lambda pages: [markup.read(html) for html in pages.to_pylist()],
-    )
+def parse_results(
+    search_pages: DataFrame, markup: SearchMarkup = SearchMarkup(), only: DataFrame | None = None
+) -> DataFrame:
+    """Per current page: ``hits``, the arrays ``links`` and ``sold_dates``, and ``newest_date``.
+
+    ``only`` is a stored list of the wanted districts.
+    """
+    page = "page struct<hits: string, links: array<string>, dates: array<string>>"
+    parsed = read_current_pages(search_pages, PAGE_KEY, page, markup.read, only)
     return parsed.select(
         "district",
         "page_no",
@@ -90,9 +90,11 @@ def links_since(results: DataFrame, cutoff: Column) -> DataFrame:
     return recent.select(F.explode("links").alias("listing_path")).distinct()
 
 
-def crawl_progress(search_pages: DataFrame, stored_listings: DataFrame, listing_pages: DataFrame) -> DataFrame:
+def crawl_progress(
+    search_pages: DataFrame, stored_listings: DataFrame, listing_pages: DataFrame, markup: SearchMarkup
+) -> DataFrame:
     """Per district: pages planned and missing, and listings found, not yet stored, and ready to extract."""
-    results = checkpoint(parse_results(search_pages).select("district", "page_no", "hits", "links"))
+    results = checkpoint(parse_results(search_pages, markup).select("district", "page_no", "hits", "links"))
 
     plans = results.where(F.col("page_no") == 1).select("district", page_count(F.col("hits")).alias("planned"))
     planned = F.max("planned").cast("bigint")

@@ -27,8 +27,8 @@ class Delimited:
 
     With ``keep_empty_text``, a field written as ``""`` is empty text instead.
 
-    Values may hold line breaks, so a file cannot be split between tasks. ``rows_per_file`` keeps the files
-    small enough for that not to matter.
+    If values may hold ``line_breaks``, a file cannot be split between tasks. ``rows_per_file`` keeps written
+    files small enough for that not to matter.
     """
 
     sep: str = ","
@@ -36,6 +36,7 @@ class Delimited:
     keep_empty_text: bool = False
     partition_by: tuple[str, ...] = ()
     rows_per_file: int = 250_000
+    line_breaks: bool = True
 
     def _options(self) -> dict[str, str | bool]:
         return {
@@ -54,8 +55,8 @@ class Delimited:
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
         # The reader puts ``nullValue`` in for a bare empty field, and turns whatever equals it into null.
         null_value = "\0null\0" if self.keep_empty_text else ""
-        reader = spark.read.schema(schema).options(multiLine=True, nullValue=null_value, **self._options())
-        return reader.csv(list(paths))
+        reader = spark.read.options(multiLine=self.line_breaks, nullValue=null_value, **self._options())
+        return reader.schema(schema).csv(list(paths))
 
 
 type Layout = Parquet | Delimited

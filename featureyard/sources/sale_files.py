@@ -8,21 +8,39 @@ from pyspark.sql import functions as F
 from featureyard.operators.columns import conform_columns
 from featureyard.operators.encoding import ordinal_encode
 from featureyard.operators.ordering import number_rows
+from featureyard.sources.deliveries import read_by_header
 from featureyard.sources.layouts import SEMICOLONS
-from featureyard.sources.tables import SALE_FILE_SCHEMA, SCHEMAS
+from featureyard.sources.tables import SALE_FIELDS, SALE_FILE_SCHEMA, SCHEMAS
+
+# The labels that a scraper gives the columns of a sales file, in file order.
+SCRAPER_LABELS = (
+    "link", "area", "streetName", "number", "sqm", "rooms", "Slutpris", "Utropspris", "Prisutveckling",
+    "Såld eller borttagen", "Slutpris/m²", "Dagar till salu", "Avgift", "Bostadstyp", "Driftskostnad", "Våning",
+    "Byggår", "BRF", "brfLink", "Energiklass", "agency",
+)
+MERGED_FIELDS = ("row_id", "line_no", "file_no", *SALE_FIELDS)
+
+_SCHEMAS = {
+    ";".join(("row_id", "file_no", *SALE_FIELDS)): SCHEMAS["raw_sales"],
+    ";".join(MERGED_FIELDS): f"row_id bigint, line_no bigint, file_no int, {SALE_FILE_SCHEMA}",
+    ";".join(SALE_FIELDS): SALE_FILE_SCHEMA,
+    ";".join(SCRAPER_LABELS): SALE_FILE_SCHEMA,
+}
 
 
 def read_sale_files(spark: SparkSession, path: str) -> DataFrame:
-    """A file, folder or glob of sales files as the raw sales table. Columns go by position, not by their labels.
+    """A file, folder or glob of sales files as the raw sales table. Any other header is an ``UnknownLayout``.
 
-    Exports of that table start with ``row_id`` and ``file_no``. Files straight from a scraper do not: they are
-    numbered in the order of their paths, and their lines in the order in which they stand.
+    Exports of that table and merged files bring their ``row_id`` and ``file_no``. Files straight from a scraper do
+    not: they are numbered in the order of their paths, and their lines in the order in which they stand.
     """
-    header = spark.read.text(path).first()
-    if header is None or header.value.startswith("row_id;"):
-        return SEMICOLONS.read(spark, [path], SCHEMAS["raw_sales"])
-    # A file is never split between tasks, so the ids rise with its lines.
-    places = {"file_no": F.col("_metadata.file_path"), "line": F.monotonically_increasing_id()}
-    lines = SEMICOLONS.read(spark, [path], SALE_FILE_SCHEMA).withColumns(places)
-    numbered = ordinal_encode(number_rows(lines, list(places), "row_id"), {"file_no": "file_no"})
+    lines = read_by_header(spark, path, SEMICOLONS, _SCHEMAS)
+    if "row_id" in lines.columns:
+        return conform_columns(lines, SCHEMAS["raw_sales"])
+    places = {
+        "file_no": F.col("_metadata.file_path"),
+        "block": F.col("_metadata.file_block_start"),
+        "line": F.monotonically_increasing_id(),
+    }
+    numbered = ordinal_encode(number_rows(lines.withColumns(places), list(places), "row_id"), {"file_no": "file_no"})
     return conform_columns(numbered.withColumn("file_no", F.col("file_no") + 1), SCHEMAS["raw_sales"])

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from featureyard.jobs.crawl import stored_raw_sales
 from featureyard.jobs.housing import read_economy
 from featureyard.jobs.sales import LEDGER_FIELDS, sales_ledger
-from featureyard.operators.joins import with_match, without_match
 from featureyard.operators.keyed import latest_per_key, newer_than
 from featureyard.plans import addresses, housing, listings, sales
-from featureyard.plans.addresses import ADDRESS
-from featureyard.plans.pages import FETCH_ORDER, successful
+from featureyard.plans.listings import ListingMarkup
+from featureyard.plans.pages import FETCH_ORDER
 from featureyard.session import checkpoint, spread
 from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import read_table, stream_table
@@ -26,16 +25,20 @@ from featureyard.workspace import Workspace
 _LISTING = ["listing_path"]
 
 
-def fresh_records(pages: DataFrame, stored: DataFrame) -> DataFrame:
+def fresh_records(pages: DataFrame, stored: DataFrame, markup: ListingMarkup) -> DataFrame:
     """Ledger rows from each listing's newest usable page in ``pages``, if that is newer than what is stored."""
-    fetches = successful(pages).select(*_LISTING, *FETCH_ORDER, "html")
-    parsed = listings.parse_pages(newer_than(fetches, stored, _LISTING, FETCH_ORDER, keys_like=fetches).distinct())
-    newest = latest_per_key(parsed.where(listings.why_no_records().isNull()), _LISTING, FETCH_ORDER)
-    return sales.ledger_of_records(listings.sale_records(newest))
+    usable = listings.parse_fetches(pages, markup).where(listings.why_no_records().isNull())
+    newest = checkpoint(latest_per_key(usable, _LISTING, FETCH_ORDER))
+    return sales.ledger_of_records(listings.sale_records(newer_than(newest, stored, _LISTING, FETCH_ORDER)))
 
 
 def stream_sales_refresh(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    listing_markup: ListingMarkup = ListingMarkup(),
 ) -> DataFrame:
     """Replace each listing's stored sales by those on its newest usable page, as page files arrive."""
     workspace = Workspace(spark, work_dir)
@@ -43,13 +46,18 @@ def stream_sales_refresh(
     return drain(
         stream_table(spark, data_dir, "listing_pages", files_per_batch),
         workspace.stream_checkpoint("sales_refresh"),
-        lambda pages, _: ledger.add(fresh_records(pages, ledger.read())),
+        lambda pages, _: ledger.add(fresh_records(pages, ledger.read(), listing_markup)),
         ledger,
     ).select(*LEDGER_FIELDS)
 
 
 def stream_housing_features(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    listing_markup: ListingMarkup = ListingMarkup(),
 ) -> DataFrame:
     """Fold arriving listing pages into a housing feature table that always equals a full rebuild."""
     workspace = Workspace(spark, work_dir)
@@ -63,7 +71,7 @@ def stream_housing_features(
         return housing.housing_features(ledger_rows, economy, points, *provenance)
 
     def fold(pages: DataFrame, _: str) -> None:
-        records = checkpoint(fresh_records(pages, table.read()))
+        records = checkpoint(fresh_records(pages, table.read(), listing_markup))
         # A row without an origin stands for the fetch itself. It replaces the listing's earlier rows, and keeps
         # older pages out, even when cleaning drops every sale on the page.
         fetches = records.select(*_LISTING, *FETCH_ORDER).distinct()
@@ -89,10 +97,7 @@ def _live_table(workspace: Workspace) -> StoredTable:
 def _resolve_addresses(workspace: Workspace, asked: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """All points resolved so far, after asking the gazetteer for just those addresses that have none yet."""
     resolved = workspace.table("resolved_addresses")
-    wanted = addresses.with_house_no(asked)
-    if resolved.exists():
-        wanted = without_match(wanted, resolved.read(), ADDRESS)
-    resolved.add(addresses.gazetteer_points(with_match(addresses.with_house_no(gazetteer), wanted, ADDRESS)))
+    resolved.add(addresses.new_points(gazetteer, asked, resolved.read() if resolved.exists() else None))
     return resolved.read()
 
 

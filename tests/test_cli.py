@@ -35,7 +35,7 @@ def test_a_result_is_written_or_shown(spark, run, tables, tmp_path, capsys):
 
 
 def test_an_unknown_model_ends_the_run_with_a_message(run, small_dir):
-    with pytest.raises(SystemExit, match="No model named 'survival_knn'"):
+    with pytest.raises(SystemExit, match="No model named 'survival_serving'"):
         run("survival-batch-inference", "--data-dir", small_dir, "--model-version", 3)
 
 

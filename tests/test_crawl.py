@@ -1,12 +1,17 @@
 """Search pages and listing pages. The pages are made up, and some are deliberately broken."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from featureyard.jobs import crawl
+from featureyard.jobs.sales import daily_sales_refresh
+from featureyard.plans.listings import ListingMarkup
+from featureyard.plans.search import SearchMarkup
 from featureyard.sources.tables import SALE_FIELDS
+from featureyard.streaming.listings import stream_sales_refresh
 from tests.support import column, later, listing_html, read_arrow, rows, search_html
 
 
@@ -149,3 +154,27 @@ def test_each_sale_is_a_record_and_pages_without_any_are_listed(spark, tables, w
     ]
     file = next(Path(*workspace.table("extracted_sales").paths()).glob("*.csv"))
     assert file.read_text().splitlines()[0] == ";".join(SALE_FIELDS)
+
+
+def test_jobs_and_streams_read_a_site_with_other_class_names(spark, tables):
+    page = listing_html(["7 kr"]).replace('"sale"', '"ui sale wide"').replace('"price"', '"amount"')
+    tables.add("listing_pages", dict(html=page + '<div class="sale ui wide"></div><div class="ui sale wide x"></div>'))
+    tables.add("search_pages", dict(html=search_html(["/a"], ["2022-11-01"]).replace('"hit"', '"result"')))
+    markup = ListingMarkup(sale="div.ui sale wide", sale_price="span.amount")
+    for job in (
+        crawl.extract_sale_records,
+        partial(daily_sales_refresh, search_markup=SearchMarkup(link="a.result")),
+        stream_sales_refresh,
+    ):
+        assert rows(job(spark, tables.dir, listing_markup=markup), "link", "price") == [("0-/a", "7")]
+
+
+def test_selectors_are_counted_on_current_pages_only(spark, tables):
+    old = [dict(fetched_at=later(-minutes), html='<h1 class="address">') for minutes in range(1, 21)]
+    current = dict(fetch_id=50, html='<div class="ui sale wide"><DIV class=sale></div><div class="Sale">')
+    others = dict(fetch_id=60, listing_path="/null"), dict(fetch_id=70, listing_path="/failed", http_status=500)
+    tables.add("listing_pages", *old, current, current, *others)
+    found = {row[:2]: row[2:] for row in rows(crawl.selector_coverage(spark, tables.dir))}
+    assert len(found) == 14 and found["search", "a.hit"] == (0, 0, 0, None)
+    assert found["listing", "h1.address"] == (2, 0, 0, 50)
+    assert (found["listing", "div.sale"], found["listing", "div.ui sale wide"]) == ((2, 1, 2, 60), (2, 1, 1, 60))

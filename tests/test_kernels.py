@@ -41,7 +41,7 @@ def texts(page: Page, selector: str) -> list[str]:
 def assert_agrees_with_the_standard_parser(html: str) -> None:
     page, expected = Page(html), brute_force.ElementTexts(html).found
     for selector in {*expected, "div.sale", "a.hit", "p.a"}:
-        found = [{"text": page.text(element), "href": page.href(element)} for element in page.select(selector)]
+        found = [{"text": page.text(element), "href": element.href} for element in page.select(selector)]
         assert found == expected[selector]
 
 

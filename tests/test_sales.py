@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from featureyard.jobs import crawl, market, sales
+from featureyard.sources.sale_files import SCRAPER_LABELS
 from featureyard.sources.tables import SALE_FIELDS
 from tests.support import listing_html, rows, search_html
 
@@ -64,7 +65,7 @@ def test_delivered_files_are_merged_in_file_order(spark, tables, delivered):
 
 
 def test_files_straight_from_scrapers_get_their_numbers_from_their_order(spark, tables, tmp_path):
-    header = "link;area;streetName" + ";" * 18
+    header = ";".join(SCRAPER_LABELS)
     for name, count in {"b": 300, "a": 2}.items():
         lines = [f"{count - at}-/{name}" + ";" * 20 for at in range(count)]
         (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines, header]))

@@ -11,6 +11,7 @@ from featureyard.operators.joins import lookup, with_match, without_match
 from featureyard.operators.ordering import number_rows
 from featureyard.plans import listings
 from featureyard.plans.housing import housing_features
+from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import read_table
 from tests.support import assert_matches_statement, rows
 
@@ -56,6 +57,31 @@ def test_no_cross_joins_no_global_windows_and_each_page_parsed_once(spark, small
     assert plan.count("MapInArrow") == (name in PAGE_JOBS)
 
 
+@pytest.mark.parametrize("name", [*PAGE_JOBS, "selector_coverage"])
+def test_html_from_many_files_is_neither_sorted_nor_shuffled(spark, tables, plan_of, name):
+    for _ in range(spark.sparkContext.defaultParallelism):
+        tables.add("search_pages", {})
+        tables.add("listing_pages", {})
+    steps = re.split(r"\n\(\d+\) ", plan_of(all_jobs()[name](spark, tables.dir), "formatted"))[1:]
+    with_html = {step.split()[0] for step in steps if "html#" in step}
+    assert "MapInArrow" in with_html and not any(re.search("Exchange|Sort|Aggregate", step) for step in with_html)
+
+
+def test_a_narrow_read_of_an_updated_table_with_a_hot_key_scans_few_columns(session_with, tmp_path, plan_of):
+    session = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = StoredTable(session, str(tmp_path), key=["key"])
+    wide = session.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS wanted", "string(id) AS ballast")
+    table.publish(wide)
+    table.add(wide.where("wanted = 1"))
+    plan = plan_of(table.read().select("wanted"), "formatted")
+    assert "_lane" in plan and "ballast" not in plan
+
+
+def test_no_lanes_are_added_without_a_hot_key(session_with, plan_of):
+    even = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"}).range(50_000)
+    assert "_lane" not in plan_of(with_match(even, even, ["id"], keys_like=even))
+
+
 def test_cleaning_needs_no_shuffle_and_reads_only_what_is_used(spark, small_dir, plan_of):
     plan = plan_of(sales.clean_sales(spark, small_dir).select("agency"), "formatted")
     assert "Exchange" not in plan and "agency" in plan and not re.search("brf|monthly_fee|energy_class", plan)
