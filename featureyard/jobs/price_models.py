@@ -9,13 +9,13 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureyard.jobs.housing import stored_features
+from featureyard.jobs.housing import stored_training_view
 from featureyard.models import tuning
 from featureyard.models.linear import LinearRule
-from featureyard.models.price import Boosting, PriceModel, fit_boosted, fit_stack
+from featureyard.models.price import Bagging, Boosting, PriceModel, fit_boosted, fit_stack, stack_learners
 from featureyard.operators.keyed import union_tables
 from featureyard.operators.metrics import regression_metrics
-from featureyard.plans.housing import CATEGORY_INPUTS, LABEL, training_view
+from featureyard.plans.housing import CATEGORY_INPUTS, LABEL
 from featureyard.session import checkpoint, side_by_side, small_table
 from featureyard.workspace import Workspace
 
@@ -35,7 +35,7 @@ class PriceTrainer:
 
     def __init__(self, workspace: Workspace, data_dir: str) -> None:
         self.workspace = workspace
-        self.view = training_view(stored_features(workspace, data_dir))
+        self.view = stored_training_view(workspace, data_dir)
 
     def split(self, *names: str) -> DataFrame:
         return self.view.where(F.col("split_name").isin(*names))
@@ -53,8 +53,8 @@ class PriceTrainer:
         scored = model.transform(self.split("train", "test")).select(*_SCORED_FIELDS)
         return self._register(name, model, scored, {**boosting._asdict(), "categories": model.inputs.categories})
 
-    def stack(self, held_out_folds: int = 1) -> Trained:
-        model, rmse = fit_stack(self.split("train"), held_out_folds=held_out_folds)
+    def stack(self, boosting: Boosting = Boosting(), bagging: Bagging = Bagging()) -> Trained:
+        model, rmse, rows = fit_stack(self.split("train"), stack_learners(boosting, bagging))
         leaders = [(name, rmse[name], model.combiner.weights.get(name)) for name in sorted(rmse, key=rmse.get)]
         leaderboard = small_table(self.workspace.spark, leaders, "member string, rmse double, weight double")
         self.workspace.table("price_leaderboard").publish(leaderboard.coalesce(1))
@@ -62,8 +62,8 @@ class PriceTrainer:
         best = min(model.members, key=lambda name: rmse.get(name, 0.0), default="prediction")
         scored = model.transform(self.split("train", "test"), keep_members=True)
         scored = scored.select(*_SCORED_FIELDS, F.col(best).alias("member_prediction"))
-        settings = {"held_out_folds": held_out_folds, "held_out_rmse": rmse, "best_member": best}
-        return self._register(MODEL_NAMES["stack"], model, scored, settings)
+        found = {"held_out_rows": rows, "held_out_rmse": rmse, "best_member": best}
+        return self._register(MODEL_NAMES["stack"], model, scored, boosting._asdict() | bagging._asdict() | found)
 
     def _register(self, name: str, model: PriceModel, scored: DataFrame, settings: Mapping[str, Any]) -> Trained:
         scored = checkpoint(scored)
@@ -109,10 +109,15 @@ def train_numeric_price_model(
 
 
 def train_stacked_price_model(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, held_out_folds: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    boosting: Boosting = Boosting(),
+    bagging: Bagging = Bagging(),
 ) -> DataFrame:
     """Train and register a stack of regressors with a leaderboard; return its and its best member's predictions."""
-    return PriceTrainer(Workspace(spark, work_dir), data_dir).stack(held_out_folds).scored
+    return PriceTrainer(Workspace(spark, work_dir), data_dir).stack(boosting, bagging).scored
 
 
 def tune_price_model(
@@ -144,7 +149,7 @@ def boosting_error_curve(
     boosting: Boosting = Boosting(max_depth=4, trees=30, learning_rate=0.1),
 ) -> DataFrame:
     """Track train and test error after every tree of the numeric model, to see how many trees it needs."""
-    curves = tuning.error_curve(training_view(stored_features(Workspace(spark, work_dir), data_dir)), boosting)
+    curves = tuning.error_curve(stored_training_view(Workspace(spark, work_dir), data_dir), boosting)
     (train_rows, train_errors), (test_rows, test_errors) = curves["train"], curves["test"]
     return small_table(
         spark,

@@ -86,7 +86,7 @@ class PriceInputs:
         curves = _curves()
         logs = filled.withColumns({**curves, LABEL: _log_of(LABEL)})
         inputs = replace(inputs, trend=LinearRule.fit(logs, [*inputs._filled, *curves], LABEL, ridge=1e-4))
-        return inputs, checkpoint(inputs._assemble(filled).select("features", LABEL))
+        return inputs, inputs._assemble(filled).select("features", LABEL)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the vector ``features``."""

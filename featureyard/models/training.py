@@ -12,7 +12,7 @@ from featureyard.session import checkpoint
 
 # Trees run a Spark job per level, so small sets want few tasks; large ones want tasks of a fixed size.
 _SMALL_SET_TASKS = 8
-_MAX_ROWS_PER_TASK = 1_000_000
+_MAX_ROWS_PER_TASK = 100_000
 
 
 def with_vector(df: DataFrame, inputs: Sequence[str]) -> DataFrame:

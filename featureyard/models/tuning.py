@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from featureyard.models.price import Boosting
 from featureyard.models.price_inputs import PriceInputs
+from featureyard.operators.keyed import union_tables
 from featureyard.operators.splits import FOLDS
 from featureyard.plans.housing import CATEGORY_INPUTS, LABEL
-from featureyard.session import side_by_side
+from featureyard.session import checkpoint, side_by_side
 
 
 class Grid(NamedTuple):
@@ -60,7 +61,7 @@ def _score_fold(train: DataFrame, grid: Grid, fold: int) -> list[FoldScore]:
     rows, variance = held_out.agg(F.count("*"), F.var_pop(LABEL)).first()
     if seen is None or not variance:
         return [FoldScore(Boosting(*settings), fold, rows, None) for settings in product(*grid)]
-    unseen = inputs.transform(held_out)
+    unseen = checkpoint(inputs.transform(held_out).select("features", LABEL))
 
     def score_lengths(depth: int, rate: float) -> list[FoldScore]:
         errors = Boosting(depth, max(grid.trees), rate).estimator().fit(seen).evaluateEachIteration(unseen, "squared")
@@ -82,17 +83,29 @@ def mean_scores(scores: Sequence[FoldScore]) -> dict[Boosting, float | None]:
 
 
 def error_curve(view: DataFrame, boosting: Boosting) -> dict[str, tuple[int, list[float | None]]]:
-    """Per split: its rows, and the RMSE of the numeric model after 0, 1, ... trees. No trees means the mean price."""
-    splits = {name: view.where(F.col("split_name") == name) for name in ("train", "test")}
-    inputs, seen = PriceInputs.fit(splits["train"], ())
-    (mean,) = splits["train"].agg(F.avg(LABEL)).first()
-    model = None if seen is None else boosting.estimator().fit(seen)
-
-    def curve(split: DataFrame) -> tuple[int, list[float | None]]:
-        rows, start = split.agg(F.count("*"), F.avg((F.col(LABEL) - F.lit(mean)) ** 2)).first()
-        if start is None:
-            return rows, [None] * (boosting.trees + 1)
-        squared_errors = [start, *model.evaluateEachIteration(inputs.transform(split), "squared")]
-        return rows, list(map(math.sqrt, squared_errors))
-
-    return dict(zip(splits, side_by_side(view.sparkSession, [partial(curve, split) for split in splits.values()])))
+    """Per split: its rows, and the RMSE of the numeric model after 0, 1, ... trees.
+
+    Boosting starts from the mean price and shrinks every tree. MLlib's own boosting cannot shrink its first tree, so
+    here each tree is fitted to the residuals in turn.
+    """
+    is_train, test = F.col("split_name") == "train", view.where(F.col("split_name") == "test")
+    inputs, seen = PriceInputs.fit(view.where(is_train), ())
+    if seen is None:
+        unknown = [None] * (boosting.trees + 1)
+        return {"train": (0, unknown), "test": (test.count(), unknown)}
+    (mean,) = seen.agg(F.avg(LABEL)).first()
+    splits = {"train": seen, "test": inputs.transform(test)}
+    errors = F.array(F.col(LABEL) - mean).alias("errors")
+    rows = union_tables([splits[name].select(F.lit(name).alias("split_name"), "features", errors) for name in splits])
+
+    residual = F.element_at("errors", -1)
+    for _ in range(boosting.trees):
+        rows = checkpoint(rows)
+        tree = boosting.single_tree("residual").fit(rows.where(is_train).withColumn("residual", residual))
+        smaller = residual - boosting.learning_rate * F.col("prediction")
+        rows = tree.transform(rows).withColumn("errors", F.array_append("errors", smaller)).drop("prediction")
+
+    by_round = rows.select("split_name", F.posexplode("errors").alias("trees", "error")).groupBy("split_name", "trees")
+    found = sorted(by_round.agg(F.count("*").alias("rows"), F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse")).collect())
+    curves = {name: [point for point in found if point.split_name == name] for name in splits}
+    return {name: (points[0].rows, [point.rmse for point in points]) for name, points in curves.items()}

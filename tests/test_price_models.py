@@ -86,6 +86,11 @@ def test_the_stack_is_about_as_good_as_its_best_member(scored, shared):
     ]
 
 
+def test_every_train_row_reaches_the_combiner(scored, shared, split):
+    settings = shared.models.card(MODEL_NAMES["stack"])["settings"]
+    assert settings["held_out_rows"] == (split.split_name == "train").sum()
+
+
 def test_neither_test_rows_nor_file_layout_influence_the_stack(spark, small_dir, tables):
     before = price_models.train_stacked_price_model(spark, small_dir)
     assert _error_against_the_mean(before.toPandas()) < 0.7
@@ -126,6 +131,7 @@ def test_the_error_curve_starts_at_the_mean_and_never_rises(spark, medium_dir, s
     start = (0, len(train), len(test), train.std(ddof=0), math.sqrt(((test - train.mean()) ** 2).mean()))
     assert tuple(curve.iloc[0]) == pytest.approx(start)
     assert len(curve) == 31 and curve.train_rmse.is_monotonic_decreasing and curve.train_rmse.iloc[-1] < 0.5 * start[3]
+    assert (curve.train_rmse.pct_change().dropna() >= -0.1).all()
 
 
 def test_models_are_compared_on_the_same_rows(spark, medium_dir, shared, scored, split):
