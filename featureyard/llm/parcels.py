@@ -118,6 +118,8 @@ def _planes(entries: np.ndarray) -> bytes:
 
 
 def _unpack(parcels: pa.Table) -> np.ndarray:
+    """The entries, in an order that does not depend on how the parcels arrived. A repeated task sends the same on."""
+    parcels = parcels.sort_by("packed")
     fields, sizes = parcels["n_fields"][0].as_py(), parcels["n_entries"].to_pylist()
     entries, at = np.empty((fields, sum(sizes)), np.int64), 0
     for size, packed in zip(sizes, parcels["packed"]):

@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 from featureyard.llm.arrays import offsets_of, text_function
 from featureyard.llm.byte_pairs import BytePairs
 from featureyard.llm.tables import one_per_id, shuffle_partitions
-
-# The published split pattern of the 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from featureyard.sources.vocabulary import SPLIT_PATTERN
 
 # A reading that starts in the middle of a text can be wrong about boundaries only before this character.
 _IN_STEP_AFTER = 4

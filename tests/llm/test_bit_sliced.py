@@ -14,7 +14,8 @@ def vectors(spark, pairs):
 def brute_force(embeddings, k):
     whole = {vec_id: [math.floor(64 * x) for x in vector] for vec_id, vector in embeddings}
     for query_id, query in sorted(whole.items()):
-        ranked = sorted((-sum(a * b for a, b in zip(query, whole[other])), other) for other in whole.keys() - {query_id})
+        others = whole.keys() - {query_id}
+        ranked = sorted((-sum(a * b for a, b in zip(query, whole[other])), other) for other in others)
         yield from ((query_id, rank, other, -score) for rank, (score, other) in enumerate(ranked[:k], 1))
 
 
@@ -49,4 +50,5 @@ def test_odd_vectors(spark):
 
 def test_empty_sides_and_a_lone_row_give_no_hits(spark):
     none, one = vectors(spark, []), vectors(spark, [(1, [0.5])])
-    assert all(search(build_index(index), queries).isEmpty() for index, queries in [(none, one), (one, none), (one, one)])
+    for index, queries in [(none, one), (one, none), (one, one)]:
+        assert search(build_index(index), queries).isEmpty()

@@ -9,9 +9,14 @@ from tests.support import rows
 
 
 def brute_force(texts, width=5, percent=80):
-    all_words = [words_of(lowered(text)) for text in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words} for words in all_words]
-    partners = [[no for no, other in enumerate(sets) if own and 100 * len(own & other) >= percent * len(own | other)] for own in sets]
+    sets = [
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
+        for words in map(words_of, map(lowered, texts))
+    ]
+    partners = [
+        [no for no, other in enumerate(sets) if own and 100 * len(own & other) >= percent * len(own | other)]
+        for own in sets
+    ]
     roots = list(range(len(texts)))
     for _ in texts:
         roots = [min([root, *(roots[no] for no in near)]) for root, near in zip(roots, partners)]

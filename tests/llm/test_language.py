@@ -33,7 +33,7 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
         return np.roll(encoder.bind(np.array([[ord(char)]]))[0], 8 * turns)
 
     grams = Counter(zip(letters, letters[1:], letters[2:]))
-    expected = sum(count.bit_length() * letter(a, 2) * letter(b, 1) * letter(c, 0) for (a, b, c), count in grams.items())
+    expected = sum(n.bit_length() * letter(a, 2) * letter(b, 1) * letter(c, 0) for (a, b, c), n in grams.items())
     profiles = encoder.profiles(pa.array(["12", "Abab, abab... ÉBAB", None]), np.arange(3), 3)
     assert np.array_equal(profiles, [0 * expected, expected, 0 * expected])
 

@@ -28,7 +28,8 @@ NOTICES = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_licence_model(documents(spark, [*ODD_TEXTS, "All rights reserved.", *[prose(no, 30) for no in range(99)]]))
+    ordinary = [prose(no, 30) for no in range(99)]
+    return fit_licence_model(documents(spark, [*ODD_TEXTS, "All rights reserved.", *ordinary]))
 
 
 def test_job_finds_the_notices_of_the_corpus_and_nothing_else(spark, medium_dir):
@@ -49,7 +50,8 @@ def test_notices_deep_in_a_long_text_and_across_wrapped_lines(spark, model):
     text = f"{prose(0, 20_000)}\n\nReleased under\nthe MIT\nLicense.\n\n{prose(1, 9)}\n\nAll rights reserved."
     found = model.scan(documents(spark, [text]), separator=r"\n\s*\n").first()
     assert found.licences == ["MIT", "proprietary"]
-    assert [(one.paragraph_no, one.template_match, one.confirmed) for one in found.findings] == [(1, 1, True), (3, 1, True)]
+    findings = [(one.paragraph_no, one.template_match, one.confirmed) for one in found.findings]
+    assert findings == [(1, 1, True), (3, 1, True)]
 
 
 def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
@@ -67,7 +69,8 @@ def test_odd_and_repeated_rows(spark, model):
 def test_an_empty_corpus_still_gives_a_model(spark):
     model = fit_licence_model(documents(spark, []))
     assert model.scan(documents(spark, [])).isEmpty()
-    assert column(model.scan(documents(spark, ["Released under the MIT License.", ""])), "licence") == ["MIT", "unknown"]
+    found = model.scan(documents(spark, ["Released under the MIT License.", ""]))
+    assert column(found, "licence") == ["MIT", "unknown"]
 
 
 def test_scanning_needs_neither_python_nor_a_shuffle(spark, model, medium_dir, capsys):

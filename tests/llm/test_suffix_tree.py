@@ -36,7 +36,8 @@ def plain_tree(texts, settings):
         predictions[context] = {word: own.get(word, rest * parent[word]) for word in words}
         assert sum(predictions[context].values()) == pytest.approx(1)
         divergence = sum(share * math.log(share / parent[word]) for word, share in predictions[context].items())
-        if divergence >= settings.min_divergence and 2 * counts[context] * divergence > settings.min_statistic * len(own):
+        is_significant = 2 * counts[context] * divergence > settings.min_statistic * len(own)
+        if is_significant and divergence >= settings.min_divergence:
             retained.update(context[start:] for start in range(len(context)))
 
     def probability(history, word):

@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 
 from featureyard.llm import jobs
 from featureyard.llm.byte_pairs import BytePairs
-from featureyard.llm.tokens import SPLIT_PATTERN, decode, encode_documents
+from featureyard.llm.tokens import decode, encode_documents
+from featureyard.sources.vocabulary import SPLIT_PATTERN
 from tests.llm.support import ODD_TEXTS, documents, table
 from tests.support import column, read_arrow, rows
 
@@ -29,7 +30,8 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def expected_ids():
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, RANK_FILE.read_bytes().splitlines())}
+    lines = map(bytes.split, RANK_FILE.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
@@ -42,7 +44,7 @@ def test_job_agrees_with_tiktoken_and_round_trips(spark, medium_dir, expected_id
     assert rows(jobs.encode_and_decode(spark, medium_dir)) == sorted(expected)
 
 
-@settings(deadline=None)
+@settings(deadline=None, database=None)
 @given(st.text() | st.text("aehrst", min_size=49, max_size=300) | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_merges_of_short_and_long_pieces(vocabulary, expected_ids, text):
     ids = vocabulary.encode(pa.array([regex.findall(SPLIT_PATTERN, text)], pa.list_(pa.string())))

@@ -43,8 +43,9 @@ def test_job_matches_sql(spark, medium_dir):
 
 def test_every_page_comes_back_exactly_and_copies_are_revisits(spark, folder):
     read = Archive(spark, str(folder)).read_urls(pages(spark, PAGES))
+    revisits = dict.fromkeys(range(39), ("revisit", 39))
     assert rows(read) == sorted(
-        (no, url, *(("revisit", 39) if 0 <= no < 39 else ("response", None)), "2024-05-06T00:00:00Z", (html or "").encode())
+        (no, url, *revisits.get(no, ("response", None)), "2024-05-06T00:00:00Z", (html or "").encode())
         for no, url, html in PAGES
     )
 
