@@ -9,7 +9,9 @@
 4. On a visit each member is a query. Its overlap with the other group's union bounds its similarity to everything
    in that group, and the group is opened only for the queries whose bound reaches the threshold.
 
-A visit returns link counts and a spanning forest, never the linked pairs themselves.
+A visit returns link counts and a spanning forest, never the linked pairs themselves. Near copies that fill many
+groups would need a visit for each pair of those. Where a lower bound proves that they all link (see ``cliques``),
+their links are counted instead, and their groups visit only the groups outside the clique.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureyard.llm.arrays import as_lists, mix, number_values, offsets_of, runs, tally, text_function
+from featureyard.llm.cliques import find_cliques
 from featureyard.llm.components import connected_components
 from featureyard.llm.parcels import Parcels, bucket_count
 from featureyard.llm.scratch import Scratch, settle
@@ -38,7 +41,8 @@ from featureyard.operators.joins import lookup
 MAX_GROUP_TOKENS = 1 << 16
 
 _GROUP = (
-    "group_id bigint, ids array<bigint>, copies array<bigint>, sizes array<bigint>, tokens array<bigint>, bits binary"
+    "group_id bigint, clique bigint, ids array<bigint>, copies array<bigint>, sizes array<bigint>, "
+    "tokens array<bigint>, bits binary"
 )
 _MIN_HASHES = 3
 
@@ -62,9 +66,12 @@ def jaccard_classes(
     with Scratch(docs.sparkSession) as scratch:
         sizes = scratch.table(texts.select("doc_id", set_size("text").alias("n_shingles")))
         sets = scratch.table(_linkable_sets(texts, sizes, width, percent, buckets or bucket_count(texts)))
-        members = sets.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-        groups = scratch.table(_groups(sets, members, group_size))
-        verdicts = scratch.table(_visit(groups, scratch.table(_visits(groups, percent)), percent))
+        members = sets.groupBy("set_key", "sketch").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        contents = sets.select(F.col("doc_id").alias("node"), "n_shingles", "tokens")
+        cliques = find_cliques(members, contents, percent, group_size, scratch)
+        groups = scratch.table(_groups(contents.join(members.join(cliques, "node", "left"), "node"), group_size))
+        compared = scratch.table(_visit(groups, scratch.table(_visits(groups, percent)), percent))
+        verdicts = compared.unionByName(cliques.withColumnRenamed("clique", "parent"))
 
         roots = connected_components(verdicts.where(F.col("parent") < F.col("node")).select("node", "parent"))
         links = verdicts.groupBy("node").agg(F.sum("links").alias("links"))
@@ -153,8 +160,9 @@ class _Group(NamedTuple):
         lists = [row[name].values.to_numpy() for name in cls._fields[:-1]]
         return cls(*lists, np.frombuffer(row["bits"].as_buffer(), np.uint8).reshape(len(lists[0]), -1))
 
-    def to_row(self) -> pa.RecordBatch:
-        row = {"group_id": self.ids[0], **self._asdict(), "bits": self.bits.tobytes()}
+    def to_row(self, clique: int | None) -> pa.RecordBatch:
+        names = {"group_id": self.ids[0], "clique": pa.scalar(clique, pa.int64())}
+        row = {**names, **self._asdict(), "bits": self.bits.tobytes()}
         return pa.record_batch({name: [value] for name, value in row.items()})
 
     def holds(self) -> np.ndarray:
@@ -162,29 +170,29 @@ class _Group(NamedTuple):
         return np.unpackbits(self.bits, axis=1, count=len(self.tokens)).view(bool)
 
 
-def _groups(sets: DataFrame, members: DataFrame, group_size: int) -> DataFrame:
-    """Sort the members by their min-hashes and cut them into groups. Sorting by ranges splits a large family."""
+def _groups(members: DataFrame, group_size: int) -> DataFrame:
+    """Sort the members by clique and min-hashes and cut them into groups. Sorting by ranges splits a large family."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, held, family = [], 0, None
+        group, held, family, group_clique = [], 0, None, None
         for batch in batches:
-            figures = zip(*(batch[name].to_pylist() for name in ("sketch", "doc_id", "copies", "n_shingles")))
-            for (sketch, *member), tokens in zip(figures, batch["tokens"]):
-                if group and (sketch[0] != family or len(group) == group_size or held + len(tokens) > MAX_GROUP_TOKENS):
-                    yield _Group.of(group).to_row()
+            figures = zip(*(batch[name].to_pylist() for name in ("clique", "sketch", "node", "copies", "n_shingles")))
+            for (clique, sketch, *member), tokens in zip(figures, batch["tokens"]):
+                is_full = len(group) == group_size or held + len(tokens) > MAX_GROUP_TOKENS
+                if group and (is_full or (sketch[0], clique) != (family, group_clique)):
+                    yield _Group.of(group).to_row(group_clique)
                     group, held = [], 0
                 group.append(_Member(*member, tokens.values.to_numpy()))
-                held, family = held + len(tokens), sketch[0]
+                held, family, group_clique = held + len(tokens), sketch[0], clique
         if group:
-            yield _Group.of(group).to_row()
+            yield _Group.of(group).to_row(group_clique)
 
-    chosen = sets.drop("set_key").join(members.select(F.col("node").alias("doc_id"), "copies"), "doc_id")
-    ordered = chosen.repartitionByRange("sketch", "doc_id").sortWithinPartitions("sketch", "doc_id")
-    return ordered.mapInArrow(cut, _GROUP)
+    order = "clique", "sketch", "node"
+    return members.drop("set_key").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(cut, _GROUP)
 
 
 def _visits(groups: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(guest, host)`` of groups between which a link is possible, each group with itself included."""
+    """The pairs ``(guest, host)`` of groups, equal ones included, that may hold a link which no clique has counted."""
     matrix = groups.select("group_id", F.explode("tokens").alias("token"))
     spread = matrix.groupBy("token").agg(F.count("*").alias("n_groups")).where(F.col("n_groups") > 1)
     crossing = lookup(matrix, spread, ["token"]).where(F.col("n_groups").isNotNull())
@@ -194,14 +202,23 @@ def _visits(groups: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             pairs = zip(batch["group"], batch["crossing"])
             probes = [_rarest_tokens(_Group.from_row(row), tokens.values, percent) for row, tokens in pairs]
-            yield pa.record_batch({"group_id": batch["group_id"], "probes": pa.array(probes, pa.list_(pa.int64()))})
-
-    probes = _as_structs(groups, "group_id", "group").join(columns, "group_id")
-    probes = settle(probes.mapInArrow(probes_of, "group_id bigint, probes array<bigint>"))
-    probes = probes.select("group_id", F.explode("probes").alias("token"))
-    guests, hosts = probes.withColumnRenamed("group_id", "guest"), probes.withColumnRenamed("group_id", "host")
-    between = guests.join(hosts, "token").where(F.col("guest") < F.col("host")).select("guest", "host").distinct()
-    return between.union(groups.where(F.size("ids") > 1).select("group_id", "group_id"))
+            yield batch.select(["group_id", "clique"]).append_column("probes", pa.array(probes, pa.list_(pa.int64())))
+
+    probes = groups.select("group_id", "clique", F.struct(*_Group._fields).alias("group")).join(columns, "group_id")
+    probes = settle(probes.mapInArrow(probes_of, "group_id bigint, clique bigint, probes array<bigint>"))
+    between = _meetings(probes.select("group_id", "clique", F.explode("probes").alias("token")))
+    return between.union(groups.where(F.col("clique").isNull() & (F.size("ids") > 1)).select("group_id", "group_id"))
+
+
+def _meetings(probes: DataFrame) -> DataFrame:
+    """Each pair of groups that probe the same token, once. No join ever forms a pair from within one clique."""
+    guests, hosts = (probes.toDF(role, f"{role}_clique", "token") for role in ("guest", "host"))
+    is_new = F.col("host_clique").isNotNull() | (F.col("guest") < F.col("host"))
+    from_outside = guests.where(F.col("guest_clique").isNull()).join(hosts, "token").where(is_new)
+    cliques = hosts.select("token", "host_clique").dropna().distinct()
+    invited = guests.join(cliques, "token").where(F.col("guest_clique") < F.col("host_clique"))
+    across = invited.join(hosts, ["token", "host_clique"])
+    return from_outside.select("guest", "host").union(across.select("guest", "host")).distinct()
 
 
 def _rarest_tokens(group: _Group, crossing: pa.StructArray, percent: int) -> np.ndarray:

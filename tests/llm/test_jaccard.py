@@ -1,9 +1,11 @@
 import random
+from itertools import combinations
 
 import pytest
 
-from featureyard.llm import jobs, statements
+from featureyard.llm import jaccard, jobs, statements
 from featureyard.llm.jaccard import jaccard_classes
+from featureyard.session import small_table
 from tests.llm.support import ODD_TEXTS, altered, assert_matches_sql, documents, lowered, prose, table, words_of
 from tests.support import rows
 
@@ -46,6 +48,36 @@ def test_dense_overlaps_at_another_width_and_threshold(spark):
     assert rows(classes) == brute_force(texts, 1, 60)
 
 
+def test_cliques_with_copies_stragglers_and_links_between_them(spark):
+    words = prose(4, 230).split()
+    bases = [" ".join(words[start : start + 200]) for start in (0, 12, 30)]
+    texts = [altered(base, seed, seed % 4) for base in bases for seed in range(70)]
+    texts += texts[::7]
+    random.Random(1).shuffle(texts)
+    assert rows(jaccard_classes(documents(spark, texts), group_size=6, buckets=4)) == brute_force(texts)
+
+
+def test_a_tight_family_is_counted_without_visiting_its_pairs_of_groups(spark, monkeypatch):
+    visit, visit_counts = jaccard._visit, []
+
+    def counted_visit(groups, visits, percent):
+        visit_counts.append(visits.count())
+        return visit(groups, visits, percent)
+
+    monkeypatch.setattr(jaccard, "_visit", counted_visit)
+    texts = [altered(prose(5, 300), seed, 2) for seed in range(1200)]
+    found = rows(jaccard_classes(documents(spark, texts), group_size=8), "component_id", "n_links")
+    assert found == [(0, 1199)] * 1200
+    assert visit_counts[0] <= 1200 / 8
+
+
+def test_groups_meet_once_unless_they_lie_in_one_clique(spark):
+    cliques = {1: 1, 2: 1, 3: 3, 4: None, 5: None}
+    probes = [(group, clique, token) for group, clique in cliques.items() for token in (7, 8)] + [(6, 6, 9)]
+    pairs = rows(jaccard._meetings(small_table(spark, probes, "group_id bigint, clique bigint, token bigint")))
+    assert sorted(map(sorted, pairs)) == [list(pair) for pair in combinations(cliques, 2) if pair != (1, 2)]
+
+
 def test_the_threshold_is_inclusive_and_ids_count_once(spark):
     docs = table(spark, [
         (-1, "a b c d e f g h"), (2, "a b c d e f g h i"), (2, "a b c d e f g h i"), (None, "a b c d e f g h"),
