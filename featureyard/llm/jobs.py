@@ -21,7 +21,7 @@ from featureyard.llm.packing import pack_sequences
 from featureyard.llm.quality import fit_quality_model
 from featureyard.llm.substrings import remove_repeated_passages
 from featureyard.llm.suffix_tree import fit_word_model
-from featureyard.llm.tables import read_table
+from featureyard.llm.tables import read_spread, read_table
 from featureyard.llm.warc import Archive
 from featureyard.llm.words import word_count
 from featureyard.session import shared_folder
@@ -37,14 +37,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20, query_every
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its word statistics, its probability of being good, and a verdict."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_spread(spark, data_dir, "documents")
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels"))
     return docs.select("doc_id", model.judge("text").alias("verdict")).select("doc_id", "verdict.*")
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, after learning from three quarters of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    docs, held_out = read_spread(spark, data_dir, "documents"), _in_fold(2, of=4)
     guess = fit_language_model(docs.where(~held_out)).identify("text")
     return docs.select("doc_id", guess.alias("guess")).select("doc_id", held_out.alias("held_out"), "guess.*")
 
@@ -57,12 +57,12 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_near_duplicates(spark: SparkSession, data_dir: str, width: int = 5, percent: int = 80) -> DataFrame:
     """Give every document its class of near duplicates and its number of links."""
-    return jaccard_classes(read_table(spark, data_dir, "documents"), width, percent)
+    return jaccard_classes(read_spread(spark, data_dir, "documents"), width, percent)
 
 
 def cut_repeated_passages(spark: SparkSession, data_dir: str, width: int = 13) -> DataFrame:
     """Report how many words every document loses to earlier ones, with a digest of the words that stay."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"), width)
+    cut = remove_repeated_passages(read_spread(spark, data_dir, "documents").select("doc_id", "text"), width)
     kept_words = F.array_remove(F.split(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]"), "")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept_words, " "), 256).alias("kept_sha256"))
 
@@ -73,7 +73,7 @@ def encode_and_decode(spark: SparkSession, data_dir: str, rank_file: str | None
     ``rank_file`` defaults to the multilingual 50k vocabulary in the folder ``TOKENIZER_DIR``.
     """
     vocabulary = BytePairs.load(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return tokens.encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return tokens.encode_documents(read_spread(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.arrow_udf(_id_digests, "string")("ids").alias("ids_sha256"),
@@ -83,7 +83,7 @@ def encode_and_decode(spark: SparkSession, data_dir: str, rank_file: str | None
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a suffix tree that is learned from four fifths of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=5)
+    docs, held_out = read_spread(spark, data_dir, "documents"), _in_fold(1, of=5)
     scores = fit_word_model(docs.where(~held_out)).score(docs)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
@@ -107,7 +107,7 @@ def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 
 def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licence families that every document's paragraphs put it under."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_spread(spark, data_dir, "documents")
     return fit_licence_model(docs).scan(docs)
 
 

@@ -7,7 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureyard.llm.arrays import MEGABYTE
 from featureyard.operators.joins import with_match, without_match
+from featureyard.sources.files import Folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,12 +17,28 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
 }
+# Parquet's usual row group. A file up to this size may be a single one, which only one task can read.
+_ROW_GROUP_BYTES = 128 * MEGABYTE
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for work that costs far more than its scan.
+
+    A few small files would leave most cores idle, so their rows are dealt out. Any other table is not shuffled.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    files = len(table.inputFiles())
+    if 2 * files > cores:
+        return table
+    size = Folder(spark, data_dir).size(f"{name}.parquet")
+    tasks = min(cores, size // MEGABYTE)
+    return table.repartition(tasks) if 0 < 2 * files <= tasks and size <= files * _ROW_GROUP_BYTES else table
+
+
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row for each id, as operators need whose results refer to rows by id.
 

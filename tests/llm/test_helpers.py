@@ -14,10 +14,10 @@ from featureyard.llm.components import connected_components
 from featureyard.llm.parcels import Parcels
 from featureyard.llm.scratch import Scratch
 from featureyard.llm.shared_windows import choose_and_salt
-from featureyard.llm.tables import bounded_sample, one_per_id
+from featureyard.llm.tables import bounded_sample, one_per_id, read_spread
 from featureyard.llm.words import Words
 from featureyard.session import shared_folder, small_table
-from tests.llm.support import documents, prose, table, words_of
+from tests.llm.support import documents, plan_of, prose, table, words_of
 from tests.support import rows
 
 
@@ -82,3 +82,12 @@ def test_scratch_tables_are_removed_even_after_a_failure(spark):
         assert scratch.table(spark.range(5)).count() == 5
         raise KeyError
     assert set(os.listdir(shared_folder(spark))) == before
+
+
+@pytest.mark.parametrize(("count", "files", "is_dealt"), [(60_000, 1, True), (60_000, 8, False), (0, 1, False)])
+def test_only_a_table_in_too_few_files_is_dealt_out(spark, tmp_path, capsys, count, files, is_dealt):
+    texts = spark.range(count, numPartitions=files).selectExpr("sha2(string(id), 256) AS text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    read = read_spread(spark, str(tmp_path), "documents")
+    assert ("Exchange" in plan_of(read, capsys)) == (is_dealt and spark.sparkContext.defaultParallelism > 1)
+    assert read.count() == count
