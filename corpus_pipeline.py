@@ -17,7 +17,7 @@ from featureyard.llm.language import fit_language_model
 from featureyard.llm.packing import pack_sequences
 from featureyard.llm.quality import fit_quality_model
 from featureyard.llm.substrings import remove_repeated_passages
-from featureyard.llm.tables import one_per_id, read_table
+from featureyard.llm.tables import one_per_id, read_spread, read_table
 from featureyard.llm.words import word_count
 from featureyard.session import shared_folder
 
@@ -90,8 +90,8 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     ``spark.checkpoint.dir``. The pieces refer to the texts of the stage before the last.
     """
     work_dir = work_dir or f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_spread(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}.parquet")
-        docs = read_table(spark, work_dir, name)
+        docs = read_spread(spark, work_dir, name)
     return docs
