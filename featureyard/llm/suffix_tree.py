@@ -1,20 +1,22 @@
 """Scoring texts with a probabilistic suffix tree over words (after Ron, Singer and Tishby, 1996).
 
-The root predicts every word of the training corpus by its add-half count. That vocabulary grows with the corpus,
-so it stays a table. Below the root, a context and a word after it are candidates only if they make up a minimum
-share of the corpus. This bounds every level of the tree by the inverse of that share, so the tree can travel to
-the tasks.
-
-A context smooths its frequent followers towards its parent's prediction, and leaves the remaining mass to all
-other words in the parent's proportions. It is retained if that distribution diverges from the parent's by more
-than chance explains, or if a longer context that ends with it is retained. A token is predicted by the longest
-retained context before it.
+The root predicts every word of the training corpus by its add-half count. A context smooths its frequent followers
+towards its parent's prediction, and leaves the remaining mass to all other words in the parent's proportions. It is
+retained if that distribution diverges from the parent's by more than chance explains, or if a longer context that
+ends with it is retained. A token is predicted by its state, the longest retained context before it.
+
+The tree is a table that grows with the corpus, by the same rules at every size. A state's log probability is the
+root's plus the changes along the path down to that state. So each n-gram is stored with what one use of it adds to
+a score, as a context and as a follower, and the score of a text is a sum over its n-grams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -35,233 +37,227 @@ from featureyard.llm.arrays import (
     tally,
     text_function,
 )
+from featureyard.llm.key_filter import FILTER_BYTES, KeyFilter
 from featureyard.llm.parcels import Parcels, bucket_count
-from featureyard.llm.scratch import settle
+from featureyard.llm.scratch import Scratch, settle
 from featureyard.llm.tables import one_per_id
 from featureyard.llm.words import Words
+from featureyard.operators.joins import lookup
 
 # The token that ends a text. It also stands before the first word, as its context.
 END = 0
 
+# What one use of an n-gram adds to a text's known tokens, to its log10 probability by the root as against an unknown
+# word, to the tree's gain over the root, and to the lengths of its states.
+_TERMS = ("known", "root_gain", "tree_gain", "depth")
+
 
 class TreeSettings(NamedTuple):
-    """``min_share`` and ``min_count`` admit candidates, and ``smoothing`` is the parent's weight in tokens.
+    """A follower is stored if it occurs ``min_count`` times, and ``smoothing`` is the parent's weight in tokens.
 
     A context is retained if its Kullback-Leibler divergence from its parent is at least ``min_divergence`` nats,
     and its likelihood-ratio statistic is at least ``min_statistic`` per follower that it stores.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 5
     smoothing: float = 100.0
     min_divergence: float = 0.005
     min_statistic: float = 6.63
 
 
-class Level(NamedTuple):
-    """The frequent n-grams of one length. A key is a word's hash, or the numbers of an n-gram's prefix and suffix."""
-
-    keys: pd.Index
-    counts: np.ndarray
-
-    @property
-    def prefixes(self) -> np.ndarray:
-        return self.keys.to_numpy() >> 32
-
-    @property
-    def suffixes(self) -> np.ndarray:
-        return self.keys.to_numpy() & 0xFFFFFFFF
-
-
-class Contexts(NamedTuple):
-    """How the contexts of one length change their parents' log10 probabilities. Index -1 means none of them.
-
-    ``follower_gains`` is by the n-gram of context and word, and ``other_gains`` is by context, for all other words.
-    """
-
-    is_retained: np.ndarray
-    follower_gains: np.ndarray
-    other_gains: np.ndarray
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """The frequent words and n-grams, and the contexts made of them."""
-
-    train_tokens: int
-    distinct_tokens: int
-    levels: Sequence[Level]
-    contexts: Sequence[Contexts]
-
-    @property
-    def root_mass(self) -> float:
-        return _root_mass(self.train_tokens, self.distinct_tokens)
-
-    def read(self, texts: pa.Array) -> pa.Array:
-        """All that can be said about each text without the counts of its ``rare`` words."""
-        tokens, starts = _tokens(texts)
-        grams = _gram_numbers(tokens, starts, self.levels)
-        gains, depths = np.zeros(len(tokens)), np.zeros(len(tokens))
-        for contexts, before, after in zip(self.contexts, grams, grams[1:]):
-            gains[1:] += np.where(after[1:] >= 0, contexts.follower_gains[after[1:]], contexts.other_gains[before[:-1]])
-            depths[1:] += contexts.is_retained[before[:-1]]
-
-        owners = np.delete(owners_of(np.diff(starts, append=len(tokens))), starts)
-        tokens, words, gains, depths = (np.delete(values, starts) for values in (tokens, grams[0], gains, depths))
-        is_rare = words < 0
-        root_scores = np.log10((self.levels[0].counts[words[~is_rare]] + 0.5) / self.root_mass)
-        return as_struct(
-            n_tokens=np.bincount(owners),
-            n_known=np.bincount(owners[~is_rare], minlength=len(texts)),
-            base_score=np.bincount(owners[~is_rare], root_scores, len(texts)).astype(float),
-            gain=np.bincount(owners, gains),
-            depth=np.bincount(owners, depths),
-            rare=as_lists(tokens[is_rare], np.bincount(owners[is_rare], minlength=len(texts))),
-        )
-
-
 @dataclass(frozen=True)
 class WordModel:
-    """A suffix tree, and the table ``(word, count)`` of the training words that are too rare to be in it."""
+    """``grams`` holds the ``key``, training ``count`` and score terms of each word, state and follower of a state."""
 
-    tree: SuffixTree
-    rare_words: DataFrame
+    grams: DataFrame
+    max_depth: int
+    train_tokens: int
+    root_mass: float
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, hot_share: float = 1e-6, filter_bytes: int = FILTER_BYTES) -> DataFrame:
         """One row per document, with the log10 probability of its whole text.
 
         ``n_tokens`` counts the words and one end, and ``n_known`` those seen in training. ``base_score`` uses the
         root alone and ``score`` the tree. ``mean_depth`` is the average length of the predicting context.
 
         A null text is empty, and so only an end. Repeated and missing ids are settled by ``one_per_id``, and other
-        columns are ignored. Only rare words are looked up by a join, so no word of the training corpus is a hot key.
+        columns are ignored.
+
+        ``hot_share`` and ``filter_bytes`` affect only the cost. The n-grams with that share of the training tokens,
+        at most its inverse of each length, travel to the tasks. The rest are joined, so none of them is a hot key.
         """
-        sums = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "gain": "double", "depth": "double"}
-        fields = ", ".join(f"{name}: {kind}" for name, kind in sums.items())
-        read = text_function(self.tree.read, f"struct<{fields}, rare: array<bigint>>")
+        is_hot = F.col("count") >= hot_share * self.train_tokens
+        hot = self.grams.where(is_hot).select("key", *_TERMS).toArrow().to_pandas().set_index("key")
+        reader = _Reader(self.max_depth, KeyFilter.of(self.grams, filter_bytes), hot)
+        terms = ", ".join(f"{name}: double" for name in _TERMS)
+        read = text_function(reader.read, f"struct<n_tokens: bigint, {terms}, others: array<bigint>>")
         texts = one_per_id(docs.select("doc_id", "text"))
         readings = settle(texts.select("doc_id", read("text").alias("reading")).select("doc_id", "reading.*"))
 
-        uses = readings.select("doc_id", F.explode("rare").alias("word")).join(self.rare_words, "word", "left")
-        root_score = F.log10((F.coalesce("count", F.lit(0)) + 0.5) / self.tree.root_mass)
-        rare = uses.groupBy("doc_id").agg(F.count("count").alias("n_known"), F.sum(root_score).alias("base_score"))
-        both = readings.drop("rare").unionByName(rare, allowMissingColumns=True)
-        return both.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in sums]).select(
-            "doc_id", "n_tokens", "n_known", F.lit(self.tree.train_tokens).cast("bigint").alias("train_tokens"),
-            "base_score", (F.col("base_score") + F.col("gain")).alias("score"),
+        uses = readings.select("doc_id", F.explode("others").alias("key")).join(self.grams.where(~is_hot), "key")
+        parts = readings.drop("others").unionByName(uses.select("doc_id", *_TERMS), allowMissingColumns=True)
+        base_score = F.col("n_tokens") * math.log10(0.5 / self.root_mass) + F.col("root_gain")
+        return _summed(parts, "doc_id").select(
+            "doc_id",
+            "n_tokens",
+            F.col("known").cast("bigint").alias("n_known"),
+            F.lit(self.train_tokens).cast("bigint").alias("train_tokens"),
+            base_score.alias("base_score"),
+            (base_score + F.col("tree_gain")).alias("score"),
             (F.col("depth") / F.col("n_tokens")).alias("mean_depth"),
         )
 
 
-def fit_word_model(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> WordModel:
-    """Count over all documents, one pass per level, with A to Z lower-cased.
+class _Reader(NamedTuple):
+    """What a task knows of the tree: a filter of all its keys, and the terms of the hot n-grams."""
+
+    max_depth: int
+    stored: KeyFilter
+    hot: pd.DataFrame
 
-    An n-gram is counted only where its prefix and its suffix are frequent, as it cannot be frequent otherwise.
-    Without documents every token is unknown and has probability 1.
+    def read(self, texts: pa.Array) -> pa.Array:
+        """Per text: its tokens, the sums over its hot n-grams, and the keys of the ``others`` that may be stored."""
+        levels, sizes = _gram_keys(texts, self.max_depth + 1)
+        keys = np.delete(np.stack(levels, axis=1), offsets_of(sizes)[:-1], axis=0).ravel()
+        at = np.flatnonzero(self.stored.passes(keys))
+        keys, owners = keys[at], owners_of(sizes - 1)[at // len(levels)]
+        numbers = self.hot.index.get_indexer(keys)
+        is_hot = numbers >= 0
+        others = as_lists(keys[~is_hot], np.bincount(owners[~is_hot], minlength=len(texts)))
+        numbers, owners = numbers[is_hot], owners[is_hot]
+        sums = [np.bincount(owners, self.hot[name].to_numpy()[numbers], len(texts)).astype(float) for name in _TERMS]
+        return as_struct(n_tokens=sizes - 1, **dict(zip(_TERMS, sums)), others=others)
+
+
+def fit_word_model(
+    docs: DataFrame, settings: TreeSettings = TreeSettings(), filter_bytes: int = FILTER_BYTES
+) -> WordModel:
+    """Count over all documents, one pass per length of n-gram, with A to Z lower-cased.
+
+    Without documents every token is unknown and has probability 1. ``filter_bytes`` affects only the cost.
     """
+    if settings.max_depth < 1:
+        raise ValueError(f"The depth of a tree must be at least 1, not {settings.max_depth}")
     texts = one_per_id(docs.select("doc_id", "text"))
     buckets = bucket_count(texts)
-    vocabulary = settle(_count(texts, lambda portion: np.delete(*_tokens(portion)), buckets, 1))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    least = max(settings.min_count, settings.min_share * total)
-
-    levels = [_collect(vocabulary.where(F.col("count") >= least))]
-    while len(levels) <= settings.max_depth and len(levels[-1].counts):
-        levels.append(_collect(_count(texts, _candidates(tuple(levels)), buckets, least)))
-    tree = SuffixTree(total, distinct, levels, _grow(levels, _root_mass(total, distinct), settings))
-    return WordModel(tree, vocabulary.where(F.col("count") < least).withColumnRenamed("key", "word"))
+    with Scratch(docs.sparkSession) as scratch:
+        words = scratch.table(_count_words(texts, buckets))
+        total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        root_mass = total + 0.5 * (distinct + 1)
 
+        by_root = {"suffix": F.lit(None).cast("bigint"), "probability": (F.col("count") + 0.5) / root_mass}
+        levels = [words.where(F.col("count") >= settings.min_count).withColumns(by_root)]
+        for length in range(2, settings.max_depth + 2):
+            frequent = _count_grams(texts, length, KeyFilter.of(levels[-1], filter_bytes), buckets, settings.min_count)
+            levels.append(scratch.table(_smoothed(scratch.table(frequent), levels[-1], settings.smoothing)))
 
-def _root_mass(tokens: int, distinct: int) -> float:
-    """The counts with one half added for each known token and for the unknown one."""
-    return tokens + 0.5 * (distinct + 1)
+        root_terms = words.withColumns({"known": F.lit(1.0), "root_gain": F.log10(2 * F.col("count") + 1)})
+        terms = root_terms.unionByName(_tree_terms(levels[1:], settings, scratch), allowMissingColumns=True)
+        return WordModel(settle(_summed(terms, "key", "count").fillna(0.0)), settings.max_depth, total, root_mass)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of all texts, each text between two ends, and where each text starts."""
-    words = Words(pc.ascii_lower(texts))
-    offsets = offsets_of(words.counts + 2)
-    tokens = np.full(offsets[-1], END)
-    tokens[ranges(offsets[:-1] + 1, words.counts)] = words.hashes()
-    return tokens, offsets[:-1]
-
+def _summed(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in by])
 
-def _gram_numbers(tokens: np.ndarray, starts: np.ndarray, levels: Sequence[Level]) -> list[np.ndarray]:
-    """For each level and token, the number of the frequent n-gram that ends there, or -1."""
-    numbers = [levels[0].keys.get_indexer(tokens)]
-    for level in levels[1:]:
-        at, keys = _longer_grams(numbers[-1], starts)
-        numbers.append(np.full(len(tokens), -1))
-        numbers[-1][at] = level.keys.get_indexer(keys)
-    return numbers
 
+def _gram_keys(texts: pa.Array, longest: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length, the key of the n-gram that ends at each token; and the tokens of each text with both its ends.
 
-def _longer_grams(numbers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where two frequent n-grams follow each other within a text, and the keys of the n-grams that they make."""
-    is_candidate = (numbers >= 0) & np.roll(numbers >= 0, 1)
-    is_candidate[starts] = False
-    at = np.flatnonzero(is_candidate)
-    return at, numbers[at - 1] << 32 | numbers[at]
-
+    An n-gram that reaches back into another text is never counted, so its key is in no table.
+    """
+    words = Words(pc.ascii_lower(texts))
+    offsets = offsets_of(words.counts + 2)
+    levels = [np.full(offsets[-1], END)]
+    levels[0][ranges(offsets[:-1] + 1, words.counts)] = words.hashes()
+    while len(levels) < longest:
+        levels.append(_key_of(np.roll(levels[-1], 1), levels[-1]))
+    return levels, words.counts + 2
 
-def _candidates(levels: Sequence[Level]) -> Callable[[pa.Array], np.ndarray]:
-    def keys_of(texts: pa.Array) -> np.ndarray:
-        tokens, starts = _tokens(texts)
-        return _longer_grams(_gram_numbers(tokens, starts, levels)[-1], starts)[1]
 
-    return keys_of
+def _key_of(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of n-grams, from their keys without the last word and without the first."""
+    return mix(~prefixes) + suffixes
 
 
-def _count(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], buckets: int, least: float) -> DataFrame:
-    """The keys that occur at least ``least`` times, with their counts. A portion sends each of its keys once."""
+def _count_words(texts: DataFrame, buckets: int) -> DataFrame:
+    """The ``key`` and ``count`` of every token. A portion sends each of its tokens once."""
 
     def partial_counts(_: np.ndarray, portion: pa.Array) -> np.ndarray:
-        keys, counts = tally(keys_of(portion))
-        return np.stack([mix(keys) & (buckets - 1), keys, counts])
+        (tokens,), sizes = _gram_keys(portion, 1)
+        return np.stack(tally(np.delete(tokens, offsets_of(sizes)[:-1])))
 
     def totals(entries: np.ndarray) -> pa.Table:
-        keys, numbers = number_values(entries[1])
-        counts = np.bincount(numbers, entries[2]).astype(np.int64)
-        return pa.table({"key": keys[counts >= least], "count": counts[counts >= least]})
+        examples, counts = _totals(*entries)
+        return pa.table({"key": entries[0][examples], "count": counts})
 
     return Parcels.from_documents(texts, partial_counts, buckets).receive(totals, "key bigint, count bigint")
 
 
-def _collect(frequent: DataFrame) -> Level:
-    found = frequent.toArrow().sort_by("key")
-    return Level(pd.Index(found["key"].to_numpy()), found["count"].to_numpy())
-
-
-def _grow(levels: Sequence[Level], root_mass: float, settings: TreeSettings) -> list[Contexts]:
-    """Smooth and test the contexts from the root down, then keep the ancestors of those that passed."""
-    estimates, probabilities = [], (levels[0].counts + 0.5) / root_mass
-    for contexts, followers in zip(levels, levels[1:]):
-        estimate, probabilities = _estimate(contexts.counts, followers, probabilities[followers.suffixes], settings)
-        estimates.append(estimate)
-
-    tree, ancestors = [], []
-    for depth in reversed(range(len(estimates))):
-        is_retained, follower_gains, other_gains = estimates[depth]
-        is_retained[ancestors] = True
-        ancestors = levels[depth].suffixes[is_retained]
-        parts = is_retained, follower_gains * is_retained[levels[depth + 1].prefixes], other_gains * is_retained
-        tree.insert(0, Contexts(*[np.append(part, False) for part in parts]))
-    return tree
+def _count_grams(texts: DataFrame, length: int, shorter: KeyFilter, buckets: int, least: int) -> DataFrame:
+    """The n-grams of one length that occur at least ``least`` times, with the keys of their two shorter parts.
 
+    Both parts of such an n-gram are at least as frequent, so one with a part that fails ``shorter`` is not sent.
+    """
 
-def _estimate(
-    counts: np.ndarray, followers: Level, by_parent: np.ndarray, settings: TreeSettings
-) -> tuple[Contexts, np.ndarray]:
-    """The contexts that occur ``counts`` times, and the probability that they give each of their followers."""
-    context = followers.prefixes
-
-    def sum_by_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, values, len(counts))
+    def partial_counts(_: np.ndarray, portion: pa.Array) -> np.ndarray:
+        (*_, parts), sizes = _gram_keys(portion, length - 1)
+        is_frequent = shorter.passes(parts)
+        ends = np.flatnonzero(is_frequent & np.roll(is_frequent, 1) & (ranges(0, sizes) >= length - 1))
+        keys = _key_of(parts[ends - 1], parts[ends])
+        examples, counts = _totals(keys)
+        return np.stack([keys[examples] & (buckets - 1), parts[ends[examples] - 1], parts[ends[examples]], counts])
 
-    own = (followers.counts + settings.smoothing * by_parent) / (counts[context] + settings.smoothing)
-    own_rest, parent_rest = (np.maximum(1 - sum_by_context(part), np.finfo(float).eps) for part in (own, by_parent))
-    follower_gains, other_gains = np.log10(own / by_parent), np.log10(own_rest / parent_rest)
-    divergence = np.log(10) * (sum_by_context(own * follower_gains) + own_rest * other_gains)
-    is_significant = 2 * counts * divergence > settings.min_statistic * sum_by_context(None)
-    return Contexts(is_significant & (divergence >= settings.min_divergence), follower_gains, other_gains), own
+    def totals(entries: np.ndarray) -> pa.Table:
+        _, prefixes, suffixes, partial = entries
+        keys = _key_of(prefixes, suffixes)
+        examples, counts = _totals(keys, partial)
+        at, counts = examples[counts >= least], counts[counts >= least]
+        return pa.table({"key": keys[at], "prefix": prefixes[at], "suffix": suffixes[at], "count": counts})
+
+    parcels = Parcels.from_documents(texts, partial_counts, buckets)
+    return parcels.receive(totals, "key bigint, prefix bigint, suffix bigint, count bigint")
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key, one place where it occurs and the sum of its counts."""
+    distinct, numbers = number_values(keys)
+    examples = np.empty(len(distinct), np.int64)
+    examples[numbers] = np.arange(len(keys))
+    return examples, np.bincount(numbers, counts).astype(np.int64)
+
+
+def _smoothed(followers: DataFrame, shorter: DataFrame, smoothing: float) -> DataFrame:
+    """Add the ``probability`` of each n-gram's last word after its prefix, and that ``by_parent`` of the prefix."""
+    parents = shorter.select("key", "probability").toDF("suffix", "by_parent")
+    contexts = shorter.select("key", "suffix", "count").toDF("prefix", "parent", "context_count")
+    joined = lookup(lookup(followers, parents, ["suffix"]), contexts, ["prefix"], keys_like=followers)
+    probability = (F.col("count") + smoothing * F.col("by_parent")) / (F.col("context_count") + smoothing)
+    return joined.withColumn("probability", probability)
+
+
+def _tree_terms(levels: Sequence[DataFrame], settings: TreeSettings, scratch: Scratch) -> DataFrame:
+    """The terms of the retained contexts, which hold for any next word, and the corrections for their followers."""
+    followers = reduce(lambda left, right: left.unionByName(right), levels)
+    contexts = scratch.table(_tested(followers, settings))
+    states = contexts.where("diverges")
+    for _ in levels[1:]:
+        with_parents = states.select(F.explode(F.array("key", "parent")).alias("key")).distinct()
+        states = contexts.join(with_parents, "key")
+    states = scratch.table(states.select("key", "count", "tree_gain", F.lit(1.0).alias("depth")))
+
+    rests = states.select("key", "tree_gain").toDF("prefix", "rest_gain")
+    correction = F.log10(F.col("probability") / F.col("by_parent")) - F.col("rest_gain")
+    corrections = lookup(followers, rests, ["prefix"]).select("key", "count", correction.alias("tree_gain")).dropna()
+    return states.unionByName(corrections, allowMissingColumns=True)
+
+
+def _tested(followers: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Per context: its ``tree_gain`` over its parent for the words it does not store, and whether it ``diverges``."""
+    own, by_parent = F.col("probability"), F.col("by_parent")
+    own_rest, parent_rest = (F.greatest(1 - F.sum(part), F.lit(sys.float_info.epsilon)) for part in (own, by_parent))
+    divergence = F.sum(own * F.log(own / by_parent)) + own_rest * F.log(own_rest / parent_rest)
+    is_significant = 2 * F.col("context_count") * divergence > settings.min_statistic * F.count("*")
+    return followers.groupBy("prefix", "parent", "context_count").agg(
+        F.log10(own_rest / parent_rest), is_significant & (divergence >= settings.min_divergence)
+    ).toDF("key", "parent", "count", "tree_gain", "diverges")

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from featureyard.llm.arrays import portions
 from featureyard.llm.components import connected_components
+from featureyard.llm.key_filter import KeyFilter
 from featureyard.llm.parcels import Parcels
 from featureyard.llm.scratch import Scratch
 from featureyard.llm.shared_windows import choose_and_salt
@@ -57,6 +58,15 @@ def test_a_window_of_many_documents_leaves_its_portion_once():
     assert np.count_nonzero(salt) == 100 and len(sent) == 201
 
 
+def test_a_filter_passes_all_its_keys_and_keeps_to_its_size(spark):
+    hashes = spark.range(20_000).selectExpr("id", "xxhash64(id) AS key")
+    held, others = np.split(hashes.toArrow().sort_by("id")["key"].to_numpy(), 2)
+    roomy, tight = KeyFilter.of(hashes.where("id < 10000")), KeyFilter.of(hashes.where("id < 10000"), 800)
+    assert roomy.passes(held).all() and roomy.passes(others).mean() < 0.03
+    assert tight.passes(held).all() and tight.cells.nbytes == 800
+    assert not KeyFilter.of(hashes.where("id < 0")).passes(held).any()
+
+
 def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(500, leaf) for leaf in range(100, 200)]

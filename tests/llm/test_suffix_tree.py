@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from statistics import mean
 
 import pyarrow as pa
 import pytest
@@ -18,6 +19,10 @@ def folds(doc_ids, is_held):
     return pa.table({"doc_id": doc_ids, "held_out": list(map(is_held, doc_ids))})
 
 
+def state_of(history, retained):
+    return next(history[start:] for start in range(len(history) + 1) if history[start:] in retained)
+
+
 def plain_tree(texts, settings):
     """The probability of a word after a history, by the definition."""
     sequences = [(END, *text.split(), END) for text in texts]
@@ -41,7 +46,7 @@ def plain_tree(texts, settings):
             retained.update(context[start:] for start in range(len(context)))
 
     def probability(history, word):
-        state = next(history[start:] for start in range(len(history) + 1) if history[start:] in retained)
+        state = state_of(history, retained)
         return predictions[state].get(word, predictions[state]["never seen"])
 
     return probability, retained
@@ -56,17 +61,31 @@ def test_job_matches_sql_and_beats_the_root_on_held_out_texts(spark, medium_dir)
     assert base < tree < 0
 
 
-def test_scores_equal_the_definition(spark):
+@pytest.mark.parametrize("filter_bytes", [8, 4096])
+def test_scores_equal_the_definition_whatever_travels_to_the_tasks(spark, filter_bytes):
     draw, phrases = random.Random(0), ["a b c d", "e b c f", "g c h", "i", "j", "k", "a b c d"]
     texts = [" ".join(draw.choices([*phrases, f"rare{no % 150}"], k=draw.randint(0, 9))) for no in range(300)]
     settings, unseen = TreeSettings(smoothing=10), ["d c b a", "novel a b c novel", ""]
     probability, retained = plain_tree(texts, settings)
     assert ("a", "b", "c") in retained and ("i", "a") not in retained
 
-    scores = fit_word_model(documents(spark, texts), settings).score(documents(spark, texts + unseen))
+    model = fit_word_model(documents(spark, texts), settings, filter_bytes)
     sequences = [(END, *text.split(), END) for text in texts + unseen]
     expected = [sum(math.log10(probability(row[:at], row[at])) for at in range(1, len(row))) for row in sequences]
-    assert column(scores, "score") == pytest.approx(expected)
+    depths = [mean(len(state_of(row[:at], retained)) for at in range(1, len(row))) for row in sequences]
+    for hot_share in (1e-6, 0.02, 1):
+        scores = model.score(documents(spark, texts + unseen), hot_share, filter_bytes).toArrow().sort_by("doc_id")
+        assert scores["score"].to_pylist() == pytest.approx(expected)
+        assert scores["mean_depth"].to_pylist() == pytest.approx(depths)
+
+
+def test_a_follower_is_learned_however_small_its_share_of_the_corpus(spark):
+    filler = spark.range(100, 700, numPartitions=8).selectExpr("id AS doc_id", "repeat('a ', 10000) AS text")
+    docs = documents(spark, ["open sesame"] * 5).select("doc_id", "text").union(filler)
+    (scored,) = fit_word_model(docs).score(documents(spark, ["open sesame"])).collect()
+    by_root = 5.5 / (6_000_615 + 2.5)
+    as_first_word = (5 + 100 * by_root) / (605 + 100)
+    assert scored.score - scored.base_score == pytest.approx(math.log10(as_first_word / by_root))
 
 
 def test_odd_rows_match_sql(spark):
