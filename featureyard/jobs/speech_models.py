@@ -1,12 +1,13 @@
-"""Jobs that apply and compare supplied speech models."""
+"""Jobs that apply, compare and fine-tune supplied speech models."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureyard.functions.text import words
-from featureyard.jobs.speech import usable_clips
+from featureyard.jobs.speech import WIDE_ROWS, usable_clips
+from featureyard.models import speech_tuning
 from featureyard.models.speech import FrameNetwork
 from featureyard.plans import audio, transcripts
 from featureyard.session import small_table
@@ -16,10 +17,14 @@ from featureyard.workspace import Workspace
 
 # Models travel to the tasks, so only this many are applied in one pass over the clips.
 MODELS_PER_PASS = 16
+TUNED_MODEL, CHECKPOINTS = "speech", "speech_checkpoints"
 
 _SCORES = (
     "model_id bigint, model_name string, clips bigint, reference_words bigint, edits bigint, wer double, best boolean"
 )
+_CHECKPOINT_SCORES = (
+    "train_step int, split_name string, clips bigint, reference_words bigint, edits bigint, wer double, best boolean"
+)
 
 
 def load_speech_model(spark: SparkSession, data_dir: str, model_id: int | None = None) -> FrameNetwork:
@@ -40,13 +45,17 @@ def transcribe_clips(
     corpus: str = "voice_clips",
     model: audio.Transcriber | None = None,
     model_id: int | None = None,
+    tuned_version: int | None = None,
 ) -> DataFrame:
     """Store a transcript of every usable clip as a whole (segment -1), and of each of its five-second segments.
 
-    Any ``model`` that turns 16 kHz sound into text can be supplied. Otherwise ``model_id`` names one of
-    ``speech_models``, by default the newest; it is an error if there is none.
+    Any ``model`` that turns 16 kHz sound into text can be supplied. Otherwise ``tuned_version`` names a result of
+    ``finetune_speech_model``, or ``model_id`` one of ``speech_models``, by default the newest. It is an error if
+    there is none.
     """
     workspace = Workspace(spark, work_dir)
+    if model is None and tuned_version is not None:
+        model = workspace.models.load(FrameNetwork, TUNED_MODEL, tuned_version)
     model = model or load_speech_model(spark, data_dir, model_id)
     clips = read_table(spark, data_dir, corpus).select("clip_id", "audio")
     usable = usable_clips(workspace, "transcripts", clips, audio.why_no_sound())
@@ -61,8 +70,7 @@ def evaluate_speech_models(spark: SparkSession, data_dir: str, work_dir: str | N
     """
     workspace = Workspace(spark, work_dir)
     test = read_table(spark, data_dir, "voice_clips").where(F.col("split_name") == "test")
-    no_words = F.when(F.coalesce(F.size(words(F.col("sentence"))), F.lit(0)) <= 0, "no_words")
-    clips = usable_clips(workspace, "speech_model_scores", test, F.coalesce(audio.why_no_sound(), no_words))
+    clips = usable_clips(workspace, "speech_model_scores", test, _why_unusable())
 
     models, scores = read_table(spark, data_dir, "speech_models"), []
     waiting = models
@@ -77,4 +85,48 @@ def evaluate_speech_models(spark: SparkSession, data_dir: str, work_dir: str | N
     return workspace.table("speech_model_scores").publish(marked.coalesce(1))
 
 
-JOBS = (transcribe_clips, evaluate_speech_models)
+def finetune_speech_model(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    model_id: int | None = None,
+    checkpoints: int = 4,
+    steps: int = 10,
+) -> DataFrame:
+    """Fine-tune a supplied model on the train clips, and register the checkpoint with the fewest validation errors.
+
+    A checkpoint is saved and evaluated after each ``steps`` optimiser steps, which all read every train frame. The
+    result has each one's word error rate on the validation and on the test clips. Step 0 is the supplied model, and
+    the earliest of equals wins. Without validation clips the last wins, and without train clips nothing is tuned.
+    """
+    workspace = Workspace(spark, work_dir)
+    supplied = load_speech_model(spark, data_dir, model_id)
+    clips = read_table(spark, data_dir, "voice_clips").where(F.col("split_name").isin(*audio.SPLITS))
+    usable = usable_clips(workspace, "voice_features", clips, _why_unusable())
+    features = workspace.table("voice_features", layout=WIDE_ROWS).publish(speech_tuning.with_frames(usable))
+    is_train = F.col("split_name") == "train"
+
+    scores, saved = [], {}
+    for number, model in enumerate(speech_tuning.tune(supplied, features.where(is_train), checkpoints, steps)):
+        heard = speech_tuning.transcribed(features.where(~is_train), model)
+        rates = transcripts.error_rates(transcripts.count_word_edits(heard), ["split_name"]).collect()
+        step, metrics = number * steps, {f"{rate.split_name}_wer": rate.wer for rate in rates}
+        saved[step] = model, metrics, {"model_id": model_id, "train_step": step}
+        workspace.models.register(CHECKPOINTS, *saved[step])
+        scores += [(step, *rate) for rate in rates]
+
+    validated = [(wer, step) for step, split_name, *_, wer in scores if split_name == "validation"]
+    best = min(validated)[1] if validated else max(saved)
+    version = workspace.models.register(TUNED_MODEL, *saved[best])
+    workspace.report("finetune_speech_model", version=version, train_step=best, **saved[best][1])
+    marked = small_table(spark, [(*score, score[0] == best) for score in scores], _CHECKPOINT_SCORES)
+    return workspace.table("speech_tuning_scores").publish(marked.coalesce(1))
+
+
+def _why_unusable() -> Column:
+    no_words = F.when(F.coalesce(F.size(words(F.col("sentence"))), F.lit(0)) <= 0, "no_words")
+    return F.coalesce(audio.why_no_sound(), no_words)
+
+
+JOBS = (transcribe_clips, evaluate_speech_models, finetune_speech_model)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Row
 
 from featureyard.kernels.sound import BANDS, FRAMES, HOP, log_mel, mel_filters, sound_frames
+from featureyard.sources.files import Folder
 
 
 def heard_frames(sound: np.ndarray, filters: np.ndarray) -> np.ndarray:
@@ -22,6 +23,9 @@ def heard_frames(sound: np.ndarray, filters: np.ndarray) -> np.ndarray:
 class FrameNetwork:
     """One rectified hidden layer and a score for each symbol. Each matrix has one row per unit that it feeds."""
 
+    input_schema = "audio struct<samples: array<float>, sampling_rate: int>"
+    output_schema = "transcript string"
+
     symbols: Sequence[str]
     hidden_weights: np.ndarray
     hidden_bias: np.ndarray
@@ -29,21 +33,33 @@ class FrameNetwork:
     output_bias: np.ndarray
 
     @classmethod
-    def of(cls, stored: Row) -> FrameNetwork:
+    def of(cls, stored: Row | Mapping[str, list]) -> FrameNetwork:
         """From a row of ``speech_models``."""
-        units = len(stored.hidden_bias)
+        units = len(stored["hidden_bias"])
         return cls(
-            stored.symbols,
-            np.reshape(stored.hidden_weights, (units, BANDS)),
-            np.array(stored.hidden_bias),
-            np.reshape(stored.output_weights, (len(stored.symbols), units)),
-            np.array(stored.output_bias),
+            stored["symbols"],
+            np.reshape(stored["hidden_weights"], (units, BANDS)),
+            np.array(stored["hidden_bias"]),
+            np.reshape(stored["output_weights"], (len(stored["symbols"]), units)),
+            np.array(stored["output_bias"]),
         )
 
+    def save(self, folder: Folder) -> None:
+        folder.write_json("weights.json", {name: np.ravel(part).tolist() for name, part in asdict(self).items()})
+
+    @classmethod
+    def load(cls, folder: Folder) -> FrameNetwork:
+        return cls.of(folder.read_json("weights.json"))
+
+    def hidden(self, frames: np.ndarray) -> np.ndarray:
+        return np.maximum(frames @ self.hidden_weights.T + self.hidden_bias, 0)
+
+    def scores(self, frames: np.ndarray) -> np.ndarray:
+        return self.hidden(frames) @ self.output_weights.T + self.output_bias
+
     def read(self, frames: np.ndarray) -> str:
         """The best symbol of each frame, with runs of one symbol merged and single spaces between words."""
-        hidden = np.maximum(frames @ self.hidden_weights.T + self.hidden_bias, 0)
-        best = (hidden @ self.output_weights.T + self.output_bias).argmax(axis=1)
+        best = self.scores(frames).argmax(axis=1)
         return " ".join("".join(self.symbols[symbol] for symbol, _ in groupby(best.tolist())).split())
 
     def start(self) -> Callable[[np.ndarray], str]:

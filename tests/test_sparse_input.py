@@ -40,6 +40,6 @@ def runs(spark, tmp_path_factory, run_ahead):
 @pytest.mark.parametrize("content", ["no rows", "only nulls"])
 @pytest.mark.parametrize("name", all_jobs())
 def test_job_runs(runs, name, content):
-    lacks_its_model = (name, content) == ("transcribe_clips", "no rows")
+    lacks_its_model = name in ("transcribe_clips", "finetune_speech_model") and content == "no rows"
     with pytest.raises(UnknownModel) if lacks_its_model else nullcontext():
         runs[name, content].result()
