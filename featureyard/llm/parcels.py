@@ -28,10 +28,13 @@ _PARCELS = "bucket bigint, n_fields int, n_entries int, packed binary"
 _MAX_TASKS = 200_000
 
 
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def bucket_count(docs: DataFrame, text_per_bucket: int = TEXT_PER_BUCKET) -> int:
     """The power of two that gives each bucket the entries of at most ``text_per_bucket`` bytes."""
-    (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
-    cores = docs.sparkSession.sparkContext.defaultParallelism
+    size, cores = text_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
     return 1 << (max(parts_of(size, text_per_bucket), min(cores, parts_of(size, MEGABYTE))) - 1).bit_length()
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureyard.llm.arrays import (
+    MEGABYTE,
     as_lists,
     as_struct,
     mix,
@@ -38,9 +39,9 @@ from featureyard.llm.arrays import (
     text_function,
 )
 from featureyard.llm.key_filter import FILTER_BYTES, KeyFilter
-from featureyard.llm.parcels import Parcels, bucket_count
+from featureyard.llm.parcels import Parcels, bucket_count, text_bytes
 from featureyard.llm.scratch import Scratch, settle
-from featureyard.llm.tables import one_per_id
+from featureyard.llm.tables import one_per_id, parts_of
 from featureyard.llm.words import Words
 from featureyard.operators.joins import lookup
 
@@ -50,6 +51,9 @@ END = 0
 # What one use of an n-gram adds to a text's known tokens, to its log10 probability by the root as against an unknown
 # word, to the tree's gain over the root, and to the lengths of its states.
 _TERMS = ("known", "root_gain", "tree_gain", "depth")
+# The keys of a text's n-grams are several times its size. So large inputs are shuffled in up to this many waves, each
+# of which frees its files before the next starts.
+_COUNTING_WAVES, _SCORING_WAVES = 2, 6
 
 
 class TreeSettings(NamedTuple):
@@ -66,6 +70,18 @@ class TreeSettings(NamedTuple):
     min_statistic: float = 6.63
 
 
+class Costs(NamedTuple):
+    """Settings that never change a result.
+
+    The n-grams with ``hot_share`` of the training tokens, at most its inverse of each length, travel to the tasks.
+    The rest are joined, so none of them is a hot key. Less than ``wave_size`` tokens or bytes take a single wave.
+    """
+
+    hot_share: float = 1e-6
+    filter_bytes: int = FILTER_BYTES
+    wave_size: int = 20 * MEGABYTE
+
+
 @dataclass(frozen=True)
 class WordModel:
     """``grams`` holds the ``key``, training ``count`` and score terms of each word, state and follower of a state."""
@@ -75,7 +91,7 @@ class WordModel:
     train_tokens: int
     root_mass: float
 
-    def score(self, docs: DataFrame, hot_share: float = 1e-6, filter_bytes: int = FILTER_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, costs: Costs = Costs()) -> DataFrame:
         """One row per document, with the log10 probability of its whole text.
 
         ``n_tokens`` counts the words and one end, and ``n_known`` those seen in training. ``base_score`` uses the
@@ -83,22 +99,10 @@ class WordModel:
 
         A null text is empty, and so only an end. Repeated and missing ids are settled by ``one_per_id``, and other
         columns are ignored.
-
-        ``hot_share`` and ``filter_bytes`` affect only the cost. The n-grams with that share of the training tokens,
-        at most its inverse of each length, travel to the tasks. The rest are joined, so none of them is a hot key.
         """
-        is_hot = F.col("count") >= hot_share * self.train_tokens
-        hot = self.grams.where(is_hot).select("key", *_TERMS).toArrow().to_pandas().set_index("key")
-        reader = _Reader(self.max_depth, KeyFilter.of(self.grams, filter_bytes), hot)
-        terms = ", ".join(f"{name}: double" for name in _TERMS)
-        read = text_function(reader.read, f"struct<n_tokens: bigint, {terms}, others: array<bigint>>")
-        texts = one_per_id(docs.select("doc_id", "text"))
-        readings = settle(texts.select("doc_id", read("text").alias("reading")).select("doc_id", "reading.*"))
-
-        uses = readings.select("doc_id", F.explode("others").alias("key")).join(self.grams.where(~is_hot), "key")
-        parts = readings.drop("others").unionByName(uses.select("doc_id", *_TERMS), allowMissingColumns=True)
+        sums = self._sums(one_per_id(docs.select("doc_id", "text")), costs)
         base_score = F.col("n_tokens") * math.log10(0.5 / self.root_mass) + F.col("root_gain")
-        return _summed(parts, "doc_id").select(
+        return sums.select(
             "doc_id",
             "n_tokens",
             F.col("known").cast("bigint").alias("n_known"),
@@ -108,6 +112,27 @@ class WordModel:
             (F.col("depth") / F.col("n_tokens")).alias("mean_depth"),
         )
 
+    def _sums(self, texts: DataFrame, costs: Costs) -> DataFrame:
+        """The tokens of each document, and the sums of the terms of all its n-grams."""
+        is_hot = F.col("count") >= costs.hot_share * self.train_tokens
+        hot = self.grams.where(is_hot).select("key", *_TERMS).toArrow().to_pandas().set_index("key")
+        reader = _Reader(self.max_depth, KeyFilter.of(self.grams, costs.filter_bytes), hot)
+        terms = ", ".join(f"{name}: double" for name in _TERMS)
+        read = text_function(reader.read, f"struct<n_tokens: bigint, {terms}, others: array<bigint>>")
+
+        def sum_up(wave: DataFrame, results: Scratch) -> DataFrame:
+            with Scratch(texts.sparkSession) as scratch:
+                readings = scratch.table(wave.withColumn("reading", read("text")).select("doc_id", "reading.*"))
+                uses = readings.select("doc_id", F.explode("others").alias("key"))
+                found = uses.join(self.grams.where(~is_hot), "key").select("doc_id", *_TERMS)
+                parts = readings.drop("others").unionByName(found, allowMissingColumns=True)
+                return results.table(_summed(parts, "doc_id"))
+
+        waves = min(parts_of(text_bytes(texts), costs.wave_size), _SCORING_WAVES)
+        wave_no = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
+        with Scratch(texts.sparkSession) as results:
+            return settle(_union(sum_up(texts.where(wave_no == number), results) for number in range(waves)))
+
 
 class _Reader(NamedTuple):
     """What a task knows of the tree: a filter of all its keys, and the terms of the hot n-grams."""
@@ -130,12 +155,10 @@ class _Reader(NamedTuple):
         return as_struct(n_tokens=sizes - 1, **dict(zip(_TERMS, sums)), others=others)
 
 
-def fit_word_model(
-    docs: DataFrame, settings: TreeSettings = TreeSettings(), filter_bytes: int = FILTER_BYTES
-) -> WordModel:
+def fit_word_model(docs: DataFrame, settings: TreeSettings = TreeSettings(), costs: Costs = Costs()) -> WordModel:
     """Count over all documents, one pass per length of n-gram, with A to Z lower-cased.
 
-    Without documents every token is unknown and has probability 1. ``filter_bytes`` affects only the cost.
+    Without documents every token is unknown and has probability 1.
     """
     if settings.max_depth < 1:
         raise ValueError(f"The depth of a tree must be at least 1, not {settings.max_depth}")
@@ -143,20 +166,34 @@ def fit_word_model(
     buckets = bucket_count(texts)
     with Scratch(docs.sparkSession) as scratch:
         words = scratch.table(_count_words(texts, buckets))
-        total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        root_mass = total + 0.5 * (distinct + 1)
+        total = _uses(words)
+        root_mass = total + 0.5 * (words.count() + 1)
+
+        def next_level(shorter: DataFrame, length: int) -> DataFrame:
+            parts = KeyFilter.of(shorter, costs.filter_bytes)
+            waves = parts_of(_uses(shorter), max(parts_of(total, _COUNTING_WAVES), costs.wave_size))
+            found = (_count_grams(texts, length, parts, settings.min_count, buckets, no, waves) for no in range(waves))
+            with Scratch(docs.sparkSession) as counts:
+                return scratch.table(_smoothed(_union(map(counts.table, found)), shorter, settings.smoothing))
 
         by_root = {"suffix": F.lit(None).cast("bigint"), "probability": (F.col("count") + 0.5) / root_mass}
         levels = [words.where(F.col("count") >= settings.min_count).withColumns(by_root)]
         for length in range(2, settings.max_depth + 2):
-            frequent = _count_grams(texts, length, KeyFilter.of(levels[-1], filter_bytes), buckets, settings.min_count)
-            levels.append(scratch.table(_smoothed(scratch.table(frequent), levels[-1], settings.smoothing)))
+            levels.append(next_level(levels[-1], length))
 
         root_terms = words.withColumns({"known": F.lit(1.0), "root_gain": F.log10(2 * F.col("count") + 1)})
         terms = root_terms.unionByName(_tree_terms(levels[1:], settings, scratch), allowMissingColumns=True)
         return WordModel(settle(_summed(terms, "key", "count").fillna(0.0)), settings.max_depth, total, root_mass)
 
 
+def _uses(grams: DataFrame) -> int:
+    return grams.agg(F.sum("count")).first()[0] or 0
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), tables)
+
+
 def _summed(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in by])
 
@@ -194,8 +231,10 @@ def _count_words(texts: DataFrame, buckets: int) -> DataFrame:
     return Parcels.from_documents(texts, partial_counts, buckets).receive(totals, "key bigint, count bigint")
 
 
-def _count_grams(texts: DataFrame, length: int, shorter: KeyFilter, buckets: int, least: int) -> DataFrame:
-    """The n-grams of one length that occur at least ``least`` times, with the keys of their two shorter parts.
+def _count_grams(
+    texts: DataFrame, length: int, shorter: KeyFilter, least: int, buckets: int, wave: int, waves: int
+) -> DataFrame:
+    """One wave's n-grams of ``length`` that occur at least ``least`` times, with the keys of their two shorter parts.
 
     Both parts of such an n-gram are at least as frequent, so one with a part that fails ``shorter`` is not sent.
     """
@@ -205,6 +244,8 @@ def _count_grams(texts: DataFrame, length: int, shorter: KeyFilter, buckets: int
         is_frequent = shorter.passes(parts)
         ends = np.flatnonzero(is_frequent & np.roll(is_frequent, 1) & (ranges(0, sizes) >= length - 1))
         keys = _key_of(parts[ends - 1], parts[ends])
+        is_due = (keys >> 32) % waves == wave
+        ends, keys = ends[is_due], keys[is_due]
         examples, counts = _totals(keys)
         return np.stack([keys[examples] & (buckets - 1), parts[ends[examples] - 1], parts[ends[examples]], counts])
 
@@ -238,7 +279,7 @@ def _smoothed(followers: DataFrame, shorter: DataFrame, smoothing: float) -> Dat
 
 def _tree_terms(levels: Sequence[DataFrame], settings: TreeSettings, scratch: Scratch) -> DataFrame:
     """The terms of the retained contexts, which hold for any next word, and the corrections for their followers."""
-    followers = reduce(lambda left, right: left.unionByName(right), levels)
+    followers = _union(levels)
     contexts = scratch.table(_tested(followers, settings))
     states = contexts.where("diverges")
     for _ in levels[1:]:
@@ -249,7 +290,7 @@ def _tree_terms(levels: Sequence[DataFrame], settings: TreeSettings, scratch: Sc
     rests = states.select("key", "tree_gain").toDF("prefix", "rest_gain")
     correction = F.log10(F.col("probability") / F.col("by_parent")) - F.col("rest_gain")
     corrections = lookup(followers, rests, ["prefix"]).select("key", "count", correction.alias("tree_gain")).dropna()
-    return states.unionByName(corrections, allowMissingColumns=True)
+    return states.unionByName(scratch.table(corrections), allowMissingColumns=True)
 
 
 def _tested(followers: DataFrame, settings: TreeSettings) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from featureyard.llm import jobs, statements
-from featureyard.llm.suffix_tree import TreeSettings, fit_word_model
+from featureyard.llm.suffix_tree import Costs, TreeSettings, fit_word_model
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, table
 from tests.support import column, read_arrow, rows
 
@@ -61,22 +61,21 @@ def test_job_matches_sql_and_beats_the_root_on_held_out_texts(spark, medium_dir)
     assert base < tree < 0
 
 
-@pytest.mark.parametrize("filter_bytes", [8, 4096])
-def test_scores_equal_the_definition_whatever_travels_to_the_tasks(spark, filter_bytes):
+@pytest.mark.parametrize("costs", [Costs(), Costs(hot_share=0.02, wave_size=1), Costs(hot_share=1, filter_bytes=8)])
+def test_scores_equal_the_definition_at_any_cost(spark, costs):
     draw, phrases = random.Random(0), ["a b c d", "e b c f", "g c h", "i", "j", "k", "a b c d"]
     texts = [" ".join(draw.choices([*phrases, f"rare{no % 150}"], k=draw.randint(0, 9))) for no in range(300)]
     settings, unseen = TreeSettings(smoothing=10), ["d c b a", "novel a b c novel", ""]
     probability, retained = plain_tree(texts, settings)
     assert ("a", "b", "c") in retained and ("i", "a") not in retained
 
-    model = fit_word_model(documents(spark, texts), settings, filter_bytes)
+    model = fit_word_model(documents(spark, texts), settings, costs)
     sequences = [(END, *text.split(), END) for text in texts + unseen]
     expected = [sum(math.log10(probability(row[:at], row[at])) for at in range(1, len(row))) for row in sequences]
     depths = [mean(len(state_of(row[:at], retained)) for at in range(1, len(row))) for row in sequences]
-    for hot_share in (1e-6, 0.02, 1):
-        scores = model.score(documents(spark, texts + unseen), hot_share, filter_bytes).toArrow().sort_by("doc_id")
-        assert scores["score"].to_pylist() == pytest.approx(expected)
-        assert scores["mean_depth"].to_pylist() == pytest.approx(depths)
+    scores = model.score(documents(spark, texts + unseen), costs)
+    assert column(scores, "score") == pytest.approx(expected)
+    assert column(scores, "mean_depth") == pytest.approx(depths)
 
 
 def test_a_follower_is_learned_however_small_its_share_of_the_corpus(spark):
