@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,11 @@ class Folder:
             stream.close()
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a ``Folder.uri``, for tasks. Arrow must know it, as it does hdfs, s3, gs and file."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A short text that changes when a file under ``paths`` is added, removed or rewritten. No file is opened."""
     files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
