@@ -11,17 +11,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureyard.llm import bit_sliced, tokens
+from featureyard.llm import bit_sliced, infilling, tokens
 from featureyard.llm.arrays import flatten, offsets_of
 from featureyard.llm.byte_pairs import BytePairs
+from featureyard.llm.hard_negatives import hard_negatives
 from featureyard.llm.jaccard import jaccard_classes
 from featureyard.llm.language import fit_language_model
 from featureyard.llm.licences import fit_licence_model
 from featureyard.llm.packing import pack_sequences
 from featureyard.llm.quality import fit_quality_model
+from featureyard.llm.repeated_bytes import remove_repeated_bytes
 from featureyard.llm.substrings import remove_repeated_passages
 from featureyard.llm.suffix_tree import fit_word_model
 from featureyard.llm.tables import read_spread, read_table
+from featureyard.llm.vectors import quantise
 from featureyard.llm.warc import Archive
 from featureyard.llm.words import word_count
 from featureyard.session import shared_folder
@@ -111,6 +114,39 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_licence_model(docs).scan(docs)
 
 
+def rearrange_for_infilling(
+    spark: SparkSession, data_dir: str, seed: int = 1, percent: int = 90, spm_percent: int = 20
+) -> DataFrame:
+    """Turn documents into fill-in-the-middle texts, and report digests of each and of the text rebuilt from it."""
+    output, form = F.col("output"), F.col("form")
+    sizes = {part: F.length(infilling.part_of(output, form, part)) for part in ("prefix", "middle")}
+    return infilling.fill_in_middle(read_spread(spark, data_dir, "documents"), seed, percent, spm_percent).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        form,
+        *[size.cast("bigint").alias(f"{part}_chars") for part, size in sizes.items()],
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(infilling.restore(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def cut_repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
+    """Report how many bytes every document loses to earlier text, with a digest of the bytes that stay."""
+    return remove_repeated_bytes(read_spread(spark, data_dir, "documents"), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Pair each embedding whose id divides by ``anchor_every`` with its positives and their hard negatives."""
+    vectors = quantise(read_table(spark, data_dir, "embeddings"), 256, "label")
+    return hard_negatives(vectors, vectors.where(F.col("vec_id") % anchor_every == 0))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
 
@@ -124,5 +160,6 @@ def _id_digests(lists: pa.Array) -> pa.Array:
 
 JOBS = (
     nearest_vectors, judge_quality, identify_languages, pack_documents, link_near_duplicates, cut_repeated_passages,
-    encode_and_decode, score_documents, archive_pages, scan_licences,
+    encode_and_decode, score_documents, archive_pages, scan_licences, rearrange_for_infilling, cut_repeated_bytes,
+    mine_hard_negatives,
 )

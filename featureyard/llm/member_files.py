@@ -10,20 +10,17 @@ import uuid
 from typing import Self
 
 import pyarrow as pa
-from pyarrow import fs
-
-_COMPRESSION_LEVEL = 4
 
+from featureyard.sources.files import open_in_task
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+_COMPRESSION_LEVEL = 4
 
 
 class MemberWriter:
     """Writes one new file. Each attempt of a task has its own, which counts only once a stored table names it."""
 
     def __init__(self, folder: str, suffix: str) -> None:
-        system, path = _open_folder(folder)
+        system, path = open_in_task(folder)
         system.create_dir(path)
         self.name, self.size = f"{uuid.uuid4().hex}{suffix}", 0
         self._stream = system.open_output_stream(f"{path}/{self.name}", compression=None)
@@ -45,7 +42,7 @@ class MemberReader:
     """Reads single members by range from the files of one folder, keeping the latest file open."""
 
     def __init__(self, folder: str) -> None:
-        self._system, self._path = _open_folder(folder)
+        self._system, self._path = open_in_task(folder)
         self._name, self._file = None, pa.BufferReader(b"")
 
     def __enter__(self) -> Self:

@@ -27,6 +27,9 @@ FAN_OUT = 1024
 _PARCELS = "bucket bigint, n_fields int, n_entries int, packed binary"
 _MAX_TASKS = 200_000
 
+# Given entries and the number of buckets that they have been dealt to, which their keys must go on agreeing with.
+type Combiner = Callable[[np.ndarray, int], np.ndarray]
+
 
 def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -38,11 +41,15 @@ def bucket_count(docs: DataFrame, text_per_bucket: int = TEXT_PER_BUCKET) -> int
     return 1 << (max(parts_of(size, text_per_bucket), min(cores, parts_of(size, MEGABYTE))) - 1).bit_length()
 
 
+def _unchanged(entries: np.ndarray, reached: int) -> np.ndarray:
+    return entries
+
+
 class Parcels:
     """Entries on their way to a number of buckets that is a power of two."""
 
-    def __init__(self, rows: DataFrame, buckets: int, fan_out: int) -> None:
-        self._rows, self._buckets, self._fan_out = rows, buckets, fan_out
+    def __init__(self, rows: DataFrame, buckets: int, fan_out: int, combine: Combiner = _unchanged) -> None:
+        self._rows, self._buckets, self._fan_out, self._combine = rows, buckets, fan_out, combine
 
     @classmethod
     def from_documents(
@@ -51,21 +58,23 @@ class Parcels:
         entries_of: Callable[[np.ndarray, pa.Array], np.ndarray],
         buckets: int,
         fan_out: int = FAN_OUT,
+        combine: Combiner = _unchanged,
     ) -> Parcels:
         """Send what ``entries_of`` makes of the ids and texts of each portion of the documents.
 
         Portions are in the order of ``doc_id``, so a task that runs again sends exactly the same entries.
+        ``combine`` sees the entries each time before they are dealt, so it can reduce a hot key level by level.
         """
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in portions(batch["text"], TEXT_PER_PORTION):
                     entries = entries_of(batch["doc_id"][rows].to_numpy(), batch["text"][rows])
-                    yield _deal(entries, 1, min(buckets, fan_out))
+                    yield _deal(combine(entries, 1), 1, min(buckets, fan_out))
 
         use_small_batches(docs.sparkSession)
         ordered = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
-        return cls(ordered.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS), buckets, fan_out)
+        return cls(ordered.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS), buckets, fan_out, combine)
 
     def forward(self, convert: Callable[[np.ndarray], np.ndarray]) -> Parcels:
         """Send on the entries that ``convert`` makes of each bucket's entries."""
@@ -79,7 +88,7 @@ class Parcels:
         rows, reached = self._rows, min(self._buckets, self._fan_out)
         while reached < self._buckets:
             wider = min(self._buckets, reached * self._fan_out)
-            rows, reached = _hop(rows, reached, wider, self._buckets // reached, tasks), wider
+            rows, reached = _hop(rows, reached, wider, self._buckets // reached, tasks, self._combine), wider
 
         def open_bucket(parcels: pa.Table) -> pa.Table:
             return convert(_unpack(parcels))
@@ -87,11 +96,11 @@ class Parcels:
         return rows.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(open_bucket, schema)
 
 
-def _hop(rows: DataFrame, reached: int, wider: int, lanes: int, tasks: int) -> DataFrame:
+def _hop(rows: DataFrame, reached: int, wider: int, lanes: int, tasks: int, combine: Combiner) -> DataFrame:
     """Deal the parcels of ``reached`` buckets out to ``wider`` ones. Each bucket is opened in ``lanes`` shares."""
 
     def deal_on(parcels: pa.Table) -> pa.Table:
-        return pa.table(_deal(_unpack(parcels), reached, wider))
+        return pa.table(_deal(combine(_unpack(parcels), reached), reached, wider))
 
     shares = rows.withColumn("lane", F.pmod(F.xxhash64("packed"), F.lit(lanes))).repartition(tasks, "bucket", "lane")
     return shares.groupBy("bucket", "lane").applyInArrow(deal_on, _PARCELS)

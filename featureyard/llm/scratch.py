@@ -28,9 +28,13 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._folder.remove()
 
+    def path(self) -> str:
+        """A new path inside the folder."""
+        return self._folder / uuid.uuid4().hex
+
     def table(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once and read it from Parquet from now on."""
-        path = self._folder / uuid.uuid4().hex
+        path = self.path()
         with _freeing_shuffles(self._spark):
             df.write.parquet(path, compression="zstd")
         return self._spark.read.schema(df.schema).parquet(path)

@@ -113,3 +113,51 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
     CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
 FROM judged
 """
+
+INFILLING_TEXTS = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[A-Za-z]+|[^A-Za-z]') AS units,
+        list_transform(range(4), lambda i: ('0x' || substr(sha256('1:' || doc_id), 8 * i + 1, 8))::BIGINT) AS draws
+    FROM documents
+), cuts AS (
+    SELECT *, len(units) AS n, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS a,
+        greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS b,
+        CASE WHEN text = '' OR regexp_matches(text, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+            WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, coalesce(array_to_string(units[1:a], ''), '') AS prefix,
+        coalesce(array_to_string(units[a + 1:b], ''), '') AS middle,
+        coalesce(array_to_string(units[b + 1:n], ''), '') AS suffix
+    FROM cuts
+)
+SELECT doc_id, n, form, CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN text WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+        ELSE concat('<S>', suffix, '<P>', prefix, '<M>', middle) END) AS output_sha256,
+    sha256(text) AS restored_sha256
+FROM parts
+"""
+
+HARD_NEGATIVES = """
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS components
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT a.vec_id AS anchor_id, v.vec_id, a.label = v.label AS same_label,
+        coalesce(list_sum(list_transform(list_zip(a.components, v.components), lambda p: p[1] * p[2])), 0)::BIGINT
+            AS score
+    FROM vectors a JOIN vectors v ON a.vec_id <> v.vec_id
+    WHERE a.vec_id % 50 = 0
+), positives AS (
+    SELECT * FROM scored WHERE same_label
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.same_label AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""

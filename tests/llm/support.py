@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -39,6 +40,12 @@ def prose(seed: int, count: int, letters: str = "aeioutnsrl") -> str:
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(count))
 
 
+@cache
+def very_long_text() -> str:
+    """Over two megabytes, which is more than a task takes at a time."""
+    return "\n".join(prose(seed, 100) for seed in range(1000, 5000))
+
+
 def altered(text: str, seed: int, changes: int) -> str:
     draw, words = random.Random(seed), text.split()
     for place in draw.sample(range(len(words)), changes):
