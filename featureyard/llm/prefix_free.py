@@ -21,6 +21,7 @@ from featureyard.llm.words import hash_slices
 MIN_DEPTH = 4
 
 _BASE = 0x9E3779B97F4A7C15
+_SLICES_AT_ONCE = 1 << 15
 
 
 class Parse:
@@ -111,9 +112,13 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 def _ranks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The lexicographic rank, from 1, of each short slice of ``data`` among the distinct ones."""
-    sizes = ends - starts
-    width = sizes.max(initial=1)
-    padded = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[starts]
-    buffers = [None, pa.py_buffer(offsets_of(sizes)), pa.py_buffer(padded[np.arange(width) < sizes[:, None]])]
-    slices = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
-    return pc.rank(slices, tiebreaker="dense").to_numpy().astype(np.int64)
+    width = (ends - starts).max(initial=1)
+    padded = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)
+
+    def copied(some: slice) -> pa.Array:
+        sizes = ends[some] - starts[some]
+        buffers = map(pa.py_buffer, (offsets_of(sizes), padded[starts[some]][np.arange(width) < sizes[:, None]]))
+        return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *buffers])
+
+    chunks = [copied(slice(at, at + _SLICES_AT_ONCE)) for at in range(0, len(starts) + 1, _SLICES_AT_ONCE)]
+    return pc.rank(pa.chunked_array(chunks), tiebreaker="dense").to_numpy().astype(np.int64)

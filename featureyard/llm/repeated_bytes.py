@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from featureyard.operators.joins import with_match, without_match
 
 # Text is parsed this much at a time, so that not even a long run of one byte, which is all triggers, fills memory.
 _SLAB_BYTES = 1 << 18
+# A task sorts its parts a few at a time, since a phrase has dozens of suffixes that each take their bytes in memory.
+_PHRASES_AT_ONCE = 500
 _KEY_BITS = 24
 _MAX_TASKS = 200_000
 _SPANS = "array<struct<start: int, end: int>>"
@@ -169,7 +172,10 @@ def _originals(excerpts: DataFrame, depth: int, phrases_per_sort: int) -> DataFr
     sorts = parts_of(excerpts.count(), phrases_per_sort)
 
     def sort_parts(rows: pa.Table) -> pa.Table:
-        return _earliest_of_blocks(rows.sort_by([("doc_id", "ascending"), ("start", "ascending")]), depth)
+        rows = rows.sort_by("trigger")
+        starts = runs(rows["trigger"].to_numpy())[0]
+        cuts = [*starts[runs(starts // _PHRASES_AT_ONCE)[0]], len(rows)]
+        return pa.concat_tables(_earliest_of_blocks(rows[first:last], depth) for first, last in pairwise(cuts))
 
     parts = without_match(excerpts, crowded, ["trigger"], excerpts).withColumn("sort", F.pmod("trigger", F.lit(sorts)))
     parts = parts.repartition(min(sorts, _MAX_TASKS), "sort").groupBy("sort")
@@ -184,7 +190,8 @@ def _originals(excerpts: DataFrame, depth: int, phrases_per_sort: int) -> DataFr
 
 
 def _earliest_of_blocks(excerpts: pa.Table, depth: int) -> pa.Table:
-    """Walk the suffix order of excerpts that come in corpus order, and keep the earliest of equal neighbours."""
+    """Walk the suffix order of whole parts, and keep the earliest of equal neighbours."""
+    excerpts = excerpts.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     data, offsets = bytes_of(excerpts["excerpt"].combine_chunks())
     order = Parse(data, offsets, depth).suffix_array()
     blocks = runs(sliding_window_view(data, depth)[order].view(f"S{depth}").ravel())[0]
