@@ -10,33 +10,38 @@ from pyspark.sql import functions as F
 
 from featureyard.operators.keyed import union_tables
 from featureyard.session import side_by_side, spread
-from featureyard.sources.deliveries import Delivery
+from featureyard.sources.deliveries import read_by_header
 from featureyard.sources.economy_files import SeriesFiles, read_series_file
 from featureyard.sources.layouts import SEMICOLONS, Delimited
+from featureyard.sources.records import PLACE
 from featureyard.sources.sale_files import read_sale_files
+from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import SALE_FIELDS, SCHEMAS, read_table
 from featureyard.workspace import Workspace
 
 
+def export_table(
+    workspace: Workspace, data_dir: str, name: str, layout: Delimited, where: Column | str = "true"
+) -> StoredTable:
+    """Write the rows of an input table that meet ``where`` to the workspace, as a delivery would bring them."""
+    table = workspace.table(f"{name}_csv", layout=layout)
+    table.publish(spread(read_table(workspace.spark, data_dir, name).where(where)))
+    return table
+
+
 def read_delivery(
     workspace: Workspace, data_dir: str, name: str, layout: Delimited, path: str | None, where: Column | str = "true"
 ) -> DataFrame:
-    """Read the files at ``path`` with the schema of table ``name``.
-
-    Without a path, the rows of that table in ``data_dir`` that meet ``where`` are first exported to the workspace
-    in that layout, so the job sees exactly what it would see in a delivery.
-    """
-    if path:
-        return Delivery.inspect(workspace.spark, path, layout).layout.read(workspace.spark, [path], SCHEMAS[name])
-    rows = spread(read_table(workspace.spark, data_dir, name).where(where))
-    return workspace.table(f"{name}_csv", layout=layout).publish(rows)
+    """Read the columns of table ``name`` by their headers from the files at ``path``, or else from ``export_table``."""
+    path = path or export_table(workspace, data_dir, name, layout, where).paths()[0]
+    return read_by_header(workspace.spark, path, layout, [SCHEMAS[name]]).drop(*PLACE)
 
 
 def read_sales_delivery(workspace: Workspace, data_dir: str, path: str | None) -> DataFrame:
-    """``read_delivery`` for the raw sales, whose files may also come without row ids."""
+    """The sales files at ``path``, or else an export of the raw sales, whose files need no looking over."""
     if path:
         return read_sale_files(workspace.spark, path)
-    return read_delivery(workspace, data_dir, "raw_sales", SEMICOLONS, None)
+    return export_table(workspace, data_dir, "raw_sales", SEMICOLONS).read()
 
 
 def lay_out_scraper_files(workspace: Workspace, data_dir: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureyard.jobs.crawl import discovered_links, link_list, load_link_shard, stored_raw_sales
-from featureyard.jobs.exchange import read_sales_delivery
+from featureyard.jobs.exchange import export_table
 from featureyard.operators.columns import conform_columns
 from featureyard.operators.joins import without_match
 from featureyard.operators.keyed import newer_than
@@ -54,7 +54,8 @@ def read_sales_csv(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, sales_csv: str | None = None
 ) -> DataFrame:
     """Read semicolon sales files into typed columns. A field that does not fit is null and named in ``rejected``."""
-    return sales.typed_sales(read_sales_delivery(Workspace(spark, work_dir), data_dir, sales_csv))
+    path = sales_csv or export_table(Workspace(spark, work_dir), data_dir, "raw_sales", SEMICOLONS).paths()[0]
+    return sales.typed_sales(read_sale_files(spark, path))
 
 
 def merge_sale_files(
@@ -125,7 +126,7 @@ def daily_sales_refresh(
     results = search.parse_results(read_table(spark, data_dir, "search_pages"), search_markup)
     found = checkpoint(search.links_since(results, F.lit(cutoff)))
     fresh = checkpoint(_extract(spark, data_dir, found, listing_markup))
-    newer = newer_than(fresh, ledger.read(), ["listing_path"], FETCH_ORDER)
+    newer = newer_than(fresh, ledger.read(fresh), ["listing_path"], FETCH_ORDER)
     _, found_count, refreshed_count = side_by_side(
         spark, [lambda: ledger.add(newer), found.count, fresh.select("listing_path").distinct().count]
     )

@@ -34,6 +34,14 @@ def newest_groups(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     return with_match(df, df.groupBy(*keys).agg(F.max(version).alias(version)), [*keys, version])
 
 
+def latest_groups(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Per key, all rows of the last table that has any."""
+    if len(tables) == 1:
+        return tables[0]
+    numbered = union_tables([table.withColumn("_update", F.lit(number)) for number, table in enumerate(tables)])
+    return newest_groups(numbered, keys, "_update").drop("_update")
+
+
 def newer_than(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[str], keys_like: DataFrame | None = None
 ) -> DataFrame:
@@ -49,6 +57,13 @@ def newer_than(
     return lookup(rows, reached, keys, keys_like).where(is_newer).drop("_reached")
 
 
+def signed_changes(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What an upsert of ``rows`` would do: the rows that come with ``sign`` 1, and those that they replace with -1."""
+    arriving = latest_per_key(rows, keys, rows.columns).withColumn("sign", F.lit(1))
+    both = arriving.unionByName(with_match(stored, rows, keys).withColumn("sign", F.lit(-1)))
+    return both.groupBy(*rows.columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+
+
 def replace_groups(current: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``current`` with all rows of each key in ``fresh`` replaced by that key's fresh rows."""
     return without_match(current, fresh, keys, keys_like=current).unionByName(fresh)

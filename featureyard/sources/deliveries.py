@@ -1,52 +1,94 @@
-"""Delimited files from outside, which are looked over before they are parsed."""
+"""Delimited files from outside. Their columns are found by name, and a file of any size is read by many tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from featureyard.operators.keyed import union_tables
+from featureyard.session import small_table
 from featureyard.sources.layouts import Delimited
+from featureyard.sources.records import PLACE, has_text, read_records
 
-_HEADERS_SHOWN = 20
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# No known header comes near this length, so a first line that reaches it is refused whatever follows.
+_HEADER_CHARACTERS = 2000
 
 
 class UnknownLayout(ValueError):
     """Delivered files do not start with a header that the job knows, or differ in their columns."""
 
 
-class Delivery(NamedTuple):
-    """Some of the distinct headers, each with a file that has it, and a layout that reads all files rightly."""
-
-    headers: Mapping[str, str]
-    layout: Delimited
-
-    @classmethod
-    def inspect(cls, spark: SparkSession, path: str, layout: Delimited) -> Delivery:
-        """One pass over the lines. If none leaves a quote open, no value has a line break and files can be split."""
-        lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
-        leaves_quote_open = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
-        blocks = lines.groupBy("file_path", "file_block_start").agg(
-            F.first("value").alias("first_line"), F.bool_or(leaves_quote_open).alias("line_breaks")
-        )
-        header = F.when(F.col("file_block_start") == 0, F.btrim("first_line", F.lit(_BYTE_ORDER_MARK))).alias("header")
-        kinds = blocks.groupBy(header).agg(F.min("file_path").alias("file"), F.max("line_breaks").alias("line_breaks"))
-        found = kinds.orderBy(F.desc("line_breaks"), "file").take(_HEADERS_SHOWN)
-        headers = {kind.header: kind.file for kind in found if kind.header is not None}
-        return cls(headers, replace(layout, line_breaks=any(kind.line_breaks for kind in found)))
-
-
-def read_by_header(spark: SparkSession, path: str, layout: Delimited, schemas: Mapping[str, str]) -> DataFrame:
-    """Read a file, folder or glob with the schema for its whole header line, or with the first if it is empty."""
-    delivery = Delivery.inspect(spark, path, layout)
-    for header, file in delivery.headers.items():
-        if header not in schemas:
-            raise UnknownLayout(f"{file} has the unknown header {header[:500]!r}; expected one of {list(schemas)}")
-    schema, *others = {schemas[header] for header in delivery.headers} or [next(iter(schemas.values()))]
-    if others:
-        raise UnknownLayout(f"These files have different columns: {', '.join(delivery.headers.values())}")
-    return delivery.layout.read(spark, [path], schema)
+def inspect_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` that holds text, its ``header``, and whether a value may have ``line_breaks``. No line is sorted.
+
+    A value can hold one only if some line has an odd number of quotes, or a carriage return before its end.
+    """
+    line = F.rtrim("value", F.lit("\r"))
+    has_odd_quotes = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+    lines = spark.read.text(path, lineSep="\n").where(has_text(F.col("value"))).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        (has_odd_quotes | line.contains("\r")).alias("is_broken"),
+    )
+    # A set among the aggregates makes Spark hash the groups. With a text alone it would sort the lines.
+    return lines.groupBy("file").agg(
+        F.min_by("value", "place").substr(1, _HEADER_CHARACTERS).alias("header"),
+        F.array_max(F.collect_set("is_broken")).alias("line_breaks"),
+    )
+
+
+def read_by_header(
+    spark: SparkSession, path: str, layout: Delimited, schemas: Sequence[str], labels: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The rows of a file, folder or glob in the one of ``schemas`` that its headers name, and their ``PLACE``.
+
+    Each file may order the columns as it likes, spell them in any case, or use the other ``labels`` for them. A
+    missing, unknown or repeated column is an ``UnknownLayout``. Without any header the first schema applies.
+    """
+    kinds = defaultdict(list)
+    for file, header, line_breaks in sorted(inspect_files(spark, path).collect()):
+        kinds[_column_names(header, layout.sep, labels or {}), line_breaks].append(unquote(file))
+    if not kinds:
+        return small_table(spark, [], f"{schemas[0]}, _file string, _block bigint, _line bigint")
+
+    known = {tuple(sorted(schema.names)): schema for schema in map(StructType.fromDDL, schemas)}
+    found = {tuple(sorted(names)): files[0] for (names, _), files in kinds.items()}
+    for names, file in found.items():
+        if names not in known:
+            raise UnknownLayout(f"{file} has the columns {names}; expected one of {list(known)}")
+    if len(found) > 1:
+        raise UnknownLayout(f"These files have different columns: {', '.join(found.values())}")
+
+    (schema,) = (known[names] for names in found)
+    parts = [
+        _read_alike(spark, files, layout, StructType([schema[name] for name in names]), line_breaks)
+        for (names, line_breaks), files in kinds.items()
+    ]
+    return union_tables(parts).select(*schema.names, *PLACE)
+
+
+def _column_names(header: str, sep: str, labels: Mapping[str, str]) -> tuple[str, ...]:
+    meanings = {label.casefold(): name for label, name in labels.items()}
+    (fields,) = csv.reader([header.replace("\r", " ")], delimiter=sep)
+    return tuple(meanings.get(field, field) for field in (field.strip().casefold() for field in fields))
+
+
+def _read_alike(
+    spark: SparkSession, files: Sequence[str], layout: Delimited, schema: StructType, line_breaks: bool
+) -> DataFrame:
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+    if line_breaks:
+        records = read_records(spark, paths, layout.sep)
+        # As a generator the parse is not copied into later filters.
+        return records.select(F.inline(F.array(layout.parse(F.col("record"), schema))), *PLACE)
+    places = F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return replace(layout, line_breaks=False).read(spark, paths, schema).withColumns(dict(zip(PLACE, places)))

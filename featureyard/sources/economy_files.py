@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from featureyard.sources.deliveries import read_by_header
 from featureyard.sources.layouts import SEMICOLONS
 
-_SCHEMAS = {"date;value": "date string, value string", "date;value;change": "date string, value string, change string"}
+_SCHEMAS = ("date string, value string", "date string, value string, change string")
 
 
 class SeriesFiles(NamedTuple):

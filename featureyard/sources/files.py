@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, Self
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -79,5 +79,11 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._fs.delete(self._path_class(self.path), True)

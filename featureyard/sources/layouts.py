@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from featureyard.sources.bucketed import KEY_BUCKETS, Bucketed
+
 
 @dataclass(frozen=True)
 class Parquet:
@@ -27,8 +30,8 @@ class Delimited:
 
     With ``keep_empty_text``, a field written as ``""`` is empty text instead.
 
-    If values may hold ``line_breaks``, a file cannot be split between tasks. ``rows_per_file`` keeps written
-    files small enough for that not to matter.
+    If values may hold ``line_breaks``, ``read`` gives each file to one task, and ``rows_per_file`` keeps written
+    files small enough for that. Files from outside can have any size; ``deliveries`` reads those.
     """
 
     sep: str = ","
@@ -53,17 +56,29 @@ class Delimited:
         writer.partitionBy(*self.partition_by).csv(path)
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
-        # The reader puts ``nullValue`` in for a bare empty field, and turns whatever equals it into null.
-        null_value = "\0null\0" if self.keep_empty_text else ""
-        reader = spark.read.options(multiLine=self.line_breaks, nullValue=null_value, **self._options())
+        reader = spark.read.options(multiLine=self.line_breaks, **self._read_options())
         return reader.schema(schema).csv(list(paths))
 
+    def parse(self, record: Column, schema: StructType) -> Column:
+        """The fields of one whole record, as ``read`` gives them."""
+        return F.from_csv(record, schema.toDDL(), self._read_options())
+
+    def _read_options(self) -> dict[str, str | bool]:
+        # The reader puts ``nullValue`` in for a bare empty field, and turns whatever equals it into null.
+        return {"nullValue": "\0null\0" if self.keep_empty_text else "", **self._options()}
 
-type Layout = Parquet | Delimited
 
-LAYOUTS = {"Parquet": Parquet, "Delimited": Delimited}
+type Layout = Parquet | Delimited | Bucketed
+
+LAYOUTS = {"Parquet": Parquet, "Delimited": Delimited, "Bucketed": Bucketed}
 PARQUET = Parquet()
 COMMAS = Delimited(",", keep_empty_text=True)
 SEMICOLONS = Delimited(";")
 # One key per line.
 KEY_LIST = Delimited(";", keep_empty_text=True)
+
+
+def layout_for(spark: SparkSession, layout: Layout, key: Sequence[str]) -> Layout:
+    """Plain Parquet with a key becomes ``Bucketed`` in a session that sets a number of buckets."""
+    buckets = int(spark.conf.get(KEY_BUCKETS, "0"))
+    return Bucketed(list(key), buckets) if key and buckets and layout == PARQUET else layout

@@ -10,6 +10,7 @@ from featureyard.operators.encoding import ordinal_encode
 from featureyard.operators.ordering import number_rows
 from featureyard.sources.deliveries import read_by_header
 from featureyard.sources.layouts import SEMICOLONS
+from featureyard.sources.records import PLACE
 from featureyard.sources.tables import SALE_FIELDS, SALE_FILE_SCHEMA, SCHEMAS
 
 # The labels that a scraper gives the columns of a sales file, in file order.
@@ -20,27 +21,17 @@ SCRAPER_LABELS = (
 )
 MERGED_FIELDS = ("row_id", "line_no", "file_no", *SALE_FIELDS)
 
-_SCHEMAS = {
-    ";".join(("row_id", "file_no", *SALE_FIELDS)): SCHEMAS["raw_sales"],
-    ";".join(MERGED_FIELDS): f"row_id bigint, line_no bigint, file_no int, {SALE_FILE_SCHEMA}",
-    ";".join(SALE_FIELDS): SALE_FILE_SCHEMA,
-    ";".join(SCRAPER_LABELS): SALE_FILE_SCHEMA,
-}
+_SCHEMAS = (SCHEMAS["raw_sales"], f"row_id bigint, line_no bigint, file_no int, {SALE_FILE_SCHEMA}", SALE_FILE_SCHEMA)
 
 
 def read_sale_files(spark: SparkSession, path: str) -> DataFrame:
-    """A file, folder or glob of sales files as the raw sales table. Any other header is an ``UnknownLayout``.
+    """A file, folder or glob of sales files as the raw sales table. Any other columns are an ``UnknownLayout``.
 
     Exports of that table and merged files bring their ``row_id`` and ``file_no``. Files straight from a scraper do
     not: they are numbered in the order of their paths, and their lines in the order in which they stand.
     """
-    lines = read_by_header(spark, path, SEMICOLONS, _SCHEMAS)
+    lines = read_by_header(spark, path, SEMICOLONS, _SCHEMAS, dict(zip(SCRAPER_LABELS, SALE_FIELDS)))
     if "row_id" in lines.columns:
         return conform_columns(lines, SCHEMAS["raw_sales"])
-    places = {
-        "file_no": F.col("_metadata.file_path"),
-        "block": F.col("_metadata.file_block_start"),
-        "line": F.monotonically_increasing_id(),
-    }
-    numbered = ordinal_encode(number_rows(lines.withColumns(places), list(places), "row_id"), {"file_no": "file_no"})
+    numbered = ordinal_encode(number_rows(lines, PLACE, "row_id"), {"_file": "file_no"})
     return conform_columns(numbered.withColumn("file_no", F.col("file_no") + 1), SCHEMAS["raw_sales"])

@@ -13,12 +13,12 @@ from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featureyard.operators.keyed import newest_groups, replace_groups, union_tables
+from featureyard.operators.keyed import latest_groups, replace_groups
+from featureyard.sources.bucketed import Bucketed
 from featureyard.sources.files import Folder
-from featureyard.sources.layouts import LAYOUTS, PARQUET, Layout
+from featureyard.sources.layouts import LAYOUTS, PARQUET, Layout, layout_for
 
 # A table never consists of more folders than this, which bounds the work of reading it.
 MAX_UPDATES = 16
@@ -51,7 +51,7 @@ class StoredTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.key = list(key)
-        self.layout = layout
+        self.layout = layout_for(spark, layout, key)
 
     def exists(self) -> bool:
         return any(map(self._is_complete, self._writes()))
@@ -64,27 +64,23 @@ class StoredTable:
         """The folders that make up the table now, oldest first."""
         return [self.folder / write.name for write in self._current()]
 
-    def read(self) -> DataFrame:
+    def read(self, for_keys: DataFrame | None = None) -> DataFrame:
+        """All rows. Given ``for_keys``, a bucketed table may leave out the rows of other keys."""
         paths = self.paths()
         if not paths:
             raise FileNotFoundError(f"No table has been published at {self.folder.path}")
-        return self._combined(paths)
+        return self._combined(paths, for_keys)
 
-    def _combined(self, paths: Sequence[str]) -> DataFrame:
-        marker = Folder(self.spark, paths[-1]).read_json(_MARKER)
+    def _combined(self, paths: Sequence[str], for_keys: DataFrame | None = None) -> DataFrame:
+        first, marker = (Folder(self.spark, paths[at]).read_json(_MARKER) for at in (0, -1))
         schema, key = StructType.fromJson(marker["schema"]), marker["key"]
-        layout = LAYOUTS[marker["layout"]](**marker["layout_settings"])
-
-        def load(*some: str) -> DataFrame:
-            return layout.read(self.spark, some, schema)
-
-        base, *updates = paths
-        if not (key and updates):
-            return load(*paths)
-        if len(updates) == 1:
-            return replace_groups(load(base), load(*updates), key)
-        numbered = union_tables([load(path).withColumn("_update", F.lit(no)) for no, path in enumerate(updates)])
-        return replace_groups(load(base), newest_groups(numbered, key, "_update").drop("_update"), key)
+        layout = LAYOUTS[first["layout"]](**first["layout_settings"])
+        if isinstance(layout, Bucketed):
+            return layout.read_updated(self.spark, paths, schema.toNullable(), for_keys)
+        if not key or len(paths) == 1:
+            return layout.read(self.spark, paths, schema)
+        base, *updates = (layout.read(self.spark, [path], schema) for path in paths)
+        return replace_groups(base, latest_groups(updates, key), key)
 
     def publish(self, df: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``df`` the whole table, unless ``label`` was written before. Returns the table as stored."""

@@ -25,11 +25,12 @@ from featureyard.workspace import Workspace
 _LISTING = ["listing_path"]
 
 
-def fresh_records(pages: DataFrame, stored: DataFrame, markup: ListingMarkup) -> DataFrame:
+def fresh_records(pages: DataFrame, table: StoredTable, markup: ListingMarkup) -> DataFrame:
     """Ledger rows from each listing's newest usable page in ``pages``, if that is newer than what is stored."""
     usable = listings.parse_fetches(pages, markup).where(listings.why_no_records().isNull())
     newest = checkpoint(latest_per_key(usable, _LISTING, FETCH_ORDER))
-    return sales.ledger_of_records(listings.sale_records(newer_than(newest, stored, _LISTING, FETCH_ORDER)))
+    newer = newer_than(newest, table.read(for_keys=newest), _LISTING, FETCH_ORDER)
+    return sales.ledger_of_records(listings.sale_records(newer))
 
 
 def stream_sales_refresh(
@@ -46,7 +47,7 @@ def stream_sales_refresh(
     return drain(
         stream_table(spark, data_dir, "listing_pages", files_per_batch),
         workspace.stream_checkpoint("sales_refresh"),
-        lambda pages, _: ledger.add(fresh_records(pages, ledger.read(), listing_markup)),
+        lambda pages, _: ledger.add(fresh_records(pages, ledger, listing_markup)),
         ledger,
     ).select(*LEDGER_FIELDS)
 
@@ -71,7 +72,7 @@ def stream_housing_features(
         return housing.housing_features(ledger_rows, economy, points, *provenance)
 
     def fold(pages: DataFrame, _: str) -> None:
-        records = checkpoint(fresh_records(pages, table.read(), listing_markup))
+        records = checkpoint(fresh_records(pages, table, listing_markup))
         # A row without an origin stands for the fetch itself. It replaces the listing's earlier rows, and keeps
         # older pages out, even when cleaning drops every sale on the page.
         fetches = records.select(*_LISTING, *FETCH_ORDER).distinct()

@@ -1,15 +1,21 @@
-"""Sales and economy files that come from outside. Their lines are made up."""
+"""Delimited files that come from outside. Their lines are made up."""
+
+import csv
+import gzip
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from featureyard.jobs import housing, sales
-from featureyard.sources.deliveries import Delivery, UnknownLayout
+from featureyard.jobs import flowers, housing, sales
+from featureyard.jobs.exchange import read_delivery
+from featureyard.sources.deliveries import UnknownLayout, inspect_files, read_by_header
 from featureyard.sources.economy_files import SeriesFiles
-from featureyard.sources.layouts import SEMICOLONS
+from featureyard.sources.layouts import COMMAS, SEMICOLONS
+from featureyard.sources.records import PLACE
 from featureyard.sources.sale_files import SCRAPER_LABELS, read_sale_files
 from featureyard.sources.tables import SALE_FIELDS, SALE_FILE_SCHEMA
-from tests.support import assert_matches_statement, column, rows
+from tests.support import assert_matches_statement, column, read_arrow, rows
 
 
 def write_sales(path, links, header=SCRAPER_LABELS) -> str:
@@ -34,15 +40,87 @@ def test_one_file_with_another_header_stops_the_job(spark, small_dir, workspace,
     assert not workspace.table("merged_sales").exists() and not housing.feature_table(workspace).exists()
 
 
-@pytest.mark.parametrize(("quoted", "is_split"), [('a;""b', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_value_has_a_line_break(spark, tmp_path, quoted, is_split):
-    session, links = spark.newSession(), [f"0-/{number}" for number in range(3000)]
+@pytest.fixture
+def small_blocks(spark):
+    session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
-    path = write_sales(tmp_path / "sales.csv", [*links, f'"{quoted}"'])
-    lines = Delivery.inspect(session, path, SEMICOLONS).layout.read(session, [path], SALE_FILE_SCHEMA)
-    assert (lines.select(F.spark_partition_id()).distinct().count() > 5) == is_split
-    expected = [*links, quoted.replace('""', '"')]
-    assert rows(read_sale_files(session, path), "row_id", "link") == list(enumerate(expected, 1))
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    return session
+
+
+def pairs_in_order(session, path, layout=COMMAS) -> list[tuple]:
+    pairs = read_by_header(session, str(path), layout, ["a string, b string"])
+    return [row[-2:] for row in rows(pairs, *PLACE, "a", "b")]
+
+
+@pytest.mark.parametrize("quoted", ['a;""b', "two\nlines"])
+def test_a_large_file_is_split_and_keeps_its_line_numbers(small_blocks, tmp_path, quoted):
+    links = [f"0-/{number}" for number in range(3000)]
+    path = write_sales(tmp_path / "sales.csv", [f'"{quoted}"', *links, f'"{quoted}"'])
+    labels = dict(zip(SCRAPER_LABELS, SALE_FIELDS))
+    lines = read_by_header(small_blocks, path, SEMICOLONS, [SALE_FILE_SCHEMA], labels)
+    assert max(column(lines.groupBy(F.spark_partition_id().alias("task")).count(), "count")) < 400
+    expected = [quoted.replace('""', '"'), *links, quoted.replace('""', '"')]
+    assert rows(read_sale_files(small_blocks, path), "row_id", "link") == list(enumerate(expected, 1))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_values_survive_wherever_the_blocks_cut_them(small_blocks, tmp_path, line_end):
+    draw, bits = random.Random(line_end), ['"', '""', ",", "\n", "\n\n", "\r\n", "\r", " ", "\\", "a,b", "å", "x" * 40]
+    files = [[tuple("".join(draw.choices(bits, k=draw.randint(1, 9))) for _ in "ab") for _ in range(600)] for _ in "12"]
+    files[1].insert(300, ("longer than\nthree blocks\n" * 1200, "end"))
+    for number, pairs in enumerate(files):
+        with open(tmp_path / f"part [{number}] 5%.csv", "w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([(), ("a", "b"), *pairs[:50], (), *pairs[50:]])
+    assert pairs_in_order(small_blocks, tmp_path) == files[0] + files[1]
+
+
+def test_the_raw_sales_in_one_file_equal_the_table(small_blocks, small_dir, tmp_path):
+    raw = read_arrow(small_dir, "raw_sales").to_pydict()
+    assert any("\n" in (value or "") for value in raw["brf"])
+    with open(tmp_path / "all.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, delimiter=";").writerows(zip(*[(name, *raw[name]) for name in sorted(raw)]))
+    typed = sales.read_sales_csv(small_blocks, small_dir, sales_csv=str(tmp_path / "all.csv"))
+    assert_matches_statement(typed, "read_sales_csv", small_dir)
+
+
+def test_stray_and_unclosed_quotes_swallow_no_rows(small_blocks, tmp_path):
+    text = 'a,b\n5" pipe,1\n' + "x,2\n" * 3000 + '"two\nlines",6" pipe\n"",\nlast,"cut off\ny,3\n'
+    (tmp_path / "1.csv").write_text(text)
+    (tmp_path / "2.csv.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "3.csv").write_text("")
+    ending = [("two\nlines", '6" pipe'), ("", None), ("last", "cut off"), ("y", "3")]
+    assert pairs_in_order(small_blocks, tmp_path) == [('5" pipe', "1"), *[("x", "2")] * 3000, *ending] * 2
+
+
+def test_each_file_may_order_its_columns_as_it_likes(spark, tmp_path):
+    for number, text in enumerate(["a,b\n1,2\n", '"B", A\r\n4,3\r\n', 'b,a\n"6\n",5', "b,a"]):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    assert pairs_in_order(spark, tmp_path) == [("1", "2"), ("3", "4"), ("5", "6\n")]
+
+
+@pytest.mark.parametrize("text", ["a\n1", "a,b,c\n1,2,3", "a,b,a\n1,2,3", "1,2\n", "a;b\n", "a,b\r1,2\r"])
+def test_other_columns_are_refused(spark, tmp_path, text):
+    (tmp_path / "odd.csv").write_bytes(text.encode())
+    with pytest.raises(UnknownLayout, match="odd.csv"):
+        pairs_in_order(spark, tmp_path)
+
+
+def test_passengers_and_flowers_are_read_by_name(spark, tables, workspace, tmp_path):
+    people, iris = tmp_path / "people.csv", tmp_path / "iris.csv"
+    people.write_text("fare,age,passenger_id,survived,pclass,full_name,sex,sibsp,parch,ticket,cabin,embarked\n71.5,22,1")
+    assert rows(read_delivery(workspace, tables.dir, "passengers", COMMAS, str(people)), "age", "fare") == [(22, 71.5)]
+    iris.write_text(
+        "variety,petal_width,petal_length,sepal_width,sepal_length,feed,measured_at,reading_id\n"
+        "Setosa,1,2,3,4,backfill,2023-01-01 00:00:00,7\n"
+    )
+    assert rows(flowers.load_flower_features(spark, tables.dir, backfill_csv=str(iris))) == [(4, 3, 2, 1, "Setosa", 7)]
+
+
+def test_looking_files_over_sorts_nothing(spark, tmp_path, capsys):
+    inspect_files(spark, write_sales(tmp_path / "sales.csv", ["0-/a"])).explain()
+    assert "Sort" not in capsys.readouterr().out
 
 
 def test_each_series_may_come_in_a_file_of_its_own(spark, tables, tmp_path):
