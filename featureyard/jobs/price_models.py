@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import zip_longest
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureyard.jobs.housing import stored_training_view
+from featureyard.jobs.housing import feature_table, stored_training_view
 from featureyard.models import tuning
+from featureyard.models.boosting import Boosting
 from featureyard.models.linear import LinearRule
-from featureyard.models.price import Bagging, Boosting, PriceModel, fit_boosted, fit_stack, stack_learners
+from featureyard.models.price import Bagging, PriceModel, fit_boosted, fit_stack, stack_learners
 from featureyard.operators.keyed import union_tables
 from featureyard.operators.metrics import regression_metrics
 from featureyard.plans.housing import CATEGORY_INPUTS, LABEL
 from featureyard.session import checkpoint, side_by_side, small_table
+from featureyard.sources.files import Folder
 from featureyard.workspace import Workspace
 
 # The name under which each kind of model is registered.
@@ -51,7 +54,14 @@ class PriceTrainer:
 
     def register_boosted(self, name: str, model: PriceModel, boosting: Boosting) -> Trained:
         scored = model.transform(self.split("train", "test")).select(*_SCORED_FIELDS)
-        return self._register(name, model, scored, {**boosting._asdict(), "categories": model.inputs.categories})
+        trees_kept = model.members["boosted"].getNumTrees - 1 if model.members else 0
+        found = {"categories": model.inputs.categories, "trees_kept": trees_kept}
+        return self._register(name, model, scored, boosting._asdict() | found)
+
+    def search_log(self) -> tuning.SearchLog:
+        """The scores found so far on the current build of the features. A new build starts with none."""
+        build = feature_table(self.workspace).paths()[-1].rpartition("/")[2]
+        return tuning.SearchLog(Folder(self.workspace.spark, f"{self.workspace.root}/searches/price/{build}"))
 
     def stack(self, boosting: Boosting = Boosting(), bagging: Bagging = Bagging()) -> Trained:
         model, rmse, rows = fit_stack(self.split("train"), stack_learners(boosting, bagging))
@@ -121,21 +131,31 @@ def train_stacked_price_model(
 
 
 def tune_price_model(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, grid: str | tuning.Grid = "quick"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    grid: str | tuning.Grid = "quick",
+    patience: int = 0,
 ) -> DataFrame:
     """Cross-validate depth, tree count and learning rate, then refit and register the best candidate.
 
-    ``grid`` is 'quick', 'full' or a grid of your own. Returns each candidate's score on each fold.
+    ``grid`` is 'quick', 'full' or a grid of your own, and ``patience`` lets every fit stop early. Returns each
+    candidate's score on each fold. Scores are stored as they are found, so a search that was stopped, or whose grid
+    has grown, computes only the missing ones for as long as the feature table stays the same.
     """
     candidates = tuning.named_grid(grid) if isinstance(grid, str) else grid
     trainer = PriceTrainer(Workspace(spark, work_dir), data_dir)
-    scores = tuning.cross_validate(trainer.split("train"), candidates)
+    scores = tuning.cross_validate(trainer.split("train"), candidates, trainer.search_log(), patience)
     means = tuning.mean_scores(scores)
     best = next(iter(means))
     trainer.boosted(MODEL_NAMES["boosted"], CATEGORY_INPUTS, best)
     return small_table(
         spark,
-        [(*candidate, fold, rows, r2, means[candidate], candidate == best) for candidate, fold, rows, r2 in scores],
+        [
+            (tried.max_depth, tried.trees, tried.learning_rate, fold, rows, r2, means[tried], tried == best)
+            for tried, fold, rows, r2 in scores
+        ],
         "max_depth int, trees int, learning_rate double, "
         "fold int, fold_rows bigint, r2 double, mean_r2 double, best boolean",
     )
@@ -147,13 +167,23 @@ def boosting_error_curve(
     work_dir: str | None = None,
     *,
     boosting: Boosting = Boosting(max_depth=4, trees=30, learning_rate=0.1),
+    model_version: int | None = None,
 ) -> DataFrame:
-    """Track train and test error after every tree of the numeric model, to see how many trees it needs."""
-    curves = tuning.error_curve(stored_training_view(Workspace(spark, work_dir), data_dir), boosting)
-    (train_rows, train_errors), (test_rows, test_errors) = curves["train"], curves["test"]
+    """Track train and test error after every tree of the numeric model, to see how many trees it needs.
+
+    ``model_version`` names a registered one. Otherwise it is fitted just as ``train_numeric_price_model`` would.
+    """
+    trainer = PriceTrainer(Workspace(spark, work_dir), data_dir)
+    if model_version is None:
+        model = fit_boosted(trainer.split("train"), (), boosting)
+    else:
+        model = trainer.workspace.models.load(PriceModel, MODEL_NAMES["numeric"], model_version)
+    curves = [partial(tuning.error_curve, model, trainer.split(name)) for name in ("train", "test")]
+    (train_rows, train_errors), (test_rows, test_errors) = side_by_side(spark, curves)
+    points = zip_longest(train_errors or [None] * (boosting.trees + 1), test_errors)
     return small_table(
         spark,
-        [(trees, train_rows, test_rows, *errors) for trees, errors in enumerate(zip(train_errors, test_errors))],
+        [(trees, train_rows, test_rows, *errors) for trees, errors in enumerate(points)],
         "round_no int, train_rows bigint, test_rows bigint, train_rmse double, test_rmse double",
     )
 

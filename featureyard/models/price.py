@@ -6,45 +6,28 @@ The training functions take the 'train' rows of ``plans.housing.training_view``.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Estimator, Model, regression
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml import Model, regression
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureyard.models.boosting import TREE_SETTINGS, Boosting, boost
 from featureyard.models.linear import RIDGE, LinearRule
 from featureyard.models.price_inputs import PriceInputs
 from featureyard.operators.keyed import union_tables
-from featureyard.operators.splits import FOLDS, SEED
+from featureyard.operators.splits import FOLDS
 from featureyard.plans.housing import CATEGORY_INPUTS, LABEL, NUMBER_INPUTS
 from featureyard.session import side_by_side
 from featureyard.sources.files import Folder
 
-_TREE_SETTINGS = {"labelCol": LABEL, "maxBins": 64, "minInstancesPerNode": 10, "seed": SEED}
-
-
-class Boosting(NamedTuple):
-    """After a first tree of full weight, each tree corrects the share ``learning_rate`` of what is left.
-
-    On 100,000 sales, ten trees more than the default lower the cross-validated RMSE by less than 2 %.
-    """
-
-    max_depth: int = 6
-    trees: int = 30
-    learning_rate: float = 0.3
-
-    def estimator(self) -> GBTRegressor:
-        # MLlib fits the gradient of the squared error, which is twice the residual.
-        step = self.learning_rate / 2
-        return GBTRegressor(maxDepth=self.max_depth, maxIter=self.trees, stepSize=step, **_TREE_SETTINGS)
-
-    def single_tree(self, label: str) -> DecisionTreeRegressor:
-        return DecisionTreeRegressor(maxDepth=self.max_depth, **_TREE_SETTINGS).setLabelCol(label)
+# Fits a regressor to the rows that ``PriceInputs.fit`` prepares.
+type Learner = Callable[[DataFrame], Model]
 
 
 class Bagging(NamedTuple):
@@ -54,9 +37,9 @@ class Bagging(NamedTuple):
     forest_depth: int = 7
     forest_inputs: float = 0.6
 
-    def estimator(self) -> RandomForestRegressor:
-        forest = RandomForestRegressor(numTrees=self.forest_trees, maxDepth=self.forest_depth, **_TREE_SETTINGS)
-        return forest.setFeatureSubsetStrategy(str(self.forest_inputs))
+    def fit(self, rows: DataFrame) -> Model:
+        forest = RandomForestRegressor(numTrees=self.forest_trees, maxDepth=self.forest_depth, **TREE_SETTINGS)
+        return forest.setLabelCol(LABEL).setFeatureSubsetStrategy(str(self.forest_inputs)).fit(rows)
 
 
 @dataclass(frozen=True)
@@ -100,26 +83,30 @@ def _member_predictions(members: Mapping[str, Model], encoded: DataFrame) -> Dat
     return encoded
 
 
-def fit_average(train: DataFrame, learners: Mapping[str, Estimator], categories: Sequence[str]) -> PriceModel:
+def fit_average(train: DataFrame, learners: Mapping[str, Learner], categories: Sequence[str]) -> PriceModel:
     """Fit every learner on the same rows and give them equal weight. Without rows the model predicts 0."""
     inputs, rows = PriceInputs.fit(train, categories)
     if rows is None:
         return PriceModel(inputs, {}, LinearRule(0.0, {}))
-    fitted = side_by_side(train.sparkSession, [partial(learner.copy().fit, rows) for learner in learners.values()])
+    fitted = side_by_side(train.sparkSession, [partial(learner, rows) for learner in learners.values()])
     return PriceModel(inputs, dict(zip(learners, fitted)), LinearRule(0.0, dict.fromkeys(learners, 1 / len(learners))))
 
 
 def fit_boosted(train: DataFrame, categories: Sequence[str], boosting: Boosting = Boosting()) -> PriceModel:
     """Gradient-boosted trees on the scaled numbers and the given categories."""
-    return fit_average(train, {"boosted": boosting.estimator()}, categories)
+    return fit_average(train, {"boosted": _booster(boosting)}, categories)
+
+
+def _booster(boosting: Boosting) -> Learner:
+    return lambda rows: boost(rows, LABEL, boosting).model()
 
 
-def stack_learners(boosting: Boosting = Boosting(), bagging: Bagging = Bagging()) -> dict[str, Estimator]:
+def stack_learners(boosting: Boosting = Boosting(), bagging: Bagging = Bagging()) -> dict[str, Learner]:
     """Three regressors that err in different ways."""
     return {
-        "boosted": boosting.estimator(),
-        "forest": bagging.estimator(),
-        "linear": LinearRegression(labelCol=LABEL, regParam=RIDGE),
+        "boosted": _booster(boosting),
+        "forest": bagging.fit,
+        "linear": lambda rows: LinearRegression(labelCol=LABEL, regParam=RIDGE).fit(rows),
     }
 
 
@@ -131,7 +118,7 @@ class Stack(NamedTuple):
     held_out_rows: int
 
 
-def fit_stack(train: DataFrame, learners: Mapping[str, Estimator]) -> Stack:
+def fit_stack(train: DataFrame, learners: Mapping[str, Learner]) -> Stack:
     """Fit the members on all rows, and their combiner on a held-out prediction for every row.
 
     Each fold is predicted by members that were fitted, category levels included, without that fold.

@@ -82,11 +82,11 @@ class PriceInputs:
             return inputs, None
 
         out_of_fold = inputs._fill(train, F.get("level_without_fold", F.col("fold")))
-        filled = training_layout(out_of_fold.select("row_id", LABEL, *inputs._filled), "row_id", rows)
+        filled = training_layout(out_of_fold.select("row_id", "fold", LABEL, *inputs._filled), "row_id", rows)
         curves = _curves()
         logs = filled.withColumns({**curves, LABEL: _log_of(LABEL)})
         inputs = replace(inputs, trend=LinearRule.fit(logs, [*inputs._filled, *curves], LABEL, ridge=1e-4))
-        return inputs, inputs._assemble(filled).select("features", LABEL)
+        return inputs, inputs._assemble(filled).select("features", "fold", LABEL)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the vector ``features``."""

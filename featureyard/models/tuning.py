@@ -1,8 +1,9 @@
-"""Choosing the settings of the boosted price model."""
+"""Choosing the settings of the boosted price model, in a search that can be stopped and taken up again."""
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from functools import partial
 from itertools import product
@@ -12,12 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.models.price import Boosting
+from featureyard.models.boosting import Boosting, Ensemble, boost, staged_errors
+from featureyard.models.price import PriceModel
 from featureyard.models.price_inputs import PriceInputs
-from featureyard.operators.keyed import union_tables
 from featureyard.operators.splits import FOLDS
 from featureyard.plans.housing import CATEGORY_INPUTS, LABEL
 from featureyard.session import checkpoint, side_by_side
+from featureyard.sources.files import Folder
 
 
 class Grid(NamedTuple):
@@ -25,6 +27,13 @@ class Grid(NamedTuple):
     trees: Sequence[int]
     learning_rates: Sequence[float]
 
+    def lines(self, patience: int) -> list[list[Boosting]]:
+        """For each depth and rate, the candidates from the shortest to the longest."""
+        return [
+            [Boosting(depth, trees, rate, patience) for trees in sorted(set(self.trees))]
+            for depth, rate in sorted(set(product(self.depths, self.learning_rates)))
+        ]
+
 
 GRIDS = {
     "quick": Grid(depths=(4, 6), trees=(10, 30), learning_rates=(0.1,)),
@@ -45,31 +54,74 @@ class FoldScore(NamedTuple):
     r2: float | None
 
 
-def cross_validate(train: DataFrame, grid: Grid) -> list[FoldScore]:
+class SearchLog:
+    """The scores of a search, one small file per candidate and fold. A folder serves one build of the features.
+
+    A score is written whole or not at all, and after the trees that it names. So whatever a stopped run left counts.
+    """
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+
+    def has(self, candidate: Boosting, fold: int) -> bool:
+        return self.folder.has(self._name(candidate, fold))
+
+    def score(self, candidate: Boosting, fold: int) -> FoldScore:
+        entry = self.folder.read_json(self._name(candidate, fold))
+        return FoldScore(candidate, fold, entry["rows"], entry["r2"])
+
+    def ensemble(self, candidate: Boosting, fold: int) -> Ensemble | None:
+        saved = self.folder.read_json(self._name(candidate, fold))["trees"]
+        return saved and Ensemble.load(Folder(self.folder.spark, self.folder / saved))
+
+    def record(self, score: FoldScore, ensemble: Ensemble | None = None) -> None:
+        """Keep a score, and the trees behind it if a longer candidate is to go on from them."""
+        saved = ensemble and f"trees/{uuid.uuid4().hex}"
+        if ensemble:
+            ensemble.save(Folder(self.folder.spark, self.folder / saved))
+        entry = {"rows": score.rows, "r2": score.r2, "trees": saved}
+        self.folder.write_json(self._name(score.candidate, score.fold), entry)
+
+    @staticmethod
+    def _name(candidate: Boosting, fold: int) -> str:
+        return "-".join(f"{name}_{value!r}" for name, value in {**candidate._asdict(), "fold": fold}.items()) + ".json"
+
+
+def cross_validate(train: DataFrame, grid: Grid, log: SearchLog, patience: int = 0) -> list[FoldScore]:
     """Score every candidate on every fold, with everything, category levels too, learned from the other folds.
 
-    A shorter boosted model is the start of a longer one. So only the longest is fitted for each depth and rate,
-    and one pass over the fold scores all its lengths.
+    Only what ``log`` lacks is computed. A shorter boosted model is the start of a longer one, so each candidate goes
+    on from the trees of the one before it, also after a stop.
     """
-    folds = side_by_side(train.sparkSession, [partial(_score_fold, train, grid, fold) for fold in range(FOLDS)])
-    return [score for scores in folds for score in scores]
+    lines = grid.lines(patience)
+    side_by_side(train.sparkSession, [partial(_score_fold, train, lines, fold, log) for fold in range(FOLDS)])
+    return [log.score(candidate, fold) for line in lines for candidate in line for fold in range(FOLDS)]
 
 
-def _score_fold(train: DataFrame, grid: Grid, fold: int) -> list[FoldScore]:
+def _score_fold(train: DataFrame, lines: Sequence[Sequence[Boosting]], fold: int, log: SearchLog) -> None:
+    missing = {candidate for line in lines for candidate in line if not log.has(candidate, fold)}
+    if not missing:
+        return
     others, held_out = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
     inputs, seen = PriceInputs.fit(others, CATEGORY_INPUTS)
     rows, variance = held_out.agg(F.count("*"), F.var_pop(LABEL)).first()
     if seen is None or not variance:
-        return [FoldScore(Boosting(*settings), fold, rows, None) for settings in product(*grid)]
+        for candidate in missing:
+            log.record(FoldScore(candidate, fold, rows, None))
+        return
     unseen = checkpoint(inputs.transform(held_out).select("features", LABEL))
 
-    def score_lengths(depth: int, rate: float) -> list[FoldScore]:
-        errors = Boosting(depth, max(grid.trees), rate).estimator().fit(seen).evaluateEachIteration(unseen, "squared")
-        r2_after = {trees: 1 - errors[trees - 1] / variance for trees in grid.trees}
-        return [FoldScore(Boosting(depth, trees, rate), fold, rows, r2) for trees, r2 in r2_after.items()]
+    def score_line(line: Sequence[Boosting]) -> None:
+        ensemble = None
+        for shorter, candidate in zip([None, *line], line):
+            if candidate in missing:
+                if shorter and shorter not in missing:
+                    ensemble = log.ensemble(shorter, fold) or ensemble
+                ensemble = boost(seen, LABEL, candidate, ensemble)
+                r2 = 1 - staged_errors(ensemble.model(), unseen, LABEL)[-1] / variance
+                log.record(FoldScore(candidate, fold, rows, r2), None if candidate == line[-1] else ensemble)
 
-    fits = [partial(score_lengths, depth, rate) for depth, rate in product(grid.depths, grid.learning_rates)]
-    return [score for scores in side_by_side(train.sparkSession, fits, limit=2) for score in scores]
+    side_by_side(train.sparkSession, [partial(score_line, line) for line in lines], limit=2)
 
 
 def mean_scores(scores: Sequence[FoldScore]) -> dict[Boosting, float | None]:
@@ -82,30 +134,9 @@ def mean_scores(scores: Sequence[FoldScore]) -> dict[Boosting, float | None]:
     return dict(sorted(means.items(), key=lambda entry: math.inf if entry[1] is None else -entry[1]))
 
 
-def error_curve(view: DataFrame, boosting: Boosting) -> dict[str, tuple[int, list[float | None]]]:
-    """Per split: its rows, and the RMSE of the numeric model after 0, 1, ... trees.
-
-    Boosting starts from the mean price and shrinks every tree. MLlib's own boosting cannot shrink its first tree, so
-    here each tree is fitted to the residuals in turn.
-    """
-    is_train, test = F.col("split_name") == "train", view.where(F.col("split_name") == "test")
-    inputs, seen = PriceInputs.fit(view.where(is_train), ())
-    if seen is None:
-        unknown = [None] * (boosting.trees + 1)
-        return {"train": (0, unknown), "test": (test.count(), unknown)}
-    (mean,) = seen.agg(F.avg(LABEL)).first()
-    splits = {"train": seen, "test": inputs.transform(test)}
-    errors = F.array(F.col(LABEL) - mean).alias("errors")
-    rows = union_tables([splits[name].select(F.lit(name).alias("split_name"), "features", errors) for name in splits])
-
-    residual = F.element_at("errors", -1)
-    for _ in range(boosting.trees):
-        rows = checkpoint(rows)
-        tree = boosting.single_tree("residual").fit(rows.where(is_train).withColumn("residual", residual))
-        smaller = residual - boosting.learning_rate * F.col("prediction")
-        rows = tree.transform(rows).withColumn("errors", F.array_append("errors", smaller)).drop("prediction")
-
-    by_round = rows.select("split_name", F.posexplode("errors").alias("trees", "error")).groupBy("split_name", "trees")
-    found = sorted(by_round.agg(F.count("*").alias("rows"), F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse")).collect())
-    curves = {name: [point for point in found if point.split_name == name] for name in splits}
-    return {name: (points[0].rows, [point.rmse for point in points]) for name, points in curves.items()}
+def error_curve(model: PriceModel, sales: DataFrame) -> tuple[int, list[float]]:
+    """The number of sales, and a boosted model's RMSE on them after 0, 1, ... trees. Without either there is none."""
+    rows = sales.count()
+    if not (rows and model.members):
+        return rows, []
+    return rows, list(map(math.sqrt, staged_errors(model.members["boosted"], model.inputs.transform(sales), LABEL)))

@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from featureyard.jobs import price_models, valuation
+from featureyard.jobs import housing, price_models, valuation
 from featureyard.jobs.price_models import MODEL_NAMES, PriceTrainer
 from featureyard.models import tuning
-from featureyard.models.price import Boosting, PriceModel, fit_boosted
+from featureyard.models.boosting import Boosting, boost
+from featureyard.models.price import PriceModel, fit_boosted
 from featureyard.operators.metrics import regression_metrics
 from featureyard.plans.housing import CATEGORY_INPUTS, NUMBER_INPUTS, inputs_and_labels
 from featureyard.sources.registry import UnknownModel
@@ -119,6 +120,44 @@ def test_cross_validation_equals_fitting_each_candidate_on_its_own(spark, small_
     assert workspace.models.card(MODEL_NAMES["boosted"])["settings"]["trees"] == scores[scores.best].trees.iloc[0]
 
 
+def test_a_stopped_search_goes_on_where_it_was_and_gives_the_same_table(spark, small_dir, workspace, monkeypatch):
+    grid, grown, most_trees = tuning.Grid(depths=[2], trees=[2, 3], learning_rates=[0.5]), [], 2
+
+    def watched(seen, label, candidate, start):
+        if candidate.trees > most_trees:
+            raise InterruptedError
+        grown.append((len(start.trees) if start else 0, candidate.trees))
+        return boost(seen, label, candidate, start)
+
+    def search():
+        grown.clear()
+        return rows(price_models.tune_price_model(spark, small_dir, workspace.root, grid=grid))
+
+    monkeypatch.setattr(tuning, "boost", watched)
+    with pytest.raises(InterruptedError):
+        search()
+    assert grown == [(0, 2)] * 5 and not workspace.models.versions(MODEL_NAMES["boosted"])
+
+    most_trees = 3
+    resumed = search()
+    assert grown == [(2, 3)] * 5
+    assert search() == resumed and not grown
+
+    housing.feature_table(workspace).compact()
+    assert_same_rows(search(), resumed)
+    assert len(grown) == 10
+
+
+def test_the_error_curve_is_that_of_the_registered_model(spark, small_dir, workspace):
+    for trees in (1, 4):
+        price_models.train_numeric_price_model(spark, small_dir, workspace.root, boosting=Boosting(3, trees, 0.1))
+    curve = rows(price_models.boosting_error_curve(spark, small_dir, workspace.root, boosting=Boosting(3, 4, 0.1)))
+    assert_same_rows(rows(price_models.boosting_error_curve(spark, small_dir, workspace.root, model_version=2)), curve)
+    for version, trees in enumerate((1, 4), 1):
+        metrics = workspace.models.card(MODEL_NAMES["numeric"], version)["metrics"]
+        assert curve[trees][3:] == pytest.approx((metrics["train_rmse"], metrics["test_rmse"]))
+
+
 def test_equal_candidates_are_ranked_by_simplicity():
     results = {Boosting(6, 10): 0.8, Boosting(4, 30): 0.8, Boosting(4, 10): 0.7, Boosting(2, 10): None}
     ranked = tuning.mean_scores([tuning.FoldScore(candidate, 0, 9, r2) for candidate, r2 in results.items()])
