@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureyard.functions.text import words
-from featureyard.jobs.speech import WIDE_ROWS, usable_clips
+from featureyard.jobs.speech import WIDE_ROWS_BY_SPLIT, usable_clips
 from featureyard.models import speech_tuning
 from featureyard.models.speech import FrameNetwork
+from featureyard.models.speech_tuning import Schedule
 from featureyard.plans import audio, transcripts
 from featureyard.session import small_table
+from featureyard.sources.files import Folder
 from featureyard.sources.registry import UnknownModel
 from featureyard.sources.tables import read_table
 from featureyard.workspace import Workspace
@@ -18,23 +22,32 @@ from featureyard.workspace import Workspace
 # Models travel to the tasks, so only this many are applied in one pass over the clips.
 MODELS_PER_PASS = 16
 TUNED_MODEL, CHECKPOINTS = "speech", "speech_checkpoints"
+# The default rate suits large pretrained models. These small ones have large weights, and barely move at it.
+SMALL_MODEL_SCHEDULE = Schedule(learning_rate=0.003)
 
 _SCORES = (
     "model_id bigint, model_name string, clips bigint, reference_words bigint, edits bigint, wer double, best boolean"
 )
-_CHECKPOINT_SCORES = (
-    "train_step int, split_name string, clips bigint, reference_words bigint, edits bigint, wer double, best boolean"
-)
+_CHECKPOINT_SCORES = "train_step int, clips bigint, reference_words bigint, edits bigint, wer double, best boolean"
 
 
-def load_speech_model(spark: SparkSession, data_dir: str, model_id: int | None = None) -> FrameNetwork:
-    """A model of ``speech_models``, by default the newest."""
+def load_speech_model(spark: SparkSession, data_dir: str, model_id: int | None = None) -> tuple[int, FrameNetwork]:
+    """A model of ``speech_models`` with its id, by default the newest."""
     models = read_table(spark, data_dir, "speech_models")
     chosen = models if model_id is None else models.where(F.col("model_id") == model_id)
     stored = chosen.orderBy(F.desc("model_id")).first()
     if stored is None:
         raise UnknownModel("speech_models has no model" + ("" if model_id is None else f" with the id {model_id}"))
-    return FrameNetwork.of(stored)
+    return stored.model_id, FrameNetwork.of(stored)
+
+
+def _saved_for_tasks(workspace: Workspace, model: FrameNetwork) -> Folder:
+    """Save a supplied model, once, in a folder that is named after its content."""
+    digest = hashlib.sha256(repr(model.symbols).encode() + model.parameters().tobytes()).hexdigest()
+    folder = Folder(workspace.spark, f"{workspace.root}/supplied_models/{digest}")
+    if not any(name.endswith(".json") for name in folder.names()):
+        model.save(folder)
+    return folder
 
 
 def transcribe_clips(
@@ -46,21 +59,32 @@ def transcribe_clips(
     model: audio.Transcriber | None = None,
     model_id: int | None = None,
     tuned_version: int | None = None,
+    segments: int = 2,
 ) -> DataFrame:
-    """Store a transcript of every usable clip as a whole (segment -1), and of each of its five-second segments.
+    """Store a transcript of every usable clip as a whole (segment -1), and of its first five-second ``segments``.
 
-    Any ``model`` that turns 16 kHz sound into text can be supplied. Otherwise ``tuned_version`` names a result of
-    ``finetune_speech_model``, or ``model_id`` one of ``speech_models``, by default the newest. It is an error if
-    there is none.
+    ``model_id`` names one of ``speech_models``, by default the newest, and it is an error if there is none. Instead,
+    ``tuned_version`` can name a result of ``finetune_speech_model``, or ``model`` be anything that turns 16 kHz sound
+    into text; the result's ``model_id`` is then null.
     """
     workspace = Workspace(spark, work_dir)
-    if model is None and tuned_version is not None:
-        model = workspace.models.load(FrameNetwork, TUNED_MODEL, tuned_version)
-    model = model or load_speech_model(spark, data_dir, model_id)
+    if model is not None:
+        model_id, saved = None, None
+    elif tuned_version is not None:
+        model_id, saved = None, workspace.models.saved(FrameNetwork, TUNED_MODEL, tuned_version)
+    else:
+        model_id, supplied = load_speech_model(spark, data_dir, model_id)
+        saved = _saved_for_tasks(workspace, supplied)
+
     clips = read_table(spark, data_dir, corpus).select("clip_id", "audio")
     usable = usable_clips(workspace, "transcripts", clips, audio.why_no_sound())
     wholes = usable.withColumns({"segment_no": F.lit(-1), "start_sample": F.lit(0)})
-    return workspace.table("transcripts").publish(audio.transcribed(audio.segments(usable).unionByName(wholes), model))
+    pieces = audio.segments(usable, first=segments).unionByName(wholes) if segments else wholes
+    pieces = pieces.drop("start_sample").withColumns({
+        "model_id": F.lit(model_id).cast("bigint"), "n_samples": audio.samples_at()
+    })
+    heard = audio.transcribed_in_batches(audio.with_frames(pieces), saved) if saved else audio.transcribed(pieces, model)
+    return workspace.table("transcripts").publish(heard)
 
 
 def evaluate_speech_models(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -91,39 +115,51 @@ def finetune_speech_model(
     work_dir: str | None = None,
     *,
     model_id: int | None = None,
-    checkpoints: int = 4,
-    steps: int = 10,
+    schedule: Schedule = SMALL_MODEL_SCHEDULE,
 ) -> DataFrame:
-    """Fine-tune a supplied model on the train clips, and register the checkpoint with the fewest validation errors.
+    """Fine-tune both layers of a supplied model on the train and validation clips, and register the best checkpoint.
 
-    A checkpoint is saved and evaluated after each ``steps`` optimiser steps, which all read every train frame. The
-    result has each one's word error rate on the validation and on the test clips. Step 0 is the supplied model, and
-    the earliest of equals wins. Without validation clips the last wins, and without train clips nothing is tuned.
+    Features and labels are stored by split first. Every checkpoint is saved, loaded again and judged by its word
+    error rate on the test clips, which never influence the weights. Step 0 is the supplied model, and the earliest
+    of equals wins. Without test clips there are no rows and the last wins. The table ``speech_training_loss`` gets
+    the mean loss of every ``log_steps`` steps.
     """
     workspace = Workspace(spark, work_dir)
-    supplied = load_speech_model(spark, data_dir, model_id)
-    clips = read_table(spark, data_dir, "voice_clips").where(F.col("split_name").isin(*audio.SPLITS))
-    usable = usable_clips(workspace, "voice_features", clips, _why_unusable())
-    features = workspace.table("voice_features", layout=WIDE_ROWS).publish(speech_tuning.with_frames(usable))
-    is_train = F.col("split_name") == "train"
-
-    scores, saved = [], {}
-    for number, model in enumerate(speech_tuning.tune(supplied, features.where(is_train), checkpoints, steps)):
-        heard = speech_tuning.transcribed(features.where(~is_train), model)
-        rates = transcripts.error_rates(transcripts.count_word_edits(heard), ["split_name"]).collect()
-        step, metrics = number * steps, {f"{rate.split_name}_wer": rate.wer for rate in rates}
-        saved[step] = model, metrics, {"model_id": model_id, "train_step": step}
-        workspace.models.register(CHECKPOINTS, *saved[step])
-        scores += [(step, *rate) for rate in rates]
-
-    validated = [(wer, step) for step, split_name, *_, wer in scores if split_name == "validation"]
-    best = min(validated)[1] if validated else max(saved)
-    version = workspace.models.register(TUNED_MODEL, *saved[best])
-    workspace.report("finetune_speech_model", version=version, train_step=best, **saved[best][1])
-    marked = small_table(spark, [(*score, score[0] == best) for score in scores], _CHECKPOINT_SCORES)
+    model_id, supplied = load_speech_model(spark, data_dir, model_id)
+    clips = audio.corpus_splits(read_table(spark, data_dir, "voice_clips"))
+    usable = speech_tuning.with_labels(
+        audio.with_frames(usable_clips(workspace, "voice_features", clips, _why_unusable())), supplied.symbols
+    )
+    features = workspace.table("voice_features", layout=WIDE_ROWS_BY_SPLIT).publish(usable)
+    train, test = (features.where(F.col("split_name") == name) for name in ("train", "test"))
+
+    scores, losses, entries = {}, {}, {}
+    for step, model, latest_losses in speech_tuning.tune(supplied, train, schedule):
+        losses |= latest_losses
+        _publish_losses(workspace, losses, schedule)
+        settings = {"model_id": model_id, "train_step": step, **schedule._asdict()}
+        version = workspace.models.register(CHECKPOINTS, model, {}, settings)
+        heard = audio.transcribed_in_batches(test, workspace.models.saved(FrameNetwork, CHECKPOINTS, version))
+        rates = transcripts.error_rates(transcripts.count_word_edits(heard), []).first()
+        entries[step] = model, {"wer": rates.wer}, settings
+        workspace.report("speech_checkpoint", version=version, train_step=step, wer=rates.wer)
+        if rates.clips:
+            scores[step] = rates
+
+    best = min(scores, key=lambda step: scores[step].wer, default=max(entries))
+    version = workspace.models.register(TUNED_MODEL, *entries[best])
+    workspace.report("finetune_speech_model", version=version, train_step=best, **entries[best][1])
+    marked = small_table(spark, [(step, *rates, step == best) for step, rates in scores.items()], _CHECKPOINT_SCORES)
     return workspace.table("speech_tuning_scores").publish(marked.coalesce(1))
 
 
+def _publish_losses(workspace: Workspace, losses: dict[int, float], schedule: Schedule) -> None:
+    logged_at = F.least(F.ceil(F.col("step") / schedule.log_steps) * schedule.log_steps, F.lit(schedule.steps))
+    steps = small_table(workspace.spark, losses.items(), "step int, loss double").coalesce(1)
+    means = steps.groupBy(logged_at.cast("int").alias("train_step")).agg(F.avg("loss").alias("loss"))
+    workspace.table("speech_training_loss").publish(means)
+
+
 def _why_unusable() -> Column:
     no_words = F.when(F.coalesce(F.size(words(F.col("sentence"))), F.lit(0)) <= 0, "no_words")
     return F.coalesce(audio.why_no_sound(), no_words)

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Row
+from pyspark.ml.functions import predict_batch_udf
+from pyspark.sql import Column, Row
+from pyspark.sql.types import StringType
 
 from featureyard.kernels.sound import BANDS, FRAMES, HOP, log_mel, mel_filters, sound_frames
-from featureyard.sources.files import Folder
+from featureyard.sources.files import Folder, open_in_task
+
+CLIPS_PER_BATCH = 32
+
+_WEIGHTS = "weights.json"
 
 
 def heard_frames(sound: np.ndarray, filters: np.ndarray) -> np.ndarray:
@@ -19,6 +26,11 @@ def heard_frames(sound: np.ndarray, filters: np.ndarray) -> np.ndarray:
     return np.concatenate([log_mel(window, filters).T[: sound_frames(len(window))] for window in windows])
 
 
+def stored_frames(stored: bytes) -> np.ndarray:
+    """Frames by bands, from the little-endian floats in which a table holds them."""
+    return np.frombuffer(stored, "<f4").reshape(-1, BANDS)
+
+
 @dataclass(frozen=True)
 class FrameNetwork:
     """One rectified hidden layer and a score for each symbol. Each matrix has one row per unit that it feeds."""
@@ -45,23 +57,53 @@ class FrameNetwork:
         )
 
     def save(self, folder: Folder) -> None:
-        folder.write_json("weights.json", {name: np.ravel(part).tolist() for name, part in asdict(self).items()})
+        folder.write_json(_WEIGHTS, {name: np.ravel(part).tolist() for name, part in asdict(self).items()})
 
     @classmethod
     def load(cls, folder: Folder) -> FrameNetwork:
-        return cls.of(folder.read_json("weights.json"))
+        return cls.of(folder.read_json(_WEIGHTS))
+
+    @property
+    def layers(self) -> tuple[np.ndarray, ...]:
+        return self.hidden_weights, self.hidden_bias, self.output_weights, self.output_bias
+
+    def parameters(self) -> np.ndarray:
+        return np.concatenate([layer.ravel() for layer in self.layers], dtype=float)
 
-    def hidden(self, frames: np.ndarray) -> np.ndarray:
-        return np.maximum(frames @ self.hidden_weights.T + self.hidden_bias, 0)
+    def with_parameters(self, parameters: np.ndarray) -> FrameNetwork:
+        parts = np.split(parameters, np.cumsum([layer.size for layer in self.layers]))
+        return FrameNetwork(self.symbols, *[part.reshape(layer.shape) for part, layer in zip(parts, self.layers)])
 
     def scores(self, frames: np.ndarray) -> np.ndarray:
-        return self.hidden(frames) @ self.output_weights.T + self.output_bias
+        hidden = np.maximum(frames @ self.hidden_weights.T + self.hidden_bias, 0)
+        return hidden @ self.output_weights.T + self.output_bias
 
     def read(self, frames: np.ndarray) -> str:
         """The best symbol of each frame, with runs of one symbol merged and single spaces between words."""
-        best = self.scores(frames).argmax(axis=1)
-        return " ".join("".join(self.symbols[symbol] for symbol, _ in groupby(best.tolist())).split())
+        return self.read_batch([frames])[0]
+
+    def read_batch(self, clips: Sequence[np.ndarray]) -> list[str]:
+        """``read`` for several clips, whose frames go through the layers together."""
+        best = np.split(self.scores(np.concatenate(clips)).argmax(axis=1), np.cumsum(list(map(len, clips)))[:-1])
+        texts = ("".join(self.symbols[symbol] for symbol, _ in groupby(clip.tolist())) for clip in best)
+        return [" ".join(filter(None, text.split(" "))) for text in texts]
 
     def start(self) -> Callable[[np.ndarray], str]:
         filters = mel_filters()
         return lambda sound: self.read(heard_frames(sound, filters))
+
+
+def saved_transcriber(folder: Folder, clips_per_batch: int = CLIPS_PER_BATCH) -> Callable[[Column | str], Column]:
+    """A column function from stored frames to transcripts, for the network that is saved in ``folder``.
+
+    Only the path travels with the tasks. Each Python worker loads the weights once and keeps them for later tasks.
+    """
+    uri = folder.uri()
+
+    def load() -> Callable[[np.ndarray], np.ndarray]:
+        system, path = open_in_task(uri)
+        with system.open_input_stream(f"{path}/{_WEIGHTS}") as file:
+            model = FrameNetwork.of(json.loads(file.read()))
+        return lambda clips: np.array(model.read_batch(list(map(stored_frames, clips))), object)
+
+    return predict_batch_udf(load, return_type=StringType(), batch_size=clips_per_batch).asNondeterministic()

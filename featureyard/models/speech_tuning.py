@@ -1,76 +1,137 @@
-"""Fine-tuning a speech model by Viterbi training.
+"""Fine-tuning all layers of a speech model by Viterbi training.
 
-The model aligns every clip with its sentence, which gives each frame a label. MLlib then trains the output layer on
-these frames, starting from the weights it has, and the better model aligns again. The hidden layer stays as it is.
+Spark shuffles the corpus into the batches of every step, and reads just the clips that those hold. At each checkpoint
+the model aligns these clips with their sentences, in parallel, which gives every frame a label. Updates depend on one
+another, so a stretch of them runs in one task. That task gets only the clips of its own steps, which are bounded
+whatever the size of the corpus, and hands the weights and the optimiser's state on to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import replace
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from featureyard.kernels.alignment import align, spell
-from featureyard.kernels.sound import BANDS, MODEL_RATE, mel_filters
-from featureyard.models.speech import FrameNetwork, heard_frames
-from featureyard.operators.batches import convert_columns, in_lists_of
-from featureyard.plans.audio import sounds_at
+from featureyard.kernels.descent import adam_step, loss_and_gradient
+from featureyard.models.speech import FrameNetwork, stored_frames
+from featureyard.operators.batches import convert_columns
+from featureyard.operators.ordering import number_rows
+from featureyard.operators.splits import SEED
 from featureyard.session import checkpoint
 
-
-def with_frames(clips: DataFrame) -> DataFrame:
-    """Replace the ``audio`` of usable clips by all its log-Mel ``frames``, as little-endian floats without padding."""
-
-    def convert(filters: np.ndarray, audio: pa.StructArray) -> list[bytes]:
-        return [heard_frames(sound, filters).astype("<f4").tobytes() for sound in sounds_at(audio, MODEL_RATE)]
-
-    return convert_columns(clips, ["audio"], "frames binary", convert, setup=mel_filters, rows_per_call=32)
-
-
-def transcribed(clips: DataFrame, model: FrameNetwork) -> DataFrame:
-    """Replace ``frames`` by the model's ``transcript``."""
-
-    def convert(stored: pa.Array) -> list[str]:
-        return [model.read(_grid(frames)) for frames in stored]
-
-    return convert_columns(clips, ["frames"], "transcript string", convert)
-
-
-def labelled_frames(clips: DataFrame, model: FrameNetwork) -> DataFrame:
-    """The ``label`` and the hidden ``features`` of each frame. A clip too short for its sentence gives none."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for frames, sentence in zip(map(_grid, batch["frames"]), batch["sentence"].to_pylist()):
-                labels = align(model.scores(frames), spell(sentence, model.symbols))
-                if len(labels):
-                    hidden = in_lists_of(len(model.hidden_bias), pa.array(model.hidden(frames).ravel()))
-                    yield pa.record_batch({"label": labels, "hidden": hidden})
-
-    labelled = clips.select("frames", "sentence").mapInArrow(label, "label bigint, hidden array<double>")
-    return labelled.select("label", array_to_vector("hidden").alias("features"))
-
-
-def tune(model: FrameNetwork, clips: DataFrame, checkpoints: int, steps: int) -> Iterator[FrameNetwork]:
-    """The given model, and then the model after each further ``steps`` of L-BFGS, if there are frames to learn from."""
-    yield model
-    outputs, units = model.output_weights.shape
-    for _ in range(checkpoints):
-        examples = checkpoint(labelled_frames(clips, model))
-        if examples.isEmpty():
-            return
-        # MLlib keeps a layer as its matrix, column by column, followed by its bias.
-        start = np.append(model.output_weights.T, model.output_bias)
-        trainer = MultilayerPerceptronClassifier(layers=[units, outputs], initialWeights=start, maxIter=steps)
-        weights, bias = np.split(trainer.fit(examples).weights.toArray(), [units * outputs])
-        model = replace(model, output_weights=weights.reshape(units, outputs).T, output_bias=bias)
-        yield model
-
-
-def _grid(frames: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(frames.as_buffer(), "<f4").reshape(-1, BANDS)
+# A task makes as many updates as take about this many bytes of frames. It does not affect the model.
+BYTES_PER_TASK = 128 << 20
+
+
+class Schedule(NamedTuple):
+    """The learning rate rises evenly during the warm-up, and falls evenly to 0 over the remaining steps."""
+
+    steps: int = 4000
+    warmup_steps: int = 500
+    batch_clips: int = 16
+    learning_rate: float = 0.00001
+    checkpoint_steps: int = 1000
+    log_steps: int = 25
+    seed: int = SEED
+
+    def rate_at(self, step: int) -> float:
+        if step <= self.warmup_steps:
+            return self.learning_rate * step / self.warmup_steps
+        return self.learning_rate * (self.steps + 1 - step) / (self.steps - self.warmup_steps)
+
+
+class Checkpoint(NamedTuple):
+    """The model after ``step`` updates, and the training loss of each update since the checkpoint before."""
+
+    step: int
+    model: FrameNetwork
+    losses: dict[int, float]
+
+
+def with_labels(clips: DataFrame, symbols: Sequence[str]) -> DataFrame:
+    """Add ``labels``: the numbers of the symbols that each ``sentence`` is heard as."""
+
+    def convert(sentences: pa.Array) -> list[list[int]]:
+        return [spell(sentence, symbols) for sentence in sentences.to_pylist()]
+
+    return convert_columns(clips.withColumn("labels", F.col("sentence")), ["labels"], "labels array<int>", convert)
+
+
+def shuffled_batches(clips: DataFrame, schedule: Schedule) -> DataFrame:
+    """A row for each ``step`` and ``clip_id`` in its batch. Each pass has its own order and ends with the remainder."""
+    count = max(clips.count(), 1)
+    steps_per_pass = math.ceil(count / schedule.batch_clips)
+    passes = F.explode(F.sequence(F.lit(0), F.lit(max(schedule.steps - 1, 0) // steps_per_pass)))
+    visits = clips.select("clip_id", passes.alias("pass"))
+    drawn = visits.withColumn("draw", F.xxhash64(F.lit(schedule.seed), "pass", "clip_id"))
+    batch = F.floor((F.col("visit") - 1) % count / schedule.batch_clips)
+    step = (F.col("pass") * steps_per_pass + batch + 1).alias("step")
+    numbered = number_rows(drawn, ["pass", "draw", "clip_id"], "visit")
+    return numbered.select(step, "clip_id").where(F.col("step") <= schedule.steps)
+
+
+def tune(model: FrameNetwork, clips: DataFrame, schedule: Schedule) -> Iterator[Checkpoint]:
+    """The given model as step 0, and then each checkpoint, from clips with ``frames`` and ``labels``.
+
+    A clip that is too short for its sentence cannot be aligned and adds nothing to its batch. A step with nothing to
+    learn from changes nothing.
+    """
+    yield Checkpoint(0, model, {})
+    # These are at most ``steps`` times ``batch_clips`` ids.
+    visits = shuffled_batches(clips, schedule).groupBy("clip_id").agg(F.collect_list("step").alias("steps"))
+    used = checkpoint(clips.select("clip_id", "frames", "labels").join(F.broadcast(visits), "clip_id"))
+    size = F.length("frames").cast("bigint")
+    total, visited = used.agg(F.sum(size), F.sum(size * F.size("steps"))).first()
+    stride = schedule.steps if (total or 0) <= BYTES_PER_TASK else max(schedule.steps * BYTES_PER_TASK // visited, 1)
+
+    state = np.outer([1, 0, 0], model.parameters())
+    for done in range(0, schedule.steps, schedule.checkpoint_steps):
+        steps, losses = range(done + 1, min(done + schedule.checkpoint_steps, schedule.steps) + 1), {}
+        for stretch in (steps[at : at + stride] for at in range(0, len(steps), stride)):
+            state, found = _descend(_aligned(used, model, stretch), model, state, schedule)
+            losses |= found
+        model = model.with_parameters(state[0].copy())
+        yield Checkpoint(steps[-1], model, losses)
+
+
+def _aligned(clips: DataFrame, model: FrameNetwork, stretch: range) -> DataFrame:
+    """The clips that a stretch of steps uses, with their ``steps`` in it and a label for each frame."""
+
+    def convert(frames: pa.Array, spelled: pa.Array) -> list[np.ndarray]:
+        scores = (model.scores(stored_frames(clip.as_buffer())) for clip in frames)
+        return list(map(align, scores, spelled.to_pylist()))
+
+    own = clips.withColumn("steps", F.filter("steps", lambda step: step.between(stretch[0], stretch[-1])))
+    heard = own.where(F.size("steps") > 0).withColumn("heard", F.col("frames"))
+    return convert_columns(heard, ["heard", "labels"], "labels array<bigint>", convert).where(F.size("labels") > 0)
+
+
+def _descend(
+    aligned: DataFrame, shape: FrameNetwork, start: np.ndarray, schedule: Schedule
+) -> tuple[np.ndarray, dict[int, float]]:
+    """The optimiser's state after the steps that the clips name, and the loss of each."""
+
+    def run(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches, state, losses = defaultdict(dict), start.copy(), []
+        for rows in arrived:
+            for clip_id, frames, labels, steps in zip(rows["clip_id"], rows["frames"], rows["labels"], rows["steps"]):
+                clip = stored_frames(frames.as_buffer()), labels.values.to_numpy()
+                for step in steps.as_py():
+                    batches[step][clip_id.as_py()] = clip
+        for step, batch in sorted(batches.items()):
+            frames, labels = map(np.concatenate, zip(*[batch[clip_id] for clip_id in sorted(batch)]))
+            loss, gradient = loss_and_gradient(shape.with_parameters(state[0]).layers, frames, labels)
+            adam_step(state, gradient, step, schedule.rate_at(step))
+            losses.append(loss)
+        steps = np.array(sorted(batches), np.int64)
+        yield pa.record_batch({"state": [state.tobytes()], "steps": [steps], "losses": [np.array(losses)]})
+
+    (result,) = aligned.repartition(1).mapInArrow(run, "state binary, steps array<bigint>, losses array<double>").collect()
+    return np.frombuffer(result.state).reshape(start.shape), dict(zip(result.steps, result.losses))

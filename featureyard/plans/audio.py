@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from featureyard.functions.choices import first_true, recode
 from featureyard.functions.parsing import is_finite
 from featureyard.kernels.sound import MODEL_RATE, mel_filters, resample
-from featureyard.models.speech import FrameNetwork, heard_frames
+from featureyard.models.speech import FrameNetwork, heard_frames, saved_transcriber
 from featureyard.operators.batches import convert_columns
+from featureyard.sources.files import Folder
 
 # The splits of the corpus that are used, and the split that each becomes.
 SPLITS = {"train": "train", "validation": "train", "test": "test"}
@@ -90,6 +91,25 @@ def measured(clips: DataFrame) -> DataFrame:
     return convert_columns(counted, ["samples"], "energy double", convert)
 
 
+def samples_at(rate: int = MODEL_RATE) -> Column:
+    """How many samples the ``audio`` of a usable clip has once it is brought to ``rate``."""
+    return F.expr(f"(size(audio.samples) * {rate}L - 1) div audio.sampling_rate + 1")
+
+
+def with_frames(clips: DataFrame) -> DataFrame:
+    """Replace the ``audio`` of usable clips by all its log-Mel ``frames``, as little-endian floats without padding."""
+
+    def convert(filters: np.ndarray, audio: pa.StructArray) -> list[bytes]:
+        return [heard_frames(sound, filters).astype("<f4").tobytes() for sound in sounds_at(audio, MODEL_RATE)]
+
+    return convert_columns(clips, ["audio"], "frames binary", convert, setup=mel_filters, rows_per_call=32)
+
+
+def transcribed_in_batches(features: DataFrame, saved_model: Folder) -> DataFrame:
+    """Replace ``frames`` by the ``transcript`` of a saved network. Nothing is shuffled."""
+    return features.withColumn("transcript", saved_transcriber(saved_model)("frames")).drop("frames")
+
+
 def transcribed(clips: DataFrame, model: Transcriber) -> DataFrame:
     """Replace the ``audio`` of usable clips by the ``transcript`` that ``model`` gives for it at 16 kHz."""
 

@@ -66,10 +66,14 @@ class ModelRegistry:
 
     def load[M: Model](self, kind: type[M], name: str, version: int | None = None) -> M:
         """Load a version, by default the latest."""
+        return kind.load(self.saved(kind, name, version))
+
+    def saved(self, kind: type[Model], name: str, version: int | None = None) -> Folder:
+        """Where a version is saved, for tasks that load it themselves."""
         card = self.card(name, version)
         if card["kind"] != kind.__name__:
             raise TypeError(f"Version {card['version']} of {name!r} is a {card['kind']}, not a {kind.__name__}")
-        return kind.load(self._folder(name, card["version"]))
+        return self._folder(name, card["version"])
 
     def _folder(self, name: str, version: int) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}/v{version}")

@@ -6,6 +6,9 @@ import numpy as np
 import pytest
 
 from featureyard.jobs import speech, speech_models
+from featureyard.kernels.sound import resample
+from featureyard.plans import audio
+from featureyard.sources.files import Folder
 from featureyard.sources.registry import UnknownModel
 from featureyard.sources.vocabulary import Vocabulary
 from tests import brute_force
@@ -186,8 +189,29 @@ def test_a_supplied_model_hears_every_segment_at_16_khz(spark, tables):
             return lambda sound: str(len(sound))
 
     tables.add("speech_clips", clip(noise(16 * 8000), 8000), clip([], 8000))
-    transcripts = speech_models.transcribe_clips(spark, tables.dir, corpus="speech_clips", model=SampleCounter())
-    assert column(transcripts, "transcript", by="segment_no") == ["256000", "80000", "80000", "80000", "16000"]
+    heard = speech_models.transcribe_clips(spark, tables.dir, corpus="speech_clips", model=SampleCounter(), segments=9)
+    assert column(heard, "transcript", by="segment_no") == ["256000", "80000", "80000", "80000", "16000"]
+
+
+def test_batched_transcripts_equal_those_made_clip_by_clip(spark, medium_dir):
+    model_id, model = speech_models.load_speech_model(spark, medium_dir)
+    transcribe, expected = model.start(), []
+    for row in read_arrow(medium_dir, "voice_clips").to_pylist():
+        samples, rate = (row["audio"] or dict.fromkeys("ab")).values()
+        pieces = [samples, samples[: 5 * rate], samples[5 * rate : 10 * rate]] if samples and rate else []
+        for number, piece in enumerate(filter(None, pieces), -1):
+            sound = resample(np.array(piece), rate)
+            expected.append((row["clip_id"], number, model_id, len(sound), transcribe(sound)))
+    assert rows(speech_models.transcribe_clips(spark, medium_dir)) == sorted(expected)
+
+
+def test_workers_load_the_model_from_its_saved_path(spark, tables, tmp_path):
+    tables.add("speech_models", {})
+    folder = Folder(spark, str(tmp_path / "a model"))
+    silence = spark.range(70, numPartitions=2).selectExpr("unhex(repeat('00', 640)) AS frames")
+    heard = audio.transcribed_in_batches(silence, folder)
+    speech_models.load_speech_model(spark, tables.dir)[1].save(folder)
+    assert rows(heard) == [("a",)] * 70
 
 
 def test_a_missing_model_is_a_clear_error(spark, small_dir):

@@ -7,8 +7,18 @@ import pytest
 
 from featureyard.jobs import speech_models
 from featureyard.kernels.alignment import align, spell
+from featureyard.kernels.descent import adam_step, loss_and_gradient
+from featureyard.models import speech_tuning
+from featureyard.models.speech import FrameNetwork, stored_frames
+from featureyard.models.speech_tuning import Schedule, shuffled_batches, tune
+from featureyard.session import small_table
 from tests import brute_force
-from tests.support import read_arrow, rows
+from tests.support import column, read_arrow, rows
+
+
+def random_network() -> FrameNetwork:
+    draw = np.random.default_rng(0)
+    return FrameNetwork(["a", "b", " "], *[draw.normal(0, 0.3, shape) for shape in [(5, 80), 5, (3, 5), 3]])
 
 
 def test_a_sentence_is_spelled_as_it_sounds():
@@ -27,14 +37,65 @@ def test_the_alignment_is_the_best_of_all_paths(seed):
     assert not len(align(scores[:3], spelled)) and not len(align(scores, []))
 
 
+def test_the_gradient_is_the_slope_of_the_loss():
+    model, draw = random_network(), np.random.default_rng(1)
+    frames, labels = draw.normal(size=(30, 80)), draw.integers(0, 3, 30)
+
+    def loss(change):
+        scores = model.with_parameters(model.parameters() + change).scores(frames)
+        return np.mean(np.logaddexp.reduce(scores, axis=1) - scores[range(30), labels])
+
+    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(model.parameters()))]
+    found, gradient = loss_and_gradient(model.layers, frames, labels)
+    assert found == pytest.approx(loss(0)) and gradient == pytest.approx(slopes, abs=1e-7)
+
+
+def test_the_rate_warms_up_and_decays():
+    assert [Schedule(6, 2, learning_rate=4).rate_at(step) for step in range(1, 7)] == [2, 4, 4, 3, 2, 1]
+
+
+def test_every_pass_takes_each_clip_once_in_an_order_of_its_own(spark):
+    batches = [[] for _ in range(7)]
+    for step, clip_id in rows(shuffled_batches(spark.range(37).toDF("clip_id"), Schedule(steps=7))):
+        batches[step - 1].append(clip_id)
+    assert list(map(len, batches)) == [16, 16, 5, 16, 16, 5, 16] and batches[0] != batches[3] != batches[6]
+    assert sorted(np.concatenate(batches[:3])) == sorted(np.concatenate(batches[3:6])) == list(range(37))
+
+
+@pytest.mark.parametrize("bytes_per_task", [1 << 20, 30_000])
+def test_tuning_equals_a_plain_loop_however_many_tasks_share_it(spark, monkeypatch, bytes_per_task):
+    monkeypatch.setattr(speech_tuning, "BYTES_PER_TASK", bytes_per_task)
+    draw, schedule = np.random.default_rng(2), Schedule(7, 2, 3, 0.05, checkpoint_steps=4)
+    clips = [(no, draw.normal(size=(9 + no, 80)).astype("<f4").tobytes(), [2, no % 2, 2]) for no in range(8)]
+    table = small_table(spark, clips, "clip_id bigint, frames binary, labels array<int>")
+    visits = rows(shuffled_batches(table, schedule))
+
+    model = aligner = random_network()
+    state, losses = np.outer([1, 0, 0], model.parameters()), {}
+    for step in range(1, 8):
+        batch = [(stored_frames(clips[no][1]), clips[no][2]) for at, no in visits if at == step]
+        labels = np.concatenate([align(aligner.scores(frames), spelled) for frames, spelled in batch])
+        losses[step], gradient = loss_and_gradient(model.layers, np.concatenate([frames for frames, _ in batch]), labels)
+        adam_step(state, gradient, step, schedule.rate_at(step))
+        model = model.with_parameters(state[0].copy())
+        aligner = model if step == 4 else aligner
+
+    start, middle, end = tune(random_network(), table, schedule)
+    assert (start.step, middle.step, end.step) == (0, 4, 7) and middle.losses | end.losses == pytest.approx(losses)
+    assert end.model.parameters() == pytest.approx(model.parameters(), abs=1e-6)
+    assert all((before != after).any() for before, after in zip(start.model.layers, end.model.layers))
+
+
 def test_the_registered_model_makes_fewer_errors_on_unseen_clips(spark, medium_dir, workspace):
-    scores = speech_models.finetune_speech_model(spark, medium_dir, workspace.root).collect()
-    validation, test = (sorted(row for row in scores if row.split_name == name) for name in ("validation", "test"))
-    (best,) = [row for row in test if row.best]
-    assert [row.train_step for row in test] == [0, 10, 20, 30, 40]
-    assert best.train_step == min(validation, key=lambda row: row.wer).train_step
-    assert best.wer < 0.75 * test[0].wer
+    scores = sorted(speech_models.finetune_speech_model(spark, medium_dir, workspace.root).collect())
+    (best,) = [row for row in scores if row.best]
+    assert [row.train_step for row in scores] == [0, 1000, 2000, 3000, 4000]
+    assert best == min(scores, key=lambda row: row.wer) and best.wer < 0.75 * scores[0].wer
+    assert scores[0][1:5] == max(speech_models.evaluate_speech_models(spark, medium_dir).collect())[2:6]
     assert workspace.models.versions(speech_models.CHECKPOINTS) == [1, 2, 3, 4, 5]
+    assert workspace.models.card(speech_models.TUNED_MODEL)["metrics"] == {"wer": best.wer}
+    log = workspace.table("speech_training_loss").read()
+    assert column(log, "train_step") == list(range(25, 4001, 25)) and column(log, "loss")[-1] < column(log, "loss")[0]
 
     clips = read_arrow(medium_dir, "voice_clips").drop_columns("audio").to_pylist()
     said = {row["clip_id"]: (row["sentence"] or "").split() for row in clips if row["split_name"] == "test"}
@@ -48,5 +109,5 @@ def test_without_usable_train_clips_the_supplied_model_stays(spark, tables, work
     tables.add("speech_models", {})
     tables.add("voice_clips", {}, too_short, dict(split_name="train", sentence=None))
     scores = speech_models.finetune_speech_model(spark, tables.dir, workspace.root)
-    assert rows(scores, "train_step", "split_name", "best") == [(0, "test", True)]
+    assert rows(scores, "train_step", "edits", "best") == [(step, 0, step == 0) for step in range(0, 4001, 1000)]
     assert rows(workspace.table("voice_features_refused").read()) == [(3, "no_words")]
