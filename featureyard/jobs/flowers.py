@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureyard.jobs.exchange import read_delivery
+from featureyard.jobs.reports import report_classifiers
+from featureyard.models.forests import Forest, ForestClassifier
 from featureyard.models.knn import KnnClassifier
 from featureyard.operators.keyed import latest_per_key
 from featureyard.plans.flowers import FLOWER_FIELDS, MEASURES, READING_ORDER, complete, incomplete
@@ -16,6 +18,9 @@ from featureyard.sources.tables import read_table
 from featureyard.workspace import Workspace
 
 LOAD_MODES = ("backfill", "daily", "both")
+FOREST_MODEL = "flower_forest"
+# With four inputs the error levels off long before a full forest of 1,000 trees.
+QUICK_FOREST = Forest(trees=50)
 
 
 def flower_features(workspace: Workspace, version: int = 1) -> FeatureGroup:
@@ -62,4 +67,52 @@ def classify_flowers(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataF
     return model.transform(flowers.where(~is_labelled)).select("reading_id", "prediction", "votes")
 
 
-JOBS = (load_flower_features, classify_flowers)
+def train_flower_forest(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    backfill_csv: str | None = None,
+    forest: Forest = QUICK_FOREST,
+) -> DataFrame:
+    """Train and register a forest that tells all varieties of the backfill apart, spelled as they are.
+
+    It learns from each flower's latest reading, if that has a variety. Returns the forest's verdict on those
+    readings, which points to the ones that may be mislabelled.
+    """
+    workspace = Workspace(spark, work_dir)
+    backfill = read_delivery(workspace, data_dir, "flowers", COMMAS, backfill_csv, where=F.col("feed") == "backfill")
+    train = checkpoint(latest_per_key(complete(backfill), MEASURES, READING_ORDER).dropna(subset="variety"))
+    model = forest.fit_classifier(train, "reading_id", MEASURES, "variety")
+    settings = {**forest._asdict(), "classes": model.classes}
+    workspace.models.register(FOREST_MODEL, model, {"train_rows": train.count()}, settings)
+    return _verdicts(model, train)
+
+
+def score_flower_feed(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model_version: int | None = None
+) -> DataFrame:
+    """Score each reading outside the backfill with a registered forest, and report how often that is right.
+
+    ``model_version`` defaults to the latest; only a workspace without any first gets one from ``train_flower_forest``.
+    A reading that lacks a measure has no prediction. The confusion matrix and the classification report are
+    published as ``flower_feed_confusion`` and ``flower_feed_report``.
+    """
+    workspace = Workspace(spark, work_dir)
+    if model_version is None and not workspace.models.versions(FOREST_MODEL):
+        train_flower_forest(spark, data_dir, workspace.root)
+    version = workspace.models.card(FOREST_MODEL, model_version)["version"]
+    feed = read_table(spark, data_dir, "flowers").where(F.col("feed") != "backfill")
+    readings = feed.select("reading_id", "variety", *MEASURES).distinct()
+    model = workspace.models.load(ForestClassifier, FOREST_MODEL, version)
+    scored = workspace.table("scored_flowers").publish(_verdicts(model, readings))
+    report_classifiers(workspace, "flower_feed", scored, "variety", {f"{FOREST_MODEL}_v{version}": "prediction"})
+    return scored
+
+
+def _verdicts(model: ForestClassifier, readings: DataFrame) -> DataFrame:
+    correct = (F.col("prediction") == F.col("variety")).alias("correct")
+    return model.transform(readings).select("reading_id", "variety", "prediction", "probability", correct)
+
+
+JOBS = (load_flower_features, classify_flowers, train_flower_forest, score_flower_feed)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureyard.jobs.exchange import read_delivery
+from featureyard.jobs.passenger_table import PassengerTable, impute_and_report
 from featureyard.models.forests import Forest
 from featureyard.operators.encoding import ordinal_encode
-from featureyard.operators.metrics import regression_metrics
+from featureyard.operators.keyed import latest_per_key, union_tables
+from featureyard.operators.ordering import number_rows
 from featureyard.operators.profiles import profile_table
 from featureyard.operators.splits import SEED, random_split
 from featureyard.plans import passengers
 from featureyard.plans.passengers import KEY, LABEL
-from featureyard.session import checkpoint, side_by_side
-from featureyard.sources.feature_store import FeatureGroup, FeatureView
+from featureyard.session import checkpoint
+from featureyard.sources.feature_store import FeatureView
 from featureyard.sources.layouts import COMMAS
 from featureyard.sources.tables import read_table
 from featureyard.workspace import Workspace
@@ -27,11 +31,6 @@ def read_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return passengers.encode(read_table(spark, data_dir, "passengers"))
 
 
-def passenger_features(workspace: Workspace, version: int = 1) -> FeatureGroup:
-    """All labelled passengers, with missing ages estimated."""
-    return workspace.features.group("passengers", version, KEY)
-
-
 def load_known_passengers(workspace: Workspace, data_dir: str, version: int = 1) -> FeatureView:
     """Upsert the passengers with nothing missing into their feature group, and return its view."""
     group = workspace.features.group("known_passengers", version, KEY)
@@ -39,14 +38,6 @@ def load_known_passengers(workspace: Workspace, data_dir: str, version: int = 1)
     return workspace.features.view(group.name, version, group, [LABEL])
 
 
-def impute_and_report(workspace: Workspace, encoded: DataFrame, forest: Forest) -> DataFrame:
-    """Estimate the missing ages, and report the error in years on held-out passengers."""
-    imputed = checkpoint(passengers.impute_ages(encoded, forest))
-    errors = regression_metrics(imputed.where(F.col("split_name") == "test"), "exact_age", "estimate").first()
-    workspace.report("age_model", test_rows=errors.pairs, mae=errors.mae)
-    return imputed
-
-
 def profile_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw passenger list, to see what is missing before it is encoded and imputed."""
     return profile_table(read_table(spark, data_dir, "passengers").drop("passenger_id"))
@@ -76,7 +67,7 @@ def impute_passenger_ages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, forest: Forest = QUICK_FOREST
 ) -> DataFrame:
     """Fill missing ages with a random forest that learns from the known ones."""
-    imputed = impute_and_report(Workspace(spark, work_dir), read_encoded(spark, data_dir), forest)
+    _, imputed = impute_and_report(Workspace(spark, work_dir), read_encoded(spark, data_dir), forest)
     return imputed.select("passenger_id", "imputed", "split_name", "estimate", "age")
 
 
@@ -99,28 +90,59 @@ def load_passenger_features(
     """Read passengers from comma files, estimate missing ages, and upsert them into their feature table.
 
     Passengers with an unusable input or without a label are set aside. Each counts once, however many loads
-    bring them, so repeating a load changes nothing.
+    bring them, so repeating a load changes nothing. This full load fits and registers a new age model;
+    ``daily_passenger_features`` adds to its result without doing so.
     """
     workspace = Workspace(spark, work_dir)
-    encoded = passengers.encode(read_delivery(workspace, data_dir, "passengers", COMMAS, passengers_csv))
-    return upsert_passengers(workspace, encoded, version, forest).read()
+    table = PassengerTable(workspace, version)
+    table.rebuild(passengers.encode(read_delivery(workspace, data_dir, "passengers", COMMAS, passengers_csv)), forest)
+    return table.group.read()
 
 
-def upsert_passengers(workspace: Workspace, encoded: DataFrame, version: int, forest: Forest) -> FeatureGroup:
-    """Upsert the passengers by id, and derive the keyed table from all that are stored.
+def daily_passenger_features(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    passengers_csv: str | None = None,
+    version: int = 1,
+    forest: Forest = QUICK_FOREST,
+) -> DataFrame:
+    """Add a day's passengers to the feature table with its saved age model, writing only the keys that change.
+
+    ``passengers_csv`` is the day's delivery, and nothing else is read or fitted. Without it, the tenth of the
+    passenger list with the highest ids is the delivery, and the others are the backfill, which is loaded first if
+    the workspace has no table yet.
 
-    A new age model moves the estimates, which are part of the key. So feature rows cannot be updated one by one.
+    Returns each usable passenger of these loads with the stored key and its number of passengers. ``key_change`` is
+    'inserted' if they all came in the delivery, 'updated' if some did, and otherwise 'unchanged'.
     """
-    group = passenger_features(workspace, version)
-    by_id = workspace.features.group("passengers_by_id", version, ["passenger_id"])
-    by_id.upsert(encoded)
-    everyone = by_id.read()
-    unusable = everyone.select("passenger_id", passengers.why_not_usable(LABEL).alias("reason")).dropna()
-    side_by_side(workspace.spark, [
-        lambda: group.table.publish(passengers.feature_rows(impute_and_report(workspace, everyone, forest))),
-        lambda: workspace.table("unusable_passengers").publish(unusable),
-    ])
-    return group
+    workspace = Workspace(spark, work_dir)
+    table = PassengerTable(workspace, version)
+
+    def delivery(path: str | None, where: Column | str = "true") -> DataFrame:
+        encoded = passengers.encode(read_delivery(workspace, data_dir, "passengers", COMMAS, path, where))
+        return checkpoint(latest_per_key(encoded, ["passenger_id"], encoded.columns))
+
+    if passengers_csv:
+        loads = {"daily": delivery(passengers_csv)}
+    else:
+        is_daily = _in_newest_tenth(read_table(spark, data_dir, "passengers"))
+        loads = {"backfill": delivery(None, ~is_daily), "daily": delivery(None, is_daily)}
+        if table.age_model_version() is None:
+            table.rebuild(loads["backfill"], forest)
+    table.add(loads["daily"])
+    workspace.report("daily_passenger_features", age_model_version=table.age_model_version())
+
+    loaded = union_tables([rows.withColumn("load_name", F.lit(name)) for name, rows in loads.items()])
+    return passengers.with_key_changes(checkpoint(passengers.with_ages(loaded, table.age_model())), table.group.read())
+
+
+def _in_newest_tenth(listed: DataFrame) -> Column:
+    numbered = number_rows(listed.select("passenger_id"), ["passenger_id"], "place")
+    count = numbered.count()
+    newest = numbered.where(F.col("place") > count - math.ceil(count / 10))
+    return F.col("passenger_id") >= newest.agg(F.min("passenger_id")).first()[0]
 
 
 JOBS = (
@@ -131,4 +153,5 @@ JOBS = (
     impute_passenger_ages,
     passenger_feature_view,
     load_passenger_features,
+    daily_passenger_features,
 )

@@ -8,18 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureyard.functions.choices import recode
-from featureyard.jobs.passengers import (
-    QUICK_FOREST,
-    impute_and_report,
-    passenger_features,
-    read_encoded,
-    upsert_passengers,
-)
-from featureyard.models.forests import Forest
+from featureyard.jobs.passenger_table import PassengerTable, impute_and_report
+from featureyard.jobs.passengers import QUICK_FOREST, read_encoded
+from featureyard.jobs.reports import report_classifiers
+from featureyard.models.forests import Forest, ForestClassifier
 from featureyard.models.knn import KnnClassifier
 from featureyard.operators.encoding import ordinal_encode
 from featureyard.operators.joins import without_match
-from featureyard.operators.metrics import classification_report, confusion_matrix, outcome_counts
+from featureyard.operators.metrics import outcome_counts
 from featureyard.operators.neighbours import NeighbourIndex
 from featureyard.operators.splits import random_split
 from featureyard.plans import monitoring, passengers
@@ -32,6 +28,7 @@ from featureyard.workspace import Workspace
 # The classifier that is judged on a hold-out, and the one that holds every fully known passenger.
 KNN_MODEL = "survival_knn"
 SERVING_MODEL = "survival_serving"
+FOREST_MODEL = "survival_forest"
 KNN_TEST_SHARE = 0.2
 
 
@@ -55,18 +52,14 @@ def log_entries(scored: DataFrame, version: int) -> DataFrame:
 
 
 def _evaluate(workspace: Workspace, name: str, scored: DataFrame, predictions: dict[str, str]) -> dict[str, float]:
-    """Publish the confusion matrix and classification report of each model's test rows; return the accuracies."""
-    test = scored.where(F.col("split_name") == "test").select(LABEL, *predictions.values()).toDF(LABEL, *predictions)
-    by = ["model_name"]
-    per_model = test.unpivot(LABEL, list(predictions), "model_name", "prediction")
-    counts = checkpoint(outcome_counts(per_model, LABEL, "prediction", by))
-    report, _ = side_by_side(workspace.spark, [
-        lambda: workspace.table(f"{name}_report").publish(classification_report(counts, by)),
-        lambda: workspace.table(f"{name}_confusion").publish(confusion_matrix(counts, by)),
-    ])
-    accuracy = dict(report.where(F.col("class_name") == "macro").select(*by, "accuracy").collect())
-    workspace.report(name, accuracy=accuracy)
-    return accuracy
+    return report_classifiers(workspace, name, scored.where(F.col("split_name") == "test"), LABEL, predictions)
+
+
+def _fit_and_apply_forest(rows: DataFrame, forest: Forest) -> tuple[ForestClassifier, DataFrame]:
+    """Add each row's ``probability`` of survival and its ``prediction``. With nothing to learn from, odds are even."""
+    model = forest.fit_classifier(rows.where(F.col("split_name") == "train"), "passenger_id", INPUTS, LABEL)
+    chance = F.coalesce(model.chance_of(1), F.lit(0.5))
+    return model, model.transform(rows).withColumns({"probability": chance, "prediction": (chance > 0.5).cast("int")})
 
 
 def train_survival_knn(
@@ -77,29 +70,32 @@ def train_survival_knn(
     ``version`` is that of the feature table, which is loaded first if the workspace lacks it.
     """
     workspace = Workspace(spark, work_dir)
-    group = passenger_features(workspace, version)
-    if not group.table.exists():
-        upsert_passengers(workspace, read_encoded(spark, data_dir), version, QUICK_FOREST)
-    view = workspace.features.view(group.name, version, group, [LABEL])
+    table = PassengerTable(workspace, version)
+    if not table.group.table.exists():
+        table.rebuild(read_encoded(spark, data_dir), QUICK_FOREST)
+    view = workspace.features.view(table.group.name, version, table.group, [LABEL])
     rows = view.training_data().select(*KEY, random_split(KEY, KNN_TEST_SHARE).alias("split_name"))
     train, test = (rows.where(F.col("split_name") == name) for name in ("train", "test"))
 
     model = KnnClassifier.fit(train, INPUTS, LABEL, example_id=F.xxhash64(*KEY))
     scored = checkpoint(model.transform(test).drop("votes"))
     accuracy = _evaluate(workspace, KNN_MODEL, scored, {"knn": "prediction"}).get("knn")
-    workspace.models.register(KNN_MODEL, model, {"accuracy": accuracy}, {"k": model.k, "feature_version": version})
+    settings = {"k": model.index.k, "feature_version": version}
+    workspace.models.register(KNN_MODEL, model, {"accuracy": accuracy}, settings)
     return scored.unionByName(train, allowMissingColumns=True)
 
 
 def train_survival_forest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, forest: Forest = QUICK_FOREST
 ) -> DataFrame:
-    """Train a random forest on passengers of known age, and give each a chance of survival, labelled or not."""
+    """Train and register a forest on passengers of known age, and give each a chance of survival, labelled or not."""
     split = F.when(F.col(LABEL).isNull(), "unlabelled").otherwise(random_split(["passenger_id"], TEST_SHARE))
     rows = read_encoded(spark, data_dir).where(passengers.has_all_inputs()).withColumn("split_name", split)
-    scored = forest.classify(rows, "passenger_id", INPUTS, LABEL)
+    model, scored = _fit_and_apply_forest(rows, forest)
     scored = checkpoint(scored.select("passenger_id", LABEL, "split_name", "probability", "prediction"))
-    _evaluate(Workspace(spark, work_dir), "survival_forest", scored, {"forest": "prediction"})
+    workspace = Workspace(spark, work_dir)
+    accuracy = _evaluate(workspace, FOREST_MODEL, scored, {"forest": "prediction"}).get("forest")
+    workspace.models.register(FOREST_MODEL, model, {"accuracy": accuracy}, {**forest._asdict(), "classes": model.classes})
     return scored
 
 
@@ -108,15 +104,16 @@ def compare_survival_models(
 ) -> DataFrame:
     """Compare nearest neighbours and a random forest on rank-encoded passengers, with one shared hold-out."""
     workspace = Workspace(spark, work_dir)
-    labelled = impute_and_report(workspace, read_encoded(spark, data_dir), forest).select("passenger_id", *KEY).dropna()
+    _, imputed = impute_and_report(workspace, read_encoded(spark, data_dir), forest)
+    labelled = imputed.select("passenger_id", *KEY).dropna()
     ranked = ordinal_encode(labelled, {name: name for name in INPUTS})
     rows = checkpoint(ranked.withColumn("split_name", random_split(["passenger_id"], TEST_SHARE)))
     is_test = F.col("split_name") == "test"
-    knn = KnnClassifier.fit(rows.where(~is_test), INPUTS, LABEL, F.col("passenger_id"))
+    train, test = rows.where(~is_test), rows.where(is_test)
 
-    by_knn, by_forest, _ = side_by_side(spark, [
-        lambda: knn.transform(rows.where(is_test)),
-        lambda: forest.classify(rows, "passenger_id", INPUTS, LABEL),
+    by_knn, (_, by_forest), _ = side_by_side(spark, [
+        lambda: KnnClassifier.fit(train, INPUTS, LABEL, F.col("passenger_id")).transform(test),
+        lambda: _fit_and_apply_forest(rows, forest),
         lambda: workspace.table("ranked_passengers", layout=COMMAS).publish(rows),
     ])
     knn_votes = by_knn.select("passenger_id", F.col("prediction").alias("knn_prediction"))
@@ -231,7 +228,7 @@ def approx_passenger_neighbours(spark: SparkSession, data_dir: str, *, k: int =
     No neighbour is more than ``1 + slack`` times as far away as the true one, and nearly all are the true one.
     """
     known = checkpoint(passengers.fully_known(read_encoded(spark, data_dir)))
-    found = NeighbourIndex(known, INPUTS, "passenger_id", LABEL, k + 1).search(known, slack)
+    found = NeighbourIndex.build(known, INPUTS, "passenger_id", LABEL, k + 1).search(known, slack)
     others = F.slice(F.filter("neighbours", lambda neighbour: neighbour["id"] != F.col("passenger_id")), 1, k)
     return found.select("passenger_id", F.posexplode(others).alias("position", "neighbour")).select(
         "passenger_id",

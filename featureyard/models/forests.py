@@ -1,52 +1,142 @@
-"""Random forests that learn from the 'train' rows of a table and score all of it."""
+"""Random forests that can be registered, loaded by version and applied to other tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import Any, ClassVar, NamedTuple, Self
 
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml import Model
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureyard.functions.parsing import finite_or_null
 from featureyard.models.training import training_layout, with_vector
+from featureyard.sources.files import Folder
+
+# Every node of every tree counts each class, so a label with more values than this is refused.
+MAX_CLASSES = 10_000
 
 
 class Forest(NamedTuple):
-    """The tables need a unique ``key``, a ``split_name``, and inputs without nulls."""
+    """How a forest is grown. Training rows need a unique ``key``, a label, and finite inputs."""
 
     trees: int = 1000
     seed: int = 42
     max_depth: int = 7
     min_leaf_rows: int = 5
 
-    def estimate(self, df: DataFrame, key: str, inputs: Sequence[str], label: str, tried: str = "all") -> DataFrame:
-        """Add the ``estimate`` of a number, which is null if there is nothing to learn from.
+    def fit_regressor(self, train: DataFrame, key: str, inputs: Sequence[str], label: str) -> ForestRegressor:
+        """Each split chooses among all inputs."""
+        learner = RandomForestRegressor(featureSubsetStrategy="all")
+        return ForestRegressor(self._grow(learner, train, key, inputs, F.col(label).alias("label")), list(inputs))
+
+    def fit_classifier(self, train: DataFrame, key: str, inputs: Sequence[str], label: str) -> ForestClassifier:
+        """Every distinct label, text or number, is a class. Each split chooses among the square root of the inputs."""
+        classes = sorted(value for (value,) in train.select(label).distinct().take(MAX_CLASSES + 1))
+        if len(classes) > MAX_CLASSES:
+            raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many to be classes")
+        label_type = train.schema[label].dataType.simpleString()
+        number = F.array_position(_as_array(classes, label_type), F.col(label)) - 1
+        # Told nothing, MLlib would guess the number of classes, and it needs at least two.
+        number = number.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}})
+        trees = self._grow(RandomForestClassifier(featureSubsetStrategy="sqrt"), train, key, inputs, number)
+        return ForestClassifier(trees, list(inputs), classes, label_type)
 
-        ``tried`` says how many of the inputs each split chooses among.
-        """
-        train = df.where(F.col("split_name") == "train").select(key, *inputs, label)
+    def _grow(
+        self,
+        learner: RandomForestRegressor | RandomForestClassifier,
+        train: DataFrame,
+        key: str,
+        inputs: Sequence[str],
+        label: Column,
+    ) -> Model | None:
         rows = train.count()
         if not rows:
-            return df.withColumn("estimate", F.lit(None).cast("double"))
-        forest = RandomForestRegressor(
-            labelCol=label,
-            predictionCol="estimate",
-            numTrees=self.trees,
-            seed=self.seed,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=tried,
+            return None
+        learner.setParams(
+            numTrees=self.trees, seed=self.seed, maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf_rows
         )
         # Every pass works on all trees at once, so even a few thousand rows are worth a task.
-        arranged = training_layout(with_vector(train, inputs).drop(*inputs), key, rows, min_rows_per_task=3000)
-        return forest.fit(arranged).transform(with_vector(df, inputs)).drop("features")
+        examples = with_vector(train, inputs).select(key, "features", label)
+        return learner.fit(training_layout(examples, key, rows, min_rows_per_task=3000))
+
+
+@dataclass(frozen=True)
+class _FittedForest:
+    """``trees`` is None if there was nothing to learn from. All outputs are then null."""
+
+    trees: Model | None
+    inputs: Sequence[str]
+
+    _kind: ClassVar[type[Model]]
+
+    @property
+    def input_schema(self) -> str:
+        return f"struct<{','.join(f'{name}:double' for name in self.inputs)}>"
+
+    def save(self, folder: Folder) -> None:
+        if self.trees is not None:
+            self.trees.save(folder / "trees")
+        folder.write_json("model.json", {name: value for name, value in vars(self).items() if name != "trees"})
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        return cls(cls._kind.load(folder / "trees") if folder.has("trees") else None, **folder.read_json("model.json"))
+
+    def _with_output(self, df: DataFrame, name: str, kind: str, output: Column) -> DataFrame:
+        """Add ``output`` of MLlib's columns, or null where an input is null, NaN or infinite."""
+        if self.trees is None:
+            return df.withColumn(name, F.lit(None).cast(kind))
+        values = [finite_or_null(F.col(column).cast("double")) for column in self.inputs]
+        rows = df.select(
+            F.struct("*").alias("row"),
+            (F.size(F.array_compact(F.array(*values))) == len(values)).alias("is_complete"),
+            array_to_vector(F.array(*[F.coalesce(value, F.lit(0.0)) for value in values])).alias("features"),
+        )
+        scored = F.col("row").withField(name, F.when(F.col("is_complete"), output))
+        return self.trees.transform(rows).select(scored.alias("row")).select("row.*")
+
+
+@dataclass(frozen=True)
+class ForestRegressor(_FittedForest):
+    _kind = RandomForestRegressionModel
+    output_schema = "struct<estimate:double>"
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the ``estimate``."""
+        return self._with_output(df, "estimate", "double", F.col("prediction"))
+
+
+@dataclass(frozen=True)
+class ForestClassifier(_FittedForest):
+    """``classes`` are in ascending order, texts by code point."""
+
+    classes: Sequence[Any]
+    label_type: str
+
+    _kind = RandomForestClassificationModel
+
+    @property
+    def output_schema(self) -> str:
+        return f"struct<chances:array<double>,prediction:{self.label_type},probability:double>"
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add each class's ``chances``, the likeliest as ``prediction``, and its ``probability``. Ties go to the least."""
+        scored = self._with_output(df, "chances", "array<double>", vector_to_array(F.col("probability")))
+        best = F.array_position("chances", F.array_max("chances")).cast("int") - 1
+        prediction = F.get(_as_array(self.classes, self.label_type), best)
+        return scored.withColumns({"prediction": prediction, "probability": F.array_max("chances")})
+
+    def chance_of(self, label: Any) -> Column:
+        """One class's share of the ``chances``. It is 0 for a class that training never saw."""
+        if label in self.classes:
+            return F.get("chances", self.classes.index(label))
+        return F.when(F.col("chances").isNotNull(), 0.0)
 
-    def classify(self, df: DataFrame, key: str, inputs: Sequence[str], label: str) -> DataFrame:
-        """Add the ``probability`` that a label of 0 or 1 is 1, and the ``prediction``.
 
-        For such a label, variance picks the same splits as Gini impurity and a leaf's mean is its share of
-        ones, so the estimate is the classifying forest's probability. With nothing to learn from, odds are even.
-        """
-        chances = self.estimate(df, key, inputs, label, tried="sqrt").withColumnRenamed("estimate", "probability")
-        return chances.fillna({"probability": 0.5}).withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+def _as_array(values: Sequence[Any], kind: str) -> Column:
+    return F.array(*map(F.lit, values)).cast(f"array<{kind}>")

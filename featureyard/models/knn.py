@@ -1,10 +1,9 @@
-"""A k-nearest-neighbour classifier. Its examples stay a table, however many there are."""
+"""A k-nearest-neighbour classifier. Its examples stay a table, however many there are, and are saved by cell."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,41 +16,30 @@ from featureyard.sources.files import Folder
 class KnnClassifier:
     """Votes among the ``k`` nearest examples by unscaled Euclidean distance. Ties go to the lower example id."""
 
-    examples: DataFrame
-    features: Sequence[str]
-    k: int
+    index: NeighbourIndex
+    input_schema: str
 
     @classmethod
     def fit(
         cls, train: DataFrame, features: Sequence[str], label: str, example_id: Column, k: int = 5
     ) -> KnnClassifier:
-        return cls(train.select(example_id.alias("example_id"), *features, F.col(label).alias("label")), features, k)
-
-    @cached_property
-    def _index(self) -> NeighbourIndex:
-        return NeighbourIndex(self.examples, self.features, "example_id", "label", self.k)
+        index = NeighbourIndex.build(train.withColumn("example_id", example_id), features, "example_id", label, k)
+        return cls(index, train.select(*features).schema.simpleString())
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``prediction`` and its ``votes``. Without examples they are null and 0."""
-        voted = self._index.search(df).withColumn("_vote", majority_vote(F.col("neighbours")))
+        voted = self.index.search(df).withColumn("_vote", majority_vote(F.col("neighbours")))
         votes = F.coalesce("_vote.votes", F.lit(0))
         return voted.select(*df.columns, F.col("_vote.label").alias("prediction"), votes.alias("votes"))
 
-    @property
-    def input_schema(self) -> str:
-        return self.examples.select(*self.features).schema.simpleString()
-
     @property
     def output_schema(self) -> str:
-        return f"struct<prediction:{self.examples.schema['label'].dataType.simpleString()},votes:int>"
+        return f"struct<prediction:{self.index.label_type},votes:int>"
 
     def save(self, folder: Folder) -> None:
-        self.examples.write.parquet(folder / "examples")
-        settings = {"features": list(self.features), "k": self.k, "schema": self.examples.schema.toDDL()}
-        folder.write_json("model.json", settings)
+        self.index.save(folder)
+        folder.write_json("model.json", {"input_schema": self.input_schema})
 
     @classmethod
     def load(cls, folder: Folder) -> KnnClassifier:
-        saved = folder.read_json("model.json")
-        examples = folder.spark.read.schema(saved["schema"]).parquet(folder / "examples")
-        return cls(examples, saved["features"], saved["k"])
+        return cls(NeighbourIndex.load(folder), **folder.read_json("model.json"))

@@ -7,12 +7,15 @@ within that limit, and the results are merged.
 Three things keep every task small when the data is skewed. Equal points are searched for once. Of equal
 examples only the k with the lowest ids are indexed, since ties go to the lower id and the rest can never win.
 And a cell with many points or examples is divided into blocks of bounded size.
+
+An index can be saved with a folder for each cell. A search then opens only the cells that its points visit.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from featureyard.operators.batches import as_matrix, convert_columns, in_lists_o
 from featureyard.operators.joins import lookup
 from featureyard.operators.ordering import top_per_group
 from featureyard.session import checkpoint, small_table
+from featureyard.sources.files import Folder
 
 # The cuts are placed by a sample of at most this many examples, which also bounds the number of cells.
 # The sample affects only how the work is divided, never the neighbours that an exact search finds.
@@ -32,15 +36,25 @@ MAX_SAMPLE = 1_000_000
 _SAMPLE_PER_CELL = 16
 
 
+@dataclass(frozen=True)
 class NeighbourIndex:
     """Labelled examples, ready to be searched by Euclidean distance over finite ``features``.
 
-    ``cell_rows`` is the least number of examples that a cell aims for. ``block_rows`` is the most points, and
-    the most examples, that one call of the search is meant to hold.
+    ``examples`` is a table with a ``cell`` column, or the folder in which that is stored by cell. ``pieces`` says
+    how many blocks of ``block_rows`` examples each cell with any has.
     """
 
-    def __init__(
-        self,
+    features: Sequence[str]
+    k: int
+    block_rows: int
+    label_type: str
+    cells: Cells
+    pieces: Mapping[int, int]
+    examples: DataFrame | Folder
+
+    @classmethod
+    def build(
+        cls,
         examples: DataFrame,
         features: Sequence[str],
         id_column: str,
@@ -48,16 +62,44 @@ class NeighbourIndex:
         k: int,
         cell_rows: int = 512,
         block_rows: int = 32_768,
-    ) -> None:
-        self.features, self.k, self.block_rows = features, k, block_rows
-        rows = examples.select(self._point(), F.col(id_column).cast("bigint").alias("id"), F.col(label).alias("label"))
+    ) -> NeighbourIndex:
+        """Cut space into cells that aim for at least ``cell_rows`` examples.
+
+        ``block_rows`` is the most points, and the most examples, that one call of the search is meant to hold.
+        """
+        rows = examples.select(_point(features), F.col(id_column).cast("bigint").alias("id"), F.col(label).alias("label"))
         rows = checkpoint(top_per_group(rows, ["point"], ["id"], k).drop("place"))
 
         share = min(_SAMPLE_PER_CELL / cell_rows, 0.9 * MAX_SAMPLE / max(rows.count(), 1))
         sample = rows.where(uniform(0, "id") < share).select("point").limit(MAX_SAMPLE).toArrow()
-        self.cells = Cells.of(as_matrix(sample["point"], len(features)), _SAMPLE_PER_CELL)
-        self.examples = checkpoint(self._with_own_cell(rows))
-        self._example_blocks = self._blocks_per_cell(self.examples)
+        cells = Cells.of(as_matrix(sample["point"], len(features)), _SAMPLE_PER_CELL)
+        placed = checkpoint(_with_own_cell(rows, cells, len(features)))
+        label_type = rows.schema["label"].dataType.simpleString()
+        return cls(list(features), k, block_rows, label_type, cells, _blocks_per_cell(placed, block_rows), placed)
+
+    def save(self, folder: Folder) -> None:
+        by_cell = self.examples_in(list(self.pieces)).hint("rebalance", "cell")
+        by_cell.write.partitionBy("cell").parquet(folder / "examples")
+        settings = {name: getattr(self, name) for name in ("features", "k", "block_rows", "label_type")}
+        cuts = [values.tolist() for values in vars(self.cells).values()]
+        folder.write_json("index.json", {"settings": settings, "cuts": cuts, "pieces": list(self.pieces.items())})
+
+    @classmethod
+    def load(cls, folder: Folder) -> NeighbourIndex:
+        """Reads one small file, and neither lists nor opens the examples."""
+        saved = folder.read_json("index.json")
+        cells, examples = Cells(*map(np.array, saved["cuts"])), Folder(folder.spark, folder / "examples")
+        return cls(**saved["settings"], cells=cells, pieces=dict(saved["pieces"]), examples=examples)
+
+    def examples_in(self, cells: Sequence[int]) -> DataFrame:
+        """The examples of some of the cells that have any."""
+        if isinstance(self.examples, DataFrame):
+            return self.examples.where(f"cell IN ({', '.join(map(str, cells)) or 'NULL'})")
+        schema = f"point array<double>, id bigint, label {self.label_type}, cell int"
+        if not cells:
+            return small_table(self.examples.spark, [], schema)
+        reader = self.examples.spark.read.schema(schema).option("basePath", self.examples.path)
+        return reader.parquet(*[self.examples / f"cell={cell}" for cell in cells])
 
     def search(self, df: DataFrame, slack: float = 0.0) -> DataFrame:
         """Add ``neighbours``: structs with ``id``, ``label`` and ``distance``, nearest first.
@@ -66,51 +108,30 @@ class NeighbourIndex:
         With ``slack`` above 0, cells that could improve a distance by less than that share are skipped.
         A neighbour is then at most ``1 + slack`` times as far away as the true one in its place.
         """
-        asked = df.withColumn("point", self._point())
+        asked = df.withColumn("point", _point(self.features))
         points = asked.dropna(subset=list(self.features)).select("point").distinct()
-        points = checkpoint(self._with_own_cell(points))
+        points = checkpoint(_with_own_cell(points, self.cells, len(self.features)))
         at_home = self._search_cells(points).groupBy("point", "cell").agg(self._merged())
 
         limit = F.coalesce(F.get("neighbours", self.k - 1)["rank"], F.lit(math.inf))
         radius = (limit * (1 + 1e-12) + 10.0**-DECIMALS) / (1 + slack) ** 2
-        at_home = checkpoint(self._with_cells(at_home, radius))
+        at_home = checkpoint(_with_cells(at_home, self.cells, len(self.features), radius))
         visits = at_home.select("point", F.explode(F.array_remove("cells", F.col("cell"))).alias("cell"))
 
         candidates = at_home.drop("cells").unionByName(self._search_cells(visits))
         nearest = candidates.groupBy("point").agg(self._merged())
         return lookup(asked, nearest, ["point"], keys_like=asked).drop("point")
 
-    def _point(self) -> Column:
-        # Adding zero turns -0.0 into 0.0.
-        return F.array(*[F.col(name).cast("double") + 0.0 for name in self.features]).alias("point")
-
     def _merged(self) -> Column:
         return F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k).alias("neighbours")
 
-    def _with_own_cell(self, df: DataFrame) -> DataFrame:
-        return self._with_cells(df, F.lit(-1.0)).withColumn("cell", F.col("cells")[0]).drop("cells")
-
-    def _with_cells(self, df: DataFrame, squared_radius: Column) -> DataFrame:
-        cells, width = self.cells, len(self.features)
-
-        def cells_within(points: pa.Array, radii: pa.Array) -> pa.Array:
-            rows, found = cells.within(as_matrix(points, width), radii.to_numpy())
-            starts = np.searchsorted(rows, np.arange(len(points) + 1))
-            return pa.ListArray.from_arrays(starts.astype(np.int32), found.astype(np.int32))
-
-        balls = df.withColumns({"_centre": F.col("point"), "_radius": squared_radius})
-        return convert_columns(balls, ["_centre", "_radius"], "cells array<int>", cells_within)
-
-    def _blocks_per_cell(self, df: DataFrame) -> dict[int, int]:
-        return dict(df.groupBy("cell").agg(F.ceil(F.count("*") / self.block_rows)).collect())
-
     def _search_cells(self, visits: DataFrame) -> DataFrame:
         """For rows of ``point`` and ``cell``, the nearest examples in each block of that cell.
 
         A cell's points are dealt into lanes and its examples into pieces; a block is one lane with one piece.
         """
-        visited = self._blocks_per_cell(visits)
-        shapes = [(cell, visited[cell], pieces) for cell, pieces in self._example_blocks.items() if cell in visited]
+        visited = _blocks_per_cell(visits, self.block_rows)
+        shapes = [(cell, visited[cell], pieces) for cell, pieces in self.pieces.items() if cell in visited]
         shape = F.broadcast(small_table(visits.sparkSession, shapes, "cell int, lanes int, pieces int"))
 
         def one_of(count: str, key: str) -> Column:
@@ -122,11 +143,10 @@ class NeighbourIndex:
         points = visits.join(shape, "cell").select(
             "cell", one_of("lanes", "point").alias("lane"), each_of("pieces").alias("piece"), "point"
         )
-        examples = self.examples.join(shape, "cell").select(
+        examples = self.examples_in([cell for cell, *_ in shapes]).join(shape, "cell").select(
             "cell", each_of("lanes").alias("lane"), one_of("pieces", "id").alias("piece"), "point", "id", "label"
         )
-        label_type = self.examples.schema["label"].dataType.simpleString()
-        neighbour = f"struct<rank: double, id: bigint, label: {label_type}, distance: double>"
+        neighbour = f"struct<rank: double, id: bigint, label: {self.label_type}, distance: double>"
         k, width, block = self.k, len(self.features), ("cell", "lane", "piece")
         return points.groupBy(*block).cogroup(examples.groupBy(*block)).applyInArrow(
             lambda points, examples: _search_block(points, examples, k, width),
@@ -134,6 +154,29 @@ class NeighbourIndex:
         )
 
 
+def _point(features: Sequence[str]) -> Column:
+    # Adding zero turns -0.0 into 0.0.
+    return F.array(*[F.col(name).cast("double") + 0.0 for name in features]).alias("point")
+
+
+def _with_own_cell(df: DataFrame, cells: Cells, width: int) -> DataFrame:
+    return _with_cells(df, cells, width, F.lit(-1.0)).withColumn("cell", F.col("cells")[0]).drop("cells")
+
+
+def _with_cells(df: DataFrame, cells: Cells, width: int, squared_radius: Column) -> DataFrame:
+    def cells_within(points: pa.Array, radii: pa.Array) -> pa.Array:
+        rows, found = cells.within(as_matrix(points, width), radii.to_numpy())
+        starts = np.searchsorted(rows, np.arange(len(points) + 1))
+        return pa.ListArray.from_arrays(starts.astype(np.int32), found.astype(np.int32))
+
+    balls = df.withColumns({"_centre": F.col("point"), "_radius": squared_radius})
+    return convert_columns(balls, ["_centre", "_radius"], "cells array<int>", cells_within)
+
+
+def _blocks_per_cell(df: DataFrame, block_rows: int) -> dict[int, int]:
+    return dict(df.groupBy("cell").agg(F.ceil(F.count("*") / block_rows)).collect())
+
+
 def _search_block(points: pa.Table, examples: pa.Table, k: int, width: int) -> pa.Table:
     examples = examples.sort_by("id")
     indexes, squares = nearest_in_block(as_matrix(points["point"], width), as_matrix(examples["point"], width), k)

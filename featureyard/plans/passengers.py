@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from featureyard.functions.choices import first_true, recode
 from featureyard.functions.parsing import finite_or_null
-from featureyard.models.forests import Forest
+from featureyard.models.forests import Forest, ForestRegressor
+from featureyard.operators.joins import lookup, with_match
 from featureyard.operators.splits import random_split
 
 # Every accepted spelling of a category, with its code.
@@ -25,6 +26,7 @@ INPUTS = ("pclass", "sex", "age", "sibsp", "parch", "fare", "embarked")
 AGE_INPUTS = tuple(name for name in INPUTS if name != "age")
 # The feature tables are keyed by all their features, so equal passengers are one row.
 KEY = (LABEL, *INPUTS)
+AGE_COUNTS = ("known_ages", "imputed_ages")
 TEST_SHARE = 0.25
 
 
@@ -80,20 +82,36 @@ def fully_known(encoded: DataFrame) -> DataFrame:
     return merged.select("passenger_id", *KEY, "merged")
 
 
-def impute_ages(encoded: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Passengers without error, with missing ages estimated by a forest that never sees the label.
+def with_age_split(encoded: DataFrame, seed: int) -> DataFrame:
+    """Passengers without error, and their ``split_name``: 'train' or 'test' where the age is known, else 'missing'."""
+    split = F.when(F.col("age").isNull(), "missing").otherwise(random_split(["passenger_id"], TEST_SHARE, seed))
+    return encoded.where(F.col("error").isNull()).withColumn("split_name", split)
 
-    Adds ``imputed``, ``estimate`` and ``split_name``: 'train' or 'test' where the age is known, else 'missing'.
-    """
-    is_missing = F.col("age").isNull()
-    split = F.when(is_missing, "missing").otherwise(random_split(["passenger_id"], TEST_SHARE, forest.seed))
-    rows = encoded.where(F.col("error").isNull()).withColumns({"imputed": is_missing, "split_name": split})
-    estimated = forest.estimate(rows, "passenger_id", AGE_INPUTS, "exact_age")
+
+def fit_age_model(split: DataFrame, forest: Forest) -> ForestRegressor:
+    """A forest that learns the unrounded age from the train rows of ``with_age_split``. It never sees the label."""
+    return forest.fit_regressor(split.where(F.col("split_name") == "train"), "passenger_id", AGE_INPUTS, "exact_age")
+
+
+def with_ages(encoded: DataFrame, model: ForestRegressor) -> DataFrame:
+    """Passengers without error, with the model's ``estimate`` put in for a missing age, and whether it was ``imputed``."""
+    estimated = model.transform(encoded.where(F.col("error").isNull())).withColumn("imputed", F.col("age").isNull())
     return estimated.withColumn("age", F.coalesce("age", F.bround("estimate").try_cast("int")))
 
 
-def feature_rows(imputed: DataFrame) -> DataFrame:
-    """One row per ``KEY`` among labelled passengers, counting those whose age was given and those estimated."""
-    return imputed.dropna(subset=list(KEY)).groupBy(*KEY).agg(
-        F.count_if(~F.col("imputed")).alias("known_ages"), F.count_if("imputed").alias("imputed_ages")
-    )
+def feature_rows(imputed: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """One row per ``KEY`` among labelled passengers, with the ``AGE_COUNTS`` of given and of estimated ages."""
+    counted = ~F.col("imputed"), F.col("imputed")
+    sums = [F.sum(F.when(is_one, weight).otherwise(0)).alias(name) for name, is_one in zip(AGE_COUNTS, counted)]
+    return imputed.dropna(subset=list(KEY)).groupBy(*KEY).agg(*sums)
+
+
+def with_key_changes(imputed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each labelled passenger's key, how many passengers it has ``merged``, and what the 'daily' ones mean for it."""
+    labelled = imputed.dropna(subset=list(KEY))
+    daily = labelled.where(F.col("load_name") == "daily").groupBy(*KEY).agg(F.count("*").alias("daily"))
+    merged = sum(map(F.col, AGE_COUNTS)).alias("merged")
+    change = F.when(F.col("daily").isNull(), "unchanged").when(F.col("daily") == merged, "inserted").otherwise("updated")
+    keys = lookup(with_match(stored, labelled, KEY), daily, KEY).select(*KEY, merged, change.alias("key_change"))
+    found = lookup(labelled, keys, KEY, keys_like=labelled)
+    return found.select("passenger_id", "load_name", *KEY, "imputed", "merged", "key_change")

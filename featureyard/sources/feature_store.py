@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featureyard.operators.joins import with_match, without_match
 from featureyard.operators.keyed import latest_per_key, newer_than
@@ -22,26 +23,36 @@ class FeatureGroup:
     """A table with one row per key.
 
     With ``newest_by``, the row that is greatest in those columns wins, whenever it arrives. Without it, the
-    latest load wins.
+    latest load wins. In a group whose other columns are ``counts``, a key is gone once they are all 0.
     """
 
     name: str
     version: int
     table: StoredTable
     newest_by: Sequence[str]
+    counts: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows that change something. Repeating a load changes nothing."""
         key = self.table.key
         changes = latest_per_key(rows, key, self.newest_by or rows.columns)
         if self.table.exists() and self.newest_by:
-            changes = newer_than(changes, self.read(), key, self.newest_by)
+            changes = newer_than(changes, self.table.read(rows), key, self.newest_by)
         elif self.table.exists():
-            changes = without_match(changes, with_match(self.read(), rows, key), changes.columns)
+            changes = without_match(changes, with_match(self.table.read(rows), rows, key), changes.columns)
         self.table.add(changes)
 
+    def add_to_counts(self, differences: DataFrame, label: str) -> None:
+        """Add one row of signed ``counts`` per key, once for each ``label``. Only keys that change are written."""
+        key, changes = self.table.key, differences.where(self._any_count())
+        both = with_match(self.table.read(changes), changes, key).unionByName(changes)
+        self.table.add(both.groupBy(*key).agg(*[F.sum(name).alias(name) for name in self.counts]), label)
+
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where(self._any_count()) if self.counts else self.table.read()
+
+    def _any_count(self) -> Column:
+        return F.expr(" OR ".join(f"`{name}` != 0" for name in self.counts))
 
 
 @dataclass(frozen=True)
@@ -64,11 +75,13 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
 
-    def group(self, name: str, version: int, key: Sequence[str], newest_by: Sequence[str] = ()) -> FeatureGroup:
+    def group(
+        self, name: str, version: int, key: Sequence[str], newest_by: Sequence[str] = (), counts: Sequence[str] = ()
+    ) -> FeatureGroup:
         """Get a feature group, or create it if it is absent."""
-        place = f"groups/{name}/v{version}"
-        self._define(place, {"key": list(key), "newest_by": list(newest_by)})
-        return FeatureGroup(name, version, StoredTable(self.folder.spark, self.folder / place, key), newest_by)
+        place, counted = f"groups/{name}/v{version}", {"counts": list(counts)} if counts else {}
+        self._define(place, {"key": list(key), "newest_by": list(newest_by), **counted})
+        return FeatureGroup(name, version, StoredTable(self.folder.spark, self.folder / place, key), newest_by, counts)
 
     def view(self, name: str, version: int, group: FeatureGroup, labels: Sequence[str]) -> FeatureView:
         """Get a feature view, or create it if it is absent."""

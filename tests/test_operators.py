@@ -16,6 +16,7 @@ from featureyard.operators.ordering import number_rows, running_total, top_categ
 from featureyard.operators.splits import OrderedSplit
 from featureyard.operators.timeseries import monthly_series
 from featureyard.session import small_table
+from featureyard.sources.files import Folder
 from tests import brute_force
 from tests.support import assert_same_rows, column, rows
 
@@ -139,15 +140,34 @@ def _points_table(spark, points):
 @pytest.mark.parametrize(("k", "cell_rows", "block_rows"), [(5, 16, 10), (70, 16, 1000), (5, 10_000, 200)])
 def test_neighbours_are_exact_however_the_work_is_divided(spark, cloud, k, cell_rows, block_rows):
     asked = np.concatenate([cloud[:200], cloud[:100] + 0.05, [[-50, 0, 3]]])
-    index = NeighbourIndex(_points_table(spark, cloud), "xyz", "id", "c", k, cell_rows, block_rows)
+    index = NeighbourIndex.build(_points_table(spark, cloud), "xyz", "id", "c", k, cell_rows, block_rows)
     found = column(index.search(_points_table(spark, asked)), "neighbours.id")
     assert found == [brute_force.nearest(point, cloud, np.arange(len(cloud)), k) for point in asked]
 
 
+def test_a_stored_index_is_exact_and_a_few_points_open_only_their_own_cells(spark, cloud, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    NeighbourIndex.build(_points_table(spark, cloud), "xyz", "id", "c", 5, cell_rows=16).save(folder)
+
+    def assert_exact(asked):
+        found = column(NeighbourIndex.load(folder).search(_points_table(spark, asked)), "neighbours.id")
+        assert found == [brute_force.nearest(point, cloud, np.arange(len(cloud)), 5) for point in asked]
+
+    assert_exact(cloud[:150] + 0.03)
+    corner = np.zeros((1, 3))
+    _, near = NeighbourIndex.load(folder).cells.within(corner, np.array([0.3**2]))
+    far = [file for file in tmp_path.glob("examples/*/*.parquet") if int(file.parent.name[5:]) not in near]
+    assert len(far) > 4 * len(near)
+    for file in far:
+        # Made-up damage, which any read of the cell would trip over.
+        file.write_bytes(b"not Parquet")
+    assert_exact(corner)
+
+
 def test_slack_bounds_how_much_farther_a_neighbour_can_be(spark):
     points = np.random.default_rng(4).normal(size=(900, 3))
     table = _points_table(spark, points)
-    index = NeighbourIndex(table, "xyz", "id", "c", 5, cell_rows=16)
+    index = NeighbourIndex.build(table, "xyz", "id", "c", 5, cell_rows=16)
     found = np.array(column(index.search(table, 0.5), "neighbours.distance"))
     true = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, :5]
     assert np.all(found >= true - 1e-9) and np.all(found <= 1.5 * true + 1e-9)
