@@ -22,7 +22,7 @@ SETTINGS = {
     # Page parsing and neighbour search cost far more per byte than a scan, so small shuffles stay parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The prediction monitor remembers every entry, so stream state belongs on disk.
+    # The prediction monitor keeps a bit for every entry, so stream state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -54,22 +54,22 @@ def stream_prediction_monitor(
 ) -> DataFrame:
     """Publish each model version's all-time confusion matrix after every batch, once it has predicted two classes.
 
-    An entry counts once however late it or its copy comes, so there is no watermark: the stream keeps every
-    entry's id in its state, spread over all tasks.
+    An entry counts once however late it or its copy comes, so there is no watermark: the stream keeps a bit for
+    every entry, in bitmaps that are spread over all tasks by matrix cell and range of ids.
     """
     workspace = Workspace(spark, work_dir)
     matrices, held_back = workspace.table("monitor_matrices"), workspace.table("monitor_held_back")
 
-    def publish(all_time: DataFrame, label: str) -> None:
-        counts = checkpoint(all_time)
+    def publish(all_time: DataFrame, _: str) -> None:
+        counts = checkpoint(monitoring.counts_of_bitmaps(all_time))
         waiting = monitoring.publication_status(counts).where(~F.col("published")).select(*monitoring.VERSION)
         side_by_side(spark, [
-            lambda: matrices.publish(monitoring.published_matrices(counts), label),
-            lambda: held_back.publish(waiting, label),
+            lambda: matrices.publish(monitoring.published_matrices(counts)),
+            lambda: held_back.publish(waiting),
         ])
 
-    counts = monitoring.logged_outcomes(stream_table(spark, data_dir, "prediction_log", files_per_batch))
-    return drain(counts, workspace.stream_checkpoint("monitor"), publish, matrices, mode="complete")
+    bitmaps = monitoring.outcome_bitmaps(stream_table(spark, data_dir, "prediction_log", files_per_batch))
+    return drain(bitmaps, workspace.stream_checkpoint("monitor_bitmaps"), publish, matrices, mode="complete")
 
 
 JOBS = (stream_survival_predictions, stream_prediction_monitor)

@@ -79,6 +79,16 @@ def test_prediction_monitor(interrupted, workspace, small_dir):
     assert_matches_statement(result, "stream_prediction_monitor", small_dir)
 
 
+def test_the_monitor_counts_late_copies_once_with_a_few_rows_of_state(spark, tables, workspace):
+    ids = [*range(-20_000, 50_000), -(2**63), 2**63 - 1]
+    for arrivals in (ids[::2], ids[::-1]):
+        tables.add("prediction_log", *[dict(log_id=log_id, prediction=int(log_id % 3 == 0)) for log_id in arrivals])
+        matrix = stream_prediction_monitor(spark, tables.dir, workspace.root)
+    thirds = sum(log_id % 3 == 0 for log_id in ids)
+    assert rows(matrix.where("actual = 1"), "predicted", "entries") == [(0, len(ids) - thirds), (1, thirds)]
+    assert spark.read.format("statestore").load(workspace.stream_checkpoint("monitor_bitmaps")).count() == 8
+
+
 def test_a_version_is_published_only_while_it_has_predicted_two_classes(spark, tables, workspace):
     for prediction, cells in enumerate([0, 4, 0]):
         tables.add("prediction_log", dict(prediction=prediction))
