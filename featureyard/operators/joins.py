@@ -14,6 +14,7 @@ on derived expressions, so both sides get their own shuffle. It also means that
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -61,7 +62,7 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, keys
 
 
 def _is_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own estimate of the table is within its limit for broadcasts."""
+    """Whether Spark's own estimate of the table is within its limit for broadcasts. If that cannot be told, it is not."""
     spark = table.sparkSession
     (plan,) = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).collect()[0]
     estimate = plan.partition("Statistics(sizeInBytes=")[2]
@@ -69,9 +70,9 @@ def _is_broadcast(table: DataFrame) -> bool:
 
 
 def _in_bytes(size: str) -> float:
-    """The size that a text starts with, such as ``1.5 MiB``, ``256k`` or ``-1``."""
-    amount, unit = re.match(r"(-?[\d.]+(?:e\+?\d+)?) ?([kmgtpe]?)", size.lower()).groups()
-    return float(amount) * 1024 ** "bkmgtpe".index(unit)
+    """The size that a text starts with, such as ``1.5 MiB``, ``256k`` or ``-1``; NaN if it starts with none."""
+    found = re.match(r"(-?\d+(?:\.\d+)?(?:e\+?\d+)?) ?([kmgtpe]?)", size.lower())
+    return float(found[1]) * 1024 ** "bkmgtpe".index(found[2]) if found else math.nan
 
 
 def _hot_keys(keys: DataFrame) -> list[int]:
