@@ -5,45 +5,35 @@ bitmap over its rows. A query's scores for all those rows are summed slice by sl
 rows are then chosen from the most significant slice of the sum downward, and rows that are still tied at the
 boundary are taken in the order of their ids.
 
-Neither side is broadcast: every block of queries meets every segment in a task of its own.
+The index stays in storage, and each block of queries streams its segments past a running top k (see ``shards``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.llm.arrays import flatten, owners_of, ranges
-from featureyard.llm.tables import one_per_id, parts_of
+from featureyard.llm.arrays import ranges, runs
+from featureyard.llm.shards import SEGMENTS_PER_SHARD, ShardedIndex
+from featureyard.llm.tables import parts_of
+from featureyard.llm.vectors import SCORE_LIMIT, checked_score, component_matrix
 from featureyard.operators.ordering import top_per_group
 
-# Below this squared length no inner product can overflow 64 bits.
-MAX_SQUARED_LENGTH = 2.0**61
-
-_SEGMENT = "segment int, n_segments int, ids array<bigint>, longest double, n_dims int, n_bits int, slices binary"
+_SEGMENT = "segment int, ids array<bigint>, longest double, n_dims int, n_bits int, slices binary"
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 # Sums are made for this many words of a bitmap and this many queries at a time, so that they stay in the cache.
 _STRIP_WORDS = 32
 _QUERY_BATCH = 64
-_MAX_TASKS = 200_000
-
 
-def quantise(vectors: DataFrame, scale: int = 64) -> DataFrame:
-    """``vec_id`` and ``components``: each component ``x`` of ``embedding`` as ``floor(scale * x)``.
-
-    Vectors that are null, hold a null or non-finite component, or are too long for 64-bit scores take no part.
-    Repeated and missing ids are settled by ``one_per_id``, and other columns are ignored.
-    """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    usable = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < MAX_SQUARED_LENGTH
-    vectors = one_per_id(vectors.select("vec_id", "embedding"), "vec_id").where(usable)
-    return vectors.select(F.col("vec_id").cast("bigint"), F.transform(scaled, lambda x: F.floor(x)).alias("components"))
 
-
-def build_index(vectors: DataFrame, segment_rows: int = 16384) -> DataFrame:
-    """Slice quantised vectors into segments of about ``segment_rows`` rows. The result can be stored as it is."""
+def build_index(
+    vectors: DataFrame, path: str, segment_rows: int = 16384, segments_per_shard: int = SEGMENTS_PER_SHARD
+) -> ShardedIndex:
+    """Slice all quantised vectors into segments of about ``segment_rows`` rows, in the new folder ``path``."""
     segments = parts_of(vectors.count(), segment_rows)
 
     def slice_segment(rows: pa.Table) -> pa.Table:
@@ -53,7 +43,6 @@ def build_index(vectors: DataFrame, segment_rows: int = 16384) -> DataFrame:
         slices = np.stack([_bitmaps((matrix.T >> bit & 1).astype(bool)) for bit in range(n_bits)], axis=1)
         return pa.table({
             "segment": rows["segment"][:1],
-            "n_segments": np.int32([segments]),
             "ids": [rows["vec_id"].to_numpy()],
             "longest": [_longest(matrix)],
             "n_dims": np.int32([matrix.shape[1]]),
@@ -61,42 +50,36 @@ def build_index(vectors: DataFrame, segment_rows: int = 16384) -> DataFrame:
             "slices": [slices.tobytes()],
         })
 
-    return vectors.withColumn("segment", _share(segments)).groupBy("segment").applyInArrow(slice_segment, _SEGMENT)
+    dealt = vectors.withColumn("segment", F.pmod(F.xxhash64("vec_id"), F.lit(segments)).cast("int"))
+    return ShardedIndex.write(dealt.groupBy("segment").applyInArrow(slice_segment, _SEGMENT), path, segments_per_shard)
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 20, block_rows: int = 1024) -> DataFrame:
+def search(index: ShardedIndex, queries: DataFrame, k: int = 20, block_rows: int = 1024) -> DataFrame:
     """The ``k`` highest inner products of each quantised query, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The row with the query's own id is no candidate. Ties go to the smaller id, and with fewer than ``k`` candidates
-    all are returned. Vectors of different lengths count as padded with zeros. Either side may be empty.
+    all are returned. Vectors of different lengths count as padded with zeros. Either side may be empty. Sums take as
+    many slices as they need; it is an error only if a component, or a score in the result, does not fit in 64 bits.
     """
-    blocks = parts_of(queries.count(), block_rows)
-    segments = index.agg(F.max("n_segments")).first()[0] or 1
-    tasks = min(2 * blocks * segments, _MAX_TASKS)
-
-    def tiles(side: DataFrame, across: str, count: int) -> GroupedData:
-        copies = side.withColumn(across, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return copies.repartition(tasks, "segment", "block").groupBy("segment", "block")
 
-    def search_tile(segment: pa.Table, block: pa.Table) -> pa.Table:
-        hits = _search_segment(segment, block, k) if len(segment) and len(block) else np.empty((3, 0), np.int64)
+    def search_block(block: pa.Table, segments: Iterator[pa.Table]) -> pa.Table:
+        hits = np.empty((3, 0), np.int64)
+        for segment in segments:
+            hits = np.hstack([hits, _search_segment(segment, block, k)])
+            hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+            hits = hits[:, ranges(0, runs(hits[0])[1]) < k]
         return pa.table(list(hits), names=["query_id", "vec_id", "score"])
 
-    query_tiles = tiles(queries.withColumn("block", _share(blocks)), "segment", segments)
-    hits = tiles(index, "block", blocks).cogroup(query_tiles).applyInArrow(search_tile, _HITS)
+    hits = index.scan(queries.select("vec_id", "components"), search_block, _HITS, block_rows)
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
-
-
-def _share(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", checked_score(F.col("score")).alias("score"))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    components, sizes = flatten(rows["components"].combine_chunks())
-    matrix = np.zeros((len(sizes), sizes.max()), np.int64)
-    matrix[owners_of(sizes), ranges(0, sizes)] = components.to_numpy()
-    return matrix
+    matrix = component_matrix(rows)
+    if np.abs(matrix).max() >= 2.0**63:
+        raise OverflowError("A quantised component does not fit in 64 bits; use a smaller scale")
+    return matrix.astype(np.int64)
 
 
 def _longest(matrix: np.ndarray) -> float:
@@ -126,7 +109,8 @@ def _search_segment(segment: pa.Table, block: pa.Table, k: int) -> np.ndarray:
 
     bits = (sums[:, query_no, row >> 6] >> (row & 63).astype(np.uint64) & 1).astype(np.int64)
     bits[-1] *= -1
-    return np.stack([query_ids[query_no], ids[row], (bits << np.arange(width)[:, None]).sum(axis=0)])
+    scores = (bits.astype(np.int64 if width < 64 else object) << np.arange(width)[:, None]).sum(axis=0)
+    return np.stack([query_ids[query_no], ids[row], np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)])
 
 
 class _SlicedSum:

@@ -7,17 +7,16 @@ is neither shuffled nor broadcast, a query is copied once per shard, and a task
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from typing import Self
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureyard.llm.tables import parts_of
-from featureyard.sources.files import Folder, open_in_task
+from featureyard.llm.tables import parts_of, read_in_task
+from featureyard.sources.files import Folder
 
 SEGMENTS_PER_SHARD = 32
 
@@ -53,19 +52,11 @@ class ShardedIndex:
         blocks = max(parts_of(count, block_rows), min(cores, count // _MIN_BLOCK_ROWS))
 
         def search_shard(block: pa.Table) -> pa.Table:
-            return search(block, _segments(f"{uri}/{block['shard'][0]}"))
+            return search(block, read_in_task(f"{uri}/{block['shard'][0]}"))
 
         tiles = queries.withColumns({
             "block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)),
-            "shard": F.explode(F.array_remove(F.split(F.lit(" ".join(self.shards)), " "), "")),
+            "shard": F.explode(F.from_json(F.lit(json.dumps(self.shards)), "array<string>")),
         })
         tasks = min(max(2 * blocks * len(self.shards), 1), _MAX_TASKS)
         return tiles.repartition(tasks, "shard", "block").groupBy("shard", "block").applyInArrow(search_shard, schema)
-
-
-def _segments(shard: str) -> Iterator[pa.Table]:
-    system, path = open_in_task(shard)
-    for file in system.get_file_info(fs.FileSelector(path)):
-        if file.extension == "parquet":
-            with pq.ParquetFile(file.path, filesystem=system) as segment:
-                yield segment.read(use_threads=False)

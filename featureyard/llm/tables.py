@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureyard.llm.arrays import MEGABYTE
 from featureyard.operators.joins import with_match, without_match
-from featureyard.sources.files import Folder
+from featureyard.sources.files import Folder, open_in_task
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -39,6 +43,15 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(tasks) if 0 < 2 * files <= tasks and size <= files * _ROW_GROUP_BYTES else table
 
 
+def read_in_task(uri: str) -> Iterator[pa.Table]:
+    """The Parquet files of a folder, one at a time."""
+    system, path = open_in_task(uri)
+    for file in system.get_file_info(fs.FileSelector(path)):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=system) as part:
+                yield part.read(use_threads=False)
+
+
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row for each id, as operators need whose results refer to rows by id.
 

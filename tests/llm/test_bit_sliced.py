@@ -1,14 +1,17 @@
 import math
 import random
 
+import pytest
+
 from featureyard.llm import jobs, statements
-from featureyard.llm.bit_sliced import build_index, quantise, search
+from featureyard.llm.bit_sliced import build_index, search
+from featureyard.llm.vectors import quantise
 from tests.llm.support import assert_matches_sql, plan_of, table
 from tests.support import rows
 
 
 def vectors(spark, pairs):
-    return quantise(table(spark, pairs, "vec_id bigint, embedding array<double>"))
+    return quantise(table(spark, pairs, "vec_id bigint, embedding array<double>"), 64)
 
 
 def brute_force(embeddings, k):
@@ -23,32 +26,44 @@ def test_job_matches_sql(spark, medium_dir):
     assert_matches_sql(jobs.nearest_vectors(spark, medium_dir), statements.NEAREST_VECTORS, medium_dir)
 
 
-def test_ties_across_segments_go_to_the_smaller_id(spark, capsys):
+def test_ties_across_segments_go_to_the_smaller_id(spark, tmp_path, capsys):
     draw = random.Random(1)
     embeddings = [(vec_id, draw.choices([-0.03, -0.001, 0.0, 0.02], k=3)) for vec_id in range(-20, 280)]
     quantised = vectors(spark, embeddings)
-    hits = search(build_index(quantised, segment_rows=100), quantised, k=7, block_rows=150)
+    index = build_index(quantised, f"{tmp_path}/index", segment_rows=80, segments_per_shard=2)
+    hits = search(index, quantised, k=7, block_rows=150)
     assert rows(hits) == list(brute_force(embeddings, 7))
-    assert not any(step in plan_of(hits, capsys) for step in ("Cartesian", "Broadcast"))
+    assert not any(step in plan_of(hits, capsys) for step in ("Cartesian", "Broadcast", "slices"))
 
 
-def test_segments_longer_than_a_strip(spark):
+def test_segments_longer_than_a_strip(spark, tmp_path):
     draw = random.Random(2)
     embeddings = [(vec_id, [draw.gauss(0, 3) for _ in range(2)]) for vec_id in range(2200)]
     quantised, query = vectors(spark, embeddings), [math.floor(64 * x) for x in embeddings[0][1]]
     best = sorted((-sum(a * math.floor(64 * x) for a, x in zip(query, row)), vec_id) for vec_id, row in embeddings[1:])
-    hits = search(build_index(quantised), quantised.where("vec_id = 0"), k=500)
+    hits = search(build_index(quantised, f"{tmp_path}/index"), quantised.where("vec_id = 0"), k=500)
     assert rows(hits) == [(0, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best[:500], 1)]
 
 
-def test_odd_vectors(spark):
-    usable = [(1, [1.0, -2.0]), (2, []), (3, [-1e6, 3e6, 5.0]), (4, [0.0]), (5, [2e7, 1e7])]
-    unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (10, [1e30]), (None, [1.0])]
+def test_odd_vectors(spark, tmp_path):
+    usable = [(1, [1.0, -2.0]), (2, []), (3, [-1e6, 3e6, 5.0]), (4, [0.0]), (5, [2e7, 1e7]), (20, [3e7, 0.0])]
+    unusable = [(1, None), (6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (None, [1.0])]
     quantised = vectors(spark, [*usable, *unusable, usable[0]])
-    assert rows(search(build_index(quantised), quantised)) == list(brute_force(usable, 20))
+    assert rows(search(build_index(quantised, f"{tmp_path}/index"), quantised)) == list(brute_force(usable, 20))
+
+
+def test_only_a_needed_score_or_a_component_beyond_64_bits_is_an_error(spark, tmp_path):
+    embeddings = [(1, [1e15]), (2, [-1e15]), (3, [1.0]), (4, [-2.0])]
+    quantised = vectors(spark, embeddings)
+    index = build_index(quantised, f"{tmp_path}/index", segment_rows=1, segments_per_shard=1)
+    assert rows(search(index, quantised, k=2)) == list(brute_force(embeddings, 2))
+    with pytest.raises(Exception, match="inner product .* 64 bits"):
+        search(index, quantised, k=3).collect()
+    with pytest.raises(Exception, match="component .* 64 bits"):
+        build_index(vectors(spark, [(1, [1e30])]), f"{tmp_path}/huge")
 
 
-def test_empty_sides_and_a_lone_row_give_no_hits(spark):
+def test_empty_sides_and_a_lone_row_give_no_hits(spark, tmp_path):
     none, one = vectors(spark, []), vectors(spark, [(1, [0.5])])
-    for index, queries in [(none, one), (one, none), (one, one)]:
-        assert search(build_index(index), queries).isEmpty()
+    for number, (indexed, queries) in enumerate([(none, one), (one, none), (one, one)]):
+        assert search(build_index(indexed, f"{tmp_path}/{number}"), queries).isEmpty()
