@@ -21,6 +21,7 @@ from featureyard.llm.licences import fit_licence_model
 from featureyard.llm.packing import pack_sequences
 from featureyard.llm.quality import fit_quality_model
 from featureyard.llm.repeated_bytes import remove_repeated_bytes
+from featureyard.llm.scratch import Scratch, settle
 from featureyard.llm.substrings import remove_repeated_passages
 from featureyard.llm.suffix_tree import fit_word_model
 from featureyard.llm.tables import read_spread, read_table
@@ -34,15 +35,18 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
     """Find the highest integer inner products among all embeddings for each one whose id divides by ``query_every``."""
-    vectors = bit_sliced.quantise(read_table(spark, data_dir, "embeddings"))
-    return bit_sliced.search(bit_sliced.build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+    vectors = quantise(read_table(spark, data_dir, "embeddings"), 64)
+    with Scratch(spark) as scratch:
+        index = bit_sliced.build_index(vectors, scratch.path())
+        return settle(bit_sliced.search(index, vectors.where(F.col("vec_id") % query_every == 0), k))
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its word statistics, its probability of being good, and a verdict."""
     docs = read_spread(spark, data_dir, "documents")
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels"))
-    return docs.select("doc_id", model.judge("text").alias("verdict")).select("doc_id", "verdict.*")
+    judged = docs.select("doc_id", model.judge("text").alias("verdict"))
+    return judged.select("doc_id", "verdict.*", F.lit(model.calibrated).alias("calibrated"))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureyard.llm.arrays import as_lists, as_struct, covered, number_values, owners_of, runs, tally, text_function
@@ -40,10 +40,11 @@ class Thresholds(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Logistic regression on hashed n-grams, with its calibration folded into the weights."""
+    """Logistic regression on hashed n-grams, with the calibration, if it is ``calibrated``, folded into the weights."""
 
     weights: np.ndarray
     intercept: float
+    calibrated: bool = False
 
     def log_odds(self, texts: pa.Array, words: Words) -> np.ndarray:
         owners, slots, values = hashed_features(texts, words)
@@ -52,8 +53,9 @@ class QualityModel:
     def judge(self, text: Column | str, thresholds: Thresholds = Thresholds()) -> Column:
         """A struct of the text's statistics, ``base_failed``, ``kept`` and the probability of good ``quality``.
 
-        A text is kept if it passes the rules on length and repetition and is probably good. A null text counts as
-        empty, so it has only zeros and fails. Rows are judged one by one, whatever their other columns hold.
+        A text is kept if it passes the rules on length and repetition and is probably good; one that lies exactly on
+        a threshold passes. A null text counts as empty, so it has only zeros and fails, and a very long one is
+        judged whole. Rows are judged one by one, whatever their other columns hold, so an empty table gives none.
         """
 
         def verdicts(texts: pa.Array) -> pa.Array:
@@ -73,13 +75,15 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn ``quality`` (0 or 1) from at most ``max_rows`` labelled documents, chosen by a hash of their ids.
 
-    Three quarters of them fit the weights, and the rest calibrate the scores by Platt's method. Other label values
-    are ignored, and of conflicting labels the lower counts. Without examples of both classes every text gets the
-    smoothed share of good labels, which is one half if there are none.
+    Three quarters of each class fit the weights, and the rest calibrate the scores by Platt's method. That takes two
+    different texts of each class; with fewer, the model says that it is not ``calibrated``. Without examples of both
+    classes every text gets the smoothed share of good labels, which is one half if there are none. Other label values
+    are ignored, and of conflicting labels the lower counts.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    is_held = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    sample = settle(bounded_sample(docs, max_rows, known).withColumn("held", is_held))
+    sample = settle(bounded_sample(docs, max_rows, known).withColumn("draw", F.xxhash64("text")))
+    is_held = F.dense_rank().over(Window.partitionBy("label").orderBy("draw")) % _CALIBRATION_FOLDS == 2
+    sample = sample.join(F.broadcast(sample.select("doc_id", is_held.alias("held"))), "doc_id")
     counts = np.zeros((2, 2))
     for held, label, rows in sample.groupBy("held", "label").count().collect():
         counts[int(held), label] = rows
@@ -102,7 +106,7 @@ def _calibrated(model: QualityModel, held: DataFrame, bad: float, good: float) -
     soft = scored.select("features", F.posexplode(F.array(1 - F.col("target"), "target")).alias("label", "weight"))
     sigmoid = LogisticRegression(weightCol="weight", tol=1e-4).fit(settle(soft))
     slope = sigmoid.coefficients[0]
-    return QualityModel(slope * model.weights, slope * model.intercept + sigmoid.intercept)
+    return QualityModel(slope * model.weights, slope * model.intercept + sigmoid.intercept, calibrated=True)
 
 
 def hashed_features(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,10 +1,15 @@
+import math
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from featureyard.llm import jobs, statements
-from featureyard.llm.quality import Thresholds, fit_quality_model
+from featureyard.llm.quality import FEATURE_BITS, QualityModel, Thresholds, fit_quality_model
 from featureyard.llm.tables import read_table
-from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose, table
+from featureyard.llm.words import hash_slices, hash_windows
+from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose, table, very_long_text, words_of
 from tests.support import column, rows
 
 
@@ -51,6 +56,35 @@ def test_held_out_documents_are_judged_right_and_calibrated(spark, medium_dir):
     assert sum((row.quality - row.truth) ** 2 for row in judged) < 0.03 * len(judged)
 
 
+def test_probabilities_equal_a_count_of_the_n_grams_one_by_one(spark):
+    model = QualityModel(np.random.default_rng(0).normal(size=1 << FEATURE_BITS), -0.3)
+
+    def probability(text):
+        encoded = [np.frombuffer(word.encode(), np.uint8) for word in words_of(text)]
+        words = [hash_slices(word, np.array([0]), np.array([len(word)]))[0] for word in encoded]
+        characters = list(map(ord, f"{text or ''}\n"))
+        grams = Counter([*zip(words), *zip(words, words[1:]), *zip(characters, characters[1:], characters[2:])])
+        slots = Counter()
+        for gram, count in grams.items():
+            slots[hash_windows(np.array(gram), len(gram))[0] % len(model.weights)] += count
+        odds = sum(model.weights[slot] * math.sqrt(count / slots.total()) for slot, count in slots.items()) - 0.3
+        return 1 / (1 + math.exp(-odds))
+
+    texts = [*ODD_TEXTS, *[prose(seed, 20 * seed) for seed in range(9)]]
+    assert column(verdicts(model, documents(spark, texts)), "quality") == pytest.approx(list(map(probability, texts)))
+
+
+def test_a_very_long_text_is_judged_whole(spark, untrained):
+    (verdict,) = verdicts(untrained, documents(spark, [f"{very_long_text()}\n{prose(1000, 100)}"])).collect()
+    assert (verdict.n_words, verdict.n_dup_lines, verdict.kept) == (400_100, 1, True) and verdict.n_repeat_words >= 200
+
+
+@pytest.mark.parametrize("poor", [1, 2])
+def test_a_few_labels_are_calibrated_or_said_not_to_be(spark, poor):
+    docs = documents(spark, [prose(no, 60, "xyz#" if no < poor else "aeint") for no in range(9)])
+    assert fit_quality_model(docs, labels(spark, [(no, int(no >= poor)) for no in range(9)])).calibrated == (poor == 2)
+
+
 def test_one_class_odd_labels_and_repeated_rows(spark):
     docs = table(spark, [(1, prose(1, 60)), (1, prose(1, 60)), (2, None), (None, prose(2, 60))])
     model = fit_quality_model(docs, labels(spark, [(1, 1), (1, 1), (2, None), (2, 7), (None, 0), (9, 0)]))
