@@ -14,6 +14,8 @@ from featureyard.llm.tables import parts_of
 FILTER_BYTES = 8 * MEGABYTE
 
 _KEYS_PER_CELL = 4
+# These bits of a key, read as a fraction, choose its cell. That is much faster than a remainder.
+_CELL_BITS = 0xFFFFFFFF
 # Where the two groups of six bits lie that choose a key's bits in its 64-bit cell.
 _FIRST_SHIFT, _SECOND_SHIFT = 52, 58
 
@@ -32,10 +34,15 @@ class KeyFilter(NamedTuple):
 
         cells = np.zeros(min(parts_of(table.count(), _KEYS_PER_CELL), parts_of(max_bytes, 8)), np.int64)
         bits = F.bit_or(bit(_FIRST_SHIFT).bitwiseOR(bit(_SECOND_SHIFT))).alias("bits")
-        found = table.groupBy(F.pmod("key", F.lit(len(cells))).cast("int").alias("cell")).agg(bits).toArrow()
+        cell = F.shiftright(F.col("key").bitwiseAND(_CELL_BITS) * len(cells), 32)
+        found = table.groupBy(cell.cast("int").alias("cell")).agg(bits).toArrow()
         cells[found["cell"].to_numpy()] = found["bits"].to_numpy()
         return cls(cells)
 
+    def false_share(self) -> float:
+        """The share of all other keys that pass too."""
+        return float(np.mean((np.bitwise_count(self.cells.view(np.uint64)) / 64) ** 2))
+
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        cells = self.cells[keys % len(self.cells)]
+        cells = self.cells[(keys & _CELL_BITS) * len(self.cells) >> 32]
         return (cells >> (keys >> _FIRST_SHIFT & 63)) & (cells >> (keys >> _SECOND_SHIFT & 63)) & 1 == 1

@@ -38,7 +38,11 @@ def text_bytes(docs: DataFrame) -> int:
 def bucket_count(docs: DataFrame, text_per_bucket: int = TEXT_PER_BUCKET) -> int:
     """The power of two that gives each bucket the entries of at most ``text_per_bucket`` bytes."""
     size, cores = text_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
-    return 1 << (max(parts_of(size, text_per_bucket), min(cores, parts_of(size, MEGABYTE))) - 1).bit_length()
+    return power_of_two(max(parts_of(size, text_per_bucket), min(cores, parts_of(size, MEGABYTE))))
+
+
+def power_of_two(least: int) -> int:
+    return 1 << (least - 1).bit_length()
 
 
 def _unchanged(entries: np.ndarray, reached: int) -> np.ndarray:
@@ -76,6 +80,16 @@ class Parcels:
         ordered = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
         return cls(ordered.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS), buckets, fan_out, combine)
 
+    @classmethod
+    def from_rows(cls, rows: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray], buckets: int) -> Parcels:
+        """Send what ``entries_of`` makes of each batch of a stored table."""
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_deal(entries_of(batch), 1, min(buckets, FAN_OUT)) for batch in batches)
+
+        use_small_batches(rows.sparkSession)
+        return cls(rows.mapInArrow(send, _PARCELS), buckets, FAN_OUT)
+
     def forward(self, convert: Callable[[np.ndarray], np.ndarray]) -> Parcels:
         """Send on the entries that ``convert`` makes of each bucket's entries."""
         first_hop = min(self._buckets, self._fan_out)

@@ -39,7 +39,8 @@ from featureyard.llm.arrays import (
     text_function,
 )
 from featureyard.llm.key_filter import FILTER_BYTES, KeyFilter
-from featureyard.llm.parcels import Parcels, bucket_count, text_bytes
+from featureyard.llm.key_table import KeyTable
+from featureyard.llm.parcels import TEXT_PER_BUCKET, Parcels, bucket_count, text_bytes
 from featureyard.llm.scratch import Scratch, settle
 from featureyard.llm.tables import one_per_id, parts_of
 from featureyard.llm.words import Words
@@ -52,8 +53,8 @@ END = 0
 # word, to the tree's gain over the root, and to the lengths of its states.
 _TERMS = ("known", "root_gain", "tree_gain", "depth")
 # The keys of a text's n-grams are several times its size. So large inputs are shuffled in up to this many waves, each
-# of which frees its files before the next starts.
-_COUNTING_WAVES, _SCORING_WAVES = 2, 6
+# of which frees its files before the next starts. Scoring adds waves as the tree outgrows its filter.
+_WAVES, _EXTRA_WAVES = 2, 4
 
 
 class TreeSettings(NamedTuple):
@@ -74,7 +75,7 @@ class Costs(NamedTuple):
     """Settings that never change a result.
 
     The n-grams with ``hot_share`` of the training tokens, at most its inverse of each length, travel to the tasks.
-    The rest are joined, so none of them is a hot key. Less than ``wave_size`` tokens or bytes take a single wave.
+    The rest are looked up, so none of them is a hot key. Less than ``wave_size`` tokens or bytes take a single wave.
     """
 
     hot_share: float = 1e-6
@@ -98,7 +99,7 @@ class WordModel:
         root alone and ``score`` the tree. ``mean_depth`` is the average length of the predicting context.
 
         A null text is empty, and so only an end. Repeated and missing ids are settled by ``one_per_id``, and other
-        columns are ignored.
+        columns are ignored. Very long texts are scored whole, and an empty table gives no rows.
         """
         sums = self._sums(one_per_id(docs.select("doc_id", "text")), costs)
         base_score = F.col("n_tokens") * math.log10(0.5 / self.root_mass) + F.col("root_gain")
@@ -120,18 +121,19 @@ class WordModel:
         terms = ", ".join(f"{name}: double" for name in _TERMS)
         read = text_function(reader.read, f"struct<n_tokens: bigint, {terms}, others: array<bigint>>")
 
-        def sum_up(wave: DataFrame, results: Scratch) -> DataFrame:
+        def sum_up(wave: DataFrame) -> DataFrame:
             with Scratch(texts.sparkSession) as scratch:
                 readings = scratch.table(wave.withColumn("reading", read("text")).select("doc_id", "reading.*"))
-                uses = readings.select("doc_id", F.explode("others").alias("key"))
-                found = uses.join(self.grams.where(~is_hot), "key").select("doc_id", *_TERMS)
+                found = rest.sums(readings.select("doc_id", F.col("others").alias("keys")))
                 parts = readings.drop("others").unionByName(found, allowMissingColumns=True)
                 return results.table(_summed(parts, "doc_id"))
 
-        waves = min(parts_of(text_bytes(texts), costs.wave_size), _SCORING_WAVES)
+        size = text_bytes(texts)
+        waves = min(parts_of(size, costs.wave_size), _WAVES + round(_EXTRA_WAVES * reader.stored.false_share()))
         wave_no = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
         with Scratch(texts.sparkSession) as results:
-            return settle(_union(sum_up(texts.where(wave_no == number), results) for number in range(waves)))
+            rest = KeyTable(self.grams.where(~is_hot), _TERMS, results.path(), parts_of(size / waves, TEXT_PER_BUCKET))
+            return settle(_union(sum_up(texts.where(wave_no == number)) for number in range(waves)))
 
 
 class _Reader(NamedTuple):
@@ -171,7 +173,7 @@ def fit_word_model(docs: DataFrame, settings: TreeSettings = TreeSettings(), cos
 
         def next_level(shorter: DataFrame, length: int) -> DataFrame:
             parts = KeyFilter.of(shorter, costs.filter_bytes)
-            waves = parts_of(_uses(shorter), max(parts_of(total, _COUNTING_WAVES), costs.wave_size))
+            waves = parts_of(_uses(shorter), max(parts_of(total, _WAVES), costs.wave_size))
             found = (_count_grams(texts, length, parts, settings.min_count, buckets, no, waves) for no in range(waves))
             with Scratch(docs.sparkSession) as counts:
                 return scratch.table(_smoothed(_union(map(counts.table, found)), shorter, settings.smoothing))
