@@ -22,9 +22,9 @@ from featureyard.llm.member_files import MemberReader, MemberWriter
 from featureyard.llm.tables import parts_of, shuffle_partitions
 from featureyard.sources.files import Folder
 
-# The list of shards travels to every task. These limits bound it.
+# The list of shards travels to every task, so it names each by only the start of its first key. Blocks hold whole keys.
 MAX_SHARDS = 20_000
-MAX_KEY_CHARS = 1024
+SIGNPOST_CHARS = 1024
 
 _SHARD = "shard int, first_key string, file string, offset bigint, length bigint"
 # Skips the scheme, the user and "www.", and captures host, port, path and query.
@@ -36,10 +36,7 @@ _AFTER_ALL_TEXT = "\U0010ffff"
 
 
 def url_key(url: Column | str) -> Column:
-    """``org,example,blog)/a?x=1&y=2`` for ``https://www.Blog.example.org:443/a?y=2&x=1#top``. Null counts as empty.
-
-    URLs whose keys agree in the first ``MAX_KEY_CHARS`` characters share a key, as other variants of a URL do.
-    """
+    """``org,example,blog)/a?x=1&y=2`` for ``https://www.Blog.example.org:443/a?y=2&x=1#top``. Null is empty."""
     lowered = F.lower(F.trim(F.coalesce(F.make_valid_utf8(url), F.lit(""))))
     host, port, path, query = (F.regexp_extract(lowered, _URL, group) for group in range(1, 5))
     return F.concat(
@@ -48,7 +45,7 @@ def url_key(url: Column | str) -> Column:
         F.lit(")"),
         F.when(path == "", "/").otherwise(path),
         F.when(query == "", "").otherwise(F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(query, "&")), "&"))),
-    ).substr(1, MAX_KEY_CHARS)
+    )
 
 
 class CaptureIndex:
@@ -68,10 +65,11 @@ class CaptureIndex:
                 directory = []
                 with MemberWriter(uri, ".index.gz") as file:
                     for block in batched(chain([first], rows), block_lines):
-                        directory.append((block[0][0], *file.append(_as_lines([line[:2] for line in block]))))
+                        place = file.append(_as_lines([line[:2] for line in block]))
+                        directory.append((block[0][0][:SIGNPOST_CHARS], *place))
                     offset, length = file.append(_as_lines(directory))
                 yield pa.record_batch({
-                    "shard": pa.array([first[2]], pa.int32()), "first_key": [first[0]],
+                    "shard": pa.array([first[2]], pa.int32()), "first_key": [first[0][:SIGNPOST_CHARS]],
                     "file": [file.name], "offset": [offset], "length": [length],
                 })
 
@@ -111,8 +109,8 @@ def _as_lines(rows: Sequence[Sequence]) -> bytes:
 
 
 def _between(first_keys: Sequence[str], low: str, high: str) -> range:
-    """The parts of a sorted whole that can hold keys from ``low`` up to but not including ``high``."""
-    return range(max(bisect_left(first_keys, low) - 1, 0), bisect_left(first_keys, high))
+    """The sorted parts that can hold keys from ``low`` to before ``high``, by the starts of their first keys."""
+    return range(max(bisect_left(first_keys, low[:SIGNPOST_CHARS]) - 1, 0), bisect_left(first_keys, high))
 
 
 def _matches(reader: MemberReader, requests: Iterator[tuple[tuple, str, str]]) -> Iterator[tuple[str, str]]:

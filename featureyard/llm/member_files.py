@@ -38,6 +38,17 @@ class MemberWriter:
         return offset, self.size - offset
 
 
+def move_file(name: str, source: str, target: str) -> None:
+    """Move a file between two folders of one file system, unless an earlier attempt of the task already has."""
+    (system, old), (_, new) = open_in_task(source), open_in_task(target)
+    system.create_dir(new)
+    try:
+        system.move(f"{old}/{name}", f"{new}/{name}")
+    except OSError:
+        if not system.get_file_info(f"{new}/{name}").is_file:
+            raise
+
+
 class MemberReader:
     """Reads single members by range from the files of one folder, keeping the latest file open."""
 

@@ -19,11 +19,11 @@ from pyspark.sql.types import StructType
 
 from featureyard.llm.arrays import use_small_batches
 from featureyard.llm.capture_index import CaptureIndex, url_key
-from featureyard.llm.member_files import MemberReader, MemberWriter
+from featureyard.llm.member_files import MemberReader, MemberWriter, move_file
 from featureyard.llm.scratch import Scratch
 from featureyard.llm.tables import one_per_id, shuffle_partitions
 from featureyard.operators.joins import lookup
-from featureyard.sources.files import Folder
+from featureyard.sources.files import Folder, TemporaryFolder
 
 # The standard's name for a revisit whose payload equals that of another record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -45,7 +45,7 @@ class Archive:
     """A folder of WARC files, each record a gzip member of its own, and their capture index."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
+        self._spark, self._folder = spark, folder
         self._files = Folder(spark, f"{folder}/warc").uri()
         self._index = CaptureIndex(spark, f"{folder}/index")
 
@@ -61,9 +61,13 @@ class Archive:
 
         Of equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response and the others
         are revisits of it. Null html is an empty payload, and a page without a URL is filed under the empty one.
-        Repeated and missing ids are settled by ``one_per_id``, and other columns are ignored.
+        Repeated and missing ids are settled by ``one_per_id``, and other columns are ignored. Payloads and URLs of any
+        length are stored whole, and an empty table gives an archive without files.
+
+        Tasks write to a staging folder. Only the files of attempts that Spark committed are moved into the archive.
         """
-        files, date = self._files, f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+        staging = TemporaryFolder(self._spark, self._folder)
+        drafts, date = staging.uri(), f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
         payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
         pages = one_per_id(pages.select("page_id", "url", "html"), "page_id").select(
             F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload.alias("payload")
@@ -71,14 +75,17 @@ class Archive:
         schema = to_arrow_schema(StructType.fromDDL(_WRITTEN))
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batched(_write_records(_rows(batches), files, date, file_bytes), 10_000):
+            for rows in batched(_write_records(_rows(batches), drafts, date, file_bytes), 10_000):
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
         use_small_batches(self._spark)
-        with Scratch(self._spark) as scratch:
+        with Scratch(self._spark) as scratch, staging:
             sizable = pages.where(F.length("payload") >= min_revisit_bytes)
             digests = scratch.table(sizable.select("page_id", "url", F.unhex(F.sha2("payload", 256)).alias("digest")))
-            written = scratch.table(pages.join(_revisits(digests), "page_id", "left").mapInArrow(write_files, _WRITTEN))
+            # Once stored, the revisits have a known size. Spark then leaves the payloads in place if that allows it.
+            revisits = scratch.table(_revisits(digests))
+            written = scratch.table(pages.join(revisits, "page_id", "left").mapInArrow(write_files, _WRITTEN))
+            _publish(written.select("place.file").distinct(), drafts, self._files)
             self._index.write(scratch.table(_index_entries(written)), block_lines)
 
     def read_urls(self, urls: DataFrame) -> DataFrame:
@@ -107,6 +114,16 @@ class Archive:
         return dealt.sortWithinPartitions("place").mapInArrow(read_records, _RECORD)
 
 
+def _publish(files: DataFrame, drafts: str, archive: str) -> None:
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["file"].to_pylist():
+                move_file(name, drafts, archive)
+            yield batch
+
+    files.mapInArrow(move, files.schema).write.format("noop").mode("append").save()
+
+
 def _revisits(digests: DataFrame) -> DataFrame:
     """The pages that are not the response for their payload, with the id and URL of the one that is."""
     copies = digests.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("response"), F.count("*").alias("n"))

@@ -1,14 +1,15 @@
 import gzip
+import random
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PythonException
 
-from featureyard.llm import jobs, statements
+from featureyard.llm import jobs, statements, warc
 from featureyard.llm.capture_index import CaptureIndex, url_key
 from featureyard.llm.warc import Archive, DamagedRecord, parse_record
 from featureyard.session import small_table
-from tests.llm.support import ODD_TEXTS, assert_matches_sql, table
+from tests.llm.support import ODD_TEXTS, assert_matches_sql, table, very_long_text
 from tests.support import column, rows
 
 # Made up for the test: a URL and a payload that imitate the framing of a record.
@@ -76,6 +77,40 @@ def test_a_lookup_reads_only_the_blocks_of_its_key(spark, tmp_path):
         index.find(keys(spark, "1005")).collect()
 
 
+@pytest.mark.parametrize("as_prefixes", [False, True])
+def test_the_index_finds_what_a_linear_scan_finds(spark, tmp_path, as_prefixes):
+    draw = random.Random(0)
+    endings = ["".join(draw.choices("ab🙂\uffff", k=draw.randint(0, 4))) for _ in range(460)]
+    drawn = [draw.choice(["", "b" * 1022]) + ending for ending in endings]
+    lines, asked = [(key, str(number)) for number, key in enumerate(drawn[60:])], drawn[:60]
+    index = CaptureIndex(spark, str(tmp_path))
+    index.write(small_table(spark, lines, "key string, entry string"), block_lines=7)
+    matches = str.startswith if as_prefixes else str.__eq__
+    expected = sorted(line for wanted in set(asked) for line in lines if matches(line[0], wanted))
+    assert rows(index.find(keys(spark, *asked), as_prefixes)) == expected
+
+
+def test_very_long_urls_are_told_apart_and_a_very_long_page_comes_back(spark, tmp_path):
+    archive, url = Archive(spark, str(tmp_path)), "http://example.org/" + "x" * 2000
+    archive.write(pages(spark, [(1, f"{url}/a", "short"), (2, f"{url}/b", very_long_text())]))
+    found = archive.read_urls(keys(spark, f"{url}/b", name="url"))
+    assert rows(found, "page_id", "payload") == [(2, very_long_text().encode())]
+
+
+def test_the_files_of_a_lost_attempt_stay_out_of_the_archive(spark, tmp_path, monkeypatch):
+    write_records = warc._write_records
+
+    def after_a_lost_attempt(records, *settings):
+        records = list(records)
+        list(write_records(iter(records), *settings))
+        return write_records(iter(records), *settings)
+
+    monkeypatch.setattr(warc, "_write_records", after_a_lost_attempt)
+    Archive(spark, str(tmp_path)).write(pages(spark, PAGES))
+    files = [gzip.decompress(path.read_bytes()) for path in tmp_path.rglob("*.warc.gz")]
+    assert sum(file.count(b"\r\nWARC-Record-ID: <urn:uuid:") for file in files) == len(PAGES)
+
+
 def test_url_keys(spark):
     urls = {
         "https://user@www2.Blog.Example.org:443/A?y=2&x=1#top": "org,example,blog)/a?x=1&y=2",
