@@ -12,14 +12,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureyard.llm.arrays import offsets_of, text_function
 from featureyard.llm.byte_pairs import BytePairs
+from featureyard.llm.pre_tokens import Splitter, tiktoken_splitter
 from featureyard.llm.tables import one_per_id, shuffle_partitions
-from featureyard.sources.vocabulary import SPLIT_PATTERN
 
 # A reading that starts in the middle of a text can be wrong about boundaries only before this character.
 _IN_STEP_AFTER = 4
@@ -31,13 +30,14 @@ def encode_documents(docs: DataFrame, vocabulary: BytePairs, chunk_chars: int =
     """One row per document: ``doc_id`` and the ``ids`` of its whole text, without special tokens.
 
     The ids do not depend on ``chunk_chars`` or ``overlap``. A text of one chunk has no seams and is not shuffled.
-    A null text is empty and has no ids. Repeated and missing ids are settled by ``one_per_id``, and other columns
-    are ignored.
+    A null text is empty and has no ids. Repeated and missing ids are settled by ``one_per_id``, other columns
+    are ignored, and an empty table gives no rows.
     """
     if not _IN_STEP_AFTER <= overlap <= chunk_chars:
         raise ValueError(f"The overlap must be at least {_IN_STEP_AFTER} characters and at most a chunk")
     texts = one_per_id(docs.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")))
-    encode = text_function(lambda text, lengths: vocabulary.encode(_pre_tokens(text, lengths)), "array<int>")
+    splitter = tiktoken_splitter()
+    encode = text_function(lambda text, lengths: vocabulary.encode(_pre_tokens(text, lengths, splitter)), "array<int>")
     is_one_chunk = F.octet_length("text") <= chunk_chars
 
     stretches = _stitched(_read_chunks(texts.where(~is_one_chunk), chunk_chars, overlap), chunk_chars)
@@ -63,6 +63,7 @@ def _read_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
 
     A stretch may stop only at ``ends``, which do not follow white space: how that splits depends on what comes next.
     """
+    splitter = tiktoken_splitter()
 
     def cut(portion: pa.Array) -> pa.Array:
         return pa.array([
@@ -72,8 +73,8 @@ def _read_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
 
     def read(chunks: pa.Array) -> pa.Array:
         readings = []
-        for chunk in chunks.to_pylist():
-            lengths = np.int32([len(piece) for piece in regex.findall(SPLIT_PATTERN, chunk)])
+        for chunk, pattern in zip(chunks.to_pylist(), splitter.patterns(chunks)):
+            lengths = np.int32([len(piece) for piece in pattern.findall(chunk)])
             # The end of the chunk may have cut the last two pre-tokens differently.
             sure = offsets_of(lengths)[:-2].astype(np.int32)
             head, tail = sure[sure < overlap], sure[sure >= chunk_chars] - chunk_chars
@@ -110,11 +111,11 @@ def _stitched(chunks: DataFrame, chunk_chars: int) -> DataFrame:
     return joined.select("doc_id", "stretch_no", F.array_join("parts.text", "").alias("text"), lengths.alias("lengths"))
 
 
-def _pre_tokens(texts: pa.Array, known_lengths: pa.Array) -> pa.Array:
+def _pre_tokens(texts: pa.Array, known_lengths: pa.Array, splitter: Splitter) -> pa.Array:
     """The pre-tokens of each text: by their lengths where those are known, or else by the pattern."""
-    split = regex.compile(SPLIT_PATTERN).findall
+    rows = zip(texts.to_pylist(), known_lengths.to_numpy(zero_copy_only=False), splitter.patterns(texts))
     pieces = [
-        split(text) if lengths is None else [text[start:end] for start, end in pairwise(offsets_of(lengths).tolist())]
-        for text, lengths in zip(texts.to_pylist(), known_lengths.to_numpy(zero_copy_only=False))
+        pattern.findall(text) if sizes is None else [text[at:end] for at, end in pairwise(offsets_of(sizes).tolist())]
+        for text, sizes, pattern in rows
     ]
     return pa.array(pieces, pa.list_(pa.string()))

@@ -7,16 +7,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from featureyard.llm import jobs
 from featureyard.llm.byte_pairs import BytePairs
+from featureyard.llm.pre_tokens import tiktoken_splitter
 from featureyard.llm.tokens import decode, encode_documents
 from featureyard.sources.vocabulary import SPLIT_PATTERN
-from tests.llm.support import ODD_TEXTS, documents, table
+from tests.llm.support import ODD_TEXTS, documents, table, very_long_text
 from tests.support import column, read_arrow, rows
 
 RANK_FILE = Path(os.environ["TOKENIZER_DIR"]) / jobs.RANK_FILE
@@ -47,10 +47,17 @@ def test_job_agrees_with_tiktoken_and_round_trips(spark, medium_dir, expected_id
 @settings(deadline=None, database=None)
 @given(st.text() | st.text("aehrst", min_size=49, max_size=300) | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_merges_of_short_and_long_pieces(vocabulary, expected_ids, text):
-    ids = vocabulary.encode(pa.array([regex.findall(SPLIT_PATTERN, text)], pa.list_(pa.string())))
-    assert vocabulary.decode(ids).to_pylist() == [text.encode()]
-    if text.isprintable() or set(text) <= set("".join(FRAGMENTS)):
-        assert ids.to_pylist() == [expected_ids(text)]
+    (pattern,) = tiktoken_splitter().patterns(pa.array([text]))
+    ids = vocabulary.encode(pa.array([pattern.findall(text)], pa.list_(pa.string())))
+    assert vocabulary.decode(ids).to_pylist() == [text.encode()] and ids.to_pylist() == [expected_ids(text)]
+
+
+def test_every_code_point_and_a_very_long_text_agree_with_tiktoken(spark, tmp_path, expected_ids):
+    probes = [f"{chr(point)}'s" for point in (*range(0xD800), *range(0xE000, 0x110000))]
+    texts = [very_long_text(), "a\u0558's", *["".join(probes[at : at + 6000]) for at in range(0, len(probes), 6000)]]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [hashlib.sha256(np.array(expected_ids(text), "<u4")).hexdigest() for text in texts]
+    assert column(jobs.encode_and_decode(spark, str(tmp_path)), "ids_sha256") == expected
 
 
 @pytest.mark.parametrize(("chunk_chars", "overlap"), [(4, 4), (11, 7), (40, 25)])
