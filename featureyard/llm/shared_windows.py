@@ -21,12 +21,27 @@ def choose_and_salt(windows: Windows, doc_ids: np.ndarray) -> tuple[np.ndarray,
     order = grouping_order(windows.hashes)
     order = order[runs(windows.hashes[order], windows.owners[order])[0]]
     starts, sizes = runs(windows.hashes[order])
+    return _salted(order, starts, sizes, mix(doc_ids[:1]) | 1)
+
+
+def salt_again(entries: np.ndarray, reached: int) -> tuple[np.ndarray, np.ndarray]:
+    """``choose_and_salt`` for entries ``(hash, doc_id, ...)`` of many portions that meet on their way to the buckets.
+
+    Boilerplate that every portion holds thus shrinks at each hop. The salt spares the bits that chose the way so far.
+    """
+    order = np.lexsort((entries[1], entries[0]))
+    starts, sizes = runs(entries[0, order])
+    return _salted(order, starts, sizes, (mix(entries[1, :1]) | 1) * reached)
+
+
+def _salted(
+    order: np.ndarray, starts: np.ndarray, sizes: np.ndarray, salt: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     is_common = np.repeat(sizes > _MOST_UNSALTED, sizes)
     is_plain = ~is_common
     is_plain[starts] = True
     plain, salted = np.sort(order[is_plain]), np.sort(order[is_common])
-    salt = mix(doc_ids[:1])[0] | 1
-    return np.concatenate([plain, salted]), np.repeat([0, salt], [len(plain), len(salted)])
+    return np.concatenate([plain, salted]), np.repeat(np.append(0, salt), [len(plain), len(salted)])
 
 
 def keep_shared(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

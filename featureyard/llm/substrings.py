@@ -9,7 +9,8 @@ walk along such edges.
 3. The graph does not branch at a node that one bundle both enters and leaves. A join of the edges on their nodes
    removes these nodes, and leaves one row for each maximal path.
 4. A join of paths and walks gives the source coordinates of every use of a path. The words there are read back and
-   digested, and only equal digests count. So a chance meeting of fingerprints neither removes nor hides anything.
+   digested, and only equal digests count. Where the digests of a path disagree, it is read again edge by edge. So a
+   chance meeting of fingerprints neither removes nor hides anything.
 """
 
 from __future__ import annotations
@@ -35,9 +36,9 @@ from featureyard.llm.arrays import (
     runs,
     text_function,
 )
-from featureyard.llm.parcels import Parcels, bucket_count
+from featureyard.llm.parcels import FAN_OUT, Parcels, bucket_count
 from featureyard.llm.scratch import Scratch, settle
-from featureyard.llm.shared_windows import choose_and_salt, keep_shared
+from featureyard.llm.shared_windows import choose_and_salt, keep_shared, salt_again
 from featureyard.llm.tables import one_per_id
 from featureyard.llm.words import Words
 
@@ -54,7 +55,8 @@ def remove_repeated_passages(
 
     Windows are judged on the input, and repeats within one document alone stay. A text that loses nothing is kept
     byte for byte; this includes null, empty and short texts. In any other the remaining passages keep their own
-    white space, and a full copy becomes empty. Repeated and missing ids are settled by ``one_per_id``.
+    white space, and a full copy becomes empty. Very long texts are taken whole, and an empty table gives no rows.
+    Repeated and missing ids are settled by ``one_per_id``.
 
     ``fingerprint_bits`` (on top of those that choose the bucket) and ``buckets`` affect only the cost.
     """
@@ -63,7 +65,12 @@ def remove_repeated_passages(
     with Scratch(docs.sparkSession) as scratch:
         graph = scratch.table(_repeated_edges(texts, width, fingerprint_bits, buckets or bucket_count(texts)))
         uses = scratch.table(_uses(_compact(graph), graph))
-        repeats = settle(_verified_repeats(uses, texts, width))
+        verdicts = scratch.table(_verify(uses, texts, width))
+        disputed = verdicts.where("NOT is_repeat")
+        if not disputed.isEmpty():
+            verdicts = verdicts.union(_verify(scratch.table(_edge_by_edge(disputed)), texts, width))
+        spans = F.collect_list(F.struct("start", "n_edges")).alias("spans")
+        repeats = settle(verdicts.where("is_repeat").groupBy("doc_id").agg(spans))
 
     cut = text_function(lambda text, spans: _cut(text, spans, width), _CUT)
     wrapped = docs.select("doc_id", F.struct("*").alias("document")).join(repeats, "doc_id", "left")
@@ -75,14 +82,22 @@ def remove_repeated_passages(
 
 def _repeated_edges(texts: DataFrame, width: int, fingerprint_bits: int, buckets: int) -> DataFrame:
     """Rows of two kinds: edges ``(bundle, null, place)`` and the walks of the bundles, ``(bundle, doc_id, shift)``."""
-    kept_bits = min((buckets << fingerprint_bits) - 1, np.iinfo(np.int64).max)
+    # On a way of several hops one edge stands in for its equals, which takes more than a fingerprint to tell.
+    kept_bits = min((buckets << fingerprint_bits) - 1, np.iinfo(np.int64).max) if buckets <= FAN_OUT else -1
 
     def edges_of(doc_ids: np.ndarray, portion: pa.Array) -> np.ndarray:
         edges = Words(portion).windows(width)
         sent, salt = choose_and_salt(edges, doc_ids)
         return np.stack([(edges.hashes[sent] ^ salt) & kept_bits, doc_ids[edges.owners[sent]], edges.places[sent]])
 
-    parcels = Parcels.from_documents(texts, edges_of, buckets)
+    def spread_common(entries: np.ndarray, reached: int) -> np.ndarray:
+        if reached > 1:
+            sent, salt = salt_again(entries, reached)
+            entries = entries.take(sent, axis=1)
+            entries[0] ^= salt
+        return entries
+
+    parcels = Parcels.from_documents(texts, edges_of, buckets, FAN_OUT, spread_common)
     return parcels.receive(_bundle_edges, "bundle bigint, doc_id bigint, place int")
 
 
@@ -119,21 +134,30 @@ def _compact(graph: DataFrame) -> DataFrame:
 def _uses(paths: DataFrame, graph: DataFrame) -> DataFrame:
     """Per document, the ``spans`` in which it walks a repeated path."""
     walks = graph.where(F.col("doc_id").isNotNull()).distinct()
-    span = F.struct((F.col("node") + F.col("place")).alias("start"), "n_edges", "bundle")
+    start, path = F.col("node") + F.col("place"), F.xxhash64("bundle", "node")
+    span = F.struct(start.alias("start"), "n_edges", path.alias("path"))
     return walks.join(paths, "bundle").groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
 
 
-def _verified_repeats(uses: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Per document, the ``spans`` whose very words an earlier walk of the bundle has too.
+def _verify(uses: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The spans of which an earlier walk of the path has the very words (``is_repeat``), and the disputed ones.
 
-    Salting bounds a bundle by the documents of one portion, or by a few documents of each.
+    Those are the first of their words on a path whose walks differ. Salting keeps the walks of a path few.
     """
     digests = text_function(lambda text, spans: _digests(text, spans, width), "array<binary>")
     read = texts.join(uses, "doc_id").select("doc_id", "spans", digests("text", "spans").alias("digest"))
     spans = read.select("doc_id", F.inline(F.arrays_zip("spans", "digest"))).select("doc_id", "spans.*", "digest")
-    source = F.min("doc_id").over(Window.partitionBy("bundle", "digest"))
-    repeats = spans.withColumn("source", source).where(F.col("doc_id") > F.col("source"))
-    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_edges")).alias("spans"))
+    of_path = Window.partitionBy("path")
+    spans = spans.withColumn("is_disputed", F.min("digest").over(of_path) != F.max("digest").over(of_path))
+    spans = spans.withColumn("is_repeat", F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("path", "digest")))
+    return spans.where("is_repeat OR is_disputed").select("doc_id", "start", "n_edges", "path", "is_repeat")
+
+
+def _edge_by_edge(spans: DataFrame) -> DataFrame:
+    """The spans as uses of paths that have one edge each."""
+    edges = spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_edges") - 1)))
+    span = F.expr("named_struct('start', start + step, 'n_edges', 1, 'path', xxhash64(path, step))")
+    return edges.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
 
 
 def _edge_ranges(spans: pa.Array, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

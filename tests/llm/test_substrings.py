@@ -2,9 +2,9 @@ import random
 
 import pytest
 
-from featureyard.llm import jobs, statements
+from featureyard.llm import jobs, statements, substrings
 from featureyard.llm.substrings import remove_repeated_passages
-from tests.llm.support import ODD_TEXTS, altered, assert_matches_sql, documents, prose, table, words_of
+from tests.llm.support import ODD_TEXTS, altered, assert_matches_sql, documents, prose, table, very_long_text, words_of
 from tests.support import rows
 
 
@@ -43,9 +43,24 @@ def test_a_graph_that_branches_everywhere(spark):
     assert_equals_brute_force(spark, texts, 4, buckets=2)
 
 
-def test_colliding_fingerprints_are_told_apart_at_the_source(spark):
+@pytest.mark.parametrize("bits", [2, 14, 32])
+def test_colliding_fingerprints_are_told_apart_at_the_source(spark, bits):
     texts = [f"{prose(seed, 50)} {prose(seed % 7 + 100, 30)}" for seed in range(30)]
-    assert_equals_brute_force(spark, texts, 13, fingerprint_bits=14)
+    # The last windows of these two share their 32-bit fingerprint.
+    texts += [" ".join([*[f"p{number}" for number in range(30)], last]) for last in ("e17289", "e73102")]
+    assert_equals_brute_force(spark, texts, 13, fingerprint_bits=bits)
+
+
+def test_a_passage_of_every_portion_is_salted_again_on_the_way(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "FAN_OUT", 2)
+    docs = spark.range(30, numPartitions=30).selectExpr("id AS doc_id", "concat('a b c d ', id) AS text")
+    walks = substrings._repeated_edges(docs, 3, 32, 8).dropna().distinct().groupBy("bundle").count()
+    assert max(row["count"] for row in walks.collect()) < 20
+    assert rows(remove_repeated_passages(docs, 3, buckets=8), "n_removed") == [(0,)] + [(4,)] * 29
+
+
+def test_a_very_long_text(spark):
+    assert_equals_brute_force(spark, [very_long_text()[-900:], very_long_text(), very_long_text()[:900]], 13)
 
 
 def test_kept_passages_keep_their_white_space_and_ids_count_once(spark):
