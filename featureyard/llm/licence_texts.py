@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+from itertools import cycle
+from typing import NamedTuple
+
+UNKNOWN, PROPRIETARY = "unknown", "proprietary"
+
 # Ways to put a work under a named licence.
 GRANTS = (
     "licensed under {}",
@@ -9,18 +16,35 @@ GRANTS = (
     "distributed under {}",
     "available under {}",
     "published under {}",
-    "terms of {}",
+    "provided under {}",
+    "under the terms of {}",
+    "subject to the terms of {}",
     "license: {}",
 )
+# What takes a grant back, and ways to speak of a named licence without putting anything under it.
+DENIALS = ("not", "no longer", "not", "never", "not", "cannot be", "isn't")
+MENTIONS = (
+    "not covered by {}",
+    "compatible with {}",
+    "incompatible with {}",
+    "unlike {}",
+    "what is {}?",
+    "an article about {}",
+)
 
 # The public names of each family's licences, as they follow a grant.
 NAMES = {
     "MIT": ("the MIT License", "MIT", "the Expat License"),
-    "Apache": ("the Apache License", "the Apache 2.0 License", "Apache-2.0"),
+    "ISC": ("the ISC License", "ISC"),
+    "Apache": ("the Apache License", "the Apache 2.0 License", "the Apache Software License", "Apache-2.0"),
     "BSD": ("the BSD License", "the BSD 3-Clause License", "the BSD 2-Clause License", "BSD"),
     "GPL": ("the GNU General Public License", "the GNU GPL", "the GPL", "GPL", "GPLv2", "GPLv3"),
-    "LGPL": ("the GNU Lesser General Public License", "the GNU LGPL", "the LGPL", "LGPL"),
+    "LGPL": (
+        "the GNU Lesser General Public License", "the GNU Library General Public License", "the GNU LGPL", "the LGPL",
+        "LGPL",
+    ),
     "AGPL": ("the GNU Affero General Public License", "the GNU AGPL", "the AGPL", "AGPL"),
+    "GFDL": ("the GNU Free Documentation License", "the GNU FDL", "GFDL"),
     "MPL": ("the Mozilla Public License", "the MPL", "MPL-2.0"),
     "CC-BY": (
         "CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0", "the Creative Commons Attribution License",
@@ -41,7 +65,8 @@ NAMES = {
 
 # The stems of each family's SPDX identifiers.
 IDENTIFIERS = {
-    "MIT": "MIT", "Apache": "Apache", "BSD": "BSD", "GPL": "GPL", "LGPL": "LGPL", "AGPL": "AGPL", "MPL": "MPL",
+    "MIT": "MIT", "ISC": "ISC", "Apache": "Apache", "BSD": "BSD",
+    "GPL": "GPL", "LGPL": "LGPL", "AGPL": "AGPL", "GFDL": "GFDL", "MPL": "MPL",
     "CC-BY": "CC-BY-4.0", "CC-BY-SA": "CC-BY-SA", "CC-BY-NC": "CC-BY-NC", "CC-BY-ND": "CC-BY-ND",
     "public-domain": "CC0",
 }
@@ -68,7 +93,7 @@ PHRASES = {
         "dedicated to the public domain",
         "work is in the public domain",
     ),
-    "proprietary": (
+    PROPRIETARY: (
         "All rights reserved",
         "Proprietary and confidential",
         "No part of this publication may be reproduced",
@@ -79,10 +104,21 @@ PHRASES = {
 }
 
 # What may stand before and after a notice without telling its family.
-OPENINGS = ("", "This work is", "This software is", "Copyright (c) 2020 The Authors.")
-CLOSINGS = ("", "version 2.0", "version 3", "4.0 International License", "See the LICENSE file for details.")
+OPENINGS = (
+    "", "This work is", "This software is", "This library is", "The code is", "Unless noted, all content here is",
+    "Copyright (c) 2020 The Authors.",
+)
+CLOSINGS = (
+    "", "version 2.0", "version 3", "4.0 International License", "See the LICENSE file for details.",
+    "You may not use this file except in compliance with it.", "or, at your option, any later version.",
+)
+# An open licence may follow a reservation of rights.
+RESERVATIONS = ("", "", "", "", "", "All rights reserved.")
 # Everyday words of several languages that also occur in notices.
-STRAY_WORDS = ("the", "of", "and", "to", "in", "is", "a", "by", "this", "be", "all", "no", "mit", "nd", "sa", "los")
+STRAY_WORDS = (
+    "the", "of", "and", "to", "in", "is", "a", "an", "by", "this", "that", "with", "for", "or", "be", "all", "no",
+    "not", "it", "you", "what", "about", "mit", "nd", "sa", "los",
+)
 
 # Made-up sentences that sound like notices but put nothing under a known licence.
 LOOKALIKES = (
@@ -90,6 +126,9 @@ LOOKALIKES = (
     "The general public has a copy of the report.",
     "The Apache server is under heavy load.",
     "He studied at MIT under the new terms.",
+    "In terms of MIT admissions, nothing has changed.",
+    "MIT licensed the patent to a young company.",
+    "BSD is a family of operating systems.",
     "All seats are reserved for the general public.",
     "Human rights belong to all.",
     "The creative work of the House of Commons.",
@@ -102,10 +141,33 @@ LOOKALIKES = (
 )
 
 
-def templates() -> list[tuple[str, str]]:
-    """All ``(family, wording)`` pairs."""
+class Wording(NamedTuple):
+    """A ``composed`` wording shares its parts with many others, so training can do without it and hold it out."""
+
+    family: str
+    text: str
+    composed: bool = False
+
+
+def wordings() -> list[Wording]:
+    named = [(family, name) for family, names in NAMES.items() for name in names]
+    titles = [(family, name.removeprefix("the ")) for family, name in named if name.endswith(" License")]
+    grants = [Wording(family, grant.format(name), True) for family, name in named for grant in GRANTS]
     return [
-        *[(family, grant.format(name)) for family, names in NAMES.items() for name in names for grant in GRANTS],
-        *[(family, f"SPDX-License-Identifier: {stem}") for family, stem in IDENTIFIERS.items()],
-        *[(family, phrase) for family, phrases in PHRASES.items() for phrase in phrases],
+        *grants,
+        *[Wording(UNKNOWN, f"{denial} {grant.text}", True) for denial, grant in zip(cycle(DENIALS), grants)],
+        *[Wording(UNKNOWN, mention.format(name), True) for _, name in named for mention in MENTIONS],
+        *[Wording(family, f"is {name} licensed") for family, name in named if " " not in name],
+        *[Wording(*title) for title in titles],
+        *[Wording(family, f"SPDX-License-Identifier: {stem}") for family, stem in IDENTIFIERS.items()],
+        *[Wording(family, phrase) for family, phrases in PHRASES.items() for phrase in phrases],
+        *[Wording(UNKNOWN, sentence) for sentence in LOOKALIKES],
+        *passages(),
     ]
+
+
+def passages() -> list[Wording]:
+    """Whole paragraphs of the public licence texts."""
+    text = (files(__package__) / "licence_passages.txt").read_text(encoding="utf-8")
+    sections = [section.strip().split("\n\n") for section in re.split(r"^== ", text, flags=re.MULTILINE)[1:]]
+    return [Wording(family, paragraph) for family, *paragraphs in sections for paragraph in paragraphs]

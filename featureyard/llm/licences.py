@@ -1,83 +1,97 @@
 """Finding licence notices with a trained paragraph classifier, in Spark SQL functions alone.
 
 A multinomial logistic regression on sparse word unigrams and bigrams gives every paragraph a probability for each
-licence family and for ``unknown``. It learns the families from notices set into ordinary text, and ``unknown``
-from the corpus's own paragraphs and from sentences that only sound like notices. A temperature and a shift of the
-unknown class are calibrated on held-out examples. A predicted family is confirmed if the paragraph holds nearly
-all word pairs of one of that family's templates.
+licence family and for ``unknown``. It learns the families from paragraphs of the licences and from notices, and
+``unknown`` from the corpus's own paragraphs and from sentences that deny, mention or only sound like a licence. A
+temperature and a shift of the unknown class are calibrated on wordings that training never saw. A predicted family is
+confirmed if the paragraph holds nearly all word pairs of one of that family's wordings.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+import zlib
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureyard.llm import licence_texts
+from featureyard.llm.licence_texts import PROPRIETARY, UNKNOWN, Wording
 from featureyard.llm.scratch import settle
 from featureyard.llm.tables import bounded_sample
+from featureyard.operators.columns import with_computed
+from featureyard.session import small_table
 
-UNKNOWN = "unknown"
-FEATURE_SLOTS = 1 << 13
+# A line without words ends a paragraph, and so does a line that ends a sentence. Any other line was only wrapped.
+PARAGRAPH_BREAK = r"\n(?:(?:[^\p{L}\p{N}\n]*+\n)++|(?<=[.!?]\r?\n))"
 
-_VARIANTS_PER_FAMILY = 600
-_CALIBRATION_FOLDS = 5
-_SCALES = [2 ** (step / 4) for step in range(-4, 9)]
+# How many examples are made of a wording that was put together from parts, and of any other.
+_COMPOSED_VARIANTS, _VARIANTS = 4, 24
+_CALIBRATION_FOLDS = 6
+_SCALES = [2 ** (step / 4) for step in range(-4, 5)]
 _UNKNOWN_SHIFTS = [step / 2 for step in range(-8, 9)]
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """``weights`` has a list by class for each feature slot in use. Class 0 is ``unknown``.
-
-    Only the ``words`` of the templates make features, so the size of the model does not depend on the corpus.
-    """
+    """``weights`` has a list by class for each n-gram that training gave any weight. Class 0 is ``unknown``."""
 
     classes: Sequence[str]
-    words: Sequence[str]
-    weights: Sequence[Sequence[float] | None]
+    weights: Mapping[str, Sequence[float]]
     intercepts: Sequence[float]
     template_pairs: Sequence[Sequence[Sequence[str]]]
 
     def scan(
-        self, docs: DataFrame, separator: str = "\n", min_probability: float = 0.5, min_match: float = 0.8
+        self, docs: DataFrame, separator: str = PARAGRAPH_BREAK, min_probability: float = 0.5, min_match: float = 0.8
     ) -> DataFrame:
-        """One row for each input row, after reading every paragraph of its text. Nothing is shuffled.
+        """One row for each input row, after reading every word of its text, however long. Nothing is shuffled.
 
         ``findings`` lists the paragraphs whose likeliest family has at least ``min_probability``: ``paragraph_no``
-        from 0, ``family``, ``probability``, ``template_match``, and whether that is ``confirmed`` by reaching
-        ``min_match``. ``licences`` holds the distinct confirmed families in order. ``licence`` is the likeliest of
-        them, the last by name in a tie, and ``probability`` is its own. Without any they are ``unknown`` and null,
-        as for a null or empty text. Ids are passed on as they are, and other columns are ignored.
-
-        ``separator`` is a regular expression. For hard-wrapped text, give one that matches blank lines.
+        from 0, ``family``, ``probability``, ``template_match``, whether that is ``confirmed`` by reaching
+        ``min_match``, and as ``evidence`` the probability times the word pairs of the longest wording that does.
+
+        ``licence`` is the family with the most evidence in all, the last by name in a tie, and ``probability`` is
+        that of its likeliest finding. Without any they are ``unknown`` and null, as for a null or empty text.
+        ``licences`` holds all confirmed families in order. Open licences often begin by reserving all rights, so
+        ``proprietary`` is among them only where it has the most evidence. Ids are passed on as they are, other
+        columns are ignored, and an empty table gives no rows.
         """
         paragraphs = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), separator)
         findings = F.transform(paragraphs, lambda text, number: self._finding(text, number, min_probability, min_match))
-        # A generator is a step that Spark never copies into later expressions or filters.
-        scanned = docs.select("doc_id", F.explode(F.array(F.array_compact(findings))).alias("findings"))
+        scanned = with_computed(docs.select("doc_id", "text"), {"findings": F.array_compact(findings)})
         confirmed = F.filter("findings", lambda finding: finding["confirmed"])
-        best = F.array_max(F.arrays_zip(*[confirmed[name].alias(name) for name in ("probability", "family")]))
-        return scanned.select(
+        families = F.sort_array(F.array_distinct(confirmed["family"]))
+
+        def summary(family: Column) -> Column:
+            own = F.filter(confirmed, lambda finding: finding["family"] == family)
+            return F.struct(_sum(own["evidence"]), family.alias("name"), F.array_max(own["probability"]).alias("top"))
+
+        best = F.col("best")
+        return scanned.withColumn("best", F.array_max(F.transform(families, summary))).select(
             "doc_id",
-            F.coalesce(best["family"], F.lit(UNKNOWN)).alias("licence"),
-            best["probability"].alias("probability"),
-            F.sort_array(F.array_distinct(confirmed["family"])).alias("licences"),
+            F.coalesce(best["name"], F.lit(UNKNOWN)).alias("licence"),
+            best["top"].alias("probability"),
+            F.filter(families, lambda family: (family != PROPRIETARY) | (family == best["name"])).alias("licences"),
             "findings",
         )
 
     def scores(self, grams: Column) -> Column:
-        """The log-odds of each class for a list of distinct n-grams."""
-        weights = _constant(self.weights, "array<array<double>>")
-        rows = F.array_compact(F.transform(grams, lambda gram: weights[_slot(F.hash(gram))]))
-        intercepts = _constant(self.intercepts, "array<double>")
-        return F.aggregate(rows, intercepts, lambda sums, row: F.zip_with(sums, row, lambda a, b: a + b))
+        """The log-odds of each class. Every n-gram is looked up in a hash table of the weights, and counts once."""
+        slots: list[dict] = [{} for _ in range(2 * len(self.weights) + 1)]
+        for number, gram in enumerate(self.weights):
+            slots[zlib.crc32(gram.encode()) % len(slots)][gram] = number
+        table = _constant(slots, "array<map<string, int>>")
+        weights = _constant(list(self.weights.values()), "array<array<double>>")
+        numbers = F.transform(grams, lambda gram: table[(F.crc32(gram.cast("binary")) % len(slots)).cast("int")][gram])
+        return F.aggregate(
+            F.array_distinct(F.array_compact(numbers)),
+            _constant(self.intercepts, "array<double>"),
+            lambda sums, number: F.zip_with(sums, weights[number], lambda total, weight: total + weight),
+        )
 
     def _finding(self, text: Column, number: Column, min_probability: float, min_match: float) -> Column:
         """A struct for a paragraph that probably names a family; otherwise null."""
@@ -86,129 +100,136 @@ class LicenceModel:
         def judge(grams: Column, scores: Column) -> Column:
             best = F.array_position(scores, F.array_max(scores)).cast("int") - 1
             probability = F.exp(F.array_max(scores) - _log_sum_exp(scores))
-            match = _best_match(templates[best], grams)
-            return F.when((best > 0) & (probability >= min_probability), F.struct(
-                number.alias("paragraph_no"), classes[best].alias("family"), probability.alias("probability"),
-                match.alias("template_match"), (match >= min_match).alias("confirmed"),
-            ))
 
-        def score_and_judge(grams: Column) -> Column:
-            return _let(self.scores(grams), lambda scores: judge(grams, scores))
+            def described(matches: Column) -> Column:
+                share = F.array_max(matches["share"])
+                pairs = F.array_max(F.filter(matches, lambda match: match["share"] >= min_match)["pairs"])
+                return F.struct(
+                    number.alias("paragraph_no"), classes[best].alias("family"), probability.alias("probability"),
+                    share.alias("template_match"), pairs.isNotNull().alias("confirmed"),
+                    (probability * F.coalesce(pairs, F.lit(0))).alias("evidence"),
+                )
+
+            is_found = (best > 0) & (probability >= min_probability)
+            return F.when(is_found, _let(_matches(templates[best], grams), described))
 
-        return _let(_grams(text, self.words), score_and_judge)
+        return _let(_grams(text), lambda grams: _let(self.scores(grams), lambda scores: judge(grams, scores)))
 
 
 def fit_licence_model(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] | None = None,
+    wordings: Sequence[Wording] | None = None,
     max_documents: int = 500,
     max_paragraphs: int = 4000,
 ) -> LicenceModel:
-    """Train on ``(family, wording)`` templates, and on ordinary paragraphs as examples of the unknown class.
+    """Train on ``wordings``, by default the built-in ones, and on ordinary paragraphs as the unknown class.
 
     These are at most ``max_paragraphs`` from at most ``max_documents`` of ``docs``, chosen by hashes, and without
-    those that resemble a template. With no documents the built-in lookalikes are the only such examples.
+    those that resemble a family's wording. With no documents the built-in ``unknown`` wordings stand alone.
     """
-    spark, templates = docs.sparkSession, templates or licence_texts.templates()
-    classes = [UNKNOWN, *sorted({family for family, _ in templates})]
-    wordings = [[wording for family, wording in templates if family == name] for name in classes]
-    every_text = F.concat_ws(" ", F.flatten(_constant([*wordings, licence_texts.LOOKALIKES], "array<array<string>>")))
-    by_class = _constant(wordings, "array<array<string>>")
-    their_pairs = F.transform(by_class, lambda own: F.transform(own, lambda text: _pairs(_words(text))))
-    words, pairs = spark.range(1).select(F.array_distinct(_words(every_text)), their_pairs).first()
-
-    ordinary = bounded_sample(docs, max_documents).select(F.explode(F.split("text", "\n")).alias("text")).distinct()
-    ordinary = ordinary.orderBy(F.xxhash64("text")).limit(max_paragraphs).select(F.lit(0).alias("label"), "text")
-    every_template = F.flatten(_constant(pairs, "array<array<array<string>>>"))
-    has_template_pairs = F.size(F.filter("grams", lambda gram: gram.isin(*set(chain(*chain(*pairs)))))) > 0
-    resembles_notice = F.when(has_template_pairs, _best_match(every_template, F.col("grams")) > 0.7).otherwise(False)
-    notices = _variants(spark, [licence_texts.LOOKALIKES, *wordings[1:]])
-    examples = settle(_examples(ordinary, words).where(~resembles_notice).union(_examples(notices, words)).coalesce(2))
-
-    train = examples.where(~F.col("held")).withColumn("terms", F.transform("grams", lambda gram: F.hash(gram)))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_SLOTS)
-    fitted = LogisticRegression(family="multinomial", regParam=0.001, maxIter=25).fit(hashing.transform(train))
-    weights = [list(slot) if any(slot) else None for slot in zip(*fitted.coefficientMatrix.toArray().tolist())]
-    model = LicenceModel(classes, words, weights, fitted.interceptVector.toArray().tolist(), pairs)
+    wordings = wordings or licence_texts.wordings()
+    classes = [UNKNOWN, *sorted({wording.family for wording in wordings} - {UNKNOWN})]
+    rows = [(classes.index(family), text, composed) for family, text, composed in wordings]
+    known = small_table(docs.sparkSession, rows, "label int, text string, composed boolean").coalesce(2)
+    templates = known.where("label > 0").select("label", F.array_distinct(_pairs(_words(F.col("text")))).alias("pairs"))
+    found = sorted(templates.where(F.size("pairs") > 0).collect())
+    template_pairs = [[pairs for label, pairs in found if label == number] for number in range(len(classes))]
+
+    ordinary = _ordinary_paragraphs(bounded_sample(docs, max_documents), max_paragraphs, templates)
+    examples = settle(ordinary.unionByName(_variants(known, classes)).repartition(4, "grams"))
+    train = examples.where("NOT held")
+    vectors = CountVectorizer(inputCol="grams", outputCol="features", minDF=_COMPOSED_VARIANTS, binary=True).fit(train)
+    learner = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.2, maxIter=40)
+    fitted = learner.fit(vectors.transform(train))
+    by_gram = sorted(zip(vectors.vocabulary, fitted.coefficientMatrix.toArray().T.round(3).tolist()))
+    weights = {gram: row for gram, row in by_gram if any(row)}
+    model = LicenceModel(classes, weights, fitted.interceptVector.toArray().round(3).tolist(), template_pairs)
     return _calibrated(model, examples.where("held"))
 
 
-def _variants(spark: SparkSession, wordings: Sequence[Sequence[str]]) -> DataFrame:
-    """Equally many ``(label, text)`` rows for each class: its wordings between openings, closings and stray words."""
-    label, turn = (F.col("id") % len(wordings)).cast("int"), F.floor(F.col("id") / len(wordings))
-    own = _constant(wordings, "array<array<string>>")[label]
+def _ordinary_paragraphs(docs: DataFrame, count: int, templates: DataFrame) -> DataFrame:
+    texts = docs.select(F.explode(F.split("text", PARAGRAPH_BREAK)).alias("text")).distinct()
+    chosen = texts.withColumn("id", F.xxhash64("text")).orderBy("id").limit(count)
+    paragraphs = settle(chosen.select("id", F.array_distinct(_grams(F.col("text"))).alias("grams")))
+    pairs = templates.select("pairs").distinct().select(
+        F.xxhash64("pairs").alias("template"), F.size("pairs").alias("size"), F.explode("pairs").alias("gram")
+    )
+    shared = paragraphs.select("id", F.explode("grams").alias("gram")).join(F.broadcast(pairs), "gram")
+    notices = shared.groupBy("id", "template", "size").count().where("count > 0.7 * size")
+    is_held = F.pmod("id", F.lit(_CALIBRATION_FOLDS)) == 0
+    return paragraphs.join(notices, "id", "left_anti").select(F.lit(0).alias("label"), is_held.alias("held"), "grams")
+
+
+def _variants(wordings: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Each wording alone, and between openings, closings and stray words. One is held out with all its variants."""
+    turns = F.when(F.col("composed"), _COMPOSED_VARIANTS).otherwise(_VARIANTS)
 
     def any_of(choices: Sequence[str], draw: int) -> Column:
-        return _constant(choices, "array<string>")[F.pmod(F.hash("id", F.lit(draw)), F.lit(len(choices)))]
+        return _constant(choices, "array<string>")[F.pmod(F.hash("text", "turn", F.lit(draw)), F.lit(len(choices)))]
 
-    strays = [any_of(licence_texts.STRAY_WORDS, draw) for draw in range(2, 8)]
-    text = F.concat_ws(
+    is_open = ~F.lit(list(classes))[F.col("label")].isin(UNKNOWN, PROPRIETARY)
+    strays = [any_of(licence_texts.STRAY_WORDS, draw) for draw in range(3, 11)]
+    surrounded = F.concat_ws(
         " ",
-        any_of(licence_texts.OPENINGS, 0),
-        own[(turn % F.size(own)).cast("int")],
-        any_of(licence_texts.CLOSINGS, 1),
-        F.when(F.hash("id") % 2 == 0, F.concat_ws(" ", *strays)),
+        F.when(is_open, any_of(licence_texts.RESERVATIONS, 0)),
+        any_of(licence_texts.OPENINGS, 1),
+        "text",
+        any_of(licence_texts.CLOSINGS, 2),
+        F.when(F.col("turn") % 2 == 0, F.concat_ws(" ", *strays)),
     )
-    rows = spark.range(_VARIANTS_PER_FAMILY * len(wordings), numPartitions=2)
-    return rows.select(label.alias("label"), text.alias("text"))
-
-
-def _examples(texts: DataFrame, words: Sequence[str]) -> DataFrame:
-    is_held = F.pmod(F.hash("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    return texts.select("label", is_held.alias("held"), F.explode(F.array(_grams(F.col("text"), words))).alias("grams"))
+    text = F.when(F.col("turn") % 4 == 1, F.col("text")).otherwise(surrounded)
+    is_held = F.col("composed") & (F.pmod(F.hash("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
+    repeated = wordings.withColumn("turn", F.explode(F.sequence(F.lit(1), turns)))
+    return repeated.select("label", is_held.alias("held"), F.array_distinct(_grams(text)).alias("grams"))
 
 
 def _calibrated(model: LicenceModel, held: DataFrame) -> LicenceModel:
     """Scale the scores and shift that of the unknown class so that the held-out log loss is least."""
-    scored = held.select("label", F.explode(F.array(model.scores(F.col("grams")))).alias("scores"))
+    scored = with_computed(held, {"scores": model.scores(F.col("grams"))})
     grid = scored.withColumn("scale", F.explode(F.lit(_SCALES))).withColumn("shift", F.explode(F.lit(_UNKNOWN_SHIFTS)))
     adjusted = F.transform("scores", lambda score, at: score * F.col("scale") + F.col("shift") * (at == 0).cast("int"))
     loss = _let(adjusted, lambda scores: _log_sum_exp(scores) - scores[F.col("label")])
     losses = grid.groupBy("scale", "shift").agg(F.sum(loss).alias("loss"))
-    scale, shift, _ = losses.orderBy("loss", "scale", "shift").first()
+    scale, shift, _ = losses.orderBy("loss", "scale", "shift").first() or (1, 0, None)
     return replace(
         model,
-        weights=[slot and [round(scale * weight, 4) for weight in slot] for slot in model.weights],
+        weights={gram: [round(scale * weight, 3) for weight in row] for gram, row in model.weights.items()},
         intercepts=[scale * intercept + shift * (at == 0) for at, intercept in enumerate(model.intercepts)],
     )
 
 
-def _slot(term: Column) -> Column:
-    """The slot that ``HashingTF`` gives an integer term."""
-    return F.pmod(F.hash(term), F.lit(FEATURE_SLOTS))
-
-
 def _words(text: Column) -> Column:
     """Lower-case runs of letters and digits, with one spelling of "licence"."""
     return F.array_remove(F.split(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), r"[^\p{L}\p{N}]+"), "")
 
 
 def _pairs(words: Column) -> Column:
-    """The distinct pairs of neighbouring words that are both not null."""
-    return _let(words, lambda all_: F.array_distinct(F.array_compact(
-        F.transform(all_, lambda word, at: F.concat(word, F.lit(" "), F.get(all_, at + 1)))
-    )))
+    """The pairs of neighbouring words."""
+    return _let(words, lambda all_: F.transform(
+        F.slice(all_, 2, F.size(all_)), lambda word, at: F.concat_ws(" ", all_[at], word)
+    ))
+
 
+def _grams(text: Column) -> Column:
+    return _let(_words(text), lambda words: F.concat(words, _pairs(words)))
 
-def _grams(text: Column, known: Sequence[str]) -> Column:
-    """The distinct known words of a text, and the pairs in which they stand next to each other."""
-    words = F.transform(_words(text), lambda word: F.when(word.isin(*known), word))
-    return _let(words, lambda words: F.concat(F.array_distinct(F.array_compact(words)), _pairs(words)))
 
+def _matches(templates: Column, grams: Column) -> Column:
+    """For each template, how many of its word ``pairs`` are among the n-grams, and their ``share``."""
 
-def _best_match(templates: Column, grams: Column) -> Column:
-    """The largest share of one template's word pairs that are among the n-grams."""
+    def match(pairs: Column) -> Column:
+        found = F.size(F.array_intersect(pairs, grams))
+        return _let(found, lambda count: F.struct(count.alias("pairs"), (count / F.size(pairs)).alias("share")))
 
-    def share(pairs: Column) -> Column:
-        return F.try_divide(F.size(F.filter(pairs, lambda pair: F.array_contains(grams, pair))), F.size(pairs))
+    return F.transform(templates, match)
 
-    return F.array_max(F.transform(templates, share))
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def _log_sum_exp(scores: Column) -> Column:
-    return _let(F.array_max(scores), lambda top: top + F.log(
-        F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - top))
-    ))
+    return _let(F.array_max(scores), lambda top: top + F.log(_sum(F.transform(scores, lambda one: F.exp(one - top)))))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -218,4 +239,4 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _constant(value: Sequence, kind: str) -> Column:
     """Nested lists as one constant, which Spark folds when it plans."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)

@@ -1,8 +1,12 @@
+import math
+import re
+import textwrap
+
 import pytest
 
-from featureyard.llm import jobs
+from featureyard.llm import jobs, licence_texts
 from featureyard.llm.licences import fit_licence_model
-from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, table
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, table, very_long_text
 from tests.support import column, read_arrow, rows
 
 # Made up for the test, in wordings that the templates do not have word for word.
@@ -19,6 +23,13 @@ NOTICES = {
     "These notes are published under CC BY-NC-SA 3.0.": "CC-BY-NC",
     "© 1999 Some Company. ALL RIGHTS RESERVED.": "proprietary",
     "The maps were released into the public domain last year.": "public-domain",
+    "MIT License": "MIT",
+    "This library is MIT licensed.": "MIT",
+    "Copyright 2019 Someone. All rights reserved. Licensed under the Apache License.": "Apache",
+    " * you can share it under the terms of the GNU General\n * Public License as published by": "GPL",
+    "This code is not licensed under the MIT License.": "unknown",
+    "The firmware is not distributed under the GPL.": "unknown",
+    "In terms of MIT admissions, the year was ordinary.": "unknown",
     "He lost his fishing license under the bridge.": "unknown",
     "Apache helicopters were shown to the general public.": "unknown",
     "Released under the Imaginary Friends License.": "unknown",
@@ -46,12 +57,35 @@ def test_unseen_wordings(spark, model):
     assert dict(zip(NOTICES, column(model.scan(documents(spark, NOTICES)), "licence"))) == NOTICES
 
 
-def test_notices_deep_in_a_long_text_and_across_wrapped_lines(spark, model):
-    text = f"{prose(0, 20_000)}\n\nReleased under\nthe MIT\nLicense.\n\n{prose(1, 9)}\n\nAll rights reserved."
-    found = model.scan(documents(spark, [text]), separator=r"\n\s*\n").first()
-    assert found.licences == ["MIT", "proprietary"]
-    findings = [(one.paragraph_no, one.template_match, one.confirmed) for one in found.findings]
-    assert findings == [(1, 1, True), (3, 1, True)]
+def test_probabilities_equal_a_plain_sum_of_weights(spark, model):
+    for text, findings in zip(NOTICES, column(model.scan(documents(spark, NOTICES), min_probability=0), "findings")):
+        words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+        grams = {*words, *map(" ".join, zip(words, words[1:]))} & model.weights.keys()
+        odds = [math.exp(sum(terms)) for terms in zip(model.intercepts, *map(model.weights.get, grams))]
+        best = odds.index(max(odds))
+        expected = [(model.classes[best], pytest.approx(odds[best] / sum(odds)))] if best else []
+        assert [(one.family, one.probability) for one in findings] == expected
+
+
+def test_a_whole_licence_is_named_by_its_total_evidence(spark, model):
+    def text_of(family):
+        own = [text for name, text, _ in licence_texts.passages() if name in (family, "unknown")]
+        paragraphs = ["Copyright (c) 2001 Someone\nAll rights reserved.", *[textwrap.fill(text, 60) for text in own]]
+        return "\n\n".join([*paragraphs, "One icon is released under CC BY 4.0."])
+
+    families = ["MIT", "BSD", "Apache", "GPL", "LGPL", "AGPL", "MPL"]
+    found = model.scan(documents(spark, map(text_of, families)))
+    assert rows(found, "doc_id", "licence", "licences") == [
+        (number, family, sorted([family, "CC-BY"])) for number, family in enumerate(families)
+    ]
+
+
+def test_notices_deep_in_a_very_long_text_and_across_wrapped_lines(spark, model):
+    text = f"{very_long_text()}\n\nReleased under\nthe MIT\nLicense.\n\n{prose(1, 9)}\n\nAll rights reserved."
+    found = model.scan(documents(spark, [text])).first()
+    assert found.licences == ["MIT"]
+    findings = [(one.paragraph_no, one.family, one.template_match, one.confirmed) for one in found.findings]
+    assert findings == [(1, "MIT", 1, True), (3, "proprietary", 1, True)]
 
 
 def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
