@@ -20,22 +20,30 @@ from featureyard.session import small_table
 _VOTERS = 64
 
 
-def find_cliques(members: DataFrame, sets: DataFrame, percent: int, min_family: int, scratch: Scratch) -> DataFrame:
-    """One row per member of a clique: its ``node``, the smallest node of its ``clique``, and its ``links`` there.
-
-    ``members`` are ``(node, copies, sketch)`` and ``sets`` are ``(node, n_shingles, tokens)``. A family is more than
-    ``min_family`` members that share a min-hash of their sketches, and a member is tried against the centre of its
-    largest family. Its links are the copies of the clique's other members.
-    """
+def large_families(members: DataFrame, min_family: int, scratch: Scratch) -> DataFrame | None:
+    """Rows ``(node, copies, family, n_members)`` where over ``min_family`` members share a min-hash of ``sketch``."""
     keyed = members.select("node", "copies", F.explode("sketch").alias("family"))
     counted = keyed.groupBy("family").agg(F.count("*").alias("n_members"))
     families = scratch.table(counted.where(F.col("n_members") > min_family))
     if families.isEmpty():
-        return small_table(members.sparkSession, [], "node bigint, clique bigint, links bigint")
+        return None
+    return scratch.table(lookup(keyed, families, ["family"]).where(F.col("n_members").isNotNull()))
+
+
+def largest_family(related: DataFrame) -> DataFrame:
+    return related.groupBy("node", "copies").agg(F.max(F.struct("n_members", "family"))["family"].alias("family"))
 
-    related = scratch.table(lookup(keyed, families, ["family"]).where(F.col("n_members").isNotNull()))
+
+def find_cliques(related: DataFrame | None, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """One row per member of a clique: its ``node``, the smallest node of its ``clique``, and its ``links`` there.
+
+    ``related`` are the ``large_families`` and ``sets`` are ``(node, n_shingles, tokens)``. A member is tried against
+    the centre of its largest family. Its links are the copies of the clique's other members.
+    """
+    if related is None:
+        return small_table(sets.sparkSession, [], "node bigint, clique bigint, links bigint")
     centres = scratch.table(_centres(related, sets))
-    homes = related.groupBy("node", "copies").agg(F.max(F.struct("n_members", "family"))["family"].alias("family"))
+    homes = largest_family(related)
     tried = lookup(sets.join(homes, "node"), centres, ["family"], keys_like=homes)
     close = scratch.table(_close_to_centre(tried, percent))
     totals = close.groupBy("centre_key").agg(F.min("node").alias("clique"), F.sum("copies").alias("total"))

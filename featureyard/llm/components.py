@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.llm.scratch import settle
+from featureyard.llm.scratch import Scratch, settle
 from featureyard.operators.joins import lookup
 
 
@@ -15,10 +15,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest node of a component has no row. This is the alternating large-star and small-star method of Kiveris
     et al. (2014). Neighbours are only ever reduced to their minimum, so a hub is never gathered in one task.
     """
-    links = settle(links.distinct())
-    while not _are_stars(links):
-        links = settle(_small_star(_large_star(links)))
-    return links
+    # A checkpoint would keep Spark's size estimate, which each join squares. After a dozen rounds that number alone
+    # fills the driver's memory, whereas a table is measured anew.
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.table(links.distinct())
+        while not _are_stars(links):
+            links = scratch.table(_small_star(_large_star(links)))
+        return settle(links)
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -12,13 +12,17 @@
 A visit returns link counts and a spanning forest, never the linked pairs themselves. Near copies that fill many
 groups would need a visit for each pair of those. Where a lower bound proves that they all link (see ``cliques``),
 their links are counted instead, and their groups visit only the groups outside the clique.
+
+Where only the classes are wanted, members that are known to be connected need no comparison either. A few rounds in
+random groups connect nearly all of a looser family, such as pages from one template, which then counts as a clique.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,14 +32,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureyard.llm.arrays import as_lists, mix, number_values, offsets_of, runs, tally, text_function
-from featureyard.llm.cliques import find_cliques
+from featureyard.llm.cliques import find_cliques, large_families, largest_family
 from featureyard.llm.components import connected_components
 from featureyard.llm.parcels import Parcels, bucket_count
 from featureyard.llm.scratch import Scratch, settle
 from featureyard.llm.shared_windows import choose_and_salt, keep_shared
 from featureyard.llm.tables import one_per_id, shuffle_partitions
 from featureyard.llm.words import Windows, Words
-from featureyard.operators.joins import lookup
+from featureyard.operators.joins import lookup, with_match
 
 # A group is closed once its members hold this many tokens together, which bounds the memory of a visit.
 MAX_GROUP_TOKENS = 1 << 16
@@ -48,16 +52,22 @@ _MIN_HASHES = 3
 
 
 def jaccard_classes(
-    docs: DataFrame, width: int = 5, percent: int = 80, group_size: int = 256, buckets: int | None = None
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    group_size: int = 256,
+    buckets: int | None = None,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``percent`` per cent.
 
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to)
     and ``n_links`` (the number of other documents that it links with directly). Other input columns are ignored.
+    Counting links can take quadratic work in a large, loose family; without ``count_links`` that column is left out.
 
     A to Z are lower-cased. A text with fewer than ``width`` words is one shingle. A null or wordless text has none
-    and links with nothing. Repeated and missing ids are settled by ``one_per_id``. ``group_size`` and ``buckets``
-    affect only the cost.
+    and links with nothing, a very long one is taken whole, and an empty table gives no rows. Repeated and missing ids
+    are settled by ``one_per_id``. ``group_size`` and ``buckets`` affect only the cost.
     """
     if not 0 < percent <= 100:
         raise ValueError(f"The similarity must be above 0 and at most 100 per cent, not {percent}")
@@ -68,7 +78,13 @@ def jaccard_classes(
         sets = scratch.table(_linkable_sets(texts, sizes, width, percent, buckets or bucket_count(texts)))
         members = sets.groupBy("set_key", "sketch").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
         contents = sets.select(F.col("doc_id").alias("node"), "n_shingles", "tokens")
-        cliques = find_cliques(members, contents, percent, group_size, scratch)
+        related = large_families(members, group_size, scratch)
+        cliques = find_cliques(related, contents, percent, scratch)
+        if related is not None and not count_links:
+            cliques = _connect_families(related, contents, cliques, percent, group_size, scratch)
+            # The few members that stay outside visit the whole family, so they had better share their groups.
+            at_home = members.join(largest_family(related), ["node", "copies"], "left")
+            members = at_home.withColumn("sketch", F.array_compact(F.array_prepend("sketch", F.col("family"))))
         groups = scratch.table(_groups(contents.join(members.join(cliques, "node", "left"), "node"), group_size))
         compared = scratch.table(_visit(groups, scratch.table(_visits(groups, percent)), percent))
         verdicts = compared.unionByName(cliques.withColumnRenamed("clique", "parent"))
@@ -82,7 +98,34 @@ def jaccard_classes(
         )
         placed = sizes.join(lookup(sets.select("doc_id", "set_key"), classes, ["set_key"], sets), "doc_id", "left")
         outcome = {"component_id": F.coalesce("root", "doc_id"), "n_links": F.coalesce("links", F.lit(0))}
-        return settle(placed.withColumns(outcome).select("doc_id", "n_shingles", *outcome))
+        result = placed.withColumns(outcome).select("doc_id", "n_shingles", *outcome)
+        return settle(result if count_links else result.drop("n_links"))
+
+
+def _connect_families(
+    related: DataFrame, contents: DataFrame, cliques: DataFrame, percent: int, group_size: int, scratch: Scratch
+) -> DataFrame:
+    """Grow the cliques into large connected sets, by comparing relatives within random groups.
+
+    A round costs a group's worth of comparisons per member. Rounds go on while a member has more unconnected relatives
+    than that on average, and the last one helped. Whatever they miss, the visits between groups find.
+    """
+    stars, before = cliques.where("clique < node").selectExpr("node", "clique AS parent"), math.inf
+    for round_no in count():
+        placed = related.join(stars, "node", "left").withColumn("clique", F.coalesce("parent", "node"))
+        sizes = placed.groupBy("family", "n_members", "clique").count()
+        (unconnected,) = sizes.selectExpr("sum(double(count) * (n_members - count)) / sum(count)").first()
+        if not group_size < unconnected < 0.9 * before:
+            break
+        order = F.array("family", F.xxhash64("node", "family", F.lit(round_no))).alias("sketch")
+        dealt = related.select("node", "copies", F.lit(None).cast("bigint").alias("clique"), order)
+        groups = _as_structs(_groups(contents.join(dealt, "node"), group_size), "guest", "guest_group")
+        links = _compare(groups.withColumn("host_group", F.col("guest_group")), percent).where("parent < node")
+        stars, before = connected_components(stars.union(links.select("node", "parent"))), unconnected
+    if not round_no:
+        return cliques
+    large = with_match(placed, sizes.where(F.col("count") >= group_size), ["clique"])
+    return scratch.table(large.select("node", "clique", F.lit(0).alias("links")).distinct())
 
 
 def _shingles(texts: pa.Array, width: int) -> Windows:
@@ -238,17 +281,19 @@ def _rarest_tokens(group: _Group, crossing: pa.StructArray, percent: int) -> np.
 
 def _visit(groups: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
     """Per visit and linked member: the documents that it ``links`` with there, and its smallest relative there."""
+    for role in ("guest", "host"):
+        visits = visits.join(_as_structs(groups, role, f"{role}_group"), role)
+    return _compare(visits.repartition(shuffle_partitions(visits), "guest", "host"), percent)
+
 
+def _compare(visits: DataFrame, percent: int) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(map(_Group.from_row, batch["guest_group"]), map(_Group.from_row, batch["host_group"]))
             verdicts = np.concatenate([_open(guest, host, percent) for guest, host in pairs], axis=1)
             yield pa.record_batch(list(verdicts), names=["node", "parent", "links"])
 
-    for role in ("guest", "host"):
-        visits = visits.join(_as_structs(groups, role, f"{role}_group"), role)
-    dealt = visits.repartition(shuffle_partitions(visits), "guest", "host")
-    return dealt.mapInArrow(judge, "node bigint, parent bigint, links bigint")
+    return visits.mapInArrow(judge, "node bigint, parent bigint, links bigint")
 
 
 def _as_structs(groups: DataFrame, key: str, name: str) -> DataFrame:

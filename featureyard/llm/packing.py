@@ -49,8 +49,8 @@ def pack_sequences(
     cut, into pieces of that length and a rest. One without tokens (null, 0 or less) has one empty piece in no bin.
 
     Pieces are dealt by a hash into shards of about ``shard_pieces``, which are packed independently. Equal lengths
-    are placed in the order of their ids. Repeated and missing ids are settled by ``one_per_id``, and other columns
-    are ignored.
+    are placed in the order of their ids. Repeated and missing ids are settled by ``one_per_id``, other columns
+    are ignored, and an empty table gives no rows.
     """
     costs = dict(sequence_costs() if costs is None else costs)
     if not costs or min(costs) < 1:

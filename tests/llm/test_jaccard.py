@@ -6,7 +6,17 @@ import pytest
 from featureyard.llm import jaccard, jobs, statements
 from featureyard.llm.jaccard import jaccard_classes
 from featureyard.session import small_table
-from tests.llm.support import ODD_TEXTS, altered, assert_matches_sql, documents, lowered, prose, table, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    altered,
+    assert_matches_sql,
+    documents,
+    lowered,
+    prose,
+    table,
+    very_long_text,
+    words_of,
+)
 from tests.support import rows
 
 
@@ -57,14 +67,27 @@ def test_cliques_with_copies_stragglers_and_links_between_them(spark):
     assert rows(jaccard_classes(documents(spark, texts), group_size=6, buckets=4)) == brute_force(texts)
 
 
-def test_a_tight_family_is_counted_without_visiting_its_pairs_of_groups(spark, monkeypatch):
-    visit, visit_counts = jaccard._visit, []
+@pytest.fixture
+def visit_counts(monkeypatch):
+    visit, counts = jaccard._visit, []
 
     def counted_visit(groups, visits, percent):
-        visit_counts.append(visits.count())
+        counts.append(visits.count())
         return visit(groups, visits, percent)
 
     monkeypatch.setattr(jaccard, "_visit", counted_visit)
+    return counts
+
+
+def test_the_classes_of_a_loose_family_take_few_visits(spark, visit_counts):
+    texts = [altered(prose(6, 200), seed, 3 if seed % 150 else 5) for seed in range(2400)]
+    docs = documents(spark, [*texts, very_long_text(), altered(very_long_text(), 0, 9)])
+    classes, counted = (jaccard_classes(docs, group_size=64, count_links=wanted) for wanted in (False, True))
+    assert rows(classes) == rows(counted.drop("n_links")) and rows(classes)[-1] == (2401, 399_996, 2400)
+    assert visit_counts[0] < visit_counts[1] / 5, visit_counts
+
+
+def test_a_tight_family_is_counted_without_visiting_its_pairs_of_groups(spark, visit_counts):
     texts = [altered(prose(5, 300), seed, 2) for seed in range(1200)]
     found = rows(jaccard_classes(documents(spark, texts), group_size=8), "component_id", "n_links")
     assert found == [(0, 1199)] * 1200

@@ -7,7 +7,7 @@ import pytest
 from featureyard.llm import jobs
 from featureyard.llm.language import Encoder, fit_language_model
 from featureyard.llm.tables import read_table
-from tests.llm.support import ODD_TEXTS, documents, prose, table
+from tests.llm.support import ODD_TEXTS, documents, prose, table, very_long_text
 from tests.support import column, rows
 
 
@@ -38,6 +38,25 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
     assert np.array_equal(profiles, [0 * expected, expected, 0 * expected])
 
 
+def test_scores_are_cosines_with_the_summed_profiles_of_each_language(spark):
+    def profile(text):
+        letters = f" {' '.join(text.split())} ".replace(" ", "\0")
+        grams = Counter(zip(letters, letters[1:], letters[2:]))
+        return sum(n.bit_length() * Encoder().bind(np.array([list(map(ord, gram))]))[0] for gram, n in grams.items())
+
+    def cosine(one, other):
+        return float(one @ other / np.linalg.norm(one) / np.linalg.norm(other))
+
+    alphabets = {"aa": "aeiou", "bb": "tnsrl", "cc": "aeitnxy"}
+    examples = [(prose(seed, 40, letters), lang) for lang, letters in alphabets.items() for seed in range(4)]
+    prototypes = {lang: sum(profile(text) for text, own in examples if own == lang) for lang in alphabets}
+    texts = [*[prose(9, 25, letters) for letters in ("aeio", "nsr", "atx")], very_long_text()]
+    best = [max((cosine(own, vector), lang) for lang, vector in prototypes.items()) for own in map(profile, texts)]
+    assert rows(guesses(learn(spark, examples), documents(spark, texts))) == [
+        (number, lang, pytest.approx(score, abs=1e-5)) for number, (score, lang) in enumerate(best)
+    ]
+
+
 def test_odd_texts_and_training_rows(spark):
     model = learn(spark, [(prose(0, 300), "aa"), (prose(1, 300, "語言文字"), "zz"), (None, "nn"), ("1", "nn"), ("q", None)])
     assert model.languages == ("aa", "zz")

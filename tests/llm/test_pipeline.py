@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from featureyard.llm.tables import SCHEMAS, read_table
 from featureyard.session import small_table
-from tests.llm.support import ODD_TEXTS, altered, prose, table, words_of
+from tests.llm.support import ODD_TEXTS, altered, prose, table, very_long_text, words_of
 from tests.support import column, rows
 
 PASSAGE = prose(1000, 60)
@@ -60,7 +60,7 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, da
     ("best_fit_packing", [0, 1, 2, 50]),
 ])
 def test_a_stage_on_odd_rows_and_on_none(spark, data_dir, name, doc_ids):
-    stage, long = dict(corpus_pipeline.STAGES)[name], prose(50, 8000)
+    stage, long = dict(corpus_pipeline.STAGES)[name], very_long_text()
     odd = corpus(spark, [*enumerate(ODD_TEXTS[:3]), (50, long), (50, long), (None, long)])
     assert column(stage(spark, odd, data_dir), "doc_id") == doc_ids
     assert stage(spark, corpus(spark, []), data_dir).isEmpty()
