@@ -2,7 +2,7 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All
 but the last return rows with the columns that they were given, whatever further columns those include, and an
-empty table passes through every stage.
+empty table passes through every stage. Every stage takes a text whole, however long it is.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, short or repetitive, or that a model learned from ``labels`` finds poor.
 
+    A document that lies exactly on a threshold stays.
     Rows are judged one by one, so repeated rows and rows without an id are treated like any other.
     """
     return docs.where(fit_quality_model(docs, read_table(spark, sf_dir, "labels")).judge("text")["kept"])
@@ -50,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and wordless texts resemble nothing and stay. From here on each id has one row, and rows without one go.
     """
-    firsts = jaccard_classes(docs).where(F.col("doc_id") == F.col("component_id"))
+    firsts = jaccard_classes(docs, count_links=False).where(F.col("doc_id") == F.col("component_id"))
     docs, firsts = one_per_id(docs).alias("docs"), firsts.alias("firsts")
     return docs.join(firsts, F.col("docs.doc_id") == F.col("firsts.doc_id"), "left_semi")
 
