@@ -84,7 +84,7 @@ class PassengerTable:
 
     def _apply_journal(self, model: ForestRegressor) -> None:
         """Bring the tables up to the journal's latest entry. A passenger who has become usable gets a null reason."""
-        label = "".join(f"load-{path.rpartition('/')[2]}" for path in self._journal.paths())
+        label = "".join(f"v{self.group.version}-{path.rpartition('/')[2]}" for path in self._journal.paths())
         if not label or self.by_id.table.has(label):
             return
         changes, is_new, reason = self._journal.read(), F.col("sign") > 0, passengers.why_not_usable(LABEL)

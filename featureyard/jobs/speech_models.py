@@ -83,7 +83,10 @@ def transcribe_clips(
     pieces = pieces.drop("start_sample").withColumns({
         "model_id": F.lit(model_id).cast("bigint"), "n_samples": audio.samples_at()
     })
-    heard = audio.transcribed_in_batches(audio.with_frames(pieces), saved) if saved else audio.transcribed(pieces, model)
+    if saved:
+        heard = audio.transcribed_in_batches(audio.with_frames(pieces), saved)
+    else:
+        heard = audio.transcribed(pieces, model)
     return workspace.table("transcripts").publish(heard)
 
 

@@ -95,7 +95,8 @@ def train_survival_forest(
     scored = checkpoint(scored.select("passenger_id", LABEL, "split_name", "probability", "prediction"))
     workspace = Workspace(spark, work_dir)
     accuracy = _evaluate(workspace, FOREST_MODEL, scored, {"forest": "prediction"}).get("forest")
-    workspace.models.register(FOREST_MODEL, model, {"accuracy": accuracy}, {**forest._asdict(), "classes": model.classes})
+    settings = {**forest._asdict(), "classes": model.classes}
+    workspace.models.register(FOREST_MODEL, model, {"accuracy": accuracy}, settings)
     return scored
 
 

@@ -125,7 +125,7 @@ class ForestClassifier(_FittedForest):
         return f"struct<chances:array<double>,prediction:{self.label_type},probability:double>"
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add each class's ``chances``, the likeliest as ``prediction``, and its ``probability``. Ties go to the least."""
+        """Add each class's ``chances``, the first of the likeliest as ``prediction``, and its ``probability``."""
         scored = self._with_output(df, "chances", "array<double>", vector_to_array(F.col("probability")))
         best = F.array_position("chances", F.array_max("chances")).cast("int") - 1
         prediction = F.get(_as_array(self.classes, self.label_type), best)

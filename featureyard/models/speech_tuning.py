@@ -133,5 +133,6 @@ def _descend(
         steps = np.array(sorted(batches), np.int64)
         yield pa.record_batch({"state": [state.tobytes()], "steps": [steps], "losses": [np.array(losses)]})
 
-    (result,) = aligned.repartition(1).mapInArrow(run, "state binary, steps array<bigint>, losses array<double>").collect()
+    schema = "state binary, steps array<bigint>, losses array<double>"
+    (result,) = aligned.repartition(1).mapInArrow(run, schema).collect()
     return np.frombuffer(result.state).reshape(start.shape), dict(zip(result.steps, result.losses))

@@ -62,7 +62,7 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, keys
 
 
 def _is_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own estimate of the table is within its limit for broadcasts. If that cannot be told, it is not."""
+    """Whether Spark's own estimate of the table can be read, and is within its limit for broadcasts."""
     spark = table.sparkSession
     (plan,) = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).collect()[0]
     estimate = plan.partition("Statistics(sizeInBytes=")[2]

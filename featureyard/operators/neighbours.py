@@ -67,7 +67,7 @@ class NeighbourIndex:
 
         ``block_rows`` is the most points, and the most examples, that one call of the search is meant to hold.
         """
-        rows = examples.select(_point(features), F.col(id_column).cast("bigint").alias("id"), F.col(label).alias("label"))
+        rows = examples.select(_point(features), F.col(id_column).cast("bigint"), label).toDF("point", "id", "label")
         rows = checkpoint(top_per_group(rows, ["point"], ["id"], k).drop("place"))
 
         share = min(_SAMPLE_PER_CELL / cell_rows, 0.9 * MAX_SAMPLE / max(rows.count(), 1))

@@ -94,7 +94,7 @@ def fit_age_model(split: DataFrame, forest: Forest) -> ForestRegressor:
 
 
 def with_ages(encoded: DataFrame, model: ForestRegressor) -> DataFrame:
-    """Passengers without error, with the model's ``estimate`` put in for a missing age, and whether it was ``imputed``."""
+    """Passengers without error, with the model's ``estimate`` put in for a missing age, which is then ``imputed``."""
     estimated = model.transform(encoded.where(F.col("error").isNull())).withColumn("imputed", F.col("age").isNull())
     return estimated.withColumn("age", F.coalesce("age", F.bround("estimate").try_cast("int")))
 
@@ -111,7 +111,7 @@ def with_key_changes(imputed: DataFrame, stored: DataFrame) -> DataFrame:
     labelled = imputed.dropna(subset=list(KEY))
     daily = labelled.where(F.col("load_name") == "daily").groupBy(*KEY).agg(F.count("*").alias("daily"))
     merged = sum(map(F.col, AGE_COUNTS)).alias("merged")
-    change = F.when(F.col("daily").isNull(), "unchanged").when(F.col("daily") == merged, "inserted").otherwise("updated")
+    change = F.when(F.col("daily") == merged, "inserted").when(F.col("daily") > 0, "updated").otherwise("unchanged")
     keys = lookup(with_match(stored, labelled, KEY), daily, KEY).select(*KEY, merged, change.alias("key_change"))
     found = lookup(labelled, keys, KEY, keys_like=labelled)
     return found.select("passenger_id", "load_name", *KEY, "imputed", "merged", "key_change")

@@ -48,7 +48,8 @@ class Bucketed:
         with _entered(spark, base) as (name, location):
             quoted = location.replace("\\", "\\\\").replace("'", "\\'")
             buckets = f"CLUSTERED BY (_key) SORTED BY (_key) INTO {self.buckets} BUCKETS"
-            spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}, _key bigint) USING parquet {buckets} LOCATION '{quoted}'")
+            columns = f"{schema.toDDL()}, _key bigint"
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {buckets} LOCATION '{quoted}'")
             rows = spark.table(name)
 
         if for_keys is not None:

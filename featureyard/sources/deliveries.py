@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from featureyard.operators.keyed import union_tables
 from featureyard.session import small_table
 from featureyard.sources.layouts import Delimited
-from featureyard.sources.records import PLACE, has_text, read_records
+from featureyard.sources.records import PLACE, has_text, leaves_quote_open, read_records
 
 # No known header comes near this length, so a first line that reaches it is refused whatever follows.
 _HEADER_CHARACTERS = 2000
@@ -26,18 +26,14 @@ class UnknownLayout(ValueError):
     """Delivered files do not start with a header that the job knows, or differ in their columns."""
 
 
-def inspect_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file`` that holds text, its ``header``, and whether a value may have ``line_breaks``. No line is sorted.
-
-    A value can hold one only if some line has an odd number of quotes, or a carriage return before its end.
-    """
+def inspect_files(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """Each ``file`` that holds text, its ``header``, and whether any value has ``line_breaks``. No line is sorted."""
     line = F.rtrim("value", F.lit("\r"))
-    has_odd_quotes = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
     lines = spark.read.text(path, lineSep="\n").where(has_text(F.col("value"))).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        (has_odd_quotes | line.contains("\r")).alias("is_broken"),
+        (leaves_quote_open(line, sep) | line.contains("\r")).alias("is_broken"),
     )
     # A set among the aggregates makes Spark hash the groups. With a text alone it would sort the lines.
     return lines.groupBy("file").agg(
@@ -55,7 +51,7 @@ def read_by_header(
     missing, unknown or repeated column is an ``UnknownLayout``. Without any header the first schema applies.
     """
     kinds = defaultdict(list)
-    for file, header, line_breaks in sorted(inspect_files(spark, path).collect()):
+    for file, header, line_breaks in sorted(inspect_files(spark, path, layout.sep).collect()):
         kinds[_column_names(header, layout.sep, labels or {}), line_breaks].append(unquote(file))
     if not kinds:
         return small_table(spark, [], f"{schemas[0]}, _file string, _block bigint, _line bigint")

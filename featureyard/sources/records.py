@@ -62,6 +62,12 @@ def has_text(line: Column) -> Column:
     return F.btrim(line, F.lit(" \r")) != ""
 
 
+def leaves_quote_open(line: Column, sep: str) -> Column:
+    """Whether a line that starts a record ends inside a quoted value. The possessive groups need no stack."""
+    quoted, rest_of_field = '"(?:[^"]++|"")*+', "[^{0}]*+{0}".format(re.escape(sep))
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{quoted}"|(?!")){rest_of_field})*+{quoted}\z')
+
+
 def _block_starts(traced: DataFrame) -> DataFrame:
     """Per block: whether it starts inside quotes, the records before it and in its file, and its header line or -1."""
     ends = [F.col(case)["ends_inside"] for case in _CASES]

@@ -94,6 +94,12 @@ def test_stray_and_unclosed_quotes_swallow_no_rows(small_blocks, tmp_path):
     assert pairs_in_order(small_blocks, tmp_path) == [('5" pipe', "1"), *[("x", "2")] * 3000, *ending] * 2
 
 
+def test_a_line_break_is_seen_although_every_line_has_an_even_number_of_quotes(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('a,b,c\n5","two\nlines",6"\n')
+    read = read_by_header(spark, str(tmp_path), COMMAS, ["a string, b string, c string"])
+    assert rows(read, "a", "b", "c") == [('5"', "two\nlines", '6"')]
+
+
 def test_each_file_may_order_its_columns_as_it_likes(spark, tmp_path):
     for number, text in enumerate(["a,b\n1,2\n", '"B", A\r\n4,3\r\n', 'b,a\n"6\n",5', "b,a"]):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
@@ -109,8 +115,8 @@ def test_other_columns_are_refused(spark, tmp_path, text):
 
 def test_passengers_and_flowers_are_read_by_name(spark, tables, workspace, tmp_path):
     people, iris = tmp_path / "people.csv", tmp_path / "iris.csv"
-    people.write_text("fare,age,passenger_id,survived,pclass,full_name,sex,sibsp,parch,ticket,cabin,embarked\n71.5,22,1")
-    assert rows(read_delivery(workspace, tables.dir, "passengers", COMMAS, str(people)), "age", "fare") == [(22, 71.5)]
+    people.write_text("fare,age,passenger_id,survived,pclass,full_name,sex,sibsp,parch,ticket,cabin,embarked\n7.5,22,1")
+    assert rows(read_delivery(workspace, tables.dir, "passengers", COMMAS, str(people)), "age", "fare") == [(22, 7.5)]
     iris.write_text(
         "variety,petal_width,petal_length,sepal_width,sepal_length,feed,measured_at,reading_id\n"
         "Setosa,1,2,3,4,backfill,2023-01-01 00:00:00,7\n"
@@ -119,7 +125,7 @@ def test_passengers_and_flowers_are_read_by_name(spark, tables, workspace, tmp_p
 
 
 def test_looking_files_over_sorts_nothing(spark, tmp_path, capsys):
-    inspect_files(spark, write_sales(tmp_path / "sales.csv", ["0-/a"])).explain()
+    inspect_files(spark, write_sales(tmp_path / "sales.csv", ["0-/a"]), ";").explain()
     assert "Sort" not in capsys.readouterr().out
 
 

@@ -48,7 +48,8 @@ def test_the_feed_is_scored_by_the_named_version_without_fitting(spark, medium_d
     workspace.models.register(flowers.FOREST_MODEL, ForestClassifier(None, [], [], "string"), {})
     monkeypatch.delattr(Forest, "fit_classifier")
     scored = flowers.score_flower_feed(spark, medium_dir, workspace.root, model_version=1)
-    feed = {row["reading_id"]: row for row in read_arrow(medium_dir, "flowers").to_pylist() if row["feed"] != "backfill"}
+    readings = read_arrow(medium_dir, "flowers").to_pylist()
+    feed = {row["reading_id"]: row for row in readings if row["feed"] != "backfill"}
     assert column(scored, "reading_id") == sorted(feed)
     for row in scored.collect():
         measures = [feed[row.reading_id][name] for name in flowers.MEASURES]

@@ -62,7 +62,9 @@ def test_a_daily_load_writes_only_its_keys_and_equals_a_rebuild(spark, medium_di
 def test_corrections_move_a_passenger_and_a_repeat_writes_nothing(table, deliver, workspace):
     workspace.models.register(AGE_MODEL, ForestRegressor(None, AGE_INPUTS), {})
     result = deliver(",9,male", "40,10,male", "40,10,male", "30,11,unknown")
-    assert rows(result, "passenger_id", "age", "merged", "key_change") == [(9, 30, 9, "updated"), (10, 40, 1, "inserted")]
+    assert rows(result, "passenger_id", "age", "merged", "key_change") == [
+        (9, 30, 9, "updated"), (10, 40, 1, "inserted")
+    ]
     assert rows(workspace.table("unusable_passengers").read()) == [(11, "sex")]
 
     corrected = "41,10,male", "30,11,male", "30,1,male"

@@ -75,7 +75,7 @@ def test_tuning_equals_a_plain_loop_however_many_tasks_share_it(spark, monkeypat
     for step in range(1, 8):
         batch = [(stored_frames(clips[no][1]), clips[no][2]) for at, no in visits if at == step]
         labels = np.concatenate([align(aligner.scores(frames), spelled) for frames, spelled in batch])
-        losses[step], gradient = loss_and_gradient(model.layers, np.concatenate([frames for frames, _ in batch]), labels)
+        losses[step], gradient = loss_and_gradient(model.layers, np.vstack([frames for frames, _ in batch]), labels)
         adam_step(state, gradient, step, schedule.rate_at(step))
         model = model.with_parameters(state[0].copy())
         aligner = model if step == 4 else aligner
