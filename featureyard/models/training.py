@@ -20,7 +20,7 @@ def with_vector(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(df)
 
 
-def training_layout(df: DataFrame, key: str, rows: int, min_rows_per_task: int = 30_000) -> DataFrame:
+def training_layout(df: DataFrame, key: str, rows: int, min_rows_per_task: int = 10_000) -> DataFrame:
     """Checkpoint the ``rows`` rows of ``df`` in an arrangement that depends on their unique ``key`` alone.
 
     MLlib draws its samples per partition, so a seed gives the same model only for the same arrangement.

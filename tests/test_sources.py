@@ -125,8 +125,8 @@ def test_the_registry_keeps_versions_apart_and_names_what_it_lacks(workspace, pa
     registry = workspace.models
     for label in ("first", "second"):
         registry.register("m", KnnClassifier.fit(pairs((label, 1)), ["v"], "k", F.col("v")), {"accuracy": 0.5})
-    assert column(registry.load(KnnClassifier, "m", 1).examples, "label") == ["first"]
-    assert column(registry.load(KnnClassifier, "m").examples, "label") == ["second"]
+    assert column(registry.load(KnnClassifier, "m", 1).transform(pairs(("new", 2))), "prediction") == ["first"]
+    assert column(registry.load(KnnClassifier, "m").transform(pairs(("new", 2))), "prediction") == ["second"]
     card = registry.card("m", 2)
     assert (card["metrics"], card["input_schema"]) == ({"accuracy": 0.5}, "struct<v:int>")
     with pytest.raises(UnknownModel, match="no version 3"):
