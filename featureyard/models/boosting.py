@@ -8,7 +8,7 @@ an ordinary ``GBTRegressionModel`` whose first tree is a single leaf, so it scor
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -83,10 +83,6 @@ def boost(rows: DataFrame, label: str, boosting: Boosting, start: Ensemble | Non
     is_held_out = F.col("fold") == last_fold if stops_early else F.lit(False)
     rows = rows.select("features", F.col(label).alias("residual"), is_held_out.alias("held_out"))
 
-    def fit_tree(residuals: DataFrame, depth: int) -> DecisionTreeRegressionModel:
-        learner = DecisionTreeRegressor(labelCol="residual", maxDepth=depth, **TREE_SETTINGS)
-        return learner.fit(residuals.where("NOT held_out"))
-
     def held_out_errors(residuals: DataFrame, model: GBTRegressionModel) -> list[float]:
         return staged_errors(model, residuals.where("held_out"), "residual") if stops_early else []
 
@@ -95,14 +91,14 @@ def boost(rows: DataFrame, label: str, boosting: Boosting, start: Ensemble | Non
         return min(limit - len(ensemble.trees), _TREES_PER_CHECKPOINT)
 
     if (ensemble := start) is None:
-        mean = fit_tree(rows, 0)
+        mean = _tree_learner(0)(rows)
         ensemble = Ensemble(mean, [], boosting.learning_rate, held_out_errors(rows, _weighted_sum([mean], [1.0])))
-    rows = ensemble.residuals(rows)
+    rows, fit_tree = ensemble.residuals(rows), _tree_learner(boosting.max_depth)
     while (count := trees_to_add()) > 0:
         stored = rows = checkpoint(rows)
         trees = []
         for _ in range(count):
-            trees.append(fit_tree(rows, boosting.max_depth))
+            trees.append(fit_tree(rows))
             added = _weighted_sum(trees, [boosting.learning_rate] * len(trees))
             rows = _less(stored, added)
         errors = held_out_errors(stored, added)
@@ -115,8 +111,19 @@ def staged_errors(model: GBTRegressionModel, rows: DataFrame, label: str) -> lis
     return list(model.evaluateEachIteration(rows.select("features", F.col(label).alias("label")), "squared"))
 
 
+# The Python wrappers of MLlib send every setting to the JVM and back on each fit and transform. That is hundreds of
+# calls for each tree, so the steps that run once per tree use the JVM objects.
+
+
+def _tree_learner(depth: int) -> Callable[[DataFrame], DecisionTreeRegressionModel]:
+    learner = DecisionTreeRegressor(labelCol="residual", maxDepth=depth, **TREE_SETTINGS)
+    learner._transfer_params_to_java()
+    return lambda rows: DecisionTreeRegressionModel(learner._java_obj.fit(rows.where("NOT held_out")._jdf))
+
+
 def _less(rows: DataFrame, model: GBTRegressionModel) -> DataFrame:
-    return model.transform(rows).selectExpr("features", "residual - prediction AS residual", "held_out")
+    predicted = DataFrame(model._java_obj.transform(rows._jdf), rows.sparkSession)
+    return predicted.selectExpr("features", "residual - prediction AS residual", "held_out")
 
 
 def _weighted_sum(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:
