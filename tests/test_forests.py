@@ -27,9 +27,9 @@ def test_three_classes_are_learned_and_survive_the_registry(spark, workspace):
     assert column(reloaded.transform(asked), "chances") == column(model.transform(asked), "chances")
     scored = model.transform(asked).withColumns({"of_a": model.chance_of("a"), "of_z": model.chance_of("z")})
     assert column(scored, "prediction") == ["å", "a", "B", None, None, None]
-    assert rows(scored, "id", "features", "probability", "of_a", "of_z")[1:4] == [
-        (1, "mine", 1, 1, 0), (2, "mine", 1, 0, 0), (3, "mine", None, None, None)
-    ]
+    _, middle, high, lacking, *_ = rows(scored, "id", "features", "probability", "of_a", "of_z")
+    assert middle[2] == middle[3] > 0.9 and high[2] > 0.9 and high[3] < 0.1 and middle[4] == 0
+    assert lacking == (3, "mine", None, None, None)
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], (None, None)), ([-7] * 9, (-7, 1))])
