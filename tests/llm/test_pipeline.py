@@ -57,7 +57,7 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, da
     ("quality_rules", [None, 50, 50]),
     ("near_duplicates", [0, 1, 2, 50]),
     ("substring_dedup", [0, 1, 2, 50]),
-    ("best_fit_packing", [0, 1, 2, 50]),
+    ("best_fit_packing", [0, 1, 2] + [50] * 49),
 ])
 def test_a_stage_on_odd_rows_and_on_none(spark, data_dir, name, doc_ids):
     stage, long = dict(corpus_pipeline.STAGES)[name], very_long_text()
