@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureyard.llm.arrays import as_lists, as_struct, covered, number_values, owners_of, runs, tally, text_function
@@ -75,15 +75,17 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn ``quality`` (0 or 1) from at most ``max_rows`` labelled documents, chosen by a hash of their ids.
 
-    Three quarters of each class fit the weights, and the rest calibrate the scores by Platt's method. That takes two
-    different texts of each class; with fewer, the model says that it is not ``calibrated``. Without examples of both
-    classes every text gets the smoothed share of good labels, which is one half if there are none. Other label values
-    are ignored, and of conflicting labels the lower counts.
+    About three quarters of each class fit the weights, and the rest calibrate the scores by Platt's method. That takes
+    two different texts of each class; with fewer, the model says that it is not ``calibrated``. Without examples of
+    both classes every text gets the smoothed share of good labels, which is one half if there are none. Other label
+    values are ignored, and of conflicting labels the lower counts.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     sample = settle(bounded_sample(docs, max_rows, known).withColumn("draw", F.xxhash64("text")))
-    is_held = F.dense_rank().over(Window.partitionBy("label").orderBy("draw")) % _CALIBRATION_FOLDS == 2
-    sample = sample.join(F.broadcast(sample.select("doc_id", is_held.alias("held"))), "doc_id")
+    # Whatever their folds, each class's lowest draw is held out and its highest is not, so both sides have the class.
+    draw, ends = F.col("draw"), sample.groupBy("label").agg(F.min("draw"), F.max("draw")).collect()
+    is_drawn = (draw % _CALIBRATION_FOLDS == 0) | draw.isin([lowest for _, lowest, _ in ends])
+    sample = sample.withColumn("held", is_drawn & ~draw.isin([highest for *_, highest in ends]))
     counts = np.zeros((2, 2))
     for held, label, rows in sample.groupBy("held", "label").count().collect():
         counts[int(held), label] = rows
