@@ -31,6 +31,8 @@ PARAGRAPH_BREAK = r"\n(?:(?:[^\p{L}\p{N}\n]*+\n)++|(?<=[.!?]\r?\n))"
 
 # How many examples are made of a wording that was put together from parts, and of any other.
 _COMPOSED_VARIANTS, _VARIANTS = 4, 24
+# An n-gram in fewer examples gets no weight. Every licence name and passage is in more.
+_MIN_EXAMPLES = 12
 _CALIBRATION_FOLDS = 6
 _SCALES = [2 ** (step / 4) for step in range(-4, 5)]
 _UNKNOWN_SHIFTS = [step / 2 for step in range(-8, 9)]
@@ -138,7 +140,7 @@ def fit_licence_model(
     ordinary = _ordinary_paragraphs(bounded_sample(docs, max_documents), max_paragraphs, templates)
     examples = settle(ordinary.unionByName(_variants(known, classes)).repartition(4, "grams"))
     train = examples.where("NOT held")
-    vectors = CountVectorizer(inputCol="grams", outputCol="features", minDF=_COMPOSED_VARIANTS, binary=True).fit(train)
+    vectors = CountVectorizer(inputCol="grams", outputCol="features", minDF=_MIN_EXAMPLES, binary=True).fit(train)
     learner = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.2, maxIter=40)
     fitted = learner.fit(vectors.transform(train))
     by_gram = sorted(zip(vectors.vocabulary, fitted.coefficientMatrix.toArray().T.round(3).tolist()))
