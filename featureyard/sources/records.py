@@ -18,7 +18,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from featureyard.session import checkpoint, small_table
@@ -27,6 +27,8 @@ from featureyard.session import checkpoint, small_table
 PLACE = ("_file", "_block", "_line")
 # Blocks are summed up on the driver, like the file splits that they are. At 128 MB each, these hold 256 TB.
 MAX_BLOCKS = 2_000_000
+# One task joins the lines of a record, so the blocks that lie wholly inside one may hold no more than this.
+MAX_RECORD_BYTES = 64 << 20
 
 _CASES = ("if_outside", "if_inside")
 _TRACED = "_file string, _block bigint, value binary, _line bigint, " + ", ".join(
@@ -34,11 +36,16 @@ _TRACED = "_file string, _block bigint, value binary, _line bigint, " + ", ".joi
 )
 
 
+class RunawayQuote(ValueError):
+    """A quoted value is too long for one task, most likely because its closing quote is missing."""
+
+
 def read_records(spark: SparkSession, files: Sequence[str], sep: str) -> DataFrame:
     """The text of each ``record`` after a file's header, and its ``PLACE``. Blank lines between records are skipped.
 
     Records end in LF or CR LF, and line breaks inside values are kept exactly. If a file ends inside quotes, each
-    line of its unfinished record is a record of its own, so one broken value cannot swallow the rest.
+    line of its unfinished record is a record of its own, so one broken value cannot swallow the rest. A quote that
+    does close, but only after blocks of more than ``MAX_RECORD_BYTES``, is a ``RunawayQuote``.
     """
     lines = spark.read.text(list(files), lineSep="\n").selectExpr(
         "_metadata.file_path AS _file", "_metadata.file_block_start AS _block", "CAST(value AS binary)"
@@ -81,8 +88,12 @@ def _block_starts(traced: DataFrame) -> DataFrame:
 
     starts = []
     for _, of_file in groupby(sorted(blocks), key=lambda block: block.file_key):
-        inside, records, has_header, found = False, 0, False, []
+        inside, records, has_header, open_since, found = False, 0, False, None, []
         for block in of_file:
+            open_since = block["_block"] if open_since is None else open_since
+            if block.records[inside]:
+                _check_length(traced, block, open_since)
+                open_since = None
             holds_header = not has_header and block.first_text is not None
             found.append((block.block_key, inside, records, block.first_text if holds_header else -1))
             inside, records = block.ends_inside[inside], records + block.records[inside]
@@ -92,6 +103,13 @@ def _block_starts(traced: DataFrame) -> DataFrame:
     return small_table(traced.sparkSession, starts, schema)
 
 
+def _check_length(traced: DataFrame, block: Row, open_since: int) -> None:
+    """Refuse the record that ends in ``block`` if no other has ended since an offset too far before it."""
+    if block["_block"] - open_since > MAX_RECORD_BYTES:
+        (file,) = traced.where(F.col("block_key") == block.block_key).select("_file").first()
+        raise RunawayQuote(f"{file} has a quote that stays open from about byte {open_since} to {block['_block']}")
+
+
 def _trace(sep: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the lines of each block, and follow the quotes through them from outside and from inside."""
     block, n_lines, cases = None, 0, []

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from featureyard.jobs import flowers, housing, sales
 from featureyard.jobs.exchange import read_delivery
+from featureyard.sources import records
 from featureyard.sources.deliveries import UnknownLayout, inspect_files, read_by_header
 from featureyard.sources.economy_files import SeriesFiles
 from featureyard.sources.layouts import COMMAS, SEMICOLONS
-from featureyard.sources.records import PLACE
+from featureyard.sources.records import PLACE, RunawayQuote
 from featureyard.sources.sale_files import SCRAPER_LABELS, read_sale_files
 from featureyard.sources.tables import SALE_FIELDS, SALE_FILE_SCHEMA
 from tests.support import assert_matches_statement, column, read_arrow, rows
@@ -94,6 +95,17 @@ def test_stray_and_unclosed_quotes_swallow_no_rows(small_blocks, tmp_path):
     assert pairs_in_order(small_blocks, tmp_path) == [('5" pipe', "1"), *[("x", "2")] * 3000, *ending] * 2
 
 
+def test_a_quote_that_closes_far_too_late_is_refused_before_its_lines_are_gathered(small_blocks, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 20_000)
+    file, lines = tmp_path / "cut.csv", "x,2\n" * 5000
+    file.write_text(f'a,b\n{lines}1,"{lines}"\n{lines}3,"cut off\n{lines * 3}')
+    assert len(pairs_in_order(small_blocks, tmp_path)) == 25_002
+
+    file.write_text(file.read_text() + '4,"quoted"\n')
+    with pytest.raises(RunawayQuote, match="cut.csv .* from about byte 65536 to 114688"):
+        pairs_in_order(small_blocks, tmp_path)
+
+
 def test_a_line_break_is_seen_although_every_line_has_an_even_number_of_quotes(spark, tmp_path):
     (tmp_path / "1.csv").write_text('a,b,c\n5","two\nlines",6"\n')
     read = read_by_header(spark, str(tmp_path), COMMAS, ["a string, b string, c string"])
