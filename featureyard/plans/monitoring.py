@@ -11,6 +11,7 @@ from featureyard.operators.metrics import confusion_matrix, outcome_counts
 from featureyard.operators.ordering import top_per_group
 
 VERSION = ["model_version"]
+CELL_AND_RANGE = [*VERSION, "actual", "predicted", "id_range"]
 # One of Spark's bitmaps holds 2 ** 15 positions.
 _BITMAP_BITS = 15
 
@@ -42,21 +43,23 @@ def logged_outcomes(log: DataFrame) -> DataFrame:
     return outcome_counts(usable, "label", "prediction", VERSION)
 
 
-def outcome_bitmaps(log: DataFrame) -> DataFrame:
-    """The usable entries as one bitmap of ``ids`` per version, matrix cell and range of 32,768 ids. Works on streams.
+def outcomes_by_id_range(log: DataFrame) -> DataFrame:
+    """The number of usable ``entries`` per version, matrix cell and range of 32,768 ids. Works on streams.
 
-    A copy of an entry sets the same bit again, so it counts once however late it comes. Ids that count up take about
-    a bit for each cell in use; ids scattered over all 64 bits would take a bitmap each.
+    Behind each count stands a bitmap of the ids. A copy of an entry sets the same bit again, so it counts once however
+    late it comes. Ids that count up take about a bit for each cell in use; ids scattered over all 64 bits would take
+    a bitmap each.
     """
     pairs = log.select("log_id", *VERSION, to_count(F.col("label_text")).alias("actual"), "prediction").dropna()
     id_range = F.shiftright("log_id", _BITMAP_BITS).alias("id_range")
-    ids = F.bitmap_construct_agg(F.pmod("log_id", F.lit(2**_BITMAP_BITS))).alias("ids")
-    return pairs.groupBy(*VERSION, "actual", F.col("prediction").alias("predicted"), id_range).agg(ids)
+    ids = F.bitmap_construct_agg(F.pmod("log_id", F.lit(2**_BITMAP_BITS)))
+    cells = pairs.groupBy(*VERSION, "actual", F.col("prediction").alias("predicted"), id_range)
+    return cells.agg(F.bitmap_count(ids).alias("entries"))
 
 
-def counts_of_bitmaps(bitmaps: DataFrame) -> DataFrame:
-    """``logged_outcomes``, from ``outcome_bitmaps``."""
-    return bitmaps.groupBy(*VERSION, "actual", "predicted").agg(F.sum(F.bitmap_count("ids")).alias("entries"))
+def outcomes_of_ranges(ranges: DataFrame) -> DataFrame:
+    """``logged_outcomes``, from ``outcomes_by_id_range``."""
+    return ranges.groupBy(*VERSION, "actual", "predicted").agg(F.sum("entries").alias("entries"))
 
 
 def publication_status(counts: DataFrame) -> DataFrame:

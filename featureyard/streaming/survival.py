@@ -55,21 +55,25 @@ def stream_prediction_monitor(
     """Publish each model version's all-time confusion matrix after every batch, once it has predicted two classes.
 
     An entry counts once however late it or its copy comes, so there is no watermark: the stream keeps a bit for
-    every entry, in bitmaps that are spread over all tasks by matrix cell and range of ids.
+    every entry, in bitmaps that are spread over all tasks by matrix cell and range of ids. A batch opens only the
+    bitmaps that it touches, and upserts their counts into a table from which the matrices are summed.
     """
     workspace = Workspace(spark, work_dir)
     matrices, held_back = workspace.table("monitor_matrices"), workspace.table("monitor_held_back")
+    ranges = workspace.table("monitor_ranges", key=monitoring.CELL_AND_RANGE)
 
-    def publish(all_time: DataFrame, _: str) -> None:
-        counts = checkpoint(monitoring.counts_of_bitmaps(all_time))
+    def publish(touched: DataFrame, _: str) -> None:
+        # Spark commits a batch's state only once it is read, so a repeated batch is written again, to the same counts.
+        ranges.add(touched)
+        counts = checkpoint(monitoring.outcomes_of_ranges(ranges.read()))
         waiting = monitoring.publication_status(counts).where(~F.col("published")).select(*monitoring.VERSION)
         side_by_side(spark, [
             lambda: matrices.publish(monitoring.published_matrices(counts)),
             lambda: held_back.publish(waiting),
         ])
 
-    bitmaps = monitoring.outcome_bitmaps(stream_table(spark, data_dir, "prediction_log", files_per_batch))
-    return drain(bitmaps, workspace.stream_checkpoint("monitor_bitmaps"), publish, matrices, mode="complete")
+    outcomes = monitoring.outcomes_by_id_range(stream_table(spark, data_dir, "prediction_log", files_per_batch))
+    return drain(outcomes, workspace.stream_checkpoint("monitor_ranges"), publish, matrices, mode="update")
 
 
 JOBS = (stream_survival_predictions, stream_prediction_monitor)

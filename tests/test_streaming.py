@@ -74,8 +74,9 @@ def test_survival_predictions(interrupted, workspace, small_dir):
     assert result.count() + unscored.count() == len(read_arrow(small_dir, "passengers"))
 
 
-def test_prediction_monitor(interrupted, workspace, small_dir):
-    result = interrupted(stream_prediction_monitor, "prediction_log", "monitor_matrices", repeats=True)
+@pytest.mark.parametrize("stop_after", ["monitor_ranges", "monitor_matrices"])
+def test_prediction_monitor(interrupted, small_dir, stop_after):
+    result = interrupted(stream_prediction_monitor, "prediction_log", stop_after, repeats=True)
     assert_matches_statement(result, "stream_prediction_monitor", small_dir)
 
 
@@ -86,7 +87,16 @@ def test_the_monitor_counts_late_copies_once_with_a_few_rows_of_state(spark, tab
         matrix = stream_prediction_monitor(spark, tables.dir, workspace.root)
     thirds = sum(log_id % 3 == 0 for log_id in ids)
     assert rows(matrix.where("actual = 1"), "predicted", "entries") == [(0, len(ids) - thirds), (1, thirds)]
-    assert spark.read.format("statestore").load(workspace.stream_checkpoint("monitor_bitmaps")).count() == 8
+    assert spark.read.format("statestore").load(workspace.stream_checkpoint("monitor_ranges")).count() == 8
+
+
+def test_a_batch_of_the_monitor_writes_only_the_ranges_that_it_touches(spark, tables, workspace):
+    tables.add("prediction_log", *[dict(log_id=number << 15, prediction=number % 2) for number in range(50)])
+    stream_prediction_monitor(spark, tables.dir, workspace.root)
+    tables.add("prediction_log", dict(log_id=0, prediction=0), dict(log_id=1, prediction=0))
+    matrix = stream_prediction_monitor(spark, tables.dir, workspace.root)
+    assert rows(matrix.where("actual = 1"), "predicted", "entries") == [(0, 26), (1, 25)]
+    assert rows(spark.read.parquet(workspace.table("monitor_ranges").paths()[-1]), "id_range", "entries") == [(0, 2)]
 
 
 def test_a_version_is_published_only_while_it_has_predicted_two_classes(spark, tables, workspace):
