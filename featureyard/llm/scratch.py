@@ -48,10 +48,14 @@ def settle(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Once a result is stored its shuffle files are useless, but Spark would keep them until a garbage collection."""
+    """Once a result is stored its shuffle files are useless, but Spark would keep them until a garbage collection.
+
+    Only a call that switches the clean-up on switches it off, so calls that overlap leave the session as it was.
+    """
     before = spark.conf.get(_CLEAN_UP_SHUFFLES)
     spark.conf.set(_CLEAN_UP_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_CLEAN_UP_SHUFFLES, before)
+        if before != "true":
+            spark.conf.set(_CLEAN_UP_SHUFFLES, before)

@@ -13,7 +13,7 @@ from featureyard.llm.arrays import portions
 from featureyard.llm.components import connected_components
 from featureyard.llm.key_filter import KeyFilter
 from featureyard.llm.parcels import Parcels
-from featureyard.llm.scratch import Scratch
+from featureyard.llm.scratch import _CLEAN_UP_SHUFFLES, Scratch, _freeing_shuffles
 from featureyard.llm.shared_windows import choose_and_salt
 from featureyard.llm.tables import bounded_sample, one_per_id, read_spread
 from featureyard.llm.words import Words
@@ -101,3 +101,15 @@ def test_only_a_table_in_too_few_files_is_dealt_out(spark, tmp_path, capsys, cou
     read = read_spread(spark, str(tmp_path), "documents")
     assert ("Exchange" in plan_of(read, capsys)) == (is_dealt and spark.sparkContext.defaultParallelism > 1)
     assert read.count() == count
+
+
+@pytest.mark.parametrize("setting", ["false", "true"])
+def test_writes_that_overlap_leave_the_shuffle_clean_up_as_it_was(spark, setting):
+    session = spark.newSession()
+    session.conf.set(_CLEAN_UP_SHUFFLES, setting)
+    writes = [_freeing_shuffles(session), _freeing_shuffles(session)]
+    for write in writes:
+        write.__enter__()
+    for write in writes:
+        write.__exit__(None, None, None)
+    assert session.conf.get(_CLEAN_UP_SHUFFLES) == setting
