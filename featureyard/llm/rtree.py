@@ -7,6 +7,9 @@ For a query, a bounding box gives each coordinate's term of the inner product an
 score inside. A search takes boxes from a queue, highest bound first. It skips those that lie outside all its score
 windows, or strictly below the k-th row found, since an equal score may still win by its id. How much that saves
 depends on the data: a lot if it has few effective dimensions, and little beyond the label if it fills all of them.
+
+A block of queries shares one queue, in which each box carries the windows that it can still serve. So a leaf is opened
+once at most, and one matrix product scores it for all queries that need it.
 """
 
 from __future__ import annotations
@@ -14,7 +17,8 @@ from __future__ import annotations
 import heapq
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.llm.arrays import offsets_of
+from featureyard.llm.arrays import offsets_of, owners_of
 from featureyard.llm.shards import SEGMENTS_PER_SHARD, ShardedIndex
 from featureyard.llm.tables import parts_of
 from featureyard.llm.vectors import SCORE_LIMIT, checked_score, component_matrix
 from featureyard.operators.ordering import top_per_group
 
 _HIT_FIELDS = ("query_id", "window_id", "vec_id", "score")
+# Doubles add whole numbers exactly up to this magnitude. Where a score could come near it, Python's integers take over.
+_EXACT_DOUBLES = 2**53
 
 
 def build_index(
@@ -75,9 +81,7 @@ def search(index: ShardedIndex, queries: DataFrame, k: int, same_label: bool, bl
             for query, point in zip(block.drop_columns("components").to_pylist(), component_matrix(block))
         ]
         for segment in segments:
-            tree = RTree.from_bytes(segment["tree"][0].as_py())
-            for probe in probes:
-                tree.search(probe, same_label)
+            RTree.from_bytes(segment["tree"][0].as_py()).search(probes, same_label)
         hits = [
             (probe.vec_id, window.window_id, vec_id, max(-SCORE_LIMIT, min(-int(lost), SCORE_LIMIT)))
             for probe in probes for window in probe.windows for lost, vec_id in window.best
@@ -98,12 +102,9 @@ class Window:
         self.k, self.window_id, self.best = k, window_id, []
         self.low, self.high = -math.inf if low is None else low, math.inf if high is None else high
 
-    def meets(self, lower: float, upper: float) -> bool:
-        return max(lower, self.low) <= min(upper, self.high)
-
     def offer(self, scores: np.ndarray, ids: np.ndarray) -> None:
-        inside = (scores >= self.low) & (scores <= self.high)
-        self.best = sorted([*self.best, *zip((-scores[inside]).tolist(), ids[inside].tolist())])[: self.k]
+        """Take in rows whose scores lie in the range."""
+        self.best = sorted([*self.best, *zip((-scores).tolist(), ids.tolist())])[: self.k]
         if len(self.best) == self.k:
             self.low = -self.best[-1][0]
 
@@ -148,43 +149,72 @@ class RTree(NamedTuple):
     def from_bytes(cls, stored: bytes) -> RTree:
         return cls(**np.load(io.BytesIO(stored)))
 
-    def search(self, probe: Probe, same_label: bool) -> int:
-        """Offer the probe's windows every row that could enter one. Returns how many leaves that had to open."""
-        root, opened = self.boxes[-1], 0
-        point = np.pad(probe.point, (0, len(root["low"])))[: len(root["low"])]
-        # Doubles add whole numbers exactly up to 2 ** 53. Beyond that, Python's integers take over.
-        is_small = np.abs(point) @ np.maximum(-root["low"], root["high"]) < 2**52
-        exact = np.asarray if is_small else np.frompyfunc(int, 1, 1)
-        point, queue = exact(point), []
-
-        def enqueue(first: int, last: int) -> None:
-            boxes = self.boxes[first:last]
-            ends = exact(boxes["low"]) * point, exact(boxes["high"]) * point
-            lower, upper = np.minimum(*ends).sum(axis=1).tolist(), np.maximum(*ends).sum(axis=1).tolist()
-            if same_label:
-                may_hold = (boxes["low_label"] <= probe.label) & (probe.label <= boxes["high_label"])
-            else:
-                may_hold = (boxes["low_label"] != probe.label) | (boxes["high_label"] != probe.label)
-            contents = boxes[["is_leaf", "first", "last"]].tolist()
-            for box in np.flatnonzero(may_hold).tolist():
-                heapq.heappush(queue, (-upper[box], lower[box], *contents[box]))
-
-        enqueue(len(self.boxes) - 1, len(self.boxes))
-        while queue and any(-queue[0][0] >= window.low for window in probe.windows):
-            lost, lower, is_leaf, first, last = heapq.heappop(queue)
-            windows = [window for window in probe.windows if window.meets(lower, -lost)]
-            if windows and not is_leaf:
-                enqueue(first, last)
-            elif windows:
-                opened += 1
-                scores, ids = exact(self.points[first:last]) @ point, self.ids[first:last]
-                allowed = ((self.labels[first:last] == probe.label) == same_label) & (ids != probe.vec_id)
-                scores, ids = scores[allowed], ids[allowed]
-                highest = scores.max(initial=-math.inf)
-                for window in windows:
-                    if highest >= window.low:
-                        window.offer(scores, ids)
-        return opened
+    def search(self, probes: Sequence[Probe], same_label: bool) -> int:
+        """Offer the probes' windows every row that could enter one. Returns the pairs of probe and leaf it scored."""
+        root, width = self.boxes[-1], self.points.shape[1]
+        points = np.pad(np.stack([probe.point for probe in probes]), [(0, 0), (0, width)])[:, :width]
+        is_small = np.abs(points) @ np.maximum(-root["low"], root["high"]) < _EXACT_DOUBLES / 2
+        return sum(
+            _Walk(self, list(compress(probes, chosen)), points[chosen], same_label, in_doubles).run()
+            for chosen, in_doubles in ((is_small, True), (~is_small, False))
+            if chosen.any()
+        )
+
+
+class _Walk:
+    """One best-first pass of some probes through a tree. ``asking`` always lists windows, by their place here."""
+
+    def __init__(
+        self, tree: RTree, probes: Sequence[Probe], points: np.ndarray, same_label: bool, in_doubles: bool
+    ) -> None:
+        self.tree, self.same_label, self.queue = tree, same_label, []
+        self.exact = np.asarray if in_doubles else np.frompyfunc(int, 1, 1)
+        self.points = self.exact(points)
+        self.windows = [window for probe in probes for window in probe.windows]
+        self.owners = owners_of(np.array([len(probe.windows) for probe in probes]))
+        self.ids, self.labels = np.array([(probe.vec_id, probe.label) for probe in probes], np.int64)[self.owners].T
+        bounds = np.array([(window.low, window.high) for window in self.windows], object).reshape(-1, 2).T
+        self.low, self.high = bounds.clip(-_EXACT_DOUBLES, _EXACT_DOUBLES).astype(float) if in_doubles else bounds
+
+    def run(self) -> int:
+        contents, scored = self.tree.boxes[["is_leaf", "first", "last"]].tolist(), 0
+        self._enqueue(slice(len(contents) - 1, None), np.arange(len(self.windows)))
+        while self.queue:
+            _, box, asking, upper = heapq.heappop(self.queue)
+            (is_leaf, first, last), asking = contents[box], asking[upper >= self.low[asking]]
+            if len(asking) and is_leaf:
+                scored += self._score(slice(first, last), asking)
+            elif len(asking):
+                self._enqueue(slice(first, last), asking)
+        return scored
+
+    def _enqueue(self, page: slice, asking: np.ndarray) -> None:
+        """Queue each box with the windows that its score interval meets, and its upper bound for each of them."""
+        boxes, (probes, places) = self.tree.boxes[page], np.unique(self.owners[asking], return_inverse=True)
+        rising, falling = np.maximum(self.points[probes], 0).T, np.minimum(self.points[probes], 0).T
+        low, high = self.exact(boxes["low"]), self.exact(boxes["high"])
+        lower, upper = (low @ rising + high @ falling)[:, places], (high @ rising + low @ falling)[:, places]
+
+        labels, first, last = self.labels[asking], boxes["low_label"][:, None], boxes["high_label"][:, None]
+        may_hold = (first <= labels) & (labels <= last) if self.same_label else (first != labels) | (last != labels)
+        meets = may_hold & (np.maximum(lower, self.low[asking]) <= np.minimum(upper, self.high[asking]))
+        for box in np.flatnonzero(meets.any(axis=1)).tolist():
+            bounds = upper[box, meets[box]]
+            heapq.heappush(self.queue, (-bounds.max(), page.start + box, asking[meets[box]], bounds))
+
+    def _score(self, leaf: slice, asking: np.ndarray) -> int:
+        """Offer a leaf's rows to the windows, and return the number of probes behind those."""
+        probes, places = np.unique(self.owners[asking], return_inverse=True)
+        scores = (self.points[probes] @ self.exact(self.tree.points[leaf]).T)[places]
+        inside = (scores >= self.low[asking, None]) & (scores <= self.high[asking, None])
+        hit, ids = inside.any(axis=1), self.tree.ids[leaf]
+        asking, scores, inside = asking[hit], scores[hit], inside[hit]
+        inside &= (self.tree.labels[leaf] == self.labels[asking, None]) == self.same_label
+        inside &= ids != self.ids[asking, None]
+        for at, found, chosen in zip(asking.tolist(), scores, inside):
+            self.windows[at].offer(found[chosen], ids[chosen])
+            self.low[at] = max(self.low.item(at), self.windows[at].low)
+        return len(probes)
 
 
 def _sort_and_tile(labels: np.ndarray, points: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

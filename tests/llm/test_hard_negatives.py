@@ -3,6 +3,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from featureyard.llm import jobs, statements
 from featureyard.llm.hard_negatives import hard_negatives
@@ -55,10 +57,50 @@ def test_the_search_opens_few_leaves_and_misses_nothing(low, high):
     (window,) = probe.windows
     scores = points @ probe.point
     inside = np.flatnonzero((labels != 0) & (scores >= window.low) & (scores <= window.high))
-    opened = RTree.pack(np.arange(20_000), labels, points, 20, 8).search(probe, same_label=False)
+    opened = RTree.pack(np.arange(20_000), labels, points, 20, 8).search([probe], same_label=False)
     assert window.best == sorted(zip(-scores[inside], inside))[:3] and opened < 100
 
 
+def test_probes_that_share_a_queue_still_skip_most_leaves():
+    draw = np.random.default_rng(1)
+    points, labels = draw.integers(-500, 500, (20_000, 2)).astype(float), draw.integers(0, 3, 20_000)
+    probes = [Probe(at, labels[at], points[at], [Window(3, 0, None, None)]) for at in range(200)]
+    scored = RTree.pack(np.arange(20_000), labels, points, 20, 8).search(probes, same_label=False)
+    assert scored < 100 * len(probes)
+    for probe in probes:
+        others = np.flatnonzero(labels != probe.label)
+        best = others[np.argsort(-points[others] @ probe.point, kind="stable")[:3]]
+        assert [vec_id for _, vec_id in probe.windows[0].best] == best.tolist()
+
+
+COMPONENTS = st.sampled_from([*range(-3, 4)] * 4 + [2**27 + 1, -(2**45) - 1, 2**62, -(2**500)])
+BOUNDS = st.none() | st.integers(-12, 12) | st.sampled_from([-(2**63), (2**27 + 1) ** 2, 2**63 - 1])
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 2), COMPONENTS, COMPONENTS), min_size=1, max_size=25),
+    st.lists(st.tuples(BOUNDS, BOUNDS), max_size=3),
+    st.booleans(),
+)
+def test_small_and_huge_scores_stay_exact_from_segment_to_segment(entries, bounds, same_label):
+    ids, labels = np.arange(len(entries)), np.array([label for label, *_ in entries])
+    points = np.array([point for _, *point in entries], float)
+    probes = [Probe(at, labels[at], points[at], [Window(2, 0, *ends) for ends in bounds[at % 2 :]]) for at in ids]
+    for segment in np.split(ids, range(7, len(ids), 7)):
+        RTree.pack(segment, labels[segment], points[segment], 2, 2).search(probes, same_label)
+
+    for probe, (label, *point) in zip(probes, entries):
+        ranked = sorted(
+            (-math.sumprod(point, other), at)
+            for at, (other_label, *other) in enumerate(entries)
+            if at != probe.vec_id and (other_label == label) == same_label
+        )
+        for window, (low, high) in zip(probe.windows, bounds[probe.vec_id % 2 :]):
+            inside = [row for row in ranked if (low is None or -row[0] >= low) and (high is None or -row[0] <= high)]
+            assert window.best == inside[:2]
+
+
 def test_odd_vectors(spark):
     usable = [
         (1, 0, [1.0, -2.0]), (2, 0, []), (3, 1, [0.0]), (4, 1, [0.7, -1.0, 9.0]), (5, 0, [1.0, -1.5]),
