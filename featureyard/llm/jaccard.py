@@ -43,6 +43,8 @@ from featureyard.operators.joins import lookup, with_match
 
 # A group is closed once its members hold this many tokens together, which bounds the memory of a visit.
 MAX_GROUP_TOKENS = 1 << 16
+# The groups that probe one token are dealt into lanes of about this many, which different tasks join.
+GROUPS_PER_LANE = 256
 
 _GROUP = (
     "group_id bigint, clique bigint, ids array<bigint>, copies array<bigint>, sizes array<bigint>, "
@@ -86,7 +88,7 @@ def jaccard_classes(
             at_home = members.join(largest_family(related), ["node", "copies"], "left")
             members = at_home.withColumn("sketch", F.array_compact(F.array_prepend("sketch", F.col("family"))))
         groups = scratch.table(_groups(contents.join(members.join(cliques, "node", "left"), "node"), group_size))
-        compared = scratch.table(_visit(groups, scratch.table(_visits(groups, percent)), percent))
+        compared = scratch.table(_visit(groups, scratch.table(_visits(groups, percent, scratch)), percent))
         verdicts = compared.unionByName(cliques.withColumnRenamed("clique", "parent"))
 
         roots = connected_components(verdicts.where(F.col("parent") < F.col("node")).select("node", "parent"))
@@ -234,7 +236,7 @@ def _groups(members: DataFrame, group_size: int) -> DataFrame:
     return members.drop("set_key").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(cut, _GROUP)
 
 
-def _visits(groups: DataFrame, percent: int) -> DataFrame:
+def _visits(groups: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs ``(guest, host)`` of groups, equal ones included, that may hold a link which no clique has counted."""
     matrix = groups.select("group_id", F.explode("tokens").alias("token"))
     spread = matrix.groupBy("token").agg(F.count("*").alias("n_groups")).where(F.col("n_groups") > 1)
@@ -249,21 +251,35 @@ def _visits(groups: DataFrame, percent: int) -> DataFrame:
 
     probes = groups.select("group_id", "clique", F.struct(*_Group._fields).alias("group")).join(columns, "group_id")
     probes = settle(probes.mapInArrow(probes_of, "group_id bigint, clique bigint, probes array<bigint>"))
-    between = _meetings(probes.select("group_id", "clique", F.explode("probes").alias("token")))
+    between = _meetings(probes.select("group_id", "clique", F.explode("probes").alias("token")), scratch)
     return between.union(groups.where(F.col("clique").isNull() & (F.size("ids") > 1)).select("group_id", "group_id"))
 
 
-def _meetings(probes: DataFrame) -> DataFrame:
+def _meetings(probes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each pair of groups that probe the same token, once. No join ever forms a pair from within one clique."""
-    guests, hosts = (probes.toDF(role, f"{role}_clique", "token") for role in ("guest", "host"))
+    n_lanes = F.ceil(F.count("*") / GROUPS_PER_LANE).alias("lanes")
+    crowded = scratch.table(probes.groupBy("token").agg(n_lanes).where(F.col("lanes") > 1))
+    probes = lookup(probes, crowded, ["token"]).fillna(1, ["lanes"])
+
+    guests, hosts = (probes.toDF(role, f"{role}_clique", "token", "lanes") for role in ("guest", "host"))
     is_new = F.col("host_clique").isNotNull() | (F.col("guest") < F.col("host"))
-    from_outside = guests.where(F.col("guest_clique").isNull()).join(hosts, "token").where(is_new)
+    from_outside = _meet(guests.where(F.col("guest_clique").isNull()), hosts, "token").where(is_new)
     cliques = hosts.select("token", "host_clique").dropna().distinct()
     invited = guests.join(cliques, "token").where(F.col("guest_clique") < F.col("host_clique"))
-    across = invited.join(hosts, ["token", "host_clique"])
+    across = _meet(invited, hosts, "token", "host_clique")
     return from_outside.select("guest", "host").union(across.select("guest", "host")).distinct()
 
 
+def _meet(guests: DataFrame, hosts: DataFrame, *keys: str) -> DataFrame:
+    """Join on ``keys``, with a token's hosts dealt into its ``lanes`` and its guests sent to each of them.
+
+    A common token has few rows for its many pairs, so adaptive execution, which goes by bytes, would not split it.
+    """
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    dealt = hosts.withColumn("lane", F.pmod(F.xxhash64("host"), "lanes")).drop("lanes")
+    return guests.withColumn("lane", every_lane).join(dealt, [*keys, "lane"])
+
+
 def _rarest_tokens(group: _Group, crossing: pa.StructArray, percent: int) -> np.ndarray:
     """The tokens that other groups hold too and that are among the rarest of some member.
 

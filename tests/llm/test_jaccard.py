@@ -2,9 +2,11 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from featureyard.llm import jaccard, jobs, statements
 from featureyard.llm.jaccard import jaccard_classes
+from featureyard.llm.scratch import Scratch
 from featureyard.session import small_table
 from tests.llm.support import (
     ODD_TEXTS,
@@ -94,13 +96,27 @@ def test_a_tight_family_is_counted_without_visiting_its_pairs_of_groups(spark, v
     assert visit_counts[0] <= 1200 / 8
 
 
-def test_groups_meet_once_unless_they_lie_in_one_clique(spark):
+@pytest.mark.parametrize("groups_per_lane", [1, 2, 256])
+def test_groups_meet_once_unless_they_lie_in_one_clique(spark, monkeypatch, groups_per_lane):
+    monkeypatch.setattr(jaccard, "GROUPS_PER_LANE", groups_per_lane)
     cliques = {1: 1, 2: 1, 3: 3, 4: None, 5: None}
     probes = [(group, clique, token) for group, clique in cliques.items() for token in (7, 8)] + [(6, 6, 9)]
-    pairs = rows(jaccard._meetings(small_table(spark, probes, "group_id bigint, clique bigint, token bigint")))
+    probes = small_table(spark, probes, "group_id bigint, clique bigint, token bigint")
+    with Scratch(spark) as scratch:
+        pairs = rows(jaccard._meetings(probes, scratch))
     assert sorted(map(sorted, pairs)) == [list(pair) for pair in combinations(cliques, 2) if pair != (1, 2)]
 
 
+def test_the_groups_of_a_common_token_meet_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    probes = session.range(4000).selectExpr("id AS host", "7 AS token", "64 AS lanes")
+    pairs = jaccard._meet(probes.where("host < 10").withColumnRenamed("host", "guest"), probes, "token")
+    per_task = [count for (count,) in rows(pairs.groupBy(F.spark_partition_id().alias("task")).count(), "count")]
+    assert sum(per_task) == 40_000 and max(per_task) < 40_000 / 3
+
+
 def test_the_threshold_is_inclusive_and_ids_count_once(spark):
     docs = table(spark, [
         (-1, "a b c d e f g h"), (2, "a b c d e f g h i"), (2, "a b c d e f g h i"), (None, "a b c d e f g h"),
