@@ -2,6 +2,8 @@
 
 The table is partitioned by key once, and then stays in storage. Keys travel to their partition in parcels, and what
 they find there travels home as one sum per document and partition. No Spark row is made for a single lookup.
+
+Any task can open any partition, so the requests for a common key are shared by as many tasks as they fill.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureyard.llm.arrays import flatten, mix, number_values
-from featureyard.llm.parcels import Parcels, power_of_two
+from featureyard.llm.parcels import FAN_OUT, Parcels, power_of_two
 from featureyard.llm.tables import parts_of, read_in_task
 from featureyard.sources.files import Folder
 
@@ -33,7 +35,7 @@ class KeyTable:
         self._uri, self._is_filled = folder.uri().rstrip("/"), np.zeros(self._buckets, bool)
         self._is_filled[[int(name.removeprefix("bucket=")) for name in folder.names() if "=" in name]] = True
 
-    def sums(self, requests: DataFrame) -> DataFrame:
+    def sums(self, requests: DataFrame, fan_out: int = FAN_OUT) -> DataFrame:
         """For the stored rows ``(doc_id, keys)`` with any key in the table, the sums of the values that they find."""
         uri, values, buckets, is_filled = self._uri, self._values, self._buckets, self._is_filled
 
@@ -55,7 +57,7 @@ class KeyTable:
             return pa.table([askers, *sums], ["doc_id", *values])
 
         schema = ", ".join(["doc_id bigint", *[f"{name} double" for name in values]])
-        return Parcels.from_rows(requests, ask, buckets).forward(answer).receive(add_up, schema)
+        return Parcels.from_rows(requests, ask, buckets, fan_out).forward_in_shares(answer).receive(add_up, schema)
 
 
 def _by_document(doc_ids: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ Entries are a matrix of 64-bit integers with one column per entry. The low bits
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ TEXT_PER_BUCKET = 8 * MEGABYTE
 TEXT_PER_PORTION = 4 * MEGABYTE
 # Entries are dealt to at most this many buckets at once, which keeps parcels full. More buckets take more hops.
 FAN_OUT = 1024
+# Where a bucket need not be seen whole, a task opens about this many of its entries at once.
+ENTRIES_PER_SHARE = 2_000_000
 
 _PARCELS = "bucket bigint, n_fields int, n_entries int, packed binary"
 _MAX_TASKS = 200_000
@@ -81,14 +84,16 @@ class Parcels:
         return cls(ordered.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS), buckets, fan_out, combine)
 
     @classmethod
-    def from_rows(cls, rows: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray], buckets: int) -> Parcels:
+    def from_rows(
+        cls, rows: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray], buckets: int, fan_out: int = FAN_OUT
+    ) -> Parcels:
         """Send what ``entries_of`` makes of each batch of a stored table."""
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_deal(entries_of(batch), 1, min(buckets, FAN_OUT)) for batch in batches)
+            return (_deal(entries_of(batch), 1, min(buckets, fan_out)) for batch in batches)
 
         use_small_batches(rows.sparkSession)
-        return cls(rows.mapInArrow(send, _PARCELS), buckets, FAN_OUT)
+        return cls(rows.mapInArrow(send, _PARCELS), buckets, fan_out)
 
     def forward(self, convert: Callable[[np.ndarray], np.ndarray]) -> Parcels:
         """Send on the entries that ``convert`` makes of each bucket's entries."""
@@ -96,19 +101,37 @@ class Parcels:
         rows = self.receive(lambda entries: pa.table(_deal(convert(entries), 1, first_hop)), _PARCELS)
         return Parcels(rows, self._buckets, self._fan_out)
 
+    def forward_in_shares(self, convert: Callable[[np.ndarray], np.ndarray], most: int = ENTRIES_PER_SHARE) -> Parcels:
+        """Like ``forward``, for a ``convert`` that can take any share of one bucket's entries.
+
+        So one key may have any number of entries: adaptive execution splits its bucket between tasks, and a share has
+        at ``most`` so many entries, unless it is a single parcel.
+        """
+        tasks, first_hop = min(self._buckets, _MAX_TASKS), min(self._buckets, self._fan_out)
+        rows = self._rows
+        for reached, wider in self._hops():
+            rows = _deal_in_shares(rows, partial(_deal, reached=reached, buckets=wider), tasks, most)
+        rows = _deal_in_shares(rows, lambda entries: _deal(convert(entries), 1, first_hop), tasks, most)
+        return Parcels(rows, self._buckets, self._fan_out)
+
     def receive(self, convert: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
         """The rows that ``convert`` makes of each bucket's entries, which come in no particular order."""
-        tasks = min(self._buckets, _MAX_TASKS)
-        rows, reached = self._rows, min(self._buckets, self._fan_out)
-        while reached < self._buckets:
-            wider = min(self._buckets, reached * self._fan_out)
-            rows, reached = _hop(rows, reached, wider, self._buckets // reached, tasks, self._combine), wider
+        rows, tasks = self._rows, min(self._buckets, _MAX_TASKS)
+        for reached, wider in self._hops():
+            rows = _hop(rows, reached, wider, self._buckets // reached, tasks, self._combine)
 
         def open_bucket(parcels: pa.Table) -> pa.Table:
             return convert(_unpack(parcels))
 
         return rows.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(open_bucket, schema)
 
+    def _hops(self) -> Iterator[tuple[int, int]]:
+        """The number of buckets before and after each hop that is still to come."""
+        reached = self._fan_out
+        while reached < self._buckets:
+            yield reached, min(self._buckets, reached * self._fan_out)
+            reached *= self._fan_out
+
 
 def _hop(rows: DataFrame, reached: int, wider: int, lanes: int, tasks: int, combine: Combiner) -> DataFrame:
     """Deal the parcels of ``reached`` buckets out to ``wider`` ones. Each bucket is opened in ``lanes`` shares."""
@@ -120,6 +143,30 @@ def _hop(rows: DataFrame, reached: int, wider: int, lanes: int, tasks: int, comb
     return shares.groupBy("bucket", "lane").applyInArrow(deal_on, _PARCELS)
 
 
+def _deal_in_shares(rows: DataFrame, deal: Callable[[np.ndarray], pa.RecordBatch], tasks: int, most: int) -> DataFrame:
+    """The parcels that ``deal`` makes of each share. The sort lets a task that runs again cut the same shares."""
+
+    def deal_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (deal(_unpack(share)) for share in _shares(batches, most))
+
+    ordered = rows.hint("rebalance", tasks, "bucket").sortWithinPartitions("bucket", "packed")
+    return ordered.mapInArrow(deal_on, _PARCELS)
+
+
+def _shares(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """Runs of consecutive parcels of one bucket, with at ``most`` so many entries or a single parcel."""
+    held, held_bucket, held_entries = [], None, 0
+    for batch in batches:
+        for at, (bucket, size) in enumerate(zip(batch["bucket"].to_pylist(), batch["n_entries"].to_pylist())):
+            if held and (bucket != held_bucket or held_entries + size > most):
+                yield pa.Table.from_batches(held)
+                held, held_entries = [], 0
+            held.append(batch.slice(at, 1))
+            held_bucket, held_entries = bucket, held_entries + size
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _deal(entries: np.ndarray, reached: int, buckets: int) -> pa.RecordBatch:
     """One parcel for each of ``buckets`` that gets any of the entries of one of ``reached`` buckets."""
     bucket = entries[0] & (buckets - 1)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -40,7 +40,7 @@ from featureyard.llm.arrays import (
 )
 from featureyard.llm.key_filter import FILTER_BYTES, KeyFilter
 from featureyard.llm.key_table import KeyTable
-from featureyard.llm.parcels import TEXT_PER_BUCKET, Parcels, bucket_count, text_bytes
+from featureyard.llm.parcels import FAN_OUT, TEXT_PER_BUCKET, Parcels, bucket_count, text_bytes
 from featureyard.llm.scratch import Scratch, settle
 from featureyard.llm.tables import one_per_id, parts_of
 from featureyard.llm.words import Words
@@ -75,12 +75,14 @@ class Costs(NamedTuple):
     """Settings that never change a result.
 
     The n-grams with ``hot_share`` of the training tokens, at most its inverse of each length, travel to the tasks.
-    The rest are looked up, so none of them is a hot key. Less than ``wave_size`` tokens or bytes take a single wave.
+    The rest are looked up in storage. Less than ``wave_size`` tokens or bytes take a single wave.
     """
 
     hot_share: float = 1e-6
     filter_bytes: int = FILTER_BYTES
     wave_size: int = 20 * MEGABYTE
+    text_per_bucket: int = TEXT_PER_BUCKET
+    fan_out: int = FAN_OUT
 
 
 @dataclass(frozen=True)
@@ -124,15 +126,16 @@ class WordModel:
         def sum_up(wave: DataFrame) -> DataFrame:
             with Scratch(texts.sparkSession) as scratch:
                 readings = scratch.table(wave.withColumn("reading", read("text")).select("doc_id", "reading.*"))
-                found = rest.sums(readings.select("doc_id", F.col("others").alias("keys")))
+                found = rest.sums(readings.select("doc_id", F.col("others").alias("keys")), costs.fan_out)
                 parts = readings.drop("others").unionByName(found, allowMissingColumns=True)
                 return results.table(_summed(parts, "doc_id"))
 
         size = text_bytes(texts)
         waves = min(parts_of(size, costs.wave_size), _WAVES + round(_EXTRA_WAVES * reader.stored.false_share()))
         wave_no = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
+        buckets = parts_of(size / waves, costs.text_per_bucket)
         with Scratch(texts.sparkSession) as results:
-            rest = KeyTable(self.grams.where(~is_hot), _TERMS, results.path(), parts_of(size / waves, TEXT_PER_BUCKET))
+            rest = KeyTable(self.grams.where(~is_hot), _TERMS, results.path(), buckets)
             return settle(_union(sum_up(texts.where(wave_no == number)) for number in range(waves)))
 
 
@@ -165,16 +168,16 @@ def fit_word_model(docs: DataFrame, settings: TreeSettings = TreeSettings(), cos
     if settings.max_depth < 1:
         raise ValueError(f"The depth of a tree must be at least 1, not {settings.max_depth}")
     texts = one_per_id(docs.select("doc_id", "text"))
-    buckets = bucket_count(texts)
+    counter = _Counter(texts, bucket_count(texts, costs.text_per_bucket), costs.fan_out)
     with Scratch(docs.sparkSession) as scratch:
-        words = scratch.table(_count_words(texts, buckets))
+        words = scratch.table(counter.words())
         total = _uses(words)
         root_mass = total + 0.5 * (words.count() + 1)
 
         def next_level(shorter: DataFrame, length: int) -> DataFrame:
             parts = KeyFilter.of(shorter, costs.filter_bytes)
             waves = parts_of(_uses(shorter), max(parts_of(total, _WAVES), costs.wave_size))
-            found = (_count_grams(texts, length, parts, settings.min_count, buckets, no, waves) for no in range(waves))
+            found = (counter.grams(length, parts, settings.min_count, no, waves) for no in range(waves))
             with Scratch(docs.sparkSession) as counts:
                 return scratch.table(_smoothed(_union(map(counts.table, found)), shorter, settings.smoothing))
 
@@ -219,47 +222,68 @@ def _key_of(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return mix(~prefixes) + suffixes
 
 
-def _count_words(texts: DataFrame, buckets: int) -> DataFrame:
-    """The ``key`` and ``count`` of every token. A portion sends each of its tokens once."""
+class _Counter(NamedTuple):
+    """Counts over all texts.
 
-    def partial_counts(_: np.ndarray, portion: pa.Array) -> np.ndarray:
-        (tokens,), sizes = _gram_keys(portion, 1)
-        return np.stack(tally(np.delete(tokens, offsets_of(sizes)[:-1])))
+    A portion sends each of its n-grams once, and partial counts are added up wherever they meet on their way. So
+    even an n-gram that is in every portion reaches its bucket as a few entries.
+    """
 
-    def totals(entries: np.ndarray) -> pa.Table:
-        examples, counts = _totals(*entries)
-        return pa.table({"key": entries[0][examples], "count": counts})
+    texts: DataFrame
+    buckets: int
+    fan_out: int
 
-    return Parcels.from_documents(texts, partial_counts, buckets).receive(totals, "key bigint, count bigint")
+    def words(self) -> DataFrame:
+        """The ``key`` and ``count`` of every token."""
 
+        def partial_counts(_: np.ndarray, portion: pa.Array) -> np.ndarray:
+            (tokens,), sizes = _gram_keys(portion, 1)
+            return np.stack(tally(np.delete(tokens, offsets_of(sizes)[:-1])))
 
-def _count_grams(
-    texts: DataFrame, length: int, shorter: KeyFilter, least: int, buckets: int, wave: int, waves: int
-) -> DataFrame:
-    """One wave's n-grams of ``length`` that occur at least ``least`` times, with the keys of their two shorter parts.
+        return self._added_up(partial_counts, lambda entries: entries[0], [], least=1)
 
-    Both parts of such an n-gram are at least as frequent, so one with a part that fails ``shorter`` is not sent.
-    """
+    def grams(self, length: int, shorter: KeyFilter, least: int, wave: int, waves: int) -> DataFrame:
+        """One wave's n-grams of ``length`` that occur at least ``least`` times, with the keys of their shorter parts.
 
-    def partial_counts(_: np.ndarray, portion: pa.Array) -> np.ndarray:
-        (*_, parts), sizes = _gram_keys(portion, length - 1)
-        is_frequent = shorter.passes(parts)
-        ends = np.flatnonzero(is_frequent & np.roll(is_frequent, 1) & (ranges(0, sizes) >= length - 1))
-        keys = _key_of(parts[ends - 1], parts[ends])
-        is_due = (keys >> 32) % waves == wave
-        ends, keys = ends[is_due], keys[is_due]
-        examples, counts = _totals(keys)
-        return np.stack([keys[examples] & (buckets - 1), parts[ends[examples] - 1], parts[ends[examples]], counts])
-
-    def totals(entries: np.ndarray) -> pa.Table:
-        _, prefixes, suffixes, partial = entries
-        keys = _key_of(prefixes, suffixes)
-        examples, counts = _totals(keys, partial)
-        at, counts = examples[counts >= least], counts[counts >= least]
-        return pa.table({"key": keys[at], "prefix": prefixes[at], "suffix": suffixes[at], "count": counts})
-
-    parcels = Parcels.from_documents(texts, partial_counts, buckets)
-    return parcels.receive(totals, "key bigint, prefix bigint, suffix bigint, count bigint")
+        Both parts of such an n-gram are at least as frequent, so one with a part that fails ``shorter`` is not sent.
+        """
+        bucket_bits = self.buckets - 1
+
+        def partial_counts(_: np.ndarray, portion: pa.Array) -> np.ndarray:
+            (*_, parts), sizes = _gram_keys(portion, length - 1)
+            is_frequent = shorter.passes(parts)
+            ends = np.flatnonzero(is_frequent & np.roll(is_frequent, 1) & (ranges(0, sizes) >= length - 1))
+            keys = _key_of(parts[ends - 1], parts[ends])
+            is_due = (keys >> 32) % waves == wave
+            ends, keys = ends[is_due], keys[is_due]
+            examples, counts = _totals(keys)
+            return np.stack([keys[examples] & bucket_bits, parts[ends[examples] - 1], parts[ends[examples]], counts])
+
+        return self._added_up(partial_counts, lambda entries: _key_of(*entries[1:3]), ["prefix", "suffix"], least)
+
+    def _added_up(
+        self,
+        partial_counts: Callable[[np.ndarray, pa.Array], np.ndarray],
+        keys_of: Callable[[np.ndarray], np.ndarray],
+        fields: Sequence[str],
+        least: int,
+    ) -> DataFrame:
+        """``key``, ``fields`` and a ``count`` of at ``least`` so much, from entries of bucket, fields and count."""
+        names = ["key", *fields, "count"]
+
+        def merged(entries: np.ndarray, least: int = 1) -> np.ndarray:
+            examples, counts = _totals(keys_of(entries), entries[-1])
+            return np.vstack([entries[:-1].take(examples[counts >= least], axis=1), counts[counts >= least]])
+
+        def on_the_way(entries: np.ndarray, reached: int) -> np.ndarray:
+            return merged(entries) if reached > 1 else entries
+
+        def totals(entries: np.ndarray) -> pa.Table:
+            entries = merged(entries, least)
+            return pa.table([keys_of(entries), *entries[1:]], names)
+
+        parcels = Parcels.from_documents(self.texts, partial_counts, self.buckets, self.fan_out, on_the_way)
+        return parcels.receive(totals, ", ".join(f"{name} bigint" for name in names))
 
 
 def _totals(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from featureyard.llm.arrays import portions
 from featureyard.llm.components import connected_components
@@ -51,6 +52,27 @@ def test_parcels_bring_every_entry_to_its_bucket_in_any_number_of_hops(spark, fa
     assert rows(parcels.receive(report, "key bigint, value bigint, together bigint")) == expected
 
 
+@pytest.mark.parametrize("fan_out", [2, 1024])
+def test_a_hot_key_is_opened_in_bounded_shares_by_several_tasks(spark, fan_out):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    requests = session.range(80_000, numPartitions=8).selectExpr("if(id % 2 = 0, 6, id) AS key", "xxhash64(id) AS load")
+
+    def describe(entries):
+        buckets = np.unique(entries[0] & 7)
+        return np.array([[buckets[0]], [len(buckets)], [entries.shape[1]], [TaskContext.get().partitionId()]])
+
+    def report(entries):
+        return pa.table(list(entries), ["bucket", "buckets", "size", "task"])
+
+    parcels = Parcels.from_rows(requests, lambda batch: np.stack(batch.columns), 8, fan_out)
+    described = parcels.forward_in_shares(describe, most=3000)
+    shares = described.receive(report, "bucket bigint, buckets bigint, size bigint, task bigint").toPandas()
+    assert shares.groupby("bucket")["size"].sum().to_dict() == {1: 10_000, 3: 10_000, 5: 10_000, 6: 40_000, 7: 10_000}
+    assert shares["size"].max() <= 3000 and shares.buckets.max() == 1 and shares[shares.bucket == 6].task.nunique() > 1
+
+
 def test_a_window_of_many_documents_leaves_its_portion_once():
     windows = Words(pa.array([f"the common phrase own{number}" for number in range(100)])).windows(3)
     sent, salt = choose_and_salt(windows, np.arange(100))

@@ -61,7 +61,12 @@ def test_job_matches_sql_and_beats_the_root_on_held_out_texts(spark, medium_dir)
     assert base < tree < 0
 
 
-@pytest.mark.parametrize("costs", [Costs(), Costs(hot_share=0.02, wave_size=1), Costs(hot_share=1, filter_bytes=8)])
+@pytest.mark.parametrize("costs", [
+    Costs(),
+    Costs(hot_share=0.02, wave_size=1),
+    Costs(hot_share=1, filter_bytes=8),
+    Costs(hot_share=1, filter_bytes=8, text_per_bucket=1000, fan_out=2),
+])
 def test_scores_equal_the_definition_at_any_cost(spark, costs):
     draw, phrases = random.Random(0), ["a b c d", "e b c f", "g c h", "i", "j", "k", "a b c d"]
     texts = [" ".join(draw.choices([*phrases, f"rare{no % 150}"], k=draw.randint(0, 9))) for no in range(300)]
