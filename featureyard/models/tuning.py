@@ -21,6 +21,9 @@ from featureyard.plans.housing import CATEGORY_INPUTS, LABEL
 from featureyard.session import checkpoint, side_by_side
 from featureyard.sources.files import Folder
 
+# A long candidate stores its trees this often, so a stop costs it no more than these.
+TREES_PER_SAVE = 250
+
 
 class Grid(NamedTuple):
     depths: Sequence[int]
@@ -55,43 +58,70 @@ class FoldScore(NamedTuple):
 
 
 class SearchLog:
-    """The scores of a search, one small file per candidate and fold. A folder serves one build of the features.
+    """The scores of a search, one small file per candidate and fold, and trees from which it can go on.
 
-    A score is written whole or not at all, and after the trees that it names. So whatever a stopped run left counts.
+    A folder serves one build of the features. An entry is written whole or not at all, and after the trees that it
+    names. So whatever a stopped run left counts.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
     def has(self, candidate: Boosting, fold: int) -> bool:
-        return self.folder.has(self._name(candidate, fold))
+        return self.folder.has(self._score_file(candidate, fold))
 
     def score(self, candidate: Boosting, fold: int) -> FoldScore:
-        entry = self.folder.read_json(self._name(candidate, fold))
+        entry = self.folder.read_json(self._score_file(candidate, fold))
         return FoldScore(candidate, fold, entry["rows"], entry["r2"])
 
-    def ensemble(self, candidate: Boosting, fold: int) -> Ensemble | None:
-        saved = self.folder.read_json(self._name(candidate, fold))["trees"]
-        return saved and Ensemble.load(Folder(self.folder.spark, self.folder / saved))
+    def record(self, score: FoldScore) -> None:
+        self.folder.write_json(self._score_file(score.candidate, score.fold), {"rows": score.rows, "r2": score.r2})
+
+    def keep(self, candidate: Boosting, fold: int, ensemble: Ensemble) -> None:
+        """Store trees for every candidate that differs from this one in its length alone."""
+        line, entry, saved = self._line(candidate, fold), f"{len(ensemble.trees)}.json", uuid.uuid4().hex
+        if not line.has(entry):
+            ensemble.save(Folder(line.spark, line / saved))
+            line.write_json(entry, saved)
 
-    def record(self, score: FoldScore, ensemble: Ensemble | None = None) -> None:
-        """Keep a score, and the trees behind it if a longer candidate is to go on from them."""
-        saved = ensemble and f"trees/{uuid.uuid4().hex}"
-        if ensemble:
-            ensemble.save(Folder(self.folder.spark, self.folder / saved))
-        entry = {"rows": score.rows, "r2": score.r2, "trees": saved}
-        self.folder.write_json(self._name(score.candidate, score.fold), entry)
+    def head_start(self, candidate: Boosting, fold: int, at_hand: Ensemble | None) -> Ensemble | None:
+        """The longest start of a candidate that there is, stored or ``at_hand``."""
+        line, fewest = self._line(candidate, fold), len(at_hand.trees) + 1 if at_hand else 0
+        lengths = [int(name.removesuffix(".json")) for name in line.names() if name.endswith(".json")]
+        if useful := [length for length in lengths if fewest <= length <= candidate.trees]:
+            return Ensemble.load(Folder(line.spark, line / line.read_json(f"{max(useful)}.json")))
+        return at_hand
+
+    def _line(self, candidate: Boosting, fold: int) -> Folder:
+        settings = {name: value for name, value in candidate._asdict().items() if name != "trees"}
+        return Folder(self.folder.spark, self.folder / f"trees/{_spelled(**settings, fold=fold)}")
 
     @staticmethod
-    def _name(candidate: Boosting, fold: int) -> str:
-        return "-".join(f"{name}_{value!r}" for name, value in {**candidate._asdict(), "fold": fold}.items()) + ".json"
+    def _score_file(candidate: Boosting, fold: int) -> str:
+        return f"{_spelled(**candidate._asdict(), fold=fold)}.json"
+
+
+def _spelled(**settings: float) -> str:
+    return "-".join(f"{name}_{value!r}" for name, value in settings.items())
+
+
+def grow(rows: DataFrame, candidate: Boosting, fold: int, log: SearchLog, at_hand: Ensemble | None = None) -> Ensemble:
+    """Boost a candidate from the longest start that there is, and store its trees every ``TREES_PER_SAVE``."""
+    ensemble = log.head_start(candidate, fold, at_hand)
+    saves = len(ensemble.trees) // TREES_PER_SAVE if ensemble else 0
+    for trees in range((saves + 1) * TREES_PER_SAVE, candidate.trees, TREES_PER_SAVE):
+        ensemble = boost(rows, LABEL, candidate._replace(trees=trees), ensemble)
+        if len(ensemble.trees) < trees:
+            return ensemble
+        log.keep(candidate, fold, ensemble)
+    return boost(rows, LABEL, candidate, ensemble)
 
 
 def cross_validate(train: DataFrame, grid: Grid, log: SearchLog, patience: int = 0) -> list[FoldScore]:
     """Score every candidate on every fold, with everything, category levels too, learned from the other folds.
 
     Only what ``log`` lacks is computed. A shorter boosted model is the start of a longer one, so each candidate goes
-    on from the trees of the one before it, also after a stop.
+    on from the trees of the one before it, or after a stop from those that it stored last.
     """
     lines = grid.lines(patience)
     side_by_side(train.sparkSession, [partial(_score_fold, train, lines, fold, log) for fold in range(FOLDS)])
@@ -113,13 +143,13 @@ def _score_fold(train: DataFrame, lines: Sequence[Sequence[Boosting]], fold: int
 
     def score_line(line: Sequence[Boosting]) -> None:
         ensemble = None
-        for shorter, candidate in zip([None, *line], line):
+        for candidate in line:
             if candidate in missing:
-                if shorter and shorter not in missing:
-                    ensemble = log.ensemble(shorter, fold) or ensemble
-                ensemble = boost(seen, LABEL, candidate, ensemble)
+                ensemble = grow(seen, candidate, fold, log, ensemble)
+                if candidate != line[-1]:
+                    log.keep(candidate, fold, ensemble)
                 r2 = 1 - staged_errors(ensemble.model(), unseen, LABEL)[-1] / variance
-                log.record(FoldScore(candidate, fold, rows, r2), None if candidate == line[-1] else ensemble)
+                log.record(FoldScore(candidate, fold, rows, r2))
 
     side_by_side(train.sparkSession, [partial(score_line, line) for line in lines], limit=2)
 

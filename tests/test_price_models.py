@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from featureyard.jobs import housing, price_models, valuation
 from featureyard.jobs.price_models import MODEL_NAMES, PriceTrainer
 from featureyard.models import tuning
-from featureyard.models.boosting import Boosting, boost
+from featureyard.models.boosting import Boosting, boost, staged_errors
 from featureyard.models.price import PriceModel, fit_boosted
+from featureyard.models.training import with_vector
 from featureyard.operators.metrics import regression_metrics
 from featureyard.plans.housing import CATEGORY_INPUTS, NUMBER_INPUTS, inputs_and_labels
+from featureyard.sources.files import Folder
 from featureyard.sources.registry import UnknownModel
 from featureyard.sources.tables import read_table
 from featureyard.workspace import Workspace
@@ -148,6 +150,33 @@ def test_a_stopped_search_goes_on_where_it_was_and_gives_the_same_table(spark, s
     assert len(grown) == 10
 
 
+def test_a_candidate_that_is_stopped_halfway_keeps_most_of_its_trees(spark, tmp_path, monkeypatch):
+    seen = with_vector(spark.range(200, numPartitions=1).selectExpr("id", "sin(id / 9) AS price"), ["id"])
+    log, candidate, grown, most_trees = tuning.SearchLog(Folder(spark, str(tmp_path))), Boosting(2, 7, 0.5), [], 5
+
+    def watched(rows, label, boosting, start):
+        if boosting.trees > most_trees:
+            raise InterruptedError
+        grown.append((len(start.trees) if start else 0, boosting.trees))
+        return boost(rows, label, boosting, start)
+
+    def errors(boosting, fold=0):
+        grown.clear()
+        return staged_errors(tuning.grow(seen, boosting, fold, log).model(), seen, "price")
+
+    monkeypatch.setattr(tuning, "TREES_PER_SAVE", 2)
+    monkeypatch.setattr(tuning, "boost", watched)
+    with pytest.raises(InterruptedError):
+        errors(candidate)
+    assert grown == [(0, 2), (2, 4)]
+
+    most_trees, unbroken = 7, staged_errors(boost(seen, "price", candidate).model(), seen, "price")
+    assert errors(candidate) == pytest.approx(unbroken) and grown == [(4, 6), (6, 7)]
+    assert errors(candidate._replace(trees=3)) == pytest.approx(unbroken[:4]) and grown == [(2, 3)]
+    for other, fold in [(Boosting(2, 2, 0.5), 1), (Boosting(2, 2, 0.25), 0)]:
+        assert errors(other, fold) and grown == [(0, 2)]
+
+
 def test_the_error_curve_is_that_of_the_registered_model(spark, small_dir, workspace):
     for trees in (1, 4):
         price_models.train_numeric_price_model(spark, small_dir, workspace.root, boosting=Boosting(3, trees, 0.1))
