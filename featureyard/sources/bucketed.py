@@ -20,11 +20,23 @@ from pyspark.sql.types import StructType
 from featureyard.operators.keyed import latest_groups
 from featureyard.sources.files import Folder
 
-# The setting that gives keyed tables so many buckets from their next whole write on.
+# The setting that fixes the number of buckets of keyed tables, where 0 keeps them plain. Otherwise their size decides.
 KEY_BUCKETS = "spark.featureyard.keyBuckets"
+BUCKET_BYTES = 128 << 20
+# The largest power of two that Spark allows by default.
+MAX_BUCKETS = 1 << 16
 # Up to this many keys are named in the scan. More would touch nearly every bucket anyway.
 MAX_NAMED_KEYS = 10_000
 
+# Spark ends the name of a bucket's file with its number. This is null for any other name, and such a file is read.
+_BUCKET_OF_FILE = "try_cast(regexp_extract(_metadata.file_name, '_([0-9]+)[.][^_]*$', 1) AS bigint)"
+
+
+def bucket_count(spark: SparkSession, table_bytes: int) -> int:
+    """The power of two that gives a bucket at most ``BUCKET_BYTES``, or 0 if one would hold the whole table."""
+    doublings = (max(table_bytes - 1, 0) // BUCKET_BYTES).bit_length()
+    return int(spark.conf.get(KEY_BUCKETS, str(min(1 << doublings, MAX_BUCKETS) if doublings else 0)))
+
 
 @dataclass(frozen=True)
 class Bucketed:
@@ -53,9 +65,7 @@ class Bucketed:
             rows = spark.table(name)
 
         if for_keys is not None:
-            wanted = for_keys.select(self._hash(schema)).distinct().take(MAX_NAMED_KEYS + 1)
-            if len(wanted) <= MAX_NAMED_KEYS:
-                rows = rows.where(f"_key IN ({', '.join(f'{value}L' for (value,) in wanted) or 'NULL'})")
+            rows = self._narrowed(rows, for_keys.select(self._hash(schema).alias("_key")))
         if not updates:
             return rows.drop("_key")
 
@@ -66,6 +76,16 @@ class Bucketed:
         kept = rows.join(replaced, (F.col("_key") == F.col("_fresh_hash")) & same_key, "left_anti")
         return kept.drop("_key").unionByName(fresh)
 
+    def _narrowed(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Name a few keys in the scan, and their files too: Spark prunes buckets only in plans that join on them."""
+        wanted = keys.distinct().select("_key", F.pmod(F.hash("_key"), F.lit(self.buckets))).take(MAX_NAMED_KEYS + 1)
+        if not wanted:
+            return rows.limit(0)
+        if len(wanted) > MAX_NAMED_KEYS:
+            return rows
+        hashes, buckets = (", ".join(f"{value}L" for value in set(values)) for values in zip(*wanted))
+        return rows.where(f"_key IN ({hashes}) AND coalesce({_BUCKET_OF_FILE} IN ({buckets}), true)")
+
     def _hash(self, schema: StructType) -> Column:
         return F.xxhash64(*[F.col(name).cast(schema[name].dataType) for name in self.key])
 

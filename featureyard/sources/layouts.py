@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featureyard.sources.bucketed import KEY_BUCKETS, Bucketed
+from featureyard.sources.bucketed import Bucketed, bucket_count
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,19 @@ SEMICOLONS = Delimited(";")
 KEY_LIST = Delimited(";", keep_empty_text=True)
 
 
-def layout_for(spark: SparkSession, layout: Layout, key: Sequence[str]) -> Layout:
-    """Plain Parquet with a key becomes ``Bucketed`` in a session that sets a number of buckets."""
-    buckets = int(spark.conf.get(KEY_BUCKETS, "0"))
-    return Bucketed(list(key), buckets) if key and buckets and layout == PARQUET else layout
+def description_of(layout: Layout) -> dict:
+    return {"layout": type(layout).__name__, "layout_settings": asdict(layout)}
+
+
+def described_by(description: Mapping) -> Layout:
+    return LAYOUTS[description["layout"]](**description["layout_settings"])
+
+
+def layout_for(spark: SparkSession, layout: Layout, key: Sequence[str], table_bytes: Callable[[], int]) -> Layout:
+    """The layout for a whole table. Plain Parquet with a key becomes ``Bucketed`` once it is large enough to gain."""
+    buckets = bucket_count(spark, table_bytes()) if key and layout == PARQUET else 0
+    return Bucketed(list(key), buckets) if buckets else layout
+
+
+def buckets_of(layout: Layout) -> int:
+    return layout.buckets if isinstance(layout, Bucketed) else 0

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 from featureyard.operators.keyed import latest_groups, replace_groups
 from featureyard.sources.bucketed import Bucketed
 from featureyard.sources.files import Folder
-from featureyard.sources.layouts import LAYOUTS, PARQUET, Layout, layout_for
+from featureyard.sources.layouts import PARQUET, Layout, buckets_of, described_by, description_of, layout_for
 
 # A table never consists of more folders than this, which bounds the work of reading it.
 MAX_UPDATES = 16
@@ -44,14 +43,14 @@ class StoredTable:
 
     Without a ``key`` the parts add rows. With one, a part replaces all earlier rows of the keys it holds, so an
     update writes only what changed. A part that turns out empty is not counted. The marker records schema, key
-    and layout, so only writers need to give them.
+    and layout, so only writers need to give them. An update rewrites a keyed table that has outgrown its buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Layout = PARQUET) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.key = list(key)
-        self.layout = layout_for(spark, layout, key)
+        self.layout = layout
 
     def exists(self) -> bool:
         return any(map(self._is_complete, self._writes()))
@@ -74,7 +73,7 @@ class StoredTable:
     def _combined(self, paths: Sequence[str], for_keys: DataFrame | None = None) -> DataFrame:
         first, marker = (Folder(self.spark, paths[at]).read_json(_MARKER) for at in (0, -1))
         schema, key = StructType.fromJson(marker["schema"]), marker["key"]
-        layout = LAYOUTS[first["layout"]](**first["layout_settings"])
+        layout = described_by(first)
         if isinstance(layout, Bucketed):
             return layout.read_updated(self.spark, paths, schema.toNullable(), for_keys)
         if not key or len(paths) == 1:
@@ -90,7 +89,11 @@ class StoredTable:
     def add(self, df: DataFrame, label: str | None = None) -> None:
         """Add a part, unless ``label`` was written before. The table is created if it is absent."""
         self._write(df, "part", label)
-        if len(current := self._current()) > MAX_UPDATES:
+        current = self._current()
+        base = described_by(self.folder.read_json(f"{current[0].name}/{_MARKER}"))
+        if buckets_of(self._whole_layout(current)) > buckets_of(base):
+            self.compact()
+        elif len(current) > MAX_UPDATES:
             self._merge_newest(current)
 
     def compact(self) -> None:
@@ -112,19 +115,18 @@ class StoredTable:
             return
         number = max((write.number for write in self._writes()), default=0) + 1
         path = self.folder / (f"{number:08d}-{kind}" + (f"-{label}" if label else ""))
-        self.layout.write(df, path)
+        is_update = kind != "whole" and self.exists()
+        layout = self.layout if is_update else self._whole_layout(self._current())
+        layout.write(df, path)
 
-        is_update = kind == "part" and self.exists()
-        if is_update and self.layout.read(self.spark, [path], df.schema).isEmpty():
+        if is_update and kind == "part" and layout.read(self.spark, [path], df.schema).isEmpty():
             return
-        marker = {
-            "schema": df.schema.jsonValue(),
-            "key": self.key,
-            "layout": type(self.layout).__name__,
-            "layout_settings": asdict(self.layout),
-        }
+        marker = {"schema": df.schema.jsonValue(), "key": self.key, **description_of(layout)}
         Folder(self.spark, path).write_json(_MARKER, marker)
 
+    def _whole_layout(self, current: Sequence[_Write]) -> Layout:
+        return layout_for(self.spark, self.layout, self.key, lambda: sum(self.folder.size(one.name) for one in current))
+
     def _writes(self) -> list[_Write]:
         found = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
         return [_Write(match[0], int(match[1]), match[2], match[3]) for match in found]

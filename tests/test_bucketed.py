@@ -1,12 +1,16 @@
 """Keyed tables in buckets. The rows are made up."""
 
 import math
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from featureyard.session import small_table
-from featureyard.sources.bucketed import KEY_BUCKETS
-from featureyard.sources.stored import StoredTable
+from featureyard.sources import bucketed
+from featureyard.sources.bucketed import BUCKET_BYTES, KEY_BUCKETS, MAX_BUCKETS, bucket_count
+from featureyard.sources.files import Folder
+from featureyard.sources.stored import MAX_UPDATES, StoredTable
 from featureyard.streaming.flowers import stream_flower_upserts
 from featureyard.streaming.listings import stream_sales_refresh
 from tests.support import assert_matches_statement, column, later, listing_html, read_arrow, rows
@@ -35,6 +39,54 @@ def test_updates_never_shuffle_the_base_and_a_key_opens_one_bucket(session, tmp_
     assert rows(narrowed.where("value = 'old'")) == [(8, "old")] and not session.catalog.listTables()
 
 
+def buckets_by_write(table):
+    markers = [Folder(table.spark, path).read_json("_table.json") for path in table.paths()]
+    return [marker["layout_settings"].get("buckets") for marker in markers]
+
+
+def test_the_number_of_buckets_follows_the_size_unless_the_session_fixes_it(spark, session):
+    sizes = [0, BUCKET_BYTES, BUCKET_BYTES + 1, 4 * BUCKET_BYTES, 5 * BUCKET_BYTES, 10**14]
+    assert [bucket_count(spark, size) for size in sizes] == [0, 0, 2, 4, 8, MAX_BUCKETS]
+    assert {bucket_count(session, size) for size in sizes} == {5}
+    session.conf.set(KEY_BUCKETS, 0)
+    assert {bucket_count(session, size) for size in sizes} == {0}
+
+
+def test_a_growing_table_moves_into_ever_more_buckets_by_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", 100_000)
+    table = StoredTable(spark, str(tmp_path), ["id"])
+
+    def load(number, first, last):
+        fresh = spark.range(first, last, numPartitions=1).selectExpr("id", "sha2(string(id), 256) AS filler")
+        table.add(fresh.selectExpr("*", f"{number} AS load"), f"load{number}")
+        return buckets_by_write(table)
+
+    assert load(1, 0, 100) == [None]
+    assert load(2, 50, 2000) == [2]
+    assert load(3, 7, 8) == load(2, 50, 2000) == [2, None]
+    assert load(4, 2000, 8000) == [8]
+    assert rows(table.read().groupBy("load").count()) == [(1, 49), (2, 1950), (3, 1), (4, 6000)]
+
+    # The other buckets are made unreadable for the test, so a lookup that opened one would fail.
+    files = Path(table.paths()[0]).glob("*.parquet")
+    others = [file for file in files if 7 not in pq.read_table(file)["id"].to_pylist()]
+    for file in others:
+        file.write_bytes(b"no Parquet")
+    assert len(others) == 7 and rows(table.read(for_keys=spark.range(7, 8)), "id", "load") == [(7, 3)]
+    assert table.read(for_keys=spark.range(0)).isEmpty()
+
+
+def test_updates_stay_plain_files_and_merge_without_touching_the_buckets(session, tmp_path):
+    table = StoredTable(session, str(tmp_path), ["id"])
+    table.publish(session.range(5000).selectExpr("id", "sha2(string(id), 256) AS value"))
+    for number in range(MAX_UPDATES):
+        table.add(session.range(number, 30, numPartitions=1).selectExpr("id", f"'{number}' AS value"))
+        if not number:
+            assert len(list(Path(table.paths()[-1]).glob("*.parquet"))) == 1
+    assert buckets_by_write(table) == [5, None] and table.read().count() == 5000
+    assert rows(table.read().where("id < 30")) == [(key, str(min(key, MAX_UPDATES - 1))) for key in range(30)]
+
+
 def test_odd_keys_are_replaced_whichever_session_wrote_them(spark, session, tmp_path):
     keys = [(None, None), (None, 1.0), (1.0, None), (0.0, math.nan), (2.0, 2.0)]
 
