@@ -187,7 +187,7 @@ def _planes(entries: np.ndarray) -> bytes:
     """The bits in which each entry differs from the one before, byte by byte. Most bytes are then long zero runs."""
     changes = entries.copy()
     changes[:, 1:] ^= entries[:, :-1]
-    return changes.view(np.uint8).reshape(*entries.shape, 8).transpose(0, 2, 1).tobytes()
+    return changes.view(np.uint8).reshape(*entries.shape, 8).transpose(0, 2, 1).copy().tobytes()
 
 
 def _unpack(parcels: pa.Table) -> np.ndarray:

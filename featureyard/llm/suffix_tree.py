@@ -31,10 +31,11 @@ from featureyard.llm.arrays import (
     as_lists,
     as_struct,
     mix,
-    number_values,
     offsets_of,
     owners_of,
+    portions,
     ranges,
+    runs,
     tally,
     text_function,
 )
@@ -52,9 +53,11 @@ END = 0
 # What one use of an n-gram adds to a text's known tokens, to its log10 probability by the root as against an unknown
 # word, to the tree's gain over the root, and to the lengths of its states.
 _TERMS = ("known", "root_gain", "tree_gain", "depth")
-# The keys of a text's n-grams are several times its size. So large inputs are shuffled in up to this many waves, each
-# of which frees its files before the next starts. Scoring adds waves as the tree outgrows its filter.
+# The keys of a text's n-grams are several times its size. So large inputs are scored in up to this many waves, each
+# of which frees its files before the next starts. More are added as the tree outgrows its filter.
 _WAVES, _EXTRA_WAVES = 2, 4
+# Keys are made from this much text at a time, so that their arrays stay in the processor's cache.
+_TEXT_PER_STEP = MEGABYTE // 8
 
 
 class TreeSettings(NamedTuple):
@@ -118,8 +121,9 @@ class WordModel:
     def _sums(self, texts: DataFrame, costs: Costs) -> DataFrame:
         """The tokens of each document, and the sums of the terms of all its n-grams."""
         is_hot = F.col("count") >= costs.hot_share * self.train_tokens
-        hot = self.grams.where(is_hot).select("key", *_TERMS).toArrow().to_pandas().set_index("key")
-        reader = _Reader(self.max_depth, KeyFilter.of(self.grams, costs.filter_bytes), hot)
+        hot = self.grams.where(is_hot).select("key", *_TERMS).toArrow()
+        hot_keys, hot_terms = pd.Index(hot["key"].to_numpy()), np.column_stack([hot[name] for name in _TERMS])
+        reader = _Reader(self.max_depth, KeyFilter.of(self.grams, costs.filter_bytes), hot_keys, hot_terms)
         terms = ", ".join(f"{name}: double" for name in _TERMS)
         read = text_function(reader.read, f"struct<n_tokens: bigint, {terms}, others: array<bigint>>")
 
@@ -144,19 +148,24 @@ class _Reader(NamedTuple):
 
     max_depth: int
     stored: KeyFilter
-    hot: pd.DataFrame
+    hot_keys: pd.Index
+    hot_terms: np.ndarray
 
     def read(self, texts: pa.Array) -> pa.Array:
         """Per text: its tokens, the sums over its hot n-grams, and the keys of the ``others`` that may be stored."""
+        return pa.concat_arrays([self._read_step(step) for step in _steps(texts)])
+
+    def _read_step(self, texts: pa.Array) -> pa.Array:
         levels, sizes = _gram_keys(texts, self.max_depth + 1)
-        keys = np.delete(np.stack(levels, axis=1), offsets_of(sizes)[:-1], axis=0).ravel()
-        at = np.flatnonzero(self.stored.passes(keys))
-        keys, owners = keys[at], owners_of(sizes - 1)[at // len(levels)]
-        numbers = self.hot.index.get_indexer(keys)
+        passes = np.stack([self.stored.passes(level) for level in levels], axis=1)
+        passes[offsets_of(sizes)[:-1]] = False
+        at = np.flatnonzero(passes)
+        keys, owners = np.stack(levels, axis=1).take(at), owners_of(sizes)[at // len(levels)]
+        numbers = self.hot_keys.get_indexer(keys)
         is_hot = numbers >= 0
         others = as_lists(keys[~is_hot], np.bincount(owners[~is_hot], minlength=len(texts)))
-        numbers, owners = numbers[is_hot], owners[is_hot]
-        sums = [np.bincount(owners, self.hot[name].to_numpy()[numbers], len(texts)).astype(float) for name in _TERMS]
+        terms, owners = self.hot_terms.take(numbers[is_hot], axis=0), owners[is_hot]
+        sums = [np.bincount(owners, term, len(texts)).astype(float) for term in terms.T]
         return as_struct(n_tokens=sizes - 1, **dict(zip(_TERMS, sums)), others=others)
 
 
@@ -171,15 +180,13 @@ def fit_word_model(docs: DataFrame, settings: TreeSettings = TreeSettings(), cos
     counter = _Counter(texts, bucket_count(texts, costs.text_per_bucket), costs.fan_out)
     with Scratch(docs.sparkSession) as scratch:
         words = scratch.table(counter.words())
-        total = _uses(words)
+        total = words.agg(F.sum("count")).first()[0] or 0
         root_mass = total + 0.5 * (words.count() + 1)
 
         def next_level(shorter: DataFrame, length: int) -> DataFrame:
-            parts = KeyFilter.of(shorter, costs.filter_bytes)
-            waves = parts_of(_uses(shorter), max(parts_of(total, _WAVES), costs.wave_size))
-            found = (counter.grams(length, parts, settings.min_count, no, waves) for no in range(waves))
+            found = counter.grams(length, KeyFilter.of(shorter, costs.filter_bytes), settings.min_count)
             with Scratch(docs.sparkSession) as counts:
-                return scratch.table(_smoothed(_union(map(counts.table, found)), shorter, settings.smoothing))
+                return scratch.table(_smoothed(counts.table(found), shorter, settings.smoothing))
 
         by_root = {"suffix": F.lit(None).cast("bigint"), "probability": (F.col("count") + 0.5) / root_mass}
         levels = [words.where(F.col("count") >= settings.min_count).withColumns(by_root)]
@@ -191,8 +198,8 @@ def fit_word_model(docs: DataFrame, settings: TreeSettings = TreeSettings(), cos
         return WordModel(settle(_summed(terms, "key", "count").fillna(0.0)), settings.max_depth, total, root_mass)
 
 
-def _uses(grams: DataFrame) -> int:
-    return grams.agg(F.sum("count")).first()[0] or 0
+def _steps(texts: pa.Array) -> list[pa.Array]:
+    return [texts[rows] for rows in portions(texts, _TEXT_PER_STEP)]
 
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
@@ -222,6 +229,10 @@ def _key_of(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return mix(~prefixes) + suffixes
 
 
+def _suffix_of(keys: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
+    return keys - mix(~prefixes)
+
+
 class _Counter(NamedTuple):
     """Counts over all texts.
 
@@ -236,62 +247,66 @@ class _Counter(NamedTuple):
     def words(self) -> DataFrame:
         """The ``key`` and ``count`` of every token."""
 
+        def tokens_of(step: pa.Array) -> np.ndarray:
+            (tokens,), sizes = _gram_keys(step, 1)
+            return np.delete(tokens, offsets_of(sizes)[:-1])
+
         def partial_counts(_: np.ndarray, portion: pa.Array) -> np.ndarray:
-            (tokens,), sizes = _gram_keys(portion, 1)
-            return np.stack(tally(np.delete(tokens, offsets_of(sizes)[:-1])))
+            return np.stack(tally(np.concatenate([tokens_of(step) for step in _steps(portion)])))
+
+        def totals(entries: np.ndarray) -> pa.Table:
+            return pa.table(list(_added_up(entries)), ["key", "count"])
 
-        return self._added_up(partial_counts, lambda entries: entries[0], [], least=1)
+        return self._sent(partial_counts).receive(totals, "key bigint, count bigint")
 
-    def grams(self, length: int, shorter: KeyFilter, least: int, wave: int, waves: int) -> DataFrame:
-        """One wave's n-grams of ``length`` that occur at least ``least`` times, with the keys of their shorter parts.
+    def grams(self, length: int, shorter: KeyFilter, least: int) -> DataFrame:
+        """The n-grams of ``length`` that occur at least ``least`` times, with the keys of their two shorter parts.
 
         Both parts of such an n-gram are at least as frequent, so one with a part that fails ``shorter`` is not sent.
         """
-        bucket_bits = self.buckets - 1
 
-        def partial_counts(_: np.ndarray, portion: pa.Array) -> np.ndarray:
-            (*_, parts), sizes = _gram_keys(portion, length - 1)
+        def uses_in(step: pa.Array) -> np.ndarray:
+            (*_, parts), sizes = _gram_keys(step, length - 1)
             is_frequent = shorter.passes(parts)
             ends = np.flatnonzero(is_frequent & np.roll(is_frequent, 1) & (ranges(0, sizes) >= length - 1))
-            keys = _key_of(parts[ends - 1], parts[ends])
-            is_due = (keys >> 32) % waves == wave
-            ends, keys = ends[is_due], keys[is_due]
-            examples, counts = _totals(keys)
-            return np.stack([keys[examples] & bucket_bits, parts[ends[examples] - 1], parts[ends[examples]], counts])
-
-        return self._added_up(partial_counts, lambda entries: _key_of(*entries[1:3]), ["prefix", "suffix"], least)
-
-    def _added_up(
-        self,
-        partial_counts: Callable[[np.ndarray, pa.Array], np.ndarray],
-        keys_of: Callable[[np.ndarray], np.ndarray],
-        fields: Sequence[str],
-        least: int,
-    ) -> DataFrame:
-        """``key``, ``fields`` and a ``count`` of at ``least`` so much, from entries of bucket, fields and count."""
-        names = ["key", *fields, "count"]
-
-        def merged(entries: np.ndarray, least: int = 1) -> np.ndarray:
-            examples, counts = _totals(keys_of(entries), entries[-1])
-            return np.vstack([entries[:-1].take(examples[counts >= least], axis=1), counts[counts >= least]])
+            prefixes = parts[ends - 1]
+            return np.stack([_key_of(prefixes, parts[ends]), prefixes, np.ones_like(ends)])
 
-        def on_the_way(entries: np.ndarray, reached: int) -> np.ndarray:
-            return merged(entries) if reached > 1 else entries
+        def partial_counts(_: np.ndarray, portion: pa.Array) -> np.ndarray:
+            return _added_up(np.hstack([uses_in(step) for step in _steps(portion)]))
 
         def totals(entries: np.ndarray) -> pa.Table:
-            entries = merged(entries, least)
-            return pa.table([keys_of(entries), *entries[1:]], names)
+            keys, prefixes, counts = _added_up(entries, least)
+            return pa.table({"key": keys, "prefix": prefixes, "suffix": _suffix_of(keys, prefixes), "count": counts})
 
-        parcels = Parcels.from_documents(self.texts, partial_counts, self.buckets, self.fan_out, on_the_way)
-        return parcels.receive(totals, ", ".join(f"{name} bigint" for name in names))
+        return self._sent(partial_counts).receive(totals, "key bigint, prefix bigint, suffix bigint, count bigint")
 
-
-def _totals(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key, one place where it occurs and the sum of its counts."""
-    distinct, numbers = number_values(keys)
-    examples = np.empty(len(distinct), np.int64)
-    examples[numbers] = np.arange(len(keys))
-    return examples, np.bincount(numbers, counts).astype(np.int64)
+    def _sent(self, partial_counts: Callable[[np.ndarray, pa.Array], np.ndarray]) -> Parcels:
+        def on_the_way(entries: np.ndarray, reached: int) -> np.ndarray:
+            return _added_up(entries) if reached > 1 else entries
+
+        return Parcels.from_documents(self.texts, partial_counts, self.buckets, self.fan_out, on_the_way)
+
+
+def _added_up(entries: np.ndarray, least: int = 1) -> np.ndarray:
+    """One entry per key, the first field, whose counts in the last field add up to at ``least`` so much."""
+    order = _order_of(entries[0])
+    starts = runs(entries[0][order])[0]
+    counts = np.diff(offsets_of(entries[-1][order])[np.append(starts, len(order))])
+    totals = entries.take(order[starts[counts >= least]], axis=1)
+    totals[-1] = counts[counts >= least]
+    return totals
+
+
+def _order_of(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` for hashes, several times faster: a plain sort of their high bits with the places in the low ones."""
+    low_bits = (1 << len(keys).bit_length()) - 1
+    order = keys & ~low_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= low_bits
+    nearly = keys[order]
+    return order[np.argsort(nearly, kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order
 
 
 def _smoothed(followers: DataFrame, shorter: DataFrame, smoothing: float) -> DataFrame:

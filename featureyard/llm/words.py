@@ -42,7 +42,11 @@ class Words:
         return len(self.starts)
 
     def hashes(self) -> np.ndarray:
-        return hash_slices(self.data, self.starts, self.ends)
+        """``hash_slices`` of the words. Most have one block of eight bytes, so only the others are cut into blocks."""
+        sizes = self.ends - self.starts
+        hashes, long = _block_terms(self.data, self.starts, sizes), np.flatnonzero(sizes > 8)
+        hashes[long] += hash_slices(self.data, self.starts[long] + 8, self.ends[long])
+        return hashes
 
     def windows(self, width: int, whole_if_short: bool = False) -> Windows:
         """Every ``width`` consecutive words of a text. With ``whole_if_short`` fewer words make one window too."""
@@ -78,15 +82,18 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each slice of ``data``, computed eight bytes at a time."""
-    padded = np.append(data, np.zeros(8, np.uint8))
-    eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))
     blocks = (ends - starts + 7) >> 3
     at = np.repeat(starts, blocks) + 8 * ranges(0, blocks)
-    left = np.repeat(ends, blocks) - at
-    terms = mix(mix(eight_bytes[at] & _LOW_BYTES[np.minimum(left, 8)]) + left)
+    terms = _block_terms(data, at, np.repeat(ends, blocks) - at)
     return np.diff(offsets_of(terms)[offsets_of(blocks)])
 
 
+def _block_terms(data: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """What the block ``at`` each place adds to the hash of a slice that has so many bytes ``left`` from there."""
+    eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    return mix(mix(eight_bytes[at] & _LOW_BYTES[np.minimum(left, 8)]) + left)
+
+
 def hash_windows(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive values."""
     count = max(len(values) - width + 1, 0)

@@ -17,7 +17,7 @@ from featureyard.llm.parcels import Parcels
 from featureyard.llm.scratch import _CLEAN_UP_SHUFFLES, Scratch, _freeing_shuffles
 from featureyard.llm.shared_windows import choose_and_salt
 from featureyard.llm.tables import bounded_sample, one_per_id, read_spread
-from featureyard.llm.words import Words
+from featureyard.llm.words import Words, hash_slices
 from featureyard.session import shared_folder, small_table
 from tests.llm.support import documents, plan_of, prose, table, words_of
 from tests.support import rows
@@ -28,6 +28,7 @@ from tests.support import rows
 def test_words_and_windows_are_equal_exactly_when_their_hashes_are(texts):
     words, expected = Words(pa.array(texts, pa.string())[1:]), list(map(words_of, texts[1:]))
     assert words.counts.tolist() == list(map(len, expected))
+    assert words.hashes().tolist() == hash_slices(words.data, words.starts, words.ends).tolist()
     windows = [tuple(text[at : at + 3]) for text in expected if text for at in range(max(len(text) - 2, 1))]
     hashes = words.windows(3, whole_if_short=True).hashes.tolist()
     assert len(set(zip(windows, hashes, strict=True))) == len(set(windows)) == len(set(hashes))

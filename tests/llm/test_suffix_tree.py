@@ -4,11 +4,14 @@ import zlib
 from collections import Counter
 from statistics import mean
 
+import hypothesis
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import strategies as st
 
 from featureyard.llm import jobs, statements
-from featureyard.llm.suffix_tree import Costs, TreeSettings, fit_word_model
+from featureyard.llm.suffix_tree import Costs, TreeSettings, _added_up, fit_word_model
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, table
 from tests.support import column, read_arrow, rows
 
@@ -83,6 +86,14 @@ def test_scores_equal_the_definition_at_any_cost(spark, costs):
     assert column(scores, "mean_depth") == pytest.approx(depths)
 
 
+@hypothesis.settings(deadline=None, database=None)
+@hypothesis.given(st.lists(st.tuples(st.integers(-4, 4) | st.integers(-(2**63), 2**63 - 1), st.integers(1, 2**40))))
+def test_counts_are_added_up_even_if_keys_differ_in_their_low_bits_alone(entries):
+    expected = sum((Counter({key: count}) for key, count in entries), Counter())
+    totals = _added_up(np.array(entries, np.int64).reshape(-1, 2).T, least=3)
+    assert totals.T.tolist() == sorted([key, count] for key, count in expected.items() if count >= 3)
+
+
 def test_a_follower_is_learned_however_small_its_share_of_the_corpus(spark):
     filler = spark.range(100, 700, numPartitions=8).selectExpr("id AS doc_id", "repeat('a ', 10000) AS text")
     docs = documents(spark, ["open sesame"] * 5).select("doc_id", "text").union(filler)
