@@ -16,7 +16,7 @@ from featureyard.plans import audio, transcripts
 from featureyard.session import small_table
 from featureyard.sources.files import Folder
 from featureyard.sources.registry import UnknownModel
-from featureyard.sources.tables import read_table
+from featureyard.sources.tables import read_clips, read_table
 from featureyard.workspace import Workspace
 
 # Models travel to the tasks, so only this many are applied in one pass over the clips.
@@ -96,7 +96,7 @@ def evaluate_speech_models(spark: SparkSession, data_dir: str, work_dir: str | N
     Clips without sound or without a word in their sentence are set aside. Of equally good models the oldest wins.
     """
     workspace = Workspace(spark, work_dir)
-    test = read_table(spark, data_dir, "voice_clips").where(F.col("split_name") == "test")
+    test = read_clips(spark, data_dir, "voice_clips").where(F.col("split_name") == "test")
     clips = usable_clips(workspace, "speech_model_scores", test, _why_unusable())
 
     models, scores = read_table(spark, data_dir, "speech_models"), []

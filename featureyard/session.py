@@ -5,9 +5,12 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,6 +46,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which leaves the work that runs on ``spark`` itself alone."""
+    return _sibling_session(spark, frozenset({**spark.conf.getAll, **settings}.items()))
+
+
+@lru_cache(maxsize=8)
+def _sibling_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    """Sessions are reused, since each may start Python workers of its own."""
+    session = spark.newSession()
+    for name, value in settings - session.conf.getAll.items():
+        # Spark refuses those settings that hold for the whole application anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

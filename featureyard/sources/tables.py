@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featureyard.session import session_with
+
 # The columns of a sales file, in file order. All of them are text.
 SALE_FIELDS = (
     "link", "area", "street_name", "street_no", "sqm", "rooms", "price", "asking_price", "price_change",
@@ -58,6 +60,12 @@ SCHEMAS = {
     ),
 }
 
+# A clip can take megabytes. Left alone, each task decodes 4,096 of them at once and hands Python 64 MB at a time.
+_FEW_CLIPS_AT_ONCE = {
+    "spark.sql.parquet.columnarReaderBatchSize": "8",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -67,6 +75,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_clips(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with sound, of which a task holds a few clips at a time however large the files' row groups are.
+
+    Spark takes batch sizes from the session, so the rows belong to one of their own.
+    """
+    return read_table(session_with(spark, _FEW_CLIPS_AT_ONCE), data_dir, name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The table's files as they arrive."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
