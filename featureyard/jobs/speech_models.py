@@ -76,7 +76,7 @@ def transcribe_clips(
         model_id, supplied = load_speech_model(spark, data_dir, model_id)
         saved = _saved_for_tasks(workspace, supplied)
 
-    clips = read_table(spark, data_dir, corpus).select("clip_id", "audio")
+    clips = read_clips(spark, data_dir, corpus).select("clip_id", "audio")
     usable = usable_clips(workspace, "transcripts", clips, audio.why_no_sound())
     wholes = usable.withColumns({"segment_no": F.lit(-1), "start_sample": F.lit(0)})
     pieces = audio.segments(usable, first=segments).unionByName(wholes) if segments else wholes

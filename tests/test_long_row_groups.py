@@ -38,3 +38,10 @@ def test_clips_are_read_with_the_callers_settings_and_leave_them_alone(spark, co
 
 def test_models_are_evaluated(spark, corpus):
     assert rows(speech_models.evaluate_speech_models(spark, corpus), "clips", "edits") == [(1, 0)]
+
+
+def test_clips_are_transcribed(spark, corpus, workspace):
+    heard = speech_models.transcribe_clips(spark, corpus, workspace.root)
+    expected = [(clip, segment, "a") for clip in (0, 1) for segment in (-1, 0, 1)]
+    assert rows(heard, "clip_id", "segment_no", "transcript") == expected and heard.sparkSession is spark
+    assert workspace.table("transcripts_refused").read().count() == CLIPS - 2
