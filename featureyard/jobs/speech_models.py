@@ -129,7 +129,7 @@ def finetune_speech_model(
     """
     workspace = Workspace(spark, work_dir)
     model_id, supplied = load_speech_model(spark, data_dir, model_id)
-    clips = audio.corpus_splits(read_table(spark, data_dir, "voice_clips"))
+    clips = audio.corpus_splits(read_clips(spark, data_dir, "voice_clips"))
     usable = speech_tuning.with_labels(
         audio.with_frames(usable_clips(workspace, "voice_features", clips, _why_unusable())), supplied.symbols
     )

@@ -45,3 +45,8 @@ def test_clips_are_transcribed(spark, corpus, workspace):
     expected = [(clip, segment, "a") for clip in (0, 1) for segment in (-1, 0, 1)]
     assert rows(heard, "clip_id", "segment_no", "transcript") == expected and heard.sparkSession is spark
     assert workspace.table("transcripts_refused").read().count() == CLIPS - 2
+
+
+def test_a_model_is_tuned(spark, corpus):
+    scores = speech_models.finetune_speech_model(spark, corpus, schedule=Schedule(steps=2, warmup_steps=1))
+    assert rows(scores, "train_step", "clips", "edits") == [(0, 1, 0), (2, 1, 0)]
