@@ -1,30 +1,26 @@
 """Gradient boosting on squared error, with a learning rate that applies to every tree.
 
 MLlib's own booster gives its first tree full weight, so a small rate there means one whole tree and little else. Here
-the model starts from the mean, and MLlib fits one regression tree after another to a residual column. The result is
+the model starts from the mean, and one regression tree after another is fitted to the rows' residuals. The result is
 an ordinary ``GBTRegressionModel`` whose first tree is a single leaf, so it scores, saves and loads like any other.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark import SparkContext
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.operators.splits import SEED
-from featureyard.session import checkpoint
+from featureyard.kernels.histograms import ROOT, Tree
+from featureyard.models.binned import Bins, Residuals, mllib_tree
 from featureyard.sources.files import Folder
 
-TREE_SETTINGS = {"maxBins": 64, "minInstancesPerNode": 10, "seed": SEED}
-# Residuals are stored anew after this many trees, so the cost of a tree does not grow with those before it.
-_TREES_PER_CHECKPOINT = 10
-
 
 class Boosting(NamedTuple):
     """Starting from the mean, each of the ``trees`` corrects the share ``learning_rate`` of the error that is left.
@@ -71,38 +67,61 @@ class Ensemble:
         return _weighted_sum([self.mean, *self.trees[:count]], [1.0] + [self.learning_rate] * count)
 
 
-def boost(rows: DataFrame, label: str, boosting: Boosting, start: Ensemble | None = None) -> Ensemble:
+class Examples:
+    """At least one row with ``features`` and a label, binned once for all ensembles with the same ``patience``."""
+
+    def __init__(self, rows: DataFrame, label: str, patience: int = 0) -> None:
+        first_fold, last_fold = rows.agg(F.min("fold"), F.max("fold")).first() if patience else (0, 0)
+        self.holds_out = first_fold < last_fold
+        is_held_out = F.col("fold") == last_fold if self.holds_out else F.lit(False)
+        residual = F.col(label).cast("double")
+        self._rows = rows.select("features", residual.alias("residual"), is_held_out.alias("held_out"))
+        seen = self._rows.where("NOT held_out")
+        self._count, mean = seen.agg(F.count("*"), F.avg("residual")).first()
+        self._bins = Bins.fit(seen, self._count)
+        self._blocks = self._bins.blocks(self._rows)
+        self._own_trees: dict[str, Tree] = {}
+        self.mean = self.as_model(Tree({}, {ROOT: mean}))
+
+    def as_model(self, tree: Tree) -> DecisionTreeRegressionModel:
+        """A tree that was fitted to these rows, as one that scores any ``features``."""
+        model = DecisionTreeRegressionModel(mllib_tree(tree, self._bins))
+        self._own_trees[model.uid] = tree
+        return model
+
+    def residuals(self, ensemble: Ensemble) -> Residuals:
+        """What an ensemble leaves. Trees from elsewhere may split inside a bin, so they score the rows themselves."""
+        mean, *trees = (self._own_trees.get(model.uid) for model in (ensemble.mean, *ensemble.trees))
+        if not (mean and all(trees)):
+            return Residuals(self._bins, self._bins.blocks(ensemble.residuals(self._rows)), self._count)
+        shrunk = [tree.scaled(ensemble.learning_rate) for tree in trees]
+        return Residuals(self._bins, self._blocks, self._count, [mean, *shrunk])
+
+
+def boost(rows: DataFrame | Examples, label: str, boosting: Boosting, start: Ensemble | None = None) -> Ensemble:
     """Grow an ensemble on at least one row with ``features``, or go on from a shorter one with the same settings.
 
     Early stopping needs a ``fold`` column with two values or more; with a single one, all trees are grown.
     """
     if not 0 < boosting.learning_rate <= 1:
         raise ValueError(f"learning_rate must be above 0 and at most 1, not {boosting.learning_rate}")
-    first_fold, last_fold = rows.agg(F.min("fold"), F.max("fold")).first() if boosting.patience else (0, 0)
-    stops_early = first_fold < last_fold
-    is_held_out = F.col("fold") == last_fold if stops_early else F.lit(False)
-    rows = rows.select("features", F.col(label).alias("residual"), is_held_out.alias("held_out"))
-
-    def held_out_errors(residuals: DataFrame, model: GBTRegressionModel) -> list[float]:
-        return staged_errors(model, residuals.where("held_out"), "residual") if stops_early else []
-
-    def trees_to_add() -> int:
-        limit = min(boosting.trees, ensemble.best_length + boosting.patience) if stops_early else boosting.trees
-        return min(limit - len(ensemble.trees), _TREES_PER_CHECKPOINT)
-
-    if (ensemble := start) is None:
-        mean = _tree_learner(0)(rows)
-        ensemble = Ensemble(mean, [], boosting.learning_rate, held_out_errors(rows, _weighted_sum([mean], [1.0])))
-    rows, fit_tree = ensemble.residuals(rows), _tree_learner(boosting.max_depth)
-    while (count := trees_to_add()) > 0:
-        stored = rows = checkpoint(rows)
-        trees = []
-        for _ in range(count):
-            trees.append(fit_tree(rows))
-            added = _weighted_sum(trees, [boosting.learning_rate] * len(trees))
-            rows = _less(stored, added)
-        errors = held_out_errors(stored, added)
-        ensemble = replace(ensemble, trees=[*ensemble.trees, *trees], errors=[*ensemble.errors, *errors])
+    examples = rows if isinstance(rows, Examples) else Examples(rows, label, boosting.patience)
+
+    def held_out_errors() -> list[float]:
+        return [residuals.held_out_error()] if examples.holds_out else []
+
+    def most_trees() -> int:
+        return min(boosting.trees, ensemble.best_length + boosting.patience) if examples.holds_out else boosting.trees
+
+    ensemble = start or Ensemble(examples.mean, [], boosting.learning_rate, [])
+    with examples.residuals(ensemble) as residuals:
+        if start is None:
+            ensemble = replace(ensemble, errors=held_out_errors())
+        while len(ensemble.trees) < most_trees():
+            tree = residuals.fit_tree(boosting.max_depth)
+            residuals.subtract(tree.scaled(boosting.learning_rate))
+            trees, errors = [*ensemble.trees, examples.as_model(tree)], [*ensemble.errors, *held_out_errors()]
+            ensemble = replace(ensemble, trees=trees, errors=errors)
     return ensemble
 
 
@@ -115,12 +134,6 @@ def staged_errors(model: GBTRegressionModel, rows: DataFrame, label: str) -> lis
 # calls for each tree, so the steps that run once per tree use the JVM objects.
 
 
-def _tree_learner(depth: int) -> Callable[[DataFrame], DecisionTreeRegressionModel]:
-    learner = DecisionTreeRegressor(labelCol="residual", maxDepth=depth, **TREE_SETTINGS)
-    learner._transfer_params_to_java()
-    return lambda rows: DecisionTreeRegressionModel(learner._java_obj.fit(rows.where("NOT held_out")._jdf))
-
-
 def _less(rows: DataFrame, model: GBTRegressionModel) -> DataFrame:
     predicted = DataFrame(model._java_obj.transform(rows._jdf), rows.sparkSession)
     return predicted.selectExpr("features", "residual - prediction AS residual", "held_out")

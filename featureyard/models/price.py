@@ -17,7 +17,8 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.models.boosting import TREE_SETTINGS, Boosting, boost
+from featureyard.models.binned import TREE_SETTINGS
+from featureyard.models.boosting import Boosting, boost
 from featureyard.models.linear import RIDGE, LinearRule
 from featureyard.models.price_inputs import PriceInputs
 from featureyard.operators.keyed import union_tables

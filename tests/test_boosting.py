@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 
+from featureyard.models import binned
 from featureyard.models.boosting import Boosting, Ensemble, boost, staged_errors
 from featureyard.models.training import with_vector
 from featureyard.session import small_table
 from featureyard.sources.files import Folder
-from tests.support import column
+from tests.support import column, count_jobs
 
 DRAW = np.random.default_rng(0)
 POINTS = DRAW.integers(0, 8, (400, 2)).astype(float)
@@ -61,3 +63,25 @@ def test_a_single_fold_is_not_held_out(examples):
 def test_a_rate_outside_its_range_is_refused(examples):
     with pytest.raises(ValueError, match="learning_rate"):
         boost(examples, "y", Boosting(learning_rate=0))
+
+
+def test_a_further_tree_costs_one_job_per_level(spark, examples):
+    few, more = (count_jobs(spark, boost, examples, "y", Boosting(2, trees)) for trees in (1, 5))
+    assert more - few <= 4 * 2
+
+
+@pytest.mark.parametrize("count", [3000, 30_000])
+def test_the_trees_are_those_that_mllib_fits(spark, monkeypatch, count):
+    limits = {"_BLOCK_ROWS": 1, "_MIN_ROWS_PER_TASK": 1000, "_NODES_PER_PASS": 3, "_UPDATES_PER_CHECKPOINT": 2}
+    for name, limit in limits.items():
+        monkeypatch.setattr(binned, name, limit)
+    inputs = "sin(id) AS a", "greatest(cos(id * 7), 0) AS b", "id % 5 AS c", "1 AS d"
+    points = spark.range(count, numPartitions=2).selectExpr("id", *inputs, "exp(a) + b * c + sin(id * id) AS y")
+    points = with_vector(points, "abcd")
+    model, left = boost(points, "y", Boosting(5, 2, 0.5)).model(), points
+    for tree, depth, rate in zip(model.trees, (0, 5, 5), (1, 0.5, 0.5), strict=True):
+        expected = DecisionTreeRegressor(labelCol="y", maxDepth=depth, **binned.TREE_SETTINGS).fit(left)
+        assert tree.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray())
+        left = expected.transform(left).selectExpr("id", "features", f"y - {rate}D * prediction AS y")
+    errors = model.transform(points).selectExpr("id", "y - prediction AS y")
+    assert np.allclose(column(errors, "y"), column(left, "y"), rtol=0, atol=1e-10)
