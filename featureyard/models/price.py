@@ -6,6 +6,7 @@ The training functions take the 'train' rows of ``plans.housing.training_view``.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,16 +14,16 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Model, regression
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.models.binned import TREE_SETTINGS
+from featureyard.models.binned import Bins, Residuals, mllib_tree
 from featureyard.models.boosting import Boosting, boost
 from featureyard.models.linear import RIDGE, LinearRule
 from featureyard.models.price_inputs import PriceInputs
 from featureyard.operators.keyed import union_tables
-from featureyard.operators.splits import FOLDS
+from featureyard.operators.splits import FOLDS, SEED
 from featureyard.plans.housing import CATEGORY_INPUTS, LABEL, NUMBER_INPUTS
 from featureyard.session import side_by_side
 from featureyard.sources.files import Folder
@@ -39,8 +40,19 @@ class Bagging(NamedTuple):
     forest_inputs: float = 0.6
 
     def fit(self, rows: DataFrame) -> Model:
-        forest = RandomForestRegressor(numTrees=self.forest_trees, maxDepth=self.forest_depth, **TREE_SETTINGS)
-        return forest.setLabelCol(LABEL).setFeatureSubsetStrategy(str(self.forest_inputs)).fit(rows)
+        """Average trees that each learn from a bootstrap sample of all the rows."""
+        if self.forest_trees < 1 or not 0 < self.forest_inputs <= 1:
+            raise ValueError(f"A forest needs a tree, and a share of the inputs above 0 and at most 1, not {self}")
+        rows, count = rows.selectExpr("features", f"{LABEL} AS residual", "false AS held_out"), rows.count()
+        bins = Bins.fit(rows, count)
+        inputs = math.ceil(self.forest_inputs * len(bins.edges))
+        with Residuals(bins, bins.blocks(rows), count) as labels:
+            trees = labels.fit_trees(self.forest_depth, range(SEED, SEED + self.forest_trees), inputs)
+        kinds, as_array = rows.sparkSession._jvm.org.apache.spark.ml.regression, LinearRegression._new_java_array
+        members = as_array([mllib_tree(tree, bins) for tree in trees], kinds.DecisionTreeRegressionModel)
+        forest = kinds.RandomForestRegressionModel(uuid.uuid4().hex, members, len(bins.edges))
+        # The model divides the sum of its trees by this setting, not by their number.
+        return RandomForestRegressionModel(forest.set(forest.numTrees().w(len(trees))))
 
 
 @dataclass(frozen=True)
