@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.models.boosting import Boosting, Ensemble, boost, staged_errors
+from featureyard.models.boosting import Boosting, Ensemble, Examples, boost, staged_errors
 from featureyard.models.price import PriceModel
 from featureyard.models.price_inputs import PriceInputs
 from featureyard.operators.splits import FOLDS
@@ -105,7 +105,9 @@ def _spelled(**settings: float) -> str:
     return "-".join(f"{name}_{value!r}" for name, value in settings.items())
 
 
-def grow(rows: DataFrame, candidate: Boosting, fold: int, log: SearchLog, at_hand: Ensemble | None = None) -> Ensemble:
+def grow(
+    rows: DataFrame | Examples, candidate: Boosting, fold: int, log: SearchLog, at_hand: Ensemble | None = None
+) -> Ensemble:
     """Boost a candidate from the longest start that there is, and store its trees every ``TREES_PER_SAVE``."""
     ensemble = log.head_start(candidate, fold, at_hand)
     saves = len(ensemble.trees) // TREES_PER_SAVE if ensemble else 0
@@ -140,12 +142,13 @@ def _score_fold(train: DataFrame, lines: Sequence[Sequence[Boosting]], fold: int
             log.record(FoldScore(candidate, fold, rows, None))
         return
     unseen = checkpoint(inputs.transform(held_out).select("features", LABEL))
+    examples = Examples(seen, LABEL, lines[0][0].patience)
 
     def score_line(line: Sequence[Boosting]) -> None:
         ensemble = None
         for candidate in line:
             if candidate in missing:
-                ensemble = grow(seen, candidate, fold, log, ensemble)
+                ensemble = grow(examples, candidate, fold, log, ensemble)
                 if candidate != line[-1]:
                     log.keep(candidate, fold, ensemble)
                 r2 = 1 - staged_errors(ensemble.model(), unseen, LABEL)[-1] / variance

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from featureyard.jobs import housing, price_models, valuation
 from featureyard.jobs.price_models import MODEL_NAMES, PriceTrainer
 from featureyard.models import tuning
+from featureyard.models.binned import Bins
 from featureyard.models.boosting import Boosting, boost, staged_errors
 from featureyard.models.price import PriceModel, fit_boosted
 from featureyard.models.training import with_vector
@@ -122,6 +123,15 @@ def test_cross_validation_equals_fitting_each_candidate_on_its_own(spark, small_
     assert workspace.models.card(MODEL_NAMES["boosted"])["settings"]["trees"] == scores[scores.best].trees.iloc[0]
 
 
+def test_all_candidates_share_the_binned_rows_of_a_fold(spark, trainer, tmp_path, monkeypatch):
+    binned, blocks = [], Bins.blocks
+    monkeypatch.setattr(Bins, "blocks", lambda bins, seen: binned.append(bins) or blocks(bins, seen))
+    grid = tuning.Grid(depths=[1, 2], trees=[1, 2], learning_rates=[0.1])
+    two_folds = trainer.split("train").where("fold < 2")
+    scores = tuning.cross_validate(two_folds, grid, tuning.SearchLog(Folder(spark, str(tmp_path))))
+    assert sum(score.r2 is not None for score in scores) == 8 and len(binned) == 2
+
+
 def test_a_stopped_search_goes_on_where_it_was_and_gives_the_same_table(spark, small_dir, workspace, monkeypatch):
     grid, grown, most_trees = tuning.Grid(depths=[2], trees=[2, 3], learning_rates=[0.5]), [], 2
 
