@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureyard.operators.columns import pack_texts, unpack_texts
 from featureyard.operators.keyed import union_tables
 from featureyard.session import side_by_side, spread
 from featureyard.sources.deliveries import read_by_header
@@ -48,9 +49,10 @@ def lay_out_scraper_files(workspace: Workspace, data_dir: str) -> str:
     """Export the raw sales as scrapers deliver them, and return the folder. Its paths sort by file and row."""
     run = F.format_string("%010d", F.col("file_no").cast("bigint") + 2**31)
     rows = read_table(workspace.spark, data_dir, "raw_sales").withColumn("run", run)
-    in_order = rows.repartitionByRange("run", "row_id").sortWithinPartitions("run", "row_id")
+    packed = pack_texts(rows, SALE_FIELDS)
+    in_order = packed.repartitionByRange("run", "row_id").sortWithinPartitions("run", "row_id")
     table = workspace.table("scraper_files", layout=replace(SEMICOLONS, partition_by=("run",)))
-    table.publish(in_order.select(*SALE_FIELDS, "run"))
+    table.publish(unpack_texts(in_order, SALE_FIELDS).select(*SALE_FIELDS, "run"))
     return table.paths()[0]
 
 

@@ -17,7 +17,7 @@ from featureyard.plans.pages import FETCH_ORDER
 from featureyard.plans.search import SearchMarkup
 from featureyard.session import checkpoint, side_by_side, spread
 from featureyard.sources.layouts import SEMICOLONS, Delimited
-from featureyard.sources.sale_files import MERGED_FIELDS, read_sale_files
+from featureyard.sources.sale_files import MERGED_FIELDS, MERGED_ORDER, read_merged_sale_files, read_sale_files
 from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import SALE_FIELDS, read_table
 from featureyard.workspace import Workspace
@@ -68,11 +68,11 @@ def merge_sale_files(
     """
     workspace = Workspace(spark, work_dir)
     if sale_files:
-        lines = read_sale_files(spark, sale_files)
+        merged = read_merged_sale_files(spark, sale_files, ~sales.is_header())
     else:
         by_run = read_table(spark, data_dir, "raw_sales").withColumn("run", F.col("file_no")).hint("rebalance", "run")
         lines = workspace.table("sale_files", layout=Delimited(";", partition_by=("run",))).publish(by_run)
-    merged = number_rows(lines.where(~sales.is_header()), ["file_no", "row_id"], "line_no")
+        merged = number_rows(lines.where(~sales.is_header()), MERGED_ORDER, "line_no")
     output = workspace.table("merged_sales", layout=SEMICOLONS)
     return output.publish(merged.select(*MERGED_FIELDS))
 

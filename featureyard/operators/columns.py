@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from featureyard.functions.choices import all_true
 from featureyard.functions.scaling import Bounds
 
+# Packed texts stand between separators, with both marks escaped inside them. An escape on its own is a null.
+_SEPARATOR, _ESCAPE = "\x1f", "\x1b"
+_ESCAPED = {_ESCAPE: f"{_ESCAPE}e", _SEPARATOR: f"{_ESCAPE}s"}
+
 
 def conform_columns(df: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types. Absent ones are null and others are dropped."""
@@ -40,6 +44,33 @@ def in_new_method(df: DataFrame) -> DataFrame:
     return with_computed(df, {name: F.col(name) for name in df.columns})
 
 
+def pack_texts(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace text columns by a single one, until ``unpack_texts`` gives them back exactly.
+
+    Spark spends 8 bytes and some padding on every column of a row, which is more than most short texts take.
+    """
+
+    def field(text: Column) -> Column:
+        for mark, escaped in _ESCAPED.items():
+            text = F.replace(text, F.lit(mark), F.lit(escaped))
+        return F.coalesce(text, F.lit(_ESCAPE))
+
+    return df.withColumn("_texts", F.concat_ws(_SEPARATOR, *[field(F.col(name)) for name in names])).drop(*names)
+
+
+def unpack_texts(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The columns that ``pack_texts`` replaced."""
+
+    def text(field: Column) -> Column:
+        for mark, escaped in reversed(_ESCAPED.items()):
+            field = F.replace(field, F.lit(escaped), F.lit(mark))
+        return field
+
+    fields = df.withColumn("_texts", F.split("_texts", _SEPARATOR))
+    texts = {name: text(F.nullif(F.col("_texts")[no], F.lit(_ESCAPE))) for no, name in enumerate(names)}
+    return fields.withColumns(texts).drop("_texts")
+
+
 def fill_defaults(df: DataFrame, defaults: Mapping[str, float | str]) -> DataFrame:
     """Replace nulls. Unlike ``fillna`` this does not also look for NaN, which keeps the generated code short."""
     return df.withColumns({name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()})

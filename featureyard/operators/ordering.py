@@ -20,8 +20,21 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, within: str |
     ``within`` names a text column with a handful of values, such as splits, that are numbered separately.
     """
     ranges = checkpoint(_ranges(df, order_by, within).withColumn("_place", F.monotonically_increasing_id()))
+    return _numbered(ranges, df.columns, name)
+
+
+def number_again(df: DataFrame, name: str) -> DataFrame:
+    """Number what is left of a result of ``number_rows`` from 1, in the same order and without another sort.
+
+    Its partitions must still be the stored ranges, so only filters, projections and broadcast joins may lie between.
+    """
+    places = {"_range": F.spark_partition_id(), "_group": F.lit(""), "_place": F.monotonically_increasing_id()}
+    return _numbered(df.withColumns(places), df.columns, name)
+
+
+def _numbered(ranges: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     numbered = _with_offsets(ranges, size=F.count("*"), origin=F.min("_place") - 1)
-    return numbered.select(*df.columns, (F.col("_place") + F.col("_offset")).alias(name))
+    return numbered.select(*columns, (F.col("_place") + F.col("_offset")).alias(name))
 
 
 def running_total(

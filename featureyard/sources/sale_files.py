@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureyard.operators.columns import conform_columns
+from featureyard.operators.columns import conform_columns, pack_texts, unpack_texts
 from featureyard.operators.encoding import ordinal_encode
-from featureyard.operators.ordering import number_rows
+from featureyard.operators.ordering import number_again, number_rows
+from featureyard.session import checkpoint
 from featureyard.sources.deliveries import read_by_header
 from featureyard.sources.layouts import SEMICOLONS
 from featureyard.sources.records import PLACE
@@ -20,6 +21,7 @@ SCRAPER_LABELS = (
     "Byggår", "BRF", "brfLink", "Energiklass", "agency",
 )
 MERGED_FIELDS = ("row_id", "line_no", "file_no", *SALE_FIELDS)
+MERGED_ORDER = ("file_no", "row_id")
 
 _SCHEMAS = (SCHEMAS["raw_sales"], f"row_id bigint, line_no bigint, file_no int, {SALE_FILE_SCHEMA}", SALE_FILE_SCHEMA)
 
@@ -30,8 +32,28 @@ def read_sale_files(spark: SparkSession, path: str) -> DataFrame:
     Exports of that table and merged files bring their ``row_id`` and ``file_no``. Files straight from a scraper do
     not: they are numbered in the order of their paths, and their lines in the order in which they stand.
     """
-    lines = read_by_header(spark, path, SEMICOLONS, _SCHEMAS, dict(zip(SCRAPER_LABELS, SALE_FIELDS)))
+    return _as_raw_sales(_read_lines(spark, path))
+
+
+def read_merged_sale_files(spark: SparkSession, path: str, keep: Column) -> DataFrame:
+    """The rows of ``read_sale_files`` to ``keep``, with a ``line_no`` that counts them by file and row.
+
+    Lines straight from a scraper are in that order once they have their ``row_id``, and are not sorted again.
+    """
+    lines = _read_lines(spark, path)
+    kept = _as_raw_sales(lines).where(keep)
+    return number_rows(kept, MERGED_ORDER, "line_no") if "row_id" in lines.columns else number_again(kept, "line_no")
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return read_by_header(spark, path, SEMICOLONS, _SCHEMAS, dict(zip(SCRAPER_LABELS, SALE_FIELDS)))
+
+
+def _as_raw_sales(lines: DataFrame) -> DataFrame:
     if "row_id" in lines.columns:
         return conform_columns(lines, SCHEMAS["raw_sales"])
-    numbered = ordinal_encode(number_rows(lines, PLACE, "row_id"), {"_file": "file_no"})
-    return conform_columns(numbered.withColumn("file_no", F.col("file_no") + 1), SCHEMAS["raw_sales"])
+    numbered = number_rows(pack_texts(lines, SALE_FIELDS), PLACE, "row_id")
+    # There is one row per file, as in the listing that Spark keeps on the driver.
+    files = ordinal_encode(checkpoint(numbered.select("_file").distinct()), {"_file": "file_no"})
+    rows = unpack_texts(numbered.join(F.broadcast(files), "_file"), SALE_FIELDS)
+    return conform_columns(rows.withColumn("file_no", F.col("file_no") + 1), SCHEMAS["raw_sales"])

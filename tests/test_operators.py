@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureyard.operators import metrics, profiles
-from featureyard.operators.columns import conform_columns
+from featureyard.operators.columns import conform_columns, pack_texts, unpack_texts
 from featureyard.operators.encoding import ordinal_encode
 from featureyard.operators.neighbours import NeighbourIndex
 from featureyard.operators.ordering import number_rows, running_total, top_categories
@@ -172,3 +172,11 @@ def test_slack_bounds_how_much_farther_a_neighbour_can_be(spark):
     true = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, :5]
     assert np.all(found >= true - 1e-9) and np.all(found <= 1.5 * true + 1e-9)
     assert np.any(found > true + 1e-9)
+
+
+def test_packed_texts_come_back_exactly(spark):
+    # Made-up texts, with the control characters that packing itself uses.
+    texts = [None, "", " å;\n", "\x1f", "\x1b", "\x1bs", "\x1be", "\x1b\x1fs\x1bes"]
+    pairs = [(one, other) for one in texts for other in texts]
+    packed = pack_texts(small_table(spark, pairs, "a string, b string"), ["a", "b"])
+    assert len(packed.columns) == 1 and unpack_texts(packed, ["a", "b"]).collect() == pairs

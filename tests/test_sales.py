@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from featureyard.jobs import crawl, market, sales
+from featureyard.operators import ordering
 from featureyard.sources.sale_files import SCRAPER_LABELS
 from featureyard.sources.tables import SALE_FIELDS
 from tests.support import listing_html, rows, search_html
@@ -74,6 +75,19 @@ def test_files_straight_from_scrapers_get_their_numbers_from_their_order(spark,
     assert rows(merged, "line_no", "file_no", "link") == [(at, *line) for at, line in enumerate(expected, 1)]
 
 
+def test_lines_from_scrapers_are_sorted_only_once(spark, tables, tmp_path, monkeypatch):
+    header, sorts, into_ranges = ";".join(SCRAPER_LABELS), [], ordering._ranges
+    for name, count in {"a": 400, "b": 1, "c": 400}.items():
+        lines = [f'{at}-/{name};"x\ny"' + ";" * 19 if at % 7 else header for at in range(count)]
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines]))
+    monkeypatch.setattr(ordering, "_ranges", lambda df, by, within: sorts.append(within) or into_ranges(df, by, within))
+    merged = sales.merge_sale_files(spark, tables.dir, sale_files=f"{tmp_path}/*.csv")
+    files = [(1, 1, "a"), (402, 3, "c")]
+    kept = [(first + at, no, f"{at}-/{name}") for first, no, name in files for at in range(400) if at % 7]
+    assert rows(merged, "line_no", "row_id", "file_no", "link") == [(no, *line) for no, line in enumerate(kept, 1)]
+    assert sorts.count(None) == 1
+
+
 @pytest.fixture
 def scrape(tables):
     tables.add("raw_sales", *[dict(link=link, price="1") for link in ("0-/a-1", "10-/a-1", "0-/broken", "odd", "link")])
