@@ -26,7 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.llm.arrays import as_lists, as_struct, flatten, mix, offsets_of, runs, text_function
+from featureyard.llm.arrays import as_lists, as_struct, flatten, mix, offsets_of, portions, runs, text_function
 from featureyard.llm.parcels import FAN_OUT, Parcels, bucket_count
 from featureyard.llm.prefix_free import MIN_DEPTH, Parse, bytes_of
 from featureyard.llm.scratch import Scratch, settle
@@ -40,6 +40,7 @@ _PHRASES_AT_ONCE = 500
 _KEY_BITS = 24
 _MAX_TASKS = 200_000
 _SPANS = "array<struct<start: int, end: int>>"
+_EXCERPTS = "array<struct<start: int, trigger: bigint, excerpt: binary>>"
 _CUT = f"struct<n_bytes: bigint, n_removed: bigint, removed_spans: {_SPANS}, kept: binary>"
 
 
@@ -147,21 +148,24 @@ def _list_by_document(entries: np.ndarray) -> pa.Table:
 
 def _read_contested(phrases: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
     """For each contested phrase its ``trigger``, and the ``excerpt`` that holds the compared bytes of its suffixes."""
-
-    def read(portion: pa.Array, spans: pa.Array) -> pa.Array:
-        (data, offsets), (flat, counts) = bytes_of(portion), flatten(spans)
-        starts, ends = (np.repeat(offsets[:-1], counts) + flat.field(name).to_numpy() for name in ("start", "end"))
-        view = memoryview(data)
-        excerpts = pa.array([view[start : end + depth - 1] for start, end in zip(starts, ends)], pa.binary())
-        parse = Parse(*bytes_of(excerpts), depth)
-        triggers = parse.trigger_hashes(np.flatnonzero(parse.n_suffixes))
-        return as_lists(as_struct(start=flat.field("start"), trigger=triggers, excerpt=excerpts), counts)
-
-    excerpts = text_function(read, "array<struct<start: int, trigger: bigint, excerpt: binary>>")("text", "contested")
+    excerpts = text_function(partial(_excerpts, depth), _EXCERPTS)("text", "contested")
     wanted = texts.join(phrases.where(F.size("contested") > 0), "doc_id")
     return wanted.select("doc_id", excerpts.alias("excerpts")).select("doc_id", F.inline("excerpts"))
 
 
+def _excerpts(depth: int, texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Excerpts overlap and can add up to many times their text, so they too are parsed a slab at a time."""
+    (data, offsets), (flat, counts) = bytes_of(texts), flatten(spans)
+    starts, ends = (np.repeat(offsets[:-1], counts) + flat.field(name).to_numpy() for name in ("start", "end"))
+    view = memoryview(data)
+    excerpts = pa.array((view[start : end + depth - 1].tobytes() for start, end in zip(starts, ends)), pa.binary())
+    triggers = np.empty(len(excerpts), np.int64)
+    for slab in portions(excerpts, _SLAB_BYTES):
+        parse = Parse(*bytes_of(excerpts[slab]), depth)
+        triggers[slab] = parse.trigger_hashes(np.flatnonzero(parse.n_suffixes))
+    return as_lists(as_struct(start=flat.field("start"), trigger=triggers, excerpt=excerpts), counts)
+
+
 def _originals(excerpts: DataFrame, depth: int, phrases_per_sort: int) -> DataFrame:
     """The ranges ``(doc_id, start, end)`` in which the excerpts' originals start.
 

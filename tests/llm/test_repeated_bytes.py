@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,22 @@ def test_a_very_long_text(spark):
     assert_equals_brute_force(spark, [text[262_000:263_000], text + text[524_000:525_000], text[-150:]], 100)
 
 
+def test_overlapping_excerpts_are_read_in_bounded_memory():
+    text = prose(0, 10_000)
+    spans = [{"start": at, "end": at + 1} for at in range(len(text) - 99)]
+    columns = pa.array([text]), pa.array([spans])
+    tracemalloc.start()
+    try:
+        found = repeated_bytes._excerpts(100, *columns).flatten()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 << 20
+    assert found.field("excerpt").to_pylist() == [text[at : at + 100].encode() for at in range(len(spans))]
+    whole = Parse(*bytes_of(found.field("excerpt")), 100)
+    assert np.array_equal(found.field("trigger"), whole.trigger_hashes(np.flatnonzero(whole.n_suffixes)))
+
+
 def test_matches_stay_inside_documents_and_ids_count_once(spark):
     docs = table(spark, [(-5, "abc"), (1, "def"), (2, "abcdef"), (2, "abcdef"), (3, "xbcdex"), (None, "abcd")])
     assert rows(remove_repeated_bytes(docs, 4), "doc_id", "kept") == [
