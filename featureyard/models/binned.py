@@ -15,16 +15,13 @@ from itertools import groupby
 from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from py4j.java_gateway import JavaObject
 from pyspark import RDD, SparkContext, StorageLevel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, Row
 
 from featureyard.kernels.histograms import ROOT, Block, Question, Split, Tree, histograms, less, squared_error
-from featureyard.operators.batches import as_matrix
+from featureyard.models.dense import BLOCK_ROWS, DenseRows, Numbers
 from featureyard.operators.splits import SEED
 from featureyard.session import checkpoint
 
@@ -34,7 +31,7 @@ _MAX_DEPTH = 30
 _EDGE_ROWS = 10_000
 # Gains within this share of each other differ by rounding alone.
 _TIE = 1e-9
-_BLOCK_ROWS = 50_000
+_BLOCK_ROWS = BLOCK_ROWS
 # A pass does little per row, so it needs large tasks to be worth their start.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 500_000, 4_000_000
 # These bound what a task returns, and how many such results are added up in one place.
@@ -50,36 +47,47 @@ class Bins(NamedTuple):
     edges: Sequence[np.ndarray]
 
     @classmethod
-    def fit(cls, rows: DataFrame, count: int) -> Bins:
-        """Bins of about equal size for the ``features`` of ``count`` rows."""
-        spark, sample = rows.sparkSession, rows.select("features")
-        if count > _EDGE_ROWS:
-            # This is the sample that MLlib draws for the same seed.
-            seed = getattr(spark._jvm, "org.apache.spark.util.random.XORShiftRandom")(SEED).nextInt()
-            drawn = sample._jdf.javaRDD().sample(False, _EDGE_ROWS / count, seed)
-            sample = DataFrame(spark._jsparkSession.createDataFrame(drawn, sample._jdf.schema()), spark)
-        (lists,) = sample.select(vector_to_array("features")).toArrow().columns
-        return cls([_edges(values, min(count, _EDGE_ROWS)) for values in as_matrix(lists, len(lists[0])).T])
+    def fit(cls, rows: DenseRows) -> Bins:
+        """Bins of about equal size for the rows that are not held out."""
+        # This gives the sample that MLlib draws for the same seed.
+        seed = getattr(rows.packed.sparkSession._jvm, "org.apache.spark.util.random.XORShiftRandom")(SEED).nextInt()
+        expected = min(rows.count, _EDGE_ROWS)
+        return cls([_edges(values, expected) for values in rows.sample(expected / rows.count, seed)])
 
     @property
     def width(self) -> int:
         return max(map(len, self.edges)) + 1
 
-    def blocks(self, rows: DataFrame) -> DataFrame:
-        """Checkpoint ``features``, ``residual`` and ``held_out`` with one row per block."""
+    def blocks(self, rows: DenseRows) -> DataFrame:
+        """Checkpoint the bins and the labels, with one row per block. Held-out rows get blocks of their own."""
+        edges, fold = self.edges, rows.held_out
 
-        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in _gathered(batches):
-                for held_out in pc.unique(table["held_out"]).drop_null().to_pylist():
-                    part = table.filter(pc.equal(table["held_out"], held_out))
-                    inputs = as_matrix(part["features"], len(part["features"][0]))
-                    residuals = part["residual"].to_numpy()
-                    if not (np.isfinite(inputs).all() and np.isfinite(residuals).all()):
-                        raise ValueError("Trees need finite features and labels")
-                    bins = np.array(list(map(np.searchsorted, self.edges, inputs.T)), np.uint8)
-                    yield pa.RecordBatch.from_pylist([_packed((bins, residuals, held_out))])
+        def convert(block: Numbers) -> Iterator[dict[str, bytes | bool]]:
+            parts = {False: block.without(fold), True: block.only(block.folds == fold)}
+            for held_out, (inputs, labels, _) in parts.items():
+                if not (np.isfinite(inputs).all() and np.isfinite(labels).all()):
+                    raise ValueError("Trees need finite features and labels")
+                if len(labels):
+                    yield _packed((np.array(list(map(_bin_numbers, edges, inputs))), labels, held_out))
 
-        return checkpoint(rows.withColumn("features", vector_to_array("features")).mapInArrow(convert, _BLOCKS))
+        return checkpoint(rows.packed.sparkSession.createDataFrame(rows.blocks().flatMap(convert), _BLOCKS))
+
+
+def as_dense(rows: DataFrame | DenseRows, label: str) -> DenseRows:
+    """Pack rows with ``features`` and a ``label``, unless they are packed already."""
+    return rows if isinstance(rows, DenseRows) else DenseRows.of_vectors(rows, label, _BLOCK_ROWS)
+
+
+def bin_rows(rows: DenseRows) -> tuple[Bins, DataFrame]:
+    """The bins that suit the rows, and the rows' blocks in them."""
+    bins = Bins.fit(rows)
+    return bins, bins.blocks(rows)
+
+
+def label_sum(blocks: DataFrame) -> float:
+    """The sum of the labels that are not held out."""
+    labels = blocks.where("NOT held_out").select("residuals").rdd
+    return labels.map(lambda row: float(np.frombuffer(row.residuals, "<f8").sum())).sum()
 
 
 class Residuals:
@@ -220,15 +228,12 @@ def _mean(of_bins: np.ndarray) -> float:
     return float(total / rows)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= _BLOCK_ROWS:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+def _bin_numbers(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """With so few edges, comparing all values with each is faster than a binary search per value."""
+    bins = np.zeros(len(values), np.uint8)
+    for edge in edges:
+        bins += (values > edge).view(np.uint8)
+    return bins
 
 
 def _packed(block: Block) -> dict[str, bytes | bool]:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureyard.kernels.histograms import ROOT, Tree
-from featureyard.models.binned import Bins, Residuals, mllib_tree
+from featureyard.models.binned import Residuals, as_dense, bin_rows, label_sum, mllib_tree
+from featureyard.models.dense import DenseRows
 from featureyard.sources.files import Folder
 
 
@@ -70,16 +71,12 @@ class Ensemble:
 class Examples:
     """At least one row with ``features`` and a label, binned once for all ensembles with the same ``patience``."""
 
-    def __init__(self, rows: DataFrame, label: str, patience: int = 0) -> None:
-        first_fold, last_fold = rows.agg(F.min("fold"), F.max("fold")).first() if patience else (0, 0)
-        self.holds_out = first_fold < last_fold
-        is_held_out = F.col("fold") == last_fold if self.holds_out else F.lit(False)
-        residual = F.col(label).cast("double")
-        self._rows = rows.select("features", residual.alias("residual"), is_held_out.alias("held_out"))
-        seen = self._rows.where("NOT held_out")
-        self._count, mean = seen.agg(F.count("*"), F.avg("residual")).first()
-        self._bins = Bins.fit(seen, self._count)
-        self._blocks = self._bins.blocks(self._rows)
+    def __init__(self, rows: DataFrame | DenseRows, label: str, patience: int = 0) -> None:
+        dense = as_dense(rows, label)
+        self._rows = dense.holding_out_last_fold() if patience else dense
+        self.holds_out, self._count = self._rows.held_out is not None, self._rows.count
+        self._bins, self._blocks = self._rows.once(bin_rows)
+        mean = label_sum(self._blocks) / self._count
         self._own_trees: dict[str, Tree] = {}
         self.mean = self.as_model(Tree({}, {ROOT: mean}))
 
@@ -93,12 +90,15 @@ class Examples:
         """What an ensemble leaves. Trees from elsewhere may split inside a bin, so they score the rows themselves."""
         mean, *trees = (self._own_trees.get(model.uid) for model in (ensemble.mean, *ensemble.trees))
         if not (mean and all(trees)):
-            return Residuals(self._bins, self._bins.blocks(ensemble.residuals(self._rows)), self._count)
+            left = as_dense(ensemble.residuals(self._rows.vectors("residual")), "residual")
+            return Residuals(self._bins, self._bins.blocks(replace(left, held_out=self._rows.held_out)), self._count)
         shrunk = [tree.scaled(ensemble.learning_rate) for tree in trees]
         return Residuals(self._bins, self._blocks, self._count, [mean, *shrunk])
 
 
-def boost(rows: DataFrame | Examples, label: str, boosting: Boosting, start: Ensemble | None = None) -> Ensemble:
+def boost(
+    rows: DataFrame | DenseRows | Examples, label: str, boosting: Boosting, start: Ensemble | None = None
+) -> Ensemble:
     """Grow an ensemble on at least one row with ``features``, or go on from a shorter one with the same settings.
 
     Early stopping needs a ``fold`` column with two values or more; with a single one, all trees are grown.
@@ -136,7 +136,7 @@ def staged_errors(model: GBTRegressionModel, rows: DataFrame, label: str) -> lis
 
 def _less(rows: DataFrame, model: GBTRegressionModel) -> DataFrame:
     predicted = DataFrame(model._java_obj.transform(rows._jdf), rows.sparkSession)
-    return predicted.selectExpr("features", "residual - prediction AS residual", "held_out")
+    return predicted.selectExpr("features", "residual - prediction AS residual", "fold")
 
 
 def _weighted_sum(trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from featureyard.functions.parsing import finite_or_null
 from featureyard.models.training import training_layout, with_vector
+from featureyard.session import checkpoint
 from featureyard.sources.files import Folder
 
 # Every node of every tree counts each class, so a label with more values than this is refused.
@@ -62,7 +63,7 @@ class Forest(NamedTuple):
         )
         # Every pass works on all trees at once, so even a few thousand rows are worth a task.
         examples = with_vector(train, inputs).select(key, "features", label)
-        return learner.fit(training_layout(examples, key, rows, min_rows_per_task=3000))
+        return learner.fit(checkpoint(training_layout(examples, key, rows, min_rows_per_task=3000)))
 
 
 @dataclass(frozen=True)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.models.training import with_vector
+from featureyard.models.dense import DenseRows, Numbers
 
 # Just enough ridge for a solution to exist when inputs are constant or move together.
 RIDGE = 1e-6
@@ -22,10 +24,11 @@ class LinearRule(NamedTuple):
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, df: DataFrame, inputs: Sequence[str], label: str, ridge: float = RIDGE) -> LinearRule:
+    def fit(cls, rows: DataFrame | DenseRows, inputs: Sequence[str], label: str, ridge: float = RIDGE) -> LinearRule:
         """Least squares in one pass. Weights are rounded, so the order in which tasks finish does not show."""
-        line = LinearRegression(labelCol=label, regParam=ridge, solver="normal").fit(with_vector(df, inputs))
-        return cls(round(line.intercept, 7), dict(zip(inputs, line.coefficients.toArray().round(7).tolist())))
+        dense = rows if isinstance(rows, DenseRows) else DenseRows.of(rows, inputs, label)
+        intercept, weights = least_squares(dense, ridge)
+        return cls(round(intercept, 7), dict(zip(inputs, weights.round(7).tolist(), strict=True)))
 
     def prediction(self) -> Column:
         terms = [f"{float(weight)!r}D * coalesce(`{name}`, 0D)" for name, weight in self.weights.items()]
@@ -33,3 +36,49 @@ class LinearRule(NamedTuple):
 
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumn("prediction", self.prediction())
+
+
+class _Moments(NamedTuple):
+    """Of the inputs and then the label: their means, and the sums of the products of their deviations."""
+
+    rows: int
+    means: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, block: Numbers) -> _Moments:
+        values = np.vstack([block.inputs, block.labels])
+        # Measured from its first value, a constant input has no deviation, not even by rounding.
+        first = values[:, 0].copy()
+        values -= first[:, None]
+        means = values.mean(axis=1)
+        values -= means[:, None]
+        return cls(len(block.labels), first + means, values @ values.T)
+
+    def merged(self, other: _Moments) -> _Moments:
+        rows, apart = self.rows + other.rows, other.means - self.means
+        products = self.products + other.products + np.outer(apart, apart) * (self.rows * other.rows / rows)
+        return _Moments(rows, self.means + apart * (other.rows / rows), products)
+
+
+def least_squares(rows: DenseRows, ridge: float) -> tuple[float, np.ndarray]:
+    """The intercept and the weights for at least one row. ``ridge`` is the ``regParam`` of ``LinearRegression``."""
+    count, means, products = rows.seen().map(_Moments.of).treeReduce(_Moments.merged)
+    if not np.isfinite(products).all():
+        raise ValueError("A linear fit needs finite inputs and labels")
+    deviations, weights = np.sqrt(products.diagonal() / count), np.zeros(len(means) - 1)
+    varying = np.flatnonzero(deviations[:-1])
+    if deviations[-1] and len(varying):
+        scales = deviations[varying]
+        correlations = products[np.ix_(varying, varying)] / count / np.outer(scales, scales)
+        penalty = ridge / deviations[-1] * np.eye(len(varying))
+        weights[varying] = np.linalg.lstsq(correlations + penalty, products[varying, -1] / count / scales)[0] / scales
+    return float(means[-1] - weights @ means[:-1]), weights
+
+
+def fit_line(rows: DenseRows) -> LinearRegressionModel:
+    """``least_squares`` as a model that MLlib scores, saves and loads."""
+    (intercept, weights), jvm = least_squares(rows, RIDGE), rows.packed.sparkSession._jvm
+    mllib, values = jvm.org.apache.spark.ml, LinearRegressionModel._new_java_array(weights.tolist(), jvm.double)
+    line = mllib.regression.LinearRegressionModel(uuid.uuid4().hex, mllib.linalg.DenseVector(values), intercept)
+    return LinearRegressionModel(line)

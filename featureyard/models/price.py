@@ -14,13 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Model, regression
-from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.models.binned import Bins, Residuals, mllib_tree
+from featureyard.models.binned import Residuals, as_dense, bin_rows, mllib_tree
 from featureyard.models.boosting import Boosting, boost
-from featureyard.models.linear import RIDGE, LinearRule
+from featureyard.models.dense import DenseRows
+from featureyard.models.linear import LinearRule, fit_line
 from featureyard.models.price_inputs import PriceInputs
 from featureyard.operators.keyed import union_tables
 from featureyard.operators.splits import FOLDS, SEED
@@ -28,8 +29,8 @@ from featureyard.plans.housing import CATEGORY_INPUTS, LABEL, NUMBER_INPUTS
 from featureyard.session import side_by_side
 from featureyard.sources.files import Folder
 
-# Fits a regressor to the rows that ``PriceInputs.fit`` prepares.
-type Learner = Callable[[DataFrame], Model]
+# Fits a regressor to the rows that ``PriceInputs.fit`` prepares. One of MLlib's own takes their ``vectors``.
+type Learner = Callable[[DenseRows], Model]
 
 
 class Bagging(NamedTuple):
@@ -39,16 +40,17 @@ class Bagging(NamedTuple):
     forest_depth: int = 7
     forest_inputs: float = 0.6
 
-    def fit(self, rows: DataFrame) -> Model:
+    def fit(self, rows: DataFrame | DenseRows) -> Model:
         """Average trees that each learn from a bootstrap sample of all the rows."""
         if self.forest_trees < 1 or not 0 < self.forest_inputs <= 1:
             raise ValueError(f"A forest needs a tree, and a share of the inputs above 0 and at most 1, not {self}")
-        rows, count = rows.selectExpr("features", f"{LABEL} AS residual", "false AS held_out"), rows.count()
-        bins = Bins.fit(rows, count)
+        rows = as_dense(rows, LABEL)
+        bins, blocks = rows.once(bin_rows)
         inputs = math.ceil(self.forest_inputs * len(bins.edges))
-        with Residuals(bins, bins.blocks(rows), count) as labels:
+        with Residuals(bins, blocks, rows.count) as labels:
             trees = labels.fit_trees(self.forest_depth, range(SEED, SEED + self.forest_trees), inputs)
-        kinds, as_array = rows.sparkSession._jvm.org.apache.spark.ml.regression, LinearRegression._new_java_array
+        kinds = blocks.sparkSession._jvm.org.apache.spark.ml.regression
+        as_array = RandomForestRegressionModel._new_java_array
         members = as_array([mllib_tree(tree, bins) for tree in trees], kinds.DecisionTreeRegressionModel)
         forest = kinds.RandomForestRegressionModel(uuid.uuid4().hex, members, len(bins.edges))
         # The model divides the sum of its trees by this setting, not by their number.
@@ -116,11 +118,7 @@ def _booster(boosting: Boosting) -> Learner:
 
 def stack_learners(boosting: Boosting = Boosting(), bagging: Bagging = Bagging()) -> dict[str, Learner]:
     """Three regressors that err in different ways."""
-    return {
-        "boosted": _booster(boosting),
-        "forest": bagging.fit,
-        "linear": lambda rows: LinearRegression(labelCol=LABEL, regParam=RIDGE).fit(rows),
-    }
+    return {"boosted": _booster(boosting), "forest": bagging.fit, "linear": fit_line}
 
 
 class Stack(NamedTuple):

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureyard.models.dense import DenseRows, Numbers
 from featureyard.models.linear import LinearRule
 from featureyard.models.training import training_layout, with_vector
 from featureyard.operators.columns import in_new_method
@@ -65,7 +68,7 @@ class PriceInputs:
     trend: LinearRule
 
     @classmethod
-    def fit(cls, train: DataFrame, categories: Sequence[str]) -> tuple[PriceInputs, DataFrame | None]:
+    def fit(cls, train: DataFrame, categories: Sequence[str]) -> tuple[PriceInputs, DenseRows | None]:
         """The fitted step, and the training rows ready for a regressor (None if there are no rows).
 
         A training row's levels come from the other folds. Otherwise a rare street would give away the row's own
@@ -82,11 +85,10 @@ class PriceInputs:
             return inputs, None
 
         out_of_fold = inputs._fill(train, F.get("level_without_fold", F.col("fold")))
-        filled = training_layout(out_of_fold.select("row_id", "fold", LABEL, *inputs._filled), "row_id", rows)
-        curves = _curves()
-        logs = filled.withColumns({**curves, LABEL: _log_of(LABEL)})
-        inputs = replace(inputs, trend=LinearRule.fit(logs, [*inputs._filled, *curves], LABEL, ridge=1e-4))
-        return inputs, inputs._assemble(filled).select("features", "fold", LABEL)
+        laid_out = training_layout(out_of_fold.select("row_id", "fold", LABEL, *inputs._filled), "row_id", rows)
+        filled = DenseRows.of(laid_out, inputs._filled, LABEL)
+        trend = LinearRule.fit(filled.derived(_in_trend_terms), [*inputs._filled, *_curves()], LABEL, ridge=1e-4)
+        return replace(inputs, trend=trend), filled.derived(partial(_with_trend, *trend))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the vector ``features``."""
@@ -131,6 +133,22 @@ def _curves() -> dict[str, Column]:
     return {"_log_sqm": F.log(BOUNDS["sqm"].unscale(F.col("_sqm"))), **squares}
 
 
+def _in_trend_terms(block: Numbers) -> Numbers:
+    """Filled inputs followed by their ``_curves``, and the log of the price."""
+    numbers = block.inputs[: len(NUMBER_INPUTS)]
+    log_sqm = np.log(BOUNDS["sqm"].unscale(numbers[NUMBER_INPUTS.index("sqm")]))
+    terms = np.vstack([block.inputs, log_sqm, np.square(numbers)])
+    return Numbers(terms, np.log(BOUNDS[LABEL].unscale(block.labels)), block.folds)
+
+
+def _with_trend(intercept: float, weights: Mapping[str, float], block: Numbers) -> Numbers:
+    """Filled inputs followed by their trend, just as ``PriceInputs.transform`` has them in its vectors."""
+    log_price, (lo, hi) = np.full(len(block.labels), intercept), BOUNDS[LABEL]
+    for weight, term in zip(weights.values(), _in_trend_terms(block).inputs, strict=True):
+        log_price += weight * term
+    return block._replace(inputs=np.vstack([block.inputs, np.clip((np.exp(log_price) - lo) / (hi - lo), 0, 1)]))
+
+
 def _levels(sales: DataFrame, categories: Sequence[str], overall: float) -> DataFrame:
     def level(counted: Column) -> Column:
         excess = F.when(counted, F.col("log_rate") - overall)

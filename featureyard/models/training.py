@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from featureyard.session import checkpoint
-
 # Trees run a Spark job per level, so small sets want few tasks; large ones want tasks of a fixed size.
 _SMALL_SET_TASKS = 8
 _MAX_ROWS_PER_TASK = 100_000
@@ -21,10 +19,10 @@ def with_vector(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 
 def training_layout(df: DataFrame, key: str, rows: int, min_rows_per_task: int = 10_000) -> DataFrame:
-    """Checkpoint the ``rows`` rows of ``df`` in an arrangement that depends on their unique ``key`` alone.
+    """The ``rows`` rows of ``df`` in an arrangement that depends on their unique ``key`` alone.
 
     MLlib draws its samples per partition, so a seed gives the same model only for the same arrangement.
     """
     small_set_tasks = min(math.ceil(rows / min_rows_per_task), _SMALL_SET_TASKS)
     tasks = max(small_set_tasks, math.ceil(rows / _MAX_ROWS_PER_TASK), 1)
-    return checkpoint(df.repartition(tasks, key).sortWithinPartitions(key))
+    return df.repartition(tasks, key).sortWithinPartitions(key)
