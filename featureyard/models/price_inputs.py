@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -27,6 +28,10 @@ PRIOR_SALES = 3
 USUAL_DEVIATIONS = 4
 # Fitted sums are rounded, so that the order in which tasks finish does not change the model.
 _DECIMALS = 9
+# A category's levels go to every executor while they take no more than this. Beyond it the rows are shuffled to them.
+_BROADCAST_BYTES = 32 << 20
+# What a row of levels takes besides its text, by the column that is looked up.
+_ROW_BYTES = {"level": 32, "level_without_fold": 48 + 8 * FOLDS}
 _LEVELS = "category string, value string, level double, level_without_fold array<double>"
 
 
@@ -66,6 +71,7 @@ class PriceInputs:
     categories: Sequence[str]
     levels: DataFrame | None
     trend: LinearRule
+    level_sizes: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, train: DataFrame, categories: Sequence[str]) -> tuple[PriceInputs, DenseRows | None]:
@@ -80,11 +86,11 @@ class PriceInputs:
         ).first()
         ranges = {name: UsualRange(*values) for name, values in zip(NUMBER_INPUTS, found)}
         levels = checkpoint(_levels(sales, categories, overall or 0.0)) if categories else None
-        inputs = cls(ranges, tuple(categories), levels, LinearRule(0.0, {}))
+        inputs = cls(ranges, tuple(categories), levels, LinearRule(0.0, {}), _sizes(levels))
         if not rows:
             return inputs, None
 
-        out_of_fold = inputs._fill(train, F.get("level_without_fold", F.col("fold")))
+        out_of_fold = inputs._fill(train, "level_without_fold", F.get("level_without_fold", F.col("fold")))
         laid_out = training_layout(out_of_fold.select("row_id", "fold", LABEL, *inputs._filled), "row_id", rows)
         filled = DenseRows.of(laid_out, inputs._filled, LABEL)
         trend = LinearRule.fit(filled.derived(_in_trend_terms), [*inputs._filled, *_curves()], LABEL, ridge=1e-4)
@@ -92,17 +98,21 @@ class PriceInputs:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the vector ``features``."""
-        return self._assemble(self._fill(df, F.col("level"))).select(*df.columns, "features")
+        return self._assemble(self._fill(df, "level", F.col("level"))).select(*df.columns, "features")
 
     @property
     def _filled(self) -> list[str]:
         return [f"_{name}" for name in (*NUMBER_INPUTS, *self.categories)]
 
-    def _fill(self, df: DataFrame, level: Column) -> DataFrame:
+    def _fill(self, df: DataFrame, source: str, level: Column) -> DataFrame:
         rows = df.withColumns({f"_{name}": usual.confine(name) for name, usual in self.ranges.items()})
         for name in self.categories:
-            own = self.levels.where(F.col("category") == name).drop("category").withColumnRenamed("value", name)
-            found = lookup(rows, own, [name], keys_like=df)
+            own = self.levels.where(F.col("category") == name).select(F.col("value").alias(name), source)
+            values, text_bytes = self.level_sizes.get(name, (math.inf, 0))
+            if values * _ROW_BYTES[source] + text_bytes <= _BROADCAST_BYTES:
+                found = lookup(rows, F.broadcast(own), [name])
+            else:
+                found = lookup(rows, own, [name], keys_like=df)
             rows = found.select(*rows.columns, F.coalesce(level, F.lit(0.0)).alias(f"_{name}"))
         return rows
 
@@ -120,7 +130,7 @@ class PriceInputs:
         saved = folder.read_json("inputs.json")
         levels = folder.spark.read.schema(_LEVELS).parquet(folder / "levels") if saved["categories"] else None
         ranges = {name: UsualRange(*values) for name, values in saved["ranges"].items()}
-        return cls(ranges, saved["categories"], levels, LinearRule(*saved["trend"]))
+        return cls(ranges, saved["categories"], levels, LinearRule(*saved["trend"]), _sizes(levels))
 
 
 def _log_of(name: str) -> Column:
@@ -149,6 +159,14 @@ def _with_trend(intercept: float, weights: Mapping[str, float], block: Numbers)
     return block._replace(inputs=np.vstack([block.inputs, np.clip((np.exp(log_price) - lo) / (hi - lo), 0, 1)]))
 
 
+def _sizes(levels: DataFrame | None) -> dict[str, tuple[int, int]]:
+    """Each category's number of values and their bytes. Spark's own estimate is that of all the sales behind them."""
+    if levels is None:
+        return {}
+    sizes = levels.groupBy("category").agg(F.count("*"), F.sum(F.octet_length("value"))).collect()
+    return {category: (values, text_bytes or 0) for category, values, text_bytes in sizes}
+
+
 def _levels(sales: DataFrame, categories: Sequence[str], overall: float) -> DataFrame:
     def level(counted: Column) -> Column:
         excess = F.when(counted, F.col("log_rate") - overall)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
 
+from featureyard.models import price_inputs
 from featureyard.models.binned import Bins
 from featureyard.models.boosting import Boosting
 from featureyard.models.dense import DenseRows
@@ -49,3 +50,19 @@ def test_the_members_of_a_stack_share_their_binned_rows(spark, sales, tmp_path,
     model.save(folder := Folder(spark, str(tmp_path)))
     fitted, reloaded = (column(one.transform(sales), "prediction") for one in (model, PriceModel.load(folder)))
     assert fitted == reloaded
+
+
+def test_rows_are_shuffled_only_to_levels_that_are_too_many_to_send(spark, sales, monkeypatch, capsys):
+    inputs, _ = PriceInputs.fit(sales, CATEGORY_INPUTS)
+    setting, found = "spark.sql.autoBroadcastJoinThreshold", []
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        for most_bytes, shuffled in [(10_000, 0), (1000, 1), (0, 2)]:
+            monkeypatch.setattr(price_inputs, "_BROADCAST_BYTES", most_bytes)
+            (encoded := inputs.transform(sales)).explain()
+            assert capsys.readouterr().out.count("SortMergeJoin") == shuffled
+            found.append(column(encoded, "features"))
+    finally:
+        spark.conf.set(setting, before)
+    assert found[0] == found[1] == found[2]
