@@ -6,7 +6,6 @@ The training functions take the 'train' rows of ``plans.housing.training_view``.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,13 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Model, regression
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.models.binned import Residuals, as_dense, bin_rows, mllib_tree
+from featureyard.models.binned import Residuals, as_dense, bin_rows
 from featureyard.models.boosting import Boosting, boost
 from featureyard.models.dense import DenseRows
+from featureyard.models.forest_files import mllib_forest
 from featureyard.models.linear import LinearRule, fit_line
 from featureyard.models.price_inputs import PriceInputs
 from featureyard.operators.keyed import union_tables
@@ -49,12 +48,7 @@ class Bagging(NamedTuple):
         inputs = math.ceil(self.forest_inputs * len(bins.edges))
         with Residuals(bins, blocks, rows.count) as labels:
             trees = labels.fit_trees(self.forest_depth, range(SEED, SEED + self.forest_trees), inputs)
-        kinds = blocks.sparkSession._jvm.org.apache.spark.ml.regression
-        as_array = RandomForestRegressionModel._new_java_array
-        members = as_array([mllib_tree(tree, bins) for tree in trees], kinds.DecisionTreeRegressionModel)
-        forest = kinds.RandomForestRegressionModel(uuid.uuid4().hex, members, len(bins.edges))
-        # The model divides the sum of its trees by this setting, not by their number.
-        return RandomForestRegressionModel(forest.set(forest.numTrees().w(len(trees))))
+        return mllib_forest(blocks.sparkSession, trees, bins)
 
 
 @dataclass(frozen=True)

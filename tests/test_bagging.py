@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from py4j.java_gateway import JavaClass
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
 
-from featureyard.kernels.histograms import ROOT, Question, Split, bootstrap, histograms
-from featureyard.models.binned import TREE_SETTINGS
+from featureyard.kernels.histograms import ROOT, Question, Split, Tree, bootstrap, histograms
+from featureyard.models.binned import TREE_SETTINGS, Bins, mllib_tree
+from featureyard.models.forest_files import mllib_forest
 from featureyard.models.price import Bagging
 from featureyard.models.training import with_vector
 
@@ -32,3 +35,16 @@ def test_the_forest_is_as_large_and_as_good_as_that_of_mllib(spark):
     assert errors[0] == pytest.approx(errors[1], rel=0.05)
     assert forests[0].totalNumNodes == pytest.approx(forests[1].totalNumNodes, rel=0.05)
     assert forests[0].getNumTrees == 40
+
+
+def test_a_forest_reaches_mllib_whole_and_not_node_by_node(spark, monkeypatch):
+    draw, bins = np.random.default_rng(0), Bins([np.arange(7) + 0.5] * 3)
+    splits = {node: Split(int(draw.integers(3)), int(draw.integers(7)), draw.random()) for node in range(1, 50)}
+    tree = Tree(splits, {node: draw.normal() for node in range(50, 100)})
+    expected, built, construct = DecisionTreeRegressionModel(mllib_tree(tree, bins)), [], JavaClass.__call__
+    monkeypatch.setattr(JavaClass, "__call__", lambda *arguments: built.append(1) or construct(*arguments))
+    forest = mllib_forest(spark, [tree, tree.scaled(3)], bins)
+    assert len(built) < 20 and forest.totalNumNodes == 2 * 99
+    assert forest.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray())
+    for point in map(Vectors.dense, draw.integers(0, 8, (100, 3)).tolist()):
+        assert forest.predict(point) == pytest.approx(2 * expected.predict(point))
