@@ -53,15 +53,20 @@ def _answer(question: Question, width: int, block: Block) -> np.ndarray:
     (splits, leaves, seed), (bins, residuals, _) = question, block
     copies = None if seed is None else bootstrap(seed, residuals)
     members = _rows_in(splits, leaves, bins, copies)
-    rows, size = np.concatenate(members), len(leaves) * width
-    first_cells = np.repeat(np.arange(0, size, width), list(map(len, members)))
-    counts = None if copies is None else copies.take(rows).astype(float)
-    sums = residuals.take(rows) if counts is None else residuals.take(rows) * counts
-    totals = np.empty((2, len(bins), size))
-    for no, of_input in enumerate(bins):
-        cells = first_cells + of_input.take(rows)
-        totals[0, no], totals[1, no] = np.bincount(cells, counts, size), np.bincount(cells, sums, size)
-    return totals.reshape(2, len(bins), len(leaves), width).transpose(2, 0, 1, 3)
+    rows, sizes = np.concatenate(members), list(map(len, members))
+
+    def of_rows(values: np.ndarray) -> np.ndarray:
+        return values if sizes == [len(residuals)] else values.take(rows, mode="wrap")
+
+    # As the two parts of a complex number, a row's count and its residual are added up in one go.
+    amounts = np.empty(len(rows), complex)
+    amounts.real = 1 if copies is None else of_rows(copies)
+    np.multiply(of_rows(residuals), amounts.real, out=amounts.imag)
+    totals = np.zeros((len(bins), len(leaves) * width), complex)
+    first_cells = np.repeat(np.arange(0, totals.shape[1], width, np.min_scalar_type(totals.shape[1])), sizes)
+    for total, of_input in zip(totals, bins):
+        np.add.at(total, (first_cells + of_rows(of_input)).astype(np.intp), amounts)
+    return totals.view(float).reshape(len(bins), len(leaves), width, 2).transpose(1, 3, 0, 2)
 
 
 def bootstrap(seed: int, labels: np.ndarray) -> np.ndarray:

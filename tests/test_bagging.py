@@ -1,5 +1,7 @@
 """The stack's random forest, on made-up points."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from py4j.java_gateway import JavaClass
@@ -48,3 +50,20 @@ def test_a_forest_reaches_mllib_whole_and_not_node_by_node(spark, monkeypatch):
     assert forest.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray())
     for point in map(Vectors.dense, draw.integers(0, 8, (100, 3)).tolist()):
         assert forest.predict(point) == pytest.approx(2 * expected.predict(point))
+
+
+@pytest.mark.parametrize("depth", [0, 2, 6])
+def test_counts_and_sums_take_one_sweep_per_input(monkeypatch, depth):
+    draw, leaves = np.random.default_rng(0), range(2**depth, 2 ** (depth + 1))
+    bins, labels = draw.integers(0, 64, (6, 2000), np.uint8), draw.normal(size=2000)
+    splits = {node: Split(node.bit_length() - 1, 31, 0.0) for node in range(ROOT, 2**depth)}
+    reached = 2**depth + 2 ** np.arange(depth)[::-1] @ (bins[:depth] > 31)
+    expected = [
+        [[np.bincount(one, amounts * (reached == leaf), 64) for one in bins] for amounts in (1.0, labels)]
+        for leaf in leaves
+    ]
+    with monkeypatch.context() as patch:
+        patch.setattr("featureyard.kernels.histograms.np", watched := Mock(wraps=np, intp=np.intp))
+        found = histograms([Question(splits, leaves, None)], 64, (bins, labels, False))
+    assert np.array_equal(found, expected)
+    assert watched.bincount.call_count + watched.add.at.call_count == len(bins)
