@@ -9,12 +9,13 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureyard.models.dense import DenseRows, Numbers
 from featureyard.models.linear import LinearRule
-from featureyard.models.training import training_layout, with_vector
+from featureyard.models.training import training_layout
 from featureyard.operators.columns import in_new_method
 from featureyard.operators.joins import lookup
 from featureyard.operators.splits import FOLDS
@@ -117,8 +118,10 @@ class PriceInputs:
         return rows
 
     def _assemble(self, filled: DataFrame) -> DataFrame:
+        """Filled values need none of the checks that ``VectorAssembler`` makes on each value of each row."""
         trend = in_new_method(filled).withColumns(_curves()).withColumn("_trend", F.exp(self.trend.prediction()))
-        return with_vector(trend.withColumn("_trend", BOUNDS[LABEL].scale(F.col("_trend"))), [*self._filled, "_trend"])
+        values = F.array(*self._filled, BOUNDS[LABEL].scale(F.col("_trend")))
+        return trend.withColumn("features", array_to_vector(values))
 
     def save(self, folder: Folder) -> None:
         if self.categories:

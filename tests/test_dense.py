@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from featureyard.models import price_inputs
@@ -66,3 +67,11 @@ def test_rows_are_shuffled_only_to_levels_that_are_too_many_to_send(spark, sales
     finally:
         spark.conf.set(setting, before)
     assert found[0] == found[1] == found[2]
+
+
+def test_scoring_makes_whole_vectors_of_missing_inputs_without_the_assembler(sales, monkeypatch):
+    inputs, _ = PriceInputs.fit(sales, ())
+    monkeypatch.setattr(VectorAssembler, "transform", lambda *_: pytest.fail("The assembler checks every value"))
+    blank = sales.limit(1).selectExpr("row_id", *[f"double(NULL) AS {name}" for name in NUMBER_INPUTS])
+    *numbers, trend = column(inputs.transform(blank), "features")[0]
+    assert numbers == [usual.mean for usual in inputs.ranges.values()] and 0 < trend < 1
