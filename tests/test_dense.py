@@ -10,9 +10,10 @@ from featureyard.models.binned import Bins
 from featureyard.models.boosting import Boosting
 from featureyard.models.dense import DenseRows
 from featureyard.models.linear import least_squares
-from featureyard.models.price import Bagging, PriceModel, fit_average, stack_learners
+from featureyard.models.price import Bagging, PriceModel, fit_average, fit_boosted, stack_learners
 from featureyard.models.price_inputs import PriceInputs
 from featureyard.models.training import with_vector
+from featureyard.models.tuning import error_curve
 from featureyard.plans.housing import CATEGORY_INPUTS, NUMBER_INPUTS
 from featureyard.session import checkpoint
 from featureyard.sources.files import Folder
@@ -75,3 +76,11 @@ def test_scoring_makes_whole_vectors_of_missing_inputs_without_the_assembler(sal
     blank = sales.limit(1).selectExpr("row_id", *[f"double(NULL) AS {name}" for name in NUMBER_INPUTS])
     *numbers, trend = column(inputs.transform(blank), "features")[0]
     assert numbers == [usual.mean for usual in inputs.ranges.values()] and 0 < trend < 1
+
+
+def test_an_error_curve_makes_vectors_only_to_score_them(sales, monkeypatch):
+    made, assemble = [], PriceInputs._assemble
+    monkeypatch.setattr(PriceInputs, "_assemble", lambda *arguments: made.append(1) or assemble(*arguments))
+    rows, errors = error_curve(fit_boosted(sales, (), Boosting(2, 3, 0.1)), sales)
+    assert len(made) == 1 and rows == 900 and errors[0] == pytest.approx(np.std(column(sales, "price")))
+    assert len(errors) == 4 and (np.diff(errors) < 0).all()
