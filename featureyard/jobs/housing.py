@@ -65,8 +65,8 @@ def stored_training_view(workspace: Workspace, data_dir: str) -> DataFrame:
 
 
 def _features(raw: DataFrame, months: DataFrame, points: DataFrame, known: KnownPoints | None = None) -> DataFrame:
-    located = addresses.locate_sales(sales.clean(raw, "row_id", "has_number"), points, known, sales.raw_addresses(raw))
-    return _scaled(located, months)
+    clean = sales.clean(raw, "row_id", "has_number", read_whole=True)
+    return _scaled(addresses.locate_sales(clean, points, known, sales.raw_addresses(raw)), months)
 
 
 def _scaled(located: DataFrame, months: DataFrame) -> DataFrame:

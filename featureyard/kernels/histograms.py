@@ -96,6 +96,17 @@ def squared_error(block: Block) -> np.ndarray:
     return np.array([np.square(residuals).sum(), len(residuals)])
 
 
+def staged_squares(trees: Sequence[Tree], inputs: np.ndarray, labels: np.ndarray) -> list[float]:
+    """The sum of the squared residuals after each tree. Splits hold thresholds for the ``inputs``, not bins."""
+    if not (np.isfinite(inputs).all() and np.isfinite(labels).all()):
+        raise ValueError("Trees need finite features and labels")
+    block, squares = (np.ascontiguousarray(inputs), labels, False), []
+    for tree in trees:
+        block = less([tree], block)
+        squares.append(squared_error(block)[0])
+    return squares
+
+
 def _rows_in(
     splits: Mapping[int, Split], leaves: Collection[int], bins: np.ndarray, copies: np.ndarray | None = None
 ) -> list[np.ndarray]:

@@ -7,21 +7,27 @@ an ordinary ``GBTRegressionModel`` whose first tree is a single leaf, so it scor
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark import SparkContext
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.kernels.histograms import ROOT, Tree
+from featureyard.kernels.histograms import ROOT, Split, Tree, staged_squares
 from featureyard.models.binned import Residuals, as_dense, bin_rows, label_sum, mllib_tree
-from featureyard.models.dense import DenseRows
+from featureyard.models.dense import BLOCK_ROWS, DenseRows, gathered, input_matrix
 from featureyard.sources.files import Folder
 
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
 
 class Boosting(NamedTuple):
     """Starting from the mean, each of the ``trees`` corrects the share ``learning_rate`` of the error that is left.
@@ -127,7 +133,51 @@ def boost(
 
 def staged_errors(model: GBTRegressionModel, rows: DataFrame, label: str) -> list[float]:
     """The mean squared error on at least one row after each of the model's trees, in one pass."""
-    return list(model.evaluateEachIteration(rows.select("features", F.col(label).alias("label")), "squared"))
+    return count_and_errors(model, rows, [vector_to_array("features")], label)[1]
+
+
+def count_and_errors(
+    model: GBTRegressionModel, rows: DataFrame, inputs: Sequence[str | Column], label: str
+) -> tuple[int, list[float]]:
+    """The number of rows, and their ``staged_errors`` if there are any. An input is a number or an array of them.
+
+    MLlib's ``evaluateEachIteration`` makes a vector of every row and walks it through every tree. Here each tree
+    scores a whole block at once, and a task gives one sum per tree.
+    """
+    trees = rows.sparkSession.sparkContext.broadcast(_weighted_trees(model))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, squares = 0, np.zeros(len(trees.value))
+        for block in gathered(batches, BLOCK_ROWS):
+            *columns, labels = block.columns
+            count += len(labels)
+            squares += staged_squares(trees.value, input_matrix(columns), labels.to_numpy())
+        if count:
+            yield pa.record_batch({"tree": range(len(squares)), "rows": [count] * len(squares), "squares": squares})
+
+    numbers = rows.select(*inputs, F.col(label).cast("double"))
+    per_task = numbers.mapInArrow(sums, "tree long, rows long, squares double")
+    totals = sorted(per_task.groupBy("tree").sum("rows", "squares").collect())
+    trees.unpersist()
+    return totals[0][1] if totals else 0, [squares / count for _, count, squares in totals]
+
+
+def _weighted_trees(model: GBTRegressionModel) -> list[Tree]:
+    """The model's trees with their weights applied, and with thresholds in place of bins.
+
+    Its description lists the nodes depth first with exact numbers, and takes one call however many there are.
+    """
+    trees, waiting = [], []
+    for feature, threshold, value in _NODE.findall(model.toDebugString):
+        if not waiting:
+            trees.append(Tree({}, {}))
+        node = waiting.pop() if waiting else ROOT
+        if value:
+            trees[-1].leaves[node] = float(value)
+        else:
+            trees[-1].splits[node] = Split(int(feature), float(threshold), 0.0)
+            waiting += [2 * node + 1, 2 * node]
+    return [tree.scaled(weight) for tree, weight in zip(trees, model.treeWeights, strict=True)]
 
 
 # The Python wrappers of MLlib send every setting to the JVM and back on each fit and transform. That is hundreds of

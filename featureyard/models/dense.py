@@ -57,7 +57,7 @@ class DenseRows:
         """Pack each partition in order, about ``size`` rows to a block. An input is a number or an array of them."""
         fold = F.coalesce("fold", F.lit(_NO_FOLD)) if "fold" in rows.columns else F.lit(_NO_FOLD)
         columns = rows.select(*inputs, F.col(label).cast("double"), fold.cast("int"))
-        packed = columns.mapInArrow(lambda batches: map(_packed, _gathered(batches, size)), _PACKED)
+        packed = columns.mapInArrow(lambda batches: map(_packed, gathered(batches, size)), _PACKED)
         packed = checkpoint(packed.withColumn("block", F.monotonically_increasing_id()))
         return cls(packed, dict(packed.select(F.explode("fold_sizes")).groupBy("key").sum("value").collect()))
 
@@ -128,7 +128,8 @@ class DenseRows:
         return rows.withColumns({"features": array_to_vector(rows.features), "fold": F.nullif("fold", F.lit(_NO_FOLD))})
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows in order, about ``size`` to a table."""
     held = []
     for batch in filter(len, batches):
         held.append(batch)
@@ -139,12 +140,17 @@ def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def input_matrix(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:
+    """Columns of numbers, or of arrays of them, as inputs by rows."""
+    inputs = [as_matrix(one, len(one[0])).T if pa.types.is_list(one.type) else one.to_numpy() for one in columns]
+    return np.vstack(inputs, dtype="<f8")
+
+
 def _packed(rows: pa.Table) -> pa.RecordBatch:
     *columns, labels, folds = rows.columns
-    inputs = [as_matrix(one, len(one[0])).T if pa.types.is_list(one.type) else one.to_numpy() for one in columns]
     sizes = [(entry["values"], entry["counts"]) for entry in folds.value_counts().to_pylist()]
     return pa.record_batch({
-        "inputs": [np.vstack(inputs, dtype="<f8").tobytes()],
+        "inputs": [input_matrix(columns).tobytes()],
         "labels": [labels.to_numpy().astype("<f8").tobytes()],
         "folds": [folds.to_numpy().astype("<i4").tobytes()],
         "size": pa.array([len(rows)], pa.int32()),

@@ -99,7 +99,15 @@ class PriceInputs:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the vector ``features``."""
-        return self._assemble(self._fill(df, "level", F.col("level"))).select(*df.columns, "features")
+        return self.numbers(df).select(*df.columns, array_to_vector(F.array(*self.names)).alias("features"))
+
+    def numbers(self, df: DataFrame) -> DataFrame:
+        """Add the values of ``features`` as the plain columns ``names``."""
+        return self._assemble(self._fill(df, "level", F.col("level")))
+
+    @property
+    def names(self) -> list[str]:
+        return [*self._filled, "_trend"]
 
     @property
     def _filled(self) -> list[str]:
@@ -120,8 +128,7 @@ class PriceInputs:
     def _assemble(self, filled: DataFrame) -> DataFrame:
         """Filled values need none of the checks that ``VectorAssembler`` makes on each value of each row."""
         trend = in_new_method(filled).withColumns(_curves()).withColumn("_trend", F.exp(self.trend.prediction()))
-        values = F.array(*self._filled, BOUNDS[LABEL].scale(F.col("_trend")))
-        return trend.withColumn("features", array_to_vector(values))
+        return trend.withColumn("_trend", BOUNDS[LABEL].scale(F.col("_trend")))
 
     def save(self, folder: Folder) -> None:
         if self.categories:

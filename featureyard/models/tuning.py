@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureyard.models.boosting import Boosting, Ensemble, Examples, boost, staged_errors
+from featureyard.models.boosting import Boosting, Ensemble, Examples, boost, count_and_errors, staged_errors
 from featureyard.models.price import PriceModel
 from featureyard.models.price_inputs import PriceInputs
 from featureyard.operators.splits import FOLDS
@@ -169,7 +169,7 @@ def mean_scores(scores: Sequence[FoldScore]) -> dict[Boosting, float | None]:
 
 def error_curve(model: PriceModel, sales: DataFrame) -> tuple[int, list[float]]:
     """The number of sales, and a boosted model's RMSE on them after 0, 1, ... trees. Without either there is none."""
-    rows = sales.count()
-    if not (rows and model.members):
-        return rows, []
-    return rows, list(map(math.sqrt, staged_errors(model.members["boosted"], model.inputs.transform(sales), LABEL)))
+    if not model.members:
+        return sales.count(), []
+    rows, errors = count_and_errors(model.members["boosted"], model.inputs.numbers(sales), model.inputs.names, LABEL)
+    return rows, list(map(math.sqrt, errors))

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from featureyard.functions.choices import first_true
 from featureyard.functions.parsing import blank_to_null, to_date, to_number, without
-from featureyard.operators.columns import conform_columns, fill_defaults, null_count, type_text_columns, with_computed
+from featureyard.operators.columns import (
+    conform_columns,
+    fill_defaults,
+    in_new_method,
+    null_count,
+    type_text_columns,
+    with_computed,
+)
 from featureyard.operators.joins import lookup, without_match
 from featureyard.operators.ordering import number_rows
 from featureyard.operators.profiles import rule_audit
@@ -96,13 +103,21 @@ def judge_sales(raw: DataFrame) -> DataFrame:
 
     ``has_number`` says whether the row gave a street number of 1 or more itself.
     """
+    return _judged(_with_judged_values(raw))
+
+
+def _with_judged_values(raw: DataFrame) -> DataFrame:
     numbers = ("street_no", "sqm", "rooms", "price", "year_built")
     judged_values = {
         **{name: to_number(F.col(name)) for name in numbers},
         "sold_date": to_date(F.col("sold_date")),
         "floor_no": to_floor(F.col("floor_text")),
     }
-    typed = with_computed(raw, judged_values).withColumns({
+    return with_computed(raw, judged_values)
+
+
+def _judged(parsed: DataFrame) -> DataFrame:
+    typed = parsed.withColumns({
         **{name: blank_to_null(F.col(name)) for name in ("link", "area", "street_name", "floor_text", "brf", "agency")},
         **{name: to_number(F.col(name)) for name in ("monthly_fee", "monthly_cost")},
         "has_number": F.coalesce(F.col("street_no") >= 1, F.lit(False)),
@@ -110,9 +125,17 @@ def judge_sales(raw: DataFrame) -> DataFrame:
     return fill_defaults(typed, DEFAULTS).withColumn("broken_rule", first_true(cleaning_rules()))
 
 
-def clean(raw: DataFrame, *keep: str) -> DataFrame:
-    """The sales that break no rule, as the ``keep`` columns and then ``CLEAN_FIELDS``. Needs no shuffle."""
-    return passing(judge_sales(raw), *keep)
+def clean(raw: DataFrame, *keep: str, read_whole: bool = False) -> DataFrame:
+    """The sales that break no rule, as the ``keep`` columns and then ``CLEAN_FIELDS``. Needs no shuffle.
+
+    ``read_whole`` is for callers that use every column. Parsing, judging and their own next steps then run as three
+    short methods, which is faster than one long one, but keeps Spark from skipping columns.
+    """
+    if not read_whole:
+        return passing(judge_sales(raw), *keep)
+    parsed = _with_judged_values(raw)
+    parsed = parsed.select(*[name for name in parsed.columns if name in (*keep, *CLEAN_FIELDS, "floor_text")])
+    return in_new_method(passing(_judged(in_new_method(parsed)), *keep))
 
 
 def passing(judged: DataFrame, *keep: str) -> DataFrame:

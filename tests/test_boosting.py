@@ -1,7 +1,11 @@
 """The booster, on made-up points."""
 
+from itertools import product
+
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from featureyard.models import binned
@@ -85,3 +89,17 @@ def test_the_trees_are_those_that_mllib_fits(spark, monkeypatch, count):
         left = expected.transform(left).selectExpr("id", "features", f"y - {rate}D * prediction AS y")
     errors = model.transform(points).selectExpr("id", "y - prediction AS y")
     assert np.allclose(column(errors, "y"), column(left, "y"), rtol=0, atol=1e-10)
+
+
+def test_staged_errors_are_mllibs_without_its_walk_row_by_row(spark, examples, monkeypatch):
+    model = boost(examples, "y", Boosting(4, 5, 0.3)).model()
+    # Half steps lie exactly on the thresholds.
+    values = np.arange(-1, 9, 0.5).tolist()
+    points = [(Vectors.dense(a, b), 50.0 + no % 7) for no, (a, b) in enumerate(product(values, values))]
+    rows = spark.createDataFrame(points, ["features", "label"])
+    expected = model.evaluateEachIteration(rows, "squared")
+
+    monkeypatch.setattr(type(model), "evaluateEachIteration", lambda *_: pytest.fail("It scores row by row"))
+    assert staged_errors(model, rows, "label") == pytest.approx(expected, rel=1e-12)
+    with pytest.raises(PythonException, match="finite features and labels"):
+        staged_errors(model, spark.createDataFrame([(Vectors.dense(1, np.nan), 50.0)], rows.schema), "label")

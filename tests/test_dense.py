@@ -84,3 +84,14 @@ def test_an_error_curve_makes_vectors_only_to_score_them(sales, monkeypatch):
     rows, errors = error_curve(fit_boosted(sales, (), Boosting(2, 3, 0.1)), sales)
     assert len(made) == 1 and rows == 900 and errors[0] == pytest.approx(np.std(column(sales, "price")))
     assert len(errors) == 4 and (np.diff(errors) < 0).all()
+
+
+def test_an_error_curve_counts_and_scores_plain_numbers(sales, monkeypatch):
+    model = fit_boosted(sales, CATEGORY_INPUTS, Boosting(3, 3, 0.1))
+    vectors = model.inputs.transform(sales).withColumnRenamed("price", "label")
+    expected = np.sqrt(model.members["boosted"].evaluateEachIteration(vectors, "squared"))
+
+    monkeypatch.setattr(price_inputs, "array_to_vector", lambda *_: pytest.fail("A vector costs more than its trees"))
+    monkeypatch.setattr(type(sales), "count", lambda *_: pytest.fail("The pass that scores the rows counts them"))
+    assert error_curve(model, sales) == (900, pytest.approx(expected, rel=1e-12))
+    assert error_curve(model, sales.where("row_id < 0")) == (0, [])

@@ -11,6 +11,7 @@ from featureyard.operators.joins import lookup, with_match, without_match
 from featureyard.operators.ordering import number_rows
 from featureyard.plans import listings
 from featureyard.plans.housing import housing_features
+from featureyard.plans.sales import clean
 from featureyard.sources.stored import StoredTable
 from featureyard.sources.tables import read_table
 from tests.support import assert_matches_statement, rows
@@ -142,3 +143,12 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(session_with,
     for raw in (read_table(session, small_dir, "raw_sales"), records):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(housing_features(raw, *lookups), "codegen"))
         assert max(map(int, sizes)) < 8000
+
+
+def test_sales_that_are_read_whole_are_cleaned_alike_in_shorter_methods(spark, small_dir, plan_of):
+    raw = read_table(spark, small_dir, "raw_sales")
+    plain, whole = (clean(raw, "row_id", "has_number", read_whole=read_whole) for read_whole in (False, True))
+    sizes = [int(re.search(r"maxMethodCodeSize:(\d+)", plan_of(one, "codegen"))[1]) for one in (plain, whole)]
+    assert sizes[1] < 0.8 * sizes[0]
+    assert whole.dtypes == plain.dtypes and rows(whole) == rows(plain) != []
+    assert "brf_link" not in plan_of(whole, "formatted")
