extract_sale_records: turn facts into columns before the shuffle

Symptom: Extracting sales from 102,236 stored fetches, 20 MB of Parquet, shuffled 47.0 MB, and peak task memory doubled from 17.3 MB on a tenth of the pages to 34.1 MB.
Evidence: 44 MB of that shuffle came from choosing each listing's latest fetch, which sorted and sent every name and value pair of a page, used or not.
Fix: The pairs become the fixed fact columns in the task that parses the page, so the sorts, the shuffle and the checkpoint hold only those. Pages without facts are still dropped after the latest fetch is chosen.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1415 -> 795 s, shuffle 0.47 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 115 -> 54 s, peak JVM execution memory of a task 136 -> 69 MB; at 6 GB of input CPU 5243 -> 3709 s, shuffle 2.84 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 212 -> 144 s, peak JVM execution memory of a task 344 -> 176 MB; with hot keys, at 1 GB of input CPU 966 -> 923 s, shuffle 0.47 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 68 -> 66 s, peak JVM execution memory of a task 136 -> 69 MB.

@@ -81,12 +81,12 @@ class ListingMarkup(NamedTuple):
 
 def parse_fetches(listing_pages: DataFrame, markup: ListingMarkup = ListingMarkup()) -> DataFrame:
     """Every successful fetch with the struct ``page``, which the other functions here work on."""
-    return read_every_fetch(listing_pages, PAGE_KEY, _PAGE, markup.read)
+    return _condensed(read_every_fetch(listing_pages, PAGE_KEY, _PAGE, markup.read))
 
 
 def parse_latest(listing_pages: DataFrame, markup: ListingMarkup, only: DataFrame | None = None) -> DataFrame:
     """``parse_fetches`` for the latest fetch of each listing, or of those in the stored list ``only``."""
-    return read_current_pages(listing_pages, PAGE_KEY, _PAGE, markup.read, only)
+    return read_current_pages(listing_pages, PAGE_KEY, _PAGE, markup.read, only, condense=_condensed)
 
 
 def parse_current(listing_pages: DataFrame, markup: ListingMarkup = ListingMarkup()) -> DataFrame:
@@ -118,6 +118,28 @@ def with_headers(parsed: DataFrame) -> DataFrame:
 
 def with_facts(parsed: DataFrame) -> DataFrame:
     """Keep the pages that have a fact box, and add one text column per fact, without units."""
+    return parsed.where(F.col("page.facts").isNotNull()).select("*", "page.facts.*")
+
+
+def _condensed(parsed: DataFrame) -> DataFrame:
+    """Replace the name and value pairs, which are most of a parsed page, by what is used of them.
+
+    ``page.facts`` gets one field per fact column, and stays null without a fact box. ``page.unknown_names`` lists
+    the facts that are neither extracted nor ignored.
+    """
+    facts = _fact_columns()
+    known = [*IGNORED_FACTS, *[name for names in FACT_NAMES.values() for name in names]]
+    page = F.struct(
+        "page.address",
+        "page.subheads",
+        "page.sales",
+        F.when(F.col("page.facts").isNotNull(), F.struct(*facts)).alias("facts"),
+        F.filter("page.facts.name", lambda name: ~name.isin(known)).alias("unknown_names"),
+    )
+    return parsed.withColumns(facts).select(*PAGE_KEY, *FETCH_ORDER, page.alias("page"))
+
+
+def _fact_columns() -> dict[str, Column]:
     texts = {column: _last_fact(names)["value"] for column, names in FACT_NAMES.items()}
     columns = {
         "price": _price(texts["price"]),
@@ -129,8 +151,7 @@ def with_facts(parsed: DataFrame) -> DataFrame:
         "brf_link": _last_fact(FACT_NAMES["brf"])["href"],
         "energy_class": texts["energy_class"],
     }
-    boxed = parsed.where(F.col("page.facts").isNotNull())
-    return boxed.withColumns({name: blank_to_null(text) for name, text in columns.items()})
+    return {name: blank_to_null(text) for name, text in columns.items()}
 
 
 def _last_fact(names: tuple[str, ...]) -> Column:
@@ -152,9 +173,8 @@ def amounts(parsed: DataFrame) -> DataFrame:
 
 def unknown_facts(parsed: DataFrame) -> DataFrame:
     """Fact names that are neither extracted nor ignored: a sign that the pages have changed."""
-    known = [*IGNORED_FACTS, *[name for names in FACT_NAMES.values() for name in names]]
-    facts = parsed.select("listing_path", F.explode("page.facts.name").alias("fact_name"))
-    return facts.where(~F.col("fact_name").isin(known)).groupBy("fact_name").agg(
+    facts = parsed.select("listing_path", F.explode("page.unknown_names").alias("fact_name"))
+    return facts.groupBy("fact_name").agg(
         F.count("*").alias("occurrences"),
         F.count_distinct("listing_path").alias("listings"),
         F.min("listing_path").alias("example_path"),

@@ -36,16 +36,25 @@ def read_every_fetch(fetches: DataFrame, keys: Sequence[str], output: str, read:
 
 
 def read_current_pages(
-    fetches: DataFrame, keys: Sequence[str], output: str, read: Reader, only: DataFrame | None = None
+    fetches: DataFrame,
+    keys: Sequence[str],
+    output: str,
+    read: Reader,
+    only: DataFrame | None = None,
+    *,
+    condense: Callable[[DataFrame], DataFrame] = lambda parsed: parsed,
 ) -> DataFrame:
-    """``read_every_fetch``, but for the latest fetch of each page. ``only`` is a stored list of the wanted keys."""
+    """``read_every_fetch``, but for the latest fetch of each page. ``only`` is a stored list of the wanted keys.
+
+    ``condense`` makes the parsed rows smaller before they are sorted and shuffled. It must keep every row, or an
+    older fetch would take the place of a dropped one.
+    """
     pages = _without_often_superseded(_to_parse(fetches, keys), successful(fetches), keys)
-    if only is None:
-        return latest_per_key(_parsed(pages, output, read), keys, FETCH_ORDER)
-    if only.count() <= MAX_LISTED_PAGES:
+    if only is not None and only.count() <= MAX_LISTED_PAGES:
         key = F.xxhash64(*only.columns)
         pages = pages.join(F.broadcast(only.select(key.alias("_wanted"))), key == F.col("_wanted"), "left_semi")
-    return with_match(latest_per_key(_parsed(pages, output, read), keys, FETCH_ORDER), only, only.columns)
+    latest = latest_per_key(condense(_parsed(pages, output, read)), keys, FETCH_ORDER)
+    return latest if only is None else with_match(latest, only, only.columns)
 
 
 def count_selector_matches(fetches: DataFrame, keys: Sequence[str], selectors: Sequence[str]) -> DataFrame:

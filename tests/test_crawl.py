@@ -156,6 +156,26 @@ def test_each_sale_is_a_record_and_pages_without_any_are_listed(spark, tables, w
     assert file.read_text().splitlines()[0] == ";".join(SALE_FIELDS)
 
 
+def test_an_older_fetch_never_stands_in_for_a_current_page_that_lacks_something(spark, tables, workspace):
+    old = listing_html(["1 kr"], [("Avgift", "1 kr/mån"), ("Hiss", "Ja")])
+    current = {"/bare": listing_html(facts=None), "/blank": "", "/empty-box": listing_html(["2 kr"], []), "/null": None}
+    tables.add("listing_pages", *[dict(listing_path=path, html=old) for path in current])
+    for _ in range(2):
+        tables.add("listing_pages", *[
+            dict(fetch_id=10 + at, listing_path=path, html=html) for at, (path, html) in enumerate(current.items())
+        ])
+    tables.add("listing_pages", dict(listing_path=None, html=listing_html([], [("Avgift", "3 kr/mån")])))
+
+    records = crawl.extract_sale_records(spark, tables.dir, workspace.root)
+    assert rows(records, "link", "price", "monthly_fee") == [("0-/empty-box", "2", None)]
+    assert rows(workspace.table("unusable_pages").read()) == [
+        ("/bare", "no_facts"), ("/blank", "no_facts"), ("/null", "no_facts")
+    ]
+    facts = crawl.listing_facts(spark, tables.dir)
+    assert rows(facts, "listing_path", "monthly_fee") == [(None, "3"), ("/empty-box", None)]
+    assert rows(crawl.unknown_fact_names(spark, tables.dir)) == []
+
+
 def test_jobs_and_streams_read_a_site_with_other_class_names(spark, tables):
     page = listing_html(["7 kr"]).replace('"sale"', '"ui sale wide"').replace('"price"', '"amount"')
     tables.add("listing_pages", dict(html=page + '<div class="sale ui wide"></div><div class="ui sale wide x"></div>'))

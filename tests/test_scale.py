@@ -68,6 +68,23 @@ def test_html_from_many_files_is_neither_sorted_nor_shuffled(spark, tables, plan
     assert "MapInArrow" in with_html and not any(re.search("Exchange|Sort|Aggregate", step) for step in with_html)
 
 
+def shuffled_types(df) -> str:
+    """The types of all columns that the plan sends through a shuffle."""
+    types, nodes = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            types.append(node.schema().catalogString())
+    return " ".join(types)
+
+
+def test_facts_are_shuffled_as_columns_and_not_as_name_and_value_pairs(spark, small_dir):
+    records = listings.sale_records(listings.parse_current(read_table(spark, small_dir, "listing_pages")))
+    types = shuffled_types(records)
+    assert "monthly_fee:string" in types and "name:string,value:string" not in types
+
+
 def test_a_narrow_read_of_an_updated_table_with_a_hot_key_scans_few_columns(session_with, tmp_path, plan_of):
     session = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = StoredTable(session, str(tmp_path), key=["key"])
