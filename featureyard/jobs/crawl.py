listing_facts: leave headings and sales unread

Symptom: Listing the facts of 102,236 stored fetches shuffled 30.8 MB.
Evidence: 29 MB of it came from choosing each listing's latest fetch, whose rows also held the address, subheadings and every sale. The job uses none of them, and Spark cannot prune them from the parser's output.
Fix: The job has the parser lift only the fact box out of each page.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1323 -> 850 s, shuffle 0.46 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 108 -> 69 s, peak JVM execution memory of a task 136 -> 38 MB; at 6 GB of input CPU 6642 -> 3898 s, shuffle 2.77 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 299 -> 191 s, peak JVM execution memory of a task 344 -> 218 MB; with hot keys, at 1 GB of input CPU 1200 -> 688 s, shuffle 0.46 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 94 -> 51 s, peak JVM execution memory of a task 136 -> 38 MB.

@@ -162,7 +162,7 @@ def listing_headers(
 
 def listing_facts(spark: SparkSession, data_dir: str, *, listing_markup: ListingMarkup = ListingMarkup()) -> DataFrame:
     """Turn each listing's name and value pairs into fixed text columns. The last of a repeated fact counts."""
-    return listings.with_facts(_listings(spark, data_dir, listing_markup)).drop("page")
+    return listings.with_facts(_listings(spark, data_dir, listing_markup.facts_only())).drop("page")
 
 
 def listing_amounts(

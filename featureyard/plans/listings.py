@@ -61,6 +61,10 @@ class ListingMarkup(NamedTuple):
     sale_day: str = "span.day"
     sale_agency: str = "span.agency"
 
+    def facts_only(self) -> ListingMarkup:
+        """This markup with nothing to match headings and sales, so that their texts are neither read nor shuffled."""
+        return self._replace(address="", subhead="", sale="")
+
     def read(self, html: str | None) -> dict:
         page = Page(html)
         boxes, sale_fields = page.select(self.fact_box), (self.sale_price, self.sale_day, self.sale_agency)

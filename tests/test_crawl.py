@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from featureyard.jobs import crawl
 from featureyard.jobs.sales import daily_sales_refresh
+from featureyard.plans import listings
 from featureyard.plans.listings import ListingMarkup
 from featureyard.plans.search import SearchMarkup
 from featureyard.sources.tables import SALE_FIELDS
@@ -134,6 +135,21 @@ def test_the_last_fact_wins_even_if_it_is_empty(spark, tables):
     assert rows(crawl.unknown_fact_names(spark, tables.dir)) == [("avgift", 2, 1, "/a")]
 
 
+def test_the_facts_job_carries_no_headings_or_sales_along(spark, tables, monkeypatch):
+    with_facts, parsed = listings.with_facts, []
+
+    def noted(pages):
+        parsed.append(pages)
+        return with_facts(pages)
+
+    monkeypatch.setattr(listings, "with_facts", noted)
+    html = listing_html(facts=[("Slutpris", '<div class="sale"><span class="price">7 kr</span></div>')])
+    tables.add("listing_pages", dict(html=html.replace('"facts"', '"details"')))
+    facts = crawl.listing_facts(spark, tables.dir, listing_markup=ListingMarkup(fact_box="div.details"))
+    assert rows(facts, "listing_path", "price") == [("/a", "7")]
+    assert rows(*parsed, "page.address", "page.subheads", "page.sales") == [(None, [], [])]
+
+
 def test_each_sale_is_a_record_and_pages_without_any_are_listed(spark, tables, workspace):
     facts = [("Slutpris", "9 kr"), ("Utropspris", "8 kr"), ("Prisutveckling", "±0 kr (+/-0 %)")]
     tables.add(
